@@ -1,29 +1,29 @@
-"""Conversions that turn bad input into null. Null is the library's only missing value."""
+"""Conversions that turn bad input into null. Null is the library's only missing value.
 
-import math
+They are applied to every column of wide tables, so they are given as SQL text: that takes one call into
+the JVM per column, where the column API takes dozens.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(number: Column) -> Column:
+def finite_sql(number: str) -> str:
     """The number, or null for NaN and infinity. Spark orders NaN above infinity, so one test finds both."""
-    return F.when(F.abs(number) < math.inf, number)
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
-def safe_div(numerator: Column, denominator: Column) -> Column:
-    """Division that gives null for a zero divisor, with or without ANSI mode."""
-    return F.try_divide(numerator, denominator)
-
-
-def parse_text(text: Column, data_type: str) -> Column:
+def parse_sql(text: str, data_type: str) -> str:
     """Read a JSON or CSV value as the type; empty, unparseable and non-finite values become null."""
     if data_type == "string":
-        return F.when(text != "", text)
+        return f"IF({text} = '', NULL, {text})"
     if data_type == "boolean":
-        word = F.lower(text)
-        return F.when(word == "true", True).when(word == "false", False)
-    if data_type == "double":
-        # The cast alone would also accept Java literals such as 5d, 5f and 0x1p3.
-        return F.when(~text.rlike("[dDfFxX]"), finite(text.try_cast("double")))
-    return text.try_cast(data_type)
+        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    number = f"try_cast({text} AS {data_type})"
+    # The cast alone would also accept Java's literals 5d, 5f and 0x1p3.
+    return f"IF({text} RLIKE '[dDfFxX]', NULL, {finite_sql(number)})" if data_type == "double" else number
+
+
+def safe_div(numerator: Column, denominator: Column) -> Column:
+    """Division that gives null for a zero divisor, with or without ANSI mode."""
+    return F.try_divide(numerator, denominator)

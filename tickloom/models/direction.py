@@ -22,8 +22,7 @@ CLIP = 4.0
 
 def _with_inputs(rows: DataFrame, scaling: Scaling, fills: dict[str, float]) -> DataFrame:
     """Add ``inputs``, the array of filled, standardized and clipped features."""
-    clipped = (F.least(F.greatest(value, F.lit(-CLIP)), F.lit(CLIP)) for value in scaling.standardized())
-    return fill_nulls(rows, fills).withColumn("inputs", F.array(*clipped))
+    return fill_nulls(rows, fills).withColumn("inputs", scaling.standardized(CLIP))
 
 
 @dataclass(frozen=True)

@@ -100,7 +100,7 @@ def logistic_coefficients(matrix: DataFrame, features: Sequence[str], label: str
     if moves.select(label).distinct().count() < 2:
         return small_table(matrix.sparkSession, [], schema)
     scaling = Scaling.fit(moves, features)
-    inputs = array_to_vector(F.array(*(F.coalesce(value, F.lit(0.0)) for value in scaling.standardized())))
+    inputs = array_to_vector(scaling.standardized())
     solver = LogisticRegression(family="binomial", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=1000)
     fitted = solver.fit(moves.select(inputs.alias("features"), (F.col(label) > 0).cast("double").alias("label")))
     weights = dict.fromkeys(features, 0.0) | dict(zip(scaling.features, fitted.coefficients.toArray().tolist()))

@@ -35,7 +35,7 @@ def with_regime(measures: DataFrame, n_regimes: int = 4, n_starts: int = 3) -> D
     scaling = Scaling.fit(minutes, [f"log_{name}" for name in MEASURES])
     if not any(scaling.deviations):
         return minutes.select(*measures.columns, F.lit(0).alias("regime"))
-    points = minutes.withColumn("features", array_to_vector(F.array(*scaling.standardized())))
+    points = minutes.withColumn("features", array_to_vector(scaling.standardized()))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=n_regimes, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)

@@ -1,5 +1,6 @@
 """Standardization of model inputs."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,9 +27,11 @@ class Scaling:
         present = [name for name in features if name in found]
         return cls(present, [found[name][0] for name in present], [found[name][1] for name in present])
 
-    def standardized(self) -> list[Column]:
-        """Each feature in deviations from its mean; a constant one is 0."""
-        return [
-            (F.col(name) - mean) / deviation if deviation > 0 else F.lit(0.0)
+    def standardized(self, clip: float = math.inf) -> Column:
+        """The array of features in deviations from their means, at most ``clip`` of them. Constants and nulls are 0."""
+        scores = (
+            f"nvl(try_divide({name} - double('{mean!r}'), double('{deviation!r}')), 0)"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
-        ]
+        )
+        limit = f"double('{clip!r}')"
+        return F.array(*(F.expr(f"least(greatest({score}, -{limit}), {limit})") for score in scores))

@@ -15,7 +15,7 @@ from tickloom.functions.rolling import log_return, realized_vol, rolling_zscore,
 from tickloom.operators.keyed import null_non_finite
 from tickloom.operators.labels import is_labelled
 from tickloom.operators.medians import fill_median
-from tickloom.operators.series import MINUTE_KEY, forward_fill, with_lookback
+from tickloom.operators.series import MINUTE_KEY, MINUTES, Series, forward_fill, measured_minutes, with_lookback
 from tickloom.runtime import snapshot
 
 # The exported feature columns, in the order that consumers rely on.
@@ -55,6 +55,8 @@ ZSCORE_ROWS = 30
 # No feature reaches further back than the z-scores.
 LOOKBACK_ROWS = ZSCORE_ROWS - 1
 
+FeatureGroup = Callable[[WindowSpec], dict[str, Column]]
+
 
 def merge_features(
     quotes: DataFrame,
@@ -122,18 +124,18 @@ def imbalance_features(series: WindowSpec) -> dict[str, Column]:
     return {"d_imb_1m": row_diff(F.col("imb"), series), "imb_z_30": rolling_zscore(F.col("imb"), series, ZSCORE_ROWS)}
 
 
-def with_rolling(minutes: DataFrame, *groups: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
+def with_rolling(minutes: DataFrame, *groups: FeatureGroup, series: Series = MINUTES) -> DataFrame:
     """Add groups of rolling features; they share one shuffle and one sort."""
 
-    def derive(series: WindowSpec) -> dict[str, Column]:
-        return {name: value for group in groups for name, value in group(series).items()}
+    def derive(window: WindowSpec) -> dict[str, Column]:
+        return {name: value for group in groups for name, value in group(window).items()}
 
-    return with_lookback(minutes, LOOKBACK_ROWS, derive)
+    return with_lookback(minutes, LOOKBACK_ROWS, derive, series)
 
 
-def derive_features(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def derive_features(merged: DataFrame, series: Series, keep: Sequence[str] = ()) -> DataFrame:
     """The key, the 30 unfilled features and the ``keep`` columns, from a complete ``merge_features`` table."""
-    rolled = with_rolling(merged, spread_features, return_features, volume_zscores, imbalance_features)
+    rolled = with_rolling(merged, spread_features, return_features, volume_zscores, imbalance_features, series=series)
     derived = rolled.withColumns(
         {
             "n_trades": F.col("n_trades").cast("double"),
@@ -142,18 +144,21 @@ def derive_features(merged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             **cyclic_time(F.col("bucket_ms")),
         }
     )
-    return null_non_finite(derived.select(*MINUTE_KEY, *FEATURES, *keep))
+    features = null_non_finite(derived.selectExpr(*MINUTE_KEY, *FEATURES, *keep))
+    # The forward fill that follows reads a blocked table twice, and these windows are too dear to repeat.
+    return features if series.block_width is None else snapshot(features)
 
 
-def impute(minutes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def impute(minutes: DataFrame, columns: Sequence[str], series: Series = MINUTES) -> DataFrame:
     """Carry each symbol's values forward, then fill its first rows with the median over all symbols.
 
     The median is taken after the carry and spans later rows too, so those first rows see a little of the future.
     """
-    return fill_median(snapshot(forward_fill(minutes, columns)), columns)
+    return fill_median(snapshot(forward_fill(minutes, columns, series)), columns)
 
 
 def feature_matrix(merged: DataFrame, label: str) -> DataFrame:
     """The key, the 30 imputed features and the label, from a complete ``merge_features`` table."""
     labelled = snapshot(merged).withColumn(label, direction_label(F.col("horizon_mid"), F.col("mid")))
-    return impute(derive_features(labelled, keep=[label]), FEATURES)
+    series = measured_minutes(labelled)
+    return impute(derive_features(labelled, series, keep=[label]), FEATURES, series)

@@ -1,22 +1,20 @@
 """Key constraints, and the two ways to merge rows into a keyed table: first write wins and last write wins."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.feeds import DEPTH, RECEIVE_STAMPS, SIDES, Feed
-from tickloom.functions.values import finite
+from tickloom.functions.values import finite_sql
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+    return rows.selectExpr(*(f"{finite_sql(name)} AS {name}" if kind == "double" else name for name, kind in rows.dtypes))
 
 
 def all_set(columns: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def accepted_rows(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -36,10 +34,10 @@ def rejected_rows(rows: DataFrame, feed: Feed) -> DataFrame:
 def arrival_rank(feed: Feed, columns: Sequence[str]) -> Column:
     """A row's place among the copies of its key: by receive stamps, then the other columns in order, nulls last."""
     stamps = [stamp.name for stamp in RECEIVE_STAMPS]
-    order = stamps + [name for name in columns if name not in (*feed.key, *stamps)]
+    others = [name for name in columns if name not in (*feed.key, *stamps)]
+    order = ", ".join(f"{name} NULLS LAST" for name in stamps + others)
     # The id leads because it is nearly unique, which lets the sort decide on its eight-byte prefix alone.
-    copies = Window.partitionBy(*feed.key[1:], "symbol")
-    return F.row_number().over(copies.orderBy(*(F.asc_nulls_last(name) for name in order)))
+    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(feed.key[1:])}, symbol ORDER BY {order})")
 
 
 def first_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -39,7 +39,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], n_groups: int, max_group
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn numeric columns into rows of ``name`` and ``value``."""
-    return rows.unpivot(list(keep), [F.col(name).cast("double").alias(name) for name in columns], "name", "value")
+    doubles = rows.selectExpr(*keep, *(f"double({name}) AS {name}" for name in columns))
+    return doubles.unpivot(list(keep), None, "name", "value")
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict[str, float]:
@@ -51,7 +52,8 @@ def column_medians(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict
 
 def fill_nulls(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace nulls by the column's fill value. The filled columns become doubles."""
-    return rows.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(fills[name])) for name in fills})
+    filled = {name: f"coalesce({name}, double('{value!r}')) AS {name}" for name, value in fills.items()}
+    return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
 
 
 def fill_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,6 +61,6 @@ def fill_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The rows are read up to four times, so pass a stored or checkpointed table.
     """
-    n_rows, *n_values = rows.agg(F.count("*"), *(F.count(name) for name in columns)).first()
+    n_rows, *n_values = rows.selectExpr("count(*)", *(f"count({name})" for name in columns)).first()
     incomplete = [name for name, n in zip(columns, n_values) if 0 < n < n_rows]
     return fill_nulls(rows, column_medians(rows, incomplete, n_rows))

@@ -7,8 +7,8 @@ from tickloom.functions.clock import MINUTE_MS, SECOND_MS
 from tickloom.functions.market import imbalance, log_ratio, spread_mid
 from tickloom.functions.rolling import last_rows, simple_return
 from tickloom.functions.values import safe_div
-from tickloom.operators.series import MINUTE_KEY, with_lookback
-from tickloom.runtime import union_all
+from tickloom.operators.series import MINUTE_KEY, MINUTES, Series, measured_minutes, with_lookback
+from tickloom.runtime import snapshot, union_all
 
 VOLATILITY_ROWS = 5
 
@@ -123,14 +123,14 @@ def close_returns(tickers: DataFrame) -> DataFrame:
     return returns.select(*MINUTE_KEY, "ret").where(F.col("ret").isNotNull())
 
 
-def with_volatility(closes: DataFrame, rows: int = VOLATILITY_ROWS) -> DataFrame:
+def with_volatility(closes: DataFrame, rows: int = VOLATILITY_ROWS, series: Series = MINUTES) -> DataFrame:
     """Add ``ret`` and ``vol5m``, the mean absolute return over the symbol's last ``rows`` closes."""
 
-    def derive(series: WindowSpec) -> dict[str, Column]:
-        ret = simple_return(F.col("px_close"), series)
-        return {"ret": ret, "vol5m": F.avg(F.abs(ret)).over(last_rows(series, rows))}
+    def derive(window: WindowSpec) -> dict[str, Column]:
+        ret = simple_return(F.col("px_close"), window)
+        return {"ret": ret, "vol5m": F.avg(F.abs(ret)).over(last_rows(window, rows))}
 
-    return with_lookback(closes, rows, derive)
+    return with_lookback(closes, rows, derive, series)
 
 
 def rolling_vol_5m(tickers: DataFrame) -> DataFrame:
@@ -145,8 +145,8 @@ def revise_volatility(stored: DataFrame, closes: DataFrame, touched: DataFrame)
     where one of the six closes behind a row really changed.
     """
 
-    def mark(series: WindowSpec) -> dict[str, Column]:
-        inputs = last_rows(series, VOLATILITY_ROWS + 1)
+    def mark(window: WindowSpec) -> dict[str, Column]:
+        inputs = last_rows(window, VOLATILITY_ROWS + 1)
         changed = ~F.col("px_close").eqNullSafe(F.col("old_close"))
         return {"dependent": F.max("touched").over(inputs), "affected": F.max(changed).over(inputs)}
 
@@ -155,11 +155,12 @@ def revise_volatility(stored: DataFrame, closes: DataFrame, touched: DataFrame)
         closes,
         touched.withColumn("touched", F.lit(True)),
     ]
-    merged = side_by_side(parts).withColumn(
-        "px_close", F.when(F.col("touched"), F.col("px_close")).otherwise(F.col("old_close"))
-    )
-    marked = with_lookback(merged, VOLATILITY_ROWS, mark).where(F.col("px_close").isNotNull())
-    return with_volatility(marked).where("dependent").select(*MINUTE_KEY, "px_close", "ret", "vol5m", "affected")
+    close = F.when(F.col("touched"), F.col("px_close")).otherwise(F.col("old_close"))
+    merged = snapshot(side_by_side(parts).withColumn("px_close", close))
+    series = measured_minutes(merged)
+    marked = with_lookback(merged, VOLATILITY_ROWS, mark, series).where(F.col("px_close").isNotNull())
+    revised = with_volatility(marked, series=series).where("dependent")
+    return revised.select(*MINUTE_KEY, "px_close", "ret", "vol5m", "affected")
 
 
 def side_by_side(tables: list[DataFrame]) -> DataFrame:

@@ -16,19 +16,27 @@ from tickloom.functions.clock import DAY_MS, MINUTE_MS, time_bucket
 
 BLOCK = "_block"
 MINUTE_KEY = ["symbol", "bucket_ms"]
+# One week of minutes.
+MAX_UNBLOCKED_ROWS = 10_080
 
 
 @dataclass(frozen=True)
 class Series:
-    """The shape of a table of series: the columns naming a series, its integer position, and the block width."""
+    """The shape of a table of series: the columns naming a series, its integer position, and the block width.
+
+    Leave out the block width only for series that are known to be short.
+    """
 
     keys: tuple[str, ...] = ("symbol",)
     position: str = "bucket_ms"
-    block_width: int = DAY_MS
+    block_width: int | None = DAY_MS
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BLOCK, time_bucket(F.col(self.position), self.block_width))
 
+    def whole(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(self.position)
+
     def within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(self.position)
 
@@ -44,6 +52,13 @@ class Series:
 MINUTES = Series()
 
 
+def measured_minutes(rows: DataFrame) -> Series:
+    """The shape of a stored or checkpointed minute table. If no series can be long, blocks would only add shuffles."""
+    n_rows, span_ms = rows.agg(F.count("*"), F.max("bucket_ms") - F.min("bucket_ms")).first()
+    longest = min(n_rows, (span_ms or 0) // MINUTE_MS + 1)
+    return Series(block_width=None) if longest <= MAX_UNBLOCKED_ROWS else MINUTES
+
+
 def with_lookback(
     rows: DataFrame, lookback: int, derive: Callable[[WindowSpec], dict[str, Column]], series: Series = MINUTES
 ) -> DataFrame:
@@ -52,11 +67,13 @@ def with_lookback(
     ``derive`` gets the ordered window and returns the new columns. The result equals that of one
     window per series.
     """
+    if series.block_width is None:
+        return rows.withColumns(derive(series.whole()))
     blocks = series.with_block(rows)
     from_end = F.row_number().over(Window.partitionBy(*series.keys, BLOCK).orderBy(F.desc(series.position)))
     tails = blocks.withColumn("_from_end", from_end).where(F.col("_from_end") <= lookback).drop("_from_end")
     # A block needs a row exactly if one of its own tail rows is among the next `lookback` tail rows.
-    following = Window.partitionBy(*series.keys).orderBy(series.position).rowsBetween(1, lookback)
+    following = series.whole().rowsBetween(1, lookback)
     lent = (
         tails.withColumn("_borrowers", F.collect_set(BLOCK).over(following))
         .withColumn(BLOCK, F.explode(F.array_remove("_borrowers", F.col(BLOCK))))
@@ -67,13 +84,12 @@ def with_lookback(
 
 def forward_fill(rows: DataFrame, columns: Sequence[str], series: Series = MINUTES) -> DataFrame:
     """Replace each null by the series' latest earlier value, however old."""
-    position = F.col(series.position)
     return _accumulate(
         rows,
         columns,
         series,
-        per_block=lambda value: F.max_by(value, F.when(value.isNotNull(), position)),
-        running=lambda value: F.last(value, ignorenulls=True),
+        per_block=lambda name: F.expr(f"max_by({name}, {series.position}) FILTER (WHERE {name} IS NOT NULL)"),
+        running=lambda name: F.last(name, ignorenulls=True),
     )
 
 
@@ -86,20 +102,22 @@ def _accumulate(
     rows: DataFrame,
     columns: Sequence[str],
     series: Series,
-    per_block: Callable[[Column], Column],
-    running: Callable[[Column], Column],
+    per_block: Callable[[str], Column],
+    running: Callable[[str], Column],
 ) -> DataFrame:
     """A running aggregate over the whole past: each block starts from one seed row that sums up the earlier ones."""
 
     def so_far(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, 0)
-        return {name: running(F.col(name)).over(frame) for name in columns}
+        return {name: running(name).over(frame) for name in columns}
 
+    if series.block_width is None:
+        return rows.withColumns(so_far(series.whole()))
     blocks = series.with_block(rows)
     # Seeds keep every column, so both uses of the input read the same shuffle instead of computing it twice.
     others = [name for name in rows.columns if name not in (*series.keys, *columns)]
     summaries = blocks.groupBy(*series.keys, BLOCK).agg(
-        *(per_block(F.col(name)).alias(name) for name in columns), *(F.first(name).alias(name) for name in others)
+        *(per_block(name).alias(name) for name in columns), *(F.first(name).alias(name) for name in others)
     )
     across = series.across_blocks()
     seeds = summaries.withColumns({**so_far(across), BLOCK: F.lead(BLOCK).over(across)}).where(F.col(BLOCK).isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import SIDES, Feed
 from tickloom.functions.clock import DAY_MS, HOUR_MS, time_bucket
-from tickloom.functions.values import finite, safe_div
+from tickloom.functions.values import finite_sql, safe_div
 from tickloom.operators.medians import stack_columns
 from tickloom.operators.minutes import sum_where
 from tickloom.operators.ticks import with_receive_time
@@ -54,7 +54,7 @@ def feed_latency(staged: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def distinct_levels(levels: DataFrame) -> DataFrame:
     """About how many price levels each symbol touches per hour, day and overall. Hourly sketches merge into the rest."""
-    usable = F.col("symbol").isNotNull() & (finite(F.col("price")) > 0) & F.col("side").isin(*SIDES)
+    usable = F.col("symbol").isNotNull() & (F.expr(finite_sql("price")) > 0) & F.col("side").isin(*SIDES)
     hours = (
         with_receive_time(levels.where(usable))
         .groupBy("symbol", time_bucket(F.col("ts_ms"), HOUR_MS).alias("hour_ms"))

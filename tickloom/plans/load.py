@@ -1,6 +1,7 @@
 """From CSV logs to staging tables, and from staging tables to keyed tables."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.feeds import FEEDS, Feed
 from tickloom.functions.clock import receive_ms
 from tickloom.operators.keyed import accepted_rows, rejected_rows
-from tickloom.runtime import concurrently, small_table, union_all
+from tickloom.runtime import concurrently, small_table, together, union_all
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.frames import decoded
 from tickloom.sources.landing import by_log, faulty_lines, staging_fault, typed_rows
@@ -55,8 +56,10 @@ def load_feeds(batches: Batches, warehouse: Warehouse) -> None:
         record = F.to_json(F.struct(*feed.columns)).alias("record")
         return rejected_rows(batches[feed], feed).select(F.lit(feed.name).alias("feed"), "reason", "recv_unix", record)
 
-    concurrently(warehouse.spark, insert, batches)
-    warehouse.rejects().add(union_all(rejects(feed) for feed in batches))
+    def keep_rejects() -> None:
+        warehouse.rejects().add(union_all(map(rejects, batches)))
+
+    together(warehouse.spark, keep_rejects, *(partial(insert, feed) for feed in batches))
 
 
 def _tally(rows: DataFrame, feed: Feed, counter: str, *columns: Column | str) -> DataFrame:

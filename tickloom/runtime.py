@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -80,12 +80,16 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*literals).cast(f"array<{row_type}>")))
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark job per item side by side, so that small feeds do not leave the cluster idle.
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark jobs side by side, so that small ones do not leave the cluster idle.
 
     All jobs end before the first failure is raised; a rerun therefore never meets a live writer.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run the job once per item, ``together``."""
+    return together(spark, *(partial(job, item) for item in items))

@@ -33,6 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder; 0 if it is missing."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     content = json.dumps(document, indent=2).encode() + b"\n"
     file_system, location = _locate(spark, path)

@@ -12,9 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feeds import CANDLE_KEY, DEPTH, FEEDS, KLINE_FEEDS, KLINES1, LEVEL_KEYS, Feed
+from tickloom.feeds import CANDLE_KEY, DEPTH, FEEDS, KLINE_FEEDS, KLINES1, LEVEL_KEYS, Feed, Field
 from tickloom.functions.clock import SECOND_MS, rounded_ms, utc_text
-from tickloom.functions.values import parse_text
+from tickloom.functions.values import parse_sql
 from tickloom.sources.files import stream_files
 
 FRAME_SCHEMA = "value string, recv_ts timestamp"
@@ -147,14 +147,14 @@ def _flatten(parsed: DataFrame, feed: Feed) -> DataFrame:
         candle = F.from_json(F.col("data")[CANDLE_KEY], _object_type(_CANDLE_KEYS, renamed=False))
         parsed = parsed.withColumn("candle", candle.cast(_object_type(_CANDLE_KEYS, renamed=True)))
 
-    def text(name: str, wire_key: str | None) -> Column:
-        if wire_key is None:
-            return F.col(name)
-        parent, _, key = wire_key.rpartition(".")
-        return F.col("candle" if parent else "data")[_slot(key)].cast("string")
+    def text(field: Field) -> str:
+        if field.wire_key is None:
+            return field.name
+        parent, _, key = field.wire_key.rpartition(".")
+        return f"string({'candle' if parent else 'data'}.{_slot(key)})"
 
-    typed = (parse_text(text(name, wire_key), kind).alias(name) for name, kind, wire_key in feed.payload)
-    return parsed.select("feed", *typed, "recv_unix", "recv_iso")
+    typed = (f"{parse_sql(text(field), field.type)} AS {field.name}" for field in feed.payload)
+    return parsed.selectExpr("feed", *typed, "recv_unix", "recv_iso")
 
 
 def _with_levels(updates: DataFrame) -> DataFrame:

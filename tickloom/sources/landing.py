@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds import DEPTH, FEEDS, SIDES, Feed
-from tickloom.functions.values import parse_text
+from tickloom.functions.values import parse_sql
 from tickloom.runtime import union_all
 from tickloom.sources.files import list_names
 
@@ -65,8 +65,8 @@ def _read_batches(spark: SparkSession, folder: str, log: str, feed: Feed) -> Dat
     """Committed batches are never torn, so a quoted value may safely span lines."""
     reader = spark.read.schema(", ".join(f"{name} string" for name in feed.columns))
     rows = reader.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(folder)
-    line = F.to_csv(F.struct(*feed.columns), {"escape": '"'})
-    return rows.select(*_origin(log), line.alias("line_text"), F.array(*feed.columns).alias("fields"))
+    line = F.to_csv(F.struct("*"), {"escape": '"'})
+    return rows.select(*_origin(log), line.alias("line_text"), F.array("*").alias("fields"))
 
 
 def _read_appended(spark: SparkSession, paths: list[str], log: str, feed: Feed) -> DataFrame:
@@ -96,7 +96,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 def field_value(feed: Feed, name: str) -> Column:
     """One typed column of a record."""
     position = feed.columns.index(name)
-    return parse_text(F.get("fields", position), feed.fields[position].type)
+    return F.expr(parse_sql(f"get(fields, {position})", feed.fields[position].type))
 
 
 def by_log(expression: Callable[[Feed], Column]) -> Column:

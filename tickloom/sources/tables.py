@@ -20,10 +20,12 @@ from tickloom.functions.clock import MINUTE_MS, SECOND_MS, receive_ms, time_buck
 from tickloom.operators import keyed
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.runtime import broadcast_if_small, snapshot, union_all
-from tickloom.sources.files import list_names, make_folder
+from tickloom.sources.files import list_names, make_folder, total_bytes
 
 # How many symbols get an id range of their own in the filter that is pushed down to Parquet.
 PUSHED_SYMBOLS = 32
+# Up to this size, scanning a table's keys is cheaper than working out which of them to skip.
+MAX_UNPRUNED_BYTES = 32 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ class FeedTable(ParquetTable):
         Days cannot be pruned, since a redelivered key has a new stamp. But ids mostly rise with time, so the
         ranges of the busiest symbols skip most row groups, and a join drops the rest before any shuffle.
         """
-        if self.is_new():
+        if total_bytes(self.spark, self.path) <= MAX_UNPRUNED_BYTES:
             return self.read()
         symbol, identifier = F.col("symbol"), F.col(self.feed.id_column)
         ranges = snapshot(

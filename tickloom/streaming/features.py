@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.feeds import BOOK_TICKER, DEPTH, TICKER, TRADE
 from tickloom.operators.features import FEATURES, LOOKBACK_ROWS, derive_features, merge_features
 from tickloom.operators.labels import is_labelled
-from tickloom.operators.series import forward_fill
+from tickloom.operators.series import forward_fill, measured_minutes
 from tickloom.plans.metrics import summary_table
 from tickloom.runtime import snapshot
 from tickloom.sources.tables import MinuteSet, MinuteTable
@@ -34,11 +34,13 @@ def refresh_feature_rows(warehouse: Warehouse, changed: MinuteSet) -> MinuteSet:
     table, unsettled = feature_rows_table(warehouse), ~F.col("settled")
     quotes = snapshot(summary_table(warehouse, BOOK_TICKER).since(changed, LOOKBACK_ROWS, is_labelled()))
     needed = MinuteSet.of(quotes)
-    merged = merge_features(quotes, *(summary_table(warehouse, feed).at(needed) for feed in (TRADE, DEPTH, TICKER)))
-    derived = derive_features(snapshot(merged), keep=["settled"]).where(unsettled)
+    others = (summary_table(warehouse, feed).at(needed) for feed in (TRADE, DEPTH, TICKER))
+    merged = snapshot(merge_features(quotes, *others))
+    series = measured_minutes(merged)
+    derived = derive_features(merged, series, keep=["settled"]).where(unsettled)
     seeds = table.since(changed, lookback=1).where("settled")
     written = MinuteSet.of(changed.keys, quotes.where(unsettled))
-    table.replace(written, forward_fill(seeds.unionByName(derived), FEATURES).where(unsettled))
+    table.replace(written, forward_fill(seeds.unionByName(derived), FEATURES, series).where(unsettled))
     return written
 
 
