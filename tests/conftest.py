@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.builders import awkward_rows, write_rows
+from tickloom.feeds import FEEDS
 from tickloom.runtime import build_session
 
 
@@ -12,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Test jobs are too short to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -26,3 +30,11 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for feed in FEEDS:
+        write_rows(folder / f"stage_{feed.name}.parquet", feed.schema, awkward_rows(feed))
+    return str(folder)

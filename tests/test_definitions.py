@@ -3,18 +3,40 @@
 import pytest
 
 from tests.compare import assert_matches_sql
-from tickloom.queries import features, ingest, market, metrics, models, quality, storage, streams
+from tickloom.operators import medians
+from tickloom.queries.catalog import QUERIES
 from tickloom.queries.definitions import QUERY_DEFINITIONS, definition
 
-MODULES = (features, ingest, market, metrics, models, quality, storage, streams)
-
-
-def query_named(name: str):
-    candidates = (getattr(module, name, None) for module in MODULES)
-    return next(query for query in candidates if query and query.__module__.startswith("tickloom.queries"))
+# The queries whose plans cut time or ids into blocks, or that treat unusual rows in a way of their own.
+SENSITIVE_TO_GAPS = [
+    "book_imbalance",
+    "build_forward_feature_matrix",
+    "capture_sessions",
+    "crossed_quote_episodes",
+    "daily_symbol_summary",
+    "dense_minute_grid",
+    "ewma_volatility",
+    "forward_labels",
+    "label_leakage_audit",
+    "order_book_snapshots",
+    "reconcile_agg_trades",
+    "reconcile_candle_intervals",
+    "reconcile_candles_with_trades",
+    "redelivery_report",
+    "return_correlation_peers",
+    "time_weighted_spread",
+    "trade_markouts",
+    "trades_with_quotes",
+]
 
 
 @pytest.mark.parametrize("name", QUERY_DEFINITIONS)
-def test_query_matches_its_definition(spark, data_root, name):
+def test_query_on_sample_data(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(query_named(name)(spark, data_dir), data_dir, definition(QUERY_DEFINITIONS[name]))
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition(QUERY_DEFINITIONS[name]))
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_GAPS)
+def test_query_on_awkward_data(spark, awkward_dir, name, monkeypatch):
+    monkeypatch.setattr(medians, "MAX_DIRECT_VALUES", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, definition(QUERY_DEFINITIONS[name]))

@@ -47,7 +47,7 @@ def covering_cells(ranges: DataFrame, first: str, last: str, bits: int) -> DataF
     low, high = F.col("_low"), F.col("_high")
     head, tail = (radix - low.bitwiseAND(radix - 1)) % radix, (high.bitwiseAND(radix - 1) + 1) % radix
     has_parent = F.coalesce(F.try_subtract(high, low) >= head + tail + (radix - 1), F.lit(True))
-    edges = F.concat(_count_up(low, head), _count_up(high - tail + 1, tail))
+    edges = F.concat(_count_up(low, head), _count_up(high - (tail - 1), tail))
     return (
         ranges.withColumn("level", F.explode(levels))
         .withColumns(whole_cells)

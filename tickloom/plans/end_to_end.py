@@ -13,6 +13,7 @@ from tickloom.operators.labels import BUCKET_START, HORIZON_S
 from tickloom.plans.features import export_features
 from tickloom.plans.load import load_feeds, stage_logs, staged_batches
 from tickloom.plans.metrics import build_metrics
+from tickloom.plans.training import ModelFolder
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import FeatureExport
 from tickloom.sources.frames import read_frames
@@ -25,7 +26,7 @@ STAGES = ("capture", "stage", "load", "metrics", "features")
 
 @dataclass(frozen=True)
 class Project:
-    """The folders under a root: ``landing``, ``staging``, ``tables`` and ``export``."""
+    """The folders under a root: ``landing``, ``staging``, ``tables``, ``export``, ``model`` and ``live``."""
 
     spark: SparkSession
     root: str
@@ -46,6 +47,14 @@ class Project:
     def export(self) -> FeatureExport:
         return FeatureExport(self.spark, f"{self.root}/export")
 
+    @property
+    def models(self) -> ModelFolder:
+        return ModelFolder(self.spark, f"{self.root}/model")
+
+    def live(self, job: str) -> Warehouse:
+        """The tables that one streaming job keeps for itself."""
+        return Warehouse(self.spark, f"{self.root}/live/{job}")
+
 
 def run_stages(
     project: Project,
@@ -54,17 +63,22 @@ def run_stages(
     frame_format: str = "parquet",
     horizon_s: int = HORIZON_S,
     anchor: str = BUCKET_START,
+    landing: str | None = None,
 ) -> None:
-    """Run all stages, or the named ones, in their natural order. Only ``capture`` needs the frames."""
+    """Run all stages, or the named ones, in their natural order.
+
+    Only ``capture`` needs the frames. ``landing`` names a folder of CSV logs other than the project's own.
+    """
+    landing = landing or project.landing
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {list(STAGES)}.")
     if "capture" in stages:
         if frames_path is None:
             raise ValueError("The capture stage needs a path to read frames from.")
         frames = read_frames(project.spark, frames_path, frame_format, streaming=True)
-        capture_frames(frames, project.landing).awaitTermination()
+        capture_frames(frames, landing).awaitTermination()
     if "stage" in stages:
-        stage_logs(read_landing_csv(project.spark, project.landing), project.staging)
+        stage_logs(read_landing_csv(project.spark, landing), project.staging)
     if "load" in stages:
         load_feeds(staged_batches(project.staging), project.warehouse)
     if "metrics" in stages:

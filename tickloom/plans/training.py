@@ -27,15 +27,20 @@ class ModelFolder:
         manifest.check(rows)
         model = DirectionModel.fit(rows, manifest.feature_cols, manifest.label_col)
         if model is not None:
-            write_json(self.spark, f"{self.folder}/feature_schema.json", asdict(manifest))
-            write_json(self.spark, f"{self.folder}/model.json", asdict(model))
+            self.save(model, manifest)
         return model
 
+    def save(self, model: DirectionModel, manifest: Manifest) -> None:
+        write_json(self.spark, f"{self.folder}/feature_schema.json", asdict(manifest))
+        write_json(self.spark, f"{self.folder}/model.json", asdict(model))
+
     def has_model(self) -> bool:
         return exists(self.spark, f"{self.folder}/model.json")
 
     def load_for(self, rows: DataFrame) -> DirectionModel:
         """The saved model, after a check that the rows have the features and types it was trained on."""
+        if not self.has_model():
+            raise FileNotFoundError(f"There is no trained model in {self.folder}.")
         Manifest(**read_json(self.spark, f"{self.folder}/feature_schema.json")).check(rows)
         return DirectionModel.from_document(read_json(self.spark, f"{self.folder}/model.json"))
 

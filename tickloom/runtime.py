@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Without this, a long-running stream keeps the checkpoints of every finished batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch needs more than the default 100 generated classes, and would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _folder_lock = threading.Lock()
