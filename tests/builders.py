@@ -24,7 +24,7 @@ ARROW_TYPES = {
     "tinyint": pa.int8(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
-    "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ltz": pa.timestamp("us", "UTC"),
 }
 
 
@@ -61,7 +61,13 @@ def row(feed: Feed, offset_ms: int, **values) -> tuple:
 
 def trade(trade_id, offset_ms, price=100.0, quantity=1.0, maker=False, **values) -> tuple:
     return row(
-        TRADE, offset_ms, trade_id=trade_id, price=price, quantity=quantity, is_the_buyer_the_market_maker=maker, **values
+        TRADE,
+        offset_ms,
+        trade_id=trade_id,
+        price=price,
+        quantity=quantity,
+        is_the_buyer_the_market_maker=maker,
+        **values,
     )
 
 
@@ -99,7 +105,8 @@ def awkward_rows(feed: Feed, n_rows: int = 1500, seed: int = 0) -> list[tuple]:
     """
     rng = random.Random(f"{feed.name}-{seed}")
     days = DAY_MS // MINUTE_MS
-    minutes = [*range(days - 25, days + 20), 2 * days + 7, 4 * days - 1, 4 * days, *range(11 * days + 3, 11 * days + 15)]
+    minutes = [*range(days - 25, days + 20), 2 * days + 7, 4 * days - 1, 4 * days]
+    minutes += range(11 * days + 3, 11 * days + 15)
     symbols = ["AAA"] * 6 + ["aaa", "Ω雲 B", "Ω雲 B", None]
 
     def spoilt(value):
@@ -113,7 +120,8 @@ def awkward_rows(feed: Feed, n_rows: int = 1500, seed: int = 0) -> list[tuple]:
 
     def one(index: int) -> tuple:
         at = minutes[index * len(minutes) // n_rows] if rng.random() < 0.9 else rng.choice(minutes)
-        offset = at * MINUTE_MS + rng.choice([0, 0, 1, 10_000, 30_000, 30_001, 58_999, 59_999, rng.randrange(MINUTE_MS)])
+        bounds = [0, 0, 1, 10_000, 30_000, 30_001, 58_999, 59_999]
+        offset = at * MINUTE_MS + rng.choice([*bounds, rng.randrange(MINUTE_MS)])
         key = rng.choice([index] * 8 + [rng.randrange(n_rows), index // 2 * 2, None])
         flag, common = rng.choice([True, True, False, False, None]), {"symbol": rng.choice(symbols)}
         if feed is TRADE:
@@ -135,7 +143,8 @@ def awkward_rows(feed: Feed, n_rows: int = 1500, seed: int = 0) -> list[tuple]:
         candle = {name: price() for name in ("open_price", "high_price", "low_price", "close_price")}
         start = rng.choice([minute(at)] * 8 + [minute(at) + 30_000, None])
         totals = {"base_asset_volume": size(), "number_of_trades": rng.choice([0, 0, 1, 2, 9, None])}
-        return row(feed, offset, event_time=key, kline_start_time=start, is_this_kline_closed=flag, **candle, **totals, **common)
+        state = {"kline_start_time": start, "is_this_kline_closed": flag}
+        return row(feed, offset, event_time=key, **state, **candle, **totals, **common)
 
     rows = [one(index) for index in range(n_rows)]
     rows += rng.sample(rows, n_rows // 20)

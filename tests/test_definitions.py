@@ -19,6 +19,7 @@ SENSITIVE_TO_GAPS = [
     "forward_labels",
     "label_leakage_audit",
     "order_book_snapshots",
+    "order_flow_imbalance",
     "reconcile_agg_trades",
     "reconcile_candle_intervals",
     "reconcile_candles_with_trades",

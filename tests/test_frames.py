@@ -89,7 +89,8 @@ def test_unusable_values_become_null(spark):
     assert_rows(decode(frames(spark, *messages), TRADE).select("trade_id", "price"), enumerate(prices.values()))
 
     odd = {"stream": "a@trade", "data": {"e": "", "s": " Ω ", "t": "1.5", "b": 2**63, "a": "12", "m": "yes"}}
-    assert_rows(decode(frames(spark, odd), TRADE), [(None, None, " Ω ", None, None, None, None, 12, None, None, *STAMPS)])
+    expected = (None, None, " Ω ", None, None, None, None, 12, None, None, *STAMPS)
+    assert_rows(decode(frames(spark, odd), TRADE), [expected])
 
 
 def test_a_misshapen_level_is_dropped_alone(spark):

@@ -22,7 +22,8 @@ def records(spark, log, *lines):
 
 def test_lines_split_as_a_csv_reader_would(spark):
     rng = random.Random(1)
-    lines = {"".join(rng.choices('a,," \\Ω', k=rng.randrange(1, 10))) for _ in range(2000)} | {'"' + "x" * 100_000 + '",y'}
+    lines = {"".join(rng.choices('a,," \\Ω', k=rng.randrange(1, 10))) for _ in range(2000)}
+    lines.add('"' + "x" * 100_000 + '",y')
     split = table(spark, "line string", [(line,) for line in lines]).select("line", split_csv(F.col("line")))
     assert dict(split.collect()) == {line: next(csv.reader([line])) for line in lines}
 
@@ -46,7 +47,7 @@ def test_each_bad_line_gets_its_first_reason(spark, tmp_path):
 
 def test_rows_survive_the_round_trip_through_a_log(spark, tmp_path):
     symbols = [" padded ", 'a "quoted", name', "back\\slash", "two\nlines", "dos\r\nline", "#hash", "Ω雲", None]
-    rows = [trade(n, n, 1e-9 * n, 1e21, bool(n % 2), symbol=symbol, event_type=symbol) for n, symbol in enumerate(symbols)]
+    rows = [trade(n, n, 1e-9 * n, 1e21, bool(n % 2), symbol=text, event_type=text) for n, text in enumerate(symbols)]
     rows.append(trade(None, 9, None, None, None))
     for batch, part in [("first", rows[:4]), ("second", rows[4:]), ("second", rows[4:])]:
         write_landing_csv(table(spark, TRADE.schema, part), str(tmp_path), "trade", batch)

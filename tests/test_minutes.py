@@ -140,7 +140,7 @@ def test_the_median_is_taken_after_the_forward_fill(spark):
 def test_the_export_drops_unlabelled_minutes_before_lags_and_fills(data, tmp_path):
     export = export_features(data, f"{tmp_path}/export")
     first, last = export.matrix().collect()
-    assert (first.bucket_ms, first.direction_next_30s, last.bucket_ms, last.direction_next_30s) == (minute(0), -1, minute(3), 0)
+    assert [(row.bucket_ms, row.direction_next_30s) for row in (first, last)] == [(minute(0), -1), (minute(3), 0)]
     assert (first.quote_staleness_ms, first.depth_imb_top1, first.taker_imb) == (15_000, 0.5, -0.5)
     assert first.microprice_premium_bp == pytest.approx(49.019608) == -first.vwap_premium_bp
     assert last.ret_1m == first.ret_1m == pytest.approx(math.log(100 / 102))

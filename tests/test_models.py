@@ -10,19 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import minute, table
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tickloom.models import evaluation, regimes, volatility
 from tickloom.models.direction import DirectionModel, log_loss
 from tickloom.operators.features import FEATURES
 from tickloom.plans.features import build_features
 from tickloom.plans.training import ModelFolder, train_direction_model
 from tickloom.queries import models as queries
+from tickloom.queries.definitions import definition, standalone
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import Manifest
 
 LABEL = "direction_next_30s"
 RETURNS = "symbol string, bucket_ms bigint, ret double"
-MATRIX = f"symbol string, bucket_ms bigint, signal double, noise double, constant double, absent double, {LABEL} tinyint"
+MATRIX = (
+    f"symbol string, bucket_ms bigint, signal double, noise double, constant double, absent double, {LABEL} tinyint"
+)
 NAMES = ["signal", "noise", "constant", "absent"]
 
 
@@ -89,7 +92,8 @@ def test_regimes_are_tight_and_ordered_by_spread(spark, data_root):
 
 @pytest.mark.parametrize("spreads", [[], [2.0] * 5, [9.0, 1.0, 9.0], [1.0] * 3000 + [1.001, 1.002, 500.0]])
 def test_few_distinct_points_each_get_their_own_regime(spark, spreads):
-    measures = table(spark, "spread_bp double, n_quotes bigint, n_trades bigint", [(spread, 3, 0) for spread in spreads])
+    rows = [(spread, 3, 0) for spread in spreads]
+    measures = table(spark, "spread_bp double, n_quotes bigint, n_trades bigint", rows)
     found = regimes.with_regime(measures).select("regime", "spread_bp").distinct()
     assert_rows(found, enumerate(sorted(set(spreads))))
 
@@ -134,6 +138,16 @@ def test_the_model_beats_class_shares_on_later_minutes(spark, history, tmp_path)
     assert -np.log(probabilities[scores.index, scores[LABEL] + 1]).mean() < -np.log(shares[scores[LABEL]]).mean()
 
 
+def test_scores_of_new_frames_lean_the_way_that_prices_then_move(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    scores = queries.score_new_frames(spark, data_dir)
+    minutes = standalone("-- uses: frame_feature_matrix\nSELECT symbol, bucket_ms, mid FROM frame_feature_matrix")
+    assert_matches_sql(scores.select("symbol", "bucket_ms", "mid"), data_dir, minutes)
+    labels = run_sql(data_dir, definition("frame_forward_labels")).df()
+    outcomes = scores.toPandas().merge(labels, on=["symbol", "bucket_ms"])
+    assert (outcomes.p_up - outcomes.p_down).corr(outcomes.direction) > 0.1
+
+
 def test_walk_forward_beats_its_baseline_once_the_past_is_long(history):
     folds = evaluation.walk_forward(history, FEATURES, LABEL).toPandas()
     assert list(folds.fold) == [1, 2, 3, 4]
@@ -154,7 +168,8 @@ def test_a_saved_model_ignores_test_labels_and_checks_its_features(spark, tmp_pa
     matrix, flipped = table(spark, MATRIX, rows), table(spark, MATRIX, rows[:35] + toy_rows(50, sign=-1)[35:])
     models = ModelFolder(spark, f"{tmp_path}/model")
     scores = train_direction_model(matrix, Manifest.of(matrix, 30), models).drop(LABEL)
-    assert_rows(scores, train_direction_model(flipped, Manifest.of(flipped, 30), ModelFolder(spark, f"{tmp_path}/other")))
+    other = ModelFolder(spark, f"{tmp_path}/other")
+    assert_rows(scores, train_direction_model(flipped, Manifest.of(flipped, 30), other))
 
     model = models.load_for(matrix)
     assert_rows(scores, model.score(matrix.where(F.col("bucket_ms") >= minute(7 * 35))))

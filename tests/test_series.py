@@ -30,7 +30,8 @@ def sparse(spark):
 @pytest.mark.parametrize("block_width, lookback", [(1, 3), (7, 1), (7, 20), (64, 5)])
 def test_lookback_equals_one_window_per_series(sparse, block_width, lookback):
     def derive(window):
-        return {"oldest": F.lag("at", lookback).over(window), "total": F.sum("x").over(window.rowsBetween(-lookback, 0))}
+        frame = window.rowsBetween(-lookback, 0)
+        return {"oldest": F.lag("at", lookback).over(window), "total": F.sum("x").over(frame)}
 
     blocked = with_lookback(sparse, lookback, derive, Series(position="at", block_width=block_width))
     assert_rows(blocked, with_lookback(sparse, lookback, derive, WHOLE))
@@ -48,7 +49,7 @@ def test_clamped_medians_are_exact(spark, monkeypatch):
     groups = {f"random {n}": [rng.lognormvariate(0, 3) for _ in range(n)] for n in (1, 2, 141, 142, 143, 5001, 20_000)}
     groups |= {"two halves": [1.0] * 3000 + [9.0] * 3000, "constant": [4.0] * 999, "ascending": list(range(4000))}
     rows = table(spark, "name string, value double", [(name, x) for name, xs in groups.items() for x in [*xs, None]])
-    found = medians.exact_medians(rows.repartition(7), ["name"], len(groups), 20_000)
+    found = medians.exact_medians(rows.repartition(7), ["name"], 20_000)
     assert_rows(found, [(name, statistics.median(values)) for name, values in groups.items()])
 
 
@@ -57,7 +58,8 @@ def test_cells_tile_a_range_exactly(spark, bits):
     rng = random.Random(4)
     spans = {(first, first + width) for first in range(-18, 18) for width in range(0, 70, 3)}
     spans |= {tuple(sorted(rng.randrange(-(2**62), 2**62) for _ in range(2))) for _ in range(20)}
-    spans |= {(-(2**63), 2**63 - 1), (2**63 - 1, 2**63 - 1), (2**63 - 40, 2**63 - 1), (-(2**63), 2 - 2**63), (0, 2**48 - 1)}
+    least, most = -(2**63), 2**63 - 1
+    spans |= {(least, most), (most, most), (most - 39, most), (least, least + 2), (0, 2**48 - 1)}
     cells = defaultdict(list)
     for row in ranges.covering_cells(table(spark, "a bigint, z bigint", spans), "a", "z", bits).collect():
         cells[row.a, row.z].append((row.cell << row.level * bits, row.cell + 1 << row.level * bits))
@@ -121,4 +123,5 @@ def test_peers_over_several_tiles_and_days_equal_all_pairs(spark):
     assert any(math.isclose(row[-1], 1) for row in expected)
 
     rows = [(symbol, minute(at), ret) for symbol, values in series.items() for at, ret in values.items()]
-    assert_rows(correlation_peers(table(spark, "symbol string, bucket_ms bigint, ret double", rows), tile_size=3), expected)
+    returns = table(spark, "symbol string, bucket_ms bigint, ret double", rows)
+    assert_rows(correlation_peers(returns, tile_size=3), expected)

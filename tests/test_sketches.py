@@ -26,7 +26,8 @@ def assert_quantile(found, values, share):
 
 def test_metric_quantiles(spark, data_dir):
     statement = """-- uses: features_minute
-        SELECT name, list(x) FROM features_minute UNPIVOT (x FOR name IN (n_trades, qty_sum, vwap, spread, mid)) GROUP BY 1"""
+        SELECT name, list(x)
+        FROM features_minute UNPIVOT (x FOR name IN (n_trades, qty_sum, vwap, spread, mid)) GROUP BY 1"""
     exact = dict(run_sql(data_dir, standalone(statement)).fetchall())
     rows = market.approx_metric_quantiles(spark, data_dir).collect()
     assert {row.metric: row.n for row in rows} == {name: len(values) for name, values in exact.items()}

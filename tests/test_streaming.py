@@ -103,7 +103,8 @@ def test_the_latest_quote_steps_back_when_it_proves_to_be_a_redelivery(source):
     earlier_copies = [quote(2, 1000), quote(1, 8000, bid=0.0, symbol="BBB")]
     for batch in (first, earlier_copies):
         quotes.stream_latest_quotes(source.rows(BOOK_TICKER, batch), source.warehouse).awaitTermination()
-    assert_rows(quotes.latest_quotes_table(source.warehouse).read().select("symbol", "best_bid"), [("AAA", 98), ("CCC", 99)])
+    latest = quotes.latest_quotes_table(source.warehouse).read()
+    assert_rows(latest.select("symbol", "best_bid"), [("AAA", 98), ("CCC", 99)])
 
 
 @pytest.mark.parametrize("owner, name", [(FeedTable, "append"), (MinuteTable, "replace")])
@@ -132,7 +133,8 @@ def test_each_trade_passes_once_despite_a_replay(source, monkeypatch):
 def test_capture_neither_loses_nor_doubles_lines(spark, source, tmp_path, monkeypatch):
     landing, rows = f"{tmp_path}/landing", [trade(1, 0), trade(1, 0), trade(2, 5)]
     # The cut-off frame is made up for this test.
-    ingest.capture_frames(source.frames([frame(TRADE, rows[0]), ('{"stream":"a@trade","da', 0)]), landing).awaitTermination()
+    cut_off = ('{"stream":"a@trade","da', 0)
+    ingest.capture_frames(source.frames([frame(TRADE, rows[0]), cut_off]), landing).awaitTermination()
     stop_after(monkeypatch, ingest, "write_landing_csv")
     stream = source.frames([frame(TRADE, row) for row in rows[1:]])
     assert_stops(ingest.capture_frames(stream, landing))
@@ -162,7 +164,8 @@ def test_a_rerun_completes_a_refresh_that_stopped_after_the_insert(spark, source
 @pytest.fixture
 def models(spark, source, tmp_path):
     """A saved model that expects a rise when the bid is the larger side."""
-    model = DirectionModel(Scaling(["depth_imb_top1"], [0.0], [0.5]), {"depth_imb_top1": 0.0}, [[-1.0], [0.0], [1.0]], [0.0] * 3)
+    scaling = Scaling(["depth_imb_top1"], [0.0], [0.5])
+    model = DirectionModel(scaling, {"depth_imb_top1": 0.0}, [[-1.0], [0.0], [1.0]], [0.0] * 3)
     manifest = Manifest.of(features.feature_rows_table(source.warehouse).read(), 30)
     folder = ModelFolder(spark, f"{tmp_path}/model")
     folder.save(model, manifest)
@@ -170,7 +173,8 @@ def models(spark, source, tmp_path):
 
 
 def test_feature_rows_and_their_scores_follow_every_batch(source, models):
-    frames = [frame(feed, row) for feed in METRIC_FEEDS for row in awkward_rows(feed, 600 if feed is BOOK_TICKER else 120)]
+    sizes = dict.fromkeys(METRIC_FEEDS, 120) | {BOOK_TICKER: 600}
+    frames = [frame(feed, row) for feed, n_rows in sizes.items() for row in awkward_rows(feed, n_rows)]
     rows = features.feature_rows_table(source.warehouse)
     for batch in three_batches(frames, time_of=lambda row: row[1]):
         scoring.stream_direction_scores(source.frames(batch), models, source.warehouse).awaitTermination()
@@ -181,7 +185,8 @@ def test_feature_rows_and_their_scores_follow_every_batch(source, models):
 def test_the_learner_scores_first_and_learns_each_label_once(source, models, monkeypatch):
     def falling(first, last):
         """Quotes whose mid falls every minute although the bid is larger, which the model does not expect."""
-        return [frame(BOOK_TICKER, quote(at, at * 60_000 + 20_000, 500.0 - at, 501.0 - at, 3.0)) for at in range(first, last)]
+        rows = (quote(at, at * 60_000 + 20_000, 500.0 - at, 501.0 - at, 3.0) for at in range(first, last))
+        return [frame(BOOK_TICKER, row) for row in rows]
 
     learner = scoring.OnlineLearner(source.warehouse, models, rate=0.05, max_steps=2)
     scoring.stream_online_learning(source.frames(falling(0, 6)), learner).awaitTermination()
@@ -216,4 +221,5 @@ def test_watermarked_windows_equal_the_batch_within_the_delay(spark, source, tmp
     stream = source.rows(feed, [*rows, rows[2], build(9, 3_600_000)])
     writer = windows.windowed_metrics(stream, feed, "5 minutes").writeStream.trigger(availableNow=True)
     writer.start(f"{tmp_path}/minutes", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
-    assert_rows(spark.read.parquet(f"{tmp_path}/minutes"), metric_plans.SUMMARIES[feed].compute(ticks(spark, feed, rows)))
+    expected = metric_plans.SUMMARIES[feed].compute(ticks(spark, feed, rows))
+    assert_rows(spark.read.parquet(f"{tmp_path}/minutes"), expected)

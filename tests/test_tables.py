@@ -12,6 +12,7 @@ from tests.compare import assert_rows
 from tickloom.feeds import DEPTH, TRADE
 from tickloom.functions.clock import DAY_MS
 from tickloom.operators.keyed import first_arrivals
+from tickloom.operators.minutes import minute_trades
 from tickloom.plans.load import load_feeds, merge_feeds
 from tickloom.plans.metrics import upsert_with_actions
 from tickloom.sources import tables
@@ -32,12 +33,13 @@ def notes(spark, tmp_path):
 
 
 def noted(spark, *rows, symbol="AAA"):
-    return table(spark, "symbol string, bucket_ms bigint, note string", [(symbol, minute(at), note) for at, note in rows])
+    notes = [(symbol, minute(at), note) for at, note in rows]
+    return table(spark, "symbol string, bucket_ms bigint, note string", notes)
 
 
 def test_first_arrival_is_a_whole_row_with_nulls_last(spark):
     winners = [trade(1, 0, None), trade(2, 0, 5.0, 9.0), trade(3, 0, maker=False), trade(1, 9, symbol="aaa")]
-    losers = [trade(1, 1), trade(2, 0, math.nan), trade(2, 0, -math.inf), trade(2, 0, 6.0, 1.0), trade(3, 0, maker=True)]
+    losers = [trade(1, 1), trade(3, 0, maker=True), *(trade(2, 0, price) for price in (math.nan, -math.inf, 6.0))]
     rows = [*losers, *winners, *winners, trade(None, 0), trade(4, 0, symbol=None)]
     assert_rows(first_arrivals(table(spark, TRADE.schema, rows), TRADE), winners)
 
@@ -50,16 +52,29 @@ def test_a_stored_row_beats_an_earlier_copy_from_another_day(spark, trades):
     assert trades.partitions() == ["2024-01-01", "2024-01-02"]
 
 
-@pytest.mark.parametrize("pushed_symbols", [2, 32])
-def test_a_large_table_is_searched_only_within_the_batchs_id_ranges(spark, trades, monkeypatch, pushed_symbols):
-    monkeypatch.setattr(tables, "MAX_UNPRUNED_BYTES", 0)
-    monkeypatch.setattr(tables, "PUSHED_SYMBOLS", pushed_symbols)
-    trades.append(table(spark, TRADE.schema, [trade(n, n, symbol=symbol) for symbol in "ABCD" for n in range(20)]))
-    keys = [("A", 3), ("A", 5), ("B", 19), ("B", 25), ("C", 0), (None, 7), ("C", None)]
-    batch = table(spark, TRADE.schema, [trade(n, 99, symbol=symbol) for symbol, n in keys])
-    assert_rows(trades.near(batch).select("symbol", "trade_id"), [("A", 3), ("A", 4), ("A", 5), ("B", 19), ("C", 0)])
+def test_a_large_table_is_searched_only_where_the_batchs_ids_lie(spark, trades, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNINDEXED_BYTES", 0)
+    stored = [trade(10 * day + n, day * DAY_MS + n, symbol=name) for name in "AB" for day in range(3) for n in (0, 2)]
+    trades.insert_ignore(table(spark, TRADE.schema, stored))
+    new = [trade(11, 2 * DAY_MS, symbol="A"), trade(99, 5, symbol="B"), trade(1, 7 * DAY_MS, symbol="C")]
+    others = [trade(12, 7 * DAY_MS, symbol="A"), trade(None, 0), trade(0, 0, symbol=None)]
+    batch = table(spark, TRADE.schema, new + others)
+    nearby = trades.near(batch)
+    assert_rows(nearby.select("symbol", "trade_id"), [("A", 10), ("A", 12)])
+    assert all("day=2024-01-02" in file for file in nearby.inputFiles())
+
     trades.insert_ignore(batch)
-    assert trades.read().count() == 81
+    trades.insert_ignore(batch.withColumn("recv_unix", batch.recv_unix + 9 * 86_400))
+    assert_rows(trades.read(), stored + new)
+
+
+def test_absurd_stamps_are_stored_and_summarized(spark, tmp_path):
+    warehouse, stamps = Warehouse(spark, str(tmp_path)), [-1e300, -5.0, 1.7e12, 1e300]
+    rows = [trade(n, 0, recv_unix=at) for n, at in enumerate(stamps)]
+    load_feeds({TRADE: table(spark, TRADE.schema, rows)}, warehouse)
+    minutes = warehouse.minute_table("minute_trades")
+    minutes.upsert(minute_trades(warehouse.ticks(TRADE)))
+    assert (minutes.read().count(), minutes.partitions()) == (4, ["1970-01-01", "9999-12-31"])
 
 
 def test_leftovers_of_a_killed_append_are_not_committed(spark, trades, tmp_path):

@@ -54,6 +54,8 @@ def train(options: argparse.Namespace) -> None:
     export = export_features(project.warehouse, f"{project.root}/training", options.horizon, BUCKET_END)
     manifest = export.manifest()
     held_out = train_direction_model(export.matrix(), manifest, project.models)
+    if held_out.isEmpty():
+        raise ValueError("There are too few labelled minutes to train on.")
     accuracy = F.avg((F.col("predicted") == F.col(manifest.label_col)).cast("double")).alias("accuracy")
     held_out.agg(F.count("*").alias("n_test"), F.avg(log_loss(manifest.label_col)).alias("log_loss"), accuracy).show()
 

@@ -9,11 +9,12 @@ SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+_MAX_MS = 4e18
 
 
 def receive_ms(recv_unix: Column) -> Column:
-    """Epoch seconds as epoch milliseconds, truncated."""
-    return (recv_unix * SECOND_MS).try_cast("bigint")
+    """Epoch seconds as epoch milliseconds, truncated. A stamp too large for that saturates, so it fails no job."""
+    return F.least(F.greatest(recv_unix * SECOND_MS, F.lit(-_MAX_MS)), F.lit(_MAX_MS)).cast("bigint")
 
 
 def time_bucket(time: Column, width: int | Column = MINUTE_MS) -> Column:

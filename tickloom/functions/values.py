@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def double_sql(number: float) -> str:
+    """A literal that reads back as exactly this number."""
+    return f"double('{number!r}')"
+
+
 def finite_sql(number: str) -> str:
     """The number, or null for NaN and infinity. Spark orders NaN above infinity, so one test finds both."""
     return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"

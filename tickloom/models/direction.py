@@ -9,8 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.values import double_sql
 from tickloom.models.scaling import Scaling
 from tickloom.operators.medians import column_medians, fill_nulls
+from tickloom.runtime import together
 
 # The labels, each with the name of its probability column.
 CLASSES = {-1: "p_down", 0: "p_flat", 1: "p_up"}
@@ -42,16 +44,19 @@ class DirectionModel:
         n_rows = rows.count()
         if n_rows == 0:
             return None
-        scaling = Scaling.fit(rows, features)
-        fills = column_medians(rows, scaling.features, n_rows)
+        spark = rows.sparkSession
+        scaling, fills = together(
+            spark, lambda: Scaling.fit(rows, features), lambda: column_medians(rows, features, n_rows)
+        )
         observed = _with_inputs(rows, scaling, fills).select("inputs", (F.col(label) + 1).cast("double").alias("label"))
         # One average row per class keeps the probability of a class that never occurred above zero.
-        prior = rows.sparkSession.range(0, len(CLASSES), 1, 1).select(
+        prior = spark.range(0, len(CLASSES), 1, 1).select(
             F.array_repeat(F.lit(0.0), len(scaling.features)), F.col("id").cast("double")
         )
-        solver = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, tol=1e-5)
+        solver = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, tol=1e-4)
         fitted = solver.fit(observed.union(prior).withColumn("features", array_to_vector("inputs")))
-        return cls(scaling, fills, fitted.coefficientMatrix.toArray().tolist(), fitted.interceptVector.toArray().tolist())
+        weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
+        return cls(scaling, fills, weights.tolist(), intercepts.tolist())
 
     @classmethod
     def from_document(cls, document: dict) -> "DirectionModel":
@@ -74,7 +79,9 @@ class DirectionModel:
         errors = [(F.col(name) - (F.col(label) == value).cast("double")).alias(name) for value, name in CLASSES.items()]
         terms = self._scored(rows).select(*errors, F.posexplode(F.array_append("inputs", 1.0)).alias("term", "input"))
         sums = terms.groupBy("term").agg(
-            F.count("*"), F.avg(F.col("input") ** 2), *(F.avg(F.col(name) * F.col("input")) for name in CLASSES.values())
+            F.count("*"),
+            F.avg(F.col("input") ** 2),
+            *(F.avg(F.col(name) * F.col("input")) for name in CLASSES.values()),
         )
         totals = np.array(sorted(sums.collect()))
         if not len(totals):
@@ -89,8 +96,8 @@ class DirectionModel:
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         def margin(weights: list[float], intercept: float) -> Column:
-            products = F.zip_with("inputs", F.lit(weights), lambda value, weight: value * weight)
-            return F.aggregate(products, F.lit(intercept), lambda total, product: total + product)
+            products = (f"inputs[{index}] * {double_sql(weight)}" for index, weight in enumerate(weights))
+            return F.expr(" + ".join([double_sql(intercept), *products]))
 
         names = list(CLASSES.values())
         odds = {name: F.exp(F.col(name) - F.greatest(*names)) for name in names}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import safe_div
@@ -13,7 +13,7 @@ from tickloom.models.direction import CLASSES, DirectionModel, log_loss
 from tickloom.models.scaling import Scaling
 from tickloom.operators.medians import stack_columns
 from tickloom.operators.series import Series, running_sum
-from tickloom.runtime import concurrently, small_table, snapshot
+from tickloom.runtime import broadcast_if_small, concurrently, small_table, snapshot, union_all
 
 FOLD_SCHEMA = (
     "fold int, test_start_ms bigint, n_train bigint, n_test bigint, "
@@ -91,6 +91,50 @@ def signal_ranking(matrix: DataFrame, features: Sequence[str], label: str) -> Da
     )
 
 
+def feature_drift(history: DataFrame, recent: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Compare each feature's recent values with its history, where both have some.
+
+    ``mean_shift`` is in deviations of the history. ``psi`` is the population stability index over ten bins,
+    half a deviation wide and open at the ends, with half a row added to each occupied one. Values above 0.25
+    are commonly read as a reason to retrain. Both are null if the history was constant.
+    """
+    value, is_recent = F.col("value"), F.col("is_recent")
+    scaling = Scaling.fit(history, features)
+    moments = list(zip(scaling.features, scaling.means, scaling.deviations))
+    baseline = small_table(history.sparkSession, moments, "name string, mean double, deviation double")
+    values = union_all(
+        stack_columns(rows, features).withColumn("is_recent", F.lit(flag))
+        for rows, flag in ((history, False), (recent, True))
+    )
+    score = safe_div(value - F.col("mean"), F.col("deviation"))
+    bin_number = F.floor(2 * F.least(F.greatest(score, F.lit(-2.5)), F.lit(2.0)))
+    bins = (
+        values.where(value.isNotNull())
+        .join(broadcast_if_small(baseline, len(moments)), "name")
+        .groupBy(F.col("name").alias("feature"), bin_number)
+        .agg(
+            F.count_if(~is_recent).alias("n_history"),
+            F.count_if(is_recent).alias("n_recent"),
+            F.sum(F.when(is_recent, score)).alias("scores"),
+        )
+    )
+    old, new = (
+        (F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(Window.partitionBy("feature"))
+        for name in ("n_history", "n_recent")
+    )
+    return (
+        bins.withColumn("divergence", (new - old) * F.log(new / old))
+        .groupBy("feature")
+        .agg(
+            F.sum("n_history").alias("n_history"),
+            F.sum("n_recent").alias("n_recent"),
+            safe_div(F.sum("scores"), F.sum("n_recent")).alias("mean_shift"),
+            F.when(F.sum("scores").isNotNull(), F.sum("divergence")).alias("psi"),
+        )
+        .where(F.col("n_recent") > 0)
+    )
+
+
 def logistic_coefficients(matrix: DataFrame, features: Sequence[str], label: str, penalty: float = 0.005) -> DataFrame:
     """The converged weights of an up-or-down regression on standardized features; no rows unless both occur.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.values import double_sql
 from tickloom.operators.medians import stack_columns
 
 
@@ -30,8 +31,8 @@ class Scaling:
     def standardized(self, clip: float = math.inf) -> Column:
         """The array of features in deviations from their means, at most ``clip`` of them. Constants and nulls are 0."""
         scores = (
-            f"nvl(try_divide({name} - double('{mean!r}'), double('{deviation!r}')), 0)"
+            f"nvl(try_divide({name} - {double_sql(mean)}, {double_sql(deviation)}), 0)"
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         )
-        limit = f"double('{clip!r}')"
+        limit = double_sql(clip)
         return F.array(*(F.expr(f"least(greatest({score}, -{limit}), {limit})") for score in scores))

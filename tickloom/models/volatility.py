@@ -54,7 +54,8 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94, jump_factor: float
     # Starting from the first squared return is the same as having seen it for ever.
     seed = F.when(F.col("is_first"), F.col("first_square")).otherwise(0.0)
     carry = decayed_carry(F.col("decay"), F.col("gain") + F.col("decay") * seed, across)
-    starts = summaries.withColumn("is_first", is_first).select("symbol", BLOCK, "is_first", (seed + carry).alias("start"))
+    start = (seed + carry).alias("start")
+    starts = summaries.withColumn("is_first", is_first).select("symbol", BLOCK, "is_first", start)
 
     before = remaining * F.col("start") + F.col("gained")
     has_past = ~F.col("is_first") | (row > 1)
@@ -95,15 +96,15 @@ def fit_garch(returns: DataFrame, step: float = 0.05, min_returns: int = 5) -> D
     schema = f"symbol string, {BLOCK} bigint, n_returns bigint, variance double, " + ", ".join(
         f"{name} array<double>" for name in arrays
     )
-    fit = ["symbol", "n_returns", "variance"]
+    constants = [F.max(name).alias(name) for name in ("n_returns", "variance")]
     return (
         days.join(_starting_excess(days, grid, min_returns), ["symbol", BLOCK])
         .mapInPandas(losses, schema)
-        .select(*fit, BLOCK, F.inline(F.arrays_zip(*arrays)))
-        .groupBy(*fit, "alpha", "beta")
-        .agg(F.sum("loss").alias("loss"), F.max_by("next_variance", BLOCK).alias("next_variance"))
-        .groupBy(*fit)
-        .agg(F.min(F.struct("loss", "alpha", "beta", "next_variance")).alias("best"))
+        .select("symbol", BLOCK, "n_returns", "variance", F.inline(F.arrays_zip(*arrays)))
+        .groupBy("symbol", "alpha", "beta")
+        .agg(*constants, F.sum("loss").alias("loss"), F.max_by("next_variance", BLOCK).alias("next_variance"))
+        .groupBy("symbol")
+        .agg(*constants, F.min(F.struct("loss", "alpha", "beta", "next_variance")).alias("best"))
         .select(
             "symbol",
             "n_returns",

@@ -44,7 +44,7 @@ def order_book_snapshots(levels: DataFrame, depth: int = 5) -> DataFrame:
 
 
 def _minute_changes(levels: DataFrame) -> DataFrame:
-    """One row per minute and level it touched: the last size, whether any was ``posted``, and if it still ``stands``."""
+    """One row per minute and touched level: the last size, whether any was ``posted``, and if it still ``stands``."""
     price, qty, is_bid = F.col("price"), F.col("qty"), F.col("side") == "bid"
     moment = F.struct("ts_ms", "final_update_id")
     touched = (

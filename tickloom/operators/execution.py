@@ -2,23 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE_MS, SECOND_MS
+from tickloom.functions.clock import SECOND_MS, time_bucket
 from tickloom.functions.market import BASIS_POINTS, midpoint, premium_bp, spread_mid
 from tickloom.functions.values import safe_div
 from tickloom.operators.minutes import mid_returns, minute_trades
-from tickloom.operators.series import MINUTE_KEY, Series, forward_fill
+from tickloom.operators.series import HALF_MILLISECONDS, MINUTE_KEY, TICK_BLOCK_MS, Series, forward_fill, with_lookback
 from tickloom.operators.ticks import uncrossed
 from tickloom.runtime import union_all
 
-QUOTE = ["order_book_update_id", "best_bid", "best_ask"]
+QUOTE = ("order_book_update_id", "best_bid", "best_ask")
 
 
-def last_quote_per_instant(quotes: DataFrame) -> DataFrame:
+def last_quote_per_instant(quotes: DataFrame, columns: Sequence[str] = QUOTE) -> DataFrame:
     """The quote that each millisecond ends with. No other quote of that millisecond ever stands."""
-    return quotes.groupBy("symbol", "ts_ms").agg(*(F.max_by(name, "order_book_update_id").alias(name) for name in QUOTE))
+    latest = (F.max_by(name, "order_book_update_id").alias(name) for name in columns)
+    return quotes.groupBy("symbol", "ts_ms").agg(*latest)
 
 
 def with_standing_quote(instants: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def with_standing_quote(instants: DataFrame, quotes: DataFrame) -> DataFrame:
         "symbol", quote_first.alias("position"), F.col("ts_ms").alias("quote_ts_ms"), *QUOTE
     )
     time_line = union_all([instants.withColumn("position", quote_first + 1), standing])
-    filled = forward_fill(time_line, ["quote_ts_ms", *QUOTE], Series(position="position", block_width=2 * 10 * MINUTE_MS))
+    filled = forward_fill(time_line, ["quote_ts_ms", *QUOTE], HALF_MILLISECONDS)
     return filled.where(F.col("ts_ms").isNotNull()).drop("position")
 
 
@@ -90,6 +91,34 @@ def trade_markouts(trades: DataFrame, quotes: DataFrame, horizons_s: Sequence[in
     return paths.groupBy("symbol").agg(F.array(*outcomes).alias("outcomes")).select("symbol", F.inline("outcomes"))
 
 
+def order_flow_imbalance(quotes: DataFrame) -> DataFrame:
+    """Per minute, the net size that joined the best bid or left the best ask (Cont, Kukanov and Stoikov, 2014).
+
+    Each change from one standing uncrossed quote to the next counts in the later one's minute. Unlike sums of
+    depth updates, this tells added size from size that was merely restated.
+    """
+
+    def contribution(window: WindowSpec) -> dict[str, Column]:
+        def inflow(merit: Column, size: Column) -> Column:
+            old_merit, old_size = F.lag(merit).over(window), F.lag(size).over(window)
+            return (merit >= old_merit).cast("int") * size - (merit <= old_merit).cast("int") * old_size
+
+        return {"flow": inflow(F.col("best_bid"), F.col("bid_qty")) - inflow(-F.col("best_ask"), F.col("ask_qty"))}
+
+    sized = uncrossed(quotes).where((F.col("bid_qty") >= 0) & (F.col("ask_qty") >= 0))
+    standing = last_quote_per_instant(sized, ["best_bid", "best_ask", "bid_qty", "ask_qty"])
+    return (
+        with_lookback(standing, 1, contribution, Series(position="ts_ms", block_width=TICK_BLOCK_MS))
+        .where(F.col("flow").isNotNull())
+        .groupBy("symbol", time_bucket(F.col("ts_ms")).alias("bucket_ms"))
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.sum("flow").alias("ofi"),
+            F.avg((F.col("bid_qty") + F.col("ask_qty")) / 2).alias("mean_depth"),
+        )
+    )
+
+
 def flow_price_impact(trades: DataFrame, quotes: DataFrame, min_minutes: int = 5) -> DataFrame:
     """Per symbol, the least-squares line of a minute's mid return in basis points on its net taker volume."""
     x = F.coalesce(F.col("taker_buy_qty") - F.col("taker_sell_qty"), F.lit(0.0))

@@ -10,7 +10,8 @@ from tickloom.functions.values import finite_sql
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"{finite_sql(name)} AS {name}" if kind == "double" else name for name, kind in rows.dtypes))
+    columns = (f"{finite_sql(name)} AS {name}" if kind == "double" else name for name, kind in rows.dtypes)
+    return rows.selectExpr(*columns)
 
 
 def all_set(columns: Sequence[str]) -> Column:
@@ -23,12 +24,19 @@ def accepted_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return keyed.where(F.col("side").isin(*SIDES)) if feed is DEPTH else keyed
 
 
-def rejected_rows(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that ``accepted_rows`` leaves out, each with its ``reason``."""
+def check_constraints(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add ``reason``: why ``accepted_rows`` leaves a row out, or null."""
     reason = F.when(~all_set(feed.key), "null_key")
     if feed is DEPTH:
         reason = reason.when(~F.col("side").isin(*SIDES), "bad_side")
-    return null_non_finite(rows).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return null_non_finite(rows).withColumn("reason", reason)
+
+
+def rejected_rows(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that break a constraint, in a shape that all feeds share: the row itself is the JSON ``record``."""
+    record = F.to_json(F.expr(f"struct({', '.join(feed.columns)})")).alias("record")
+    rejected = check_constraints(rows, feed).where(F.col("reason").isNotNull())
+    return rejected.select(F.lit(feed.name).alias("feed"), "reason", "recv_unix", record)
 
 
 def arrival_rank(feed: Feed, columns: Sequence[str]) -> Column:

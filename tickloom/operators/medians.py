@@ -6,34 +6,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.runtime import broadcast_if_small
+from tickloom.functions.values import double_sql
+from tickloom.runtime import broadcast_if_small, snapshot
 
 # Spark's exact median keeps a group's distinct values in one task's memory. This many are harmless.
 MAX_DIRECT_VALUES = 100_000
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], n_groups: int, max_group_size: int) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], max_group_size: int) -> DataFrame:
     """The ``median`` of ``value`` per group, the middle two averaged. Keys must not be null.
 
-    The two counts may be upper bounds; they choose the plan and never change the result. Large groups
-    take two passes. A quantile sketch finds two values that are certain to enclose the middle ranks.
-    Clamping the group to them leaves its median alone, but only some ``sqrt(n)`` distinct values.
+    ``max_group_size`` may be an upper bound; it chooses the plan and never changes the result. Large
+    groups take two passes. A quantile sketch finds two values that are certain to enclose the middle
+    ranks. Clamping the group to them keeps its median, but leaves only some ``sqrt(n)`` distinct values.
     """
     values = rows.select(*keys, "value").where(F.col("value").isNotNull())
     if max_group_size > MAX_DIRECT_VALUES:
         accuracy = max(math.isqrt(max_group_size), 10)
         # The sketch errs by at most n / accuracy ranks; twice as much again covers rounding and the second middle.
         margin = 3 / accuracy
-        bounds = (
+        bounds = snapshot(
             values.groupBy(*keys)
             .agg(
                 F.count("*").alias("n"),
                 F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("bounds"),
             )
-            .where(F.col("n") > accuracy)
+            .where(F.col("n") > max(accuracy, MAX_DIRECT_VALUES))
         )
         clamped = F.least(F.greatest("value", F.col("bounds")[0]), F.col("bounds")[1])
-        values = values.join(broadcast_if_small(bounds, n_groups), list(keys), "left").withColumn("value", clamped)
+        enclosed = values.join(broadcast_if_small(bounds, bounds.count()), list(keys), "left")
+        values = enclosed.withColumn("value", clamped)
     return values.groupBy(*keys).agg(F.median("value").alias("median"))
 
 
@@ -47,12 +49,12 @@ def column_medians(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict
     """The exact median of each column that has a value."""
     if not columns:
         return {}
-    return dict(exact_medians(stack_columns(rows, columns), ["name"], len(columns), n_rows).collect())
+    return dict(exact_medians(stack_columns(rows, columns), ["name"], n_rows).collect())
 
 
 def fill_nulls(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace nulls by the column's fill value. The filled columns become doubles."""
-    filled = {name: f"coalesce({name}, double('{value!r}')) AS {name}" for name, value in fills.items()}
+    filled = {name: f"coalesce({name}, {double_sql(value)}) AS {name}" for name, value in fills.items()}
     return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.feeds import Feed
-from tickloom.functions.clock import MINUTE_MS, time_bucket, utc_day
+from tickloom.functions.clock import time_bucket, utc_day
 from tickloom.functions.market import quoted_spread_bp
 from tickloom.operators.keyed import all_set, null_non_finite
 from tickloom.operators.labels import horizon_mid, is_labelled
 from tickloom.operators.minutes import side_by_side
-from tickloom.operators.series import MINUTE_KEY, Series, forward_fill, running_sum, with_lookback
+from tickloom.operators.series import HALF_MILLISECONDS, MINUTE_KEY, Series, forward_fill, running_sum, with_lookback
 from tickloom.operators.ticks import with_receive_time
 from tickloom.runtime import snapshot, union_all
 
@@ -128,7 +128,7 @@ def capture_sessions(staged: Iterable[DataFrame], gap_ms: int = RECONNECT_MS) ->
 
 
 def minute_coverage(trades: DataFrame, quotes: DataFrame, depth: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Per symbol and UTC day: the minutes that each feed's ticks cover, and those that become metric or feature rows."""
+    """Per symbol and UTC day: the minutes that each feed covers, and those that become metric or feature rows."""
 
     def present(ticks: DataFrame, name: str, *more: Column) -> DataFrame:
         return ticks.select(*MINUTE_KEY, F.lit(True).alias(name), *more)
@@ -169,9 +169,8 @@ def crossed_quote_episodes(quotes: DataFrame) -> DataFrame:
         "position": -(2 * F.col("ts_ms") + is_open.cast("bigint")),
         "piece": F.when(is_open, 0).otherwise(F.col("piece")),
     }
-    backwards = Series(position="position", block_width=2 * 10 * MINUTE_MS)
     return (
-        forward_fill(pieces.withColumns(reversed_time), ["end_ts_ms"], backwards)
+        forward_fill(pieces.withColumns(reversed_time), ["end_ts_ms"], HALF_MILLISECONDS)
         .where(F.col("n_quotes") > 0)
         .groupBy("symbol", "end_ts_ms", "piece")
         .agg(

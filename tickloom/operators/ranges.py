@@ -38,7 +38,7 @@ def covering_cells(ranges: DataFrame, first: str, last: str, bits: int) -> DataF
     levels = F.sequence(F.lit(0), F.floor((F.log2(width) + 1e-9) / bits).cast("int"))
 
     places = F.col("level") * bits
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), places) - 1
+    mask = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), places))
     whole_cells = {
         "_low": _shift_right(start, places) + (start.bitwiseAND(mask) != 0).cast("bigint"),
         "_high": _shift_right(end, places) - (end.bitwiseAND(mask) != mask).cast("bigint"),

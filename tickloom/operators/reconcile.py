@@ -7,9 +7,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE_MS, time_bucket
+from tickloom.feeds import SIDES
+from tickloom.functions.clock import MINUTE_MS, time_bucket, utc_day
+from tickloom.functions.market import midpoint, premium_bp
 from tickloom.operators.keyed import all_set
 from tickloom.operators.ranges import CELL, containing_cells, covering_cells, top_level
+from tickloom.operators.series import MINUTE_KEY
 from tickloom.runtime import union_all
 
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
@@ -39,8 +42,8 @@ def final_candles(updates: Mapping[int, DataFrame]) -> DataFrame:
 def reconcile_candles_with_trades(updates: DataFrame, trades: DataFrame) -> DataFrame:
     """Compare each closed one-minute candle with the captured trades of its minute, by exchange time.
 
-    Candles normally start on the minute, and then trades are summed per clock minute before the join.
-    A candle that starts elsewhere meets the per-millisecond sums of the two minutes that it overlaps.
+    Trades are summed per millisecond and joined by clock minute. A candle normally covers one such
+    minute, and two if it does not start on the minute.
     """
     start, trade_time = F.col("kline_start_time"), F.col("trade_time")
     candles = final_candles({1: updates}).where("is_closed")
@@ -125,6 +128,26 @@ def _rolled_prices() -> list[Column]:
     return [F.coalesce(traded, any_minute).alias(name) for name, traded, any_minute in choices]
 
 
+def reconcile_book_with_quotes(snapshots: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per symbol and UTC day, how often the top of the rebuilt book equals the minute's closing quote.
+
+    Only minutes with a snapshot and an uncrossed close count. A low share of matches means lost depth updates.
+    """
+    best = (F.max(F.when(F.col("side") == side, F.col("price"))).alias(side) for side in SIDES)
+    tops = snapshots.where(F.col("level_no") == 1).groupBy(*MINUTE_KEY).agg(*best)
+    bid, ask = F.col("bid"), F.col("ask")
+    return (
+        tops.join(closes.where(F.col("mid").isNotNull()), MINUTE_KEY)
+        .groupBy("symbol", utc_day(F.col("bucket_ms")).alias("day"))
+        .agg(
+            F.count("*").alias("n_minutes"),
+            F.count_if((bid == F.col("best_bid")) & (ask == F.col("best_ask"))).alias("n_matching"),
+            F.count_if(~all_set(SIDES)).alias("n_one_sided"),
+            F.avg(F.abs(premium_bp(midpoint(bid, ask), F.col("mid")))).alias("mid_error_bp"),
+        )
+    )
+
+
 def reconcile_agg_trades(aggregates: DataFrame, trades: DataFrame) -> DataFrame:
     """Compare each aggregate trade with the single trades in its id range.
 

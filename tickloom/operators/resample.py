@@ -135,8 +135,7 @@ def daily_symbol_summary(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     spread = quoted_spread_bp(F.col("best_bid"), F.col("best_ask"))
     spreads = snapshot(uncrossed(quotes).select(day, "symbol", spread.alias("value")))
     quoted = spreads.groupBy(*key).agg(F.count("*").alias("n_quotes"))
-    n_groups, largest = quoted.agg(F.count("*"), F.max("n_quotes")).first()
-    medians = exact_medians(spreads, key, n_groups, largest or 0)
+    medians = exact_medians(spreads, key, quoted.agg(F.max("n_quotes")).first()[0] or 0)
     return (
         traded.join(quoted.join(medians, key, "left"), key, "full")
         .fillna(0, ["n_trades", "n_quotes"])

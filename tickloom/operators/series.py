@@ -16,6 +16,7 @@ from tickloom.functions.clock import DAY_MS, MINUTE_MS, time_bucket
 
 BLOCK = "_block"
 MINUTE_KEY = ["symbol", "bucket_ms"]
+TICK_BLOCK_MS = 10 * MINUTE_MS
 # One week of minutes.
 MAX_UNBLOCKED_ROWS = 10_080
 
@@ -46,10 +47,13 @@ class Series:
 
     def own_rows(self, rows: DataFrame) -> DataFrame:
         """Drop the rows that blocks borrowed from the past."""
-        return rows.where(F.col(self.position) >= F.col(BLOCK)).drop(BLOCK)
+        # From a bare comparison Spark would infer a null check for one use of the input, and then compute it twice.
+        return rows.where(F.coalesce(F.col(self.position) >= F.col(BLOCK), F.lit(True))).drop(BLOCK)
 
 
 MINUTES = Series()
+# Two positions per millisecond, for time lines that hold two kinds of rows in a fixed order.
+HALF_MILLISECONDS = Series(position="position", block_width=2 * TICK_BLOCK_MS)
 
 
 def measured_minutes(rows: DataFrame) -> Series:

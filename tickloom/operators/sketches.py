@@ -11,7 +11,7 @@ from tickloom.functions.values import finite_sql, safe_div
 from tickloom.operators.medians import stack_columns
 from tickloom.operators.minutes import sum_where
 from tickloom.operators.ticks import with_receive_time
-from tickloom.runtime import union_all
+from tickloom.runtime import broadcast_if_small, snapshot, union_all
 
 # A quantile is an occurring value whose rank is off by at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 4000
@@ -53,7 +53,7 @@ def feed_latency(staged: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def distinct_levels(levels: DataFrame) -> DataFrame:
-    """About how many price levels each symbol touches per hour, day and overall. Hourly sketches merge into the rest."""
+    """About how many price levels each symbol touches per hour, day and overall, all from hourly sketches."""
     usable = F.col("symbol").isNotNull() & (F.expr(finite_sql("price")) > 0) & F.col("side").isin(*SIDES)
     hours = (
         with_receive_time(levels.where(usable))
@@ -72,10 +72,12 @@ def distinct_levels(levels: DataFrame) -> DataFrame:
 def large_trades(trades: DataFrame, share: float = 0.99) -> DataFrame:
     """Each symbol's approximate size threshold for large trades, and their exact count and share of the volume."""
     quantity = F.col("quantity")
-    thresholds = trades.groupBy("symbol").agg(*quantiles(quantity, {"threshold_qty": share}))
+    sizes = snapshot(trades.select("symbol", quantity))
+    # A sketch depends on the order of its input, so a retried task must not compute its threshold anew.
+    thresholds = snapshot(sizes.groupBy("symbol").agg(*quantiles(quantity, {"threshold_qty": share})))
     is_large = quantity >= F.col("threshold_qty")
     return (
-        trades.join(thresholds, "symbol")
+        sizes.join(broadcast_if_small(thresholds, thresholds.count()), "symbol")
         .groupBy("symbol", "threshold_qty")
         .agg(
             F.count("*").alias("n"),

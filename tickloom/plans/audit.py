@@ -41,5 +41,9 @@ def landing_summary(records: DataFrame) -> DataFrame:
     return (
         records.select("log_name", symbol.alias("symbol"), received.alias("recv_ms"))
         .groupBy("log_name", "symbol")
-        .agg(F.count("*").alias("n_lines"), F.min("recv_ms").alias("first_recv_ms"), F.max("recv_ms").alias("last_recv_ms"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("recv_ms").alias("first_recv_ms"),
+            F.max("recv_ms").alias("last_recv_ms"),
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, Feed
 from tickloom.functions.clock import receive_ms
-from tickloom.operators.keyed import accepted_rows, rejected_rows
+from tickloom.operators.keyed import accepted_rows, check_constraints, rejected_rows
 from tickloom.runtime import concurrently, small_table, together, union_all
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.frames import decoded
@@ -52,12 +52,8 @@ def load_feeds(batches: Batches, warehouse: Warehouse) -> None:
         table.ensure()
         table.insert_ignore(batches[feed])
 
-    def rejects(feed: Feed) -> DataFrame:
-        record = F.to_json(F.struct(*feed.columns)).alias("record")
-        return rejected_rows(batches[feed], feed).select(F.lit(feed.name).alias("feed"), "reason", "recv_unix", record)
-
     def keep_rejects() -> None:
-        warehouse.rejects().add(union_all(map(rejects, batches)))
+        warehouse.rejects().add(union_all(rejected_rows(batch, feed) for feed, batch in batches.items()))
 
     together(warehouse.spark, keep_rejects, *(partial(insert, feed) for feed in batches))
 
@@ -79,7 +75,7 @@ def staging_report(staging: Dataset) -> DataFrame:
     rejected = staging.spark.read.schema("log_name string").parquet(rejected_lines_path(staging))
     tallies = [rejected.select(by_log(lambda feed: F.lit(feed.name)).alias("feed"), F.lit(1).alias("n_rejected"))]
     for feed in FEEDS:
-        nulls = sum(F.col(name).isNull().cast("int") for name in feed.columns)
+        nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in feed.columns))
         tallies.append(_tally(staging.staged(feed), feed, "n_staged", nulls.alias("n_null_values")))
     counters = ["n_rejected", "n_staged", "n_null_values"]
     n_lines = F.col("n_rejected") + F.col("n_staged")
@@ -92,8 +88,7 @@ def first_load_report(batches: Batches, warehouse: Warehouse) -> DataFrame:
     for feed, batch in batches.items():
         received = receive_ms(F.col("recv_unix")).alias("ts_ms")
         tallies += [
-            _tally(batch, feed, "staged", "symbol"),
-            _tally(rejected_rows(batch, feed), feed, "rejected", "symbol"),
+            _tally(check_constraints(batch, feed), feed, "staged", "symbol", "reason"),
             _tally(warehouse.feed_table(feed).read(), feed, "stored", "symbol", received),
         ]
     return (
@@ -101,8 +96,8 @@ def first_load_report(batches: Batches, warehouse: Warehouse) -> DataFrame:
         .groupBy("feed", F.coalesce("symbol", F.lit("")).alias("symbol"))
         .agg(
             F.count("staged").alias("n_staged"),
-            F.count("rejected").alias("n_rejected"),
-            (F.count("staged") - F.count("rejected") - F.count("stored")).alias("n_ignored"),
+            F.count("reason").alias("n_rejected"),
+            (F.count("staged") - F.count("reason") - F.count("stored")).alias("n_ignored"),
             F.count("stored").alias("n_stored"),
             F.max("ts_ms").alias("last_ts_ms"),
         )
@@ -112,17 +107,19 @@ def first_load_report(batches: Batches, warehouse: Warehouse) -> DataFrame:
 def merge_feeds(batches: Batches, warehouse: Warehouse) -> DataFrame:
     """Load the batches into existing tables, and account per feed for every row before and after."""
     before = {feed: warehouse.feed_table(feed).read() for feed in batches}
+    nearby = concurrently(warehouse.spark, lambda feed: warehouse.feed_table(feed).near(batches[feed]), batches)
     load_feeds(batches, warehouse)
+    rejected = F.col("reason").isNotNull().cast("int").alias("n_null_key")
     tallies = []
-    for feed, batch in batches.items():
-        known = accepted_rows(batch, feed).join(before[feed], list(feed.key), "left_semi")
+    for (feed, batch), stored in zip(batches.items(), nearby):
+        known = accepted_rows(batch, feed).join(stored, list(feed.key), "left_semi")
         tallies += [
             _tally(before[feed], feed, "n_before"),
-            _tally(batch, feed, "n_batch"),
-            _tally(rejected_rows(batch, feed), feed, "n_null_key"),
+            _tally(check_constraints(batch, feed), feed, "n_batch", rejected),
             _tally(known, feed, "n_known"),
             _tally(warehouse.feed_table(feed).read(), feed, "n_after"),
         ]
     counters = ["n_before", "n_batch", "n_null_key", "n_known"]
     n_inserted = F.col("n_after") - F.col("n_before")
-    return _per_feed(tallies, [*counters, "n_after"]).select("feed", *counters, n_inserted.alias("n_inserted"), "n_after")
+    totals = _per_feed(tallies, [*counters, "n_after"])
+    return totals.select("feed", *counters, n_inserted.alias("n_inserted"), "n_after")

@@ -58,17 +58,20 @@ QUERY_DEFINITIONS = {
     "reconcile_candle_intervals": "candles_against_candles",
     "reconcile_candles_with_trades": "candles_against_trades",
     "reconcile_agg_trades": "aggregates_against_trades",
+    "reconcile_book_with_quotes": "book_against_quotes",
     "trade_bars": "trade_bars",
     "dense_minute_grid": "dense_minute_grid",
     "time_weighted_spread": "time_weighted_spread",
     "daily_symbol_summary": "daily_symbol_summary",
     "trades_with_quotes": "trades_with_quotes",
     "trade_markouts": "trade_markouts",
+    "order_flow_imbalance": "order_flow_imbalance",
     "flow_price_impact": "flow_price_impact",
     "order_book_snapshots": "order_book_snapshots",
     "return_correlation_peers": "correlation_peers",
     "ewma_volatility": "ewma_volatility",
     "feature_signal_ranking": "signal_ranking",
+    "feature_drift": "feature_drift",
     "stream_frames_to_tables": "frame_keys",
     "stream_minute_trades": "trade_totals",
     "stream_minute_spreads": "closing_quotes",
@@ -146,7 +149,8 @@ def _text(name: str) -> str:
 
 def _placeholders(feed: Feed) -> dict[str, object]:
     def typed(texts: list[str]) -> str:
-        return ", ".join(f"{TEXT_TO_TYPE_SQL[kind].format(text)} AS {name}" for (name, kind, _), text in zip(feed.fields, texts))
+        pairs = zip(feed.fields, texts)
+        return ", ".join(f"{TEXT_TO_TYPE_SQL[field.type].format(text)} AS {field.name}" for field, text in pairs)
 
     doubles = [field.name for field in feed.fields if field.type == "double"]
     return {

@@ -42,6 +42,11 @@ def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.trade_markouts(*_trades_and_quotes(spark, data_dir))
 
 
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net size that joined the best bid or left the best ask, per symbol and minute."""
+    return execution.order_flow_imbalance(Dataset(spark, data_dir).ticks(BOOK_TICKER))
+
+
 def flow_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly net taker volume moves each symbol's mid."""
     return execution.flow_price_impact(*_trades_and_quotes(spark, data_dir))

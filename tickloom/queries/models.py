@@ -11,7 +11,7 @@ from tickloom.plans import training
 from tickloom.plans.features import build_features
 from tickloom.plans.load import stage_frames
 from tickloom.plans.training import ModelFolder, scores_table
-from tickloom.runtime import new_run_folder
+from tickloom.runtime import new_run_folder, together
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import Manifest
 from tickloom.sources.warehouse import Warehouse
@@ -22,6 +22,12 @@ def _forward_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(Dataset(spark, data_dir), anchor=BUCKET_END)
 
 
+def _frame_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging = Dataset(spark, new_run_folder(spark, "staging"))
+    stage_frames(Dataset(spark, data_dir).frames(), staging, METRIC_FEEDS)
+    return build_features(staging)
+
+
 def _trained_on_history(spark: SparkSession, data_dir: str) -> ModelFolder:
     matrix, models = _forward_matrix(spark, data_dir), ModelFolder(spark, new_run_folder(spark, "model"))
     models.fit(matrix, Manifest.of(matrix, HORIZON_S))
@@ -67,12 +73,19 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the staged history, then score the minutes of the raw frames with the saved model."""
-    models, warehouse = _trained_on_history(spark, data_dir), Warehouse.for_one_run(spark)
+    models, matrix = together(
+        spark, lambda: _trained_on_history(spark, data_dir), lambda: _frame_matrix(spark, data_dir)
+    )
+    scores = scores_table(Warehouse.for_one_run(spark))
     if models.has_model():
-        staging = Dataset(spark, warehouse.path("staging"))
-        stage_frames(Dataset(spark, data_dir).frames(), staging, METRIC_FEEDS)
-        training.score_matrix(build_features(staging), models, scores_table(warehouse))
-    return scores_table(warehouse).read()
+        training.score_matrix(matrix, models, scores)
+    return scores.read()
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the raw frames has moved from the one that the model trains on."""
+    history, recent = together(spark, lambda: _forward_matrix(spark, data_dir), lambda: _frame_matrix(spark, data_dir))
+    return evaluation.feature_drift(history, recent, FEATURES)
 
 
 def stream_direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:

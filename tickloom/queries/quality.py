@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import AGG_TRADE, BOOK_TICKER, DEPTH, FEEDS, KLINE_FEEDS, KLINES1, METRIC_FEEDS, TRADE
 from tickloom.operators import quality, reconcile, sketches
+from tickloom.operators.book import order_book_snapshots
+from tickloom.operators.minutes import spreads
 from tickloom.plans.load import staged_batches
 from tickloom.sources.dataset import Dataset
 
@@ -68,3 +70,10 @@ def reconcile_agg_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aggregate trade compared with the single trades in its id range."""
     data = Dataset(spark, data_dir)
     return reconcile.reconcile_agg_trades(data.keyed(AGG_TRADE), data.ticks(TRADE))
+
+
+def reconcile_book_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the book rebuilt from depth updates agrees with the quote feed, per symbol and day."""
+    data = Dataset(spark, data_dir)
+    tops = order_book_snapshots(data.keyed(DEPTH), depth=1)
+    return reconcile.reconcile_book_with_quotes(tops, spreads(data.ticks(BOOK_TICKER)))

@@ -1,0 +1,38 @@
+-- uses: forward_feature_matrix, frame_feature_matrix
+WITH stacked AS (
+    FROM (
+        SELECT false AS is_recent, COLUMNS(* EXCLUDE (symbol, bucket_ms, direction_next_30s))::DOUBLE
+        FROM forward_feature_matrix
+        UNION ALL
+        SELECT true, COLUMNS(* EXCLUDE (symbol, bucket_ms, direction_next_30s))::DOUBLE FROM frame_feature_matrix
+    )
+    UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE (is_recent))))
+), baseline AS (
+    SELECT feature, avg(x) AS mean, if(count(DISTINCT x) > 1, stddev_pop(x), NULL) AS deviation
+    FROM stacked
+    WHERE NOT is_recent
+    GROUP BY feature
+), bins AS (
+    SELECT
+        feature,
+        count(*) FILTER (NOT is_recent) AS n_old,
+        count(*) FILTER (is_recent) AS n_new,
+        sum((x - mean) / deviation) FILTER (is_recent) AS scores
+    FROM stacked JOIN baseline USING (feature)
+    GROUP BY feature, least(greatest(floor(2 * (x - mean) / deviation), -5), 4)
+), shares AS (
+    SELECT
+        *,
+        (2 * n_old + 1) / sum(2 * n_old + 1) OVER (PARTITION BY feature) AS old_share,
+        (2 * n_new + 1) / sum(2 * n_new + 1) OVER (PARTITION BY feature) AS new_share
+    FROM bins
+)
+SELECT
+    feature,
+    sum(n_old)::BIGINT AS n_history,
+    sum(n_new)::BIGINT AS n_recent,
+    sum(scores) / n_recent AS mean_shift,
+    if(mean_shift IS NULL, NULL, sum((new_share - old_share) * ln(new_share / old_share))) AS psi
+FROM shares
+GROUP BY feature
+HAVING n_recent > 0

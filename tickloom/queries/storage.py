@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feeds import BOOK_TICKER, DEPTH, METRIC_FEEDS, Feed
+from tickloom.feeds import BOOK_TICKER, DEPTH, FEEDS, METRIC_FEEDS, Feed
 from tickloom.operators.ticks import with_receive_time
-from tickloom.plans.load import first_load_report, load_feeds, merge_feeds, stage_logs, staged_batches
+from tickloom.plans.load import Batches, first_load_report, load_feeds, merge_feeds, stage_logs, staged_batches
 from tickloom.plans.metrics import build_metrics, refresh_late_data
+from tickloom.runtime import together
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.tables import FeedTable
 from tickloom.sources.warehouse import Warehouse
@@ -18,6 +19,18 @@ def _loaded(data: Dataset, feed: Feed) -> FeedTable:
     return warehouse.feed_table(feed)
 
 
+def _loaded_and_landed(data: Dataset, feeds: tuple[Feed, ...]) -> tuple[Warehouse, Batches]:
+    """Tables that hold the staged rows, and the landed logs as the next batch."""
+    warehouse = Warehouse.for_one_run(data.spark)
+    staging = Dataset(data.spark, warehouse.path("staging"))
+    together(
+        data.spark,
+        lambda: load_feeds(staged_batches(data, feeds), warehouse),
+        lambda: stage_logs(data.landed(), staging, feeds),
+    )
+    return warehouse, staged_batches(staging, feeds)
+
+
 def load_staged_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight staged feeds, and count staged, rejected, ignored and stored rows per feed and symbol."""
     batches, warehouse = staged_batches(Dataset(spark, data_dir)), Warehouse.for_one_run(spark)
@@ -44,18 +57,12 @@ def store_quotes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_landing_into_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged feeds, merge the landed logs into those tables, and account for the merge per feed."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.for_one_run(spark)
-    load_feeds(staged_batches(data), warehouse)
-    staging = Dataset(spark, warehouse.path("staging"))
-    stage_logs(data.landed(), staging)
-    return merge_feeds(staged_batches(staging), warehouse)
+    warehouse, landed = _loaded_and_landed(Dataset(spark, data_dir), FEEDS)
+    return merge_feeds(landed, warehouse)
 
 
 def refresh_metrics_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build tables and metrics from the staged feeds, then work the landed logs in; ``is_new`` marks added minutes."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.for_one_run(spark)
-    load_feeds(staged_batches(data, METRIC_FEEDS), warehouse)
+    warehouse, landed = _loaded_and_landed(Dataset(spark, data_dir), METRIC_FEEDS)
     build_metrics(warehouse)
-    staging = Dataset(spark, warehouse.path("staging"))
-    stage_logs(data.landed(), staging, METRIC_FEEDS)
-    return refresh_late_data(staged_batches(staging, METRIC_FEEDS), warehouse)
+    return refresh_late_data(landed, warehouse)

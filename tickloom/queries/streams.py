@@ -16,7 +16,7 @@ def stream_frames_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_one_run(spark)
     ingest.stream_ingest(Dataset(spark, data_dir).frame_stream(), warehouse).awaitTermination()
     stored = union_all(
-        warehouse.feed_table(feed).read().select(F.lit(feed.name), "symbol", feed.id_column).toDF("feed", "symbol", "id")
+        warehouse.feed_table(feed).read().selectExpr(f"'{feed.name}' AS feed", "symbol", f"{feed.id_column} AS id")
         for feed in FEEDS
     )
     return stored.groupBy("feed", "symbol").agg(

@@ -34,9 +34,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files under a folder; 0 if it is missing."""
+    """The size of all files under a folder."""
     file_system, location = _locate(spark, folder)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:

@@ -17,7 +17,7 @@ from tickloom.functions.clock import SECOND_MS, rounded_ms, utc_text
 from tickloom.functions.values import parse_sql
 from tickloom.sources.files import stream_files
 
-FRAME_SCHEMA = "value string, recv_ts timestamp"
+FRAME_SCHEMA = "value string, recv_ts timestamp_ltz"
 
 _WIRE_KEYS = {field.wire_key for feed in FEEDS for field in feed.payload if field.wire_key}
 _DATA_KEYS = sorted({key.split(".")[0] for key in _WIRE_KEYS})
@@ -87,7 +87,8 @@ def parse_envelope(frames: DataFrame) -> DataFrame:
     envelope = _sole_value(F.col("parsed")).cast(renamed)
     stream = envelope["stream"]
     text = F.when(F.to_json(stream).startswith('"'), stream.cast("string"))
-    return parsed.select(*frames.columns, F.inline(F.array(F.struct(text.alias("stream"), envelope["data"].alias("data")))))
+    parts = F.struct(text.alias("stream"), envelope["data"].alias("data"))
+    return parsed.select(*frames.columns, F.inline(F.array(parts)))
 
 
 def route_streams(envelopes: DataFrame) -> DataFrame:
@@ -128,8 +129,11 @@ def decode(frames: DataFrame, feed: Feed) -> DataFrame:
 @contextmanager
 def decoded(frames: DataFrame, feeds: Sequence[Feed]) -> Iterator[dict[Feed, DataFrame]]:
     """The typed rows of several feeds, from a single parse of one batch of frames."""
-    parsed = messages(frames, feeds).persist()
+    # In feed order, each reader can skip the cached blocks of the other feeds.
+    parsed = messages(frames, feeds).sortWithinPartitions("feed", "recv_unix").persist()
     try:
+        # Fill the cache first, or concurrent readers on different executors would each parse the batch.
+        parsed.count()
         yield {feed: flatten(parsed, feed) for feed in feeds}
     finally:
         parsed.unpersist()

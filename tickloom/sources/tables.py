@@ -8,24 +8,31 @@ writers enforce the keys, and each table expects one writer at a time.
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from datetime import date
+from functools import cached_property
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tickloom.feeds import Feed
-from tickloom.functions.clock import MINUTE_MS, SECOND_MS, receive_ms, time_bucket, utc_day
+from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, receive_ms, time_bucket, utc_day
 from tickloom.operators import keyed
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.runtime import broadcast_if_small, snapshot, union_all
 from tickloom.sources.files import list_names, make_folder, total_bytes
 
-# How many symbols get an id range of their own in the filter that is pushed down to Parquet.
-PUSHED_SYMBOLS = 32
 # Up to this size, scanning a table's keys is cheaper than working out which of them to skip.
-MAX_UNPRUNED_BYTES = 32 * 1024**2
+MAX_UNINDEXED_BYTES = 256 * 1024**2
+# Up to this many symbols are also named in a filter, which lets Parquet skip the row groups of all others.
+MAX_PUSHED_SYMBOLS = 200
+_LAST_DAY_MS = (date.max - date(1970, 1, 1)).days * DAY_MS
+
+
+def _partition_day(time_ms: Column) -> Column:
+    """The UTC day, kept within the years 1970 to 9999 so that partition names sort by time even for absurd stamps."""
+    return utc_day(F.least(F.greatest(time_ms, F.lit(0)), F.lit(_LAST_DAY_MS)))
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,7 @@ class MinuteSet:
         """The symbol-minutes that occur in any of the tables."""
         keys = snapshot(union_all(table.select(*MINUTE_KEY) for table in tables).distinct())
         minute = F.col("bucket_ms")
-        days = F.collect_set(utc_day(minute).cast("string"))
+        days = F.collect_set(_partition_day(minute).cast("string"))
         size, days, first_ms, last_ms = keys.agg(F.count("*"), days, F.min(minute), F.max(minute)).first()
         return cls(keys, size, sorted(days), first_ms or 0, last_ms or 0)
 
@@ -130,73 +137,12 @@ class ParquetTable:
         return placed.orderBy(self.partition_column, *self._order).write.partitionBy(self.partition_column)
 
 
-class FeedTable(ParquetTable):
-    """One feed's messages, unique on the feed's key. The first write wins, and stored rows never change."""
-
-    def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        day = utc_day(receive_ms(F.col("recv_unix")))
-        super().__init__(spark, path, feed.schema, day, ["symbol", "recv_unix", *feed.key[1:]])
-        self.feed = feed
-
-    def insert_ignore(self, batch: DataFrame) -> None:
-        """Add the batch's first arrivals whose keys are not stored yet. A repeat completes an interrupted insert."""
-        self.append(keyed.insert_ignore(self.near(batch), batch, self.feed))
-
-    def near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows within the batch's id range of their symbol, which include all that share a key with it.
-
-        Days cannot be pruned, since a redelivered key has a new stamp. But ids mostly rise with time, so the
-        ranges of the busiest symbols skip most row groups, and a join drops the rest before any shuffle.
-        """
-        if total_bytes(self.spark, self.path) <= MAX_UNPRUNED_BYTES:
-            return self.read()
-        symbol, identifier = F.col("symbol"), F.col(self.feed.id_column)
-        ranges = snapshot(
-            batch.where(keyed.all_set(["symbol", self.feed.id_column]))
-            .groupBy(symbol.alias("owner"))
-            .agg(F.min(identifier).alias("low"), F.max(identifier).alias("high"), F.count("*").alias("n"))
-        )
-        busiest = ranges.orderBy(F.desc("n"), "owner").take(PUSHED_SYMBOLS)
-        clauses = [(symbol == row.owner) & identifier.between(row.low, row.high) for row in busiest]
-        if len(busiest) < PUSHED_SYMBOLS:
-            return self.read().where(reduce(or_, clauses, F.lit(False)))
-        n_symbols, low, high = ranges.agg(F.count("*"), F.min("low"), F.max("high")).first()
-        others = ~symbol.isin([row.owner for row in busiest]) & identifier.between(low, high)
-        in_range = (symbol == F.col("owner")) & identifier.between(F.col("low"), F.col("high"))
-        pruned = self.read().where(reduce(or_, clauses, others))
-        return pruned.join(broadcast_if_small(ranges, n_symbols), in_range, "left_semi")
-
-    def at(self, minutes: MinuteSet) -> DataFrame:
-        """The rows received in the given symbol-minutes."""
-        received = F.col("recv_unix")
-        # Parquet can prune on these bounds. The spare second covers the rounding of the stamps.
-        roughly = received.between(minutes.first_ms / SECOND_MS - 1, (minutes.last_ms + MINUTE_MS) / SECOND_MS + 1)
-        candidates = self.read(minutes.days).where(roughly)
-        return minutes.select(candidates.withColumn("bucket_ms", time_bucket(receive_ms(received)))).select(self.columns)
-
-
-class RejectTable(ParquetTable):
-    """The rows of any feed that broke a constraint, as JSON with their reason."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        schema = "feed string, reason string, recv_unix double, record string"
-        super().__init__(spark, path, schema, utc_day(receive_ms(F.col("recv_unix"))), ["feed", "recv_unix", "record"])
-
-    def add(self, rows: DataFrame) -> None:
-        """Keep each distinct row once, however often it is offered."""
-        rows = rows.select(*self.columns).distinct()
-        if not self.is_new():
-            rows = snapshot(rows)
-            rows = rows.join(self.read(self._partitions_of(rows)), ["feed", "record"], "left_anti")
-        self.append(rows)
-
-
 class MinuteTable(ParquetTable):
     """A table with one row per symbol and minute. The last write wins, and only touched days are rewritten."""
 
     def __init__(self, spark: SparkSession, path: str, values: str, required: Sequence[str] = ()):
         schema = f"symbol string, bucket_ms bigint, {values}"
-        super().__init__(spark, path, schema, utc_day(F.col("bucket_ms")), MINUTE_KEY)
+        super().__init__(spark, path, schema, _partition_day(F.col("bucket_ms")), MINUTE_KEY)
         self._required = required
 
     def upsert(self, rows: DataFrame) -> None:
@@ -235,8 +181,11 @@ class MinuteTable(ParquetTable):
         if old_days:
             served = rows.where("settled").groupBy("symbol").count().where(F.col("count") >= lookback)
             short = snapshot(starts.join(served, "symbol", "left_anti"))
-            if not short.isEmpty():
-                rows = rows.unionByName(rows_of(old_days, short))
+            if names := [row.symbol for row in short.take(MAX_PUSHED_SYMBOLS + 1)]:
+                older = rows_of(old_days, short)
+                if len(names) <= MAX_PUSHED_SYMBOLS:
+                    older = older.where(F.col("symbol").isin(names))
+                rows = rows.unionByName(older)
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bucket_ms")))
         context = rows.where("settled").withColumn("age", age).where(F.col("age") <= lookback).drop("age")
         return context.unionByName(rows.where(~F.col("settled")))
@@ -245,6 +194,86 @@ class MinuteTable(ParquetTable):
         return keyed.enforce_key(rows.select(*self.columns), MINUTE_KEY, self._required)
 
 
+class FeedTable(ParquetTable):
+    """One feed's messages, unique on the feed's key. The first write wins, and stored rows never change.
+
+    A redelivered key has a new stamp, so its stored copy may lie on any day. To find it without reading
+    all history, a large table keeps each symbol's id range per hour in ``_id_ranges``. A day's ranges are
+    built when first needed and widened before every append, so they can be too wide but never too narrow.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+        order = ["symbol", "recv_unix", *feed.key[1:]]
+        super().__init__(spark, path, feed.schema, _partition_day(receive_ms(F.col("recv_unix"))), order)
+        self.feed = feed
+
+    @cached_property
+    def id_ranges(self) -> MinuteTable:
+        return MinuteTable(self.spark, f"{self.path}/_id_ranges", "low bigint, high bigint")
+
+    def insert_ignore(self, batch: DataFrame) -> None:
+        """Add the batch's first arrivals whose keys are not stored yet. A repeat completes an interrupted insert."""
+        self.append(keyed.insert_ignore(self.near(batch), batch, self.feed))
+
+    def append(self, rows: DataFrame) -> None:
+        if indexed_days := self.id_ranges.partitions():
+            rows = snapshot(rows)
+            added = self._hourly_ids(rows.where(self._partition.cast("string").isin(indexed_days)))
+            hours = MinuteSet.of(added)
+            self.id_ranges.replace(hours, _widest_ranges(added.unionByName(self.id_ranges.at(hours))))
+        super().append(rows)
+
+    def near(self, batch: DataFrame) -> DataFrame:
+        """Stored rows that include all which share a key with the batch: the hours that overlap its ids."""
+        days = self.partitions()
+        sizes = accumulate(total_bytes(self.spark, self._partition_path(day)) for day in days)
+        if all(size <= MAX_UNINDEXED_BYTES for size in sizes):
+            return self.read()
+        if unindexed_days := set(days) - set(self.id_ranges.partitions()):
+            self.id_ranges.upsert(_widest_ranges(self._hourly_ids(self.read(unindexed_days))))
+        ids = self.feed.id_column
+        wanted = snapshot(
+            batch.groupBy(F.col("symbol").alias("owner")).agg(F.min(ids).alias("first"), F.max(ids).alias("last"))
+        )
+        overlaps = F.expr("symbol = owner AND low <= last AND high >= first")
+        hours = self.id_ranges.read().join(broadcast_if_small(wanted, wanted.count()), overlaps, "left_semi")
+        return self.at(MinuteSet.of(hours), HOUR_MS)
+
+    def at(self, buckets: MinuteSet, width_ms: int = MINUTE_MS) -> DataFrame:
+        """The rows received in the given symbol-minutes, or in wider buckets that start at them."""
+        received = F.col("recv_unix")
+        # Parquet can prune on these bounds. The spare second covers the rounding of the stamps.
+        roughly = received.between(buckets.first_ms / SECOND_MS - 1, (buckets.last_ms + width_ms) / SECOND_MS + 1)
+        candidates = self.read(buckets.days).where(roughly)
+        found = buckets.select(candidates.withColumn("bucket_ms", time_bucket(receive_ms(received), width_ms)))
+        return found.select(self.columns)
+
+    def _hourly_ids(self, rows: DataFrame) -> DataFrame:
+        hour, ids = time_bucket(receive_ms(F.col("recv_unix")), HOUR_MS), F.col(self.feed.id_column)
+        return rows.select("symbol", hour.alias("bucket_ms"), ids.alias("low"), ids.alias("high"))
+
+
+def _widest_ranges(ranges: DataFrame) -> DataFrame:
+    return ranges.groupBy(*MINUTE_KEY).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+class RejectTable(ParquetTable):
+    """The rows of any feed that broke a constraint, as JSON with their reason."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "feed string, reason string, recv_unix double, record string"
+        day = _partition_day(receive_ms(F.col("recv_unix")))
+        super().__init__(spark, path, schema, day, ["feed", "recv_unix", "record"])
+
+    def add(self, rows: DataFrame) -> None:
+        """Keep each distinct row once, however often it is offered."""
+        rows = rows.select(*self.columns).distinct()
+        if not self.is_new():
+            rows = snapshot(rows)
+            rows = rows.join(self.read(self._partitions_of(rows)), ["feed", "record"], "left_anti")
+        self.append(rows)
+
+
 class SymbolTable(ParquetTable):
     """A table with one row per symbol. Its single partition lets a write read the rows that it replaces."""
 

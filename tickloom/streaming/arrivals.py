@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.feeds import Feed
 from tickloom.operators.keyed import arrival_rank, first_arrivals
 from tickloom.operators.ticks import with_receive_time
-from tickloom.runtime import snapshot
+from tickloom.runtime import snapshot, together
 from tickloom.sources.tables import FeedTable, MinuteSet
 
 
@@ -29,8 +29,7 @@ class ArrivalLog:
         """Record a batch and return every minute that holds or once held one of its keys, also on a replay."""
         fresh = snapshot(first_arrivals(batch, self.feed))
         if self.leaders.is_new():
-            self.leaders.append(fresh)
-            return MinuteSet.of(with_receive_time(fresh))
+            return self._record(fresh, fresh)
 
         known = self.leaders.near(fresh).join(fresh, list(self.feed.key), "left_semi")
         copies = fresh.withColumn("is_fresh", F.lit(True)).unionByName(known.withColumn("is_fresh", F.lit(False)))
@@ -40,11 +39,18 @@ class ArrivalLog:
         losers = outcome.where(~F.col("leads"))
         if not losers.isEmpty():
             self.overtaken.append(losers)
-        self.leaders.append(outcome.where("is_fresh"))
-        return MinuteSet.of(with_receive_time(outcome))
+        return self._record(outcome.where("is_fresh"), outcome)
 
     def at(self, minutes: MinuteSet) -> DataFrame:
         """The first arrivals that were received in the given symbol-minutes."""
         leaders, overtaken = self.leaders.at(minutes).alias("leader"), self.overtaken.at(minutes).alias("loser")
         same_row = (F.col(f"leader.{name}").eqNullSafe(F.col(f"loser.{name}")) for name in self.feed.columns)
         return leaders.join(overtaken, reduce(and_, same_row), "left_anti")
+
+    def _record(self, new_leaders: DataFrame, involved: DataFrame) -> MinuteSet:
+        _, touched = together(
+            self.leaders.spark,
+            lambda: self.leaders.append(new_leaders),
+            lambda: MinuteSet.of(with_receive_time(involved)),
+        )
+        return touched

@@ -99,11 +99,12 @@ class OnlineLearner:
         write_json(self.spark, self._state_path(batch_id), asdict(LearnerState(model, version, clock_ms)))
 
     def _open_rows(self, written: MinuteSet, old_clock_ms: int, clock_ms: int, batch_id: int) -> DataFrame:
-        """Feature rows that may need work: ``unscored`` if their score is open, with ``direction`` if it is to be learnt."""
+        """Feature rows that may need work: ``unscored`` if the score is open, with a ``direction`` to learn or null."""
         oldest = F.lit(old_clock_ms - _LABEL_END_MS).cast("bigint")
         waiting = self.features.scan().where((F.col("day") >= utc_day(oldest)) & (F.col("bucket_ms") >= oldest))
         due = MinuteSet.of(waiting, written.keys, written.shifted(-1))
-        scored, learnt = (table.at(due).where(F.col("batch_id") < batch_id) for table in (self.predictions, self.lessons))
+        settled = F.col("batch_id") < batch_id
+        scored, learnt = self.predictions.at(due).where(settled), self.lessons.at(due).where(settled)
         closes = self.warehouse.minute_table("spreads").at(MinuteSet.of(due.keys, due.shifted(1)))
         labels = next_minute_labels(closes).where(F.col("bucket_ms") + _LABEL_END_MS < clock_ms)
         return (

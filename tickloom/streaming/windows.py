@@ -58,7 +58,12 @@ def _depth_minutes(levels: DataFrame) -> DataFrame:
         F.max("ts_ms").alias("last_ts_ms"),
     )
     tail = F.filter("instants", lambda instant: instant["ts_ms"] > F.col("last_ts_ms") - SECOND_MS)
-    bids, asks = (F.aggregate(tail[name], F.lit(0.0), lambda total, qty: total + qty) for name in ("bid_qty", "ask_qty"))
+    bids = F.aggregate(tail["bid_qty"], F.lit(0.0), lambda total, qty: total + qty)
+    asks = F.aggregate(tail["ask_qty"], F.lit(0.0), lambda total, qty: total + qty)
     return minutes.select(
-        *MINUTE_KEY, bids.alias("bid_qty_1s"), asks.alias("ask_qty_1s"), imbalance(bids, asks).alias("imb"), "last_ts_ms"
+        *MINUTE_KEY,
+        bids.alias("bid_qty_1s"),
+        asks.alias("ask_qty_1s"),
+        imbalance(bids, asks).alias("imb"),
+        "last_ts_ms",
     )
