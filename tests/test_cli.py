@@ -36,6 +36,8 @@ def test_from_frames_to_scores(spark, data_root, tmp_path, capsys):
     [
         (["run"], "needs a path to read frames from"),
         (["run", "--stage", "stage"], "no CSV logs"),
+        (["run", "--stage", "load"], "Path does not exist"),
+        (["run", "--stage", "features"], "run the metrics stage first"),
         (["train"], "too few labelled minutes"),
     ],
 )

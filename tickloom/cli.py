@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,5 +151,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.action(options)
-    except (FileNotFoundError, ValueError) as problem:
-        parser.exit(2, f"tickloom: {problem}\n")
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
+        parser.exit(2, f"tickloom: {str(problem).strip().splitlines()[0]}\n")

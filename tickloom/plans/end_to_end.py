@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tickloom.feeds import BOOK_TICKER
 from tickloom.operators.labels import BUCKET_START, HORIZON_S
 from tickloom.plans.features import export_features
 from tickloom.plans.load import load_feeds, stage_logs, staged_batches
@@ -16,6 +17,7 @@ from tickloom.plans.metrics import build_metrics
 from tickloom.plans.training import ModelFolder
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import FeatureExport
+from tickloom.sources.files import exists
 from tickloom.sources.frames import read_frames
 from tickloom.sources.landing import read_landing_csv
 from tickloom.sources.warehouse import Warehouse
@@ -82,6 +84,14 @@ def run_stages(
     if "load" in stages:
         load_feeds(staged_batches(project.staging), project.warehouse)
     if "metrics" in stages:
+        _require(project.warehouse, BOOK_TICKER.name, "load")
         build_metrics(project.warehouse)
     if "features" in stages:
+        _require(project.warehouse, "spreads", "metrics")
         export_features(project.warehouse, project.export.folder, horizon_s, anchor)
+
+
+def _require(warehouse: Warehouse, table: str, stage: str) -> None:
+    """A missing table reads as empty, so a mistyped root would otherwise end in an empty export."""
+    if not exists(warehouse.spark, warehouse.path(table)):
+        raise FileNotFoundError(f"{warehouse.path(table)} is missing; run the {stage} stage first.")
