@@ -8,6 +8,7 @@ from tickloom.feeds import TRADE
 from tickloom.plans.end_to_end import Project
 from tickloom.plans.training import scores_table
 from tickloom.queries.definitions import definition
+from tickloom.streaming.quotes import forward_labels_table
 
 
 def test_from_frames_to_scores(spark, data_root, tmp_path, capsys):
@@ -31,6 +32,16 @@ def test_from_frames_to_scores(spark, data_root, tmp_path, capsys):
     assert "|2.5 |" in capsys.readouterr().out
 
 
+def test_row_streams_run_on_decoded_frames(spark, data_root, tmp_path):
+    data_dir, project = f"{data_root}/sf0.01", Project(spark, str(tmp_path))
+    arguments = ["--root", project.root, "--frames", f"{data_dir}/raw_frames.parquet"]
+    main(["stream", "labels", *arguments])
+    labels = forward_labels_table(project.live("labels")).read()
+    assert_matches_sql(labels, data_dir, definition("frame_forward_labels"))
+    main(["stream", "windows", *arguments, "--feed", "depth"])
+    assert spark.read.parquet(project.live("windows").path("depth")).count() > 0
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -31,13 +33,34 @@ SENSITIVE_TO_GAPS = [
 ]
 
 
-@pytest.mark.parametrize("name", QUERY_DEFINITIONS)
-def test_query_on_sample_data(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
+def check(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition(QUERY_DEFINITIONS[name]))
 
 
+def check_selected(request, spark, data_dir):
+    """Run the checks of all selected tests that use the fixture side by side, as one small query leaves cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, data_root):
+    return check_selected(request, spark, f"{data_root}/sf0.01")
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(medians, "MAX_DIRECT_VALUES", 0)
+        return check_selected(request, spark, awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERY_DEFINITIONS)
+def test_query_on_sample_data(sample_checks, name):
+    sample_checks[name].result()
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_GAPS)
-def test_query_on_awkward_data(spark, awkward_dir, name, monkeypatch):
-    monkeypatch.setattr(medians, "MAX_DIRECT_VALUES", 0)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, definition(QUERY_DEFINITIONS[name]))
+def test_query_on_awkward_data(awkward_checks, name):
+    awkward_checks[name].result()

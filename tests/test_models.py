@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import minute, table
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 from tickloom.models import evaluation, regimes, volatility
-from tickloom.models.direction import DirectionModel, log_loss
+from tickloom.models.direction import DirectionModel, held_out_quality
 from tickloom.operators.features import FEATURES
 from tickloom.plans.features import build_features
 from tickloom.plans.training import ModelFolder, train_direction_model
@@ -190,7 +190,7 @@ def test_nothing_is_scored_without_training_rows(spark, tmp_path):
 def test_an_update_lowers_the_loss_after_the_market_turns(spark):
     model = DirectionModel.fit(table(spark, MATRIX, toy_rows(200)), NAMES, LABEL)
     turned = table(spark, MATRIX, toy_rows(200, sign=-1))
-    updated = model.updated(turned, LABEL, rate=1.0)
-    before, after = (each.score(turned).agg(F.avg(log_loss(LABEL))).first()[0] for each in (model, updated))
+    updated = model.updated(model.with_inputs(turned), LABEL, rate=1.0)
+    before, after = (each.score(turned).agg(*held_out_quality(LABEL)).first().log_loss for each in (model, updated))
     assert after < before
     assert replace(updated, weights=model.weights, intercepts=model.intercepts) == model

@@ -219,7 +219,6 @@ def test_watermarked_windows_equal_the_batch_within_the_delay(spark, source, tmp
 
     rows = [build(number, offset) for number, offset in enumerate([0, 58_000, 59_000, 59_999, 60_000, 130_000])]
     stream = source.rows(feed, [*rows, rows[2], build(9, 3_600_000)])
-    writer = windows.windowed_metrics(stream, feed, "5 minutes").writeStream.trigger(availableNow=True)
-    writer.start(f"{tmp_path}/minutes", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    windows.stream_windowed_metrics(stream, feed, f"{tmp_path}/minutes", "5 minutes").awaitTermination()
     expected = metric_plans.SUMMARIES[feed].compute(ticks(spark, feed, rows))
     assert_rows(spark.read.parquet(f"{tmp_path}/minutes"), expected)

@@ -7,7 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.direction import log_loss
+from tickloom.feeds import BOOK_TICKER, METRIC_FEEDS
+from tickloom.models.direction import held_out_quality
 from tickloom.operators.labels import ANCHOR_OFFSETS_MS, BUCKET_END, BUCKET_START, HORIZON_S
 from tickloom.plans.end_to_end import STAGES, Project, run_stages
 from tickloom.plans.features import export_features
@@ -16,12 +17,14 @@ from tickloom.plans.metrics import refresh_late_data
 from tickloom.plans.training import ModelFolder, score_matrix, scores_table, train_direction_model
 from tickloom.queries.catalog import QUERIES
 from tickloom.runtime import build_session
-from tickloom.sources.frames import read_frames
+from tickloom.sources.frames import decode, read_frames
 from tickloom.sources.landing import read_landing_csv
 from tickloom.streaming.features import stream_feature_rows
 from tickloom.streaming.ingest import capture_frames, stream_ingest
 from tickloom.streaming.metrics import stream_features_minute
+from tickloom.streaming.quotes import stream_forward_labels, stream_latest_quotes, stream_silences
 from tickloom.streaming.scoring import OnlineLearner, stream_direction_scores, stream_online_learning
+from tickloom.streaming.windows import stream_windowed_metrics
 
 STREAM_JOBS = {
     "capture": "append the frames to the CSV logs",
@@ -30,7 +33,12 @@ STREAM_JOBS = {
     "features": "keep the 30 features current",
     "scores": "score every minute with the trained model",
     "learning": "score every minute, then learn from its outcome",
+    "quotes": "keep every symbol's latest quote",
+    "labels": "label each minute once its horizon is known",
+    "silences": "report the spells in which a symbol sent nothing on --feed",
+    "windows": "emit each minute of --feed once, --delay after its end",
 }
+FEEDS_BY_NAME = {feed.name: feed for feed in METRIC_FEEDS}
 
 
 def run(options: argparse.Namespace) -> None:
@@ -57,8 +65,7 @@ def train(options: argparse.Namespace) -> None:
     held_out = train_direction_model(export.matrix(), manifest, project.models)
     if held_out.isEmpty():
         raise ValueError("There are too few labelled minutes to train on.")
-    accuracy = F.avg((F.col("predicted") == F.col(manifest.label_col)).cast("double")).alias("accuracy")
-    held_out.agg(F.count("*").alias("n_test"), F.avg(log_loss(manifest.label_col)).alias("log_loss"), accuracy).show()
+    held_out.agg(F.count("*").alias("n_test"), *held_out_quality(manifest.label_col)).show()
 
 
 def score(options: argparse.Namespace) -> None:
@@ -73,7 +80,7 @@ def stream(options: argparse.Namespace) -> None:
     """Run a streaming job over a folder of frames. It resumes where it stopped."""
     project, interval = Project(build_session(), options.root), options.interval
     frames = read_frames(project.spark, options.frames, options.format, streaming=True)
-    live, models = project.live(options.job), _models(project, options)
+    live, models, feed = project.live(options.job), _models(project, options), FEEDS_BY_NAME[options.feed]
     starters = {
         "capture": lambda: capture_frames(frames, project.landing, interval),
         "tables": lambda: stream_ingest(frames, project.warehouse, interval),
@@ -81,6 +88,12 @@ def stream(options: argparse.Namespace) -> None:
         "features": lambda: stream_feature_rows(frames, live, interval),
         "scores": lambda: stream_direction_scores(frames, models, live, interval),
         "learning": lambda: stream_online_learning(frames, OnlineLearner(live, models), interval),
+        "quotes": lambda: stream_latest_quotes(decode(frames, BOOK_TICKER), live, interval),
+        "labels": lambda: stream_forward_labels(decode(frames, BOOK_TICKER), live, interval),
+        "silences": lambda: stream_silences(decode(frames, feed), project.live(f"silences/{feed.name}"), interval),
+        "windows": lambda: stream_windowed_metrics(
+            decode(frames, feed), feed, live.path(feed.name), options.delay, interval
+        ),
     }
     starters[options.job]().awaitTermination()
 
@@ -137,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     option([stream], "job", choices=STREAM_JOBS, help=jobs)
     option([stream], "--frames", required=True, help="the folder that frame files arrive in")
     option([stream], "--interval", help='poll for ever, such as every "30 seconds"; by default stop when caught up')
+    option([stream], "--feed", choices=FEEDS_BY_NAME, default=BOOK_TICKER.name, help="for silences and windows")
+    option([stream], "--delay", default="2 minutes", help="for windows: how late a row may be")
     option([run, stream], "--format", choices=["parquet", "json", "text"], default="parquet", help="of the frame files")
     option([score, stream], "--model", help="the model's folder; ROOT/model by default")
     option([sql], "statement")

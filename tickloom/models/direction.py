@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.values import double_sql
 from tickloom.models.scaling import Scaling
-from tickloom.operators.medians import column_medians, fill_nulls
+from tickloom.operators.medians import column_medians
 from tickloom.runtime import together
 
 # The labels, each with the name of its probability column.
@@ -22,11 +22,6 @@ PENALTY = 0.01
 CLIP = 4.0
 
 
-def _with_inputs(rows: DataFrame, scaling: Scaling, fills: dict[str, float]) -> DataFrame:
-    """Add ``inputs``, the array of filled, standardized and clipped features."""
-    return fill_nulls(rows, fills).withColumn("inputs", scaling.standardized(CLIP))
-
-
 @dataclass(frozen=True)
 class DirectionModel:
     """All that scoring needs: feature order and scaling, training medians, and one row of weights per class."""
@@ -37,24 +32,20 @@ class DirectionModel:
     intercepts: list[float]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, penalty: float = PENALTY
-    ) -> "DirectionModel | None":
+    def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> "DirectionModel | None":
         """Fit on a stored or checkpointed table, leaving out features without values; None if it has no rows."""
-        n_rows = rows.count()
+        spark, n_rows = rows.sparkSession, rows.count()
         if n_rows == 0:
             return None
-        spark = rows.sparkSession
         scaling, fills = together(
             spark, lambda: Scaling.fit(rows, features), lambda: column_medians(rows, features, n_rows)
         )
-        observed = _with_inputs(rows, scaling, fills).select("inputs", (F.col(label) + 1).cast("double").alias("label"))
+        observed = rows.select(scaling.standardized(CLIP, fills), (F.col(label) + 1).cast("double"))
         # One average row per class keeps the probability of a class that never occurred above zero.
-        prior = spark.range(0, len(CLASSES), 1, 1).select(
-            F.array_repeat(F.lit(0.0), len(scaling.features)), F.col("id").cast("double")
-        )
-        solver = LogisticRegression(family="multinomial", regParam=penalty, standardization=False, tol=1e-4)
-        fitted = solver.fit(observed.union(prior).withColumn("features", array_to_vector("inputs")))
+        prior = spark.range(0, len(CLASSES), 1, 1).select(F.lit([0.0] * len(scaling.features)), "id")
+        examples = observed.union(prior).toDF("inputs", "label").withColumn("features", array_to_vector("inputs"))
+        solver = LogisticRegression(family="multinomial", regParam=PENALTY, standardization=False, tol=1e-3)
+        fitted = solver.fit(examples)
         weights, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
         return cls(scaling, fills, weights.tolist(), intercepts.tolist())
 
@@ -64,51 +55,61 @@ class DirectionModel:
         return cls(**{**document, "scaling": Scaling(**document["scaling"])})
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the class probabilities and ``predicted``, the likeliest class (the lowest on ties).
+        """Add the class probabilities and ``predicted``. This is a plain projection, so it also works on a stream."""
+        return self.predict(self.with_inputs(rows)).drop("inputs")
 
-        Null features take the training median. Scoring is a plain projection, so it also works on a stream.
-        """
-        return self._scored(rows).select(*rows.columns, *SCORES)
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add ``inputs``, the array of standardized and clipped features. Nulls take the training median."""
+        return rows.withColumn("inputs", self.scaling.standardized(CLIP, self.fills))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Score rows that have ``inputs``. ``predicted`` is the likeliest class, the lowest on ties."""
+
+        def margin(weights: list[float], intercept: float) -> Column:
+            products = (f"inputs[{index}] * {double_sql(weight)}" for index, weight in enumerate(weights))
+            return F.expr(" + ".join([double_sql(intercept), *products]))
+
+        names = list(CLASSES.values())
+        greatest = F.greatest(*names)
+        odds = {name: F.exp(F.col(name) - greatest) for name in names}
+        total = sum(odds.values())
+        likeliest = (F.when(F.col(name) == greatest, value) for value, name in CLASSES.items())
+        return (
+            rows.withColumns(dict(zip(names, map(margin, self.weights, self.intercepts))))
+            .withColumns({name: odds[name] / total for name in names})
+            .withColumn("predicted", F.coalesce(*likeliest).cast("tinyint"))
+        )
 
     def updated(self, rows: DataFrame, label: str, rate: float) -> "DirectionModel":
-        """The model after one gradient step on newly labelled rows. Scaling and fills stay as they were trained.
+        """The model after one gradient step on labelled rows that have ``inputs``. Scaling and fills stay.
 
         Each row moves the weights by ``rate`` times its gradient. A large batch is scaled down to a step
         that cannot overshoot: the loss curves by at most half the mean squared length of the inputs.
         """
-        errors = [(F.col(name) - (F.col(label) == value).cast("double")).alias(name) for value, name in CLASSES.items()]
-        terms = self._scored(rows).select(*errors, F.posexplode(F.array_append("inputs", 1.0)).alias("term", "input"))
-        sums = terms.groupBy("term").agg(
-            F.count("*"),
-            F.avg(F.col("input") ** 2),
-            *(F.avg(F.col(name) * F.col("input")) for name in CLASSES.values()),
+        value = F.col("value")
+        errors = {name: F.col(name) - (F.col(label) == outcome).cast("double") for outcome, name in CLASSES.items()}
+        terms = sorted(
+            self.predict(rows)
+            .select(*(error.alias(name) for name, error in errors.items()), "inputs")
+            .select(*errors, F.posexplode(F.array_append("inputs", 1.0)).alias("index", "value"))
+            .groupBy("index")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.avg(value * value).alias("square"),
+                *(F.avg(F.col(name) * value).alias(name) for name in errors),
+            )
+            .collect()
         )
-        totals = np.array(sorted(sums.collect()))
-        if not len(totals):
+        if not terms:
             return self
-        step = min(rate * totals[0, 1], 1 / (totals[:, 2].sum() / 2 + PENALTY))
-        weights, gradient = np.array(self.weights), totals[:, 3:].T
+        step = min(rate * terms[0].n_rows, 1 / (sum(term.square for term in terms) / 2 + PENALTY))
+        weights, gradient = np.array(self.weights), np.array([[term[name] for term in terms] for name in errors])
         return replace(
             self,
             weights=(weights - step * (gradient[:, :-1] + PENALTY * weights)).tolist(),
             intercepts=(np.array(self.intercepts) - step * gradient[:, -1]).tolist(),
         )
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        def margin(weights: list[float], intercept: float) -> Column:
-            products = (f"inputs[{index}] * {double_sql(weight)}" for index, weight in enumerate(weights))
-            return F.expr(" + ".join([double_sql(intercept), *products]))
-
-        names = list(CLASSES.values())
-        odds = {name: F.exp(F.col(name) - F.greatest(*names)) for name in names}
-        likeliest = (F.when(F.col(name) == F.greatest(*names), value) for value, name in CLASSES.items())
-        return (
-            _with_inputs(rows, self.scaling, self.fills)
-            .withColumns(dict(zip(names, map(margin, self.weights, self.intercepts))))
-            .withColumns({name: odds[name] / sum(odds.values()) for name in names})
-            .withColumn("predicted", F.coalesce(*likeliest).cast("tinyint"))
-        )
-
 
 def score_with(model: DirectionModel | None, rows: DataFrame) -> DataFrame:
     """The scored rows, or an empty table of that shape if there was nothing to train a model on."""
@@ -118,6 +119,8 @@ def score_with(model: DirectionModel | None, rows: DataFrame) -> DataFrame:
     return rows.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
-def log_loss(label: str) -> Column:
-    """Minus the logarithm of the probability that a scored row gives its true class."""
-    return -F.log(F.coalesce(*(F.when(F.col(label) == value, F.col(name)) for value, name in CLASSES.items())))
+def held_out_quality(label: str) -> list[Column]:
+    """Aggregates over scored rows: the mean ``log_loss`` of the true class, and ``accuracy``."""
+    of_truth = F.coalesce(*(F.when(F.col(label) == value, F.col(name)) for value, name in CLASSES.items()))
+    is_right = (F.col("predicted") == F.col(label)).cast("double")
+    return [F.avg(-F.log(of_truth)).alias("log_loss"), F.avg(is_right).alias("accuracy")]

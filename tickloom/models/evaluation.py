@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import safe_div
-from tickloom.models.direction import CLASSES, DirectionModel, log_loss
+from tickloom.models.direction import CLASSES, DirectionModel, held_out_quality
 from tickloom.models.scaling import Scaling
 from tickloom.operators.medians import stack_columns
 from tickloom.operators.series import Series, running_sum
@@ -55,8 +55,7 @@ def walk_forward(matrix: DataFrame, features: Sequence[str], label: str, n_block
             return None
         baseline = -sum(n * math.log((trained[value] + 1) / (n_train + len(CLASSES))) for value, n in tested.items())
         model = DirectionModel.fit(rows.where(F.col("block") < fold), features, label)
-        correct = (F.col("predicted") == F.col(label)).cast("double")
-        quality = model.score(rows.where(F.col("block") == fold)).agg(F.avg(log_loss(label)), F.avg(correct)).first()
+        quality = model.score(rows.where(F.col("block") == fold)).agg(*held_out_quality(label)).first()
         return fold, starts[fold - 1], n_train, n_test, baseline / n_test, *quality
 
     folds = concurrently(matrix.sparkSession, evaluate, range(1, n_blocks))

@@ -1,7 +1,7 @@
 """Standardization of model inputs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,11 +28,14 @@ class Scaling:
         present = [name for name in features if name in found]
         return cls(present, [found[name][0] for name in present], [found[name][1] for name in present])
 
-    def standardized(self, clip: float = math.inf) -> Column:
-        """The array of features in deviations from their means, at most ``clip`` of them. Constants and nulls are 0."""
-        scores = (
-            f"nvl(try_divide({name} - {double_sql(mean)}, {double_sql(deviation)}), 0)"
-            for name, mean, deviation in zip(self.features, self.means, self.deviations)
-        )
-        limit = double_sql(clip)
-        return F.array(*(F.expr(f"least(greatest({score}, -{limit}), {limit})") for score in scores))
+    def standardized(self, clip: float = math.inf, fills: Mapping[str, float] | None = None) -> Column:
+        """The array of features in deviations from their means, at most ``clip`` of them. A constant feature is 0.
+
+        A null stands for the feature's fill value, or without one for its mean.
+        """
+        scores = []
+        for name, mean, deviation in zip(self.features, self.means, self.deviations):
+            filled = f"coalesce({name}, {double_sql((fills or {}).get(name, mean))})"
+            score = f"({filled} - {double_sql(mean)}) / {double_sql(deviation)}" if deviation > 0 else "0"
+            scores.append(f"least(greatest({score}, {double_sql(-clip)}), {double_sql(clip)})")
+        return F.expr(f"array({', '.join(scores)})")

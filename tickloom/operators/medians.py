@@ -1,7 +1,7 @@
 """Exact medians of groups of any size."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +52,6 @@ def column_medians(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict
     return dict(exact_medians(stack_columns(rows, columns), ["name"], n_rows).collect())
 
 
-def fill_nulls(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """Replace nulls by the column's fill value. The filled columns become doubles."""
-    filled = {name: f"coalesce({name}, {double_sql(value)}) AS {name}" for name, value in fills.items()}
-    return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
-
-
 def fill_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by the column's median over all rows; an all-null column stays null.
 
@@ -65,4 +59,6 @@ def fill_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     n_rows, *n_values = rows.selectExpr("count(*)", *(f"count({name})" for name in columns)).first()
     incomplete = [name for name, n in zip(columns, n_values) if 0 < n < n_rows]
-    return fill_nulls(rows, column_medians(rows, incomplete, n_rows))
+    medians = column_medians(rows, incomplete, n_rows)
+    filled = {name: f"coalesce({name}, {double_sql(median)}) AS {name}" for name, median in medians.items()}
+    return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))

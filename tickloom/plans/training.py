@@ -37,11 +37,14 @@ class ModelFolder:
     def has_model(self) -> bool:
         return exists(self.spark, f"{self.folder}/model.json")
 
+    def manifest(self) -> Manifest:
+        return Manifest(**read_json(self.spark, f"{self.folder}/feature_schema.json"))
+
     def load_for(self, rows: DataFrame) -> DirectionModel:
         """The saved model, after a check that the rows have the features and types it was trained on."""
         if not self.has_model():
             raise FileNotFoundError(f"There is no trained model in {self.folder}.")
-        Manifest(**read_json(self.spark, f"{self.folder}/feature_schema.json")).check(rows)
+        self.manifest().check(rows)
         return DirectionModel.from_document(read_json(self.spark, f"{self.folder}/model.json"))
 
 

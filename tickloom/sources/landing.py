@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A written file is read back by a single task.
+MAX_FILE_LINES = 1_000_000
+
 _LOG_SIDES = dict(zip(DEPTH.logs, SIDES))
 # A comma and one field: an optional quoted part, which a torn line may leave open, then any bare text.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
@@ -39,7 +42,8 @@ def write_landing_csv(rows: DataFrame, landing: str, log: str, batch: str) -> No
         rows = rows.where(F.col("side") == _LOG_SIDES[log])
     flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
     lines = rows.withColumns({**flags, "recv_unix": F.col("recv_unix").cast("decimal(18, 3)")})
-    lines.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{landing}/{log}/batch={batch}")
+    writer = lines.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_LINES)
+    writer.csv(f"{landing}/{log}/batch={batch}")
 
 
 def read_landing_csv(spark: SparkSession, landing: str) -> DataFrame:

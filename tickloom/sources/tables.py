@@ -73,7 +73,8 @@ class ParquetTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = [column.split()[0] for column in schema.split(",")]
+        self._types = dict(column.split() for column in schema.split(","))
+        self.columns = list(self._types)
         self._partition = partition
         self._order = order
 
@@ -120,11 +121,15 @@ class ParquetTable:
         if not stored:
             self._overwrite(rows)
             return
-        rows = snapshot(rows.select(*self.columns))
+        rows = snapshot(self._declared(rows))
         self._overwrite(rows)
         for emptied in stored - self._partitions_of(rows):
             rows.limit(0).write.mode("overwrite").parquet(self._partition_path(emptied))
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        """The table's columns in their declared types, so that no writer can leave a file that readers fail on."""
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
+
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return set(rows.agg(F.collect_set(self._partition.cast("string"))).first()[0])
 
@@ -133,7 +138,7 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """A range sort spreads a busy symbol or day over many tasks, and gives each file a narrow key range."""
-        placed = rows.select(*self.columns, self._partition.alias(self.partition_column))
+        placed = self._declared(rows).withColumn(self.partition_column, self._partition)
         return placed.orderBy(self.partition_column, *self._order).write.partitionBy(self.partition_column)
 
 
@@ -191,7 +196,7 @@ class MinuteTable(ParquetTable):
         return context.unionByName(rows.where(~F.col("settled")))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        return keyed.enforce_key(rows.select(*self.columns), MINUTE_KEY, self._required)
+        return keyed.enforce_key(self._declared(rows), MINUTE_KEY, self._required)
 
 
 class FeedTable(ParquetTable):
@@ -246,7 +251,7 @@ class FeedTable(ParquetTable):
         roughly = received.between(buckets.first_ms / SECOND_MS - 1, (buckets.last_ms + width_ms) / SECOND_MS + 1)
         candidates = self.read(buckets.days).where(roughly)
         found = buckets.select(candidates.withColumn("bucket_ms", time_bucket(receive_ms(received), width_ms)))
-        return found.select(self.columns)
+        return self._declared(found)
 
     def _hourly_ids(self, rows: DataFrame) -> DataFrame:
         hour, ids = time_bucket(receive_ms(F.col("recv_unix")), HOUR_MS), F.col(self.feed.id_column)
@@ -267,7 +272,7 @@ class RejectTable(ParquetTable):
 
     def add(self, rows: DataFrame) -> None:
         """Keep each distinct row once, however often it is offered."""
-        rows = rows.select(*self.columns).distinct()
+        rows = self._declared(rows).distinct()
         if not self.is_new():
             rows = snapshot(rows)
             rows = rows.join(self.read(self._partitions_of(rows)), ["feed", "record"], "left_anti")
@@ -285,4 +290,4 @@ class SymbolTable(ParquetTable):
     def replace(self, symbols: DataFrame, rows: DataFrame) -> None:
         """Make the rows, which must belong to ``symbols``, the table's whole content for those."""
         kept = self.read().join(symbols.select("symbol").distinct(), "symbol", "left_anti")
-        self._rewrite(self.partitions(), kept.unionByName(rows.select(*self.columns)))
+        self._rewrite(self.partitions(), kept.unionByName(self._declared(rows)))

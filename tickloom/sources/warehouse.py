@@ -25,6 +25,8 @@ MINUTE_TABLES = {
         "n_trades bigint, qty_sum double, vwap double, imb double, spread double, mid double, vol5m double"
     ),
 }
+# Two tables also answer to the name of their logs.
+_LOG_ALIASES = {"bookTicker": "book_ticker", "events": "depth"}
 _REQUIRED = {"minute_trades": ("n_trades", "qty_sum")}
 
 
@@ -60,5 +62,6 @@ class Warehouse:
         """Make every table available to ``spark.sql`` under its name, with ``day`` for partition pruning."""
         tables = {feed.name: self.feed_table(feed) for feed in FEEDS}
         tables |= {name: self.minute_table(name) for name in MINUTE_TABLES}
+        tables |= {alias: tables[name] for alias, name in _LOG_ALIASES.items()}
         for name, table in {**tables, "rejected_rows": self.rejects()}.items():
             table.scan().createOrReplaceTempView(name)

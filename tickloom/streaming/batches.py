@@ -7,12 +7,16 @@ therefore reaches the same tables whether it runs once, twice, or once and a hal
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    """A writer that polls at an interval such as ``"30 seconds"``, or without one stops when it has caught up."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    """Start a query that polls at an interval such as ``"30 seconds"``, or without one stops when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return resumable(stream, checkpoint, interval).foreachBatch(handle).start()

@@ -1,17 +1,17 @@
 """Live direction scores from a stream of frames, with a fixed model or one that keeps learning."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import rounded_ms, utc_day
+from tickloom.functions.clock import MINUTE_MS, SECOND_MS, rounded_ms, utc_day
 from tickloom.models.direction import DirectionModel
-from tickloom.operators.labels import BUCKET_END, HORIZON_S, horizon_span, next_minute_labels
+from tickloom.operators.labels import HORIZON_S, next_minute_labels
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.plans.training import SCORE_VALUES, ModelFolder, scores_table
-from tickloom.runtime import snapshot, union_all
+from tickloom.runtime import snapshot, together, union_all
 from tickloom.sources.files import read_json, write_json
 from tickloom.sources.tables import MinuteSet, MinuteTable
 from tickloom.sources.warehouse import Warehouse
@@ -19,7 +19,8 @@ from tickloom.streaming.batches import for_each_batch
 from tickloom.streaming.features import feature_rows_table, refresh_feature_rows
 from tickloom.streaming.metrics import absorb_frames
 
-_MINUTE_END_MS, _LABEL_END_MS = horizon_span(HORIZON_S, BUCKET_END)
+# How long after a minute's start its forward label is complete.
+LABEL_END_MS = MINUTE_MS + HORIZON_S * SECOND_MS
 
 
 def stream_direction_scores(
@@ -57,10 +58,9 @@ class OnlineLearner:
     """
 
     def __init__(self, warehouse: Warehouse, models: ModelFolder, rate: float = 0.0002, max_steps: int = 4):
-        self.warehouse, self.rate, self.max_steps = warehouse, rate, max_steps
-        self.spark = warehouse.spark
+        self.spark, self.warehouse, self.models = warehouse.spark, warehouse, models
+        self.rate, self.max_steps = rate, max_steps
         self.features = feature_rows_table(warehouse)
-        self.models = models
         self.predictions = MinuteTable(
             self.spark, warehouse.path("online_scores"), f"{SCORE_VALUES}, model_version int, batch_id bigint"
         )
@@ -71,59 +71,67 @@ class OnlineLearner:
         return self.predictions.read().join(self.lessons.read(), MINUTE_KEY, "left").drop("batch_id")
 
     def state_after(self, batch_id: int) -> LearnerState:
-        if batch_id < 0:
-            return LearnerState(self.models.load_for(self.features.read()))
-        document = read_json(self.spark, self._state_path(batch_id))
-        return LearnerState(**{**document, "model": DirectionModel.from_document(document["model"])})
+        """The saved state after a batch; before the first one, that of the trained model."""
+        if batch_id >= 0:
+            document = read_json(self.spark, self._state_path(batch_id))
+            return LearnerState(**{**document, "model": DirectionModel.from_document(document["model"])})
+        model = self.models.load_for(self.features.read())
+        if self.models.manifest().horizon_seconds != HORIZON_S:
+            raise ValueError(f"Online learning needs a model with a horizon of {HORIZON_S} seconds.")
+        return LearnerState(model)
 
     def absorb(self, frames: DataFrame, batch_id: int) -> None:
         state = self.state_after(batch_id - 1)
         clock_ms = max(state.clock_ms, frames.agg(F.max(rounded_ms(F.col("recv_ts")))).first()[0] or 0)
-        written = refresh_feature_rows(self.warehouse, absorb_frames(self.warehouse, frames))
-        rows = snapshot(self._open_rows(written, state.clock_ms, clock_ms, batch_id))
-        lessons = rows.where(F.col("direction").isNotNull())
-
-        model, version, scored = state.model, state.version, []
-        for cut_ms in [*self._cuts(lessons), None]:
-            in_stretch = F.lit(True) if cut_ms is None else F.col("bucket_ms") <= cut_ms
-            stretch, rows = rows.where(in_stretch), rows.where(~in_stretch)
-            scored.append(model.score(stretch.where("unscored")).withColumn("model_version", F.lit(version)))
-            if cut_ms is not None:
-                model = model.updated(stretch.where(F.col("direction").isNotNull()), "direction", self.rate)
-                version += 1
-
-        this_batch = F.lit(batch_id).cast("bigint")
-        finished = F.col("bucket_ms") + _MINUTE_END_MS <= clock_ms
-        self.predictions.upsert(union_all(scored).withColumn("batch_id", F.when(finished, this_batch)))
-        self.lessons.upsert(lessons.withColumn("batch_id", this_batch))
-        write_json(self.spark, self._state_path(batch_id), asdict(LearnerState(model, version, clock_ms)))
-
-    def _open_rows(self, written: MinuteSet, old_clock_ms: int, clock_ms: int, batch_id: int) -> DataFrame:
-        """Feature rows that may need work: ``unscored`` if the score is open, with a ``direction`` to learn or null."""
-        oldest = F.lit(old_clock_ms - _LABEL_END_MS).cast("bigint")
-        waiting = self.features.scan().where((F.col("day") >= utc_day(oldest)) & (F.col("bucket_ms") >= oldest))
-        due = MinuteSet.of(waiting, written.keys, written.shifted(-1))
+        due = self._due(refresh_feature_rows(self.warehouse, absorb_frames(self.warehouse, frames)), state.clock_ms)
+
         settled = F.col("batch_id") < batch_id
-        scored, learnt = self.predictions.at(due).where(settled), self.lessons.at(due).where(settled)
-        closes = self.warehouse.minute_table("spreads").at(MinuteSet.of(due.keys, due.shifted(1)))
-        labels = next_minute_labels(closes).where(F.col("bucket_ms") + _LABEL_END_MS < clock_ms)
-        return (
-            self.features.at(due)
-            .join(labels.join(learnt, MINUTE_KEY, "left_anti").select(*MINUTE_KEY, "direction"), MINUTE_KEY, "left")
-            .join(scored.select(*MINUTE_KEY, F.lit(False).alias("unscored")), MINUTE_KEY, "left")
-            .fillna({"unscored": True})
+        kept_scores, learnt = self.predictions.at(due).where(settled), self.lessons.at(due).where(settled)
+        labels = self._known_labels(due, clock_ms).join(learnt, MINUTE_KEY, "left_anti")
+        inputs = state.model.with_inputs(self.features.at(due)).select(*MINUTE_KEY, "mid", "inputs")
+        rows = snapshot(inputs.join(labels, MINUTE_KEY, "left"))
+        scores, state = self._score_then_learn(rows, state)
+
+        this_batch, finished = F.lit(batch_id).cast("bigint"), F.col("bucket_ms") + MINUTE_MS <= clock_ms
+        scores = scores.join(kept_scores, MINUTE_KEY, "left_anti").withColumn("batch_id", F.when(finished, this_batch))
+        together(
+            self.spark,
+            lambda: self.predictions.replace(due, union_all([kept_scores, scores])),
+            lambda: self.lessons.upsert(rows.dropna(subset="direction").withColumn("batch_id", this_batch)),
         )
+        write_json(self.spark, self._state_path(batch_id), asdict(replace(state, clock_ms=clock_ms)))
+
+    def _due(self, written: MinuteSet, old_clock_ms: int) -> MinuteSet:
+        """The minutes with new features or a new label, and those whose horizon was still open."""
+        oldest = F.lit(old_clock_ms - LABEL_END_MS).cast("bigint")
+        waiting = self.features.scan().where((F.col("day") >= utc_day(oldest)) & (F.col("bucket_ms") >= oldest))
+        return MinuteSet.of(waiting, written.keys, written.shifted(-1))
 
-    def _cuts(self, lessons: DataFrame) -> list[int]:
-        """The last minutes of up to ``max_steps`` stretches with about equally many lessons."""
+    def _known_labels(self, minutes: MinuteSet, clock_ms: int) -> DataFrame:
+        closes = self.warehouse.minute_table("spreads").at(MinuteSet.of(minutes.keys, minutes.shifted(1)))
+        labels = next_minute_labels(closes).where(F.col("bucket_ms") + LABEL_END_MS < clock_ms)
+        return labels.select(*MINUTE_KEY, "direction")
+
+    def _score_then_learn(self, rows: DataFrame, state: LearnerState) -> tuple[DataFrame, LearnerState]:
+        """Walk through stretches with about equally many labels; rows after the last label get the final model."""
         shares = [step / self.max_steps for step in range(1, self.max_steps + 1)]
-        minutes = F.percentile_approx("bucket_ms", shares)
-        return sorted(set(lessons.agg(minutes).first()[0] or []))
+        cuts_ms = rows.dropna(subset="direction").agg(F.percentile_approx("bucket_ms", shares)).first()[0] or []
+        scores = []
+        for cut_ms in sorted(set(cuts_ms)):
+            stretch, rows = rows.where(F.col("bucket_ms") <= cut_ms), rows.where(F.col("bucket_ms") > cut_ms)
+            scores.append(_versioned_scores(stretch, state))
+            model = state.model.updated(stretch.dropna(subset="direction"), "direction", self.rate)
+            state = replace(state, model=model, version=state.version + 1)
+        return union_all([*scores, _versioned_scores(rows, state)]), state
 
     def _state_path(self, batch_id: int) -> str:
         return self.warehouse.path(f"online_model/{batch_id:08}.json")
 
 
+def _versioned_scores(rows: DataFrame, state: LearnerState) -> DataFrame:
+    return state.model.predict(rows).withColumn("model_version", F.lit(state.version))
+
+
 def stream_online_learning(frames: DataFrame, learner: OnlineLearner, interval: str | None = None) -> StreamingQuery:
     """Feed a stream of frames to the learner."""
     return for_each_batch(frames, learner.absorb, learner.warehouse.path("_checkpoints/online_learning"), interval)

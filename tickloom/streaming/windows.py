@@ -7,6 +7,7 @@ it. ``tickloom.streaming.metrics`` makes none of these compromises, at the price
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import BOOK_TICKER, DEPTH, TICKER, TRADE, Feed
 from tickloom.functions.clock import SECOND_MS, receive_ms
@@ -15,6 +16,7 @@ from tickloom.operators.keyed import accepted_rows
 from tickloom.operators.minutes import closing_columns, last_price, last_quote, side_totals, trade_totals
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.operators.ticks import valid_ticks
+from tickloom.streaming.batches import resumable
 
 
 def drop_redelivered(rows: DataFrame, feed: Feed, delay: str) -> DataFrame:
@@ -29,6 +31,13 @@ def windowed_metrics(rows: DataFrame, feed: Feed, delay: str) -> DataFrame:
     return summaries[feed](valid_ticks(drop_redelivered(rows, feed, delay), feed))
 
 
+def stream_windowed_metrics(
+    rows: DataFrame, feed: Feed, folder: str, delay: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each finished minute of one feed to a Parquet folder, exactly once."""
+    return resumable(windowed_metrics(rows, feed, delay), f"{folder}/_checkpoint", interval).start(folder, "parquet")
+
+
 def _by_minute(rows: DataFrame, time: str, *aggregates: Column) -> DataFrame:
     minutes = rows.groupBy("symbol", F.window(time, "1 minute")).agg(*aggregates)
     return minutes.select("symbol", F.unix_millis("window.start").alias("bucket_ms"), *minutes.columns[2:])
