@@ -1,12 +1,16 @@
 """Each symbol's most correlated peers, exactly, by blocked matrix products.
 
-Symbols are hashed into tiles and time is cut into days. A task multiplies two tiles' returns of one
-day, so neither a symbol's whole history nor a minute's whole cross-section is ever in one place, and
-pairs exist only as entries of small matrices.
+Symbols are hashed into tiles and time is cut into days. A task multiplies two tiles' returns of one day
+into a matrix of moments. Another pools those matrices day by day and keeps each symbol's best peers in
+the other tile. So neither a symbol's history nor a minute's cross-section is ever in one place, and
+pairs exist only as matrix entries.
 """
 
 import math
 import sys
+from collections.abc import Iterator
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, MINUTE_MS, bucket_number, time_bucket
-from tickloom.runtime import snapshot
+from tickloom.runtime import broadcast_if_small, snapshot
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,93 +28,113 @@ MIN_MINUTES = 5
 MIN_DEVIATION = 1e-12
 RANKING_DECIMALS = 9
 _DAY_MINUTES = DAY_MS // MINUTE_MS
-# Per pair: shared minutes, both means, both sums of squared deviations, and the sum of their products.
-_N_MOMENTS = 6
+_CANDIDATES = "tile int, seat int, peer_tile int, peer_seat int, n_minutes bigint, correlation double, score double"
 
 
 def correlation_peers(returns: DataFrame, n_peers: int = 5, tile_size: int = 128) -> DataFrame:
     """The ``n_peers`` other symbols whose ``ret`` has the highest Pearson correlation over shared minutes."""
-    minute = F.col("bucket_ms")
-    slot = bucket_number(minute - time_bucket(minute, DAY_MS), MINUTE_MS).cast("int")
+    day = time_bucket(F.col("bucket_ms"), DAY_MS)
+    minute = bucket_number(F.col("bucket_ms") - day, MINUTE_MS).cast("int")
     days = snapshot(
-        returns.groupBy("symbol", time_bucket(minute, DAY_MS).alias("day"))
-        .agg(F.collect_list(F.struct(slot.alias("slot"), "ret")).alias("minutes"))
-        .select("symbol", "day", "minutes.slot", "minutes.ret")
+        returns.groupBy("symbol", day.alias("day"))
+        .agg(F.collect_list(F.struct(minute.alias("minute"), "ret")).alias("returns"))
+        .select("symbol", "day", "returns.minute", "returns.ret")
     )
-    n_tiles = max(math.ceil(days.select("symbol").distinct().count() / tile_size), 1)
+    symbols = days.select("symbol").distinct()
+    n_symbols = symbols.count()
+    n_tiles = max(math.ceil(n_symbols / tile_size), 1)
+    # Seats follow the order of names, so tasks can break ties between peers without knowing them.
+    seats = snapshot(
+        symbols.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(n_tiles)).cast("int")).withColumn(
+            "seat", F.row_number().over(Window.partitionBy("tile").orderBy("symbol")) - 1
+        )
+    )
+    n_seats = (seats.agg(F.max("seat")).first()[0] or 0) + 1
+
+    def multiply(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
+        _, *tiles = key
+        left, right = (_day_matrix(series[series["tile"] == tile], n_seats) for tile in tiles)
+        return pd.DataFrame([(*tiles, _pair_moments(left, right).tobytes())])
 
-    def best_in_tile(moments: pd.DataFrame) -> pd.DataFrame:
-        return _correlations(moments).sort_values(["score", "peer"], ascending=[False, True]).head(n_peers)
+    def pool(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        low, high = key
+        packed = (daily for batch in batches for daily in batch["moments"])
+        moments = reduce(_pooled, (np.frombuffer(daily).reshape(-1, n_seats, n_seats) for daily in packed))
+        yield _best_columns(moments, low, high, n_peers)
+        if low != high:
+            yield _best_columns(moments.transpose(0, 2, 1), high, low, n_peers)
 
     candidates = (
-        days.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(n_tiles)).cast("int"))
+        days.join(broadcast_if_small(seats, n_symbols), "symbol")
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
         .withColumns({"low_tile": F.least("tile", "other_tile"), "high_tile": F.greatest("tile", "other_tile")})
         .groupBy("day", "low_tile", "high_tile")
-        .applyInPandas(_day_moments, "symbol string, other_tile int, peers array<string>, moments array<double>")
-        .groupBy("symbol", "other_tile")
-        .applyInPandas(best_in_tile, "symbol string, peer string, n_minutes bigint, correlation double, score double")
+        .applyInPandas(multiply, "low_tile int, high_tile int, moments binary")
+        .groupBy("low_tile", "high_tile")
+        .applyInPandas(pool, _CANDIDATES)
+        .join(broadcast_if_small(seats, n_symbols), ["tile", "seat"])
+        .join(broadcast_if_small(seats.toDF("peer", "peer_tile", "peer_seat"), n_symbols), ["peer_tile", "peer_seat"])
     )
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
     ranked = candidates.select("symbol", rank.alias("peer_rank"), "peer", "n_minutes", "correlation")
     return ranked.where(F.col("peer_rank") <= n_peers)
 
 
-def _day_moments(series: pd.DataFrame) -> pd.DataFrame:
-    """For one day and two tiles: each symbol's moments against all symbols of the other tile."""
-    returns = np.full((len(series), _DAY_MINUTES), np.nan)
-    for row, (slots, values) in enumerate(zip(series["slot"], series["ret"])):
-        returns[row, slots] = values
-    symbols = series["symbol"].to_numpy()
-    low_tile, high_tile = series["low_tile"].iat[0], series["high_tile"].iat[0]
-    low, high = (series["tile"] == low_tile).to_numpy(), (series["tile"] == high_tile).to_numpy()
-
-    moments = _pair_moments(returns[low], returns[high])
-    rows = [(symbol, high_tile, symbols[high], own.ravel()) for symbol, own in zip(symbols[low], moments)]
-    if low_tile != high_tile:
-        mirrored = moments.transpose(1, 0, 2)[..., [0, 2, 1, 4, 3, 5]]
-        rows += [(symbol, low_tile, symbols[low], own.ravel()) for symbol, own in zip(symbols[high], mirrored)]
-    return pd.DataFrame(rows, columns=["symbol", "other_tile", "peers", "moments"])
+def _day_matrix(series: pd.DataFrame, n_seats: int) -> np.ndarray:
+    """One tile's returns of one day by seat and minute; NaN where there is none."""
+    matrix = np.full((n_seats, _DAY_MINUTES), np.nan)
+    for seat, minutes, values in zip(series["seat"], series["minute"], series["ret"]):
+        matrix[seat, minutes] = values
+    return matrix
 
 
 def _pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Central moments of each left row with each right row, over the columns where neither is NaN."""
-    has_x, has_y = ~np.isnan(left) * 1.0, ~np.isnan(right) * 1.0
-    x, y = np.nan_to_num(left), np.nan_to_num(right)
+    """Six matrices over the shared minutes of each left and right row.
+
+    They hold the count, both means, both sums of squared deviations, and the sum of their products.
+    """
+    has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
+    x, y = np.where(has_x, left, 0), np.where(has_y, right, 0)
     n = has_x @ has_y.T
     mean_x, mean_y = x @ has_y.T / np.maximum(n, 1), has_x @ y.T / np.maximum(n, 1)
     raw_xx, raw_yy = x**2 @ has_y.T, has_x @ (y**2).T
     xx, yy, xy = raw_xx - n * mean_x**2, raw_yy - n * mean_y**2, x @ y.T - n * mean_x * mean_y
-    for moment in (xx, yy, xy):
-        moment[n < 2] = 0
     # The subtraction cancels where returns are all but constant, so those few pairs are centred first.
     for i, j in np.argwhere((n > 1) & ((xx < 1e-4 * raw_xx) | (yy < 1e-4 * raw_yy))):
         shared = has_x[i] * has_y[j] > 0
         dx, dy = x[i, shared] - mean_x[i, j], y[j, shared] - mean_y[i, j]
         xx[i, j], yy[i, j], xy[i, j] = dx @ dx, dy @ dy, dx @ dy
-    return np.stack([n, mean_x, mean_y, xx, yy, xy], axis=-1)
-
-
-def _correlations(days: pd.DataFrame) -> pd.DataFrame:
-    """Pool one symbol's daily moments against one tile, and keep the peers that qualify."""
-    symbol = days["symbol"].iat[0]
-    index, peers = pd.factorize(np.concatenate(days["peers"].to_list()))
-    n, mean_x, mean_y, xx, yy, xy = np.concatenate(days["moments"].to_list()).reshape(-1, _N_MOMENTS).T
-
-    def per_peer(values: np.ndarray) -> np.ndarray:
-        return np.bincount(index, values, len(peers))
-
-    total = per_peer(n)
-    dx, dy = (mean - (per_peer(n * mean) / np.maximum(total, 1))[index] for mean in (mean_x, mean_y))
-    xx, yy, xy = per_peer(xx + n * dx * dx), per_peer(yy + n * dy * dy), per_peer(xy + n * dx * dy)
-    keep = (peers != symbol) & (total >= MIN_MINUTES) & (np.minimum(xx, yy) > total * MIN_DEVIATION**2)
-    correlation = np.clip(xy[keep] / np.sqrt(xx[keep] * yy[keep]), -1, 1)
+    return np.stack([n, mean_x, mean_y, xx, yy, xy])
+
+
+def _pooled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The moments of two stretches of time together (Chan, Golub and LeVeque, 1979)."""
+    n = first[0] + second[0]
+    share = second[0] / np.maximum(n, 1)
+    dx, dy = second[1:3] - first[1:3]
+    between = first[0] * share * np.stack([dx * dx, dy * dy, dx * dy])
+    return np.stack([n, first[1] + share * dx, first[2] + share * dy, *(first[3:] + second[3:] + between)])
+
+
+def _best_columns(moments: np.ndarray, tile: int, peer_tile: int, n_peers: int) -> pd.DataFrame:
+    """For each row of the moments, the qualifying columns with the highest correlation."""
+    n, _, _, xx, yy, xy = moments
+    qualifies = (n >= MIN_MINUTES) & (np.minimum(xx, yy) > n * MIN_DEVIATION**2)
+    if tile == peer_tile:
+        np.fill_diagonal(qualifies, False)
+    correlation = np.clip(xy / np.sqrt(np.where(qualifies, xx * yy, 1)), -1, 1)
+    score = np.where(qualifies, correlation.round(RANKING_DECIMALS), -np.inf)
+    place = np.argsort(-score, axis=1, kind="stable").argsort(axis=1)
+    best = qualifies & (place < n_peers)
+    seat, peer_seat = np.nonzero(best)
     return pd.DataFrame(
         {
-            "symbol": symbol,
-            "peer": peers[keep],
-            "n_minutes": total[keep].astype("int64"),
-            "correlation": correlation,
-            "score": correlation.round(RANKING_DECIMALS),
+            "tile": tile,
+            "seat": seat,
+            "peer_tile": peer_tile,
+            "peer_seat": peer_seat,
+            "n_minutes": n[best].astype("int64"),
+            "correlation": correlation[best],
+            "score": score[best],
         }
     )
