@@ -24,9 +24,12 @@ def parse_sql(text: str, data_type: str) -> str:
         return f"IF({text} = '', NULL, {text})"
     if data_type == "boolean":
         return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
-    number = f"try_cast({text} AS {data_type})"
-    # The cast alone would also accept Java's literals 5d, 5f and 0x1p3.
-    return f"IF({text} RLIKE '[dDfFxX]', NULL, {finite_sql(number)})" if data_type == "double" else number
+    if data_type == "double":
+        # The lambda casts once, and keeps a wide row out of a single generated method too long for the JIT compiler.
+        number = f"get(filter(array(try_cast({text} AS double)), x -> abs(x) < double('Infinity')), 0)"
+        # The cast alone would also accept Java's literals 5d, 5f and 0x1p3.
+        return f"IF({text} RLIKE '[dDfFxX]', NULL, {number})"
+    return f"try_cast({text} AS {data_type})"
 
 
 def safe_div(numerator: Column, denominator: Column) -> Column:

@@ -135,8 +135,7 @@ def with_rolling(minutes: DataFrame, *groups: FeatureGroup, series: Series = MIN
 
 def derive_features(merged: DataFrame, series: Series, keep: Sequence[str] = ()) -> DataFrame:
     """The key, the 30 unfilled features and the ``keep`` columns, from a complete ``merge_features`` table."""
-    rolled = with_rolling(merged, spread_features, return_features, volume_zscores, imbalance_features, series=series)
-    derived = rolled.withColumns(
+    own = merged.withColumns(
         {
             "n_trades": F.col("n_trades").cast("double"),
             **top_of_book_features(),
@@ -144,6 +143,7 @@ def derive_features(merged: DataFrame, series: Series, keep: Sequence[str] = ())
             **cyclic_time(F.col("bucket_ms")),
         }
     )
+    derived = with_rolling(own, spread_features, return_features, volume_zscores, imbalance_features, series=series)
     features = null_non_finite(derived.selectExpr(*MINUTE_KEY, *FEATURES, *keep))
     # The forward fill that follows reads a blocked table twice, and these windows are too dear to repeat.
     return features if series.block_width is None else snapshot(features)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR_MS, SECOND_MS, time_bucket
 from tickloom.sources.frames import with_outcome
-from tickloom.sources.landing import by_log, faulty_lines, field_value, loading_fault
+from tickloom.sources.landing import faulty_lines, loading_fault, record_stamp, record_symbol
 
 
 def _stored(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -31,13 +31,13 @@ def triage_frames(frames: DataFrame, folder: str) -> DataFrame:
 
 def quarantine_lines(records: DataFrame, folder: str) -> DataFrame:
     """Write the log lines that cannot enter a keyed table to ``quarantined_lines``, and return them."""
-    return _stored(faulty_lines(records, loading_fault), f"{folder}/quarantined_lines")
+    return _stored(faulty_lines(records, loading_fault()), f"{folder}/quarantined_lines")
 
 
 def landing_summary(records: DataFrame) -> DataFrame:
     """The number and time span of the lines per log and symbol ('' for none)."""
-    symbol = F.coalesce(by_log(lambda feed: field_value(feed, "symbol")), F.lit(""))
-    received = F.round(F.try_element_at("fields", F.lit(-2)).try_cast("double") * SECOND_MS).try_cast("bigint")
+    symbol = F.coalesce(record_symbol(), F.lit(""))
+    received = F.round(record_stamp() * SECOND_MS).try_cast("bigint")
     return (
         records.select("log_name", symbol.alias("symbol"), received.alias("recv_ms"))
         .groupBy("log_name", "symbol")

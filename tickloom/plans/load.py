@@ -12,7 +12,7 @@ from tickloom.operators.keyed import accepted_rows, check_constraints, rejected_
 from tickloom.runtime import concurrently, small_table, together, union_all
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.frames import decoded
-from tickloom.sources.landing import by_log, faulty_lines, staging_fault, typed_rows
+from tickloom.sources.landing import faulty_lines, per_log_sql, staging_fault, typed_rows
 from tickloom.sources.warehouse import Warehouse
 
 Batches = Mapping[Feed, DataFrame]
@@ -26,7 +26,7 @@ def stage_logs(records: DataFrame, staging: Dataset, feeds: tuple[Feed, ...] = F
     """Replace the staging tables by the typed log records, and set the lines that cannot be staged aside."""
     outputs = {staging.staged_path(feed): typed_rows(records, feed) for feed in feeds}
     own_records = records.where(F.col("log_name").isin([log for feed in feeds for log in feed.logs]))
-    outputs[rejected_lines_path(staging)] = faulty_lines(own_records, staging_fault)
+    outputs[rejected_lines_path(staging)] = faulty_lines(own_records, staging_fault())
     _overwrite_all(staging.spark, outputs)
 
 
@@ -73,7 +73,7 @@ def _per_feed(tallies: list[DataFrame], counters: list[str]) -> DataFrame:
 def staging_report(staging: Dataset) -> DataFrame:
     """Per feed, from the written staging folder: lines read, rejected and staged, and null cells among the staged."""
     rejected = staging.spark.read.schema("log_name string").parquet(rejected_lines_path(staging))
-    tallies = [rejected.select(by_log(lambda feed: F.lit(feed.name)).alias("feed"), F.lit(1).alias("n_rejected"))]
+    tallies = [rejected.selectExpr(f"{per_log_sql(lambda feed: feed.name)} AS feed", "1 AS n_rejected")]
     for feed in FEEDS:
         nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in feed.columns))
         tallies.append(_tally(staging.staged(feed), feed, "n_staged", nulls.alias("n_null_values")))

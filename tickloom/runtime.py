@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch needs more than the default 100 generated classes, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method. Above this size Spark then splits its generated code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,8 +6,6 @@ files appended by an outside collector, or both. Either is read into *records*:
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,39 +95,49 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(split_csv(F.col("line_text")))))
 
 
-def field_value(feed: Feed, name: str) -> Column:
-    """One typed column of a record."""
-    position = feed.columns.index(name)
-    return F.expr(parse_sql(f"get(fields, {position})", feed.fields[position].type))
+def per_log_sql(value_of: Callable[[Feed], int | str]) -> str:
+    """A property of each record's own feed. With it, one short expression serves all logs in a single pass."""
+    cases = (f"WHEN '{log}' THEN {value_of(feed)!r}" for log, feed in LOG_FEEDS.items())
+    return f"CASE log_name {' '.join(cases)} END"
 
 
-def by_log(expression: Callable[[Feed], Column]) -> Column:
-    """Evaluate for each record the expression of its own feed, so that one pass serves all logs."""
-    return F.coalesce(*(F.when(F.col("log_name").isin(*feed.logs), expression(feed)) for feed in FEEDS))
+def _field(position: int | str, data_type: str) -> Column:
+    return F.expr(parse_sql(f"get(fields, {position})", data_type))
 
 
-def staging_fault(feed: Feed) -> Column:
+def record_symbol() -> Column:
+    return _field(per_log_sql(lambda feed: feed.columns.index("symbol")), "string")
+
+
+def record_stamp() -> Column:
+    """A record's ``recv_unix``, the last field but one in every log."""
+    return _field("size(fields) - 2", "double")
+
+
+def staging_fault() -> Column:
     """Why a record cannot be staged; null if it can. Bad values in other columns only become null."""
-    fault = F.when(F.size("fields") != len(feed.fields), "field_count")
-    fault = fault.when(field_value(feed, "recv_unix").isNull(), "bad_stamp")
-    if feed is DEPTH:
-        fault = fault.when(~F.coalesce(field_value(feed, "side"), F.lit("")).isin(*SIDES), "bad_side")
-    return fault
+    side = F.coalesce(_field(DEPTH.columns.index("side"), "string"), F.lit(""))
+    return (
+        F.when(F.size("fields") != F.expr(per_log_sql(lambda feed: len(feed.fields))), "field_count")
+        .when(record_stamp().isNull(), "bad_stamp")
+        .when(F.col("log_name").isin(*DEPTH.logs) & ~side.isin(*SIDES), "bad_side")
+    )
 
 
-def loading_fault(feed: Feed) -> Column:
+def loading_fault() -> Column:
     """Why a record cannot reach its keyed table; null if it can."""
-    null_key = reduce(or_, (field_value(feed, name).isNull() for name in feed.key))
-    return staging_fault(feed).when(null_key, "null_key")
+    identifier = _field(per_log_sql(lambda feed: feed.columns.index(feed.id_column)), "bigint")
+    no_price = F.col("log_name").isin(*DEPTH.logs) & _field(DEPTH.columns.index("price"), "double").isNull()
+    return staging_fault().when(record_symbol().isNull() | identifier.isNull() | no_price, "null_key")
 
 
 def typed_rows(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """The feed's stageable records as typed rows; the bid and ask logs both feed depth."""
-    sound = records.where(F.col("log_name").isin(*feed.logs)).where(staging_fault(feed).isNull())
-    return sound.select(*keep, *(field_value(feed, name).alias(name) for name in feed.columns))
+    sound = records.where(F.col("log_name").isin(*feed.logs)).where(staging_fault().isNull())
+    return sound.select(*keep, *(_field(at, field.type).alias(field.name) for at, field in enumerate(feed.fields)))
 
 
-def faulty_lines(records: DataFrame, fault: Callable[[Feed], Column]) -> DataFrame:
+def faulty_lines(records: DataFrame, fault: Column) -> DataFrame:
     """The records that have the fault: where they came from, the ``reason``, and their unchanged text."""
     origin = [name for name in records.columns if name not in ("fields", "line_text")]
-    return records.select(*origin, by_log(fault).alias("reason"), "line_text").where(F.col("reason").isNotNull())
+    return records.select(*origin, fault.alias("reason"), "line_text").where(F.col("reason").isNotNull())
