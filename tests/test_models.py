@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import minute, table
-from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.compare import assert_rows, run_sql
 from tickloom.models import evaluation, regimes, volatility
 from tickloom.models.direction import DirectionModel, held_out_quality
 from tickloom.operators.features import FEATURES
 from tickloom.plans.features import build_features
 from tickloom.plans.training import ModelFolder, train_direction_model
 from tickloom.queries import models as queries
-from tickloom.queries.definitions import definition, standalone
+from tickloom.queries.definitions import definition
+from tickloom.runtime import concurrently
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import Manifest
 
@@ -63,7 +64,7 @@ def garch_outcome(returns, alpha, beta):
     return loss / len(returns), math.sqrt(variance)
 
 
-def test_garch_finds_the_best_grid_point_across_days(spark):
+def test_garch_improves_on_every_coarse_grid_point_across_days(spark):
     rng, returns, variance = random.Random(9), [], 1e-6
     for _ in range(400):
         returns.append(rng.gauss(0, math.sqrt(variance)))
@@ -74,7 +75,8 @@ def test_garch_finds_the_best_grid_point_across_days(spark):
     (fit,) = volatility.fit_garch(table(spark, RETURNS, rows)).collect()
 
     grid = [(a / 20, b / 20) for a, b in itertools.product(range(20), repeat=2) if a + b < 20]
-    assert fit.loss <= min(garch_outcome(returns, *point)[0] for point in grid) + 1e-12
+    assert fit.loss < min(garch_outcome(returns, *point)[0] for point in grid)
+    assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.99
     assert (fit.loss, fit.next_vol) == pytest.approx(garch_outcome(returns, fit.alpha, fit.beta), rel=1e-9)
     assert (fit.n_returns, fit.long_run_vol) == pytest.approx((400, math.sqrt(np.mean(np.square(returns)))))
 
@@ -139,13 +141,14 @@ def test_the_model_beats_class_shares_on_later_minutes(spark, history, tmp_path)
 
 
 def test_scores_of_new_frames_lean_the_way_that_prices_then_move(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
-    scores = queries.score_new_frames(spark, data_dir)
-    minutes = standalone("-- uses: frame_feature_matrix\nSELECT symbol, bucket_ms, mid FROM frame_feature_matrix")
-    assert_matches_sql(scores.select("symbol", "bucket_ms", "mid"), data_dir, minutes)
+    data_dir, key = f"{data_root}/sf0.1", ["symbol", "bucket_ms"]
+    minutes = run_sql(data_dir, definition("frame_feature_matrix")).select(*key, "mid").fetchall()
     labels = run_sql(data_dir, definition("frame_forward_labels")).df()
-    outcomes = scores.toPandas().merge(labels, on=["symbol", "bucket_ms"])
-    assert (outcomes.p_up - outcomes.p_down).corr(outcomes.direction) > 0.1
+    scorers = [queries.score_new_frames, queries.stream_direction_scores, queries.stream_update_direction_model]
+    for scores in concurrently(spark, lambda query: query(spark, data_dir), scorers):
+        assert_rows(scores.select(*key, "mid"), minutes)
+        outcomes = scores.select(*key, "p_up", "p_down").toPandas().merge(labels, on=key)
+        assert (outcomes.p_up - outcomes.p_down).corr(outcomes.direction) > 0.1
 
 
 def test_walk_forward_beats_its_baseline_once_the_past_is_long(history):

@@ -8,9 +8,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import START_MS, level, minute, table, trade
+from tests.builders import START_MS, level, minute, quote, table, ticks, trade
 from tests.compare import assert_rows
-from tickloom.feeds import DEPTH, TRADE
+from tickloom.feeds import BOOK_TICKER, DEPTH, TRADE
 from tickloom.operators import medians, quality, ranges
 from tickloom.operators.book import order_book_snapshots
 from tickloom.operators.peers import correlation_peers
@@ -82,6 +82,16 @@ def test_id_gaps_may_span_many_blocks(spark):
     )
 
 
+def test_crossed_runs_continue_across_the_id_blocks_of_one_millisecond(spark):
+    asks = [98.0, 98.0, 99.0, 101.0, 97.0, 98.0, 98.0, 101.0, 98.0]
+    rows = [quote(n * quality.IDS_PER_BLOCK // 2, 5, 99.0, ask) for n, ask in enumerate(asks)]
+    episodes = quality.crossed_quote_episodes(ticks(spark, BOOK_TICKER, rows))
+    assert_rows(
+        episodes.select(F.col("first_update_id") / quality.IDS_PER_BLOCK, "n_quotes", "end_ts_ms"),
+        [(0, 2, START_MS + 5), (2, 3, START_MS + 5), (4, 1, None)],
+    )
+
+
 def test_snapshots_equal_a_sequential_replay(spark):
     rng, rows, expected = random.Random(5), [], []
     book, centre = {"bid": {}, "ask": {}}, 1000

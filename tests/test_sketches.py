@@ -5,71 +5,55 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.compare import run_sql
-from tickloom.feeds import BOOK_TICKER, FEEDS
 from tickloom.queries import market, quality
-from tickloom.queries.definitions import standalone
+from tickloom.queries.definitions import definition
 
 
-@pytest.fixture
-def data_dir(data_root):
-    return f"{data_root}/sf0.1"
+@pytest.fixture(params=["sample", "awkward"])
+def paired(request, spark, data_root, awkward_dir):
+    """Pair each row of a query with the row of an exact definition that has the same leading key."""
+    data_dir = awkward_dir if request.param == "awkward" else f"{data_root}/sf0.1"
+
+    def pairs(query, name):
+        exact = run_sql(data_dir, definition(name)).fetchall()
+        assert exact
+        return zip(sorted(query(spark, data_dir).collect()), sorted(exact), strict=True)
+
+    return pairs
 
 
 def assert_quantile(found, values, share):
     """The value occurs, at a rank within a thousandth of the wanted one."""
-    values, slack = sorted(values), 1e-9 * abs(found)
+    values, slack = sorted(values), 1e-14 * abs(found)
     lowest, highest = bisect_left(values, found - slack) + 1, bisect_right(values, found + slack)
     allowed = 0.001 * len(values) + 1
     assert lowest <= highest
     assert lowest - allowed <= share * len(values) <= highest + allowed
 
 
-def test_metric_quantiles(spark, data_dir):
-    statement = """-- uses: features_minute
-        SELECT name, list(x)
-        FROM features_minute UNPIVOT (x FOR name IN (n_trades, qty_sum, vwap, spread, mid)) GROUP BY 1"""
-    exact = dict(run_sql(data_dir, standalone(statement)).fetchall())
-    rows = market.approx_metric_quantiles(spark, data_dir).collect()
-    assert {row.metric: row.n for row in rows} == {name: len(values) for name, values in exact.items()}
-    for row in rows:
+def test_metric_quantiles(paired):
+    for row, (metric, values) in paired(market.approx_metric_quantiles, "metric_values"):
+        assert row[:2] == (metric, len(values))
         for found, share in zip(row[2:], (0.01, 0.5, 0.99)):
-            assert_quantile(found, exact[row.metric], share)
-
-
-def test_feed_latency(spark, data_dir):
-    stamps = " UNION ALL ".join(
-        f"SELECT '{feed.name}' AS feed, event_time, trunc(recv_unix * 1000)::BIGINT AS ts FROM stage_{feed.name}"
-        for feed in FEEDS
-        if feed is not BOOK_TICKER
-    )
-    statement = f"""
-        SELECT feed, ts // 3600000 * 3600000, count_if(ts // 60000 <> event_time // 60000), list(ts - event_time)
-        FROM ({stamps}) WHERE event_time > 0 GROUP BY 1, 2"""
-    exact = sorted(run_sql(data_dir, statement).fetchall())
-    rows = sorted(quality.approx_feed_latency(spark, data_dir).collect())
-    for row, (feed, hour, shifted, delays) in zip(rows, exact, strict=True):
+            assert_quantile(found, values, share)
+
+
+def test_feed_latency(paired):
+    for row, (feed, hour, shifted, delays) in paired(quality.approx_feed_latency, "feed_latencies"):
         assert row[:6] == (feed, hour, len(delays), shifted, min(delays), max(delays))
         for found, share in zip(row[6:], (0.5, 0.95, 0.99)):
             assert_quantile(found, delays, share)
 
 
-def test_large_trades(spark, data_dir):
-    statement = "-- uses: trade_ticks\nSELECT symbol, list(quantity) FROM trade_ticks GROUP BY 1"
-    exact = sorted(run_sql(data_dir, standalone(statement)).fetchall())
-    for row, (symbol, sizes) in zip(sorted(market.approx_large_trades(spark, data_dir).collect()), exact, strict=True):
+def test_large_trades(paired):
+    for row, (symbol, sizes) in paired(market.approx_large_trades, "trade_sizes"):
         assert_quantile(row.threshold_qty, sizes, 0.99)
         large = [size for size in sizes if size >= row.threshold_qty]
         assert (row.symbol, row.n, row.n_large) == (symbol, len(sizes), len(large))
         assert (row.qty_sum, row.large_share) == pytest.approx((sum(sizes), sum(large) / sum(sizes)))
 
 
-def test_distinct_levels(spark, data_dir):
-    statement = """
-        SELECT symbol, grain, trunc(recv_unix * 1000)::BIGINT // width * width, count(*), count(DISTINCT (side, price))
-        FROM stage_depth, (VALUES ('hour', 3600000), ('day', 86400000), ('all', 10000000000000)) AS grains(grain, width)
-        WHERE symbol IS NOT NULL AND isfinite(price) AND price > 0 AND side IN ('bid', 'ask')
-        GROUP BY 1, 2, 3"""
-    exact = sorted(run_sql(data_dir, statement).fetchall())
-    for row, expected in zip(sorted(market.approx_distinct_levels(spark, data_dir).collect()), exact, strict=True):
-        assert row[:4] == expected[:4]
-        assert row.n_levels == pytest.approx(expected[4], rel=0.05, abs=2)
+def test_distinct_levels(paired):
+    for row, exact in paired(market.approx_distinct_levels, "level_counts"):
+        assert row[:4] == exact[:4]
+        assert row.n_levels == pytest.approx(exact[4], rel=0.05, abs=2)

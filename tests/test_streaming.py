@@ -16,6 +16,7 @@ from tickloom.plans import metrics as metric_plans
 from tickloom.plans.load import load_feeds
 from tickloom.plans.training import ModelFolder, scores_table
 from tickloom.queries.definitions import definition
+from tickloom.queries.streams import stream_dedup_trades
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import Manifest
 from tickloom.sources.frames import FRAME_SCHEMA
@@ -130,6 +131,10 @@ def test_each_trade_passes_once_despite_a_replay(source, monkeypatch):
     assert_rows(trades.read(), [trade(1, 9 * DAY_MS), trade(2, 0), trade(1, 0, symbol="aaa")])
 
 
+def test_one_batch_of_trades_passes_its_first_arrivals(spark, awkward_dir):
+    assert_matches_sql(stream_dedup_trades(spark, awkward_dir), awkward_dir, definition("keyed_trade"))
+
+
 def test_capture_neither_loses_nor_doubles_lines(spark, source, tmp_path, monkeypatch):
     landing, rows = f"{tmp_path}/landing", [trade(1, 0), trade(1, 0), trade(2, 5)]
     # The cut-off frame is made up for this test.

@@ -7,22 +7,22 @@ days can be worked on side by side.
 
 import math
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, MINUTE_MS
 from tickloom.operators.series import BLOCK, MINUTE_KEY, MINUTES, Series, decayed_carry
-from tickloom.runtime import snapshot
+from tickloom.runtime import broadcast_if_small, snapshot
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PERSISTENCE = 0.99
+_OUTCOME = ["alpha", "beta", "loss", "next_variance"]
 
 
 def ewma_volatility(returns: DataFrame, decay: float = 0.94, jump_factor: float = 4.0) -> DataFrame:
@@ -67,40 +67,42 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94, jump_factor: float
     )
 
 
-def fit_garch(returns: DataFrame, step: float = 0.05, min_returns: int = 5) -> DataFrame:
+def fit_garch(returns: DataFrame, min_returns: int = 5) -> DataFrame:
     """Fit a GARCH(1,1) model per symbol, and forecast the next minute's volatility.
 
-    The long-run variance is the mean squared return. ``alpha`` and ``beta`` are the multiples of ``step``
-    with the least Gaussian loss. Relative to the long run, the variance is ``1 + alpha * excess``, where
-    ``excess`` is the sum of past relative squares less one, decayed by ``beta``. So one recursion per
-    ``beta`` serves every ``alpha``.
+    The long-run variance is the mean squared return. The Gaussian loss has local minima, so ``alpha`` and
+    ``beta`` are searched on all multiples of 0.05 first, and then in hundredths around the best pair.
     """
-    grid = [round(index * step, 12) for index in range(int(MAX_PERSISTENCE / step + 1e-9) + 1)]
     days = snapshot(
         MINUTES.with_block(returns)
         .groupBy("symbol", BLOCK)
         .agg(F.sort_array(F.collect_list(F.struct("bucket_ms", "ret")))["ret"].alias("returns"))
     )
+    twentieths = F.lit([step / 20 for step in range(20)])
+    coarse = snapshot(_grid_search(days.withColumns({"alphas": twentieths, "betas": twentieths}), min_returns))
 
-    def losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            outcomes = [
-                _day_losses(day.returns**2 / day.variance, np.array(day.excess), np.array(grid))
-                for day in batch.itertuples()
-            ]
-            yield batch[["symbol", BLOCK, "n_returns", "variance"]].join(
-                pd.DataFrame(outcomes, columns=["alpha", "beta", "loss", "next_variance"], index=batch.index)
-            )
-
-    arrays = ["alpha", "beta", "loss", "next_variance"]
-    schema = f"symbol string, {BLOCK} bigint, n_returns bigint, variance double, " + ", ".join(
-        f"{name} array<double>" for name in arrays
-    )
+    def around(best: str) -> Column:
+        hundredths = F.round(100 * F.col(best)).cast("int")
+        return F.transform(F.sequence(F.greatest(hundredths - 4, F.lit(0)), hundredths + 4), lambda step: step / 100)
+
+    grids = coarse.select("symbol", around("alpha").alias("alphas"), around("beta").alias("betas"))
+    return _grid_search(days.join(broadcast_if_small(grids, coarse.count()), "symbol"), min_returns)
+
+
+def _grid_search(days: DataFrame, min_returns: int) -> DataFrame:
+    """Each symbol's best pair among its ascending ``alphas`` and ``betas``.
+
+    Relative to the long run, the variance is ``1 + alpha * excess``, where ``excess`` is the sum of past
+    relative squares less one, decayed by ``beta``. So one recursion per ``beta`` serves every ``alpha``.
+    """
+    outcomes = F.pandas_udf(_outcomes, ", ".join(f"{name} array<double>" for name in _OUTCOME))
+    arguments = F.struct("returns", "variance", "excess", "alphas", "betas")
     constants = [F.max(name).alias(name) for name in ("n_returns", "variance")]
     return (
-        days.join(_starting_excess(days, grid, min_returns), ["symbol", BLOCK])
-        .mapInPandas(losses, schema)
-        .select("symbol", BLOCK, "n_returns", "variance", F.inline(F.arrays_zip(*arrays)))
+        days.join(_starting_excess(days, min_returns), ["symbol", BLOCK])
+        .select("symbol", BLOCK, "n_returns", "variance", outcomes(arguments).alias("outcomes"))
+        .select("*", "outcomes.*")
+        .select("symbol", BLOCK, "n_returns", "variance", F.inline(F.arrays_zip(*_OUTCOME)))
         .groupBy("symbol", "alpha", "beta")
         .agg(*constants, F.sum("loss").alias("loss"), F.max_by("next_variance", BLOCK).alias("next_variance"))
         .groupBy("symbol")
@@ -117,20 +119,18 @@ def fit_garch(returns: DataFrame, step: float = 0.05, min_returns: int = 5) -> D
     )
 
 
-def _starting_excess(days: DataFrame, betas: list[float], min_returns: int) -> DataFrame:
+def _starting_excess(days: DataFrame, min_returns: int) -> DataFrame:
     """Per day of each symbol that can be fitted: the long-run variance, and the starting excess for every beta."""
     history, beta = Window.partitionBy("symbol", "beta"), F.col("beta")
     n_returns = F.sum("n").over(history)
-    summaries = days.withColumn("beta", F.explode(F.lit(betas))).select(
-        "symbol",
-        BLOCK,
-        "beta",
-        F.size("returns").alias("n"),
-        F.aggregate("returns", F.lit(0.0), lambda total, ret: total + ret * ret).alias("squares"),
-        F.aggregate("returns", F.lit(0.0), lambda total, ret: beta * total + ret * ret).alias("decayed_squares"),
+    summaries = (
+        days.withColumn("squares", F.aggregate("returns", F.lit(0.0), lambda total, ret: total + ret * ret))
+        .withColumn("beta", F.explode("betas"))
+        .withColumn("decayed", F.aggregate("returns", F.lit(0.0), lambda total, ret: beta * total + ret * ret))
+        .select("symbol", BLOCK, "beta", F.size("returns").alias("n"), "squares", "decayed")
     )
     decay = F.pow(beta, F.col("n"))
-    gain = F.col("decayed_squares") / F.col("variance") - (1 - decay) / (1 - beta)
+    gain = F.col("decayed") / F.col("variance") - (1 - decay) / (1 - beta)
     return (
         summaries.withColumns({"n_returns": n_returns, "variance": F.sum("squares").over(history) / n_returns})
         .where((F.col("n_returns") >= min_returns) & (F.col("variance") > 0))
@@ -143,14 +143,18 @@ def _starting_excess(days: DataFrame, betas: list[float], min_returns: int) -> D
     )
 
 
-def _day_losses(squares: np.ndarray, excess: np.ndarray, grid: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For every allowed alpha and beta: one day's summed loss, and the relative variance after it."""
-    path = np.empty((len(squares), len(grid)))
-    for minute, square in enumerate(squares):
-        path[minute] = excess
-        excess = grid * excess + (square - 1)
-    alpha_index, beta_index = np.nonzero(np.add.outer(grid, grid) <= MAX_PERSISTENCE + 1e-12)
-    alpha = grid[alpha_index]
-    variance = 1 + alpha * path[:, beta_index]
-    loss = (np.log(variance) + squares[:, None] / variance).sum(axis=0)
-    return alpha, grid[beta_index], loss, 1 + alpha * excess[beta_index]
+def _outcomes(days: pd.DataFrame) -> pd.DataFrame:
+    """For each day and allowed pair of parameters: the summed loss, and the relative variance after the day."""
+    outcomes = []
+    for day in days.itertuples():
+        squares, excess = day.returns**2 / day.variance, day.excess
+        path = np.empty((len(squares), len(day.betas)))
+        for minute, square in enumerate(squares):
+            path[minute] = excess
+            excess = day.betas * excess + (square - 1)
+        alpha_index, beta_index = np.nonzero(np.add.outer(day.alphas, day.betas) <= MAX_PERSISTENCE)
+        alpha = day.alphas[alpha_index]
+        variance = 1 + alpha * path[:, beta_index]
+        loss = (np.log(variance) + squares[:, None] / variance).sum(axis=0)
+        outcomes.append((alpha, day.betas[beta_index], loss, 1 + alpha * excess[beta_index]))
+    return pd.DataFrame(outcomes, columns=_OUTCOME)

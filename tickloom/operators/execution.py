@@ -9,11 +9,13 @@ from tickloom.functions.clock import SECOND_MS, time_bucket
 from tickloom.functions.market import BASIS_POINTS, midpoint, premium_bp, spread_mid
 from tickloom.functions.values import safe_div
 from tickloom.operators.minutes import mid_returns, minute_trades
-from tickloom.operators.series import HALF_MILLISECONDS, MINUTE_KEY, TICK_BLOCK_MS, Series, forward_fill, with_lookback
+from tickloom.operators.series import MINUTE_KEY, TICK_BLOCK_MS, Series, forward_fill, with_lookback
 from tickloom.operators.ticks import uncrossed
 from tickloom.runtime import union_all
 
 QUOTE = ("order_book_update_id", "best_bid", "best_ask")
+# Two positions per millisecond: first its quote, then the rows that look it up.
+_TIME_LINE = Series(position="position", block_width=2 * TICK_BLOCK_MS)
 
 
 def last_quote_per_instant(quotes: DataFrame, columns: Sequence[str] = QUOTE) -> DataFrame:
@@ -33,7 +35,7 @@ def with_standing_quote(instants: DataFrame, quotes: DataFrame) -> DataFrame:
         "symbol", quote_first.alias("position"), F.col("ts_ms").alias("quote_ts_ms"), *QUOTE
     )
     time_line = union_all([instants.withColumn("position", quote_first + 1), standing])
-    filled = forward_fill(time_line, ["quote_ts_ms", *QUOTE], HALF_MILLISECONDS)
+    filled = forward_fill(time_line, ["quote_ts_ms", *QUOTE], _TIME_LINE)
     return filled.where(F.col("ts_ms").isNotNull()).drop("position")
 
 

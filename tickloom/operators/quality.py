@@ -11,7 +11,7 @@ from tickloom.functions.market import quoted_spread_bp
 from tickloom.operators.keyed import all_set, null_non_finite
 from tickloom.operators.labels import horizon_mid, is_labelled
 from tickloom.operators.minutes import side_by_side
-from tickloom.operators.series import HALF_MILLISECONDS, MINUTE_KEY, Series, forward_fill, running_sum, with_lookback
+from tickloom.operators.series import MINUTE_KEY, TICK_BLOCK_MS, Series, forward_fill, running_sum, with_lookback
 from tickloom.operators.ticks import with_receive_time
 from tickloom.runtime import snapshot, union_all
 
@@ -147,37 +147,38 @@ def minute_coverage(trades: DataFrame, quotes: DataFrame, depth: DataFrame, tick
 def crossed_quote_episodes(quotes: DataFrame) -> DataFrame:
     """Each maximal run of a symbol's consecutive crossed quotes, with its length and its deepest cross.
 
-    A run is known by the sound quote that ends it. Within a millisecond, quotes fall into pieces that
-    each end with a sound one, and perhaps an open last piece. Only open pieces need to look further,
-    to the next millisecond with a sound quote, which a fill over reversed time finds.
+    A run is known by the sound quote that ends it. Within a cell of one millisecond and nearby ids, quotes
+    fall into pieces that each end with a sound one, and perhaps an open last piece. Only open pieces need
+    to look further, to the first sound quote of a later cell, which a fill over reversed time finds.
     """
     identifier, crossed = F.col("order_book_update_id"), F.col("best_ask") < F.col("best_bid")
-    earlier = Window.partitionBy("ts_ms", "symbol").orderBy(identifier).rowsBetween(Window.unboundedPreceding, -1)
+    cell = ["ts_ms", "symbol", "id_block"]
+    earlier = Window.partitionBy(*cell).orderBy(identifier).rowsBetween(Window.unboundedPreceding, -1)
     pieces = (
-        quotes.withColumn("piece", F.count(F.when(~crossed, 1)).over(earlier))
-        .groupBy("ts_ms", "symbol", "piece")
+        quotes.withColumn("id_block", time_bucket(identifier, IDS_PER_BLOCK))
+        .withColumn("piece", F.count(F.when(~crossed, 1)).over(earlier))
+        .groupBy(*cell, "piece")
         .agg(
             F.count_if(crossed).alias("n_quotes"),
-            F.min(identifier).alias("first_update_id"),
+            F.min(identifier).alias("first_id"),
             F.max(-quoted_spread_bp(F.col("best_bid"), F.col("best_ask"))).alias("max_cross_bp"),
+            F.max(F.when(~crossed, identifier)).alias("end_id"),
             F.max(F.when(~crossed, F.col("ts_ms"))).alias("end_ts_ms"),
         )
         .where((F.col("n_quotes") > 0) | (F.col("piece") == 0))
+        .withColumns({"reversed_ms": -F.col("ts_ms"), "reversed_id": F.bitwise_not("first_id")})
     )
-    is_open = F.col("end_ts_ms").isNull()
-    reversed_time = {
-        "position": -(2 * F.col("ts_ms") + is_open.cast("bigint")),
-        "piece": F.when(is_open, 0).otherwise(F.col("piece")),
-    }
+    backwards = Series(position="reversed_ms", tiebreak="reversed_id", block_width=TICK_BLOCK_MS)
     return (
-        forward_fill(pieces.withColumns(reversed_time), ["end_ts_ms"], HALF_MILLISECONDS)
+        forward_fill(pieces, ["end_id", "end_ts_ms"], backwards)
         .where(F.col("n_quotes") > 0)
-        .groupBy("symbol", "end_ts_ms", "piece")
+        .groupBy("symbol", "end_id")
         .agg(
-            F.min_by("first_update_id", "ts_ms").alias("first_update_id"),
+            F.min_by("first_id", F.struct("ts_ms", "first_id")).alias("first_update_id"),
             F.min("ts_ms").alias("start_ts_ms"),
+            F.max("end_ts_ms").alias("end_ts_ms"),
             F.sum("n_quotes").alias("n_quotes"),
             F.max("max_cross_bp").alias("max_cross_bp"),
         )
-        .select("symbol", "first_update_id", "start_ts_ms", "end_ts_ms", "n_quotes", "max_cross_bp")
+        .drop("end_id")
     )

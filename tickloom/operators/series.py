@@ -25,21 +25,27 @@ MAX_UNBLOCKED_ROWS = 10_080
 class Series:
     """The shape of a table of series: the columns naming a series, its integer position, and the block width.
 
-    Leave out the block width only for series that are known to be short.
+    ``tiebreak`` orders the few rows that share a position. Leave out the block width only for series that
+    are known to be short.
     """
 
     keys: tuple[str, ...] = ("symbol",)
     position: str = "bucket_ms"
     block_width: int | None = DAY_MS
+    tiebreak: str | None = None
+
+    @property
+    def order(self) -> list[str]:
+        return [self.position, self.tiebreak] if self.tiebreak else [self.position]
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BLOCK, time_bucket(F.col(self.position), self.block_width))
 
     def whole(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self.position)
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(self.position)
+        return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
     def across_blocks(self) -> WindowSpec:
         """The window for tables with one row per block."""
@@ -52,8 +58,6 @@ class Series:
 
 
 MINUTES = Series()
-# Two positions per millisecond, for time lines that hold two kinds of rows in a fixed order.
-HALF_MILLISECONDS = Series(position="position", block_width=2 * TICK_BLOCK_MS)
 
 
 def measured_minutes(rows: DataFrame) -> Series:
@@ -74,7 +78,7 @@ def with_lookback(
     if series.block_width is None:
         return rows.withColumns(derive(series.whole()))
     blocks = series.with_block(rows)
-    from_end = F.row_number().over(Window.partitionBy(*series.keys, BLOCK).orderBy(F.desc(series.position)))
+    from_end = F.row_number().over(Window.partitionBy(*series.keys, BLOCK).orderBy(*map(F.desc, series.order)))
     tails = blocks.withColumn("_from_end", from_end).where(F.col("_from_end") <= lookback).drop("_from_end")
     # A block needs a row exactly if one of its own tail rows is among the next `lookback` tail rows.
     following = series.whole().rowsBetween(1, lookback)
@@ -88,11 +92,12 @@ def with_lookback(
 
 def forward_fill(rows: DataFrame, columns: Sequence[str], series: Series = MINUTES) -> DataFrame:
     """Replace each null by the series' latest earlier value, however old."""
+    order = ", ".join(series.order)
     return _accumulate(
         rows,
         columns,
         series,
-        per_block=lambda name: F.expr(f"max_by({name}, {series.position}) FILTER (WHERE {name} IS NOT NULL)"),
+        per_block=lambda name: F.expr(f"max_by({name}, ({order})) FILTER (WHERE {name} IS NOT NULL)"),
         running=lambda name: F.last(name, ignorenulls=True),
     )
 

@@ -14,6 +14,7 @@ SELECT
         ELSE 'match'
     END AS status
 FROM final_candles c
-LEFT JOIN trade_ticks t ON t.symbol = c.symbol AND trade_time >= kline_start_time AND trade_time < kline_start_time + 60000
+LEFT JOIN trade_ticks t
+    ON t.symbol = c.symbol AND trade_time >= kline_start_time AND trade_time < kline_start_time + 60000
 WHERE interval_minutes = 1 AND is_closed
 GROUP BY c.symbol, kline_start_time, number_of_trades, base_asset_volume

@@ -2,7 +2,9 @@
 WITH observed AS (
     FROM closing_quotes WHERE mid IS NOT NULL
 ), grid AS (
-    SELECT symbol, unnest(generate_series(min(bucket_ms), max(bucket_ms), 60000)) AS bucket_ms FROM observed GROUP BY symbol
+    SELECT symbol, unnest(generate_series(min(bucket_ms), max(bucket_ms), 60000)) AS bucket_ms
+    FROM observed
+    GROUP BY symbol
 )
 SELECT
     g.symbol,

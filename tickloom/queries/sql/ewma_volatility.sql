@@ -1,6 +1,10 @@
 -- uses: rolling_vol_5m
 WITH smoothed AS (
-    SELECT symbol, bucket_ms, ret, sqrt(list_reduce(squares, lambda mean, square: 0.94 * mean + 0.06 * square)) AS ewma_vol
+    SELECT
+        symbol,
+        bucket_ms,
+        ret,
+        sqrt(list_reduce(squares, lambda mean, square: 0.94 * mean + 0.06 * square)) AS ewma_vol
     FROM (
         SELECT *, list(ret * ret) OVER (PARTITION BY symbol ORDER BY bucket_ms) AS squares
         FROM rolling_vol_5m

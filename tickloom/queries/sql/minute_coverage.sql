@@ -5,7 +5,8 @@ WITH marks AS (
     UNION ALL SELECT symbol, bucket_ms, 'ticker' FROM rolling_vol_5m
     UNION ALL SELECT symbol, bucket_ms, 'depth' FROM book_imbalance
     UNION ALL SELECT symbol, bucket_ms, 'metric' FROM features_minute
-    UNION ALL SELECT symbol, bucket_ms, 'depth_only' FROM book_imbalance ANTI JOIN features_minute USING (symbol, bucket_ms)
+    UNION ALL SELECT symbol, bucket_ms, 'depth_only' FROM book_imbalance
+        ANTI JOIN features_minute USING (symbol, bucket_ms)
     UNION ALL SELECT symbol, bucket_ms, 'labelled' FROM labelled_minutes
 )
 SELECT

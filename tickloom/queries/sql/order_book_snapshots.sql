@@ -1,6 +1,6 @@
 -- uses: timed_depth
 WITH updates AS (
-    SELECT symbol, bucket_ms, side, price, qty, dense_rank() OVER (PARTITION BY symbol ORDER BY ts_ms, final_update_id) AS moment
+    SELECT *, dense_rank() OVER (PARTITION BY symbol ORDER BY ts_ms, final_update_id) AS moment
     FROM timed_depth
     WHERE price > 0 AND qty >= 0
 ), books AS (
@@ -12,7 +12,8 @@ WITH updates AS (
         arg_max(qty, moment) AS qty,
         max(moment) AS set_at,
         max(moment) FILTER (qty > 0) AS posted_at
-    FROM (SELECT DISTINCT symbol, bucket_ms FROM updates) m JOIN updates u ON u.symbol = m.symbol AND u.bucket_ms <= m.bucket_ms
+    FROM (SELECT DISTINCT symbol, bucket_ms FROM updates) m
+    JOIN updates u ON u.symbol = m.symbol AND u.bucket_ms <= m.bucket_ms
     GROUP BY m.symbol, m.bucket_ms, side, price
 ), standing AS (
     FROM books own

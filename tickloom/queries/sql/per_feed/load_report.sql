@@ -7,7 +7,9 @@ WITH staged AS (
     FROM staged_{feed}
     GROUP BY 1
 ), stored AS (
-    SELECT symbol AS name, count(*) AS n, max(trunc(recv_unix * 1000))::BIGINT AS last_ts_ms FROM keyed_{feed} GROUP BY 1
+    SELECT symbol AS name, count(*) AS n, max(trunc(recv_unix * 1000))::BIGINT AS last_ts_ms
+    FROM keyed_{feed}
+    GROUP BY 1
 )
 SELECT
     '{feed}' AS feed,

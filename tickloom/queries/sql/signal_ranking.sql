@@ -10,8 +10,10 @@ WITH stacked AS (
         stddev_pop(x) AS deviation,
         min(x) AS min_value,
         max(x) AS max_value,
-        if(count(DISTINCT x) > 1 AND count(DISTINCT direction_next_30s) > 1, corr(x, direction_next_30s), NULL) AS correlation
+        if(count(DISTINCT x) > 1 AND count(DISTINCT direction_next_30s) > 1, corr(x, direction_next_30s), NULL)
+            AS correlation
     FROM feature_names LEFT JOIN stacked USING (feature)
     GROUP BY feature
 )
-SELECT *, row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, feature)::INT AS signal_rank FROM profiles
+SELECT *, row_number() OVER (ORDER BY round(abs(correlation), 9) DESC NULLS LAST, feature)::INT AS signal_rank
+FROM profiles
