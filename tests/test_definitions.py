@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from tickloom.operators import medians
+from tickloom.operators import medians, series
 from tickloom.queries.catalog import QUERIES
 from tickloom.queries.definitions import QUERY_DEFINITIONS, definition
 
@@ -51,8 +51,10 @@ def sample_checks(request, spark, data_root):
 
 @pytest.fixture(scope="module")
 def awkward_checks(request, spark, awkward_dir):
+    """These run with the plans that long series and large groups get."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(medians, "MAX_DIRECT_VALUES", 0)
+        patch.setattr(series, "MAX_UNBLOCKED_ROWS", 0)
         return check_selected(request, spark, awkward_dir)
 
 

@@ -80,8 +80,15 @@ def awkward_batches(feed):
     return three_batches(awkward_rows(feed, 400), time_of=lambda row: row[-2])
 
 
-@pytest.mark.parametrize("feed, name", [(TRADE, "trade_totals"), (DEPTH, "book_imbalance"), (TICKER, "rolling_vol_5m")])
-def test_minute_metrics_follow_every_batch(source, feed, name):
+@pytest.mark.parametrize(
+    "feed, name, as_if_large",
+    [(TRADE, "trade_totals", False), (DEPTH, "book_imbalance", False), (TICKER, "rolling_vol_5m", True)],
+)
+def test_minute_metrics_follow_every_batch(source, monkeypatch, feed, name, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr("tickloom.operators.series.MAX_UNBLOCKED_ROWS", 0)
+        monkeypatch.setattr("tickloom.sources.tables.MAX_UNINDEXED_BYTES", 0)
+        monkeypatch.setattr("tickloom.runtime.MAX_BROADCAST_ROWS", 0)
     for batch in awkward_batches(feed):
         metrics.stream_minute_metrics(source.rows(feed, batch), feed, source.warehouse).awaitTermination()
         source.check(metric_plans.summary_table(source.warehouse, feed).read(), name)

@@ -86,7 +86,7 @@ def test_leftovers_of_a_killed_append_are_not_committed(spark, trades, tmp_path)
 
 
 def test_files_are_ordered_by_symbol_and_time(spark, trades):
-    rows = [trade(n, (n * 7919) % (2 * DAY_MS) * 1000 % (2 * DAY_MS), symbol="CAB"[n % 3]) for n in range(300)]
+    rows = [trade(n, n * 7_919_000 % (2 * DAY_MS), symbol="CAB"[n % 3]) for n in range(300)]
     trades.insert_ignore(table(spark, TRADE.schema, rows))
     files = list(Path(trades.path).glob("day=*/*.parquet"))
     assert len(files) >= 2
@@ -120,6 +120,8 @@ def test_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, notes):
         notes.upsert(noted(spark, (DAY + 1, "x"), (DAY + 2, "y")))
     assert_rows(notes.read(), noted(spark, (0, "old day"), (DAY, "a"), (DAY + 1, "x"), (DAY + 2, "y")))
     assert set(Path(notes.path, "day=2024-01-01").iterdir()) == untouched
+    (rewritten,) = Path(notes.path).glob("day=2024-01-02/*.parquet")
+    assert pq.read_table(rewritten)["note"].to_pylist() == ["a", "x", "y"]
 
 
 def test_upsert_reports_each_rows_action(spark, notes):

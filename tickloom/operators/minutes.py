@@ -164,7 +164,10 @@ def revise_volatility(stored: DataFrame, closes: DataFrame, touched: DataFrame)
 
 
 def side_by_side(tables: list[DataFrame]) -> DataFrame:
-    """The full outer join of minute tables with distinct column names, in a single shuffle."""
+    """The full outer join of minute tables with distinct column names, in a single shuffle.
+
+    If a table has several rows for a minute, each of its columns gives its greatest value.
+    """
     stacked = union_all(tables)
     values = [name for name in stacked.columns if name not in MINUTE_KEY]
     return stacked.groupBy(*MINUTE_KEY).agg(*(F.max(name).alias(name) for name in values))

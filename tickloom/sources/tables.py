@@ -137,9 +137,12 @@ class ParquetTable:
         return f"{self.path}/{self.partition_column}={name}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A range sort spreads a busy symbol or day over many tasks, and gives each file a narrow key range."""
         placed = self._declared(rows).withColumn(self.partition_column, self._partition)
-        return placed.orderBy(self.partition_column, *self._order).write.partitionBy(self.partition_column)
+        return self._arranged(placed).write.partitionBy(self.partition_column)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition into few sorted files. A rebalance splits a large one over several tasks."""
+        return rows.hint("rebalance", self.partition_column).sortWithinPartitions(self.partition_column, *self._order)
 
 
 class MinuteTable(ParquetTable):
@@ -253,6 +256,10 @@ class FeedTable(ParquetTable):
         found = buckets.select(candidates.withColumn("bucket_ms", time_bucket(receive_ms(received), width_ms)))
         return self._declared(found)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """A day of ticks fills many files. A range sort gives each a narrow span of symbols and time."""
+        return rows.orderBy(self.partition_column, *self._order)
+
     def _hourly_ids(self, rows: DataFrame) -> DataFrame:
         hour, ids = time_bucket(receive_ms(F.col("recv_unix")), HOUR_MS), F.col(self.feed.id_column)
         return rows.select("symbol", hour.alias("bucket_ms"), ids.alias("low"), ids.alias("high"))
