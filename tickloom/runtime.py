@@ -5,8 +5,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial, reduce
 from typing import TypeVar
 
@@ -14,6 +16,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.files import remove_own
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -22,7 +26,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Without this, a long-running stream keeps the checkpoints of every finished batch.
+    # Lets Spark remove the checkpoint behind a result once the result is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch needs more than the default 100 generated classes, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -33,6 +37,7 @@ SESSION_SETTINGS = {
 }
 
 _folder_lock = threading.Lock()
+_temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_snapshots", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,7 +71,33 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 def snapshot(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    if (temporary := _temporary.get()) is not None:
+        temporary.append(frozen)
+    return frozen
+
+
+@contextmanager
+def temporary_snapshots() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the files of the snapshots taken inside the block when it ends.
+
+    The block is given a function that exempts a snapshot, which then belongs to the enclosing block, if any.
+    """
+    enclosing, taken = _temporary.get(), []
+
+    def keep(frozen: DataFrame) -> DataFrame:
+        taken.remove(frozen)
+        if enclosing is not None:
+            enclosing.append(frozen)
+        return frozen
+
+    token = _temporary.set(taken)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        for frozen in taken:
+            remove_own(frozen.sparkSession, frozen._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -92,7 +123,7 @@ def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     All jobs end before the first failure is raised; a rerun therefore never meets a live writer.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
 
 

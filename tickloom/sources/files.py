@@ -39,8 +39,13 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    content = json.dumps(document, indent=2).encode() + b"\n"
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made under a name of its own."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     output = file_system.create(location, True)
     try:
@@ -49,6 +54,10 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         output.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2).encode() + b"\n")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     file_system, location = _locate(spark, path)
     content = file_system.open(location)
