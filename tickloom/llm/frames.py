@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.keyed import all_set
 from tickloom.runtime import broadcast_if_small, snapshot
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -73,8 +74,8 @@ def settle(rows: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Column) -> DataFrame:
     """Left-join a narrow table with one row per key, although single keys may hold most of the rows.
 
-    The most frequent keys are answered by a broadcast of bounded size, and their rows pass through the shuffle
-    scattered by ``spread``. Both inputs are read twice, so they should be cheap to compute.
+    The most frequent keys are answered by a broadcast of bounded size. Their rows, and those with a null key, pass
+    through the shuffle scattered by ``spread``. Both inputs are read twice, so they should be cheap to compute.
     """
     key = list(key)
     table = table.select(*key, F.struct(*(name for name in table.columns if name not in key)).alias("_found"))
@@ -82,7 +83,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Column
     hot_keys = frequent.orderBy(F.desc("_rows"), *key).limit(MAX_HOT_KEYS).select(*key)
     answers = table.join(F.broadcast(hot_keys), key, "left_semi").withColumnRenamed("_found", "_answer")
     marked = rows.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), key, "left")
-    salted = marked.withColumn("_salt", F.when(F.col("_hot"), F.xxhash64(spread)).otherwise(0))
+    scattered = F.col("_hot") | ~all_set(key)
+    salted = marked.withColumn("_salt", F.when(scattered, F.xxhash64(spread)).otherwise(0))
     # A constant salt would be folded into a filter and drop out of the shuffle key.
     unsalted = table.withColumn("_salt", F.shiftrightunsigned(F.hash(*key).bitwiseAND(1), 1).cast("long"))
     joined = salted.join(unsalted, [*key, "_salt"], "left").join(F.broadcast(answers), key, "left")
