@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: only documents are labelled, yet the model points at sentences.
 
-A sentence is toxic with probability ``sigmoid(bias + the weights of its cues)``. Cues are words and their character
-n-grams, so that the model also knows new forms of a word. A document is toxic if any sentence is, or, with a small
-``leak`` probability, for no visible reason::
+A sentence's probability of being toxic rises along a logistic curve with the summed weights of its cues, from exactly 0
+without any, so that length alone condemns no text. Cues are words and their character n-grams, so the model also knows
+new forms of a word. A document is toxic if any sentence is, or, with a small ``leak``, for no visible reason::
 
     P(toxic) = 1 - (1 - leak) * product over sentences of (1 - P(sentence))
 """
@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import id_and_text, settle, text_of
+from tickloom.llm.frames import settle, text_of
 from tickloom.llm.ragged import find_sorted, from_binary, offsets_of, owners, ranges, row_sums, runs, to_list
 from tickloom.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, supply_package
+from tickloom.llm.tokenizing import valid_texts
 from tickloom.llm.words import NOT_ALPHANUMERIC, code_points_before, hash_words, is_among, split_words
 from tickloom.runtime import broadcast_if_small, temporary_snapshots
 from tickloom.sources.files import read_json, write_json
@@ -27,6 +28,9 @@ from tickloom.sources.files import read_json, write_json
 SENTENCE_ENDS = b".!?\n"
 GRAM_BYTES = (4, 5, 6)
 THRESHOLD = 0.5
+# Punctuation beyond ASCII, which would otherwise cling to words.
+_MARKS = "¡«»¿–—‘’‚“”„…"
+_EVEN_ODDS_WEIGHT, _PRIOR_LEAK_LOGIT = 4.0, -5.0
 # In the counts of features, this one stands for every word.
 _ANY_WORD = 0
 
@@ -45,8 +49,8 @@ class Training:
     max_cues: int = 8192
     min_lift: float = 3.0
     min_evidence: float = 4.0
-    sparsity: float = 0.1
-    steps: int = 300
+    penalty: float = 1.5
+    steps: int = 200
 
 
 class _Sentences(NamedTuple):
@@ -61,11 +65,10 @@ class _Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """At most ``Training.max_cues`` sorted features with positive weights, a sentence bias and a document leak."""
+    """At most ``Training.max_cues`` sorted features with positive weights, and the leak."""
 
     features: list[int]
     weights: list[float]
-    bias: float
     leak: float
 
     @classmethod
@@ -84,16 +87,16 @@ class ToxicityModel:
         """
         known = labels.where(F.col("toxic").cast("int").isin(0, 1)).select(F.col("doc_id").cast("long"), "toxic")
         known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        texts = id_and_text(docs, id_col, text_col)
+        texts = valid_texts(docs, id_col, text_col)
         known = known.join(texts.select("doc_id").distinct(), "doc_id")
         drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_documents)
         sample = texts.join(broadcast_if_small(drawn, training.max_documents), "doc_id")
         with temporary_snapshots():
             sample = settle(sample.groupBy("text").agg(F.max("toxic").alias("toxic")))
-            features = _choose_cues(sample, training)
+            features, evidence = _choose_cues(sample, training)
             bags = _collect_bags(sample, features, training.max_occurrences)
-        weights, bias, leak = _fit_noisy_or(bags, len(features), training)
-        return cls(features[weights > 0].tolist(), weights[weights > 0].tolist(), bias, leak)
+        weights, leak = _fit_noisy_or(bags, evidence, training)
+        return cls(features[weights > 0].tolist(), weights[weights > 0].tolist(), leak)
 
     def save(self, spark: SparkSession, path: str) -> None:
         write_json(spark, path, asdict(self))
@@ -110,7 +113,7 @@ class ToxicityModel:
         own, whatever its id.
         """
         schema = "doc_id long, score double, n_sentences long, offending array<struct<start long, end long, score double>>"
-        scored = map_chunks(id_and_text(docs, id_col, text_col), self._locate, schema)
+        scored = map_chunks(valid_texts(docs, id_col, text_col), self._locate, schema)
         predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
         return scored.select("doc_id", "score", predicted, "n_sentences", "offending")
 
@@ -123,13 +126,12 @@ class ToxicityModel:
             slices = chunks([pa.record_batch({"text": texts})], "text", CHUNK_BYTES)
             return pa.array(np.concatenate([np.empty(0), *(self._judge(chunk["text"])[2] for chunk in slices)]))
 
-        return docs.where(toxicity(text_of(docs[text_col])) < threshold)
+        return docs.where(toxicity(F.make_valid_utf8(text_of(docs[text_col]))) < threshold)
 
     def _judge(self, texts: pa.Array) -> tuple[_Sentences, np.ndarray, np.ndarray]:
         """The sentences, their scores and those of the texts."""
         sentences = _read_sentences(texts, np.array(self.features, np.int64))
-        logits = self.bias + np.bincount(sentences.cued, np.array(self.weights)[sentences.cues], len(sentences.starts))
-        hazards = np.logaddexp(0, logits)
+        hazards = _hazard(np.bincount(sentences.cued, np.array(self.weights)[sentences.cues], len(sentences.starts)))
         return sentences, -np.expm1(-hazards), 1 - (1 - self.leak) * np.exp(-row_sums(hazards, sentences.per_text))
 
     def _locate(self, chunk: pa.RecordBatch) -> Columns:
@@ -145,7 +147,7 @@ class ToxicityModel:
 
 def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's index and a feature: a negative hash of the word, or the bytes of an n-gram of ``<word>``."""
-    lowered = pc.utf8_lower(words.cast(pa.binary()).view(pa.string()))
+    lowered = pc.utf8_trim(pc.utf8_lower(words.cast(pa.string())), _MARKS)
     data, sizes = from_binary(pc.binary_join_element_wise("<", lowered, ">", ""))
     eight_bytes = np.ndarray(len(data), "<i8", np.pad(data, (0, 8)), strides=(1,))
     indices, features = [np.arange(len(words))], [hash_words(lowered) | np.iinfo(np.int64).min]
@@ -193,13 +195,13 @@ def _count_features(chunk: pa.RecordBatch) -> Columns:
     return counted
 
 
-def _choose_cues(sample: DataFrame, training: Training) -> np.ndarray:
-    """The features with the highest log-likelihood ratio against being independent of the label."""
+def _choose_cues(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features with most evidence, and that evidence: the log-likelihood ratio against independence of the label."""
     counts = map_chunks(sample, _count_features, "feature long, clean double, toxic double").groupBy("feature")
     counts = settle(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1"))
     totals = counts.where(F.col("feature") == _ANY_WORD).first()
     if not totals or not totals.clean:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
 
     def surprise(name: str) -> Column:
         expected = (F.col("clean") + F.col("toxic")) * (totals[name] / (totals.clean + totals.toxic))
@@ -208,7 +210,8 @@ def _choose_cues(sample: DataFrame, training: Training) -> np.ndarray:
     evidence = surprise("clean") + surprise("toxic")
     lifted = F.col("toxic") / totals.toxic >= training.min_lift * F.col("clean") / totals.clean
     best = counts.where(lifted & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "feature")
-    return np.sort(best.limit(training.max_cues).toArrow()["feature"].to_numpy())
+    chosen = best.limit(training.max_cues).withColumn("evidence", evidence).toArrow().sort_by("feature")
+    return chosen["feature"].to_numpy(), chosen["evidence"].to_numpy()
 
 
 def _as_bags(features: np.ndarray, chunk: pa.RecordBatch) -> Columns:
@@ -218,56 +221,55 @@ def _as_bags(features: np.ndarray, chunk: pa.RecordBatch) -> Columns:
     return {
         "lot": chunk["lot"],
         "toxic": chunk["toxic"],
-        "n_sentences": sentences.per_text,
         "sentences": to_list(sentences.cued - np.repeat(firsts[:-1], n_pairs), n_pairs),
         "cues": to_list(sentences.cues, n_pairs),
     }
 
 
 def _collect_bags(sample: DataFrame, features: np.ndarray, max_occurrences: int) -> pa.Table:
-    """Each sampled document as its number of sentences and its pairs of a sentence and a cue."""
-    schema = "lot long, toxic int, n_sentences long, sentences array<int>, cues array<int>"
+    """Each sampled document as its label and its pairs of a sentence and a cue."""
+    schema = "lot long, toxic int, sentences array<int>, cues array<int>"
     bags = settle(map_chunks(sample.withColumn("lot", F.xxhash64("text")), partial(_as_bags, features), schema))
     sizes = bags.select("lot", F.size("cues").alias("size")).toArrow().sort_by("lot")
     beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) > max_occurrences]
     return (bags.where(F.col("lot") < int(beyond[0])) if len(beyond) else bags).toArrow().sort_by("lot")
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, training: Training) -> tuple[np.ndarray, float, float]:
-    """Maximise the likelihood of the document labels by Adam; return the weights, the bias and the leak.
+def _hazard(weight: np.ndarray) -> np.ndarray:
+    """``-log(1 - P(sentence))`` for a sum of cue weights. Under noisy-or, hazards add up."""
+    return np.logaddexp(0, weight - _EVEN_ODDS_WEIGHT) - np.logaddexp(0, -_EVEN_ODDS_WEIGHT)
 
-    Weights are non-negative and L1-penalised, so a word that merely accompanies toxic ones is explained away. Unit
-    Gaussian priors on the logits of bias and leak say that text without cues is hardly ever toxic.
+
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
+    """Maximise the likelihood of the document labels by Adam; return the cues' weights and the leak.
+
+    Weights are non-negative under an elastic-net penalty that grows as evidence shrinks, so a word that merely
+    accompanies toxic ones is explained away. The leak's logit has a unit Gaussian prior.
     """
-    toxic, n_sentences = bags["toxic"].to_numpy() == 1, bags["n_sentences"].to_numpy()
+    toxic = bags["toxic"].to_numpy() == 1
     cue, sentence = (pc.list_flatten(bags[name]).to_numpy().astype(np.intp) for name in ("cues", "sentences"))
     bag = owners(pc.list_value_length(bags["cues"]).to_numpy())
     firsts, n_pairs = runs(bag, sentence)
     bag, sentence = bag[firsts], owners(n_pairs)
-    n_plain = n_sentences - np.bincount(bag, minlength=len(bags))
-    prior = np.array([-10.0, -5.0])
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        """Of the penalised negative log-likelihood. A hazard is ``-log(1 - probability)``, so hazards add up."""
-        bias, leak, weights = parameters[0], parameters[1], parameters[2:]
-        logits = bias + np.bincount(sentence, weights[cue], len(firsts))
-        cued_hazards = np.bincount(bag, np.logaddexp(0, logits), len(bags))
-        hazards = np.logaddexp(0, leak) + n_plain * np.logaddexp(0, bias) + cued_hazards
+    penalty = training.penalty * (training.min_evidence / evidence) ** 3
+
+    def gradient(leak: float, weights: np.ndarray) -> np.ndarray:
+        sums = np.bincount(sentence, weights[cue], len(firsts))
+        hazards = np.logaddexp(0, leak) + np.bincount(bag, _hazard(sums), len(bags))
         by_hazard = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_logit = by_hazard[bag] * _sigmoid(logits)
-        by_offsets = [by_logit.sum() + (by_hazard * n_plain).sum() * _sigmoid(bias), by_hazard.sum() * _sigmoid(leak)]
-        by_weights = np.bincount(cue, by_logit[sentence], n_cues) + training.sparsity
-        return np.concatenate([by_offsets + parameters[:2] - prior, by_weights])
+        by_sum = by_hazard[bag] * _sigmoid(sums - _EVEN_ODDS_WEIGHT)
+        by_leak = by_hazard.sum() * _sigmoid(leak) + leak - _PRIOR_LEAK_LOGIT
+        return np.append(by_leak, np.bincount(cue, by_sum[sentence], len(weights)) + penalty * (1 + weights))
 
-    parameters = np.concatenate([prior, np.full(n_cues, 0.5)])
+    parameters = np.append(_PRIOR_LEAK_LOGIT, np.full(len(evidence), 0.5))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, training.steps + 1):
-        slope = gradient(parameters)
+        slope = gradient(parameters[0], parameters[1:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         rate = 0.2 * (1 - (step - 1) / training.steps)
-        parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
-        np.maximum(parameters[2:], 0, out=parameters[2:])
-    return parameters[2:], float(parameters[0]), float(_sigmoid(parameters[1]))
+        parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-12)
+        np.maximum(parameters[1:], 0, out=parameters[1:])
+    return parameters[1:], float(_sigmoid(parameters[0]))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
