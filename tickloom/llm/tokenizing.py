@@ -1,6 +1,7 @@
 """Turn documents into token ids with a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
@@ -22,7 +23,7 @@ from tickloom.llm.words import split_words
 TOKEN_TYPE = "<u4"
 # Each Python worker remembers the ids of about this many bytes of words and ids.
 CACHE_BYTES = 64 * 1024**2
-_CHUNK_BYTES = 4 * 1024**2
+_CHUNK_BYTES = 8 * 1024**2
 _TEXTS_PER_CALL = 256
 _PROBE = " It's  4\tWords,\r\n\nthen\x0b\x0c(more) . "
 
@@ -53,17 +54,33 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _added(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _detached_signs(self) -> bytes:
+        """The signs that the tokenizer parts from any letter before them, so that "word," is no new word."""
+        if not (splitter := self._tokenizer.pre_tokenizer):
+            return b""
+
+        def pieces(*texts: str) -> list[str]:
+            return [piece for text in texts for piece, _ in splitter.pre_tokenize_str(text)]
+
+        signs = sorted(set(string.punctuation) - set("".join(self._added)))
+        parted = (sign for sign in signs if all(pieces(a + sign) == pieces(a, sign) for a in string.ascii_letters))
+        return "".join(parted).encode()
+
     @cached_property
     def _word_by_word(self) -> bool:
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         whole, by_word = (self._encode_each(pa.array(texts))[0] for texts in ([_PROBE], _PROBE.split()))
-        return np.array_equal(whole, by_word) and all(content.split() == [content] for content in added)
+        return np.array_equal(whole, by_word) and all(content.split() == [content] for content in self._added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and how many each has."""
         if not self._word_by_word:
             return self._encode_each(texts)
-        words = split_words(texts)
+        words = split_words(texts, detached=self._detached_signs)
         ids, per_word = from_binary(self._ids_of(words.distinct).take(words.codes), TOKEN_TYPE)
         return ids, row_sums(per_word, words.per_text)
 

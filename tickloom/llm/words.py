@@ -28,13 +28,19 @@ def is_among(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
-    """The runs between ASCII separators. ``starts`` and ``ends`` count bytes from the start of the first text."""
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, detached: bytes = b"") -> Words:
+    """The runs between ASCII separators. A ``detached`` sign also begins a new word where it follows an ASCII letter.
+
+    ``starts`` and ``ends`` count bytes from the start of the first text.
+    """
     data, sizes = from_binary(texts)
     bounds = offsets_of(sizes)
     inside = np.pad(~is_among(data, separators), 1)
     continued = inside[:-1] & inside[1:]
     continued[bounds] = False
+    if detached:
+        signs = np.flatnonzero(is_among(data, detached))
+        continued[signs[is_among(data[signs - 1], string.ascii_letters.encode())]] = False
     starts, ends = np.flatnonzero(inside[1:] ^ continued), np.flatnonzero(inside[:-1] ^ continued)
     coded = to_binary(data[inside[1:-1]], ends - starts).dictionary_encode()
     return Words(np.diff(np.searchsorted(starts, bounds)), starts, ends, coded.indices.to_numpy(), coded.dictionary)
