@@ -6,7 +6,7 @@ is a list of arrays of 64-bit words: ``encode`` makes the list, and the construc
 
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,6 @@ from pyarrow import fs
 
 from tickloom.llm.ragged import offsets_of, runs
 
-# Entry ``8 * byte + k`` is the place of the byte's set bit number k.
-_SELECT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
-
 
 class PackedInts:
     """Integers in as few bits each as their range needs."""
@@ -41,28 +38,32 @@ class PackedInts:
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
         place = index * self._width
-        return (self._at_byte[place >> 3] >> (place & 7) & ((1 << self._width) - 1)) + self._least
+        values = self._at_byte[place >> 3]
+        values >>= place & 7
+        values &= (1 << self._width) - 1
+        return values + self._least if self._least else values
+
+
+@cache
+def _select_table() -> np.ndarray:
+    """Entry ``16 * bits + k`` is the place of set bit number k among 16 bits."""
+    unset = np.unpackbits(~np.arange(2**16, dtype="<u2").view(np.uint8), bitorder="little").reshape(-1, 16)
+    return np.argsort(unset, axis=1, kind="stable").astype(np.uint8).ravel()
 
 
 class _SetBits:
     """Finds the set bits of a bit vector by their number."""
 
     def __init__(self, words: np.ndarray):
-        self._words = words
-        self._before = offsets_of(np.bitwise_count(words))
+        self._bits = words.view("<u2")
+        self._before = offsets_of(np.bitwise_count(self._bits))
 
     def __getitem__(self, number: np.ndarray) -> np.ndarray:
-        index = np.searchsorted(self._before, number, "right") - 1
-        word, rest = self._words[index], (number - self._before[index]).astype(np.uint8)
-        skipped = np.zeros(len(number), np.uint8)
-        for half in (np.uint32, np.uint16, np.uint8):
-            in_lower_half = np.bitwise_count(word.astype(half))
-            beyond = (rest >= in_lower_half).view(np.uint8)
-            step = beyond * np.uint8(np.iinfo(half).bits)
-            rest -= beyond * in_lower_half
-            skipped += step
-            word = (word >> step).astype(half)
-        return index * 64 + skipped + _SELECT_IN_BYTE[word.astype(np.intp) * 8 + rest]
+        # Neighbouring numbers need only their stretch of the directory searched.
+        first, last = np.searchsorted(self._before, [number.min(initial=2**62), number.max(initial=0)], "right")
+        index = np.searchsorted(self._before[first:last], number, "right") + (first - 1)
+        entry = (self._bits.take(index).astype(np.intp) << 4) + number - self._before.take(index)
+        return (index << 4) + _select_table().take(entry)
 
 
 class EliasFano:
@@ -99,20 +100,18 @@ class EliasFano:
         """The index of the first value that is at least the target, and whether it equals the target."""
         bucket = np.minimum(targets, self._last) >> self._low_bits
         low = targets - (bucket << self._low_bits)
-        begin, end = self._zeros[bucket] - bucket, self._zeros[bucket + 1] - bucket - 1
-        equal = np.zeros(len(targets), bool)
-        searching = np.flatnonzero(begin < end)
-        first, last, wanted = begin[searching], end[searching], low[searching]
-        while len(searching):
-            middle = (first + last) >> 1
-            found = self._low[middle]
-            equal[searching[found == wanted]] = True
-            below = found < wanted
-            first, last = np.where(below, middle + 1, first), np.where(below, last, middle)
-            begin[searching] = first
-            still = np.flatnonzero(first < last)
-            searching, first, last, wanted = searching[still], first[still], last[still], wanted[still]
-        return begin, equal
+        firsts, repeats = runs(bucket)
+        begin, end = (np.repeat(self._zeros[zero] - zero, repeats) for zero in (bucket[firsts], bucket[firsts] + 1))
+        # A binary search in all buckets at once. With the fullest first, those that need a given stride are a slice.
+        n_strides = np.frexp(end - begin)[1].astype(np.uint8)
+        order = np.argsort(~n_strides, kind="stable")
+        below, last, wanted = begin[order] - 1, end[order] - 1, low[order]
+        needing = np.cumsum(np.bincount(n_strides)[::-1])[:-1]
+        for power, count in zip(range(len(needing) - 1, -1, -1), needing):
+            probe = np.minimum(below[:count] + (1 << power), last[:count])
+            below[:count] += (probe - below[:count]) * (self._low[probe] < wanted[:count])
+        begin[order] = below + 1
+        return begin, (begin < end) & (self._low[begin] == low)
 
 
 class TrieLevel:
@@ -134,13 +133,18 @@ class TrieLevel:
         return [*EliasFano.encode(pointers), *EliasFano.encode(offsets_of(gaps))]
 
     def children(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The node under each parent that has the label, or -1. Sorted arguments share work and memory pages."""
+        """The node under each parent that has the label; -1 for none, as under the parent -1.
+
+        Sorted arguments share work and memory pages.
+        """
         asked, repeats = runs(parents, labels)
-        parents, labels = parents[asked], labels[asked]
+        nodes, alive = np.full(len(asked), -1), parents[asked] >= 0
+        parents, labels = parents[asked[alive]], labels[asked[alive]]
         firsts, siblings = runs(parents)
         begin, end = self._pointers[parents[firsts]], self._pointers[parents[firsts] + 1]
         index, equal = self._labels.successor(np.repeat(self._labels[begin], siblings) + labels + 1)
-        return np.repeat(np.where(equal & (index <= np.repeat(end, siblings)), index - 1, -1), repeats)
+        nodes[alive] = np.where(equal & (index <= np.repeat(end, siblings)), index - 1, -1)
+        return np.repeat(nodes, repeats)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -4,26 +4,38 @@ Each order is smoothed with the next lower one as a Dirichlet prior::
 
     P(w | h) = (c(h w) + a(h) * P(w | h')) / (c(h) + a(h)) = backoff(h) * (c(h w) / a(h) + P(w | h'))
 
-An n-gram belongs to the shard of its last two tokens, so even the commonest word is spread over all shards. The one
-factor of a trigram's probability that lies elsewhere, the backoff weight of its context, is stored with the preceding
-token's bigram and charged there. Training therefore takes one shuffle, and scoring one lookup per token. The model is
-never gathered or broadcast: n-grams travel to the tasks that have mapped their shard.
+An n-gram belongs to the shard of its last two tokens, so even the commonest word is spread over all shards. So are the
+commonest pairs, whose counts are taken beforehand. The one factor of a trigram's probability that lies elsewhere, the
+backoff weight of its context, is stored with the preceding token's bigram and charged there. Training therefore takes
+one shuffle of the n-grams, and scoring one lookup per token. The model is never gathered or broadcast: n-grams travel
+to the tasks that have mapped their shard.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.elias_fano import PackedInts, TrieLevel, map_parts, write_parts
 from tickloom.llm.frames import settle
-from tickloom.llm.ragged import from_varints, mix, offsets_of, row_sums, runs, to_varints
+from tickloom.llm.ragged import (
+    factorize,
+    from_varints,
+    mix,
+    offsets_of,
+    owners,
+    rough_order,
+    row_sums,
+    runs,
+    to_varints,
+)
 from tickloom.llm.tasks import Columns, chunks, map_batches, map_chunks, map_group_batches, map_groups
 from tickloom.llm.vocabulary import Frequencies, Vocabulary
 from tickloom.runtime import new_run_folder, temporary_snapshots
@@ -32,6 +44,11 @@ from tickloom.sources.files import make_folder, read_json, write_json
 TOKENS_PER_SHARD = 750_000
 # A block is about half a million tokens of whole documents. It sends one message to each shard.
 _BLOCK_BYTES = 1024**2
+# This many paths are searched at a time, so that their working arrays stay in the processor's cache.
+_SEARCH_PATHS = 32_768
+_UNMERGED_RECORDS = 1_500_000
+# Pairs of these many tokens are counted in advance. Any other pair has at most one such share of the corpus.
+_COMMON_TOKENS = 1024
 
 
 @dataclass(frozen=True)
@@ -60,45 +77,52 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class _Shards:
-    """All that a task needs to route n-grams, and to build or search a shard."""
+    """All that a task needs to route n-grams, and to build or search a shard.
+
+    A trie's levels are a token's predecessor, the token, and the one before both.
+    """
 
     folder: str
     count: int
     frequencies: Frequencies
     smoothing: Smoothing
+    hot_pairs: list[list[int]]
 
     def path(self, shard: int) -> str:
         return f"{self.folder}/tries/{shard:08d}.trie"
 
-    def trigrams(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's shard, and its path in the trie as rows: previous token, token, and the one before both.
-
-        The end token also stands before a text's start.
-        """
-        paths = np.stack([np.roll(ids, 1), ids, np.roll(ids, 2)])
-        paths[2, offsets_of(sizes)[:-1]] = self.frequencies.end_id
-        shards = (mix(paths[0], paths[1]) >> 32) * self.count >> 32
-        return shards.astype(np.min_scalar_type(self.count)), paths
-
-    def build(self, shard: int, paths: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+    @cached_property
+    def _hot_counts(self) -> np.ndarray:
+        """By ``_pair_cell``, the count of each pair that is spread over the shards, and 0 for all others."""
+        previous, tokens, counts = np.array(self.hot_pairs, np.int64).reshape(-1, 3).T
+        table = np.zeros((_COMMON_TOKENS + 1) ** 2, np.int64)
+        table[_pair_cell(previous, tokens)] = counts
+        return table
+
+    def trigrams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of some whole texts: its shard, and the three tokens that end with it."""
+        # Rolled round, the last text's end also stands before the first one's start.
+        trigrams = sliding_window_view(ids.take(np.arange(-2, len(ids)), mode="wrap"), 3)
+        earlier, previous, tokens = trigrams.T
+        lots, hot = mix(previous << 32 ^ tokens), np.flatnonzero(self._hot_counts[_pair_cell(previous, tokens)])
+        lots[hot] = mix(lots[hot], earlier[hot])
+        return ((lots >> 32) * self.count >> 32).astype(np.min_scalar_type(self.count)), trigrams
+
+    def build(self, shard: int, trigrams: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
         """Write the trie of the counted trigrams; return its numbers of n-grams and of bytes."""
-        frequencies, smoothing = self.frequencies, self.smoothing
-        width, total = frequencies.unknown_id + 1, max(frequencies.total, 1)
-        contexts, node = np.unique(paths[0], return_inverse=True)
-        bigrams, node = np.unique(node * width + paths[1], return_inverse=True)
+        frequencies, smoothing, width = self.frequencies, self.smoothing, self.frequencies.unknown_id + 1
+        earlier, previous, tokens = np.ascontiguousarray(trigrams.T)
+        inside = previous != frequencies.end_id
+        contexts, node = factorize(previous)
+        bigrams, node = factorize(node * width + tokens)
         bigram_counts = np.bincount(node, counts)
-        inside = paths[0] != frequencies.end_id
-        trigrams, node = np.unique((node * width + paths[2])[inside], return_inverse=True)
+        trigrams, node = factorize((node * width + earlier)[inside])
         trigram_counts = np.bincount(node, counts[inside])
 
-        context, tokens = np.divmod(bigrams, width)
-        context_counts, token_counts = frequencies.of(contexts)[context], frequencies.of(tokens)
-        weight = smoothing.prior_weight(context_counts)
-        likelihood = (bigram_counts + weight * smoothing.unigram(frequencies, token_counts)) / (context_counts + weight)
-        weight = smoothing.prior_weight(context_counts / total * token_counts)
-        backoff = np.where(tokens == frequencies.end_id, 1.0, weight / (bigram_counts + weight))
-        bigram, earlier = np.divmod(trigrams, width)
-        weight = smoothing.prior_weight(frequencies.of(earlier) / total * context_counts[bigram])
+        (context, tokens), (bigram, earlier) = np.divmod(bigrams, width), np.divmod(trigrams, width)
+        likelihood, backoff = self._smoothed_bigrams(contexts[context], tokens, bigram_counts)
+        context_shares = frequencies.of(contexts) / max(frequencies.total, 1)
+        weight = smoothing.prior_weight(frequencies.of(earlier) * context_shares[context[bigram]])
         parts = [
             *TrieLevel.encode(np.zeros_like(contexts), contexts, 1),
             *TrieLevel.encode(context, tokens, len(contexts)),
@@ -108,31 +132,39 @@ class _Shards:
             parts += PackedInts.encode(smoothing.quantise(values))
         return len(bigrams) + len(trigrams), write_parts(self.path(shard), parts)
 
-    def search(self, shard: int, paths: np.ndarray) -> np.ndarray:
-        """What each path adds to its text's quantised log probability."""
-        frequencies, smoothing = self.frequencies, self.smoothing
+    def search(self, shard: int, trigrams: np.ndarray) -> np.ndarray:
+        """What each trigram adds to its text's quantised log probability."""
         parts = map_parts(self.path(shard))
-        contexts, bigrams, trigrams = (TrieLevel(parts) for _ in range(3))
+        first, second, third = (TrieLevel(parts) for _ in range(3))
         bigram_scores, backoffs, trigram_scores = (PackedInts(parts) for _ in range(3))
 
-        def descend(level: TrieLevel, depth: int, asked: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-            children = level.children(nodes, paths[depth][asked])
-            return asked[children >= 0], children[children >= 0]
-
-        asked = np.argsort(paths[0] << 32 | paths[1])
-        asked, nodes = descend(contexts, 0, asked, np.zeros_like(asked))
-        with_bigram, bigram = descend(bigrams, 1, asked, nodes)
-        with_trigram, trigram = descend(trigrams, 2, with_bigram, bigram)
+        def search_some(earlier: np.ndarray, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+            pairs, repeats = runs(previous, tokens)
+            previous, tokens = previous[pairs], tokens[pairs]
+            bigram = second.children(first.children(np.zeros_like(previous), previous), tokens)
+            unseen = np.flatnonzero(bigram < 0)
+            likelihood, backoff = (values[np.maximum(bigram, 0)] for values in (bigram_scores, backoffs))
+            smoothed = self._smoothed_bigrams(previous[unseen], tokens[unseen], 0)
+            likelihood[unseen], backoff[unseen] = map(self.smoothing.quantise, smoothed)
+            pair = owners(repeats)
+            trigram = third.children(bigram[pair], earlier)
+            return np.where(trigram < 0, likelihood[pair], trigram_scores[np.maximum(trigram, 0)]) + backoff[pair]
+
+        order = rough_order(trigrams[:, 1] * (self.frequencies.unknown_id + 1) + trigrams[:, 2] & 2**63 - 1)
+        scores = np.empty_like(order)
+        for some in np.split(order, range(_SEARCH_PATHS, len(order), _SEARCH_PATHS)):
+            scores[some] = search_some(*np.ascontiguousarray(trigrams.take(some, axis=0).T))
+        return scores
 
-        scores, unseen = np.empty(paths.shape[1], np.int64), np.ones(paths.shape[1], bool)
-        scores[with_bigram], unseen[with_bigram] = bigram_scores[bigram], False
-        scores[with_trigram] = trigram_scores[trigram]
-        scores[with_bigram] += backoffs[bigram]
-        context_counts, token_counts = frequencies.of(paths[:2, unseen])
+    def _smoothed_bigrams(self, previous: np.ndarray, tokens: np.ndarray, counts: np.ndarray | int) -> tuple:
+        """Each token's probability after its predecessor, and the backoff weight of the two as a context."""
+        frequencies, smoothing = self.frequencies, self.smoothing
+        counts = np.maximum(counts, self._hot_counts[_pair_cell(previous, tokens)])
+        context_counts, token_counts = frequencies.of(previous), frequencies.of(tokens)
         weight = smoothing.prior_weight(context_counts)
-        unigram = smoothing.unigram(frequencies, token_counts)
-        scores[unseen] = smoothing.quantise(weight * unigram / (context_counts + weight))
-        return scores
+        likelihood = (counts + weight * smoothing.unigram(frequencies, token_counts)) / (context_counts + weight)
+        weight = smoothing.prior_weight(context_counts / max(frequencies.total, 1) * token_counts)
+        return likelihood, np.where(tokens == frequencies.end_id, 1.0, weight / (counts + weight))
 
 
 @dataclass(frozen=True)
@@ -143,6 +175,7 @@ class TrigramModel:
     n_shards: int
     vocabulary: Vocabulary
     smoothing: Smoothing
+    hot_pairs: list[list[int]]
 
     @classmethod
     def train(
@@ -160,7 +193,8 @@ class TrigramModel:
         """
         spark = encoded.sparkSession
         n_shards = max(math.ceil(vocabulary.frequencies.total / tokens_per_shard), 1)
-        model = cls(folder or new_run_folder(spark, "trigrams"), n_shards, vocabulary, smoothing)
+        hot_pairs = _hot_pairs(encoded, tokens_per_shard // 16)
+        model = cls(folder or new_run_folder(spark, "trigrams"), n_shards, vocabulary, smoothing, hot_pairs)
         vocabulary.tokens.write.parquet(f"{model.folder}/vocabulary")
         make_folder(spark, f"{model.folder}/tries")
         shards = model._broadcast(spark)
@@ -173,14 +207,15 @@ class TrigramModel:
         )
         with temporary_snapshots():
             sizes = settle(built).agg(*(F.sum(name).alias(name) for name in built.columns)).first().asDict()
-        write_json(spark, f"{model.folder}/model.json", {"n_shards": n_shards, "smoothing": asdict(smoothing), **sizes})
+        saved = {"n_shards": n_shards, **sizes, "smoothing": asdict(smoothing), "hot_pairs": hot_pairs}
+        write_json(spark, f"{model.folder}/model.json", saved)
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TrigramModel":
         saved = read_json(spark, f"{folder}/model.json")
         vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"))
-        return cls(folder, saved["n_shards"], vocabulary, Smoothing(**saved["smoothing"]))
+        return cls(folder, saved["n_shards"], vocabulary, Smoothing(**saved["smoothing"]), saved["hot_pairs"])
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Return ``doc_id, n_tokens, n_known, base_score, score, perplexity`` for texts that the vocabulary encoded.
@@ -202,37 +237,65 @@ class TrigramModel:
         return scored.withColumns({"score": score, "perplexity": perplexity}).drop("row", "steps")
 
     def _broadcast(self, spark: SparkSession) -> Broadcast:
-        shards = _Shards(self.folder, self.n_shards, self.vocabulary.frequencies, self.smoothing)
+        shards = _Shards(self.folder, self.n_shards, self.vocabulary.frequencies, self.smoothing, self.hot_pairs)
         return spark.sparkContext.broadcast(shards)
 
 
-def _combined(order: np.ndarray, paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One index for each run of equal paths in the given order, and the run's total count."""
-    firsts, _ = runs(*paths.take(order, axis=1))
-    return order[firsts], np.add.reduceat(counts[order], firsts)
+def _pair_cell(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A number for each pair of common tokens. All other tokens share the last row and column."""
+    return np.minimum(previous, _COMMON_TOKENS) * (_COMMON_TOKENS + 1) + np.minimum(tokens, _COMMON_TOKENS)
+
+
+def _hot_pairs(encoded: DataFrame, min_count: int) -> list[list[int]]:
+    """``[previous, token, count]`` for the pairs of common tokens that occur more often than ``min_count``."""
+    side = _COMMON_TOKENS + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        cells = np.zeros(side * side, np.int64)
+        for block in chunks(batches, "ids", _BLOCK_BYTES):
+            ids, _ = from_varints(block["ids"])
+            np.add.at(cells, _pair_cell(np.roll(ids, 1), ids), 1)
+        table = cells.reshape(side, side)[:-1, :-1]
+        used = np.flatnonzero(table.any(axis=1))
+        yield {"previous": used, "counts": to_varints(table[used].ravel(), np.full(len(used), _COMMON_TOKENS))}
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Columns:
+        counts = np.zeros(_COMMON_TOKENS, np.int64)
+        for chunk in chunks(batches, "counts", _BLOCK_BYTES):
+            counts += from_varints(chunk["counts"])[0].reshape(len(chunk), -1).sum(axis=0)
+        hot = np.flatnonzero(counts > min_count)
+        return {"previous": np.full(len(hot), chunk["previous"][0].as_py()), "token": hot, "count": counts[hot]}
+
+    partial_counts = map_batches(encoded.select("ids"), count, "previous long, counts binary")
+    hot = map_group_batches(partial_counts, ["previous"], total, "previous long, token long, count long")
+    return sorted(map(list, hot.collect()))
 
 
 def _count_block(shards: Broadcast, block: pa.RecordBatch) -> Columns:
-    shard, paths = shards.value.trigrams(*from_varints(block["ids"]))
-    order = np.argsort(shard.astype(np.uint64) << 32 | mix(*paths) >> 32)
-    kept, counts = _combined(order, paths, np.ones(len(order), np.int64))
-    firsts, sizes = runs(shard[kept])
-    records = np.column_stack([*paths.take(kept, axis=1), counts])
-    return {"shard": shard[kept[firsts]], "ngrams": to_varints(records.ravel(), 4 * sizes)}
+    """For each shard, the block's distinct trigrams that lie there, each followed by its count."""
+    shard, trigrams = shards.value.trigrams(from_varints(block["ids"])[0])
+    earlier, previous, tokens = trigrams.T
+    order = rough_order(shard.astype(np.uint64) << 32 | mix(earlier << 42 ^ previous << 21 ^ tokens) >> 32)
+    columns = [column[order] for column in (shard, earlier, previous, tokens)]
+    distinct, counts = runs(*columns)
+    shard, *ids = (column[distinct] for column in columns)
+    firsts, sizes = runs(shard)
+    return {"shard": shard[firsts], "ngrams": to_varints(np.column_stack([*ids, counts]).ravel(), 4 * sizes)}
 
 
 def _build_shard(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Columns:
     """Equal trigrams are merged whenever the records have doubled, so memory follows the distinct ones."""
-    records, limit = [], 2 * TOKENS_PER_SHARD
+    records, limit = [], _UNMERGED_RECORDS
     for chunk in chunks(batches, "ngrams", _BLOCK_BYTES):
-        shard = chunk["shard"][0].as_py()
-        records.append(from_varints(chunk["ngrams"])[0].reshape(-1, 4).T)
-        if sum(part.shape[1] for part in records) > limit:
-            merged = np.hstack(records)
-            kept, counts = _combined(np.argsort(mix(*merged[:3])), merged[:3], merged[3])
-            records, limit = [np.vstack([merged[:3, kept], counts])], max(limit, 2 * len(kept))
-    records = np.hstack(records)
-    n_ngrams, n_bytes = shards.value.build(shard, records[:3], records[3])
+        records.append(from_varints(chunk["ngrams"])[0].reshape(-1, 4))
+        if sum(map(len, records)) > limit:
+            merged = np.concatenate(records)
+            merged = merged[rough_order(mix(*merged.T[:3]))]
+            distinct, _ = runs(*merged.T[:3])
+            merged[distinct, 3] = np.add.reduceat(merged[:, 3], distinct)
+            records, limit = [merged[distinct]], max(limit, 2 * len(distinct))
+    records = np.concatenate(records)
+    n_ngrams, n_bytes = shards.value.build(chunk["shard"][0].as_py(), records[:, :3], records[:, 3].astype(float))
     return {"n_ngrams": [n_ngrams], "n_bytes": [n_bytes]}
 
 
@@ -245,9 +308,9 @@ def _unzigzag(codes: np.ndarray) -> np.ndarray:
 
 
 def _ask(shards: Broadcast, block: pa.RecordBatch) -> Columns:
-    """For each shard: the block's paths that lie there, the steps between their row numbers, and each row's share."""
+    """For each shard: the trigrams that lie there, the steps between their row numbers, and each row's share."""
     ids, sizes = from_varints(block["ids"])
-    shard, paths = shards.value.trigrams(ids, sizes)
+    shard, trigrams = shards.value.trigrams(ids)
     order = np.argsort(shard, kind="stable")
     shard, rows = shard[order], np.repeat(block["row"].to_numpy(), sizes)[order]
     row_starts, row_sizes = runs(shard, rows)
@@ -255,12 +318,13 @@ def _ask(shards: Broadcast, block: pa.RecordBatch) -> Columns:
     firsts, n_rows = runs(shard)
     steps = np.diff(rows, prepend=0)
     steps[firsts] = rows[firsts]
+    records = np.column_stack([column[order] for column in trigrams.T])
     return {
         "shard": shard[firsts],
         "block": np.full(len(firsts), block["row"][0].as_py()),
         "rows": to_varints(_zigzag(steps), n_rows),
         "sizes": to_varints(row_sizes, n_rows),
-        "ngrams": to_varints(paths.take(order, axis=1).T.ravel(), 3 * row_sums(row_sizes, n_rows)),
+        "ngrams": to_varints(records.ravel(), 3 * row_sums(row_sizes, n_rows)),
     }
 
 
@@ -268,9 +332,9 @@ def _answer(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
     for chunk in chunks(batches, "ngrams", _BLOCK_BYTES):
         for start, size in zip(*runs(chunk["shard"].to_numpy())):
             asked = chunk.slice(start, size)
-            paths = np.ascontiguousarray(from_varints(asked["ngrams"])[0].reshape(-1, 3).T)
+            trigrams = from_varints(asked["ngrams"])[0].reshape(-1, 3)
             row_sizes, n_rows = from_varints(asked["sizes"])
-            sums = row_sums(shards.value.search(asked["shard"][0].as_py(), paths), row_sizes)
+            sums = row_sums(shards.value.search(asked["shard"][0].as_py(), trigrams), row_sizes)
             yield {"block": asked["block"], "rows": asked["rows"], "sums": to_varints(_zigzag(sums), n_rows)}
 
 

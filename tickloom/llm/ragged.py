@@ -42,6 +42,32 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of non-negative keys by as many of their high bits as fit into 64 beside an index.
+
+    Sorting such packed numbers is several times faster than ``argsort``.
+    """
+    index_bits = len(keys).bit_length()
+    packed = keys.view(np.uint64) >> max(int(keys.max(initial=0)).bit_length() + index_bits - 64, 0)
+    packed <<= index_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << index_bits) - 1
+    return packed.view(np.int64)
+
+
+def factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of non-negative keys, and each key's index among them."""
+    order = rough_order(keys)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return np.unique(keys, return_inverse=True)
+    starts, sizes = runs(ordered)
+    codes = np.empty_like(order)
+    codes[order] = owners(sizes)
+    return ordered[starts], codes
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value among the sorted keys; -1 where it is absent."""
     if not len(keys):
@@ -89,28 +115,31 @@ def to_list(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
 
 def to_varints(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A binary column of non-negative integers at seven bits a byte, so that small numbers shuffle cheaply."""
-    widths = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >= 1 << bits
+    greatest = int(values.max(initial=0))
+    values, widths = values.astype(np.min_scalar_type(greatest)), np.ones(len(values), np.uint8)
+    for bits in range(7, greatest.bit_length(), 7):
+        widths += (values >= 1 << bits).view(np.uint8)
     offsets = offsets_of(widths)
-    data = np.empty(offsets[-1], np.uint8)
-    place = offsets[1:] - 1
+    # With one spare byte in front, each number's end is the place of its last byte.
+    data, place = np.empty(offsets[-1] + 1, np.uint8), offsets[1:]
     data[place] = values.astype(np.uint8) & 127
     while len(longer := np.flatnonzero(values > 127)):
-        values, place = values[longer] >> 7, place[longer] - 1
+        values, place = values.take(longer) >> 7, place.take(longer) - 1
         data[place] = values.astype(np.uint8) | 128
-    return to_binary(data, np.diff(offsets[offsets_of(sizes)]))
+    return to_binary(data[1:], np.diff(offsets[offsets_of(sizes)]))
 
 
 def from_varints(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and row sizes that ``to_varints`` was given."""
     data, byte_sizes = from_binary(column)
     last = np.flatnonzero(data < 128)
-    values = data[last].astype(np.int64)
-    # Before the first byte, indexing wraps round to the very last one, which also ends a number.
-    longer, back = np.flatnonzero(data[last - 1] > 127), 1
+    # Most numbers have one or two bytes. Those are read at every byte, which is cheaper than picking them out first.
+    before = np.roll(data, 1)
+    continued = before > 127
+    values = ((before * continued & 127).astype(np.uint16) << 7 | data).take(last).astype(np.int64)
+    longer, back = np.flatnonzero((continued & np.roll(continued, 1)).take(last)), 2
     while len(longer):
         place = last[longer] - back
         values[longer] |= (data[place] & 127).astype(np.int64) << 7 * back
-        longer, back = longer[data[place - 1] > 127], back + 1
+        longer, back = longer[continued[place]], back + 1
     return values, np.diff(np.searchsorted(last, offsets_of(byte_sizes)))

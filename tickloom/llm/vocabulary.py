@@ -4,8 +4,7 @@ A text's tokens are its words, with A-Z in lower case, and then one end token. A
 """
 
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,13 @@ from tickloom.runtime import temporary_snapshots
 BROADCAST_TOKENS = 1_000_000
 # The end token is spelled as the empty word, which no text contains.
 _END = int(hash_words(pa.array([""]))[0])
-_COUNTING_BYTES = 8 * 1024**2
+_TABULATED_TOKENS = 2**17
+# The larger a chunk, the fewer of its words are distinct and need to be hashed, looked up or shuffled.
+_CHUNK_BYTES = 8 * 1024**2
 
 
-class Frequencies(NamedTuple):
+@dataclass(frozen=True)
+class Frequencies:
     """Token counts as a step function of the token's number.
 
     N tokens have fewer than sqrt(2N) different counts, so this is small enough to broadcast for any corpus. The last
@@ -43,13 +45,23 @@ class Frequencies(NamedTuple):
         """Also the number of distinct known tokens."""
         return int(self.first_ids[-1])
 
-    @property
+    @cached_property
     def total(self) -> int:
         return int(np.diff(self.first_ids) @ self.counts[:-1])
 
     def of(self, ids: np.ndarray) -> np.ndarray:
+        counts = self._tabulated.take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= len(self._tabulated))
+        counts[rare] = self._searched(ids[rare])
+        return counts
+
+    def _searched(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
 
+    @cached_property
+    def _tabulated(self) -> np.ndarray:
+        return self._searched(np.arange(_TABULATED_TOKENS))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -62,7 +74,7 @@ class Vocabulary:
     def count(cls, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> "Vocabulary":
         """Count all tokens of all rows. A null or empty text is one end token."""
         texts = id_and_text(docs, id_col, text_col).select("text")
-        partial_counts = map_chunks(texts, _count_tokens, "token long, count long", max_bytes=_COUNTING_BYTES)
+        partial_counts = map_chunks(texts, _count_tokens, "token long, count long", max_bytes=_CHUNK_BYTES)
         counts = partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
         return cls.of(numbered(counts, [F.desc("count"), "token"], "id"))
 
@@ -79,7 +91,8 @@ class Vocabulary:
         frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in frequent.columns])
         texts = id_and_text(docs, id_col, text_col)
         with temporary_snapshots() as keep:
-            drafts = map_chunks(texts, partial(_draft, frequent), "doc_id long, ids binary, rare array<long>")
+            schema = "doc_id long, ids binary, rare array<long>"
+            drafts = map_chunks(texts, partial(_draft, frequent), schema, max_bytes=_CHUNK_BYTES)
             drafts = settle(drafts.withColumn("row", F.monotonically_increasing_id()))
             rare = drafts.select("row", F.posexplode("rare").alias("nth", "token"))
             rare = rare.join(self.tokens.where(F.col("id") >= BROADCAST_TOKENS), "token", "left")
@@ -101,7 +114,9 @@ def _draft(frequent: Broadcast, chunk: pa.RecordBatch) -> Columns:
     words = split_words(pc.ascii_lower(chunk["text"]))
     tokens = np.append(hash_words(words.distinct), _END)
     codes, sizes = np.insert(words.codes, np.cumsum(words.per_text), len(tokens) - 1), words.per_text + 1
-    ids = np.append(known_ids + 1, 0)[find_sorted(known_tokens, tokens)][codes]
+    ids, order = np.empty_like(tokens), np.argsort(tokens)
+    ids[order] = np.append(known_ids, -1)[find_sorted(known_tokens, tokens[order])] + 1
+    ids = ids[codes]
     rare = to_list(tokens[codes[ids == 0]], row_sums(ids == 0, sizes))
     return {"doc_id": chunk["doc_id"], "ids": to_varints(ids, sizes), "rare": rare}
 
