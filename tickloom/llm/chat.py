@@ -48,7 +48,7 @@ class ChatTemplate:
         openers = {control[:1] for control in controls}
         headers = [self.begin, self.other_role[0], *(header for header, _ in self.roles.values())]
         if any(len(control) < 2 or ESCAPE in control or openers & set(control[1:]) for control in controls):
-            raise ValueError("Control strings need a first character that occurs nowhere else in them, and no backslash.")
+            raise ValueError("No control string may hold a backslash, or any one's first character later on.")
         if len(set(headers)) < len(headers) or any(a != b and b.startswith(a) for a in controls for b in controls):
             raise ValueError("Headers must differ, and no control string may begin with another.")
 
@@ -137,13 +137,15 @@ def join_parts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         return F.struct(text.alias("formatted"), F.concat(joined.loss_spans, spans).alias("loss_spans"))
 
     start = F.struct(F.lit(template.begin), F.array()).cast(f"struct<formatted string, loss_spans {_SPANS}>")
-    joined = split.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.aggregate(parts, start, append).alias("all"))
+    n_turns = F.sum("n_turns").alias("n_turns")
+    joined = split.groupBy("conv_id").agg(n_turns, F.aggregate(parts, start, append).alias("all"))
     return whole.drop("part").unionByName(joined.select("conv_id", "n_turns", "all.*"))
 
 
 def _part_runs(turns: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     keys = (turns["conv_id"], turns["part"])
-    return runs(*(column.to_numpy(zero_copy_only=False) for key in keys for column in (key.is_null(), key.fill_null(0))))
+    columns = (column for key in keys for column in (key.is_null(), key.fill_null(0)))
+    return runs(*(column.to_numpy(zero_copy_only=False) for column in columns))
 
 
 def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

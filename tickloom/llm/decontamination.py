@@ -112,7 +112,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, id_col: str,
         suspects = union_all(settle(scanned.join(F.broadcast(hashes), "hash", "left_semi")) for hashes in hash_sets)
 
         sources = known.select("window", "item_id")
-        verified = suspects.join(F.broadcast(sources) if (size or 0) <= MAX_BROADCAST_WINDOW_BYTES else sources, "window")
+        sources = F.broadcast(sources) if (size or 0) <= MAX_BROADCAST_WINDOW_BYTES else sources
+        verified = suspects.join(sources, "window")
         hits = verified.groupBy("doc_id", "row_key").agg(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             F.collect_set(F.struct("start", "width")).alias("windows"),

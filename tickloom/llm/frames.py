@@ -7,7 +7,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.keyed import all_set
 from tickloom.runtime import broadcast_if_small, snapshot
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -28,6 +27,11 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(docs[id_col].cast("long").alias("doc_id"), text_of(docs[text_col]).alias("text"))
 
 
+def valid_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id_and_text``, with U+FFFD in place of bytes that are not UTF-8."""
+    return id_and_text(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
+
+
 def row_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
     """A never-null hash that, beside the id, tells rows apart even where ids are null or repeated."""
     return F.xxhash64(doc_id, text).alias("row_key")
@@ -71,23 +75,25 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Column) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column, n_rows: str | None = None) -> DataFrame:
     """Left-join a narrow table with one row per key, although single keys may hold most of the rows.
 
     The most frequent keys are answered by a broadcast of bounded size. Their rows, and those with a null key, pass
-    through the shuffle scattered by ``spread``. Both inputs are read twice, so they should be cheap to compute.
+    through the shuffle scattered by ``spread``. The rows are counted first, unless the table's column ``n_rows`` tells
+    how many each key has. The table is read twice, so it should be a snapshot.
     """
-    key = list(key)
-    table = table.select(*key, F.struct(*(name for name in table.columns if name not in key)).alias("_found"))
-    frequent = rows.groupBy(*key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= MIN_HOT_ROWS)
-    hot_keys = frequent.orderBy(F.desc("_rows"), *key).limit(MAX_HOT_KEYS).select(*key)
-    answers = table.join(F.broadcast(hot_keys), key, "left_semi").withColumnRenamed("_found", "_answer")
-    marked = rows.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), key, "left")
-    scattered = F.col("_hot") | ~all_set(key)
-    salted = marked.withColumn("_salt", F.when(scattered, F.xxhash64(spread)).otherwise(0))
-    # A constant salt would be folded into a filter and drop out of the shuffle key.
-    unsalted = table.withColumn("_salt", F.shiftrightunsigned(F.hash(*key).bitwiseAND(1), 1).cast("long"))
-    joined = salted.join(unsalted, [*key, "_salt"], "left").join(F.broadcast(answers), key, "left")
+    found = table.select(key, F.struct(*(name for name in table.columns if name != key)).alias("_found"))
+    if n_rows:
+        weighed = found.withColumn("_rows", F.col("_found")[n_rows])
+    else:
+        weighed = rows.groupBy(key).agg(F.count("*").alias("_rows")).join(found, key, "left")
+    hot = weighed.where(F.col("_rows") >= MIN_HOT_ROWS).orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS)
+    answered = rows.join(F.broadcast(hot.withColumnRenamed("_found", "_answer")), key, "left")
+    scattered = F.col("_rows").isNotNull() | F.col(key).isNull()
+    salted = answered.withColumn("_salt", F.when(scattered, F.xxhash64(spread)).otherwise(0))
+    # This is 0 too, but a constant would be folded into a filter and drop out of the shuffle key.
+    unsalted = found.withColumn("_salt", F.shiftright(F.xxhash64(key).bitwiseAND(1), 1))
+    joined = salted.join(unsalted, [key, "_salt"], "left")
     return joined.withColumn("_found", F.coalesce("_answer", "_found")).select(*rows.columns, "_found.*")
 
 

@@ -52,14 +52,15 @@ def find_near_duplicates(
         signed = settle(signed.withColumn("node", F.monotonically_increasing_id()))
         seniority = [F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key", "node"]
         copies = signed.where("n_shingles > 0").groupBy("digest")
-        nodes = copies.agg(F.min(F.struct(*seniority, "n_shingles", "bands")).alias("first"))
-        nodes = settle(nodes.select("digest", "first.*"))
+        nodes = copies.agg(F.min(F.struct(*seniority, "n_shingles", "bands")).alias("first"), _count())
+        nodes = settle(nodes.select("digest", "n_rows", "first.*"))
 
         components = _link(texts, nodes, similarity, block_shingles)
         labelled = settle(_with_components(nodes.drop("bands"), components))
-        leaders = settle(labelled.groupBy("component").agg(F.min(F.struct(*seniority)).alias("leader")))
-        led = settle(lookup(labelled, leaders, ["component"], F.col("node")).select("digest", "leader"))
-        judged = lookup(signed.drop("bands"), led, ["digest"], F.col("node"))
+        leaders = settle(labelled.groupBy("component").agg(F.min(F.struct(*seniority)).alias("leader"), _count()))
+        led = _with_group(labelled.withColumnRenamed("n_rows", "n_copies"), leaders, "component")
+        led = settle(led.select("digest", "leader", F.col("n_copies").alias("n_rows")))
+        judged = _with_group(signed.drop("bands"), led, "digest")
         component_id = F.coalesce("leader.doc_id", "doc_id").alias("component_id")
         kept = (F.coalesce("leader.node", "node") == F.col("node")).alias("kept")
         return keep(settle(judged.select("doc_id", "n_shingles", component_id, kept, "row_key")))
@@ -86,8 +87,8 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_shin
     """``node, component`` for the nodes that are like some other."""
     weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
     banded = nodes.select("node", weight, F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-    members = settle(banded.join(buckets.where("size > 1").drop("size"), "bucket"))
+    buckets = settle(banded.groupBy("bucket").agg(F.min("node").alias("anchor"), _count()).where("n_rows > 1"))
+    members = settle(_with_group(banded, buckets, "bucket").where("anchor IS NOT NULL"))
     sets = _full_sets(texts, nodes.join(members.select("node").distinct(), "node"), similarity)
 
     def verified(seats: DataFrame) -> DataFrame:
@@ -104,6 +105,15 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_shin
     return connected_components(links.union(components))
 
 
+def _count() -> Column:
+    return F.count("*").alias("n_rows")
+
+
+def _with_group(nodes: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join to each node what is known about its group, which may hold a large share of all nodes."""
+    return lookup(nodes, groups, key, F.col("node"), "n_rows").drop("n_rows")
+
+
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -124,10 +134,10 @@ def _block(n_blocks: Column) -> Column:
 def _homes(members: DataFrame, block_shingles: int) -> DataFrame:
     """The first sitting: ``node, anchors, tile``. Nodes with the same first anchor share as few tiles as hold them."""
     homes = members.where("node != anchor").groupBy("node", "weight").agg(F.collect_set("anchor").alias("anchors"))
-    homes = homes.withColumn("home", F.array_min("anchors"))
-    loads = homes.groupBy("home").agg(F.sum(F.col("weight") * F.size("anchors")).alias("load"))
+    homes = settle(homes.withColumn("home", F.array_min("anchors")))
+    loads = settle(homes.groupBy("home").agg(F.sum(F.col("weight") * F.size("anchors")).alias("load"), _count()))
     tile = F.xxhash64("home", _block(shares(F.col("load"), block_shingles)))
-    return homes.join(loads, "home").select("node", "anchors", tile.alias("tile"))
+    return _with_group(homes, loads, "home").select("node", "anchors", tile.alias("tile"))
 
 
 def _remaining_seats(standing: DataFrame, block_shingles: int) -> DataFrame:
@@ -138,6 +148,7 @@ def _remaining_seats(standing: DataFrame, block_shingles: int) -> DataFrame:
         F.min(sat_in).alias("low"),
         F.max(sat_in).alias("high"),
         F.bit_xor(F.xxhash64("node")).alias("company"),
+        _count(),
     )
     buckets = parts.groupBy("bucket").agg(
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("unsettled"),
@@ -145,12 +156,14 @@ def _remaining_seats(standing: DataFrame, block_shingles: int) -> DataFrame:
         F.max(F.struct("weight", "component")).component.alias("largest"),
         shares(F.max("weight"), block_shingles).alias("n_inner"),
         shares(F.sum("weight") - F.max("weight"), block_shingles).alias("n_outer"),
+        F.sum("n_rows").alias("n_rows"),
     )
+    unsettled = _with_group(standing, settle(buckets.where("unsettled")), "bucket").where("unsettled")
     # The blocks of the largest component have negative numbers, and need not meet each other.
     inner, n_inner, n_outer = F.col("component") == F.col("largest"), F.col("n_inner"), F.col("n_outer")
     own = F.when(inner, -1 - _block(n_inner)).otherwise(_block(n_outer))
     others = F.array_remove(F.sequence(F.when(inner, 0).otherwise(-n_inner), n_outer - 1), own)
-    seated = standing.join(buckets.where("unsettled"), "bucket").withColumn("other", F.explode(others))
+    seated = unsettled.withColumn("other", F.explode(others))
     tile = F.xxhash64("company", F.least(own, "other"), F.greatest(own, "other"))
     return seated.select(tile.alias("tile"), "node", "component").distinct()
 

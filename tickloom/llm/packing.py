@@ -115,7 +115,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate(pieces.ids, F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), ids.alias("ids"), pieces.doc_id.alias("doc_ids"), pieces.offset.alias("offsets")
+        F.sum("length").alias("length"),
+        ids.alias("ids"),
+        pieces.doc_id.alias("doc_ids"),
+        pieces.offset.alias("offsets"),
     )
 
 

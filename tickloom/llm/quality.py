@@ -147,7 +147,7 @@ def judge_quality(
         by_host = measured.where(F.col("host").isNotNull()).groupBy("host")
         hosts = settle(by_host.agg(F.count("*").alias("host_docs"), F.count_if("any_failed").alias("host_failures")))
         hosts = hosts.withColumn("host_failure_rate", BetaPrior.fit(hosts).shrunk_rate())
-        judged = lookup(measured, hosts, ["host"], F.col("row_key")).drop("host")
+        judged = lookup(measured, hosts, "host", F.col("row_key"), n_rows="host_docs").drop("host")
         blocked = F.coalesce(F.col("host_failure_rate") > rules.max_host_failure_rate, F.lit(False))
         return keep(settle(judged.withColumns({"host_blocked": blocked, "kept": ~F.col("base_failed") & ~blocked})))
 

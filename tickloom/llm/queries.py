@@ -77,7 +77,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and locate its offending sentences."""
     scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
-    return scored.select("doc_id", held_out(TOXICITY_FOLDS), "score", "predicted", F.to_json("offending").alias("offending"))
+    offending = F.to_json("offending").alias("offending")
+    return scored.select("doc_id", held_out(TOXICITY_FOLDS), "score", "predicted", offending)
 
 
 def token_pieces(docs: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def _placed(
     )
     keyed = settle(keyed)
     plan = plan_shards(keyed.groupBy("group").agg(F.sum("size").alias("size")), capacity, n_shards)
-    return lookup(keyed, plan, ["group"], F.col("spread"))
+    return lookup(keyed, plan, "group", F.col("spread"))
 
 
 def _wrap(parcel_size: int, pool: pa.RecordBatch) -> Columns:

@@ -12,9 +12,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tickloom.llm.frames import valid_texts
 from tickloom.llm.ragged import find_sorted, from_binary, offsets_of, ranges, row_sums, runs, to_binary
 from tickloom.llm.tasks import Columns, map_chunks
-from tickloom.llm.tokenizing import read_tokenizer, valid_texts
+from tickloom.llm.tokenizing import read_tokenizer
 
 _UNSEEN, _LETTER, _NUMBER, _WHITE, _OTHER = range(5)
 # What may follow an apostrophe in a pre-token of its own.

@@ -11,10 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.frames import id_and_text
+from tickloom.llm.frames import valid_texts
 from tickloom.llm.ragged import from_binary, owners, ranges, row_sums, to_binary
 from tickloom.llm.tasks import Columns, map_chunks
 from tickloom.llm.words import split_words
@@ -33,11 +32,6 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
 
 
-def valid_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id_and_text``, with U+FFFD in place of bytes that are not UTF-8."""
-    return id_and_text(docs, id_col, text_col).withColumn("text", F.make_valid_utf8("text"))
-
-
 class TextEncoder:
     """Gives the ids of the ``tokenizers`` library. If those ignore white space, each word is encoded only once."""
 

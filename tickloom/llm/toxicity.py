@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import settle, text_of
+from tickloom.llm.frames import settle, text_of, valid_texts
 from tickloom.llm.ragged import find_sorted, from_binary, offsets_of, owners, ranges, row_sums, runs, to_list
 from tickloom.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, supply_package
-from tickloom.llm.tokenizing import valid_texts
 from tickloom.llm.words import NOT_ALPHANUMERIC, code_points_before, hash_words, is_among, split_words
 from tickloom.runtime import broadcast_if_small, temporary_snapshots
 from tickloom.sources.files import read_json, write_json
@@ -33,6 +32,7 @@ _MARKS = "¡«»¿–—‘’‚“”„…"
 _EVEN_ODDS_WEIGHT, _PRIOR_LEAK_LOGIT = 4.0, -5.0
 # In the counts of features, this one stands for every word.
 _ANY_WORD = 0
+_SENTENCE = "start long, end long, score double"
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Training:
 
     The model learns from a pseudo-random sample of at most ``max_documents`` labelled documents. Of their features, the
     ``max_cues`` with most evidence of being ``min_lift`` times as common in toxic documents become cues. The weights
-    are fitted in memory on at most ``max_occurrences`` pairs of a sentence and a cue, by thinning the sample if need be.
+    are fitted in memory on at most ``max_occurrences`` pairs of a sentence and a cue; more would thin the sample.
     """
 
     max_documents: int = 40_000
@@ -112,7 +112,7 @@ class ToxicityModel:
         code points, and ``score``. A null or empty text has no sentence and scores the leak. Each row is scored on its
         own, whatever its id.
         """
-        schema = "doc_id long, score double, n_sentences long, offending array<struct<start long, end long, score double>>"
+        schema = f"doc_id long, score double, n_sentences long, offending array<struct<{_SENTENCE}>>"
         scored = map_chunks(valid_texts(docs, id_col, text_col), self._locate, schema)
         predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
         return scored.select("doc_id", "score", predicted, "n_sentences", "offending")
@@ -140,7 +140,8 @@ class ToxicityModel:
         data, sizes = from_binary(chunk["text"])
         origins = np.repeat(offsets_of(sizes)[:-1], sentences.per_text)
         origin, start, end = code_points_before(data, np.stack([origins, sentences.starts, sentences.ends])[:, offends])
-        spans = pa.StructArray.from_arrays([start - origin, end - origin, sentence_scores[offends]], ["start", "end", "score"])
+        fields = [start - origin, end - origin, sentence_scores[offends]]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
         offending = to_list(spans, row_sums(offends, sentences.per_text))
         return {"doc_id": chunk["doc_id"], "score": scores, "n_sentences": sentences.per_text, "offending": offending}
 
@@ -196,7 +197,7 @@ def _count_features(chunk: pa.RecordBatch) -> Columns:
 
 
 def _choose_cues(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The features with most evidence, and that evidence: the log-likelihood ratio against independence of the label."""
+    """The best features and their evidence: the log-likelihood ratio against being independent of the label."""
     counts = map_chunks(sample, _count_features, "feature long, clean double, toxic double").groupBy("feature")
     counts = settle(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1"))
     totals = counts.where(F.col("feature") == _ANY_WORD).first()

@@ -50,7 +50,7 @@ def judge_urls(
     if (size or 0) <= MAX_BROADCAST_RULE_BYTES:
         matched = probes.join(F.broadcast(entries), "prefix", "left")
     else:
-        matched = lookup(probes, entries, ["prefix"], row_key("page_id", "url"))
+        matched = lookup(probes, settle(entries), "prefix", row_key("page_id", "url"))
     confirmed = F.array_max(F.filter("entries", lambda entry: entry.digest == F.col("digest")))
     best = matched.groupBy("page_id", "url").agg(
         F.max(confirmed).alias("best"), F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("copies")
