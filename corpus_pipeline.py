@@ -5,6 +5,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 Nulls, repeated rows and empty tables are treated as the operator of each stage describes.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.packing import pack_pieces
 from tickloom.llm.quality import drop_low_quality
 from tickloom.llm.queries import SEQUENCE_TOKENS, read_table, token_pieces, toxicity_model
-from tickloom.runtime import new_run_folder, temporary_snapshots
+from tickloom.runtime import build_session, new_run_folder, temporary_snapshots
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}.parquet")
         docs = read_table(spark, output_dir, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
