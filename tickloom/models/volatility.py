@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, MINUTE_MS
-from tickloom.operators.series import BLOCK, MINUTE_KEY, MINUTES, Series, decayed_carry
+from tickloom.operators.series import BLOCK, MINUTE_KEY, MINUTES, Series, with_decayed_carry
 from tickloom.runtime import broadcast_if_small, snapshot
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -49,13 +49,12 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94, jump_factor: float
         F.max_by(decay * F.col("gained") + (1 - decay) * square, row).alias("gain"),
         F.min_by(square, row).alias("first_square"),
     )
-    across = series.across_blocks()
-    is_first = F.row_number().over(across) == 1
+    is_first = F.row_number().over(series.across_blocks()) == 1
     # Starting from the first squared return is the same as having seen it for ever.
     seed = F.when(F.col("is_first"), F.col("first_square")).otherwise(0.0)
-    carry = decayed_carry(F.col("decay"), F.col("gain") + F.col("decay") * seed, across)
-    start = (seed + carry).alias("start")
-    starts = summaries.withColumn("is_first", is_first).select("symbol", BLOCK, "is_first", start)
+    seeded = summaries.withColumn("is_first", is_first).withColumn("gain", F.col("gain") + F.col("decay") * seed)
+    start = (seed + F.col("carry")).alias("start")
+    starts = with_decayed_carry(seeded, ["symbol"]).select("symbol", BLOCK, "is_first", start)
 
     before = remaining * F.col("start") + F.col("gained")
     has_past = ~F.col("is_first") | (row > 1)
@@ -131,30 +130,45 @@ def _starting_excess(days: DataFrame, min_returns: int) -> DataFrame:
     )
     decay = F.pow(beta, F.col("n"))
     gain = F.col("decayed") / F.col("variance") - (1 - decay) / (1 - beta)
-    return (
+    fittable = (
         summaries.withColumns({"n_returns": n_returns, "variance": F.sum("squares").over(history) / n_returns})
         .where((F.col("n_returns") >= min_returns) & (F.col("variance") > 0))
-        .withColumn("excess", decayed_carry(decay, gain, history.orderBy(BLOCK)))
+        .withColumns({"decay": decay, "gain": gain})
+    )
+    return (
+        with_decayed_carry(fittable, ["symbol", "beta"])
         .groupBy("symbol", BLOCK, "n_returns")
         .agg(
             F.min_by("variance", "beta").alias("variance"),
-            F.sort_array(F.collect_list(F.struct("beta", "excess")))["excess"].alias("excess"),
+            F.sort_array(F.collect_list(F.struct("beta", "carry")))["carry"].alias("excess"),
         )
     )
 
 
+def _padded(rows: pd.Series, fill: float) -> np.ndarray:
+    lengths = rows.map(len).to_numpy()
+    matrix = np.full((len(rows), lengths.max(initial=0)), fill)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.concatenate([[], *rows])
+    return matrix
+
+
 def _outcomes(days: pd.DataFrame) -> pd.DataFrame:
-    """For each day and allowed pair of parameters: the summed loss, and the relative variance after the day."""
-    outcomes = []
-    for day in days.itertuples():
-        squares, excess = day.returns**2 / day.variance, day.excess
-        path = np.empty((len(squares), len(day.betas)))
-        for minute, square in enumerate(squares):
-            path[minute] = excess
-            excess = day.betas * excess + (square - 1)
-        alpha_index, beta_index = np.nonzero(np.add.outer(day.alphas, day.betas) <= MAX_PERSISTENCE)
-        alpha = day.alphas[alpha_index]
-        variance = 1 + alpha * path[:, beta_index]
-        loss = (np.log(variance) + squares[:, None] / variance).sum(axis=0)
-        outcomes.append((alpha, day.betas[beta_index], loss, 1 + alpha * excess[beta_index]))
-    return pd.DataFrame(outcomes, columns=_OUTCOME)
+    """For each day and allowed pair of parameters: the summed loss, and the relative variance after the day.
+
+    All days and pairs of the batch step together. With the longest days first, those still running are a slice.
+    """
+    days = days.sort_values("returns", key=lambda returns: -returns.map(len))
+    lengths = days["returns"].map(len).to_numpy()
+    squares = (_padded(days["returns"], 0.0) ** 2 / days["variance"].to_numpy()[:, None]).T.copy()
+    alphas, betas = _padded(days["alphas"], np.inf), _padded(days["betas"], np.inf)
+    day, alpha_index, beta_index = np.nonzero(alphas[:, :, None] + betas[:, None, :] <= MAX_PERSISTENCE)
+    alpha, beta = alphas[day, alpha_index], betas[day, beta_index]
+    excess, loss = _padded(days["excess"], 0.0)[day, beta_index], np.zeros(len(day))
+    for of_days, n_running in zip(squares, np.searchsorted(-lengths[day], -np.arange(len(squares)))):
+        running = slice(n_running)
+        square, variance = of_days[day[running]], 1 + alpha[running] * excess[running]
+        loss[running] += np.log(variance) + square / variance
+        excess[running] = beta[running] * excess[running] + (square - 1)
+    ends = np.searchsorted(day, np.arange(1, len(days)))
+    columns = (np.split(values, ends) for values in (alpha, beta, loss, 1 + alpha * excess))
+    return pd.DataFrame(dict(zip(_OUTCOME, columns)), index=days.index).sort_index()

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import SECOND_MS, time_bucket
 from tickloom.functions.market import BASIS_POINTS, midpoint, premium_bp, spread_mid
 from tickloom.functions.values import safe_div
 from tickloom.operators.minutes import mid_returns, minute_trades
-from tickloom.operators.series import MINUTE_KEY, TICK_BLOCK_MS, Series, forward_fill, with_lookback
+from tickloom.operators.series import IDS_PER_BLOCK, MINUTE_KEY, TICK_BLOCK_MS, Series, forward_fill, with_lookback
 from tickloom.operators.ticks import uncrossed
 from tickloom.runtime import union_all
 
@@ -18,9 +18,9 @@ QUOTE = ("order_book_update_id", "best_bid", "best_ask")
 _TIME_LINE = Series(position="position", block_width=2 * TICK_BLOCK_MS)
 
 
-def last_quote_per_instant(quotes: DataFrame, columns: Sequence[str] = QUOTE) -> DataFrame:
+def last_quote_per_instant(quotes: DataFrame) -> DataFrame:
     """The quote that each millisecond ends with. No other quote of that millisecond ever stands."""
-    latest = (F.max_by(name, "order_book_update_id").alias(name) for name in columns)
+    latest = (F.max_by(name, "order_book_update_id").alias(name) for name in QUOTE)
     return quotes.groupBy("symbol", "ts_ms").agg(*latest)
 
 
@@ -96,28 +96,51 @@ def trade_markouts(trades: DataFrame, quotes: DataFrame, horizons_s: Sequence[in
 def order_flow_imbalance(quotes: DataFrame) -> DataFrame:
     """Per minute, the net size that joined the best bid or left the best ask (Cont, Kukanov and Stoikov, 2014).
 
-    Each change from one standing uncrossed quote to the next counts in the later one's minute. Unlike sums of
-    depth updates, this tells added size from size that was merely restated.
+    Each change from one uncrossed quote to the next, by time and then id, counts in the later one's minute. Unlike sums
+    of depth updates, this tells added size from size that was merely restated. Changes inside a cell of one millisecond
+    and nearby ids are summed there, so that only cells pass through the ordered blocks, however crowded an instant is.
     """
 
-    def contribution(window: WindowSpec) -> dict[str, Column]:
-        def inflow(merit: Column, size: Column) -> Column:
-            old_merit, old_size = F.lag(merit).over(window), F.lag(size).over(window)
-            return (merit >= old_merit).cast("int") * size - (merit <= old_merit).cast("int") * old_size
+    def flow(old: Column, new: Column) -> Column:
+        def inflow(rise: Column, size: str) -> Column:
+            return (rise >= 0).cast("int") * new[size] - (rise <= 0).cast("int") * old[size]
 
-        return {"flow": inflow(F.col("best_bid"), F.col("bid_qty")) - inflow(-F.col("best_ask"), F.col("ask_qty"))}
+        return inflow(new.best_bid - old.best_bid, "bid_qty") - inflow(old.best_ask - new.best_ask, "ask_qty")
 
-    sized = uncrossed(quotes).where((F.col("bid_qty") >= 0) & (F.col("ask_qty") >= 0))
-    standing = last_quote_per_instant(sized, ["best_bid", "best_ask", "bid_qty", "ask_qty"])
+    def depth(quote: Column) -> Column:
+        return (quote.bid_qty + quote.ask_qty) / 2
+
+    identifier, cell, quote = F.col("order_book_update_id"), ["ts_ms", "symbol", "id_block"], F.col("quote")
+    cells = (
+        uncrossed(quotes)
+        .where((F.col("bid_qty") >= 0) & (F.col("ask_qty") >= 0))
+        .withColumn("id_block", time_bucket(identifier, IDS_PER_BLOCK))
+        .withColumn("quote", F.struct(*QUOTE, "bid_qty", "ask_qty"))
+        .withColumn("flow", flow(F.lag(quote).over(Window.partitionBy(*cell).orderBy(identifier)), quote))
+        .groupBy(*cell)
+        .agg(
+            F.min(quote).alias("first"),
+            F.max(quote).alias("last"),
+            F.count("flow").alias("n_changes"),
+            F.sum("flow").alias("flow"),
+            F.sum(F.when(F.col("flow").isNotNull(), depth(quote))).alias("depth"),
+        )
+    )
+    series = Series(position="ts_ms", tiebreak="id_block", block_width=TICK_BLOCK_MS)
+    linked = with_lookback(cells, 1, lambda window: {"entry": flow(F.lag("last").over(window), F.col("first"))}, series)
+
+    def total(inner: str, on_entry: Column) -> Column:
+        return F.sum(F.coalesce(inner, F.lit(0)) + F.when(F.col("entry").isNotNull(), on_entry).otherwise(0))
+
+    n_changes = total("n_changes", F.lit(1))
     return (
-        with_lookback(standing, 1, contribution, Series(position="ts_ms", block_width=TICK_BLOCK_MS))
-        .where(F.col("flow").isNotNull())
-        .groupBy("symbol", time_bucket(F.col("ts_ms")).alias("bucket_ms"))
+        linked.groupBy("symbol", time_bucket(F.col("ts_ms")).alias("bucket_ms"))
         .agg(
-            F.count("*").alias("n_changes"),
-            F.sum("flow").alias("ofi"),
-            F.avg((F.col("bid_qty") + F.col("ask_qty")) / 2).alias("mean_depth"),
+            n_changes.alias("n_changes"),
+            total("flow", F.col("entry")).alias("ofi"),
+            safe_div(total("depth", depth(F.col("first"))), n_changes).alias("mean_depth"),
         )
+        .where(F.col("n_changes") > 0)
     )
 
 

@@ -51,6 +51,8 @@ FEATURES = (
     "hour_sin",
     "hour_cos",
 )
+MARKET_FEATURES = tuple(name for name in FEATURES if not name.endswith(("_sin", "_cos")))
+PRICE_LEVELS = ("vwap", "mid", "last_price")
 ZSCORE_ROWS = 30
 # No feature reaches further back than the z-scores.
 LOOKBACK_ROWS = ZSCORE_ROWS - 1
@@ -159,6 +161,6 @@ def impute(minutes: DataFrame, columns: Sequence[str], series: Series = MINUTES)
 
 def feature_matrix(merged: DataFrame, label: str) -> DataFrame:
     """The key, the 30 imputed features and the label, from a complete ``merge_features`` table."""
-    labelled = snapshot(merged).withColumn(label, direction_label(F.col("horizon_mid"), F.col("mid")))
-    series = measured_minutes(labelled)
+    merged, series = measured_minutes(merged)
+    labelled = merged.withColumn(label, direction_label(F.col("horizon_mid"), F.col("mid")))
     return impute(derive_features(labelled, series, keep=[label]), FEATURES, series)

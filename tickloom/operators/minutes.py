@@ -8,7 +8,7 @@ from tickloom.functions.market import imbalance, log_ratio, spread_mid
 from tickloom.functions.rolling import last_rows, simple_return
 from tickloom.functions.values import safe_div
 from tickloom.operators.series import MINUTE_KEY, MINUTES, Series, measured_minutes, with_lookback
-from tickloom.runtime import snapshot, union_all
+from tickloom.runtime import union_all
 
 VOLATILITY_ROWS = 5
 
@@ -141,7 +141,7 @@ def revise_volatility(stored: DataFrame, closes: DataFrame, touched: DataFrame)
     """Recompute the volatility rows that depend on the ``touched`` minutes.
 
     ``closes`` holds the new closes of those minutes; a touched minute without one has lost its row.
-    ``stored`` must start five rows before each symbol's first touched minute. ``affected`` is true
+    ``stored`` must reach five rows beyond each symbol's touched minutes on both sides. ``affected`` is true
     where one of the six closes behind a row really changed.
     """
 
@@ -156,8 +156,7 @@ def revise_volatility(stored: DataFrame, closes: DataFrame, touched: DataFrame)
         touched.withColumn("touched", F.lit(True)),
     ]
     close = F.when(F.col("touched"), F.col("px_close")).otherwise(F.col("old_close"))
-    merged = snapshot(side_by_side(parts).withColumn("px_close", close))
-    series = measured_minutes(merged)
+    merged, series = measured_minutes(side_by_side(parts).withColumn("px_close", close))
     marked = with_lookback(merged, VOLATILITY_ROWS, mark, series).where(F.col("px_close").isNotNull())
     revised = with_volatility(marked, series=series).where("dependent")
     return revised.select(*MINUTE_KEY, "px_close", "ret", "vol5m", "affected")

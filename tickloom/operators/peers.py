@@ -100,10 +100,12 @@ def _pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     raw_xx, raw_yy = x**2 @ has_y.T, has_x @ (y**2).T
     xx, yy, xy = raw_xx - n * mean_x**2, raw_yy - n * mean_y**2, x @ y.T - n * mean_x * mean_y
     # The subtraction cancels where returns are all but constant, so those few pairs are centred first.
-    for i, j in np.argwhere((n > 1) & ((xx < 1e-4 * raw_xx) | (yy < 1e-4 * raw_yy))):
-        shared = has_x[i] * has_y[j] > 0
-        dx, dy = x[i, shared] - mean_x[i, j], y[j, shared] - mean_y[i, j]
-        xx[i, j], yy[i, j], xy[i, j] = dx @ dx, dy @ dy, dx @ dy
+    delicate = (n > 1) & ((xx < 1e-4 * raw_xx) | (yy < 1e-4 * raw_yy))
+    for row in np.flatnonzero(delicate.any(axis=1)):
+        peers = delicate[row]
+        shared = has_x[row] * has_y[peers]
+        dx, dy = shared * (x[row] - mean_x[row, peers, None]), shared * (y[peers] - mean_y[row, peers, None])
+        xx[row, peers], yy[row, peers], xy[row, peers] = np.sum([dx * dx, dy * dy, dx * dy], axis=2)
     return np.stack([n, mean_x, mean_y, xx, yy, xy])
 
 

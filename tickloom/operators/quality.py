@@ -11,13 +11,20 @@ from tickloom.functions.market import quoted_spread_bp
 from tickloom.operators.keyed import all_set, null_non_finite
 from tickloom.operators.labels import horizon_mid, is_labelled
 from tickloom.operators.minutes import side_by_side
-from tickloom.operators.series import MINUTE_KEY, TICK_BLOCK_MS, Series, forward_fill, running_sum, with_lookback
+from tickloom.operators.series import (
+    IDS_PER_BLOCK,
+    MINUTE_KEY,
+    TICK_BLOCK_MS,
+    Series,
+    forward_fill,
+    running_sum,
+    with_lookback,
+)
 from tickloom.operators.ticks import with_receive_time
 from tickloom.runtime import snapshot, union_all
 
 # The collector waits this long before it reconnects, so any lost connection leaves at least such a gap.
 RECONNECT_MS = 3000
-IDS_PER_BLOCK = 2**18
 
 
 def redeliveries(staged: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -6,17 +6,20 @@ reaches it as a few extra rows, and only those rows ever pass through a per-seri
 has one row per position, the block width bounds the size of a task's group.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, MINUTE_MS, time_bucket
+from tickloom.runtime import measured_snapshot
 
 BLOCK = "_block"
 MINUTE_KEY = ["symbol", "bucket_ms"]
 TICK_BLOCK_MS = 10 * MINUTE_MS
+IDS_PER_BLOCK = 2**18
 # One week of minutes.
 MAX_UNBLOCKED_ROWS = 10_080
 
@@ -60,11 +63,15 @@ class Series:
 MINUTES = Series()
 
 
-def measured_minutes(rows: DataFrame) -> Series:
-    """The shape of a stored or checkpointed minute table. If no series can be long, blocks would only add shuffles."""
-    n_rows, span_ms = rows.agg(F.count("*"), F.max("bucket_ms") - F.min("bucket_ms")).first()
-    longest = min(n_rows, (span_ms or 0) // MINUTE_MS + 1)
-    return Series(block_width=None) if longest <= MAX_UNBLOCKED_ROWS else MINUTES
+def minute_series(n_rows: int, span_ms: int) -> Series:
+    """The shape of a minute table of a known extent. If no series can be long, blocks would only add shuffles."""
+    return Series(block_width=None) if min(n_rows, span_ms // MINUTE_MS + 1) <= MAX_UNBLOCKED_ROWS else MINUTES
+
+
+def measured_minutes(rows: DataFrame) -> tuple[DataFrame, Series]:
+    """A snapshot of a minute table, and its shape."""
+    rows, (n_rows, span_ms) = measured_snapshot(rows, F.count("*"), F.max("bucket_ms") - F.min("bucket_ms"))
+    return rows, minute_series(n_rows, span_ms or 0)
 
 
 def with_lookback(
@@ -107,6 +114,11 @@ def running_sum(rows: DataFrame, columns: Sequence[str], series: Series = MINUTE
     return _accumulate(rows, columns, series, per_block=F.sum, running=F.sum)
 
 
+def running_max(rows: DataFrame, columns: Sequence[str], series: Series = MINUTES) -> DataFrame:
+    """Replace each value by the series' greatest up to and including its row."""
+    return _accumulate(rows, columns, series, per_block=F.max, running=F.max)
+
+
 def _accumulate(
     rows: DataFrame,
     columns: Sequence[str],
@@ -133,19 +145,35 @@ def _accumulate(
     return series.own_rows(blocks.unionByName(seeds).withColumns(so_far(series.within_block())))
 
 
-def decayed_carry(decay: Column, gain: Column, across_blocks: WindowSpec) -> Column:
-    """The state at a block's start, where each block turns a state ``s`` into ``decay * s + gain``."""
-    earlier = across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    steps = F.collect_list(F.struct(decay.alias("decay"), gain.alias("gain"))).over(earlier)
-    return F.aggregate(steps, F.lit(0.0), lambda state, step: step["decay"] * state + step["gain"])
+def with_decayed_carry(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``carry``, the state at each block's start, where a block turns a state ``s`` into ``decay * s + gain``.
+
+    The table has one row per series and block, and a series starts from 0. One ordered scan takes time linear in the
+    number of blocks, which no window frame could.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        series, state = None, 0.0
+        for batch in batches:
+            carries = []
+            for decay, gain, *key in zip(*batch.select(["decay", "gain", *keys]).to_pydict().values()):
+                carries.append(state if key == series else 0.0)
+                series, state = key, decay * carries[-1] + gain
+            yield batch.append_column("carry", pa.array(carries, pa.float64()))
+
+    ordered = blocks.repartition(*keys).sortWithinPartitions(*keys, BLOCK)
+    return ordered.mapInArrow(scan, blocks.withColumn("carry", F.lit(None).cast("double")).schema)
 
 
 def each_minute(rows: DataFrame, first_ms: Column, last_ms: Column, name: str) -> DataFrame:
-    """Repeat each row for every minute start from ``first_ms`` to ``last_ms``, in arrays of at most a day."""
+    """Repeat each row for every minute start from ``first_ms`` to ``last_ms``. Tasks share a long span by days."""
     day_start = F.col("_day_start")
     minutes = F.sequence(day_start, F.least(day_start + (DAY_MS - MINUTE_MS), last_ms), F.lit(MINUTE_MS))
+    # Without a stated number, adaptive execution would judge by the few rows before the explosion and use one task.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.withColumn("_day_start", F.explode(F.sequence(first_ms, last_ms, F.lit(DAY_MS))))
+        .repartition(n_tasks, "symbol", day_start)
         .withColumn(name, F.explode(minutes))
         .drop("_day_start")
     )

@@ -1,10 +1,5 @@
 -- uses: quote_ticks
-WITH standing AS (
-    SELECT DISTINCT ON (symbol, ts_ms) *
-    FROM quote_ticks
-    WHERE ask >= bid AND bid_qty >= 0 AND ask_qty >= 0
-    ORDER BY id DESC
-)
+WITH sized AS (FROM quote_ticks WHERE ask >= bid AND bid_qty >= 0 AND ask_qty >= 0)
 SELECT
     symbol,
     bucket_ms,
@@ -14,6 +9,6 @@ SELECT
         - CASE WHEN ask < was.ask THEN ask_qty WHEN ask > was.ask THEN -was.ask_qty ELSE ask_qty - was.ask_qty END
     ) AS ofi,
     avg((bid_qty + ask_qty) / 2) AS mean_depth
-FROM (SELECT *, lag(standing) OVER (PARTITION BY symbol ORDER BY ts_ms) AS was FROM standing)
+FROM (SELECT *, lag(sized) OVER (PARTITION BY symbol ORDER BY ts_ms, id) AS was FROM sized)
 WHERE was IS NOT NULL
 GROUP BY symbol, bucket_ms

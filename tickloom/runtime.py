@@ -13,7 +13,7 @@ from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.files import remove_own
@@ -77,6 +77,13 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return frozen
 
 
+def measured_snapshot(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """A ``snapshot``, and the values of some small aggregates over it, from the same pass."""
+    observation, names = Observation(), [f"measure_{index}" for index in range(len(aggregates))]
+    frozen = snapshot(rows.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))))
+    return frozen, list(map(observation.get.get, names))
+
+
 @contextmanager
 def temporary_snapshots() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the files of the snapshots taken inside the block when it ends.
