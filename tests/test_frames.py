@@ -22,6 +22,12 @@ OUTCOMES = {
     '{"stream":"a@trade","data":{}} and more': "not_json_object",
     '{"stream":"a@trade","data":{}}]]}}': "not_json_object",
     '{"stream":"a@trade","data":{}},{"stream":"a@trade","data":{}}': "not_json_object",
+    '{"stream":"a@trade","data":{"t":1,"p":NaN}}': "not_json_object",
+    '{"stream":"a@trade","data":{"t":1,"p":+INF}}': "not_json_object",
+    '{"stream":"a@trade","data":{"t":3}}],"x":[1': "not_json_object",
+    '{"stream":"a@trade","data":{"t":3}},{}]}': "not_json_object",
+    '{"stream":"a@trade","data":{"t":4,"b":{"x":1,"x":2}}}': "trade",
+    '{"stream":{"x":1,"x":2},"data":{}}': "bad_envelope",
     "{}": "bad_envelope",
     '{"stream":"a@trade"}': "bad_envelope",
     '{"stream":"a@trade","data":null}': "bad_envelope",
@@ -46,7 +52,7 @@ def frames(spark, *messages):
 
 def test_every_frame_gets_one_outcome(spark):
     assert_rows(with_outcome(frames(spark, *OUTCOMES)).select("value", "outcome"), OUTCOMES.items())
-    assert decode(frames(spark, *OUTCOMES), TRADE).count() == 2
+    assert decode(frames(spark, *OUTCOMES), TRADE).count() == 3
 
 
 def test_triage_keeps_dropped_frames_unchanged(spark, tmp_path):
@@ -93,6 +99,18 @@ def test_unusable_values_become_null(spark):
     assert_rows(decode(frames(spark, odd), TRADE), [expected])
 
 
+def test_a_value_reads_alike_under_every_key(spark):
+    values = {"5": 5, '"5"': 5, "5.0": None, "5e0": None, "true": None, '{"x":1,"x":2}': None}
+    messages = [f'{{"stream":"a@trade","data":{{"t":{text},"a":{text},"b":7}}}}' for text in values]
+    decoded = decode(frames(spark, *messages), TRADE).select("trade_id", "seller_order_id", "buyer_order_id")
+    assert_rows(decoded, [(value, value, 7) for value in values.values()])
+
+
+def test_an_object_with_a_repeated_key_costs_no_level(spark):
+    message = '{"stream":"a@depth","data":{"b":[["1","2"],{"x":1,"x":2}],"a":[[3,4]]}}'
+    assert_rows(decode(frames(spark, message), DEPTH).select("side", "price", "qty"), [("bid", 1, 2), ("ask", 3, 4)])
+
+
 def test_a_misshapen_level_is_dropped_alone(spark):
     bids = [["100", "2"], ["99"], ["98", "1", "x"], 7, None, "[1,2]", [97.5, 0], ["n/a", None]]
     sides = [{"b": bids, "a": []}, {"a": [["101", "3"]]}, {"b": None, "a": "[[1,2]]"}]

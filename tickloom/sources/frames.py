@@ -4,6 +4,7 @@ A frame table has ``value``, the message text, and ``recv_ts``, the collector's
 Decoding needs no shuffle, and no frame can fail a job.
 """
 
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -22,6 +23,7 @@ FRAME_SCHEMA = "value string, recv_ts timestamp_ltz"
 _WIRE_KEYS = {field.wire_key for feed in FEEDS for field in feed.payload if field.wire_key}
 _DATA_KEYS = sorted({key.split(".")[0] for key in _WIRE_KEYS})
 _CANDLE_KEYS = sorted(key.split(".")[1] for key in _WIRE_KEYS if "." in key)
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 
 def read_frames(
@@ -56,38 +58,59 @@ def _slot(key: str) -> str:
     return key if key.islower() else f"upper_{key.lower()}"
 
 
-def _object_type(keys: Sequence[str], renamed: bool) -> str:
+def _object_type(keys: Sequence[str], renamed: bool, list_type: str = "variant") -> str:
     """Values stay text, so quoted and bare numbers read alike; keys that may hold lists keep their shape."""
     fields = (
-        f"{_slot(key) if renamed else key}: {'variant' if key in LEVEL_KEYS.values() else 'string'}" for key in keys
+        f"{_slot(key) if renamed else key}: {list_type if key in LEVEL_KEYS.values() else 'string'}" for key in keys
     )
     return f"struct<{', '.join(fields)}>"
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """Parse text inside a wrapper, because ``from_json`` alone ignores whatever follows the first value."""
-    return F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, damaged string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"},
+def _parse_whole(text: Column, fields: str) -> Column:
+    """The text as a struct; null unless it is exactly one JSON object whose values fit the fields.
+
+    ``from_json`` alone ignores whatever follows the first value. So the text goes into a list, before an end mark that
+    no message can know and therefore none can imitate.
+    """
+    parsed = F.from_json(
+        F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}')),
+        f"{_END_MARK} array<struct<{fields}, {_END_MARK}: boolean>>, damaged string",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"},
     )
 
+    def sole_value(wrapper: Column) -> Column:
+        values = wrapper[_END_MARK]
+        return F.when(wrapper["damaged"].isNull() & F.get(values, 1)[_END_MARK], F.get(values, 0))
+
+    return F.transform(F.array(parsed), sole_value)[0]
+
 
-def _sole_value(parsed: Column) -> Column:
-    """The value found by ``_parse_whole``; null unless the text was exactly one value of the wanted type."""
-    sound = parsed["closed"] & parsed["damaged"].isNull() & (F.size(parsed["values"]) == 1)
-    return F.when(sound, F.get(parsed["values"], 0))
+def _as_shaped(text: Column) -> Column:
+    """A value that was read as text, as a variant again. In a list, an item that no variant can hold is null."""
+    items = F.transform(F.from_json(text, "array<string>"), lambda item: F.try_parse_json(item))
+    return F.coalesce(items.cast("variant"), F.try_parse_json(text))
 
 
 def parse_envelope(frames: DataFrame) -> DataFrame:
     """Add ``stream`` and ``data``. One of them is null unless the frame is a JSON object with both in shape."""
-    wire, renamed = (f"struct<stream: variant, data: {_object_type(_DATA_KEYS, flag)}>" for flag in (False, True))
+
+    def parse(list_type: str) -> Column:
+        wire, renamed = (_object_type(_DATA_KEYS, flag, list_type) for flag in (False, True))
+        whole = _parse_whole(F.col("value"), f"stream: variant, data: {wire}")
+        return whole.cast(f"struct<stream: variant, data: {renamed}, end_mark: boolean>")
+
+    def reshaped(envelope: Column) -> Column:
+        for key, text in [(key, envelope["data"][key]) for key in LEVEL_KEYS.values()]:
+            envelope = envelope.withField(f"data.{key}", _as_shaped(text))
+        return envelope
+
+    # A variant cannot hold an object with a repeated key. Only frames that have failed are read again, without any.
+    envelope = F.coalesce(parse("variant"), F.transform(F.array(parse("string")), reshaped)[0])
     # Exploding a one-item array stops Spark from copying the parser into every later filter.
-    parsed = frames.withColumn("parsed", F.explode(F.array(_parse_whole(F.col("value"), wire))))
-    envelope = _sole_value(F.col("parsed")).cast(renamed)
-    stream = envelope["stream"]
+    parsed = frames.withColumn("envelope", F.explode(F.array(envelope)))
+    stream = F.col("envelope.stream")
     text = F.when(F.to_json(stream).startswith('"'), stream.cast("string"))
-    parts = F.struct(text.alias("stream"), envelope["data"].alias("data"))
+    parts = F.struct(text.alias("stream"), F.col("envelope.data").alias("data"))
     return parsed.select(*frames.columns, F.inline(F.array(parts)))
 
 
@@ -109,7 +132,7 @@ def messages(frames: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def with_outcome(frames: DataFrame) -> DataFrame:
     """Add ``outcome``, a frame's feed or the reason why it has none, and ``dropped``."""
     has_envelope = F.col("stream").isNotNull() & F.col("data").isNotNull()
-    is_object = _sole_value(_parse_whole(F.col("value"), "map<string, string>")).isNotNull()
+    is_object = _parse_whole(F.col("value"), "stream: string").isNotNull()
     fault = F.when(has_envelope, "unknown_stream").when(is_object, "bad_envelope").otherwise("not_json_object")
     return route_streams(parse_envelope(frames)).select(
         *frames.columns, F.coalesce("feed", fault).alias("outcome"), F.col("feed").isNull().alias("dropped")
@@ -133,7 +156,7 @@ def decoded(frames: DataFrame, feeds: Sequence[Feed]) -> Iterator[dict[Feed, Dat
     parsed = messages(frames, feeds).sortWithinPartitions("feed", "recv_unix").persist()
     try:
         # Fill the cache first, or concurrent readers on different executors would each parse the batch.
-        parsed.count()
+        parsed.write.format("noop").mode("append").save()
         yield {feed: flatten(parsed, feed) for feed in feeds}
     finally:
         parsed.unpersist()
@@ -155,7 +178,11 @@ def _flatten(parsed: DataFrame, feed: Feed) -> DataFrame:
         if field.wire_key is None:
             return field.name
         parent, _, key = field.wire_key.rpartition(".")
-        return f"string({'candle' if parent else 'data'}.{_slot(key)})"
+        value = f"{'candle' if parent else 'data'}.{_slot(key)}"
+        if field.wire_key in LEVEL_KEYS.values() and field.type == "bigint":
+            # A variant prints 5.0 as 5, which would pass for an integer here but under no other key.
+            return f"IF(schema_of_variant({value}) IN ('BIGINT', 'STRING'), string({value}), NULL)"
+        return f"string({value})"
 
     typed = (f"{parse_sql(text(field), field.type)} AS {field.name}" for field in feed.payload)
     return parsed.selectExpr("feed", *typed, "recv_unix", "recv_iso")
