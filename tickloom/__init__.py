@@ -1,3 +1,3 @@
 """Exchange market data on Spark: from raw feed frames to minute metrics, features and direction models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,12 +7,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import BOOK_TICKER, METRIC_FEEDS
+from tickloom.feeds import BOOK_TICKER, METRIC_FEEDS, TRADE
 from tickloom.models.direction import held_out_quality
 from tickloom.operators.labels import ANCHOR_OFFSETS_MS, BUCKET_END, BUCKET_START, HORIZON_S
+from tickloom.plans.compaction import compact_closed_days
 from tickloom.plans.end_to_end import STAGES, Project, run_stages
 from tickloom.plans.features import export_features
-from tickloom.plans.load import stage_logs, staged_batches, staging_report
+from tickloom.plans.load import load_log_folder, stage_logs, staged_batches, staging_report
 from tickloom.plans.metrics import refresh_late_data
 from tickloom.plans.training import ModelFolder, score_matrix, scores_table, train_direction_model
 from tickloom.queries.catalog import QUERIES
@@ -24,7 +25,7 @@ from tickloom.streaming.ingest import capture_frames, stream_ingest
 from tickloom.streaming.metrics import stream_features_minute
 from tickloom.streaming.quotes import stream_forward_labels, stream_latest_quotes, stream_silences
 from tickloom.streaming.scoring import OnlineLearner, stream_direction_scores, stream_online_learning
-from tickloom.streaming.windows import stream_windowed_metrics
+from tickloom.streaming.windows import LATENESS_S, TradeWindows, stream_trade_windows
 
 STREAM_JOBS = {
     "capture": "append the frames to the CSV logs",
@@ -36,7 +37,7 @@ STREAM_JOBS = {
     "quotes": "keep every symbol's latest quote",
     "labels": "label each minute once its horizon is known",
     "silences": "report the spells in which a symbol sent nothing on --feed",
-    "windows": "emit each minute of --feed once, --delay after its end",
+    "windows": "emit each minute's trade totals once, --lateness after its end, and set later trades aside",
 }
 FEEDS_BY_NAME = {feed.name: feed for feed in METRIC_FEEDS}
 
@@ -57,6 +58,20 @@ def refresh(options: argparse.Namespace) -> None:
     staging_report(project.staging).orderBy("feed").show()
 
 
+def load(options: argparse.Namespace) -> None:
+    """Load a folder of CSV logs into the keyed tables, and account for every line by its file and line number."""
+    _deliver(load_log_folder(options.landing, Project(build_session(), options.root).warehouse), options)
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Merge the small files of closed days, and list the superseded folders that earlier runs have left."""
+    warehouse = Project(build_session(), options.root).warehouse
+    _deliver(compact_closed_days(warehouse).orderBy(F.desc("day"), "feed"), options)
+    for table in warehouse.tables().values():
+        for folder in table.superseded():
+            print(f"Superseded: {folder}")
+
+
 def train(options: argparse.Namespace) -> None:
     """Train the direction model on forward labels from the stored tables, and report its held-out quality."""
     project = Project(build_session(), options.root)
@@ -91,11 +106,11 @@ def stream(options: argparse.Namespace) -> None:
         "quotes": lambda: stream_latest_quotes(decode(frames, BOOK_TICKER), live, interval),
         "labels": lambda: stream_forward_labels(decode(frames, BOOK_TICKER), live, interval),
         "silences": lambda: stream_silences(decode(frames, feed), project.live(f"silences/{feed.name}"), interval),
-        "windows": lambda: stream_windowed_metrics(
-            decode(frames, feed), feed, live.path(feed.name), options.delay, interval
-        ),
+        "windows": lambda: stream_trade_windows(decode(frames, TRADE), TradeWindows(live, options.lateness), interval),
     }
     starters[options.job]().awaitTermination()
+    if options.job == "windows" and options.end:
+        TradeWindows(live, options.lateness).finish()
 
 
 def sql(options: argparse.Namespace) -> None:
@@ -131,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Exchange market data on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for action in (run, refresh, train, score, stream, sql, query, queries):
+    for action in (run, refresh, load, compact, train, score, stream, sql, query, queries):
         commands[action] = subparsers.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         commands[action].set_defaults(action=action)
 
@@ -140,24 +155,27 @@ def _parser() -> argparse.ArgumentParser:
             commands[action].add_argument(name, **settings)
 
     jobs = "; ".join(f"{job}: {purpose}" for job, purpose in STREAM_JOBS.items())
-    option([run, refresh, train, score, stream, sql], "--root", required=True, help="the folder that holds all outputs")
+    rooted = [run, refresh, load, compact, train, score, stream, sql]
+    option(rooted, "--root", required=True, help="the folder that holds all outputs")
     option([run], "--stage", action="append", choices=STAGES, help="a stage to run; repeatable; all by default")
     option([run], "--frames", help="a file or folder of raw frames, for the capture stage")
     option([run], "--landing", help="the folder of CSV logs; ROOT/landing by default")
     option([run], "--anchor", choices=ANCHOR_OFFSETS_MS, default=BUCKET_START, help="where the label's horizon opens")
     option([run, train], "--horizon", type=int, default=HORIZON_S, help="the label's horizon in seconds")
-    option([refresh], "--landing", required=True, help="the folder of new CSV logs")
+    option([refresh, load], "--landing", required=True, help="the folder of new CSV logs")
     option([stream], "job", choices=STREAM_JOBS, help=jobs)
     option([stream], "--frames", required=True, help="the folder that frame files arrive in")
     option([stream], "--interval", help='poll for ever, such as every "30 seconds"; by default stop when caught up')
-    option([stream], "--feed", choices=FEEDS_BY_NAME, default=BOOK_TICKER.name, help="for silences and windows")
-    option([stream], "--delay", default="2 minutes", help="for windows: how late a row may be")
+    option([stream], "--feed", choices=FEEDS_BY_NAME, default=BOOK_TICKER.name, help="for silences")
+    option([stream], "--lateness", type=int, default=LATENESS_S, help="for windows: seconds that a minute stays open")
+    option([stream], "--end", action="store_true", help="for windows: no more frames will come; emit the open minutes")
     option([run, stream], "--format", choices=["parquet", "json", "text"], default="parquet", help="of the frame files")
     option([score, stream], "--model", help="the model's folder; ROOT/model by default")
     option([sql], "statement")
     option([query], "name", choices=QUERIES, metavar="NAME")
     option([query], "--data", required=True, help="the dataset folder")
-    option([sql, query], "--output", help="a new folder for the whole result as Parquet; by default print its start")
+    reports = [load, compact, sql, query]
+    option(reports, "--output", help="a new folder for the whole result as Parquet; by default print its start")
     return parser
 
 

@@ -1,5 +1,6 @@
 """A three-class logistic regression of the next price direction."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -9,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import double_sql
 from tickloom.models.scaling import Scaling
 from tickloom.operators.medians import column_medians
 from tickloom.runtime import together
@@ -20,6 +20,8 @@ SCORES = [*CLASSES.values(), "predicted"]
 PENALTY = 0.01
 # Market features have heavy tails. Inputs are clipped at this many deviations so that one outlier decides nothing.
 CLIP = 4.0
+# An update ends when the weights are certain to be this close to their optimum.
+UPDATE_TOLERANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -62,53 +64,76 @@ class DirectionModel:
         """Add ``inputs``, the array of standardized and clipped features. Nulls take the training median."""
         return rows.withColumn("inputs", self.scaling.standardized(CLIP, self.fills))
 
+    @property
+    def coefficients(self) -> np.ndarray:
+        """One row per class: its weights, then its intercept."""
+        return np.column_stack([self.weights, self.intercepts])
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Score rows that have ``inputs``. ``predicted`` is the likeliest class, the lowest on ties."""
-
-        def margin(weights: list[float], intercept: float) -> Column:
-            products = (f"inputs[{index}] * {double_sql(weight)}" for index, weight in enumerate(weights))
-            return F.expr(" + ".join([double_sql(intercept), *products]))
-
-        names = list(CLASSES.values())
-        greatest = F.greatest(*names)
-        odds = {name: F.exp(F.col(name) - greatest) for name in names}
-        total = sum(odds.values())
-        likeliest = (F.when(F.col(name) == greatest, value) for value, name in CLASSES.items())
-        return (
-            rows.withColumns(dict(zip(names, map(margin, self.weights, self.intercepts))))
-            .withColumns({name: odds[name] / total for name in names})
-            .withColumn("predicted", F.coalesce(*likeliest).cast("tinyint"))
-        )
+        """Score rows that have ``inputs``."""
+        return predict_with(rows, constant(self.coefficients))
 
     def updated(self, rows: DataFrame, label: str, rate: float) -> "DirectionModel":
-        """The model after one gradient step on labelled rows that have ``inputs``. Scaling and fills stay.
+        """The model that has also learnt from labelled rows with ``inputs``, which are read a few times.
 
-        Each row moves the weights by ``rate`` times its gradient. A large batch is scaled down to a step
-        that cannot overshoot: the loss curves by at most half the mean squared length of the inputs.
+        It minimizes their summed, penalized loss plus the squared distance from this model over ``2 * rate``. So each
+        of a few rows moves the weights by about ``rate`` times its gradient, while very many decide them alone. Each
+        accelerated step divides by Böhning's bound on the loss's curvature. Scaling and fills stay.
         """
-        value = F.col("value")
-        errors = {name: F.col(name) - (F.col(label) == outcome).cast("double") for outcome, name in CLASSES.items()}
-        terms = sorted(
-            self.predict(rows)
-            .select(*(error.alias(name) for name, error in errors.items()), "inputs")
-            .select(*errors, F.posexplode(F.array_append("inputs", 1.0)).alias("index", "value"))
-            .groupBy("index")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.avg(value * value).alias("square"),
-                *(F.avg(F.col(name) * value).alias(name) for name in errors),
-            )
-            .collect()
-        )
-        if not terms:
-            return self
-        step = min(rate * terms[0].n_rows, 1 / (sum(term.square for term in terms) / 2 + PENALTY))
-        weights, gradient = np.array(self.weights), np.array([[term[name] for term in terms] for name in errors])
-        return replace(
-            self,
-            weights=(weights - step * (gradient[:, :-1] + PENALTY * weights)).tolist(),
-            intercepts=(np.array(self.intercepts) - step * gradient[:, -1]).tolist(),
-        )
+        start = best = probe = self.coefficients
+        penalty, streak = np.append(np.full(len(self.scaling.features), PENALTY), 0.0), 0
+        while moments := _gradient_moments(rows, label, probe):
+            n_rows, gradient, second_moments = moments
+            pull = 1 / (rate * n_rows)
+            gradient += penalty * probe + pull * (probe - start)
+            step = np.linalg.solve(second_moments / 2 + np.diag(penalty + pull), gradient.T).T
+            best, progress = probe - step, probe - step - best
+            # However flat the loss really is, the optimum is no further away than this.
+            if np.linalg.norm(step) * np.linalg.norm(second_moments, 2) / (2 * pull) < UPDATE_TOLERANCE:
+                break
+            streak = 0 if np.vdot(gradient, progress) > 0 else streak + 1
+            probe = best + streak / (streak + 3) * progress
+        return replace(self, weights=best[:, :-1].tolist(), intercepts=best[:, -1].tolist())
+
+
+def constant(values: np.ndarray) -> Column:
+    """Nested arrays as one literal, which unlike single numbers leaves the generated code the same for every model."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+
+
+def predict_with(rows: DataFrame, coefficients: Column) -> DataFrame:
+    """Add the class probabilities, and ``predicted``: the likeliest class, the lowest on ties."""
+
+    def margin(own: Column) -> Column:
+        products = F.zip_with(F.array_append("inputs", 1.0), own, lambda value, weight: value * weight)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    names = list(CLASSES.values())
+    greatest = F.greatest(*names)
+    odds = {name: F.exp(F.col(name) - greatest) for name in names}
+    total = sum(odds.values())
+    likeliest = (F.when(F.col(name) == greatest, value) for value, name in CLASSES.items())
+    return (
+        rows.withColumns({name: margin(coefficients[index]) for index, name in enumerate(names)})
+        .withColumns({name: odds[name] / total for name in names})
+        .withColumn("predicted", F.coalesce(*likeliest).cast("tinyint"))
+    )
+
+
+def _gradient_moments(rows: DataFrame, label: str, coefficients: np.ndarray) -> tuple | None:
+    """The number of rows, their mean gradient, and the mean products of their inputs; None without rows."""
+    errors = (F.col(name) - (F.col(label) == outcome).cast("double") for outcome, name in CLASSES.items())
+    inputs = F.array_append("inputs", 1.0)
+    means = ", ".join(f"avg(value * factors[{index}])" for index in range(sum(coefficients.shape)))
+    terms = sorted(
+        predict_with(rows, constant(coefficients))
+        .select(F.concat(F.array(*errors), inputs).alias("factors"), inputs.alias("inputs"))
+        .select("factors", F.posexplode("inputs").alias("index", "value"))
+        .groupBy("index")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({means})").alias("means"))
+        .collect()
+    )
+    return (terms[0].n_rows, *np.split(np.array([term.means for term in terms]).T, [len(CLASSES)])) if terms else None
 
 
 def score_with(model: DirectionModel | None, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.models.direction import CLASSES, DirectionModel, held_out_quality
 from tickloom.models.scaling import Scaling
 from tickloom.operators.medians import stack_columns
 from tickloom.operators.series import Series, running_sum
-from tickloom.runtime import broadcast_if_small, concurrently, small_table, snapshot, union_all
+from tickloom.runtime import broadcast_if_small, concurrently, measured_snapshot, small_table, snapshot, union_all
 
 FOLD_SCHEMA = (
     "fold int, test_start_ms bigint, n_train bigint, n_test bigint, "
@@ -90,45 +90,43 @@ def signal_ranking(matrix: DataFrame, features: Sequence[str], label: str) -> Da
     )
 
 
-def feature_drift(history: DataFrame, recent: DataFrame, features: Sequence[str]) -> DataFrame:
+def feature_drift(
+    history: DataFrame, recent: DataFrame, features: Sequence[str], pooled: Sequence[str] = ()
+) -> DataFrame:
     """Compare each feature's recent values with its history, where both have some.
 
-    ``mean_shift`` is in deviations of the history. ``psi`` is the population stability index over ten bins,
-    half a deviation wide and open at the ends, with half a row added to each occupied one. Values above 0.25
-    are commonly read as a reason to retrain. Both are null if the history was constant.
+    Symbols differ vastly in scale, so each value is placed among the deciles of its own symbol's history.
+    The ``pooled`` features, such as price levels that wander anyway, use the deciles of all symbols. ``psi`` is the
+    population stability index over the ten bins, against the history in the recent mix of symbols; above 0.25 it is
+    commonly read as a reason to retrain. ``decile_shift`` is how many bins the values have moved up on average.
     """
-    value, is_recent = F.col("value"), F.col("is_recent")
-    scaling = Scaling.fit(history, features)
-    moments = list(zip(scaling.features, scaling.means, scaling.deviations))
-    baseline = small_table(history.sparkSession, moments, "name string, mean double, deviation double")
-    values = union_all(
-        stack_columns(rows, features).withColumn("is_recent", F.lit(flag))
-        for rows, flag in ((history, False), (recent, True))
-    )
-    score = safe_div(value - F.col("mean"), F.col("deviation"))
-    bin_number = F.floor(2 * F.least(F.greatest(score, F.lit(-2.5)), F.lit(2.0)))
+    value, key = F.col("value"), ["name", "scope"]
+
+    def values_of(rows: DataFrame) -> DataFrame:
+        scope = F.when(F.col("name").isin(*pooled), "").otherwise(F.col("symbol"))
+        return stack_columns(rows, features, keep=["symbol"]).where(value.isNotNull()).withColumn("scope", scope)
+
+    tenths = F.percentile_approx(value, [tenth / 10 for tenth in range(1, 10)]).alias("deciles")
+    deciles, (n_scopes,) = measured_snapshot(values_of(history).groupBy(*key).agg(tenths), F.count("*"))
+    values = union_all([values_of(history).withColumn("old", F.lit(1)), values_of(recent).withColumn("new", F.lit(1))])
     bins = (
-        values.where(value.isNotNull())
-        .join(broadcast_if_small(baseline, len(moments)), "name")
-        .groupBy(F.col("name").alias("feature"), bin_number)
-        .agg(
-            F.count_if(~is_recent).alias("n_history"),
-            F.count_if(is_recent).alias("n_recent"),
-            F.sum(F.when(is_recent, score)).alias("scores"),
-        )
-    )
-    old, new = (
-        (F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(Window.partitionBy("feature"))
-        for name in ("n_history", "n_recent")
+        values.join(broadcast_if_small(deciles, n_scopes), key)
+        .groupBy(*key, F.size(F.filter("deciles", lambda decile: decile < value)).alias("bin"))
+        .agg(F.count("old").alias("old"), F.count("new").alias("new"))
     )
+    scope, feature = Window.partitionBy(*key), Window.partitionBy("name")
+    weighted = bins.withColumn("expected", F.col("old") / F.sum("old").over(scope) * F.sum("new").over(scope))
+    totals = weighted.groupBy("name", "bin").agg(*(F.sum(name).alias(name) for name in ("old", "new", "expected")))
+    # Half a row more in each bin keeps an empty one finite.
+    expected, found = ((F.col(name) + 0.5) / F.sum(F.col(name) + 0.5).over(feature) for name in ("expected", "new"))
     return (
-        bins.withColumn("divergence", (new - old) * F.log(new / old))
-        .groupBy("feature")
+        totals.withColumn("divergence", (found - expected) * F.log(found / expected))
+        .groupBy(F.col("name").alias("feature"))
         .agg(
-            F.sum("n_history").alias("n_history"),
-            F.sum("n_recent").alias("n_recent"),
-            safe_div(F.sum("scores"), F.sum("n_recent")).alias("mean_shift"),
-            F.when(F.sum("scores").isNotNull(), F.sum("divergence")).alias("psi"),
+            F.sum("old").alias("n_history"),
+            F.sum("new").alias("n_recent"),
+            safe_div(F.sum(F.col("bin") * (F.col("new") - F.col("expected"))), F.sum("new")).alias("decile_shift"),
+            F.sum("divergence").alias("psi"),
         )
         .where(F.col("n_recent") > 0)
     )

@@ -13,13 +13,14 @@ from tickloom.feeds import BOOK_TICKER
 from tickloom.operators.labels import BUCKET_START, HORIZON_S
 from tickloom.plans.features import export_features
 from tickloom.plans.load import load_feeds, stage_logs, staged_batches
-from tickloom.plans.metrics import build_metrics
+from tickloom.plans.metrics import build_metrics, refresh_late_data
 from tickloom.plans.training import ModelFolder
+from tickloom.runtime import temporary_snapshots
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import FeatureExport
-from tickloom.sources.files import exists
+from tickloom.sources.files import add_json, exists, json_history
 from tickloom.sources.frames import read_frames
-from tickloom.sources.landing import read_landing_csv
+from tickloom.sources.landing import find_logs, read_landing_csv
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import capture_frames
 
@@ -70,6 +71,7 @@ def run_stages(
     """Run all stages, or the named ones, in their natural order.
 
     Only ``capture`` needs the frames. ``landing`` names a folder of CSV logs other than the project's own.
+    Run together, ``stage``, ``load`` and ``metrics`` work only on new logs; on its own, each redoes everything.
     """
     landing = landing or project.landing
     if unknown := set(stages) - set(STAGES):
@@ -79,18 +81,44 @@ def run_stages(
             raise ValueError("The capture stage needs a path to read frames from.")
         frames = read_frames(project.spark, frames_path, frame_format, streaming=True)
         capture_frames(frames, landing).awaitTermination()
-    if "stage" in stages:
-        stage_logs(read_landing_csv(project.spark, landing), project.staging)
-    if "load" in stages:
-        load_feeds(staged_batches(project.staging), project.warehouse)
-    if "metrics" in stages:
-        _require(project.warehouse, BOOK_TICKER.name, "load")
-        build_metrics(project.warehouse)
+    if {"stage", "load", "metrics"} <= set(stages):
+        absorb_new_logs(project, landing)
+    else:
+        if "stage" in stages:
+            stage_logs(read_landing_csv(project.spark, landing), project.staging)
+        if "load" in stages:
+            load_feeds(staged_batches(project.staging), project.warehouse)
+        if "metrics" in stages:
+            _require(project.warehouse, BOOK_TICKER.name, "load")
+            build_metrics(project.warehouse)
     if "features" in stages:
         _require(project.warehouse, "spreads", "metrics")
         export_features(project.warehouse, project.export.folder, horizon_s, anchor)
 
 
+def absorb_new_logs(project: Project, landing: str) -> None:
+    """Stage and load the logs that are new or have grown, and bring the minute tables up to date with them.
+
+    Logs are noted as absorbed only at the end, so a rerun after a stop takes up the same ones again.
+    """
+    spark, warehouse = project.spark, project.warehouse
+    if not (found := find_logs(spark, landing)):
+        raise FileNotFoundError(f"There are no CSV logs in {landing}.")
+    ledger = warehouse.path("_absorbed_logs")
+    absorbed = {log for run in json_history(spark, ledger) for log in run.items()}
+    new = [name for name, size in found.items() if (f"{landing}/{name}", size) not in absorbed]
+    if not new:
+        return
+    with temporary_snapshots():
+        stage_logs(read_landing_csv(spark, landing, new), project.staging)
+        if absorbed:
+            refresh_late_data(staged_batches(project.staging), warehouse)
+        else:
+            load_feeds(staged_batches(project.staging), warehouse)
+            build_metrics(warehouse)
+    add_json(spark, ledger, {f"{landing}/{name}": found[name] for name in new})
+
+
 def _require(warehouse: Warehouse, table: str, stage: str) -> None:
     """A missing table reads as empty, so a mistyped root would otherwise end in an empty export."""
     if not exists(warehouse.spark, warehouse.path(table)):

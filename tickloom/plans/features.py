@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.feeds import BOOK_TICKER, DEPTH, TICKER, TRADE, Feed
-from tickloom.operators.features import feature_matrix, merge_features
+from tickloom.operators.features import derive_features, feature_matrix, merge_features
 from tickloom.operators.labels import BUCKET_START, HORIZON_S, horizon_mid, label_name
+from tickloom.operators.series import measured_minutes
 from tickloom.plans.metrics import SUMMARIES, summary_table
+from tickloom.runtime import snapshot
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import FORMATS, FeatureExport
 from tickloom.sources.warehouse import Warehouse
@@ -19,18 +21,26 @@ def _minute_summary(source: Dataset | Warehouse, feed: Feed) -> DataFrame:
     return SUMMARIES[feed].compute(source.ticks(feed))
 
 
+def _labelled_minutes(source: Dataset | Warehouse, horizon_s: int, anchor: str) -> DataFrame:
+    if (horizon_s, anchor) == (HORIZON_S, BUCKET_START):
+        quotes = _minute_summary(source, BOOK_TICKER)
+    else:
+        quotes = horizon_mid(source.ticks(BOOK_TICKER), horizon_s, anchor)
+    return merge_features(quotes, *(_minute_summary(source, feed) for feed in (TRADE, DEPTH, TICKER)))
+
+
 def build_features(source: Dataset | Warehouse, horizon_s: int = HORIZON_S, anchor: str = BUCKET_START) -> DataFrame:
     """The feature matrix of staged data, or of a warehouse whose minute tables are current.
 
     A warehouse's minute tables hold everything the default label needs. Another horizon or anchor
     reads the stored quotes once more.
     """
-    if (horizon_s, anchor) == (HORIZON_S, BUCKET_START):
-        quotes = _minute_summary(source, BOOK_TICKER)
-    else:
-        quotes = horizon_mid(source.ticks(BOOK_TICKER), horizon_s, anchor)
-    merged = merge_features(quotes, *(_minute_summary(source, feed) for feed in (TRADE, DEPTH, TICKER)))
-    return feature_matrix(merged, label_name(horizon_s))
+    return feature_matrix(_labelled_minutes(source, horizon_s, anchor), label_name(horizon_s))
+
+
+def observed_features(source: Dataset | Warehouse) -> DataFrame:
+    """The features of the default matrix as they were measured, before any gap is filled."""
+    return snapshot(derive_features(*measured_minutes(_labelled_minutes(source, HORIZON_S, BUCKET_START))))
 
 
 def export_features(

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import FEEDS, Feed
 from tickloom.functions.clock import receive_ms
-from tickloom.operators.keyed import accepted_rows, check_constraints, rejected_rows
-from tickloom.runtime import concurrently, small_table, together, union_all
+from tickloom.operators.keyed import accepted_rows, check_constraints, first_arrivals, rejected_rows
+from tickloom.plans.audit import quarantine_lines
+from tickloom.runtime import concurrently, small_table, snapshot, together, union_all
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.frames import decoded
-from tickloom.sources.landing import faulty_lines, per_log_sql, staging_fault, typed_rows
+from tickloom.sources.landing import faulty_lines, find_logs, per_log_sql, read_landing_csv, staging_fault, typed_rows
 from tickloom.sources.warehouse import Warehouse
 
 Batches = Mapping[Feed, DataFrame]
@@ -58,6 +59,31 @@ def load_feeds(batches: Batches, warehouse: Warehouse) -> None:
     together(warehouse.spark, keep_rejects, *(partial(insert, feed) for feed in batches))
 
 
+def load_log_folder(landing: str, warehouse: Warehouse) -> DataFrame:
+    """Load a folder's logs, and account for every line: ``path, line_no, outcome, stored_path, stored_line_no``.
+
+    Among the folder's lines with one key, the first arrival has the outcome ``stored`` and the others ``repeat``; all
+    point to the first. Lines that cannot be loaded have their reason, and replace the table ``quarantined_lines``.
+    """
+    spark, origin = warehouse.spark, ["path", "line_no"]
+    records = read_landing_csv(spark, landing, find_logs(spark, landing))
+
+    def keyed_lines(feed: Feed) -> DataFrame:
+        return snapshot(accepted_rows(typed_rows(records, feed, keep=origin), feed).select(*feed.columns, *origin))
+
+    failing, *typed = together(
+        spark, partial(quarantine_lines, records, warehouse.root), *(partial(keyed_lines, feed) for feed in FEEDS)
+    )
+    load_feeds({feed: lines.drop(*origin) for feed, lines in zip(FEEDS, typed)}, warehouse)
+    is_stored = (F.col("path") == F.col("stored_path")) & F.col("line_no").eqNullSafe(F.col("stored_line_no"))
+    outcome = F.when(is_stored, "stored").otherwise("repeat").alias("outcome")
+    accounts = [failing.select(*origin, F.col("reason").alias("outcome"))]
+    for feed, lines in zip(FEEDS, typed):
+        firsts = first_arrivals(lines, feed).select(*feed.key, *origin).toDF(*feed.key, "stored_path", "stored_line_no")
+        accounts.append(lines.join(firsts, list(feed.key)).select(*origin, outcome, "stored_path", "stored_line_no"))
+    return union_all(accounts)
+
+
 def _tally(rows: DataFrame, feed: Feed, counter: str, *columns: Column | str) -> DataFrame:
     """One row per input row that counts once towards ``counter``."""
     return rows.select(F.lit(feed.name).alias("feed"), F.lit(1).alias(counter), *columns)

@@ -1,6 +1,8 @@
 """Build the five minute tables from all ticks, or refresh just the minutes that new rows touch."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tickloom.feeds import BOOK_TICKER, DEPTH, METRIC_FEEDS, TICKER, TRADE, Feed
 from tickloom.operators import minutes
-from tickloom.operators.keyed import accepted_rows
+from tickloom.operators.keyed import accepted_rows, enforce_key
 from tickloom.operators.labels import horizon_mid
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.operators.ticks import valid_ticks, with_receive_time
 from tickloom.plans.load import Batches, load_feeds
-from tickloom.runtime import concurrently, snapshot
+from tickloom.runtime import concurrently, snapshot, union_all
 from tickloom.sources.tables import MinuteSet, MinuteTable
 from tickloom.sources.warehouse import MINUTE_TABLES, Warehouse
 
@@ -59,17 +61,16 @@ def build_metrics(warehouse: Warehouse, ticks: Ticks | None = None) -> None:
 
     def build(feed: Feed) -> DataFrame:
         table = summary_table(warehouse, feed)
-        table.upsert(SUMMARIES[feed].compute(ticks(feed)))
+        table.upsert(SUMMARIES[feed].compute(ticks(feed)), grouped=True)
         return table.read()
 
     summaries = concurrently(warehouse.spark, build, METRIC_FEEDS)
-    warehouse.minute_table("features_minute").upsert(minutes.features_minute(*summaries))
+    warehouse.minute_table("features_minute").upsert(minutes.features_minute(*summaries), grouped=True)
 
 
 def upsert_with_actions(table: MinuteTable, rows: DataFrame) -> DataFrame:
     """Upsert recomputed minutes; return the table with each row's ``action``: kept, replaced or inserted."""
-    rows = snapshot(rows)
-    written = MinuteSet.of(rows)
+    rows, written = MinuteSet.behind(enforce_key(rows, MINUTE_KEY))
     replaced = table.at(written).select(*MINUTE_KEY, F.lit("replaced").alias("action"))
     actions = snapshot(written.keys.join(replaced, MINUTE_KEY, "left").fillna({"action": "inserted"}))
     table.replace(written, rows)
@@ -79,18 +80,24 @@ def upsert_with_actions(table: MinuteTable, rows: DataFrame) -> DataFrame:
 def refresh_volatility(table: MinuteTable, tickers: DataFrame, touched: MinuteSet) -> Revision:
     """Correct the touched minutes from all their tickers, and the five rows that follow each."""
     if table.is_new():
-        table.upsert(minutes.rolling_vol_5m(tickers))
+        table.upsert(minutes.rolling_vol_5m(tickers), grouped=True)
         return Revision(touched, table.read().select(*MINUTE_KEY))
-    stored = table.since(touched, minutes.VOLATILITY_ROWS)
-    revised = snapshot(minutes.revise_volatility(stored, minutes.minute_close(tickers), touched.keys))
-    written = MinuteSet.of(touched.keys, revised)
-    table.replace(written, revised)
-    return Revision(written, revised.where("affected").select(*MINUTE_KEY))
+    closes, written, affected = minutes.minute_close(tickers), touched, []
+    for stretch in touched.stretches():
+        stored, _ = table.around(stretch, minutes.VOLATILITY_ROWS, minutes.VOLATILITY_ROWS)
+        own_closes = closes.where(F.col("bucket_ms").between(stretch.first_ms, stretch.last_ms))
+        revised, dependent = MinuteSet.behind(minutes.revise_volatility(stored, own_closes, stretch.members))
+        table.replace(stretch | dependent, revised)
+        written |= dependent
+        affected.append(revised.where("affected").select(*MINUTE_KEY))
+    return Revision(written, union_all(affected).distinct())
 
 
 def refresh_summary(warehouse: Warehouse, feed: Feed, rows: DataFrame, touched: MinuteSet) -> MinuteSet:
     """Recompute a feed's minute table from all keyed rows of the touched minutes; return the minutes written."""
     table, ticks = summary_table(warehouse, feed), valid_ticks(rows, feed)
+    if not touched.size:
+        return touched
     if feed is TICKER:
         return refresh_volatility(table, ticks, touched).written
     table.replace(touched, SUMMARIES[feed].compute(ticks))
@@ -111,15 +118,15 @@ def refresh_late_data(batches: Batches, warehouse: Warehouse) -> DataFrame:
     """
     load_feeds(batches, warehouse)
 
-    def refresh(feed: Feed) -> DataFrame:
+    def refresh(feed: Feed) -> MinuteSet:
         touched = MinuteSet.of(with_receive_time(accepted_rows(batches[feed], feed)))
-        return refresh_summary(warehouse, feed, warehouse.feed_table(feed).at(touched), touched).keys
+        return refresh_summary(warehouse, feed, warehouse.feed_table(feed).at(touched), touched)
 
     joined = warehouse.minute_table("features_minute")
     written = concurrently(warehouse.spark, refresh, (feed for feed in METRIC_FEEDS if feed in batches))
     if not written:
         return joined.read().withColumn("is_new", F.lit(False))
-    changed = MinuteSet.of(*written)
+    changed = reduce(or_, written)
     vacant = snapshot(changed.keys.join(joined.at(changed), MINUTE_KEY, "left_anti").withColumn("is_new", F.lit(True)))
     refresh_features_minute(warehouse, changed)
     return joined.read().join(vacant, MINUTE_KEY, "left").fillna({"is_new": False})

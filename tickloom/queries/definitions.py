@@ -71,7 +71,6 @@ QUERY_DEFINITIONS = {
     "return_correlation_peers": "correlation_peers",
     "ewma_volatility": "ewma_volatility",
     "feature_signal_ranking": "signal_ranking",
-    "feature_drift": "feature_drift",
     "stream_frames_to_tables": "frame_keys",
     "stream_minute_trades": "trade_totals",
     "stream_minute_spreads": "closing_quotes",

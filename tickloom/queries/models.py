@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import BOOK_TICKER, METRIC_FEEDS, TICKER, TRADE
-from tickloom.models import evaluation, regimes, volatility
-from tickloom.operators.features import FEATURES
+from tickloom.models import backtest, evaluation, regimes, volatility
+from tickloom.operators.features import FEATURES, MARKET_FEATURES, PRICE_LEVELS
 from tickloom.operators.labels import BUCKET_END, HORIZON_S, label_name
 from tickloom.operators.minutes import close_returns
 from tickloom.plans import training
-from tickloom.plans.features import build_features
+from tickloom.plans.features import build_features, observed_features
 from tickloom.plans.load import stage_frames
 from tickloom.plans.training import ModelFolder, scores_table
-from tickloom.runtime import new_run_folder, together
+from tickloom.runtime import concurrently, new_run_folder, together
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import Manifest
 from tickloom.sources.warehouse import Warehouse
@@ -22,10 +22,10 @@ def _forward_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(Dataset(spark, data_dir), anchor=BUCKET_END)
 
 
-def _frame_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def _staged_frames(spark: SparkSession, data_dir: str) -> Dataset:
     staging = Dataset(spark, new_run_folder(spark, "staging"))
     stage_frames(Dataset(spark, data_dir).frames(), staging, METRIC_FEEDS)
-    return build_features(staging)
+    return staging
 
 
 def _trained_on_history(spark: SparkSession, data_dir: str) -> ModelFolder:
@@ -66,6 +66,11 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_direction_model(matrix, Manifest.of(matrix, HORIZON_S), models)
 
 
+def backtest_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade the held-out predictions at the quoted bid and ask, with each symbol's running profit and drawdown."""
+    return backtest.backtest(train_direction_model(spark, data_dir), Dataset(spark, data_dir).ticks(BOOK_TICKER))
+
+
 def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction model's loss and accuracy over four folds, each trained on its past only."""
     return evaluation.walk_forward(_forward_matrix(spark, data_dir), FEATURES, label_name())
@@ -74,7 +79,7 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the staged history, then score the minutes of the raw frames with the saved model."""
     models, matrix = together(
-        spark, lambda: _trained_on_history(spark, data_dir), lambda: _frame_matrix(spark, data_dir)
+        spark, lambda: _trained_on_history(spark, data_dir), lambda: build_features(_staged_frames(spark, data_dir))
     )
     scores = scores_table(Warehouse.for_one_run(spark))
     if models.has_model():
@@ -83,9 +88,11 @@ def score_new_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature's distribution in the raw frames has moved from the one that the model trains on."""
-    history, recent = together(spark, lambda: _forward_matrix(spark, data_dir), lambda: _frame_matrix(spark, data_dir))
-    return evaluation.feature_drift(history, recent, FEATURES)
+    """How far each market feature's distribution in the raw frames has moved from that in the staged history."""
+    sources = [lambda: Dataset(spark, data_dir), lambda: _staged_frames(spark, data_dir)]
+    history, recent = concurrently(spark, lambda source: observed_features(source()), sources)
+    # Any short stretch has other times of day, and more imputed first rows, than a long one. Neither is drift.
+    return evaluation.feature_drift(history, recent, MARKET_FEATURES, PRICE_LEVELS)
 
 
 def stream_direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType
 
 from tickloom.operators.labels import label_name
 from tickloom.operators.series import MINUTE_KEY
-from tickloom.runtime import concurrently, small_table
+from tickloom.runtime import concurrently, measured_snapshot, small_table, temporary_snapshots
 from tickloom.sources.files import read_json, write_json
 from tickloom.sources.landing import CSV_OPTIONS
 
@@ -33,12 +34,13 @@ class Manifest:
     row_count: int
 
     @classmethod
-    def of(cls, matrix: DataFrame, horizon_s: int) -> "Manifest":
-        """Describe a matrix by its own schema and row count."""
+    def of(cls, matrix: DataFrame, horizon_s: int, n_rows: int | None = None) -> "Manifest":
+        """Describe a matrix by its own schema, and count its rows unless their number is given."""
         label = label_name(horizon_s)
         features = [name for name in matrix.columns if name not in (*MINUTE_KEY, label)]
         dtypes = {field.name: dtype_name(field.dataType) for field in matrix.schema}
-        return cls(MANIFEST_VERSION, horizon_s, list(MINUTE_KEY), features, label, dtypes, matrix.count())
+        n_rows = matrix.count() if n_rows is None else n_rows
+        return cls(MANIFEST_VERSION, horizon_s, list(MINUTE_KEY), features, label, dtypes, n_rows)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per column of the matrix, in order, with its role and type."""
@@ -71,14 +73,15 @@ class FeatureExport:
 
     def write(self, matrix: DataFrame, horizon_s: int, formats: Sequence[str] = FORMATS) -> Manifest:
         """Overwrite the export, ordered by symbol and minute across its part files. The manifest is written last."""
-        ordered = matrix.orderBy(*MINUTE_KEY)
 
         def write_as(file_format: str) -> None:
             writer = ordered.write.mode("overwrite").options(**(CSV_OPTIONS if file_format == "csv" else {}))
             writer.save(f"{self.folder}/features.{file_format}", file_format)
 
-        concurrently(self.spark, write_as, formats)
-        manifest = Manifest.of(matrix, horizon_s)
+        with temporary_snapshots():
+            ordered, (n_rows,) = measured_snapshot(matrix.orderBy(*MINUTE_KEY), F.count("*"))
+            concurrently(self.spark, write_as, formats)
+        manifest = Manifest.of(matrix, horizon_s, n_rows)
         write_json(self.spark, f"{self.folder}/feature_schema.json", asdict(manifest))
         return manifest
 

@@ -2,6 +2,10 @@
 
 import json
 import posixpath
+import re
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_BATCH_BYTES = 16 * 1024**3
 
 
+@cache
+def _path_class(jvm: Any) -> Any:
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,6 +42,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def literal(path: str) -> str:
+    """The path as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match a pattern."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    found = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file under a folder, by relative path. Like Spark, this skips hidden names."""
+    file_system, location = _locate(spark, folder)
+    sizes = {}
+    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
+        if (name := entry.getPath().getName()).startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            sizes |= {f"{name}/{path}": size for path, size in file_sizes(spark, f"{folder}/{name}").items()}
+        else:
+            sizes[name] = entry.getLen()
+    return sizes
+
+
+def depth(spark: SparkSession, folder: str) -> int:
+    """How many names the folder's absolute path has."""
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location).depth()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     file_system, location = _locate(spark, folder)
@@ -67,6 +114,23 @@ def read_json(spark: SparkSession, path: str) -> dict:
         content.close()
 
 
+def add_json(spark: SparkSession, folder: str, document: dict) -> None:
+    """Write the next of a folder's numbered documents. The earlier ones stay, in case this write is cut short."""
+    numbers = (int(name.removesuffix(".json")) for name in list_names(spark, folder))
+    write_json(spark, f"{folder}/{max(numbers, default=-1) + 1:09}.json", document)
+
+
+def json_history(spark: SparkSession, folder: str) -> Iterator[dict]:
+    """Those of a folder's numbered documents that were written completely, the latest first."""
+    for name in reversed(list_names(spark, folder)):
+        with suppress(json.JSONDecodeError):
+            yield read_json(spark, f"{folder}/{name}")
+
+
+def latest_json(spark: SparkSession, folder: str) -> dict:
+    return next(json_history(spark, folder), {})
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:

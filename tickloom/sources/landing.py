@@ -1,19 +1,21 @@
 """Landing logs: nine append-only CSV logs, one per feed and for depth one per side.
 
-A landing folder holds ``<log>/batch=<name>/`` folders written by the capture job, plain ``<log>*.csv``
-files appended by an outside collector, or both. Either is read into *records*: ``log_name``,
-``line_text`` and ``fields``, the line's values as text. Fields bind to a feed's columns by position.
+A landing folder holds ``<log>/batch=<name>/`` folders written by the capture job, files named exactly
+``<log>.csv`` at any depth that an outside collector appends to, or both. Either is read into *records*:
+``log_name``, ``line_text`` and ``fields``, the line's values as text. Fields bind to a feed's columns by position.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.feeds import DEPTH, FEEDS, SIDES, Feed
 from tickloom.functions.values import parse_sql
-from tickloom.runtime import union_all
-from tickloom.sources.files import list_names
+from tickloom.runtime import broadcast_if_small, measured_snapshot, small_table, snapshot, union_all
+from tickloom.sources.files import depth, file_sizes, literal
 
 LOG_FEEDS = {log: feed for feed in FEEDS for log in feed.logs}
 
@@ -29,6 +31,9 @@ CSV_OPTIONS = {
 # A written file is read back by a single task.
 MAX_FILE_LINES = 1_000_000
 
+_PLAIN_NAMES = {f"{log}.csv" for log in LOG_FEEDS}
+_BATCH_FOLDER = re.compile(f"({'|'.join(LOG_FEEDS)})/batch=[^/]+")
+_RECORD = "path string, line_no bigint, log_name string, line_text string, fields array<string>"
 _LOG_SIDES = dict(zip(DEPTH.logs, SIDES))
 # A comma and one field: an optional quoted part, which a torn line may leave open, then any bare text.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
@@ -44,37 +49,61 @@ def write_landing_csv(rows: DataFrame, landing: str, log: str, batch: str) -> No
     writer.csv(f"{landing}/{log}/batch={batch}")
 
 
-def read_landing_csv(spark: SparkSession, landing: str) -> DataFrame:
-    """The records of all logs in a landing folder, each with its ``file``. Headers are skipped."""
-    names = list_names(spark, landing)
-    parts = []
-    for log, feed in LOG_FEEDS.items():
-        if log in names:
-            parts.append(_read_batches(spark, f"{landing}/{log}", log, feed))
-        appended = [f"{landing}/{name}" for name in names if name.startswith(log) and ".csv" in name]
-        if appended:
-            parts.append(_read_appended(spark, appended, log, feed))
-    if not parts:
-        raise FileNotFoundError(f"There are no CSV logs in {landing}.")
-    return union_all(parts)
-
+def find_logs(spark: SparkSession, landing: str) -> dict[str, int]:
+    """The size of each plain log file and each captured batch folder under a landing folder, by relative path."""
+    sizes = Counter()
+    for path, size in file_sizes(spark, landing).items():
+        folder, _, name = path.rpartition("/")
+        if name in _PLAIN_NAMES:
+            sizes[path] = size
+        elif _BATCH_FOLDER.fullmatch(folder) and name.endswith(".csv"):
+            sizes[folder] += size
+    return dict(sizes)
 
-def _origin(log: str) -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file"), F.lit(log).alias("log_name")]
 
+def read_landing_csv(spark: SparkSession, landing: str, logs: Collection[str] | None = None) -> DataFrame:
+    """The records of the given ``find_logs``, or of all, each with its relative ``path``.
 
-def _read_batches(spark: SparkSession, folder: str, log: str, feed: Feed) -> DataFrame:
+    Each file's first line is its header, and is skipped. The lines of plain files also have their ``line_no``.
+    """
+    if logs is None and not (logs := find_logs(spark, landing)):
+        raise FileNotFoundError(f"There are no CSV logs in {landing}.")
+    address = F.regexp_replace("_metadata.file_path", f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth(spark, landing)}}}/", "")
+    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("path")
+    by_log = defaultdict(list)
+    for name in logs:
+        batch = _BATCH_FOLDER.fullmatch(name)
+        by_log[batch and batch[1]].append(literal(f"{landing}/{name}"))
+    parts = [
+        _read_batches(spark, places, path, log) if log else _read_plain(spark, places, path)
+        for log, places in by_log.items()
+    ]
+    return union_all([small_table(spark, [], _RECORD).limit(0), *parts])
+
+
+def _read_batches(spark: SparkSession, folders: list[str], path: Column, log: str) -> DataFrame:
     """Committed batches are never torn, so a quoted value may safely span lines."""
-    reader = spark.read.schema(", ".join(f"{name} string" for name in feed.columns))
-    rows = reader.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(folder)
+    reader = spark.read.schema(", ".join(f"{name} string" for name in LOG_FEEDS[log].columns))
+    rows = reader.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv").csv(folders)
     line = F.to_csv(F.struct("*"), {"escape": '"'})
-    return rows.select(*_origin(log), line.alias("line_text"), F.array("*").alias("fields"))
-
-
-def _read_appended(spark: SparkSession, paths: list[str], log: str, feed: Feed) -> DataFrame:
-    """Appended files are read line by line: they split across tasks, and a torn quote spoils one line only."""
-    lines = spark.read.text(paths).select(*_origin(log), F.col("value").alias("line_text"))
-    return _with_fields(lines.where(~F.col("line_text").rlike(f"^{feed.columns[0]},.*,recv_iso$")))
+    return rows.select(path, F.lit(log).alias("log_name"), line.alias("line_text"), F.array("*").alias("fields"))
+
+
+def _read_plain(spark: SparkSession, files: list[str], path: Column) -> DataFrame:
+    """Plain files are read line by line: they split across tasks, and a torn quote spoils one line only.
+
+    A line's number is its place in its split plus the lengths of the file's earlier splits.
+    """
+    split, place = ["path", "file_block_start"], F.monotonically_increasing_id().alias("place")
+    lines = spark.read.text(files, recursiveFileLookup=True)
+    lines = snapshot(lines.select(path, "_metadata.file_block_start", place, F.col("value").alias("line_text")))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
+    shift = F.sum("n_lines").over(Window.partitionBy("path").orderBy("file_block_start")) - F.col("last")
+    splits, (n_splits,) = measured_snapshot(splits.select(*split, shift.alias("shift")), F.count("*"))
+    line_no = (F.col("place") + F.col("shift")).alias("line_no")
+    log_name = F.regexp_extract("path", r"([^/]+)\.csv$", 1).alias("log_name")
+    numbered = lines.join(broadcast_if_small(splits, n_splits), split).select("path", line_no, log_name, "line_text")
+    return numbered_records(numbered)
 
 
 def numbered_records(lines: DataFrame) -> DataFrame:

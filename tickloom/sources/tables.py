@@ -1,205 +1,200 @@
 """Keyed tables on plain Parquet.
 
-A table is a folder with one partition per UTC day, whose files are ordered by symbol and time. That
-layout stands in for an index: a symbol's time range is found by partition and row-group pruning. The
-writers enforce the keys, and each table expects one writer at a time.
+A table is divided by UTC day and hour, and its files are ordered by symbol and time. That layout stands in for an
+index: a symbol's time range is found by partition and row-group pruning. The writers enforce the keys.
 """
 
-import secrets
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from datetime import date
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 
 from tickloom.feeds import Feed
-from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, receive_ms, time_bucket, utc_day
+from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, receive_ms, time_bucket
 from tickloom.operators import keyed
-from tickloom.operators.series import MINUTE_KEY
-from tickloom.runtime import broadcast_if_small, snapshot, union_all
-from tickloom.sources.files import list_names, make_folder, total_bytes
+from tickloom.operators.series import MINUTE_KEY, Series, minute_series
+from tickloom.runtime import broadcast_if_small, measured_snapshot, snapshot, union_all
+from tickloom.sources.files import add_json, latest_json, total_bytes
+from tickloom.sources.partitions import DAILY, HOURLY, UNDIVIDED, ParquetTable, partition_hour
 
 # Up to this size, scanning a table's keys is cheaper than working out which of them to skip.
 MAX_UNINDEXED_BYTES = 256 * 1024**2
-# Up to this many symbols are also named in a filter, which lets Parquet skip the row groups of all others.
-MAX_PUSHED_SYMBOLS = 200
-_LAST_DAY_MS = (date.max - date(1970, 1, 1)).days * DAY_MS
-
-
-def _partition_day(time_ms: Column) -> Column:
-    """The UTC day, kept within the years 1970 to 9999 so that partition names sort by time even for absurd stamps."""
-    return utc_day(F.least(F.greatest(time_ms, F.lit(0)), F.lit(_LAST_DAY_MS)))
+# An hour is compact if it has one file, or one more for every so many rows. Compaction aims at larger files than that.
+MIN_FILE_ROWS, FILE_ROWS = 250_000, 4_000_000
+# Up to this many keys are not worth a shuffle of their own.
+_FEW_KEYS = 10_000
+_IDS_PER_CELL = 2**16
+_SYMBOL_SLOTS = 2**16
+_MAX_STRETCHES = 3
 
 
 @dataclass(frozen=True)
 class MinuteSet:
-    """A fixed set of symbol-minutes, with the bounds that let a table read only the files that may hold them."""
+    """A fixed set of symbol-minutes, with the bounds that let a table read only the files that may hold them.
+
+    ``members`` has at most ``size`` rows, and may list a minute more than once.
+    """
 
-    keys: DataFrame
+    members: DataFrame
     size: int
-    days: list[str]
+    hours: list[int]
     first_ms: int
     last_ms: int
 
     @classmethod
     def of(cls, *tables: DataFrame) -> "MinuteSet":
         """The symbol-minutes that occur in any of the tables."""
-        keys = snapshot(union_all(table.select(*MINUTE_KEY) for table in tables).distinct())
+        return cls.behind(union_all(table.select(*MINUTE_KEY) for table in tables).distinct())[1]
+
+    @classmethod
+    def behind(cls, rows: DataFrame, *aggregates: Column) -> tuple:
+        """In one pass: a snapshot of the rows, the set of their minutes, and the values of any further aggregates."""
         minute = F.col("bucket_ms")
-        days = F.collect_set(_partition_day(minute).cast("string"))
-        size, days, first_ms, last_ms = keys.agg(F.count("*"), days, F.min(minute), F.max(minute)).first()
-        return cls(keys, size, sorted(days), first_ms or 0, last_ms or 0)
+        hours = F.collect_set(F.when(minute.isNotNull(), partition_hour(minute)))
+        measures = F.count(minute), hours, F.min(minute), F.max(minute), *aggregates
+        rows, (size, hours, first_ms, last_ms, *values) = measured_snapshot(rows, *measures)
+        members = rows.select(*MINUTE_KEY).where(minute.isNotNull())
+        members = members.coalesce(1) if size <= _FEW_KEYS else members
+        return rows, cls(members, size, sorted(hours), first_ms or 0, last_ms or 0), *values
+
+    @property
+    def keys(self) -> DataFrame:
+        return self.members.distinct()
+
+    @property
+    def series(self) -> Series:
+        """The shape of a minute table with these keys."""
+        return minute_series(self.size, self.last_ms - self.first_ms)
+
+    def without_repeats(self) -> "MinuteSet":
+        """The same set in a form that stays cheap to broadcast where many ticks stand behind each minute."""
+        return self if self.size <= _FEW_KEYS else MinuteSet.of(self.members)
+
+    def __or__(self, other: "MinuteSet") -> "MinuteSet":
+        if not (self.size and other.size):
+            return self if self.size else other
+        bounds = min(self.first_ms, other.first_ms), max(self.last_ms, other.last_ms)
+        hours = sorted({*self.hours, *other.hours})
+        return MinuteSet(self.members.union(other.members), self.size + other.size, hours, *bounds)
+
+    def narrowed(self, rows: DataFrame, first_hour: int = 0) -> "MinuteSet":
+        """The minutes of some rows that lie in this set, and not before the given hour."""
+        hours = [hour for hour in self.hours if hour >= first_hour]
+        return replace(self, members=rows.select(*MINUTE_KEY), hours=hours)
+
+    def stretches(self) -> list["MinuteSet"]:
+        """The set cut at its widest gaps of over a day, so that a few late rows do not involve all the time since."""
+        gaps = sorted((later - earlier, earlier, later) for earlier, later in pairwise(self.hours))
+        cuts = sorted(gap[1:] for gap in gaps[1 - _MAX_STRETCHES :] if gap[0] > DAY_MS)
+        firsts = [self.first_ms, *(later for _, later in cuts)]
+        lasts = [*(earlier + HOUR_MS - 1 for earlier, _ in cuts), self.last_ms]
+        limits = pairwise([0, *map(self.hours.index, firsts[1:]), len(self.hours)])
+        return [
+            MinuteSet(self.members.where(F.col("bucket_ms").between(*span)), self.size, self.hours[start:end], *span)
+            for span, (start, end) in zip(zip(firsts, lasts), limits)
+        ]
 
     def shifted(self, minutes: int) -> DataFrame:
-        return self.keys.withColumn("bucket_ms", F.col("bucket_ms") + minutes * MINUTE_MS)
+        return self.members.withColumn("bucket_ms", F.col("bucket_ms") + minutes * MINUTE_MS)
 
     def select(self, rows: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_small(self.keys, self.size), MINUTE_KEY, "left_semi")
+        return rows.join(broadcast_if_small(self.members, self.size), MINUTE_KEY, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_small(self.keys, self.size), MINUTE_KEY, "left_anti")
-
-
-class ParquetTable:
-    """A partitioned folder of sorted Parquet files with a declared schema."""
+        return rows.join(broadcast_if_small(self.members, self.size), MINUTE_KEY, "left_anti")
 
-    partition_column = "day"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, order: Sequence[str]):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._types = dict(column.split() for column in schema.split(","))
-        self.columns = list(self._types)
-        self._partition = partition
-        self._order = order
-
-    def ensure(self) -> None:
-        """Create the table if it is missing; an existing one is left alone."""
-        make_folder(self.spark, self.path)
-
-    def partitions(self) -> list[str]:
-        prefix = f"{self.partition_column}="
-        return [name.removeprefix(prefix) for name in list_names(self.spark, self.path) if name.startswith(prefix)]
-
-    def is_new(self) -> bool:
-        """Whether no row was ever written."""
-        return not self.partitions()
-
-    def scan(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or some partitions, with the partition column.
-
-        The files are listed now, so the result does not see later appends.
-        """
-        wanted = [name for name in self.partitions() if partitions is None or name in partitions]
-        if not wanted:
-            nothing = self.spark.range(0).select(F.lit(None).cast(f"struct<{self.schema}>").alias("row"))
-            return nothing.select("row.*").withColumn(self.partition_column, self._partition).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(self._partition_path(name) for name in wanted))
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Like ``scan``, but only the declared columns."""
-        return self.scan(partitions).drop(self.partition_column)
-
-    def append(self, rows: DataFrame) -> None:
-        # Appends share one work folder by default, so this job would commit the leftovers of a killed one too.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 2)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in. Old files stay in place until all new ones are written."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-
-    def _rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Replace the given partitions by the rows, even where no row is left."""
-        stored = set(partitions) & set(self.partitions())
-        if not stored:
-            self._overwrite(rows)
-            return
-        rows = snapshot(self._declared(rows))
-        self._overwrite(rows)
-        for emptied in stored - self._partitions_of(rows):
-            rows.limit(0).write.mode("overwrite").parquet(self._partition_path(emptied))
-
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in their declared types, so that no writer can leave a file that readers fail on."""
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return set(rows.agg(F.collect_set(self._partition.cast("string"))).first()[0])
-
-    def _partition_path(self, name: str) -> str:
-        return f"{self.path}/{self.partition_column}={name}"
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = self._declared(rows).withColumn(self.partition_column, self._partition)
-        return self._arranged(placed).write.partitionBy(self.partition_column)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few sorted files. A rebalance splits a large one over several tasks."""
-        return rows.hint("rebalance", self.partition_column).sortWithinPartitions(self.partition_column, *self._order)
+def _symbol_slot() -> Column:
+    """A hash of the symbol with a bounded number of values, so that notes on symbols fit into a small document."""
+    return F.pmod(F.hash("symbol"), F.lit(_SYMBOL_SLOTS)).cast("string")
 
 
 class MinuteTable(ParquetTable):
-    """A table with one row per symbol and minute. The last write wins, and only touched days are rewritten."""
+    """A table with one row per symbol and minute. The last write wins, and only touched hours are rewritten.
 
-    def __init__(self, spark: SparkSession, path: str, values: str, required: Sequence[str] = ()):
+    ``_first_seen`` notes for each symbol a partition before which it has no rows, where a search for context can end.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, values: str, required: Sequence[str] = (), layout: str = HOURLY):
         schema = f"symbol string, bucket_ms bigint, {values}"
-        super().__init__(spark, path, schema, _partition_day(F.col("bucket_ms")), MINUTE_KEY)
+        super().__init__(spark, path, schema, F.col("bucket_ms"), MINUTE_KEY, layout)
         self._required = required
+        self._first_seen = f"{path}/_first_seen"
+
+    def upsert(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Let the rows replace stored ones with the same key; other stored rows survive.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Let the rows replace stored ones with the same key; other stored rows survive."""
-        rows = self._checked(rows)
+        A repeated key or a missing required value fails the write. Rows that were just ``grouped`` by minute are spared
+        that check.
+        """
+        rows = self._declared(rows)
+        rows = rows if grouped else keyed.enforce_key(rows, MINUTE_KEY, self._required)
         if not self.is_new():
-            rows = snapshot(rows)
-            rows = keyed.upsert(self.read(self._partitions_of(rows)), rows, MINUTE_KEY)
-        self._overwrite(rows)
+            rows, minutes = MinuteSet.behind(rows)
+            rows = keyed.upsert(self.read(minutes.hours), rows, MINUTE_KEY)
+        self._write(rows)
 
     def replace(self, minutes: MinuteSet, rows: DataFrame) -> None:
-        """Make the rows, which must lie in ``minutes``, the table's whole content there."""
-        self._rewrite(minutes.days, minutes.exclude(self.read(minutes.days)).unionByName(self._checked(rows)))
+        """Make the rows, which must lie in ``minutes`` and be unique there, the table's whole content for those."""
+        stored = self._current(set(map(self.partition_of, minutes.hours)))
+        kept = minutes.exclude(self._scan(stored.values()).drop("day"))
+        self._write(kept.unionByName(self._declared(rows)), list(stored))
 
     def at(self, minutes: MinuteSet) -> DataFrame:
         """The rows of the given symbol-minutes."""
         in_range = F.col("bucket_ms").between(minutes.first_ms, minutes.last_ms)
-        return minutes.select(self.read(minutes.days).where(in_range))
+        return minutes.select(self.read(minutes.hours).where(in_range))
 
-    def since(self, minutes: MinuteSet, lookback: int, condition: Column | None = None) -> DataFrame:
-        """Each given symbol's rows from its first given minute on, and the ``lookback`` rows before as context.
+    def around(
+        self, minutes: MinuteSet, before: int, after: int | None = None, condition: Column | None = None
+    ) -> tuple[DataFrame, MinuteSet]:
+        """Each given symbol's rows from its first to its last given minute, with context; and the minutes of those.
 
-        ``settled`` marks the context rows. Only rows that meet the condition count. Days before the
-        previous one are read only if some symbol's context reaches back that far.
+        The context is the ``before`` earlier rows, marked ``settled``, and the ``after`` later rows, or else all of
+        them. Only rows that meet the condition count. The search starts an hour to each side, and widens only while a
+        symbol lacks context that it may have further out.
         """
-        starts = minutes.keys.groupBy("symbol").agg(F.min("bucket_ms").alias("start_ms"))
-
-        def rows_of(days: list[str], symbols: DataFrame) -> DataFrame:
-            rows = self.read(days) if condition is None else self.read(days).where(condition)
-            joined = rows.join(broadcast_if_small(symbols, minutes.size), "symbol")
-            return joined.select(*self.columns, (F.col("bucket_ms") < F.col("start_ms")).alias("settled"))
-
-        days = self.partitions() if minutes.days else []
-        old_days = [day for day in days if day < minutes.days[0]][:-1]
-        rows = rows_of(days[len(old_days) :], starts)
-        if old_days:
-            served = rows.where("settled").groupBy("symbol").count().where(F.col("count") >= lookback)
-            short = snapshot(starts.join(served, "symbol", "left_anti"))
-            if names := [row.symbol for row in short.take(MAX_PUSHED_SYMBOLS + 1)]:
-                older = rows_of(old_days, short)
-                if len(names) <= MAX_PUSHED_SYMBOLS:
-                    older = older.where(F.col("symbol").isin(names))
-                rows = rows.unionByName(older)
-        age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bucket_ms")))
-        context = rows.where("settled").withColumn("age", age).where(F.col("age") <= lookback).drop("age")
-        return context.unionByName(rows.where(~F.col("settled")))
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        return keyed.enforce_key(self._declared(rows), MINUTE_KEY, self._required)
+        minute, side = F.col("bucket_ms"), F.col("side")
+        spans = minutes.members.groupBy("symbol").agg(F.min(minute).alias("start_ms"), F.max(minute).alias("end_ms"))
+        wanted = {-1: before} if after is None else {-1: before, 1: after}
+        side_of = F.when(minute < F.col("start_ms"), -1).when(minute > F.col("end_ms"), 1).otherwise(0)
+        # A row without a minute stands beyond each side's last. If it makes it into the context, that side lacks rows.
+        horizons = spans.select("symbol", F.explode(F.lit(list(wanted))).alias("side"))
+        distance = F.row_number().over(Window.partitionBy("symbol", side).orderBy(F.asc_nulls_last(side * minute)))
+        lacking = [F.collect_set(F.when(minute.isNull() & (side == way), _symbol_slot())) for way in (-1, 1)]
+        first_seen, reach = latest_json(self.spark, self._first_seen), HOUR_MS
+        while True:
+            low, high = minutes.first_ms - reach, math.inf if after is None else minutes.last_ms + reach
+            rows = self.between(low, high) if minutes.size else self.read([])
+            rows = rows if condition is None else rows.where(condition)
+            rows = rows.join(broadcast_if_small(spans, minutes.size), "symbol")
+            rows = rows.select(*self.columns, side_of.alias("side"))
+            outer = union_all([rows.where(side.isin(*wanted)), horizons]).withColumn("distance", distance)
+            near = outer.where(F.col("distance") <= max(wanted.values()))
+            near = near.where(F.col("distance") <= F.when(side < 0, before).otherwise(after)).drop("distance")
+            rows, found, early, late = MinuteSet.behind(near.unionByName(rows.where(~side.isin(*wanted))), *lacking)
+            has_earlier = any(first_seen[slot] < self.partition_of(low) for slot in early if slot in first_seen)
+            if not (has_earlier or late and self._reaches_beyond(high)):
+                return rows.where(minute.isNotNull()).select(*self.columns, (side < 0).alias("settled")), found
+            reach *= 24
+
+    def _reaches_beyond(self, time_ms: float) -> bool:
+        last_day = self._days()[-1:]
+        return any(name > self.partition_of(time_ms) for name in [*last_day, *self._current(last_day)])
+
+    def _write(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+        symbols, slots = Observation(), F.collect_set(_symbol_slot()).alias("slots")
+        draft, written = self._draft(self._gathered(rows).observe(symbols, slots))
+        if written:
+            known, first = latest_json(self.spark, self._first_seen), min(written)
+            first_seen = known | {slot: min(known.get(slot, first), first) for slot in symbols.get["slots"]}
+            if first_seen != known:
+                add_json(self.spark, self._first_seen, first_seen)
+        self._replace(draft, written, emptied)
 
 
 class FeedTable(ParquetTable):
@@ -212,53 +207,63 @@ class FeedTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
         order = ["symbol", "recv_unix", *feed.key[1:]]
-        super().__init__(spark, path, feed.schema, _partition_day(receive_ms(F.col("recv_unix"))), order)
+        super().__init__(spark, path, feed.schema, receive_ms(F.col("recv_unix")), order)
         self.feed = feed
 
     @cached_property
     def id_ranges(self) -> MinuteTable:
-        return MinuteTable(self.spark, f"{self.path}/_id_ranges", "low bigint, high bigint")
+        return MinuteTable(self.spark, f"{self.path}/_id_ranges", "low bigint, high bigint", layout=DAILY)
 
     def insert_ignore(self, batch: DataFrame) -> None:
         """Add the batch's first arrivals whose keys are not stored yet. A repeat completes an interrupted insert."""
         self.append(keyed.insert_ignore(self.near(batch), batch, self.feed))
 
     def append(self, rows: DataFrame) -> None:
-        if indexed_days := self.id_ranges.partitions():
+        if indexed_days := [name.removeprefix("day=") for name in self.id_ranges.partitions()]:
             rows = snapshot(rows)
-            added = self._hourly_ids(rows.where(self._partition.cast("string").isin(indexed_days)))
+            added = self._hourly_ids(self._placed(rows).where(F.col("day").cast("string").isin(indexed_days)))
             hours = MinuteSet.of(added)
             self.id_ranges.replace(hours, _widest_ranges(added.unionByName(self.id_ranges.at(hours))))
         super().append(rows)
 
     def near(self, batch: DataFrame) -> DataFrame:
-        """Stored rows that include all which share a key with the batch: the hours that overlap its ids."""
-        days = self.partitions()
-        sizes = accumulate(total_bytes(self.spark, self._partition_path(day)) for day in days)
+        """Stored rows that include all which share a key with the batch: the hours whose ranges hold one of its ids."""
+        days = self._days()
+        sizes = accumulate(total_bytes(self.spark, f"{self.path}/{day}") for day in days)
         if all(size <= MAX_UNINDEXED_BYTES for size in sizes):
             return self.read()
-        if unindexed_days := set(days) - set(self.id_ranges.partitions()):
-            self.id_ranges.upsert(_widest_ranges(self._hourly_ids(self.read(unindexed_days))))
-        ids = self.feed.id_column
-        wanted = snapshot(
-            batch.groupBy(F.col("symbol").alias("owner")).agg(F.min(ids).alias("first"), F.max(ids).alias("last"))
+        if unindexed := self._current(set(days) - set(self.id_ranges.partitions())):
+            self.id_ranges.upsert(_widest_ranges(self._hourly_ids(self._scan(unindexed.values()))), grouped=True)
+        identifier = F.col(self.feed.id_column)
+        cells = batch.groupBy(F.col("symbol").alias("owner"), time_bucket(identifier, _IDS_PER_CELL)).agg(
+            F.min(identifier).alias("first"), F.max(identifier).alias("last"), F.collect_set(identifier).alias("ids")
         )
-        overlaps = F.expr("symbol = owner AND low <= last AND high >= first")
-        hours = self.id_ranges.read().join(broadcast_if_small(wanted, wanted.count()), overlaps, "left_semi")
-        return self.at(MinuteSet.of(hours), HOUR_MS)
+        cells, (n_ids,) = measured_snapshot(cells, F.sum(F.size("ids")))
+        holds_one = "symbol = owner AND low <= last AND high >= first AND exists(ids, id -> id >= low AND id <= high)"
+        hours = self.id_ranges.read().join(broadcast_if_small(cells, n_ids or 0), F.expr(holds_one), "left_semi")
+        return self.at(MinuteSet.behind(hours)[1], HOUR_MS)
 
     def at(self, buckets: MinuteSet, width_ms: int = MINUTE_MS) -> DataFrame:
         """The rows received in the given symbol-minutes, or in wider buckets that start at them."""
         received = F.col("recv_unix")
         # Parquet can prune on these bounds. The spare second covers the rounding of the stamps.
         roughly = received.between(buckets.first_ms / SECOND_MS - 1, (buckets.last_ms + width_ms) / SECOND_MS + 1)
-        candidates = self.read(buckets.days).where(roughly)
+        candidates = self.read(buckets.hours).where(roughly)
         found = buckets.select(candidates.withColumn("bucket_ms", time_bucket(receive_ms(received), width_ms)))
         return self._declared(found)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """A day of ticks fills many files. A range sort gives each a narrow span of symbols and time."""
-        return rows.orderBy(self.partition_column, *self._order)
+    def compact(self, open_day: str) -> None:
+        """Merge the small files of every hour before a day, given as ``2024-01-31``. Compact hours are left alone."""
+        n_files = {name: n for name, n in self.file_counts().items() if n > 1 and name < f"day={open_day}"}
+        if not n_files:
+            return
+        sizes = snapshot(self._scan(self._current(n_files).values()).groupBy(self._hour.alias("hour_ms")).count())
+        hours = [hour for hour, n in sizes.collect() if n_files[self.partition_of(hour)] > 1 + n // MIN_FILE_ROWS]
+        if hours:
+            rows = self._placed(self.read(hours))
+            rows = rows.join(broadcast_if_small(sizes, len(n_files)), self._hour == F.col("hour_ms"))
+            file_number = F.pmod(F.xxhash64(*self.feed.key), F.ceil(F.col("count") / FILE_ROWS))
+            self._replace(*self._draft(rows.repartition("hour_ms", file_number).drop("hour_ms", "count")))
 
     def _hourly_ids(self, rows: DataFrame) -> DataFrame:
         hour, ids = time_bucket(receive_ms(F.col("recv_unix")), HOUR_MS), F.col(self.feed.id_column)
@@ -274,27 +279,24 @@ class RejectTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "feed string, reason string, recv_unix double, record string"
-        day = _partition_day(receive_ms(F.col("recv_unix")))
-        super().__init__(spark, path, schema, day, ["feed", "recv_unix", "record"])
+        super().__init__(spark, path, schema, receive_ms(F.col("recv_unix")), ["feed", "recv_unix", "record"], DAILY)
 
     def add(self, rows: DataFrame) -> None:
         """Keep each distinct row once, however often it is offered."""
         rows = self._declared(rows).distinct()
         if not self.is_new():
-            rows = snapshot(rows)
-            rows = rows.join(self.read(self._partitions_of(rows)), ["feed", "record"], "left_anti")
+            rows, (hours,) = measured_snapshot(rows, F.collect_set(self._hour))
+            rows = rows.join(self.read(hours), ["feed", "record"], "left_anti")
         self.append(rows)
 
 
 class SymbolTable(ParquetTable):
-    """A table with one row per symbol. Its single partition lets a write read the rows that it replaces."""
-
-    partition_column = "state"
+    """A table with one row per symbol."""
 
     def __init__(self, spark: SparkSession, path: str, values: str):
-        super().__init__(spark, path, f"symbol string, {values}", F.lit("current"), ["symbol"])
+        super().__init__(spark, path, f"symbol string, {values}", F.lit(0), ["symbol"], UNDIVIDED)
 
     def replace(self, symbols: DataFrame, rows: DataFrame) -> None:
         """Make the rows, which must belong to ``symbols``, the table's whole content for those."""
         kept = self.read().join(symbols.select("symbol").distinct(), "symbol", "left_anti")
-        self._rewrite(self.partitions(), kept.unionByName(self._declared(rows)))
+        self._replace(*self._draft(self._gathered(kept.unionByName(self._declared(rows)))), self.partitions())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.feeds import FEEDS, Feed
 from tickloom.operators.ticks import valid_ticks
 from tickloom.runtime import new_run_folder
+from tickloom.sources.partitions import ParquetTable
 from tickloom.sources.tables import FeedTable, MinuteTable, RejectTable
 
 # The columns of the five minute tables after their key, symbol and bucket_ms.
@@ -58,10 +59,13 @@ class Warehouse:
         """The valid ticks among a feed's stored rows."""
         return valid_ticks(self.feed_table(feed).read(), feed)
 
+    def tables(self) -> dict[str, ParquetTable]:
+        feeds = {feed.name: self.feed_table(feed) for feed in FEEDS}
+        return feeds | {name: self.minute_table(name) for name in MINUTE_TABLES} | {"rejected_rows": self.rejects()}
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, with ``day`` for partition pruning."""
-        tables = {feed.name: self.feed_table(feed) for feed in FEEDS}
-        tables |= {name: self.minute_table(name) for name in MINUTE_TABLES}
+        tables = self.tables()
         tables |= {alias: tables[name] for alias, name in _LOG_ALIASES.items()}
-        for name, table in {**tables, "rejected_rows": self.rejects()}.items():
+        for name, table in tables.items():
             table.scan().createOrReplaceTempView(name)

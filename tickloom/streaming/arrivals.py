@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.feeds import Feed
-from tickloom.operators.keyed import arrival_rank, first_arrivals
+from tickloom.operators.keyed import accepted_rows, first_arrivals
 from tickloom.operators.ticks import with_receive_time
 from tickloom.runtime import snapshot, together
 from tickloom.sources.tables import FeedTable, MinuteSet
@@ -25,21 +25,26 @@ class ArrivalLog:
         self.leaders = FeedTable(spark, f"{path}/leaders", feed)
         self.overtaken = FeedTable(spark, f"{path}/overtaken", feed)
 
-    def absorb(self, batch: DataFrame) -> MinuteSet:
+    def absorb(self, batch: DataFrame, cached: bool = False) -> MinuteSet:
         """Record a batch and return every minute that holds or once held one of its keys, also on a replay."""
-        fresh = snapshot(first_arrivals(batch, self.feed))
         if self.leaders.is_new():
-            return self._record(fresh, fresh)
+            return self._record(*MinuteSet.behind(with_receive_time(first_arrivals(batch, self.feed))))
 
+        fresh = accepted_rows(batch if cached else snapshot(batch), self.feed)
         known = self.leaders.near(fresh).join(fresh, list(self.feed.key), "left_semi")
         copies = fresh.withColumn("is_fresh", F.lit(True)).unionByName(known.withColumn("is_fresh", F.lit(False)))
         # is_fresh is the last tie-break, so a stored row beats its own replay.
-        ranked = copies.withColumn("leads", arrival_rank(self.feed, copies.columns) == 1)
-        outcome = snapshot(ranked.where(F.col("leads") | ~F.col("is_fresh")))
-        losers = outcome.where(~F.col("leads"))
-        if not losers.isEmpty():
-            self.overtaken.append(losers)
-        return self._record(outcome.where("is_fresh"), outcome)
+        winners = first_arrivals(copies, self.feed).where("is_fresh")
+        involved = with_receive_time(winners.unionByName(known.withColumn("is_fresh", F.lit(False))))
+        earliest_winner, latest_known = (
+            extreme(F.when(F.col("is_fresh") == is_fresh, F.col("recv_unix")))
+            for extreme, is_fresh in ((F.min, True), (F.max, False))
+        )
+        involved, touched, may_overtake = MinuteSet.behind(involved, earliest_winner <= latest_known)
+        winners = involved.where("is_fresh")
+        if may_overtake:
+            self.overtaken.append(involved.where("NOT is_fresh").join(winners, list(self.feed.key), "left_semi"))
+        return self._record(winners, touched)
 
     def at(self, minutes: MinuteSet) -> DataFrame:
         """The first arrivals that were received in the given symbol-minutes."""
@@ -47,10 +52,5 @@ class ArrivalLog:
         same_row = (F.col(f"leader.{name}").eqNullSafe(F.col(f"loser.{name}")) for name in self.feed.columns)
         return leaders.join(overtaken, reduce(and_, same_row), "left_anti")
 
-    def _record(self, new_leaders: DataFrame, involved: DataFrame) -> MinuteSet:
-        _, touched = together(
-            self.leaders.spark,
-            lambda: self.leaders.append(new_leaders),
-            lambda: MinuteSet.of(with_receive_time(involved)),
-        )
-        return touched
+    def _record(self, winners: DataFrame, touched: MinuteSet) -> MinuteSet:
+        return together(self.leaders.spark, touched.without_repeats, lambda: self.leaders.append(winners))[0]

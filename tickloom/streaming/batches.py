@@ -7,16 +7,23 @@ therefore reaches the same tables whether it runs once, twice, or once and a hal
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-
-def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that polls at an interval such as ``"30 seconds"``, or without one stops when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+from tickloom.runtime import temporary_snapshots
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
-    return resumable(stream, checkpoint, interval).foreachBatch(handle).start()
+    """Poll at an interval such as ``"30 seconds"``, or without one stop on having caught up.
+
+    The snapshots that a batch takes are removed when it ends.
+    """
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with temporary_snapshots():
+            handle(batch, batch_id)
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.foreachBatch(handle_and_release).start()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.feeds import BOOK_TICKER, DEPTH, TICKER, TRADE
 from tickloom.operators.features import FEATURES, LOOKBACK_ROWS, derive_features, merge_features
 from tickloom.operators.labels import is_labelled
-from tickloom.operators.series import forward_fill, measured_minutes
+from tickloom.operators.series import forward_fill
 from tickloom.plans.metrics import summary_table
 from tickloom.runtime import snapshot
 from tickloom.sources.tables import MinuteSet, MinuteTable
@@ -29,18 +29,18 @@ def refresh_feature_rows(warehouse: Warehouse, changed: MinuteSet) -> MinuteSet:
     """Recompute each changed symbol's rows from its first changed minute on; return the minutes written.
 
     A forward fill can carry a change arbitrarily far, but nothing earlier is read than the 29 rows
-    that windows need and the last stored feature row, which seeds the fill.
+    that windows need, whose stored features also seed the fill.
     """
-    table, unsettled = feature_rows_table(warehouse), ~F.col("settled")
-    quotes = snapshot(summary_table(warehouse, BOOK_TICKER).since(changed, LOOKBACK_ROWS, is_labelled()))
-    needed = MinuteSet.of(quotes)
-    others = (summary_table(warehouse, feed).at(needed) for feed in (TRADE, DEPTH, TICKER))
-    merged = snapshot(merge_features(quotes, *others))
-    series = measured_minutes(merged)
-    derived = derive_features(merged, series, keep=["settled"]).where(unsettled)
-    seeds = table.since(changed, lookback=1).where("settled")
-    written = MinuteSet.of(changed.keys, quotes.where(unsettled))
-    table.replace(written, forward_fill(seeds.unionByName(derived), FEATURES, series).where(unsettled))
+    table, settled = feature_rows_table(warehouse), F.col("settled")
+    if not changed.size:
+        return changed
+    quotes, needed = summary_table(warehouse, BOOK_TICKER).around(changed, LOOKBACK_ROWS, condition=is_labelled())
+    merged = merge_features(quotes, *(summary_table(warehouse, feed).at(needed) for feed in (TRADE, DEPTH, TICKER)))
+    series = needed.series
+    derived = derive_features(snapshot(merged) if series.block_width else merged, series, keep=["settled"])
+    seeds = table.at(needed.narrowed(quotes.where(settled))).withColumn("settled", F.lit(True))
+    written = changed | needed.narrowed(quotes.where(~settled), first_hour=changed.hours[0])
+    table.replace(written, forward_fill(seeds.unionByName(derived.where(~settled)), FEATURES, series).where(~settled))
     return written
 
 

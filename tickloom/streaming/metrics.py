@@ -4,6 +4,9 @@ There is no watermark, so no row is too late. Each batch recomputes the minutes
 stream's arrival log, and the rolling values that depend on them. Give each job a warehouse of its own.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,18 +20,18 @@ from tickloom.streaming.arrivals import ArrivalLog
 from tickloom.streaming.batches import for_each_batch
 
 
-def absorb_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> MinuteSet:
+def absorb_rows(warehouse: Warehouse, feed: Feed, rows: DataFrame, cached: bool = False) -> MinuteSet:
     """Work a batch of one feed's typed rows into its minute table; return the minutes written."""
     log = ArrivalLog(warehouse.spark, warehouse.path(f"arrivals/{feed.name}"), feed)
-    touched = log.absorb(rows)
+    touched = log.absorb(rows, cached)
     return refresh_summary(warehouse, feed, log.at(touched), touched)
 
 
 def absorb_frames(warehouse: Warehouse, frames: DataFrame) -> MinuteSet:
     """Work a batch of frames into the four per-feed minute tables; return the minutes written in any."""
     with decoded(frames, METRIC_FEEDS) as rows:
-        written = concurrently(warehouse.spark, lambda feed: absorb_rows(warehouse, feed, rows[feed]).keys, rows)
-    return MinuteSet.of(*written)
+        written = concurrently(warehouse.spark, lambda feed: absorb_rows(warehouse, feed, rows[feed], True), rows)
+    return reduce(or_, written)
 
 
 def stream_minute_metrics(

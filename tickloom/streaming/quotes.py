@@ -9,7 +9,7 @@ from tickloom.functions.clock import MINUTE_MS
 from tickloom.operators.labels import next_minute_labels
 from tickloom.operators.series import MINUTE_KEY, with_lookback
 from tickloom.operators.ticks import with_receive_time
-from tickloom.runtime import snapshot
+from tickloom.runtime import snapshot, union_all
 from tickloom.sources.tables import MinuteSet, MinuteTable, SymbolTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.batches import for_each_batch
@@ -35,10 +35,17 @@ def stream_latest_quotes(quotes: DataFrame, warehouse: Warehouse, interval: str
 
     def handle(batch: DataFrame, _: int) -> None:
         touched = absorb_rows(warehouse, BOOK_TICKER, batch)
-        closes = warehouse.minute_table("spreads").since(touched, lookback=1).withColumnRenamed("src_ts_ms", "ts_ms")
+        closes, _ = warehouse.minute_table("spreads").around(touched, before=1, after=1)
         table = latest_quotes_table(warehouse)
-        latest = closes.groupBy("symbol").agg(F.max_by(F.struct(*table.columns), "bucket_ms").alias("quote"))
-        table.replace(touched.keys, latest.select("quote.*"))
+        marks = touched.members.toDF("symbol", "touched_ms")
+        minutes = union_all([closes.withColumnRenamed("src_ts_ms", "ts_ms"), marks])
+        # A symbol with a close after its touched minutes keeps its quote.
+        latest = minutes.groupBy("symbol").agg(
+            F.max_by(F.struct(*table.columns), "bucket_ms").alias("quote"),
+            (F.max("bucket_ms") > F.max("touched_ms")).eqNullSafe(True).alias("unchanged"),
+        )
+        changed = latest.where("NOT unchanged")
+        table.replace(changed, changed.dropna(subset="quote").select("quote.*"))
 
     return for_each_batch(quotes, handle, warehouse.path("_checkpoints/latest_quotes"), interval)
 
@@ -53,8 +60,8 @@ def stream_forward_labels(quotes: DataFrame, warehouse: Warehouse, interval: str
 
     def handle(batch: DataFrame, _: int) -> None:
         touched = absorb_rows(warehouse, BOOK_TICKER, batch)
-        stale = MinuteSet.of(touched.shifted(-1), touched.keys)
-        closes = warehouse.minute_table("spreads").at(MinuteSet.of(stale.keys, touched.shifted(1)))
+        stale = MinuteSet.of(touched.shifted(-1), touched.members)
+        closes = warehouse.minute_table("spreads").at(MinuteSet.of(stale.members, touched.shifted(1)))
         forward_labels_table(warehouse).replace(stale, stale.select(next_minute_labels(closes)))
 
     return for_each_batch(quotes, handle, warehouse.path("_checkpoints/forward_labels"), interval)
@@ -82,7 +89,7 @@ class SilenceMonitor:
         touched = MinuteSet.of(signs)
         bounds = F.min("first_ts_ms").alias("first_ts_ms"), F.max("last_ts_ms").alias("last_ts_ms")
         self.activity.replace(touched, signs.unionByName(self.activity.at(touched)).groupBy(*MINUTE_KEY).agg(*bounds))
-        recent = snapshot(self.activity.since(touched, lookback=1))
+        recent, _ = self.activity.around(touched, before=1, after=1)
         self._update_ended(recent)
         self._update_ongoing(recent)
 

@@ -2,16 +2,17 @@
 
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import MINUTE_MS, SECOND_MS, rounded_ms, utc_day
-from tickloom.models.direction import DirectionModel
+from tickloom.functions.clock import MINUTE_MS, SECOND_MS, rounded_ms, time_bucket
+from tickloom.models.direction import DirectionModel, constant, predict_with
 from tickloom.operators.labels import HORIZON_S, next_minute_labels
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.plans.training import SCORE_VALUES, ModelFolder, scores_table
-from tickloom.runtime import snapshot, together, union_all
+from tickloom.runtime import measured_snapshot, together, union_all
 from tickloom.sources.files import read_json, write_json
 from tickloom.sources.tables import MinuteSet, MinuteTable
 from tickloom.sources.warehouse import Warehouse
@@ -49,17 +50,19 @@ class LearnerState:
 class OnlineLearner:
     """Scores each new minute, and learns from it only afterwards, once the stream's clock has passed its horizon.
 
-    A batch that brings many minutes is worked through in up to ``max_steps`` stretches of time, each
-    scored by a model that has learnt from the ones before. The score of a finished minute is a record
-    of what was predicted, so late frames do not change it.
+    The model changes on a fixed grid of receive time. At every multiple of ``step_minutes`` it learns the labels that
+    have become known since the last, and it then scores the minutes up to the next. Frames that arrive in time order
+    therefore give the same scores and weights however they are cut into batches. Labels that come too late for their
+    step are learnt as soon as they arrive. The score of a finished minute is a record of what was predicted, so late
+    frames do not change it.
 
     The state is saved under each batch's number, and table rows carry the batch that settled them. A
     replay starts from the state of the batch before and ignores its own rows, so nothing is learnt twice.
     """
 
-    def __init__(self, warehouse: Warehouse, models: ModelFolder, rate: float = 0.0002, max_steps: int = 4):
+    def __init__(self, warehouse: Warehouse, models: ModelFolder, rate: float = 0.0002, step_minutes: int = 5):
         self.spark, self.warehouse, self.models = warehouse.spark, warehouse, models
-        self.rate, self.max_steps = rate, max_steps
+        self.rate, self.step_ms = rate, step_minutes * MINUTE_MS
         self.features = feature_rows_table(warehouse)
         self.predictions = MinuteTable(
             self.spark, warehouse.path("online_scores"), f"{SCORE_VALUES}, model_version int, batch_id bigint"
@@ -87,10 +90,10 @@ class OnlineLearner:
 
         settled = F.col("batch_id") < batch_id
         kept_scores, learnt = self.predictions.at(due).where(settled), self.lessons.at(due).where(settled)
-        labels = self._known_labels(due, clock_ms).join(learnt, MINUTE_KEY, "left_anti")
+        labels = self._due_labels(due, state.clock_ms, clock_ms).join(learnt, MINUTE_KEY, "left_anti")
         inputs = state.model.with_inputs(self.features.at(due)).select(*MINUTE_KEY, "mid", "inputs")
-        rows = snapshot(inputs.join(labels, MINUTE_KEY, "left"))
-        scores, state = self._score_then_learn(rows, state)
+        rows, (steps_ms,) = measured_snapshot(inputs.join(labels, MINUTE_KEY, "left"), F.collect_set("step_ms"))
+        scores, state = self._score_then_learn(rows, sorted(steps_ms), state)
 
         this_batch, finished = F.lit(batch_id).cast("bigint"), F.col("bucket_ms") + MINUTE_MS <= clock_ms
         scores = scores.join(kept_scores, MINUTE_KEY, "left_anti").withColumn("batch_id", F.when(finished, this_batch))
@@ -102,36 +105,40 @@ class OnlineLearner:
         write_json(self.spark, self._state_path(batch_id), asdict(replace(state, clock_ms=clock_ms)))
 
     def _due(self, written: MinuteSet, old_clock_ms: int) -> MinuteSet:
-        """The minutes with new features or a new label, and those whose horizon was still open."""
-        oldest = F.lit(old_clock_ms - LABEL_END_MS).cast("bigint")
-        waiting = self.features.scan().where((F.col("day") >= utc_day(oldest)) & (F.col("bucket_ms") >= oldest))
-        return MinuteSet.of(waiting, written.keys, written.shifted(-1))
-
-    def _known_labels(self, minutes: MinuteSet, clock_ms: int) -> DataFrame:
-        closes = self.warehouse.minute_table("spreads").at(MinuteSet.of(minutes.keys, minutes.shifted(1)))
-        labels = next_minute_labels(closes).where(F.col("bucket_ms") + LABEL_END_MS < clock_ms)
-        return labels.select(*MINUTE_KEY, "direction")
-
-    def _score_then_learn(self, rows: DataFrame, state: LearnerState) -> tuple[DataFrame, LearnerState]:
-        """Walk through stretches with about equally many labels; rows after the last label get the final model."""
-        shares = [step / self.max_steps for step in range(1, self.max_steps + 1)]
-        cuts_ms = rows.dropna(subset="direction").agg(F.percentile_approx("bucket_ms", shares)).first()[0] or []
-        scores = []
-        for cut_ms in sorted(set(cuts_ms)):
-            stretch, rows = rows.where(F.col("bucket_ms") <= cut_ms), rows.where(F.col("bucket_ms") > cut_ms)
-            scores.append(_versioned_scores(stretch, state))
-            model = state.model.updated(stretch.dropna(subset="direction"), "direction", self.rate)
-            state = replace(state, model=model, version=state.version + 1)
-        return union_all([*scores, _versioned_scores(rows, state)]), state
+        """The minutes with new features or a new label, and those whose step had not come yet."""
+        oldest_ms = old_clock_ms // self.step_ms * self.step_ms - LABEL_END_MS
+        waiting = self.features.between(oldest_ms, old_clock_ms).where(F.col("bucket_ms") >= oldest_ms)
+        return MinuteSet.of(waiting, written.members, written.shifted(-1))
+
+    def _due_labels(self, minutes: MinuteSet, old_clock_ms: int, clock_ms: int) -> DataFrame:
+        """The labels whose step the clock has reached, with ``step_ms``, the time at which they are learnt."""
+        closes = self.warehouse.minute_table("spreads").at(MinuteSet.of(minutes.members, minutes.shifted(1)))
+        step_ms = time_bucket(F.col("bucket_ms") + LABEL_END_MS, self.step_ms) + self.step_ms
+        labels = next_minute_labels(closes).where(step_ms <= clock_ms)
+        return labels.select(*MINUTE_KEY, "direction", F.greatest(step_ms, F.lit(old_clock_ms)).alias("step_ms"))
+
+    def _score_then_learn(
+        self, rows: DataFrame, steps_ms: list[int], state: LearnerState
+    ) -> tuple[DataFrame, LearnerState]:
+        """Take the steps in turn, and score each minute with the model that stood at its start."""
+        models = [state.model]
+        # In this order, each step can skip the cached blocks of all others.
+        lessons = rows.dropna(subset="step_ms").sortWithinPartitions("step_ms").persist()
+        try:
+            for step_ms in steps_ms:
+                models.append(models[-1].updated(lessons.where(F.col("step_ms") == step_ms), "direction", self.rate))
+        finally:
+            lessons.unpersist()
+        n_taken = F.size(F.filter(F.lit(steps_ms).cast("array<bigint>"), lambda step_ms: step_ms <= F.col("bucket_ms")))
+        coefficients = constant(np.array([model.coefficients for model in models]))
+        versioned = rows.withColumn("model_version", state.version + n_taken)
+        scores = predict_with(versioned, coefficients[F.col("model_version") - state.version])
+        return scores, replace(state, model=models[-1], version=state.version + len(steps_ms))
 
     def _state_path(self, batch_id: int) -> str:
         return self.warehouse.path(f"online_model/{batch_id:08}.json")
 
 
-def _versioned_scores(rows: DataFrame, state: LearnerState) -> DataFrame:
-    return state.model.predict(rows).withColumn("model_version", F.lit(state.version))
-
-
 def stream_online_learning(frames: DataFrame, learner: OnlineLearner, interval: str | None = None) -> StreamingQuery:
     """Feed a stream of frames to the learner."""
     return for_each_batch(frames, learner.absorb, learner.warehouse.path("_checkpoints/online_learning"), interval)

@@ -1,78 +1,118 @@
-"""Minute metrics as watermarked tumbling windows, for consumers that need each minute once and soon.
+"""Minute trade totals that are emitted once and for good, for consumers that cannot take corrections.
 
-State lives in Spark's state store and is bounded by ``delay``. In return, rows later than that are
-dropped, a key sent again after it counts twice, and a minute appears only when the watermark has passed
-it. ``tickloom.streaming.metrics`` makes none of these compromises, at the price of revising its tables.
+A minute closes when a trade of any symbol lies the allowed lateness beyond its end. Trades that arrive for it after
+that go to a side table, so none is lost or counted twice. ``tickloom.streaming.metrics`` revises its minutes instead.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.feeds import BOOK_TICKER, DEPTH, TICKER, TRADE, Feed
-from tickloom.functions.clock import SECOND_MS, receive_ms
-from tickloom.functions.market import imbalance
-from tickloom.operators.keyed import accepted_rows
-from tickloom.operators.minutes import closing_columns, last_price, last_quote, side_totals, trade_totals
-from tickloom.operators.series import MINUTE_KEY
-from tickloom.operators.ticks import valid_ticks
-from tickloom.streaming.batches import resumable
-
-
-def drop_redelivered(rows: DataFrame, feed: Feed, delay: str) -> DataFrame:
-    """Pass on the first copy read of each key, and add the watermarked timestamp ``received``."""
-    timed = accepted_rows(rows, feed).withColumn("received", F.timestamp_millis(receive_ms(F.col("recv_unix"))))
-    return timed.withWatermark("received", delay).dropDuplicatesWithinWatermark(list(feed.key))
-
-
-def windowed_metrics(rows: DataFrame, feed: Feed, delay: str) -> DataFrame:
-    """An append-mode stream of one feed's finished minutes: trade totals, closing quotes, imbalances or closes."""
-    summaries = {TRADE: _trade_minutes, BOOK_TICKER: _quote_minutes, DEPTH: _depth_minutes, TICKER: _ticker_minutes}
-    return summaries[feed](valid_ticks(drop_redelivered(rows, feed, delay), feed))
-
-
-def stream_windowed_metrics(
-    rows: DataFrame, feed: Feed, folder: str, delay: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append each finished minute of one feed to a Parquet folder, exactly once."""
-    return resumable(windowed_metrics(rows, feed, delay), f"{folder}/_checkpoint", interval).start(folder, "parquet")
-
-
-def _by_minute(rows: DataFrame, time: str, *aggregates: Column) -> DataFrame:
-    minutes = rows.groupBy("symbol", F.window(time, "1 minute")).agg(*aggregates)
-    return minutes.select("symbol", F.unix_millis("window.start").alias("bucket_ms"), *minutes.columns[2:])
-
-
-def _trade_minutes(trades: DataFrame) -> DataFrame:
-    return _by_minute(trades, "received", *trade_totals())
-
-
-def _quote_minutes(quotes: DataFrame) -> DataFrame:
-    return _by_minute(quotes, "received", last_quote()).select(*MINUTE_KEY, *closing_columns())
-
-
-def _ticker_minutes(tickers: DataFrame) -> DataFrame:
-    return _by_minute(tickers, "received", last_price())
-
-
-def _depth_minutes(levels: DataFrame) -> DataFrame:
-    """Streams have no window functions, so a minute's per-millisecond sums are gathered and its tail is cut there."""
-    instants = levels.groupBy("symbol", F.window("received", "1 millisecond")).agg(
-        F.max("ts_ms").alias("ts_ms"), *side_totals()
-    )
-    minutes = _by_minute(
-        instants,
-        "window",
-        F.collect_list(F.struct("ts_ms", "bid_qty", "ask_qty")).alias("instants"),
-        F.max("ts_ms").alias("last_ts_ms"),
-    )
-    tail = F.filter("instants", lambda instant: instant["ts_ms"] > F.col("last_ts_ms") - SECOND_MS)
-    bids = F.aggregate(tail["bid_qty"], F.lit(0.0), lambda total, qty: total + qty)
-    asks = F.aggregate(tail["ask_qty"], F.lit(0.0), lambda total, qty: total + qty)
-    return minutes.select(
-        *MINUTE_KEY,
-        bids.alias("bid_qty_1s"),
-        asks.alias("ask_qty_1s"),
-        imbalance(bids, asks).alias("imb"),
-        "last_ts_ms",
-    )
+from tickloom.feeds import TRADE, Field
+from tickloom.functions.clock import MINUTE_MS, SECOND_MS
+from tickloom.operators.keyed import first_arrivals
+from tickloom.operators.minutes import minute_trades
+from tickloom.operators.series import MINUTE_KEY, Series, forward_fill
+from tickloom.operators.ticks import valid_trades, with_receive_time
+from tickloom.runtime import snapshot, together, union_all
+from tickloom.sources.files import exists, latest_json, read_json, write_json
+from tickloom.sources.partitions import ParquetTable
+from tickloom.sources.tables import FeedTable
+from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.batches import for_each_batch
+
+LATENESS_S = 120
+_TOTALS = "n_trades bigint, qty_sum double, vwap double, first_ts_ms bigint, last_ts_ms bigint"
+# A trade with the micro-batch that first brought it, by which a replay tells its own trades from earlier ones.
+_SEEN = replace(TRADE, payload=(*TRADE.payload, Field("batch_id", "bigint")))
+_NOTHING_CLOSED = -(2**62)
+
+
+class TradeWindows:
+    """Three append-only tables: every trade ``seen``, the ``totals`` of closed minutes, and the ``late`` trades.
+
+    The only running state is the time up to which minutes are closed. It is saved under each micro-batch's number; an
+    open minute's trades wait in ``seen``, and are summed when it closes.
+    """
+
+    def __init__(self, warehouse: Warehouse, lateness_s: int = LATENESS_S):
+        if lateness_s < 0:
+            raise ValueError(f"The allowed lateness must not be negative, not {lateness_s}.")
+        self.spark, self.warehouse, self.lateness_ms = warehouse.spark, warehouse, lateness_s * SECOND_MS
+        self.seen = FeedTable(self.spark, warehouse.path("seen_trades"), _SEEN)
+        self.late = FeedTable(self.spark, warehouse.path("late_trades"), TRADE)
+        schema = f"symbol string, bucket_ms bigint, {_TOTALS}, closed_batch bigint"
+        self.totals = ParquetTable(self.spark, warehouse.path("closed_minutes"), schema, F.col("bucket_ms"), MINUTE_KEY)
+        self._closings, self._end = warehouse.path("closings"), warehouse.path("end.json")
+
+    def absorb(self, trades: DataFrame, batch_id: int) -> None:
+        """Work in one delivery. It is known by its ``batch_no`` column, or without one by the micro-batch's number."""
+        closed_ms = self._closed_before(batch_id)
+        numbered = trades if "batch_no" in trades.columns else trades.withColumn("batch_no", F.lit(batch_id))
+        stored = self.seen.near(trades).select(*TRADE.key, F.col("batch_id").alias("stored_by"))
+        fresh = first_arrivals(numbered, TRADE).join(stored, list(TRADE.key), "left")
+        fresh = snapshot(fresh.where(F.coalesce("stored_by", F.lit(batch_id)) == batch_id))
+
+        valid, is_late = valid_trades(fresh), F.col("ts_ms") < closed_ms
+        (newest_ms, batch_no, n_late), _ = together(
+            self.spark,
+            lambda: valid.agg(F.max("ts_ms"), F.max("batch_no"), F.count_if(is_late)).first(),
+            lambda: self.seen.append(fresh.where("stored_by IS NULL").withColumn("batch_id", F.lit(batch_id))),
+        )
+        if n_late:
+            late = fresh.join(valid.where(is_late), list(TRADE.key), "left_semi")
+            self.late.insert_ignore(late.select(TRADE.columns))
+        due_ms = closed_ms if newest_ms is None else (newest_ms - self.lateness_ms) // MINUTE_MS * MINUTE_MS
+        if due_ms > closed_ms:
+            self._close(closed_ms, due_ms, batch_no)
+        write_json(self.spark, self._closing(batch_id), {"batch_no": batch_no, "closed_ms": max(closed_ms, due_ms)})
+
+    def finish(self) -> None:
+        """Append the minutes that are still open. Call this when the stream has ended, not when it merely stops."""
+        closed_ms = latest_json(self.spark, self._closings).get("closed_ms", _NOTHING_CLOSED)
+        waiting = self._punctual(closed_ms, math.inf)
+        if (last_ms := waiting.agg(F.max("bucket_ms")).first()[0]) is not None:
+            write_json(self.spark, self._end, {"closed_ms": last_ms + MINUTE_MS})
+            self._close(closed_ms, last_ms + MINUTE_MS, None)
+
+    def read(self) -> DataFrame:
+        """The totals with ``n_late``. A minute whose trades were all late has zeros, and the batch that closed it."""
+        late = with_receive_time(self.late.read()).groupBy(*MINUTE_KEY).agg(F.count("*").alias("n_late"))
+        joined = self.totals.read().join(self._with_closer(late), MINUTE_KEY, "full")
+        closed_batch = F.when(F.col("n_trades").isNull(), F.col("closer")).otherwise(F.col("closed_batch"))
+        minutes = joined.select(*self.totals.columns[:-1], "n_late", closed_batch.alias("closed_batch"))
+        return minutes.fillna(0, ["n_trades", "qty_sum", "n_late"])
+
+    def _closing(self, batch_id: int) -> str:
+        return f"{self._closings}/{batch_id:09}.json"
+
+    def _closed_before(self, batch_id: int) -> int:
+        paths = self._closing(batch_id - 1), self._end
+        documents = (read_json(self.spark, path) for path in paths if exists(self.spark, path))
+        return max((document["closed_ms"] for document in documents), default=_NOTHING_CLOSED)
+
+    def _punctual(self, from_ms: int, until_ms: float) -> DataFrame:
+        trades = valid_trades(self.seen.between(from_ms, until_ms))
+        return trades.where((F.col("ts_ms") >= from_ms) & (F.col("ts_ms") < until_ms))
+
+    def _close(self, from_ms: int, until_ms: int, batch_no: int | None) -> None:
+        totals = minute_trades(self._punctual(from_ms, until_ms)).withColumn("closed_batch", F.lit(batch_no))
+        self.totals.append(totals.join(self.totals.between(from_ms, until_ms), MINUTE_KEY, "left_anti"))
+
+    def _with_closer(self, minutes: DataFrame) -> DataFrame:
+        """Add ``closer``, the first batch to have closed the time beyond each minute: a fill over reversed time."""
+        if not exists(self.spark, self._closings):
+            return minutes.withColumn("closer", F.lit(None).cast("bigint"))
+        closings = self.spark.read.json(self._closings, "batch_no bigint, closed_ms bigint", multiLine=True).dropna()
+        firsts = closings.groupBy((1 - F.col("closed_ms")).alias("position")).agg(F.min("batch_no").alias("closer"))
+        asked = minutes.select("bucket_ms", (-F.col("bucket_ms")).alias("position")).distinct()
+        filled = forward_fill(union_all([asked, firsts]), ["closer"], Series(keys=(), position="position"))
+        return minutes.join(filled.drop("position"), "bucket_ms")
+
+
+def stream_trade_windows(trades: DataFrame, windows: TradeWindows, interval: str | None = None) -> StreamingQuery:
+    """Feed a stream of typed trades to the windows, each micro-batch as one delivery."""
+    return for_each_batch(trades, windows.absorb, windows.warehouse.path("_checkpoints/trade_windows"), interval)
