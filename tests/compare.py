@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.feeds import FEEDS
 
-TABLES = ["raw_frames", "landing_lines", *(f"stage_{feed.name}" for feed in FEEDS)]
+TABLES = ["raw_frames", "landing_lines", "trade_batches", *(f"stage_{feed.name}" for feed in FEEDS)]
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 

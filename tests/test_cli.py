@@ -1,5 +1,7 @@
 """The commands, in the order in which a user would run them."""
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -9,14 +11,24 @@ from tickloom.plans.end_to_end import Project
 from tickloom.plans.training import scores_table
 from tickloom.queries.definitions import definition
 from tickloom.streaming.quotes import forward_labels_table
+from tickloom.streaming.windows import TradeWindows
 
 
 def test_from_frames_to_scores(spark, data_root, tmp_path, capsys):
     data_dir, project = f"{data_root}/sf0.01", Project(spark, f"{tmp_path}/root")
-    root, frames = ["--root", project.root], ["--frames", f"{data_dir}/raw_frames.parquet"]
+    root, frames = ["--root", project.root], ["--frames", f"{tmp_path}/frames"]
+    (tmp_path / "frames").mkdir()
+    received = pq.read_table(f"{data_dir}/raw_frames.parquet")
+    is_late = np.arange(len(received)) % 10 == 0
 
+    pq.write_table(received.filter(~is_late), tmp_path / "frames/first.parquet")
     main(["run", *root, *frames, "--stage", "capture", "--stage", "stage", "--stage", "load"])
     main(["run", *root, *frames])
+    n_first = project.staging.staged(TRADE).count()
+    pq.write_table(received.filter(is_late), tmp_path / "frames/late.parquet")
+    main(["run", *root, *frames])
+    assert 0 < project.staging.staged(TRADE).count() < n_first / 5
+    main(["compact", *root])
     assert_matches_sql(project.export.matrix(), data_dir, definition("frame_feature_matrix"))
 
     main(["train", *root])
@@ -38,8 +50,10 @@ def test_row_streams_run_on_decoded_frames(spark, data_root, tmp_path):
     main(["stream", "labels", *arguments])
     labels = forward_labels_table(project.live("labels")).read()
     assert_matches_sql(labels, data_dir, definition("frame_forward_labels"))
-    main(["stream", "windows", *arguments, "--feed", "depth"])
-    assert spark.read.parquet(project.live("windows").path("depth")).count() > 0
+    main(["stream", "windows", *arguments, "--end"])
+    totals = TradeWindows(project.live("windows")).read().select("symbol", "bucket_ms", "n_trades", "qty_sum", "vwap")
+    traded = f"SELECT {', '.join(totals.columns)} FROM ({definition('frame_features_minute')}) WHERE n_trades > 0"
+    assert_matches_sql(totals, data_dir, traded)
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,11 @@
-"""Every query that SQL can state returns what its definition does."""
+"""Every query that SQL can state returns what its definition does, and what its plain replay does if it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
+from tests.replay import REPLAYS
 from tickloom.operators import medians, series
 from tickloom.queries.catalog import QUERIES
 from tickloom.queries.definitions import QUERY_DEFINITIONS, definition
@@ -34,7 +35,10 @@ SENSITIVE_TO_GAPS = [
 
 
 def check(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition(QUERY_DEFINITIONS[name]))
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, definition(QUERY_DEFINITIONS[name]))
+    if name in REPLAYS:
+        assert_rows(result, REPLAYS[name](data_dir))
 
 
 def check_selected(request, spark, data_dir):
@@ -63,6 +67,6 @@ def test_query_on_sample_data(sample_checks, name):
     sample_checks[name].result()
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_GAPS)
+@pytest.mark.parametrize("name", sorted({*SENSITIVE_TO_GAPS, *REPLAYS}))
 def test_query_on_awkward_data(awkward_checks, name):
     awkward_checks[name].result()

@@ -10,9 +10,10 @@ from tests.builders import level, table, trade
 from tests.compare import assert_rows
 from tickloom.feeds import BOOK_TICKER, DEPTH, TRADE
 from tickloom.plans.audit import quarantine_lines
-from tickloom.plans.load import rejected_lines_path, stage_logs, staging_report
+from tickloom.plans.load import load_log_folder, rejected_lines_path, stage_logs, staging_report
 from tickloom.sources.dataset import LINE_SCHEMA, Dataset
 from tickloom.sources.landing import numbered_records, read_landing_csv, split_csv, typed_rows, write_landing_csv
+from tickloom.sources.warehouse import Warehouse
 
 
 def records(spark, log, *lines):
@@ -77,7 +78,41 @@ def test_a_torn_quote_in_an_appended_file_spoils_one_line(spark, tmp_path):
     assert_rows(staging.staged(BOOK_TICKER), [(2, "AAA", 99, 1, 101, 1, 5, "t")])
     (rejected,) = spark.read.parquet(rejected_lines_path(staging)).collect()
     assert (rejected.reason, rejected.line_text) == ("field_count", '1,"AA')
-    assert rejected.file.endswith("bookTicker.csv")
+    assert (rejected.path, rejected.line_no) == ("bookTicker.csv", 2)
+
+
+def test_every_line_of_a_log_folder_is_traced_to_its_place(spark, tmp_path):
+    header, folder = ",".join(BOOK_TICKER.columns), tmp_path / "my [logs]"
+    early, late, other = "1,AAA,99,1,101,1,4.0,t", "1,AAA,98,1,101,1,5.0,t", "2,AAA,99,1,101,1,5.0,t"
+    logs = {"bookTicker.csv": [late, "", header, other, other], "é +1%/bookTicker.csv": [",AAA,1,1,1,1,5.0,t", early]}
+    strays = dict.fromkeys(["bookTicker.csv.bak", "bookTicker2.csv", "old.bookTicker.csv"], ["3,AAA,1,1,1,1,1.0,t"])
+    for name, lines in (logs | strays).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\r\n" for line in [header, *lines]))
+    top, nested = logs
+    expected = [
+        (top, 2, "repeat", nested, 3),
+        (top, 3, "field_count", None, None),
+        (top, 4, "bad_stamp", None, None),
+        (top, 5, "stored", top, 5),
+        (top, 6, "repeat", top, 5),
+        (nested, 2, "null_key", None, None),
+        (nested, 3, "stored", nested, 3),
+    ]
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    load_log_folder(str(folder), warehouse)
+    assert_rows(load_log_folder(str(folder), warehouse), expected)
+    assert_rows(warehouse.feed_table(BOOK_TICKER).read().select("order_book_update_id", "recv_unix"), [(1, 4), (2, 5)])
+    quarantined = spark.read.parquet(warehouse.path("quarantined_lines")).select("line_no", "line_text")
+    assert_rows(quarantined, [(3, ""), (4, header), (2, logs[nested][0])])
+
+
+def test_line_numbers_run_on_across_the_splits_of_a_long_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "trade.csv").write_text("".join(f"{number}\r\n" for number in range(1, 2001)))
+    lines = read_landing_csv(session, str(tmp_path)).select("line_no", "line_text")
+    assert_rows(lines, [(number, str(number)) for number in range(2, 2001)])
 
 
 def test_staging_replaces_the_previous_batch(spark, tmp_path):

@@ -9,12 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import minute, table
+from tests.builders import minute, quote, table, ticks
 from tests.compare import assert_rows, run_sql
+from tickloom.feeds import BOOK_TICKER
 from tickloom.models import evaluation, regimes, volatility
+from tickloom.models.backtest import backtest
 from tickloom.models.direction import DirectionModel, held_out_quality
-from tickloom.operators.features import FEATURES
-from tickloom.plans.features import build_features
+from tickloom.models.scaling import Scaling
+from tickloom.operators.features import FEATURES, MARKET_FEATURES, PRICE_LEVELS
+from tickloom.plans.features import build_features, observed_features
 from tickloom.plans.training import ModelFolder, train_direction_model
 from tickloom.queries import models as queries
 from tickloom.queries.definitions import definition
@@ -197,3 +200,59 @@ def test_an_update_lowers_the_loss_after_the_market_turns(spark):
     before, after = (each.score(turned).agg(*held_out_quality(LABEL)).first().log_loss for each in (model, updated))
     assert after < before
     assert replace(updated, weights=model.weights, intercepts=model.intercepts) == model
+
+
+@pytest.mark.parametrize("copies", [1, 200])
+def test_an_update_weighs_every_label_against_the_old_weights(spark, copies):
+    rows, rate = toy_rows(200), 0.0002
+    model = DirectionModel(Scaling(["signal"], [0.0], [1.0]), {}, [[1.0], [0.0], [-1.0]], [0.0] * 3)
+    x, y = np.array([(row[2], 1) for row in rows]), np.eye(3)[[row[-1] + 1 for row in rows]]
+    pull, optimum = 1 / (rate * len(rows) * copies), model.coefficients
+    for _ in range(3000):
+        odds = np.exp(x @ optimum.T)
+        gradient = (odds / odds.sum(axis=1, keepdims=True) - y).T @ x / len(x) + [0.01, 0] * optimum
+        optimum = optimum - (gradient + pull * (optimum - model.coefficients)) / (1 + pull)
+
+    repeated = table(spark, MATRIX, rows).withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    updated = model.updated(model.with_inputs(repeated), LABEL, rate)
+    assert updated.coefficients == pytest.approx(optimum, abs=0.01)
+    assert (updated.weights[2][0] > 0) == (copies > 1)
+
+
+def test_drift_raises_an_alarm_for_tripled_values_but_not_for_a_new_sample(spark, data_root):
+    observed = observed_features(Dataset(spark, f"{data_root}/sf0.1"))
+    history, recent = (observed.where((F.pmod(F.hash("bucket_ms"), F.lit(5)) == 0) == flag) for flag in (False, True))
+    tripled = {name: 3 * F.col(name) for name in ("spread", "qty_sum", "taker_qty_tot")}
+    drift = evaluation.feature_drift(history, recent.withColumns(tripled), MARKET_FEATURES, PRICE_LEVELS).collect()
+    assert len(drift) == 26 and not any(row.feature.startswith(("hour_", "min_")) for row in drift)
+    for row in drift:
+        assert row.psi > 0.25 and row.decile_shift > 1 if row.feature in tripled else row.psi < 0.1, row
+
+
+def test_drift_follows_each_symbols_own_deciles(spark):
+    def values(**of_symbol):
+        return table(spark, "symbol string, x double", [(name, float(x)) for name, xs in of_symbol.items() for x in xs])
+
+    history = values(A=range(10), B=range(1000, 1010), idle=[7] * 50)
+    found = evaluation.feature_drift(history, values(A=[9] * 10, B=range(1000, 1010), new=[3]), ["x"])
+    psi = 9 * (1.5 - 2.5) / 25 * math.log(1.5 / 2.5) + (11.5 - 2.5) / 25 * math.log(11.5 / 2.5)
+    assert_rows(found, [("x", 70, 20, 2.25, psi)])
+
+
+@pytest.mark.parametrize("unblocked_rows", [0, 100])
+def test_a_backtest_pays_the_spread_and_carries_equity_across_days(spark, monkeypatch, unblocked_rows):
+    monkeypatch.setattr("tickloom.operators.series.MAX_UNBLOCKED_ROWS", unblocked_rows)
+    # Minute, position and exit quote; then gross, net, equity and drawdown. Every entry is at 99 to 101.
+    cases = [
+        (0, 1, 100.0, 102.0, 100, -100, -100, 100),
+        (5, -1, 94.0, 96.0, 500, 300, 200, 0),
+        (3000, 0, 50.0, 52.0, 0, 0, 200, 0),
+        (9000, -1, 102.0, 100.0, -100, -100, 100, 100),
+    ]
+    entries = [quote(at, at * 60_000 + 59_999) for at, *_ in cases]
+    exits = [quote(at + 1, at * 60_000 + 90_000, bid, ask) for at, _, bid, ask, *_ in cases]
+    too_late = [quote(at + 2, at * 60_000 + 90_001, 1.0, 2.0) for at, *_ in cases]
+    schema = "symbol string, bucket_ms bigint, p_down double, p_flat double, p_up double, predicted tinyint"
+    scores = table(spark, schema, [("AAA", minute(at), 0.2, 0.3, 0.5, position) for at, position, *_ in cases])
+    expected = [("AAA", minute(at), 0.2, 0.3, 0.5, position, 99, 101, *rest) for at, position, *rest in cases]
+    assert_rows(backtest(scores, ticks(spark, BOOK_TICKER, entries + exits + too_late)), expected)

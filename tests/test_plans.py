@@ -4,9 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import table
+from tests.builders import quote, table, ticks
 from tickloom import runtime
+from tickloom.feeds import BOOK_TICKER
+from tickloom.functions.clock import DAY_MS
+from tickloom.operators.resample import dense_minute_grid
 from tickloom.queries.catalog import QUERIES
 
 
@@ -54,7 +58,14 @@ def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(f
 
 def test_frames_are_parsed_once_and_without_a_shuffle(final_plan):
     plan = final_plan("decode_depth_levels")
-    assert plan.count("from_json") == 1 and "Exchange" not in plan
+    (parser,) = (node for node in plan.splitlines() if "from_json" in node)
+    assert "Generate explode(array(coalesce(" in parser and "Exchange" not in plan
+
+
+def test_a_long_gap_is_shared_by_several_tasks(spark):
+    grid = dense_minute_grid(ticks(spark, BOOK_TICKER, [quote(1, 0), quote(2, 64 * DAY_MS)]))
+    loads = [load for _, load in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 64 * 1440 + 1 and max(loads) < sum(loads) / 3
 
 
 def test_only_small_tables_get_a_broadcast_hint(spark):

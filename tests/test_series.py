@@ -14,7 +14,7 @@ from tickloom.feeds import BOOK_TICKER, DEPTH, TRADE
 from tickloom.operators import medians, quality, ranges
 from tickloom.operators.book import order_book_snapshots
 from tickloom.operators.peers import correlation_peers
-from tickloom.operators.series import Series, forward_fill, running_sum, with_lookback
+from tickloom.operators.series import Series, forward_fill, running_max, running_sum, with_lookback
 
 WHOLE = Series(position="at", block_width=None)
 
@@ -37,7 +37,7 @@ def test_lookback_equals_one_window_per_series(sparse, block_width, lookback):
     assert_rows(blocked, with_lookback(sparse, lookback, derive, WHOLE))
 
 
-@pytest.mark.parametrize("operator", [forward_fill, running_sum])
+@pytest.mark.parametrize("operator", [forward_fill, running_sum, running_max])
 @pytest.mark.parametrize("block_width", [1, 16])
 def test_running_values_cross_empty_blocks(sparse, operator, block_width):
     assert_rows(operator(sparse, ["x"], Series(position="at", block_width=block_width)), operator(sparse, ["x"], WHOLE))

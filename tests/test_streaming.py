@@ -1,13 +1,15 @@
 """Streams equal their batch definitions, whatever the batch cuts, the order of rows, and stops in between."""
 
 import random
+from functools import partial
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tests.builders import awkward_rows, frame, level, minute, quote, table, ticker, ticks, trade, write_rows
+from tests.builders import awkward_rows, frame, level, minute, quote, table, ticker, trade, write_rows
 from tests.compare import assert_matches_sql, assert_rows
+from tests.stops import assert_stops, stop_after, stopped_at, stops_at_every_step
 from tickloom.feeds import BOOK_TICKER, DEPTH, METRIC_FEEDS, TICKER, TRADE
 from tickloom.functions.clock import DAY_MS
 from tickloom.models.direction import DirectionModel
@@ -17,6 +19,7 @@ from tickloom.plans.load import load_feeds
 from tickloom.plans.training import ModelFolder, scores_table
 from tickloom.queries.definitions import definition
 from tickloom.queries.streams import stream_dedup_trades
+from tickloom.runtime import shared_folder
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import Manifest
 from tickloom.sources.frames import FRAME_SCHEMA
@@ -51,23 +54,6 @@ def source(spark, tmp_path):
     return Source(spark, tmp_path)
 
 
-def stop_after(monkeypatch, owner, name):
-    """Make the next call of a function do its work and then fail, like a job that is killed at that point."""
-    original = getattr(owner, name)
-
-    def once(*arguments):
-        monkeypatch.setattr(owner, name, original)
-        original(*arguments)
-        raise InterruptedError("stopped by the test")
-
-    monkeypatch.setattr(owner, name, once)
-
-
-def assert_stops(query):
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        query.awaitTermination()
-
-
 def three_batches(rows, time_of):
     """An early and a late stretch of time, then stragglers from anywhere."""
     rows = random.Random(0).sample(rows, len(rows))
@@ -154,7 +140,7 @@ def test_capture_neither_loses_nor_doubles_lines(spark, source, tmp_path, monkey
     assert_rows(typed_rows(read_landing_csv(spark, landing), TRADE), rows)
 
 
-def test_a_rerun_completes_a_refresh_that_stopped_after_the_insert(spark, source, monkeypatch):
+def test_a_rerun_completes_a_refresh_that_stopped_after_the_insert_or_within_a_write(spark, source, monkeypatch):
     stored = {TICKER: [ticker(at, at * 60_000, 100.0 + at % 3) for at in range(0, 24, 2)], TRADE: [trade(1, 0)]}
     late = {TICKER: [ticker(5, 5 * 60_000, 120.0)], TRADE: [trade(2, 1), trade(1, 3 * 60_000)]}
     for feed in stored:
@@ -168,7 +154,10 @@ def test_a_rerun_completes_a_refresh_that_stopped_after_the_insert(spark, source
     stop_after(monkeypatch, metric_plans, "load_feeds")
     with pytest.raises(InterruptedError):
         metric_plans.refresh_late_data(batches, source.warehouse)
-    refreshed = metric_plans.refresh_late_data(batches, source.warehouse)
+    refresh = partial(metric_plans.refresh_late_data, batches, source.warehouse)
+    for name, step in (("minute_trades", 0), ("rolling_vol_5m", 2), ("features_minute", 1)):
+        assert stopped_at(step, source.warehouse.minute_table(name), refresh)
+    refreshed = refresh()
     source.check(refreshed.drop("is_new"), "features_minute")
     assert_rows(refreshed.where("is_new").select("bucket_ms"), [(minute(5),)])
 
@@ -194,43 +183,95 @@ def test_feature_rows_and_their_scores_follow_every_batch(source, models):
     assert_rows(scores_table(source.warehouse).read(), models.load_for(rows.read()).score(rows.read()))
 
 
-def test_the_learner_scores_first_and_learns_each_label_once(source, models, monkeypatch):
-    def falling(first, last):
-        """Quotes whose mid falls every minute although the bid is larger, which the model does not expect."""
-        rows = (quote(at, at * 60_000 + 20_000, 500.0 - at, 501.0 - at, 3.0) for at in range(first, last))
-        return [frame(BOOK_TICKER, row) for row in rows]
-
-    learner = scoring.OnlineLearner(source.warehouse, models, rate=0.05, max_steps=2)
-    scoring.stream_online_learning(source.frames(falling(0, 6)), learner).awaitTermination()
-    early = learner.read().where(F.col("bucket_ms") < minute(5)).drop("direction").collect()
-    stop_after(monkeypatch, scoring, "write_json")
-    stream = source.frames(falling(6, 10))
-    assert_stops(scoring.stream_online_learning(stream, learner))
-    uninterrupted = learner.state_after(1)
-    scoring.stream_online_learning(stream, learner).awaitTermination()
-
-    replayed = learner.state_after(1)
-    assert replayed.version == uninterrupted.version == 4
-    assert replayed.model.intercepts == pytest.approx(uninterrupted.model.intercepts)
-    assert_rows(learner.read().where(F.col("bucket_ms") < minute(5)).drop("direction"), early)
+def falling(first, last):
+    """Quotes whose mid falls every minute although the bid is larger, which the model does not expect."""
+    rows = (quote(at, at * 60_000 + 20_000, 500.0 - at, 501.0 - at, 3.0) for at in range(first, last))
+    return [frame(BOOK_TICKER, row) for row in rows]
+
+
+def test_the_learner_scores_first_and_learns_the_same_whatever_the_batch_cuts(spark, models, tmp_path, monkeypatch):
+    whole, cut = (Source(spark, tmp_path / name) for name in ("whole", "cut"))
+    eager = partial(scoring.OnlineLearner, models=models, rate=0.05, step_minutes=2)
+    at_once, learner = eager(whole.warehouse), eager(cut.warehouse)
+    scoring.stream_online_learning(whole.frames(falling(0, 10)), at_once).awaitTermination()
+    for first, last in pairwise([0, 1, 4, 5, 8, 10]):
+        stream = cut.frames(falling(first, last))
+        if first == 5:
+            stop_after(monkeypatch, scoring, "write_json")
+            assert_stops(scoring.stream_online_learning(stream, learner))
+        scoring.stream_online_learning(stream, learner).awaitTermination()
+
+    assert learner.state_after(4).model.coefficients == pytest.approx(at_once.state_after(0).model.coefficients)
+    assert_rows(learner.read(), at_once.read())
     scores = learner.read().orderBy("bucket_ms").collect()
-    assert [row.direction for row in scores] == [-1] * 8 + [None] * 2
+    assert [row.direction for row in scores] == [-1] * 7 + [None] * 3
     assert [row.model_version for row in scores] == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4]
     assert scores[-1].p_down > scores[4].p_down > scores[0].p_down
 
 
-@pytest.mark.parametrize("feed", METRIC_FEEDS, ids=lambda feed: feed.name)
-def test_watermarked_windows_equal_the_batch_within_the_delay(spark, source, tmp_path, feed):
-    def build(number, offset):
-        return {
-            TRADE: trade(number, offset, 100.0 + number, maker=number % 2 == 0),
-            BOOK_TICKER: quote(number, offset, 90.0 + number),
-            DEPTH: level(number, offset, ("bid", "ask")[number % 2], 100.0, 1.0 + number),
-            TICKER: ticker(number, offset, 100.0 + number),
-        }[feed]
-
-    rows = [build(number, offset) for number, offset in enumerate([0, 58_000, 59_000, 59_999, 60_000, 130_000])]
-    stream = source.rows(feed, [*rows, rows[2], build(9, 3_600_000)])
-    windows.stream_windowed_metrics(stream, feed, f"{tmp_path}/minutes", "5 minutes").awaitTermination()
-    expected = metric_plans.SUMMARIES[feed].compute(ticks(spark, feed, rows))
-    assert_rows(spark.read.parquet(f"{tmp_path}/minutes"), expected)
+def test_a_small_batch_takes_few_jobs_and_leaves_no_checkpoints(spark, source):
+    def frames(numbers):
+        builders = {TRADE: trade, BOOK_TICKER: quote, TICKER: partial(ticker, price=9.0)}
+        builders[DEPTH] = partial(level, side="bid", price=9.0, qty=1.0)
+        return [frame(feed, build(n, n * 20_000 + 1)) for feed, build in builders.items() for n in numbers]
+
+    def n_jobs_and_checkpoints():
+        return spark._jsc.sc().dagScheduler().nextJobId(), set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    features.stream_feature_rows(source.frames(frames(range(800))), source.warehouse).awaitTermination()
+    jobs_before, checkpoints_before = n_jobs_and_checkpoints()
+    features.stream_feature_rows(source.frames(frames(range(800, 813))), source.warehouse).awaitTermination()
+    jobs_after, checkpoints_after = n_jobs_and_checkpoints()
+    assert checkpoints_after <= checkpoints_before
+    source.check(features.feature_rows_table(source.warehouse).read(), "frame_feature_rows")
+    assert jobs_after - jobs_before <= 65
+
+
+def test_minute_trades_survive_a_stop_at_every_step_of_their_write(source):
+    def run():
+        metrics.stream_minute_metrics(source.data.staged_stream(TRADE), TRADE, source.warehouse).awaitTermination()
+
+    minutes = source.warehouse.minute_table("minute_trades")
+    source.rows(TRADE, [trade(at, at * 60_000) for at in range(11)])
+    run()
+    source.rows(TRADE, [trade(11, 10 * 60_000)])
+    for _ in stops_at_every_step(minutes, run):
+        assert minutes.read().count() == 11
+    source.check(minutes.read(), "trade_totals")
+
+
+def test_latest_quotes_survive_a_stop_at_every_step_of_their_write(source):
+    def run():
+        quotes.stream_latest_quotes(source.data.staged_stream(BOOK_TICKER), source.warehouse).awaitTermination()
+
+    latest = quotes.latest_quotes_table(source.warehouse)
+    source.rows(BOOK_TICKER, [quote(at, at * 60_000, symbol=symbol) for symbol in "ABC" for at in (1, 2, 3)])
+    run()
+    source.rows(BOOK_TICKER, [quote(4, 4 * 60_000, symbol="A"), quote(4, 0, symbol="B")])
+    for _ in stops_at_every_step(latest, run):
+        assert latest.read().count() == 3
+    source.check(latest.read(), "latest_quotes")
+
+
+def test_windows_close_once_and_set_late_trades_aside(source, monkeypatch):
+    deliveries = [
+        [trade(1, 0), trade(2, 179_999, symbol="B")],
+        [trade(3, 59_999, 103.0, 2.0), trade(4, 180_000, symbol="B"), trade(9, 900_000, 0.0), trade(1, 900_000)],
+        [trade(5, 30_000), trade(6, 1, symbol="C"), trade(7, 60_000), trade(3, 5), trade(9, 5), trade(8, 240_000)],
+    ]
+    closing = windows.TradeWindows(source.warehouse)
+    for number, delivery in enumerate(deliveries):
+        stream = source.rows(TRADE, delivery)
+        if number == 2:
+            stop_after(monkeypatch, windows, "write_json")
+            assert_stops(windows.stream_trade_windows(stream, closing))
+        windows.stream_trade_windows(stream, closing).awaitTermination()
+
+    columns = "symbol", "bucket_ms", "n_trades", "vwap", "n_late", "closed_batch"
+    closed = [("AAA", minute(0), 2, 102, 1, 1), ("C", minute(0), 0, None, 1, 1), ("AAA", minute(1), 1, 100, 0, 2)]
+    assert_rows(closing.read().select(*columns), closed)
+    assert_rows(closing.late.read(), deliveries[2][:2])
+    for _ in range(2):
+        closing.finish()
+    still_open = [(symbol, minute(at), 1, 100, 0, None) for symbol, at in (("B", 2), ("B", 3), ("AAA", 4))]
+    assert_rows(closing.read().select(*columns), closed + still_open)

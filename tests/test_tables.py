@@ -7,14 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import level, minute, table, trade
+from tests.builders import level, minute, table, ticker, ticks, trade
 from tests.compare import assert_rows
-from tickloom.feeds import DEPTH, TRADE
-from tickloom.functions.clock import DAY_MS
+from tests.stops import stops_at_every_step
+from tickloom.feeds import DEPTH, TICKER, TRADE
+from tickloom.functions.clock import DAY_MS, HOUR_MS
 from tickloom.operators.keyed import first_arrivals
-from tickloom.operators.minutes import minute_trades
+from tickloom.operators.minutes import minute_trades, rolling_vol_5m
 from tickloom.plans.load import load_feeds, merge_feeds
-from tickloom.plans.metrics import upsert_with_actions
+from tickloom.plans.metrics import refresh_volatility, upsert_with_actions
 from tickloom.sources import tables
 from tickloom.sources.tables import FeedTable, MinuteSet, MinuteTable
 from tickloom.sources.warehouse import Warehouse
@@ -49,7 +50,7 @@ def test_a_stored_row_beats_an_earlier_copy_from_another_day(spark, trades):
     for _ in range(2):
         trades.insert_ignore(table(spark, TRADE.schema, [trade(2, 0, 7.0), trade(3, 0)]))
     assert_rows(trades.read(), [trade(1, DAY_MS), trade(2, DAY_MS), trade(3, 0)])
-    assert trades.partitions() == ["2024-01-01", "2024-01-02"]
+    assert trades.partitions() == ["day=2024-01-01/hour=00", "day=2024-01-02/hour=00"]
 
 
 def test_a_large_table_is_searched_only_where_the_batchs_ids_lie(spark, trades, monkeypatch):
@@ -68,13 +69,21 @@ def test_a_large_table_is_searched_only_where_the_batchs_ids_lie(spark, trades,
     assert_rows(trades.read(), stored + new)
 
 
+def test_one_old_id_among_new_ones_reads_only_its_own_hour(spark, trades, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNINDEXED_BYTES", 0)
+    trades.insert_ignore(table(spark, TRADE.schema, [trade(number, number * 8 * HOUR_MS) for number in range(30)]))
+    nearby = trades.near(table(spark, TRADE.schema, [trade(1, 10 * DAY_MS), trade(30, 10 * DAY_MS)]))
+    assert_rows(nearby, [trade(1, 8 * HOUR_MS)])
+    assert ["day=2024-01-01/hour=08" in file for file in nearby.inputFiles()] == [True]
+
+
 def test_absurd_stamps_are_stored_and_summarized(spark, tmp_path):
     warehouse, stamps = Warehouse(spark, str(tmp_path)), [-1e300, -5.0, 1.7e12, 1e300]
     rows = [trade(n, 0, recv_unix=at) for n, at in enumerate(stamps)]
     load_feeds({TRADE: table(spark, TRADE.schema, rows)}, warehouse)
     minutes = warehouse.minute_table("minute_trades")
     minutes.upsert(minute_trades(warehouse.ticks(TRADE)))
-    assert (minutes.read().count(), minutes.partitions()) == (4, ["1970-01-01", "9999-12-31"])
+    assert (minutes.read().count(), minutes.partitions()) == (4, ["day=1970-01-01/hour=00", "day=9999-12-31/hour=00"])
 
 
 def test_leftovers_of_a_killed_append_are_not_committed(spark, trades, tmp_path):
@@ -88,7 +97,7 @@ def test_leftovers_of_a_killed_append_are_not_committed(spark, trades, tmp_path)
 def test_files_are_ordered_by_symbol_and_time(spark, trades):
     rows = [trade(n, n * 7_919_000 % (2 * DAY_MS), symbol="CAB"[n % 3]) for n in range(300)]
     trades.insert_ignore(table(spark, TRADE.schema, rows))
-    files = list(Path(trades.path).glob("day=*/*.parquet"))
+    files = list(Path(trades.path).rglob("*.parquet"))
     assert len(files) >= 2
     for file in files:
         order = [(row["symbol"], row["recv_unix"]) for row in pq.read_table(file).to_pylist()]
@@ -115,12 +124,12 @@ def test_merging_again_inserts_nothing(spark, tmp_path):
 
 def test_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, notes):
     notes.upsert(noted(spark, (0, "old day"), (DAY, "a"), (DAY + 1, "b")))
-    untouched = set(Path(notes.path, "day=2024-01-01").iterdir())
+    untouched = set(Path(notes.path, "day=2024-01-01").rglob("*"))
     for _ in range(2):
         notes.upsert(noted(spark, (DAY + 1, "x"), (DAY + 2, "y")))
     assert_rows(notes.read(), noted(spark, (0, "old day"), (DAY, "a"), (DAY + 1, "x"), (DAY + 2, "y")))
-    assert set(Path(notes.path, "day=2024-01-01").iterdir()) == untouched
-    (rewritten,) = Path(notes.path).glob("day=2024-01-02/*.parquet")
+    assert set(Path(notes.path, "day=2024-01-01").rglob("*")) == untouched
+    (rewritten,) = Path(notes.path).glob("day=2024-01-02/**/*.parquet")
     assert pq.read_table(rewritten)["note"].to_pylist() == ["a", "x", "y"]
 
 
@@ -130,6 +139,20 @@ def test_upsert_reports_each_rows_action(spark, notes):
     assert_rows(result.select("note", "action"), [("a", "kept"), ("x", "replaced"), ("y", "inserted")])
 
 
+def test_a_late_ticker_affects_its_own_row_and_the_next_five_only_if_it_changes_the_close(spark, tmp_path):
+    minutes = [0, 1, 2, 4, 5, 3 * DAY, 3 * DAY + 1, *range(9 * DAY, 9 * DAY + 4)]
+    stored = [ticker(at, at * 60_000 + 500, 100.0 + at % 7) for at in minutes]
+    late = [ticker(-1, 3 * 60_000, 90.0), ticker(-2, 60_000, 90.0), ticker(-3, (9 * DAY + 3) * 60_000 + 501, 90.0)]
+    volatility = Warehouse(spark, str(tmp_path)).minute_table("rolling_vol_5m")
+    everything = ticks(spark, TICKER, stored + late)
+    volatility.upsert(rolling_vol_5m(ticks(spark, TICKER, stored)))
+    touched = MinuteSet.of(ticks(spark, TICKER, late))
+    flagged = refresh_volatility(volatility, touched.select(everything), touched).flagged(volatility.read())
+    assert_rows(flagged.drop("affected"), rolling_vol_5m(everything))
+    affected = [3, 4, 5, 3 * DAY, 3 * DAY + 1, 9 * DAY, 9 * DAY + 3]
+    assert_rows(flagged.where("affected").select("bucket_ms"), [(minute(at),) for at in affected])
+
+
 @pytest.mark.parametrize("rows, symbol", [([(1, "a"), (1, "b")], "AAA"), ([(1, None)], "AAA"), ([(1, "a")], None)])
 def test_a_broken_constraint_fails_the_upsert_and_changes_nothing(spark, notes, rows, symbol):
     notes.upsert(noted(spark, (0, "stored")))
@@ -150,4 +173,61 @@ def test_context_reaches_back_over_any_gap(spark, notes):
     notes.upsert(busy.union(thin).union(noted(spark, (8 * DAY, "-"), symbol="CCC")))
     touched = MinuteSet.of(noted(spark, (9 * DAY + 5, "")), noted(spark, (9 * DAY, ""), symbol="BBB"))
     expected = [("a", True), ("b", True), ("c", False), ("d", True), ("e", True)]
-    assert_rows(notes.since(touched, lookback=2).select("note", "settled"), expected)
+    assert_rows(notes.around(touched, before=2)[0].select("note", "settled"), expected)
+
+
+@pytest.fixture
+def days_read(monkeypatch):
+    days, scan = set(), MinuteTable._scan
+
+    def watched(table, folders):
+        days.update(folder[len("day=2024-") :][:5] for folder in folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(MinuteTable, "_scan", watched)
+    return days
+
+
+def test_context_is_sought_only_where_it_can_lie(spark, notes, days_read):
+    notes.upsert(noted(spark, *((day * DAY + 600 + at, f"{day}.{at}") for day in range(9) for at in range(5))))
+    notes.upsert(noted(spark, (8 * DAY + 600, "first"), symbol="NEW"))
+    rows, _ = notes.around(MinuteSet.of(noted(spark, (8 * DAY + 601, ""), symbol="NEW")), before=29)
+    assert_rows(rows.select("note"), [("first",)])
+    assert days_read == {"01-09"}
+    days_read.clear()
+    rows, _ = notes.around(MinuteSet.of(noted(spark, (2 * DAY + 603, ""))), before=1, after=2)
+    assert_rows(rows.select("note"), [("2.2",), ("2.3",), ("2.4",), ("3.0",)])
+    assert days_read == {"01-02", "01-03", "01-04"}
+
+
+def test_other_hours_of_the_day_keep_their_files(spark, notes):
+    notes.upsert(noted(spark, (0, "a"), (60, "b")))
+    (early,) = (file for file in notes.read().inputFiles() if "hour=00" in file)
+    notes.replace(MinuteSet.of(noted(spark, (61, ""))), noted(spark, (61, "c")))
+    assert early in notes.read().inputFiles() and notes.read().count() == 3 and notes.superseded() == []
+
+
+def test_a_replacement_that_is_stopped_at_any_step_loses_no_row(spark, notes):
+    untouched, changed = noted(spark, (0, "a"), (60, "b")), noted(spark, (1, "new"))
+    notes.upsert(untouched.union(noted(spark, (1, "old"), (61, "gone"))))
+    minutes = MinuteSet.of(noted(spark, (1, ""), (61, "")))
+    for _ in stops_at_every_step(notes, lambda: notes.replace(minutes, changed)):
+        found = [row.note for row in sorted(notes.read().collect())]
+        assert found in (["a", "old", "b", "gone"], ["a", "new", "b", "gone"], ["a", "new", "b"])
+    assert_rows(notes.read(), untouched.union(changed))
+    for folder in notes.superseded():
+        shutil.rmtree(folder)
+    assert_rows(spark.read.parquet(notes.path).select(notes.columns), notes.read())
+
+
+def test_compaction_keeps_every_row_once_whenever_it_is_stopped(spark, trades):
+    rows = [trade(10 * n + day, day * DAY_MS + 9 - n, symbol="BA"[n % 2]) for n in range(3) for day in range(3)]
+    for start in range(0, 9, 3):
+        trades.insert_ignore(table(spark, TRADE.schema, rows[start : start + 3]))
+    for _ in stops_at_every_step(trades, lambda: trades.compact("2024-01-03")):
+        assert_rows(trades.read(), rows)
+    compacted = set(trades.read().inputFiles())
+    trades.compact("2024-01-03")
+    trades.insert_ignore(table(spark, TRADE.schema, rows))
+    assert list(trades.file_counts().values()) == [1, 1, 3] and set(trades.read().inputFiles()) == compacted
+    assert_rows(trades.read(), rows)
