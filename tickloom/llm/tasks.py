@@ -22,6 +22,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
 # A kernel's working arrays take some tens of times the bytes of its input.
 CHUNK_BYTES = 2 * 1024**2
+BATCH_BYTES = 8 * 1024**2
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -38,9 +40,15 @@ def map_batches(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields its columns by name."""
-    supply_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     as_batch = _batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, kernel(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, kernel(batches))
+        # The worker lives on, and what Arrow's pool holds back is of no use to the next task's NumPy arrays.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_chunks(
@@ -58,7 +66,7 @@ def map_group_batches(
     rows: DataFrame, key: Sequence[str], kernel: Callable[[Iterator[pa.RecordBatch]], Columns], schema: str
 ) -> DataFrame:
     """Stream each group of rows through the kernel."""
-    supply_package(rows.sparkSession)
+    prepare_executors(rows.sparkSession)
     as_batch = _batch_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +82,17 @@ def map_groups(
     return map_group_batches(rows, key, lambda batches: kernel(pa.concat_batches(list(batches))), schema)
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_executors(spark: SparkSession) -> None:
+    """Supply the package, and make the session's Arrow batches small unless it has a size of its own for them.
+
+    The JVM and the Python worker each hold several copies of a batch, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Let the executors import the kernels, whether or not the package is installed there."""
     package = Path(__file__).parents[1]
     # A package that was imported from an archive has reached the executors in the same way.

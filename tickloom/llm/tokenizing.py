@@ -21,8 +21,8 @@ from tickloom.llm.words import split_words
 # The type of the token ids in a binary ``ids`` column.
 TOKEN_TYPE = "<u4"
 # Each Python worker remembers the ids of about this many bytes of words and ids.
-CACHE_BYTES = 64 * 1024**2
-_CHUNK_BYTES = 8 * 1024**2
+CACHE_BYTES = 48 * 1024**2
+_CHUNK_BYTES = 4 * 1024**2
 _TEXTS_PER_CALL = 256
 _PROBE = " It's  4\tWords,\r\n\nthen\x0b\x0c(more) . "
 
@@ -37,7 +37,7 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -75,13 +75,13 @@ class TextEncoder:
         if not self._word_by_word:
             return self._encode_each(texts)
         words = split_words(texts, detached=self._detached_signs)
-        ids, per_word = from_binary(self._ids_of(words.distinct).take(words.codes), TOKEN_TYPE)
+        ids, per_word = from_binary(self._ids_of(words.distinct.cast(pa.binary())).take(words.codes), TOKEN_TYPE)
         return ids, row_sums(per_word, words.per_text)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [np.empty(0, TOKEN_TYPE)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            some = texts.slice(start, _TEXTS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
             encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_TYPE))
             sizes += map(len, encoded)
@@ -98,7 +98,7 @@ class TextEncoder:
         missing = np.flatnonzero(slots < 0)
         slots[missing] = len(self._words) + np.arange(len(missing))
         new_words = words.take(missing)
-        new_ids = to_binary(*self._encode_each(new_words))
+        new_ids = to_binary(*self._encode_each(new_words)).cast(pa.binary())
         self._words = pa.concat_arrays([self._words, new_words])
         self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return self._word_ids.take(slots)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.frames import settle, text_of, valid_texts
 from tickloom.llm.ragged import find_sorted, from_binary, offsets_of, owners, ranges, row_sums, runs, to_list
-from tickloom.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, supply_package
+from tickloom.llm.tasks import CHUNK_BYTES, Columns, chunks, map_chunks, prepare_executors
 from tickloom.llm.words import NOT_ALPHANUMERIC, code_points_before, hash_words, is_among, split_words
 from tickloom.runtime import broadcast_if_small, temporary_snapshots
 from tickloom.sources.files import read_json, write_json
@@ -119,7 +119,7 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
         """The documents that score below the threshold, with all their columns."""
-        supply_package(docs.sparkSession)
+        prepare_executors(docs.sparkSession)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.frames import id_and_text, numbered, settle
 from tickloom.llm.ragged import find_sorted, from_varints, offsets_of, row_sums, to_list, to_varints
-from tickloom.llm.tasks import Columns, map_chunks
+from tickloom.llm.tasks import BATCH_BYTES, Columns, map_chunks
 from tickloom.llm.words import hash_words, split_words
 from tickloom.runtime import temporary_snapshots
 
@@ -25,7 +25,7 @@ BROADCAST_TOKENS = 1_000_000
 _END = int(hash_words(pa.array([""]))[0])
 _TABULATED_TOKENS = 2**17
 # The larger a chunk, the fewer of its words are distinct and need to be hashed, looked up or shuffled.
-_CHUNK_BYTES = 8 * 1024**2
+_CHUNK_BYTES = BATCH_BYTES
 
 
 @dataclass(frozen=True)
