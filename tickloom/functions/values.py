@@ -23,7 +23,8 @@ def parse_sql(text: str, data_type: str) -> str:
     if data_type == "string":
         return f"IF({text} = '', NULL, {text})"
     if data_type == "boolean":
-        return f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+        # lower() would have each executor build Unicode case tables first, which takes seconds.
+        return rf"IF({text} RLIKE r'(?i)^(true|false)\z', try_cast({text} AS boolean), NULL)"
     if data_type == "double":
         # The lambda casts once, and keeps a wide row out of a single generated method too long for the JIT compiler.
         number = f"get(filter(array(try_cast({text} AS double)), x -> abs(x) < double('Infinity')), 0)"

@@ -10,7 +10,7 @@ from tickloom.feeds import FEEDS, Feed
 from tickloom.functions.clock import receive_ms
 from tickloom.operators.keyed import accepted_rows, check_constraints, first_arrivals, rejected_rows
 from tickloom.plans.audit import quarantine_lines
-from tickloom.runtime import concurrently, small_table, snapshot, together, union_all
+from tickloom.runtime import cached, concurrently, small_table, snapshot, together, union_all
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.frames import decoded
 from tickloom.sources.landing import faulty_lines, find_logs, per_log_sql, read_landing_csv, staging_fault, typed_rows
@@ -25,10 +25,12 @@ def rejected_lines_path(staging: Dataset) -> str:
 
 def stage_logs(records: DataFrame, staging: Dataset, feeds: tuple[Feed, ...] = FEEDS) -> None:
     """Replace the staging tables by the typed log records, and set the lines that cannot be staged aside."""
-    outputs = {staging.staged_path(feed): typed_rows(records, feed) for feed in feeds}
     own_records = records.where(F.col("log_name").isin([log for feed in feeds for log in feed.logs]))
-    outputs[rejected_lines_path(staging)] = faulty_lines(own_records, staging_fault())
-    _overwrite_all(staging.spark, outputs)
+    fault, judged = F.col("reason"), own_records.withColumn("reason", staging_fault())
+    # Each line is split and checked once. Logs lie in runs, so each writer skips most cached blocks of the others.
+    with cached(judged.withColumn("line_text", F.when(fault.isNotNull(), F.col("line_text")))) as checked:
+        outputs = {staging.staged_path(feed): typed_rows(checked, feed, fault=fault) for feed in feeds}
+        _overwrite_all(staging.spark, outputs | {rejected_lines_path(staging): faulty_lines(checked, fault)})
 
 
 def stage_frames(frames: DataFrame, staging: Dataset, feeds: tuple[Feed, ...] = FEEDS) -> None:

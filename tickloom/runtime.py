@@ -26,10 +26,14 @@ MAX_BROADCAST_ROWS = 500_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, by default at length.
+    "spark.sql.ui.explainMode": "simple",
     # Lets Spark remove the checkpoint behind a result once the result is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch needs more than the default 100 generated classes, and would compile them all again each time.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Each sort and aggregation starts by zeroing one page, by default of up to 64 MB, however few rows its task has.
+    "spark.buffer.pageSize": "4m",
     # The JVM never compiles a longer method. Above this size Spark then splits its generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
@@ -107,6 +111,17 @@ def temporary_snapshots() -> Iterator[Callable[[DataFrame], DataFrame]]:
             remove_own(frozen.sparkSession, frozen._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the length of a block. The cache is filled first, or concurrent readers would each fill it."""
+    rows.persist()
+    try:
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Hint a broadcast for a counted table; a larger one is left to a shuffle join."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.feeds import CANDLE_KEY, DEPTH, FEEDS, KLINE_FEEDS, KLINES1, LEVEL_KEYS, Feed, Field
 from tickloom.functions.clock import SECOND_MS, rounded_ms, utc_text
 from tickloom.functions.values import parse_sql
+from tickloom.runtime import cached
 from tickloom.sources.files import stream_files
 
 FRAME_SCHEMA = "value string, recv_ts timestamp_ltz"
@@ -153,13 +154,8 @@ def decode(frames: DataFrame, feed: Feed) -> DataFrame:
 def decoded(frames: DataFrame, feeds: Sequence[Feed]) -> Iterator[dict[Feed, DataFrame]]:
     """The typed rows of several feeds, from a single parse of one batch of frames."""
     # In feed order, each reader can skip the cached blocks of the other feeds.
-    parsed = messages(frames, feeds).sortWithinPartitions("feed", "recv_unix").persist()
-    try:
-        # Fill the cache first, or concurrent readers on different executors would each parse the batch.
-        parsed.write.format("noop").mode("append").save()
+    with cached(messages(frames, feeds).sortWithinPartitions("feed", "recv_unix")) as parsed:
         yield {feed: flatten(parsed, feed) for feed in feeds}
-    finally:
-        parsed.unpersist()
 
 
 def decode_klines(frames: DataFrame) -> DataFrame:
@@ -189,18 +185,15 @@ def _flatten(parsed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _with_levels(updates: DataFrame) -> DataFrame:
-    """One row per two-item level, with ``side``, ``price`` and ``qty`` as text. Other levels are dropped alone."""
-    sides = [
-        F.struct(
-            F.lit(side).alias("side"),
-            F.try_variant_get(F.col("data")[key], "$", "array<array<string>>").alias("levels"),
-        )
-        for side, key in LEVEL_KEYS.items()
-    ]
+    """One row per two-item level, with ``side``, ``price`` and ``qty`` as text. Other levels are dropped alone.
+
+    A side's list is unpacked only once it is a row of its own, so a reader of one side never unpacks the other.
+    """
+    sides = [F.struct(F.lit(side).alias("side"), F.col("data")[key].alias("list")) for side, key in LEVEL_KEYS.items()]
     header = F.col("data").dropFields(*LEVEL_KEYS.values()).alias("data")
     return (
         updates.select("feed", header, "recv_unix", "recv_iso", F.inline(F.array(*sides)))
-        .withColumn("level", F.explode("levels"))
+        .withColumn("level", F.explode(F.try_variant_get("list", "$", "array<array<string>>")))
         .where(F.size("level") == 2)
         .withColumns({"price": F.get("level", 0), "qty": F.get("level", 1)})
     )

@@ -43,7 +43,7 @@ def write_landing_csv(rows: DataFrame, landing: str, log: str, batch: str) -> No
     """Add a named batch of a feed's rows to one log. Writing a batch again replaces it, so a replay doubles nothing."""
     if log in _LOG_SIDES:
         rows = rows.where(F.col("side") == _LOG_SIDES[log])
-    flags = {name: F.initcap(F.col(name).cast("string")) for name, kind in rows.dtypes if kind == "boolean"}
+    flags = {name: F.expr(f"elt(int({name}) + 1, 'False', 'True')") for name, kind in rows.dtypes if kind == "boolean"}
     lines = rows.withColumns({**flags, "recv_unix": F.col("recv_unix").cast("decimal(18, 3)")})
     writer = lines.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_LINES)
     writer.csv(f"{landing}/{log}/batch={batch}")
@@ -160,13 +160,14 @@ def loading_fault() -> Column:
     return staging_fault().when(record_symbol().isNull() | identifier.isNull() | no_price, "null_key")
 
 
-def typed_rows(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """The feed's stageable records as typed rows; the bid and ask logs both feed depth."""
-    sound = records.where(F.col("log_name").isin(*feed.logs)).where(staging_fault().isNull())
+def typed_rows(records: DataFrame, feed: Feed, keep: Sequence[str] = (), fault: Column | None = None) -> DataFrame:
+    """The feed's records without a fault, by default ``staging_fault``, as typed rows. Two logs feed depth."""
+    fault = staging_fault() if fault is None else fault
+    sound = records.where(F.col("log_name").isin(*feed.logs)).where(fault.isNull())
     return sound.select(*keep, *(_field(at, field.type).alias(field.name) for at, field in enumerate(feed.fields)))
 
 
 def faulty_lines(records: DataFrame, fault: Column) -> DataFrame:
     """The records that have the fault: where they came from, the ``reason``, and their unchanged text."""
-    origin = [name for name in records.columns if name not in ("fields", "line_text")]
+    origin = [name for name in records.columns if name not in ("fields", "reason", "line_text")]
     return records.select(*origin, fault.alias("reason"), "line_text").where(F.col("reason").isNotNull())

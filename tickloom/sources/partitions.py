@@ -13,10 +13,9 @@ from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.clock import DAY_MS, HOUR_MS, bucket_number, time_bucket, utc_day
+from tickloom.functions.clock import DAY_MS, HOUR_MS
 from tickloom.sources import files
 
 # Layouts, as the ``strftime`` pattern of a partition's folder. Folder names sort by time.
@@ -27,23 +26,23 @@ _LAST_DAY_MS = (date.max - date(1970, 1, 1)).days * DAY_MS
 _own_files: set[str] = set()
 
 
-def partition_hour(time_ms: Column) -> Column:
+def partition_hour_sql(time_ms: str) -> str:
     """The start of the UTC hour, kept within the years 1970 to 9999 so that even absurd stamps have a folder."""
-    return time_bucket(F.least(F.greatest(time_ms, F.lit(0)), F.lit(_LAST_DAY_MS)), HOUR_MS)
+    return f"(bigint(least(greatest({time_ms}, 0), {_LAST_DAY_MS})) div {HOUR_MS} * {HOUR_MS})"
 
 
 class ParquetTable:
-    """A partitioned folder of sorted Parquet files with a declared schema."""
+    """A partitioned folder of sorted Parquet files with a declared schema. ``time_ms`` is a row's time, as SQL."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_ms: Column, order: Sequence[str], layout: str = HOURLY
+        self, spark: SparkSession, path: str, schema: str, time_ms: str, order: Sequence[str], layout: str = HOURLY
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._types = dict(column.split() for column in schema.split(","))
         self.columns = list(self._types)
-        self._hour = partition_hour(time_ms)
+        self._hour = partition_hour_sql(time_ms)
         self._order = order
         self._layout = layout
         self._levels = [level.partition("=")[0] for level in layout.split("/")]
@@ -121,19 +120,23 @@ class ParquetTable:
     def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = f"{self.schema}, day date"
         if not folders:
-            nothing = self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
-            return nothing.select("row.*").limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*self.columns, "day")
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("hour", "state", "version")
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their declared types, so that no writer can leave a file that readers fail on."""
+        if rows.dtypes == list(self._types.items()):
+            return rows
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        hour_of_day = F.lpad(F.pmod(bucket_number(self._hour, HOUR_MS), F.lit(24)).cast("string"), 2, "0")
-        values = {"day": utc_day(self._hour), "hour": hour_of_day, "state": F.lit("current")}
-        return self._declared(rows).withColumns({level: values[level] for level in self._levels})
+        values = {
+            "day": f"date_from_unix_date(int({self._hour} div {DAY_MS}))",
+            "hour": f"lpad(string({self._hour} div {HOUR_MS} % 24), 2, '0')",
+            "state": "'current'",
+        }
+        return self._declared(rows).selectExpr("*", *(f"{values[level]} AS {level}" for level in self._levels))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Each partition's rows in few tasks. A rebalance splits a large partition over several."""
@@ -142,7 +145,8 @@ class ParquetTable:
     def _draft(self, placed: DataFrame) -> tuple[str, dict[str, list[str]]]:
         """Write sorted files where no reader looks; return that folder and each partition's file names."""
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        placed.sortWithinPartitions(*self._levels, *self._order).write.partitionBy(*self._levels).parquet(draft)
+        writer = placed.sortWithinPartitions(*self._levels, *self._order).write.partitionBy(*self._levels)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(draft)
         written = defaultdict(list)
         for file in files.glob(self.spark, draft, "*=*/" * len(self._levels) + "*.parquet"):
             written[posixpath.dirname(file)].append(posixpath.basename(file))

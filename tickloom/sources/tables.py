@@ -19,7 +19,7 @@ from tickloom.operators import keyed
 from tickloom.operators.series import MINUTE_KEY, Series, minute_series
 from tickloom.runtime import broadcast_if_small, measured_snapshot, snapshot, union_all
 from tickloom.sources.files import add_json, latest_json, total_bytes
-from tickloom.sources.partitions import DAILY, HOURLY, UNDIVIDED, ParquetTable, partition_hour
+from tickloom.sources.partitions import DAILY, HOURLY, UNDIVIDED, ParquetTable, partition_hour_sql
 
 # Up to this size, scanning a table's keys is cheaper than working out which of them to skip.
 MAX_UNINDEXED_BYTES = 256 * 1024**2
@@ -30,6 +30,7 @@ _FEW_KEYS = 10_000
 _IDS_PER_CELL = 2**16
 _SYMBOL_SLOTS = 2**16
 _MAX_STRETCHES = 3
+_RECEIVED_MS = f"recv_unix * {SECOND_MS}"
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class MinuteSet:
     def behind(cls, rows: DataFrame, *aggregates: Column) -> tuple:
         """In one pass: a snapshot of the rows, the set of their minutes, and the values of any further aggregates."""
         minute = F.col("bucket_ms")
-        hours = F.collect_set(F.when(minute.isNotNull(), partition_hour(minute)))
+        hours = F.collect_set(F.when(minute.isNotNull(), F.expr(partition_hour_sql("bucket_ms"))))
         measures = F.count(minute), hours, F.min(minute), F.max(minute), *aggregates
         rows, (size, hours, first_ms, last_ms, *values) = measured_snapshot(rows, *measures)
         members = rows.select(*MINUTE_KEY).where(minute.isNotNull())
@@ -121,7 +122,7 @@ class MinuteTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str, values: str, required: Sequence[str] = (), layout: str = HOURLY):
         schema = f"symbol string, bucket_ms bigint, {values}"
-        super().__init__(spark, path, schema, F.col("bucket_ms"), MINUTE_KEY, layout)
+        super().__init__(spark, path, schema, "bucket_ms", MINUTE_KEY, layout)
         self._required = required
         self._first_seen = f"{path}/_first_seen"
 
@@ -207,7 +208,7 @@ class FeedTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
         order = ["symbol", "recv_unix", *feed.key[1:]]
-        super().__init__(spark, path, feed.schema, receive_ms(F.col("recv_unix")), order)
+        super().__init__(spark, path, feed.schema, _RECEIVED_MS, order)
         self.feed = feed
 
     @cached_property
@@ -257,11 +258,12 @@ class FeedTable(ParquetTable):
         n_files = {name: n for name, n in self.file_counts().items() if n > 1 and name < f"day={open_day}"}
         if not n_files:
             return
-        sizes = snapshot(self._scan(self._current(n_files).values()).groupBy(self._hour.alias("hour_ms")).count())
+        scattered = self._scan(self._current(n_files).values())
+        sizes = snapshot(scattered.groupBy(F.expr(self._hour).alias("hour_ms")).count())
         hours = [hour for hour, n in sizes.collect() if n_files[self.partition_of(hour)] > 1 + n // MIN_FILE_ROWS]
         if hours:
             rows = self._placed(self.read(hours))
-            rows = rows.join(broadcast_if_small(sizes, len(n_files)), self._hour == F.col("hour_ms"))
+            rows = rows.join(broadcast_if_small(sizes, len(n_files)), F.expr(f"{self._hour} = hour_ms"))
             file_number = F.pmod(F.xxhash64(*self.feed.key), F.ceil(F.col("count") / FILE_ROWS))
             self._replace(*self._draft(rows.repartition("hour_ms", file_number).drop("hour_ms", "count")))
 
@@ -279,13 +281,13 @@ class RejectTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "feed string, reason string, recv_unix double, record string"
-        super().__init__(spark, path, schema, receive_ms(F.col("recv_unix")), ["feed", "recv_unix", "record"], DAILY)
+        super().__init__(spark, path, schema, _RECEIVED_MS, ["feed", "recv_unix", "record"], DAILY)
 
     def add(self, rows: DataFrame) -> None:
         """Keep each distinct row once, however often it is offered."""
         rows = self._declared(rows).distinct()
         if not self.is_new():
-            rows, (hours,) = measured_snapshot(rows, F.collect_set(self._hour))
+            rows, (hours,) = measured_snapshot(rows, F.collect_set(F.expr(self._hour)))
             rows = rows.join(self.read(hours), ["feed", "record"], "left_anti")
         self.append(rows)
 
@@ -294,7 +296,7 @@ class SymbolTable(ParquetTable):
     """A table with one row per symbol."""
 
     def __init__(self, spark: SparkSession, path: str, values: str):
-        super().__init__(spark, path, f"symbol string, {values}", F.lit(0), ["symbol"], UNDIVIDED)
+        super().__init__(spark, path, f"symbol string, {values}", "0", ["symbol"], UNDIVIDED)
 
     def replace(self, symbols: DataFrame, rows: DataFrame) -> None:
         """Make the rows, which must belong to ``symbols``, the table's whole content for those."""

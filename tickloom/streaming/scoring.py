@@ -12,7 +12,7 @@ from tickloom.models.direction import DirectionModel, constant, predict_with
 from tickloom.operators.labels import HORIZON_S, next_minute_labels
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.plans.training import SCORE_VALUES, ModelFolder, scores_table
-from tickloom.runtime import measured_snapshot, together, union_all
+from tickloom.runtime import cached, measured_snapshot, together, union_all
 from tickloom.sources.files import read_json, write_json
 from tickloom.sources.tables import MinuteSet, MinuteTable
 from tickloom.sources.warehouse import Warehouse
@@ -123,12 +123,9 @@ class OnlineLearner:
         """Take the steps in turn, and score each minute with the model that stood at its start."""
         models = [state.model]
         # In this order, each step can skip the cached blocks of all others.
-        lessons = rows.dropna(subset="step_ms").sortWithinPartitions("step_ms").persist()
-        try:
+        with cached(rows.dropna(subset="step_ms").sortWithinPartitions("step_ms")) as lessons:
             for step_ms in steps_ms:
                 models.append(models[-1].updated(lessons.where(F.col("step_ms") == step_ms), "direction", self.rate))
-        finally:
-            lessons.unpersist()
         n_taken = F.size(F.filter(F.lit(steps_ms).cast("array<bigint>"), lambda step_ms: step_ms <= F.col("bucket_ms")))
         coefficients = constant(np.array([model.coefficients for model in models]))
         versioned = rows.withColumn("model_version", state.version + n_taken)

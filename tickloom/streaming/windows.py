@@ -45,7 +45,7 @@ class TradeWindows:
         self.seen = FeedTable(self.spark, warehouse.path("seen_trades"), _SEEN)
         self.late = FeedTable(self.spark, warehouse.path("late_trades"), TRADE)
         schema = f"symbol string, bucket_ms bigint, {_TOTALS}, closed_batch bigint"
-        self.totals = ParquetTable(self.spark, warehouse.path("closed_minutes"), schema, F.col("bucket_ms"), MINUTE_KEY)
+        self.totals = ParquetTable(self.spark, warehouse.path("closed_minutes"), schema, "bucket_ms", MINUTE_KEY)
         self._closings, self._end = warehouse.path("closings"), warehouse.path("end.json")
 
     def absorb(self, trades: DataFrame, batch_id: int) -> None:
