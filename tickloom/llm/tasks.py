@@ -44,9 +44,8 @@ def map_batches(
     as_batch = _batch_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(as_batch, kernel(batches))
-        # The worker lives on, and what Arrow's pool holds back is of no use to the next task's NumPy arrays.
-        pa.default_memory_pool().release_unused()
+        _share_allocator()
+        return map(as_batch, kernel(batches))
 
     return rows.mapInArrow(apply, schema)
 
@@ -70,6 +69,7 @@ def map_group_batches(
     as_batch = _batch_maker(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_allocator()
         yield as_batch(kernel(batches))
 
     return rows.groupBy(*key).applyInArrow(apply, schema)
@@ -108,6 +108,11 @@ def _supply_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _share_allocator() -> None:
+    """Let Arrow and NumPy reuse each other's freed memory, so that a worker does not keep the peaks of both."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     declared = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch({name: columns[name] for name in declared.names}).cast(declared)

@@ -22,7 +22,6 @@ from tickloom.llm.words import split_words
 TOKEN_TYPE = "<u4"
 # Each Python worker remembers the ids of about this many bytes of words and ids.
 CACHE_BYTES = 48 * 1024**2
-_CHUNK_BYTES = 4 * 1024**2
 _TEXTS_PER_CALL = 256
 _PROBE = " It's  4\tWords,\r\n\nthen\x0b\x0c(more) . "
 
@@ -120,8 +119,7 @@ def cut_into_pieces(
     """
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(read_tokenizer(tokenizer_file)))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    cut = partial(_cut, encoder, max_length, end_id)
-    return map_chunks(valid_texts(docs, id_col, text_col), cut, schema, max_bytes=_CHUNK_BYTES)
+    return map_chunks(valid_texts(docs, id_col, text_col), partial(_cut, encoder, max_length, end_id), schema)
 
 
 def _cut(encoder: Broadcast, max_length: int, end_id: int, chunk: pa.RecordBatch) -> Columns:
