@@ -50,6 +50,24 @@ def test_hits_are_counted_and_located(spark, docs, monkeypatch, as_if_large):
     assert sorted(plain, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("shortest", [1, 4])
+def test_items_of_every_length_are_found_as_by_brute_force(spark, shortest):
+    texts = [prose(seed, seed, vocabulary=4).split() for seed in range(60)]
+    items = [(100 + n, texts[n + 30][-n:]) for n in range(shortest, 14)]
+    items += [(200 + n, prose(-n - 99, n, vocabulary=4).split()) for n in range(shortest + 1, 14)]
+    windows = [(str(name), words[at : at + 10]) for name, words in items for at in range(max(len(words) - 9, 1))]
+
+    def expected(doc_id, words):
+        places = range(len(words))
+        found = [(name, at, len(own)) for name, own in windows for at in places if words[at : at + len(own)] == own]
+        hit = {at + step for _, at, width in found for step in range(width)}
+        return doc_id, len(hit), sorted({name for name, _, _ in found})
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_contamination(docs, table(spark, ITEMS, [(name, " ".join(words)) for name, words in items]))
+    assert_rows(found.select("doc_id", "n_hit", "item_ids"), map(expected, range(len(texts)), texts))
+
+
 def test_documents_or_spans_are_removed(spark, docs):
     benchmark = table(spark, ITEMS, BENCHMARK)
     assert_same_documents(drop_contaminated(docs, benchmark), docs, [case[:2] for case in CASES if not case[3]])

@@ -9,7 +9,7 @@ from tickloom.llm.frames import ascii_lower, id_and_text, let, row_key, same_doc
 from tickloom.runtime import temporary_snapshots, union_all
 
 WINDOW_WORDS = 10
-# One scan of the corpus holds this many 64-bit hashes on each executor. A larger benchmark takes several scans.
+# A broadcast holds at most this many 64-bit hashes, and a scan of the corpus two. A larger benchmark takes more scans.
 MAX_BROADCAST_HASHES = 4_000_000
 MAX_BROADCAST_WINDOW_BYTES = 32 * 1024**2
 _BYTES_PER_ROW = 48
@@ -87,29 +87,58 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
 
 
-def _windows(rows: DataFrame, width: Column) -> DataFrame:
-    """Replace ``text`` by a row for each stretch of ``width`` words, with its ``start``, ``hash`` and ``window``."""
+def _worded(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words``."""
     # Exploding one element keeps the optimizer from splitting the text again inside each pushed-down filter.
-    worded = rows.withColumn("words", F.explode(F.array(_words(F.col("text"))))).withColumn("width", width)
-    worded = worded.where(F.col("width").between(1, F.size("words")))
-    placed = worded.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))))
-    window = F.slice("words", F.col("start") + 1, F.col("width"))
-    return placed.withColumns({"hash": F.xxhash64(window), "window": F.concat_ws(" ", window)}).drop("text", "words")
+    return rows.withColumn("words", F.explode(F.array(_words(F.col("text"))))).drop("text")
+
+
+def _starts(worded: DataFrame, width: Column) -> DataFrame:
+    """A row for each ``start`` of a stretch of ``width`` words."""
+    fitting = worded.where(width.between(1, F.size("words")))
+    return fitting.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
+
+
+def _stretch(width: Column) -> Column:
+    return F.slice("words", F.col("start") + 1, width)
+
+
+def _windows(placed: DataFrame) -> DataFrame:
+    """Replace ``words`` by the ``window`` of ``width`` words from ``start``, and its ``hash``."""
+    window = _stretch(F.col("width"))
+    return placed.withColumns({"hash": F.xxhash64(window), "window": F.concat_ws(" ", window)}).drop("words")
+
+
+def _suspects(texts: DataFrame, known: DataFrame, widths: list[int]) -> DataFrame:
+    """The windows of the texts that have the hash of a known one.
+
+    Each place is visited once, however many widths there are: its first words tell which widths are worth trying.
+    """
+    shortest = F.lit(min(widths, default=1))
+    placed = _starts(_worded(texts), shortest)
+    if len(widths) > 1:
+        opening = F.xxhash64(F.slice(F.split("window", " "), 1, shortest)).alias("opening")
+        openings = F.broadcast(known.select(opening, "width").distinct())
+        placed = placed.join(openings, F.xxhash64(_stretch(shortest)) == F.col("opening"))
+        placed = placed.where(F.col("start") + F.col("width") <= F.size("words")).drop("opening")
+    else:
+        placed = placed.withColumn("width", shortest)
+    return _windows(placed).join(F.broadcast(known.select("hash")), "hash", "left_semi")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
     """``doc_id, row_key, item_ids, spans`` of the contaminated documents."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_of(F.col("text")).alias("text"))
+    items = _worded(benchmark.select(F.col("item_id").cast("string"), text_of(F.col("text")).alias("text")))
+    items = items.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
     with temporary_snapshots() as keep:
-        known = settle(_windows(items, F.least(F.size("words"), F.lit(window_words))).drop("start").distinct())
+        known = settle(_windows(_starts(items, F.col("width"))).drop("start").distinct())
         row_bytes = F.octet_length(F.concat_ws("", "window", "item_id")) + _BYTES_PER_ROW
         n_known, widths, size = known.agg(F.count("*"), F.collect_set("width"), F.sum(row_bytes)).first()
         texts = id_and_text(docs, id_col, text_col).withColumn("row_key", row_key())
-        scanned = _windows(texts, F.explode(F.lit(sorted(widths)).cast("array<int>")))
 
         n_scans = max(math.ceil(n_known / MAX_BROADCAST_HASHES), 1)
-        hash_sets = (known.where(F.pmod("hash", F.lit(n_scans)) == scan).select("hash") for scan in range(n_scans))
-        suspects = union_all(settle(scanned.join(F.broadcast(hashes), "hash", "left_semi")) for hashes in hash_sets)
+        hash_sets = (known.where(F.pmod("hash", F.lit(n_scans)) == scan) for scan in range(n_scans))
+        suspects = union_all(settle(_suspects(texts, some, widths)) for some in hash_sets)
 
         sources = known.select("window", "item_id")
         sources = F.broadcast(sources) if (size or 0) <= MAX_BROADCAST_WINDOW_BYTES else sources
