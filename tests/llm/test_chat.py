@@ -60,6 +60,26 @@ def test_long_conversations_are_split_into_parts_that_join_up(spark):
     assert_rows(join_parts(split), format_chats(turns))
 
 
+def test_digests_do_not_depend_on_which_conversations_are_split(spark):
+    rows = hostile_turns()[:-2]
+    turns = table(spark, TURNS, rows)
+    lengths = {chat.conv_id: len(chat.formatted) for chat in format_chats(turns).collect()}
+    assert_rows(chat_digests(turns, turns_per_part=10), [(*row, lengths[row[0]]) for row in digests(rows)])
+
+
+@pytest.mark.parametrize("turn", [None, 0])
+def test_parts_are_bounded_although_all_turns_are_tied(spark, turn):
+    turns = table(spark, TURNS, [(None, turn, "user", str(number % 3)) for number in range(90)])
+    sizes = [chat.n_turns for chat in format_chats(turns, turns_per_part=7).collect()]
+    assert sum(sizes) == 90 and max(sizes) <= 7
+
+
+def test_joining_parts_formats_each_conversation_once(spark):
+    formatted = format_chats(table(spark, TURNS, hostile_turns()[:-2]), turns_per_part=10)
+    before, after = (str(rows._jdf.queryExecution().optimizedPlan()) for rows in (formatted, join_parts(formatted)))
+    assert before.count("MapInArrow") == after.count("MapInArrow") == 2
+
+
 def test_the_sample_conversations_and_an_empty_table(spark, sample_dir):
     rows = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
     assert_rows(chat_digests(read_table(spark, sample_dir, "conversations")).drop("formatted_chars"), digests(rows))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import let, text_of
+from tickloom.llm.frames import let, settle, text_of
 from tickloom.llm.ragged import from_binary, offsets_of, ranges, row_sums, runs, to_list
 from tickloom.llm.tasks import CHUNK_BYTES, Columns, chunks, map_batches
 from tickloom.llm.words import code_points_before
@@ -21,7 +21,6 @@ from tickloom.runtime import broadcast_if_small
 ESCAPE = "\\"
 TURNS_PER_PART = 10_000
 _SPANS = "array<struct<start long, end long, byte_start long, byte_end long>>"
-_LAST_PART = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -105,7 +104,8 @@ def format_chats(
 
     ``loss_spans`` cover just the texts of the template's loss roles, in code points and in bytes, ends excluded. A
     conversation is one row, with a null ``part``. Only one of more than ``turns_per_part`` turns is spread over tasks,
-    as a part for each range of that many turn numbers; ``join_parts`` puts those together.
+    in parts of at most that many turns, however the turns are numbered. Part numbers rise with the turns, but have gaps
+    and may differ from run to run; ``join_parts`` puts the parts together.
 
     Null texts and roles count as empty, and null ids form one conversation. Null turns come last; ties go by role and
     text, and a repeated row is a repeated turn. Other columns are ignored.
@@ -115,13 +115,23 @@ def format_chats(
         F.col("turn").cast("long"),
         *(F.make_valid_utf8(text_of(F.col(name))).alias(name) for name in ("role", "text")),
     )
-    long = rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_part)
-    rows = rows.join(broadcast_if_small(long, long.count()), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    part = F.when(F.col("count").isNotNull(), F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_PART)))
-    gathered = rows.select("conv_id", part.alias("part"), "turn", "role", "text").repartition("conv_id", "part")
-    ordered = gathered.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
-    schema = f"conv_id long, part long, n_turns long, formatted string, loss_spans {_SPANS}"
-    return map_batches(ordered, lambda batches: map(partial(_assemble, template), _whole_parts(batches)), schema)
+    order = "conv_id", F.asc_nulls_last("turn"), "role", "text"
+    long = settle(rows.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_part))
+    long, is_long = broadcast_if_small(long, n_long := long.count()), F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    def assembled(ordered: DataFrame) -> DataFrame:
+        schema = f"conv_id long, part long, n_turns long, formatted string, loss_spans {_SPANS}"
+        return map_batches(ordered, lambda batches: map(partial(_assemble, template), _whole_parts(batches)), schema)
+
+    # Each branch tells the optimizer whether its parts are null, so that a filter for one kind skips the other's work.
+    no_part = F.lit(None).cast("long")
+    whole = rows.join(long, is_long, "left_anti").repartition("conv_id").sortWithinPartitions(*order)
+    whole = assembled(whole.withColumn("part", no_part)).withColumn("part", no_part)
+    if not n_long:
+        return whole
+    part = F.expr(f"monotonically_increasing_id() div {turns_per_part}")
+    split = assembled(rows.join(long, is_long, "left_semi").orderBy(*order).withColumn("part", part))
+    return whole.union(split.withColumn("part", F.coalesce("part", F.lit(0))))
 
 
 def join_parts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

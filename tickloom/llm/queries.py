@@ -7,8 +7,9 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.chat import ChatTemplate, format_chats, join_parts, masked_texts
+from tickloom.llm.chat import TURNS_PER_PART, ChatTemplate, format_chats, masked_texts
 from tickloom.llm.decontamination import find_contamination
+from tickloom.llm.digests import digest_parts
 from tickloom.llm.frames import text_of
 from tickloom.llm.language_model import TrigramModel
 from tickloom.llm.near_duplicates import find_near_duplicates
@@ -116,23 +117,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that can be read back from the result."""
     template, formatted = ChatTemplate(), F.col("formatted")
-    read_back = join_parts(format_chats(turns, template), template).select(
+    read_back = format_chats(turns, template, turns_per_part).select(
         "conv_id",
+        "part",
         template.parse(formatted).alias("turns"),
         F.concat_ws("", masked_texts(formatted, F.col("loss_spans"))).alias("masked"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
+        (F.length(formatted) - F.when(F.col("part").isNull(), len(template.begin)).otherwise(0)).alias("turn_chars"),
     )
     listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+    measured = read_back.withColumns(
+        {"listed": F.concat_ws("", listed), "n_turns": F.size("turns"), "loss_chars": F.length("masked")}
+    )
+    return digest_parts(measured, "conv_id", ["listed", "masked"], ["n_turns", "loss_chars", "turn_chars"]).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", listed), 256).alias("turns_sha256"),
-        F.length("masked").cast("long").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
-        "formatted_chars",
+        "n_turns",
+        F.col("listed").alias("turns_sha256"),
+        "loss_chars",
+        F.col("masked").alias("loss_sha256"),
+        (F.col("turn_chars") + len(template.begin)).alias("formatted_chars"),
     )
 
 
