@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.compare import assert_rows
-from tests.llm.corpus import documents, odd_rows, sample_rows, table, tricky_texts
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, table, tricky_texts
 from tickloom.llm import tokenizing
 from tickloom.llm.packing import assemble_sequences, best_fit_decreasing, lower_bound, pack_pieces, report_packing
 from tickloom.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, sequence_layout
@@ -64,6 +64,15 @@ def test_ids_are_the_librarys_while_the_word_cache_turns_over(file, texts):
     assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.mark.parametrize("odd_word", ["plain", "\xa0", "\x01", "a\x01b", "\u0301", "<|endoftext|>", "ΟΔΟΣ"])
+def test_words_that_are_encoded_together_keep_their_own_ids(odd_word):
+    library, _ = library_and_encoder(PACKING_TOKENIZER)
+    texts = [f"{prose(seed, 150)} {odd_word} {prose(-seed, 70)}" for seed in range(1, 12)]
+    ids, sizes = TextEncoder(read_tokenizer(PACKING_TOKENIZER)).encode(pa.array(texts))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(0, 24), min_size=1, max_size=8), st.sampled_from([24, 25]))
 def test_the_optimum_lies_between_the_bound_and_the_packing(lengths, capacity):

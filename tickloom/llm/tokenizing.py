@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tickloom.llm.frames import valid_texts
-from tickloom.llm.ragged import from_binary, owners, ranges, row_sums, to_binary
+from tickloom.llm.ragged import from_binary, owners, ranges, row_sums, runs, to_binary
 from tickloom.llm.tasks import Columns, map_chunks
 from tickloom.llm.words import split_words
 
 # The type of the token ids in a binary ``ids`` column.
 TOKEN_TYPE = "<u4"
 # Each Python worker remembers the ids of about this many bytes of words and ids.
-CACHE_BYTES = 48 * 1024**2
-_TEXTS_PER_CALL = 256
+CACHE_BYTES = 16 * 1024**2
+_TEXTS_PER_CALL = 16
+_WORDS_PER_TEXT = 64
+# A rare word of one token. It stands between the words that are encoded as one text.
+_DIVIDER = b" \x01 "
 _PROBE = " It's  4\tWords,\r\n\nthen\x0b\x0c(more) . "
 
 
@@ -86,6 +89,20 @@ class TextEncoder:
             sizes += map(len, encoded)
         return np.concatenate(ids), np.array(sizes, np.int64)
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_each`` for single words. The library spends more on a text than on a word, so words share texts."""
+        divider, _ = self._encode_each(pa.array([_DIVIDER]))
+        if len(divider) != 1:
+            return self._encode_each(words)
+        data, sizes = from_binary(pc.binary_join_element_wise(words, _DIVIDER, b""))
+        _, per_text = runs(np.arange(len(words)) // _WORDS_PER_TEXT)
+        ids, _ = self._encode_each(to_binary(data, row_sums(sizes, per_text)))
+        ends = np.flatnonzero(ids == divider)
+        # With the divider's token inside a word, there is no telling where the words end.
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         while self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
             # Frequent words are met early, so the older half is the one to keep.
@@ -97,7 +114,7 @@ class TextEncoder:
         missing = np.flatnonzero(slots < 0)
         slots[missing] = len(self._words) + np.arange(len(missing))
         new_words = words.take(missing)
-        new_ids = to_binary(*self._encode_each(new_words)).cast(pa.binary())
+        new_ids = to_binary(*self._encode_words(new_words)).cast(pa.binary())
         self._words = pa.concat_arrays([self._words, new_words])
         self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return self._word_ids.take(slots)
