@@ -1,17 +1,20 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables, and covers its whole table.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
 ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.alignment import align_tokens
 from tickloom.llm.chat import TURNS_PER_PART, ChatTemplate, format_chats, masked_texts
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.digests import digest_parts
+from tickloom.llm.divergence import audit_sources
 from tickloom.llm.frames import text_of
 from tickloom.llm.language_model import TrigramModel
+from tickloom.llm.link_counts import score_links
 from tickloom.llm.near_duplicates import find_near_duplicates
 from tickloom.llm.packing import pack_pieces
 from tickloom.llm.quality import judge_quality
@@ -33,6 +36,7 @@ URL_RULES = (
 LANGUAGE_MODEL_FOLDS, TOXICITY_FOLDS = 10, 5
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 2048, 0
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CLOSE_COPIES = Similarity(percent=85)
 N_SHARDS = 16
 
@@ -145,3 +149,17 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every document and flag those above the limit."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), COUNTING_TOKENIZER)
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of each language, the other sources by how far it diverges, and its most typical terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizations of every document, and measure how usual its links are in the whole corpus."""
+    docs, sizes = read_table(spark, data_dir, "documents"), ("n_a", "n_b", "n_groups", "n_links")
+    aligned = align_tokens(docs, *ALIGNED_TOKENIZERS, (*sizes, "groups", "id_pairs"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")

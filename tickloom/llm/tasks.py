@@ -18,7 +18,7 @@ from tickloom.llm.ragged import offsets_of, runs
 from tickloom.runtime import new_run_folder
 from tickloom.sources.files import write_bytes
 
-Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
+Columns = Mapping[str, np.ndarray | pa.Array | Sequence] | pa.RecordBatch
 
 # A kernel's working arrays take some tens of times the bytes of its input.
 CHUNK_BYTES = 2 * 1024**2
@@ -82,6 +82,11 @@ def map_groups(
     return map_group_batches(rows, key, lambda batches: kernel(pa.concat_batches(list(batches))), schema)
 
 
+def extended_schema(rows: DataFrame, added: str) -> str:
+    """The schema for a kernel that passes a table's columns on and adds some."""
+    return ", ".join([*(f"`{name}` {kind}" for name, kind in rows.dtypes), added])
+
+
 def prepare_executors(spark: SparkSession) -> None:
     """Supply the package, and make the session's Arrow batches small unless it has a size of its own for them.
 

@@ -52,7 +52,7 @@ class TokenCounter:
         order = np.argsort(pairs)
         self._pairs, self._ranks = pairs[order], np.append(order, _NO_MERGE).astype(np.int32)
         self._merged = np.array([vocabulary[left + right] for left, right in merges], np.int32)
-        self._byte_ids = np.array([vocabulary[symbol] for symbol in _byte_symbols()], np.int32)
+        self._byte_ids = np.array([vocabulary[symbol] for symbol in byte_symbols()], np.int32)
         self._byte_pair_ranks = self._rank(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
         specials = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
         self._specials = "|".join(map(re.escape, specials))
@@ -142,7 +142,7 @@ def _kinds_of(points: np.ndarray) -> np.ndarray:
     return _kinds[points]
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """How vocabularies spell bytes: a visible one as itself, the others as the characters from U+0100 on."""
     stand_ins = map(chr, range(256, 512))
     return [chr(byte) if chr(byte).isprintable() and byte != ord(" ") else next(stand_ins) for byte in range(256)]

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tickloom.llm.frames import valid_texts
 from tickloom.llm.ragged import from_binary, owners, ranges, row_sums, runs, to_binary
 from tickloom.llm.tasks import Columns, map_chunks
-from tickloom.llm.words import split_words
+from tickloom.llm.words import WordCache, split_words
 
 # The type of the token ids in a binary ``ids`` column.
 TOKEN_TYPE = "<u4"
@@ -29,9 +29,14 @@ _DIVIDER = b" \x01 "
 _PROBE = " It's  4\tWords,\r\n\nthen\x0b\x0c(more) . "
 
 
+def tokenizer_path(file: str, folder: str | None = None) -> Path:
+    """A relative name is looked up in the folder, by default ``$TOKENIZER_DIR``."""
+    return Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
+
+
 def read_tokenizer(file: str, folder: str | None = None) -> str:
-    """A tokenizer file's content. A relative name is looked up in the folder, by default ``$TOKENIZER_DIR``."""
-    return Path(folder or os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
+    """The content of a ``tokenizers`` file."""
+    return tokenizer_path(file, folder).read_text(encoding="utf-8")
 
 
 class TextEncoder:
@@ -39,7 +44,7 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self._cache = WordCache(CACHE_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -104,20 +109,7 @@ class TextEncoder:
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        while self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
-            # Frequent words are met early, so the older half is the one to keep.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        wanted_as = pc.index_in(self._words, value_set=words)
-        slots = np.full(len(words), -1)
-        slots[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
-        missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        new_ids = to_binary(*self._encode_words(new_words)).cast(pa.binary())
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return self._word_ids.take(slots)
+        return self._cache.get(words, lambda new: to_binary(*self._encode_words(new)).cast(pa.binary()))
 
 
 def cut_into_pieces(

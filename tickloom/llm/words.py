@@ -1,10 +1,12 @@
 """Split a batch of texts into words without making a Python object for each word."""
 
 import string
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.ragged import from_binary, offsets_of, to_binary
@@ -55,3 +57,28 @@ def hash_words(words: pa.Array) -> np.ndarray:
 def code_points_before(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte offsets into UTF-8 data, as offsets in code points."""
     return offsets - np.searchsorted(np.flatnonzero(data >> 6 == 0b10), offsets)
+
+
+class WordCache:
+    """Remembers a value for each word, within about ``max_bytes`` of words and values."""
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
+        self._words, self._values = pa.array([], pa.binary()), pa.nulls(0)
+
+    def get(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The values of distinct binary words. Those that are not known are computed in one call."""
+        while self._words.nbytes + self._values.nbytes > self._max_bytes:
+            # Frequent words are met early, so the older half is the one to keep.
+            half = len(self._words) // 2
+            self._words, self._values = self._words[:half], self._values[:half]
+        wanted_as = pc.index_in(self._words, value_set=words)
+        slots = np.full(len(words), -1)
+        slots[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
+        missing = np.flatnonzero(slots < 0)
+        slots[missing] = len(self._words) + np.arange(len(missing))
+        new_words = words.take(missing)
+        new_values = compute(new_words)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._values = pa.concat_arrays([self._values.cast(new_values.type), new_values])
+        return self._values.take(slots)
