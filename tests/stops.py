@@ -1,11 +1,13 @@
 """Stop a job at a chosen point, as if it were killed there."""
 
+import secrets
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tickloom.sources import files, partitions
+from tickloom.sources import files
 
 MESSAGE = "stopped by the test"
 
@@ -27,29 +29,48 @@ def assert_stops(query):
         query.awaitTermination()
 
 
+def as_a_later_process():
+    """From here on, the files written so far count as those of an earlier run."""
+    files.RUN_ID = secrets.token_hex(6)
+
+
 def stopped_at(step, table, job):
     """Run a job until just before its file operation number ``step`` on a table; tell whether it got that far.
 
-    Like a new process, the next attempt does not know which files the stopped one wrote.
+    A write by Spark can also stop when all but one of its files are in place, and when all are. The next attempt runs
+    as a later process.
     """
-    steps = count()
+    steps, add_parquet = count(), files.add_parquet
+
+    def is_due(path):
+        return f"{path}/".startswith(f"{table.path}/") and next(steps) == step
 
     def guarded(operation):
         def run(spark, path, *arguments):
-            if path.startswith(f"{table.path}/") and next(steps) == step:
+            if is_due(path):
                 raise InterruptedError(MESSAGE)
             operation(spark, path, *arguments)
 
         return run
 
+    def add_some(spark, path, writer):
+        before = set(Path(path).glob("*=*/**/*.parquet"))
+        add_parquet(spark, path, writer)
+        for n_lost in (1, 0):
+            if is_due(path):
+                for file in sorted(set(Path(path).glob("*=*/**/*.parquet")) - before)[:n_lost]:
+                    file.unlink()
+                raise InterruptedError(MESSAGE)
+
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("move", "write_bytes", "remove_own"):
+        patch.setattr(files, "add_parquet", add_some)
+        for name in ("add_parquet", "make_folder", "write_bytes", "remove_own"):
             patch.setattr(files, name, guarded(getattr(files, name)))
         try:
             job()
         except (InterruptedError, StreamingQueryException) as stop:
             assert MESSAGE in str(stop)
-            partitions._own_files.clear()
+            as_a_later_process()
             return True
     return False
 

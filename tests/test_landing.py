@@ -57,7 +57,7 @@ def test_rows_survive_the_round_trip_through_a_log(spark, tmp_path):
 
 def test_written_lines_have_the_log_format(spark, tmp_path):
     write_landing_csv(table(spark, TRADE.schema, [trade(1, 500, maker=True)]).coalesce(1), str(tmp_path), "trade", "0")
-    (written,) = tmp_path.glob("trade/batch=0/*.csv")
+    (written,) = tmp_path.glob("trade/day=2024-01-01/batch=0/*.csv")
     line = ",,AAA,1,100.0,1.0,,,,True,1704067200.500,2024-01-01T00:00:00.500000Z"
     assert written.read_text().splitlines() == [",".join(TRADE.columns), line]
 

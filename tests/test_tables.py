@@ -2,6 +2,7 @@
 
 import math
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,14 +10,14 @@ import pytest
 
 from tests.builders import level, minute, table, ticker, ticks, trade
 from tests.compare import assert_rows
-from tests.stops import stops_at_every_step
+from tests.stops import as_a_later_process, stops_at_every_step
 from tickloom.feeds import DEPTH, TICKER, TRADE
 from tickloom.functions.clock import DAY_MS, HOUR_MS
 from tickloom.operators.keyed import first_arrivals
 from tickloom.operators.minutes import minute_trades, rolling_vol_5m
 from tickloom.plans.load import load_feeds, merge_feeds
 from tickloom.plans.metrics import refresh_volatility, upsert_with_actions
-from tickloom.sources import tables
+from tickloom.sources import files, tables
 from tickloom.sources.tables import FeedTable, MinuteSet, MinuteTable
 from tickloom.sources.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ def trades(spark, tmp_path):
 
 @pytest.fixture
 def notes(spark, tmp_path):
-    return MinuteTable(spark, f"{tmp_path}/notes", "note string", required=["note"])
+    return MinuteTable(spark, f"{tmp_path}/notes", "note string", required=["note"], grace_s=0)
 
 
 def noted(spark, *rows, symbol="AAA"):
@@ -97,9 +98,9 @@ def test_leftovers_of_a_killed_append_are_not_committed(spark, trades, tmp_path)
 def test_files_are_ordered_by_symbol_and_time(spark, trades):
     rows = [trade(n, n * 7_919_000 % (2 * DAY_MS), symbol="CAB"[n % 3]) for n in range(300)]
     trades.insert_ignore(table(spark, TRADE.schema, rows))
-    files = list(Path(trades.path).rglob("*.parquet"))
-    assert len(files) >= 2
-    for file in files:
+    written = list(Path(trades.path).rglob("*.parquet"))
+    assert len(written) >= 2
+    for file in written:
         order = [(row["symbol"], row["recv_unix"]) for row in pq.read_table(file).to_pylist()]
         assert order == sorted(order)
 
@@ -213,7 +214,7 @@ def test_a_replacement_that_is_stopped_at_any_step_loses_no_row(spark, notes):
     minutes = MinuteSet.of(noted(spark, (1, ""), (61, "")))
     for _ in stops_at_every_step(notes, lambda: notes.replace(minutes, changed)):
         found = [row.note for row in sorted(notes.read().collect())]
-        assert found in (["a", "old", "b", "gone"], ["a", "new", "b", "gone"], ["a", "new", "b"])
+        assert found in (["a", "old", "b", "gone"], ["a", "new", "b"])
     assert_rows(notes.read(), untouched.union(changed))
     for folder in notes.superseded():
         shutil.rmtree(folder)
@@ -231,3 +232,70 @@ def test_compaction_keeps_every_row_once_whenever_it_is_stopped(spark, trades):
     trades.insert_ignore(table(spark, TRADE.schema, rows))
     assert list(trades.file_counts().values()) == [1, 1, 3] and set(trades.read().inputFiles()) == compacted
     assert_rows(trades.read(), rows)
+
+
+@pytest.mark.parametrize("n_days", [2, 6])
+def test_new_rows_join_the_current_version_of_a_compacted_hour(spark, trades, n_days):
+    rows = [trade(10 * n + day, day * DAY_MS + 9 - n, symbol="BA"[n % 2]) for n in range(4) for day in range(n_days)]
+    for batch in (rows[:n_days], rows[n_days : 2 * n_days]):
+        trades.insert_ignore(table(spark, TRADE.schema, batch))
+    trades.compact("2024-01-02")
+    trades.insert_ignore(table(spark, TRADE.schema, rows))
+    assert_rows(trades.read(), rows)
+    for file in Path(trades.path).rglob("*.parquet"):
+        assert pq.read_table(file)["symbol"].to_pylist() != ["B", "A"]
+
+
+def test_publishing_takes_the_same_few_steps_however_many_hours_are_written(spark, tmp_path, monkeypatch):
+    steps, write_bytes, remove_own = [], files.write_bytes, files.remove_own
+    monkeypatch.delattr(files, "move")
+    monkeypatch.delattr(files, "make_folder")
+    monkeypatch.setattr(files, "write_bytes", lambda *arguments: steps.append(write_bytes(*arguments)))
+    monkeypatch.setattr(files, "remove_own", lambda *arguments: steps.append(remove_own(*arguments)))
+    notes = MinuteTable(spark, str(tmp_path), "note string")
+    for note in ("old", "new"):
+        notes.upsert(noted(spark, *((60 * hour, note) for hour in range(60))))
+    assert len(steps) == 5
+    assert_rows(notes.read().groupBy("note").count(), [("new", 60)])
+
+
+def test_an_open_reader_keeps_its_rows_until_the_grace_period_is_over(spark, tmp_path, monkeypatch):
+    notes = MinuteTable(spark, str(tmp_path), "note string", grace_s=600)
+    notes.upsert(noted(spark, (0, "old"), (60, "gone")))
+    held = notes.read()
+    notes.upsert(noted(spark, (0, "new")))
+    notes.replace(MinuteSet.of(noted(spark, (60, ""))), noted(spark))
+    assert_rows(held, noted(spark, (0, "old"), (60, "gone")))
+    assert len(notes.superseded()) == 2
+
+    clock = time.monotonic
+    monkeypatch.setattr(time, "monotonic", lambda: clock() + 600)
+    notes.upsert(noted(spark, (DAY, "elsewhere")))
+    assert notes.superseded() == []
+
+
+def test_a_version_with_a_file_of_another_run_is_never_removed(spark, tmp_path):
+    trades = FeedTable(spark, str(tmp_path), TRADE, grace_s=0)
+    trades.insert_ignore(table(spark, TRADE.schema, [trade(1, 0)]))
+    as_a_later_process()
+    for number in (2, 3):
+        trades.insert_ignore(table(spark, TRADE.schema, [trade(number, 0), trade(10 + number, HOUR_MS)]))
+    trades.compact("2024-01-02")
+    assert trades.superseded() == [f"{tmp_path}/day=2024-01-01/hour=00/version=0"] and trades.read().count() == 5
+
+
+def test_a_clock_that_was_set_back_does_not_hide_a_write(spark, notes, monkeypatch):
+    notes.upsert(noted(spark, (0, "old")))
+    as_a_later_process()
+    monkeypatch.setattr(time, "time_ns", lambda: 10**18)
+    notes.upsert(noted(spark, (0, "new")))
+    assert_rows(notes.read(), noted(spark, (0, "new")))
+
+
+def test_revising_late_minutes_rewrites_only_the_hours_that_differ(spark, notes):
+    notes.upsert(noted(spark, (0, "same"), (60, "old"), (120, "gone"), (DAY, "last")))
+    before = set(notes.read().inputFiles())
+    revised = noted(spark, (0, "same"), (60, "new"), (180, "added"))
+    notes.revise(MinuteSet.of(revised, noted(spark, (120, ""))), revised)
+    assert_rows(notes.read(), revised.union(noted(spark, (DAY, "last"))))
+    assert ["hour=00" in file for file in before & set(notes.read().inputFiles())] == [True, True]

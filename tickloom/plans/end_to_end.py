@@ -18,11 +18,13 @@ from tickloom.plans.training import ModelFolder
 from tickloom.runtime import temporary_snapshots
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import FeatureExport
-from tickloom.sources.files import add_json, exists, json_history
+from tickloom.sources.files import exists
 from tickloom.sources.frames import read_frames
-from tickloom.sources.landing import find_logs, read_landing_csv
+from tickloom.sources.landing import read_landing_csv
+from tickloom.sources.ledger import LogLedger
+from tickloom.sources.partitions import GRACE_S
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.ingest import capture_frames
+from tickloom.streaming.ingest import capture_frames, is_captured
 
 STAGES = ("capture", "stage", "load", "metrics", "features")
 
@@ -33,6 +35,7 @@ class Project:
 
     spark: SparkSession
     root: str
+    grace_s: float = GRACE_S
 
     @property
     def landing(self) -> str:
@@ -44,7 +47,7 @@ class Project:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, f"{self.root}/tables")
+        return Warehouse(self.spark, f"{self.root}/tables", self.grace_s)
 
     @property
     def export(self) -> FeatureExport:
@@ -56,7 +59,7 @@ class Project:
 
     def live(self, job: str) -> Warehouse:
         """The tables that one streaming job keeps for itself."""
-        return Warehouse(self.spark, f"{self.root}/live/{job}")
+        return Warehouse(self.spark, f"{self.root}/live/{job}", self.grace_s)
 
 
 def run_stages(
@@ -97,26 +100,25 @@ def run_stages(
 
 
 def absorb_new_logs(project: Project, landing: str) -> None:
-    """Stage and load the logs that are new or have grown, and bring the minute tables up to date with them.
+    """Stage and load the finished lines that no earlier run has read, and bring the minute tables up to date with them.
 
-    Logs are noted as absorbed only at the end, so a rerun after a stop takes up the same ones again.
+    The ledger moves on only at the end, so a rerun after a stop takes up the same lines again.
     """
-    spark, warehouse = project.spark, project.warehouse
-    if not (found := find_logs(spark, landing)):
-        raise FileNotFoundError(f"There are no CSV logs in {landing}.")
-    ledger = warehouse.path("_absorbed_logs")
-    absorbed = {log for run in json_history(spark, ledger) for log in run.items()}
-    new = [name for name, size in found.items() if (f"{landing}/{name}", size) not in absorbed]
-    if not new:
-        return
+    warehouse = project.warehouse
+    ledger = LogLedger(project.spark, landing, warehouse.path("_log_ledgers"))
     with temporary_snapshots():
-        stage_logs(read_landing_csv(spark, landing, new), project.staging)
-        if absorbed:
-            refresh_late_data(staged_batches(project.staging), warehouse)
-        else:
+        backlog = ledger.backlog()
+        if not (backlog.n_files or is_captured(project.spark, landing)):
+            raise FileNotFoundError(f"There are no CSV logs in {landing}.")
+        increment, is_first = ledger.read(backlog), ledger.positions.is_new()
+        if increment or is_first:
+            stage_logs(increment.records, project.staging)
+        if is_first:
             load_feeds(staged_batches(project.staging), warehouse)
             build_metrics(warehouse)
-    add_json(spark, ledger, {f"{landing}/{name}": found[name] for name in new})
+        elif increment:
+            refresh_late_data(staged_batches(project.staging), warehouse)
+        ledger.advance(increment)
 
 
 def _require(warehouse: Warehouse, table: str, stage: str) -> None:

@@ -57,7 +57,7 @@ def train_direction_model(
 
 
 def scores_table(warehouse: Warehouse) -> MinuteTable:
-    return MinuteTable(warehouse.spark, warehouse.path("direction_scores"), SCORE_VALUES)
+    return warehouse.minute_table("direction_scores", SCORE_VALUES)
 
 
 def score_matrix(matrix: DataFrame, models: ModelFolder, scores: MinuteTable) -> None:

@@ -8,7 +8,7 @@ from tickloom.plans.load import stage_logs, staging_report
 from tickloom.runtime import new_run_folder
 from tickloom.sources import frames
 from tickloom.sources.dataset import Dataset
-from tickloom.sources.landing import read_landing_csv, typed_rows
+from tickloom.sources.landing import find_logs, read_landing_csv, typed_rows
 from tickloom.streaming.ingest import capture_frames
 
 
@@ -51,7 +51,7 @@ def capture_frames_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the frames into the nine CSV logs, and list the written lines per log and symbol."""
     landing = new_run_folder(spark, "landing")
     capture_frames(Dataset(spark, data_dir).frame_stream(), landing).awaitTermination()
-    return audit.landing_summary(read_landing_csv(spark, landing))
+    return audit.landing_summary(read_landing_csv(spark, landing, find_logs(spark, landing)))
 
 
 def read_landing_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.feeds import RECEIVE_STAMPS, TICKER, Feed
+from tickloom.feeds import RECEIVE_STAMPS, TICKER, TRADE, Feed
 from tickloom.operators.keyed import first_arrivals
 from tickloom.operators.ticks import valid_ticks
 from tickloom.sources.files import stream_files
@@ -21,6 +21,8 @@ class Dataset:
     * ``raw_frames.parquet``: messages as they were received.
     * ``landing_lines.parquet``: the numbered lines of CSV logs.
     * ``stage_<feed>.parquet``: typed rows, with repeats and without constraints.
+
+    ``trade_batches.parquet`` may hold a second collector's record of the staged trades.
     """
 
     spark: SparkSession
@@ -46,6 +48,11 @@ class Dataset:
     def staged(self, feed: Feed) -> DataFrame:
         return self.spark.read.schema(feed.schema).parquet(self.staged_path(feed))
 
+    def second_trades(self) -> DataFrame:
+        """The second collector's trades, each with the ``batch_no`` of its delivery."""
+        reader = self.spark.read.schema(f"batch_no bigint, {TRADE.schema}")
+        return reader.parquet(f"{self.folder}/trade_batches.parquet")
+
     def staged_stream(self, feed: Feed) -> DataFrame:
         return stream_files(self.spark, self.staged_path(feed), feed.schema)
 

@@ -3,27 +3,69 @@
 import json
 import posixpath
 import re
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import cache
-from typing import Any
+import secrets
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import closing, suppress
+from functools import cache, reduce
+from typing import Any, TypeVar
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import ArrowException, fs
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 # Bounds the work and the cached data of one micro-batch when a stream starts on a large backlog.
 MAX_BATCH_BYTES = 16 * 1024**3
+# The data files that this process writes have this in their names, which tells them from those of other runs.
+RUN_ID = secrets.token_hex(6)
+
+# These threads only wait for the file system or the catalog.
+_callers = ThreadPoolExecutor(32)
 
 
 @cache
-def _path_class(jvm: Any) -> Any:
-    return jvm.org.apache.hadoop.fs.Path
+def _java(jvm: Any, name: str) -> Any:
+    return reduce(getattr, name.split("."), jvm)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = _path_class(spark._jvm)(path)
+    location = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _sequence(spark: SparkSession, array: Any) -> Any:
+    return _java(spark._jvm, "scala.Predef.genericWrapArray")(array).toIndexedSeq()
+
+
+def _texts(spark: SparkSession, array: Any) -> list[str]:
+    """A Java array as text, in a few calls instead of several for each item."""
+    joined = _sequence(spark, array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def _paths(spark: SparkSession, entries: Any) -> list[str]:
+    return _texts(spark, _java(spark._jvm, "org.apache.hadoop.fs.FileUtil.stat2Paths")(entries))
+
+
+def in_parallel(call: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Make a file-system or catalog call for each item, many at a time. All have ended before a failure is raised."""
+    if len(items) < 2:
+        return list(map(call, items))
+    calls = [_callers.submit(call, item) for item in items]
+    wait(calls)
+    return [each.result() for each in calls]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -39,7 +81,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(map(posixpath.basename, _paths(spark, file_system.listStatus(location))))
 
 
 def literal(path: str) -> str:
@@ -47,31 +89,63 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths, relative to a folder, that match a pattern."""
-    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    found = (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
-    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
+def glob(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match the patterns. These are searched in parallel."""
 
+    def matches(pattern: str) -> list[str]:
+        file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+        entries = file_system.globStatus(location)
+        found = () if entries is None else _paths(spark, entries)
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size of every file under a folder, by relative path. Like Spark, this skips hidden names."""
-    file_system, location = _locate(spark, folder)
-    sizes = {}
-    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
-        if (name := entry.getPath().getName()).startswith(("_", ".")):
-            continue
-        if entry.isDirectory():
-            sizes |= {f"{name}/{path}": size for path, size in file_sizes(spark, f"{folder}/{name}").items()}
-        else:
-            sizes[name] = entry.getLen()
-    return sizes
-
-
-def depth(spark: SparkSession, folder: str) -> int:
-    """How many names the folder's absolute path has."""
+    return sorted(path for found in in_parallel(matches, patterns) for path in found)
+
+
+def _listing(spark: SparkSession, folder: str, places: Collection[str], name_pattern: str) -> DataFrame:
+    """Spark walks the folders, on its executors where they are many, and skips hidden names."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return reader.load([literal(posixpath.join(folder, place)) for place in places])
+
+
+def _above(spark: SparkSession, folder: str) -> str:
+    """The pattern of what comes before the relative path in the address of a file under the folder."""
     file_system, location = _locate(spark, folder)
-    return file_system.makeQualified(location).depth()
+    return f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{file_system.makeQualified(location).depth()}}}/"
+
+
+def relative_path(spark: SparkSession, folder: str, address: str = "_metadata.file_path") -> Column:
+    """A file's ``path`` under the folder, from a column with its address."""
+    encoded = F.regexp_replace(address, _above(spark, folder), "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
+def find_files(spark: SparkSession, folder: str, places: Collection[str], name_pattern: str) -> list[str]:
+    """The relative paths of the files with a matching name, at any depth in some places of a folder."""
+    above = _above(spark, folder)
+    addresses = _texts(spark, _listing(spark, folder, places, name_pattern)._jdf.inputFiles())
+    return sorted(unquote(re.sub(above, "", address)) for address in addresses)
+
+
+def file_sizes(spark: SparkSession, folder: str, places: Collection[str], name_pattern: str) -> DataFrame:
+    """Those files as a table of ``path`` and ``size``. Executors look up the sizes, and no name enters Python."""
+    listing = _listing(spark, folder, places, name_pattern)
+    # A scan leaves out empty files, which only the list of its inputs has.
+    addresses = _sequence(spark, listing._jdf.inputFiles())
+    as_text = _java(spark._jvm, "org.apache.spark.sql.Encoders.STRING")()
+    named = DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark)
+    sizes = listing.select(relative_path(spark, folder), "length")
+    sizes = sizes.union(named.select(relative_path(spark, folder, "value"), F.lit(0)))
+    return sizes.groupBy("path").agg(F.max("length").alias("size"))
+
+
+def arrow_folder(spark: SparkSession, folder: str) -> fs.FileSystem | None:
+    """The folder as the root of a file system that Python tasks can use; None if only Spark can open it."""
+    try:
+        file_system, root = fs.FileSystem.from_uri(quote(qualified(spark, folder), safe=":/@"))
+        found = file_system.get_file_info(root).type == fs.FileType.Directory
+    except (ArrowException, OSError):
+        return None
+    return fs.SubTreeFileSystem(root, file_system) if found else None
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -86,8 +160,25 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def add_parquet(spark: SparkSession, folder: str, writer: DataFrameWriter) -> None:
+    """Let Spark add files to a folder, through whichever committer the cluster uses."""
+    options = {
+        "mapreduce.output.basename": f"part-{RUN_ID}",
+        # Under the same attempt number, this job would also commit what the tasks of a killed one have left.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    writer.mode("append").options(**options).parquet(folder)
+
+
+def holds_only_own(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has files, and ``add_parquet`` wrote them all in this run."""
+    names = list_names(spark, folder)
+    return bool(names) and all(name.startswith(f"part-{RUN_ID}-") for name in names)
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this run has made under a name of its own."""
+    """Remove a file or folder that this run has made under a name of its own."""
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)
 
@@ -101,6 +192,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         output.close()
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as content:
+        return bytes(content.readNBytes(n_bytes))
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     write_bytes(spark, path, json.dumps(document, indent=2).encode() + b"\n")
 
@@ -134,11 +231,15 @@ def latest_json(spark: SparkSession, folder: str) -> dict:
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a growing folder, or one single file, with a declared schema."""
+    """Stream a growing folder, or one single file, with a declared schema.
+
+    A file is read whatever its date. The stream therefore remembers the path of every file that it has read.
+    """
     file_system, location = _locate(spark, path)
     if file_system.isFile(location):
         # The file source takes a folder or a pattern, but not a file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.format(file_format).schema(schema).options(**limit).load(path)
+    # By default Spark silently skips a file that is dated a week before the newest one.
+    return spark.readStream.format(file_format).schema(schema).options(**limit, maxFileAge="10000000d").load(path)

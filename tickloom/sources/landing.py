@@ -1,21 +1,26 @@
 """Landing logs: nine append-only CSV logs, one per feed and for depth one per side.
 
-A landing folder holds ``<log>/batch=<name>/`` folders written by the capture job, files named exactly
+A landing folder holds ``<log>/day=<date>/batch=<name>/`` folders written by the capture job, files named exactly
 ``<log>.csv`` at any depth that an outside collector appends to, or both. Either is read into *records*:
 ``log_name``, ``line_text`` and ``fields``, the line's values as text. Fields bind to a feed's columns by position.
+
+Once the capture has reached a later day, it *seals* a day with the name of a batch. Late lines still go to their own
+day, which then gets a new seal. Whoever has read a day under its present seal need not list it again.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.feeds import DEPTH, FEEDS, SIDES, Feed
+from tickloom.functions.clock import SECOND_MS
 from tickloom.functions.values import parse_sql
 from tickloom.runtime import broadcast_if_small, measured_snapshot, small_table, snapshot, union_all
-from tickloom.sources.files import depth, file_sizes, literal
+from tickloom.sources import files
+from tickloom.sources.partitions import partition_day_sql
 
 LOG_FEEDS = {log: feed for feed in FEEDS for log in feed.logs}
 
@@ -31,8 +36,9 @@ CSV_OPTIONS = {
 # A written file is read back by a single task.
 MAX_FILE_LINES = 1_000_000
 
-_PLAIN_NAMES = {f"{log}.csv" for log in LOG_FEEDS}
-_BATCH_FOLDER = re.compile(f"({'|'.join(LOG_FEEDS)})/batch=[^/]+")
+_ANY_LOG = "{" + ",".join(LOG_FEEDS) + "}"
+_PLAIN_FILE = rf"(?:^|/)({'|'.join(LOG_FEEDS)})\.csv$"
+_CAPTURED_FILE = rf"^({'|'.join(LOG_FEEDS)})/(?:day=[^/]+/)?batch=[^/]+/part-[^/]+$"
 _RECORD = "path string, line_no bigint, log_name string, line_text string, fields array<string>"
 _LOG_SIDES = dict(zip(DEPTH.logs, SIDES))
 # A comma and one field: an optional quoted part, which a torn line may leave open, then any bare text.
@@ -44,36 +50,65 @@ def write_landing_csv(rows: DataFrame, landing: str, log: str, batch: str) -> No
     if log in _LOG_SIDES:
         rows = rows.where(F.col("side") == _LOG_SIDES[log])
     flags = {name: F.expr(f"elt(int({name}) + 1, 'False', 'True')") for name, kind in rows.dtypes if kind == "boolean"}
-    lines = rows.withColumns({**flags, "recv_unix": F.col("recv_unix").cast("decimal(18, 3)")})
-    writer = lines.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_LINES)
-    writer.csv(f"{landing}/{log}/batch={batch}")
+    folders = {"day": F.expr(partition_day_sql(f"recv_unix * {SECOND_MS}")), "batch": F.lit(batch)}
+    lines = rows.withColumns({**flags, "recv_unix": F.col("recv_unix").cast("decimal(18, 3)"), **folders})
+    writer = lines.write.partitionBy("day", "batch").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_LINES).csv(f"{landing}/{log}")
+
+
+def seal_closed_days(spark: SparkSession, landing: str, batch: str, days: Collection[str]) -> None:
+    """After a batch was written to some days: seal every day before the newest that has changed since its last seal."""
+    known = files.latest_json(spark, f"{landing}/_seals")
+    unsealed = known | dict.fromkeys(days)
+    newest = max(unsealed, default=None)
+    seals = {day: None if day == newest else seal or batch for day, seal in unsealed.items()}
+    if seals != known:
+        files.add_json(spark, f"{landing}/_seals", seals)
+
+
+def sealed_days(spark: SparkSession, landing: str) -> dict[str, str]:
+    """The seal of each sealed day."""
+    return {day: seal for day, seal in files.latest_json(spark, f"{landing}/_seals").items() if seal}
+
+
+def is_plain() -> Column:
+    """Whether ``path`` names a plain log file rather than a captured one."""
+    return F.col("path").rlike(_PLAIN_FILE)
 
 
-def find_logs(spark: SparkSession, landing: str) -> dict[str, int]:
-    """The size of each plain log file and each captured batch folder under a landing folder, by relative path."""
-    sizes = Counter()
-    for path, size in file_sizes(spark, landing).items():
-        folder, _, name = path.rpartition("/")
-        if name in _PLAIN_NAMES:
-            sizes[path] = size
-        elif _BATCH_FOLDER.fullmatch(folder) and name.endswith(".csv"):
-            sizes[folder] += size
-    return dict(sizes)
+def find_logs(spark: SparkSession, landing: str, day: str | None = None) -> list[str]:
+    """The relative paths of all log files, or only of those captured for a day, given as ``2024-01-31``."""
+    places = files.glob(spark, landing, f"{_ANY_LOG}/day={day}") if day else _places(spark, landing)
+    found = files.find_files(spark, landing, places, "*.csv")
+    return [path for path in found if re.search(f"{_PLAIN_FILE}|{_CAPTURED_FILE}", path)]
+
+
+def log_sizes(spark: SparkSession, landing: str, skipped_days: Collection[str] = ()) -> DataFrame:
+    """The relative ``path`` and the ``size`` of every log file. The folders of the skipped days are not entered."""
+    found = files.file_sizes(spark, landing, _places(spark, landing, skipped_days), "*.csv")
+    return found.where(is_plain() | F.col("path").rlike(_CAPTURED_FILE))
+
+
+def _places(spark: SparkSession, landing: str, skipped_days: Collection[str] = ()) -> list[str]:
+    if not skipped_days:
+        return [""] if files.exists(spark, landing) else []
+    skipped = {f"{log}/day={day}" for log in LOG_FEEDS for day in skipped_days}
+    entries = files.glob(spark, landing, "[!_.]*", f"{_ANY_LOG}/[!_.]*")
+    return [entry for entry in entries if entry not in LOG_FEEDS and entry not in skipped]
 
 
 def read_landing_csv(spark: SparkSession, landing: str, logs: Collection[str] | None = None) -> DataFrame:
     """The records of the given ``find_logs``, or of all, each with its relative ``path``.
 
-    Each file's first line is its header, and is skipped. The lines of plain files also have their ``line_no``.
+    Each file's first line is its header, and is skipped. The lines of plain files also have their ``line_no``. Files
+    are read whole; ``tickloom.sources.ledger`` follows those that still grow.
     """
     if logs is None and not (logs := find_logs(spark, landing)):
         raise FileNotFoundError(f"There are no CSV logs in {landing}.")
-    address = F.regexp_replace("_metadata.file_path", f"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth(spark, landing)}}}/", "")
-    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("path")
-    by_log = defaultdict(list)
+    path, by_log = files.relative_path(spark, landing), defaultdict(list)
     for name in logs:
-        batch = _BATCH_FOLDER.fullmatch(name)
-        by_log[batch and batch[1]].append(literal(f"{landing}/{name}"))
+        captured = re.match(_CAPTURED_FILE, name)
+        by_log[captured and captured[1]].append(files.literal(f"{landing}/{name}"))
     parts = [
         _read_batches(spark, places, path, log) if log else _read_plain(spark, places, path)
         for log, places in by_log.items()
@@ -81,29 +116,33 @@ def read_landing_csv(spark: SparkSession, landing: str, logs: Collection[str] |
     return union_all([small_table(spark, [], _RECORD).limit(0), *parts])
 
 
-def _read_batches(spark: SparkSession, folders: list[str], path: Column, log: str) -> DataFrame:
+def _read_batches(spark: SparkSession, places: list[str], path: Column, log: str) -> DataFrame:
     """Committed batches are never torn, so a quoted value may safely span lines."""
     reader = spark.read.schema(", ".join(f"{name} string" for name in LOG_FEEDS[log].columns))
-    rows = reader.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv").csv(folders)
+    rows = reader.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(places)
     line = F.to_csv(F.struct("*"), {"escape": '"'})
     return rows.select(path, F.lit(log).alias("log_name"), line.alias("line_text"), F.array("*").alias("fields"))
 
 
-def _read_plain(spark: SparkSession, files: list[str], path: Column) -> DataFrame:
+def _read_plain(spark: SparkSession, places: list[str], path: Column) -> DataFrame:
     """Plain files are read line by line: they split across tasks, and a torn quote spoils one line only.
 
     A line's number is its place in its split plus the lengths of the file's earlier splits.
     """
     split, place = ["path", "file_block_start"], F.monotonically_increasing_id().alias("place")
-    lines = spark.read.text(files, recursiveFileLookup=True)
+    lines = spark.read.text(places, recursiveFileLookup=True)
     lines = snapshot(lines.select(path, "_metadata.file_block_start", place, F.col("value").alias("line_text")))
     splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
     shift = F.sum("n_lines").over(Window.partitionBy("path").orderBy("file_block_start")) - F.col("last")
     splits, (n_splits,) = measured_snapshot(splits.select(*split, shift.alias("shift")), F.count("*"))
     line_no = (F.col("place") + F.col("shift")).alias("line_no")
-    log_name = F.regexp_extract("path", r"([^/]+)\.csv$", 1).alias("log_name")
-    numbered = lines.join(broadcast_if_small(splits, n_splits), split).select("path", line_no, log_name, "line_text")
-    return numbered_records(numbered)
+    return plain_records(lines.join(broadcast_if_small(splits, n_splits), split).select("path", line_no, "line_text"))
+
+
+def plain_records(lines: DataFrame) -> DataFrame:
+    """The records of ``path, line_no, line_text`` from plain log files."""
+    log_name = F.substring_index(F.substring_index("path", "/", -1), ".", 1).alias("log_name")
+    return numbered_records(lines.select("path", "line_no", log_name, "line_text"))
 
 
 def numbered_records(lines: DataFrame) -> DataFrame:

@@ -1,29 +1,40 @@
-"""Partitioned Parquet folders whose writes may be stopped at any moment.
+"""Partitioned Parquet folders that may be read during a write, and whose writes may be stopped at any moment.
 
-A partition, such as ``day=2024-01-31/hour=09``, holds numbered ``version=`` folders, and readers take the newest that
-is marked complete. Spark writes into a hidden draft folder. A partition is replaced by moving its new files into the
-next version and then marking that, so the old rows are in place until the new ones are. Each table expects one writer.
+A partition, such as ``day=2024-01-31/hour=09``, holds ``version=`` folders, and readers take the newest. Spark writes
+straight into them. A replacement gives all its partitions one new version, which a ``_pending-`` mark hides until it is
+complete. Removing that one mark publishes them together, however many they are. Each table expects one writer.
 
-A superseded version is removed only by the process that wrote it. ``superseded`` lists what earlier runs have left.
+A replaced version stays for a grace period, for those who are reading it. After that the process that wrote it removes
+it with a later write. ``superseded`` lists what other runs have left.
 """
 
 import posixpath
-import uuid
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+import time
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, HOUR_MS
+from tickloom.runtime import measured_snapshot
 from tickloom.sources import files
+from tickloom.sources.catalog import CatalogTable
 
 # Layouts, as the ``strftime`` pattern of a partition's folder. Folder names sort by time.
 HOURLY, DAILY, UNDIVIDED = "day=%Y-%m-%d/hour=%H", "day=%Y-%m-%d", "state=current"
-_MARK = "_COMPLETE"
+GRACE_S = 3600
+_LEVEL_TYPES = {"day": "date", "hour": "string", "state": "string"}
+_PENDING, _NAMED = "_pending-", "_named-"
+_FIRST_VERSION = "0"
+# Listing up to this many days is cheaper than a pass over the rows to learn which hours they need.
+_FEW_DAYS = 3
 _LAST_DAY_MS = (date.max - date(1970, 1, 1)).days * DAY_MS
 
-_own_files: set[str] = set()
+# For each table, the version folders that this process has replaced, with the end of their grace period.
+_retired: dict[str, deque[tuple[float, Collection[str]]]] = defaultdict(deque)
 
 
 def partition_hour_sql(time_ms: str) -> str:
@@ -31,29 +42,58 @@ def partition_hour_sql(time_ms: str) -> str:
     return f"(bigint(least(greatest({time_ms}, 0), {_LAST_DAY_MS})) div {HOUR_MS} * {HOUR_MS})"
 
 
+def partition_day_sql(time_ms: str) -> str:
+    """The date of that hour."""
+    return f"date_from_unix_date(int({partition_hour_sql(time_ms)} div {DAY_MS}))"
+
+
 class ParquetTable:
     """A partitioned folder of sorted Parquet files with a declared schema. ``time_ms`` is a row's time, as SQL."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_ms: str, order: Sequence[str], layout: str = HOURLY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time_ms: str,
+        order: Sequence[str],
+        layout: str = HOURLY,
+        grace_s: float = GRACE_S,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.grace_s = grace_s
         self._types = dict(column.split() for column in schema.split(","))
         self.columns = list(self._types)
-        self._hour = partition_hour_sql(time_ms)
+        self._day, self._hour = partition_day_sql(time_ms), partition_hour_sql(time_ms)
         self._order = order
         self._layout = layout
-        self._levels = [level.partition("=")[0] for level in layout.split("/")]
+        self._levels = {name: kind for name, kind in _LEVEL_TYPES.items() if f"{name}=" in layout}
 
     def ensure(self) -> None:
         """Create the table if it is missing; an existing one is left alone."""
         files.make_folder(self.spark, self.path)
 
+    def publish(self, name: str) -> None:
+        """Enter the table in the session's catalog as ``database.table``, or bring that entry up to date.
+
+        The folder remembers the name, so every later writer whose catalog has it keeps it current.
+        """
+        entry = CatalogTable(self.spark, name, files.qualified(self.spark, self.path))
+        self.ensure()
+        entry.create(self.schema, self._levels)
+        files.write_bytes(self.spark, f"{self.path}/{_NAMED}{name}", b"")
+        entry.update(entry.partitions(), self._current())
+
+    def update_names(self) -> None:
+        """Bring the table's names up to date, also with writes that stopped or that had another catalog."""
+        for entry in self._names():
+            entry.update(entry.partitions(), self._current())
+
     def partition_of(self, time_ms: float) -> str:
-        time = datetime(1970, 1, 1) + timedelta(milliseconds=min(max(time_ms, 0), _LAST_DAY_MS))
-        return time.strftime(self._layout)
+        instant = datetime(1970, 1, 1) + timedelta(milliseconds=min(max(time_ms, 0), _LAST_DAY_MS))
+        return instant.strftime(self._layout)
 
     def partitions(self) -> list[str]:
         return list(self._current())
@@ -65,9 +105,9 @@ class ParquetTable:
     def scan(self, hours: Iterable[int] | None = None) -> DataFrame:
         """The rows of all partitions, or of those that hold the given times, with ``day`` for partition pruning.
 
-        The files are listed now, so the result does not see later appends.
+        The files are listed now. The result keeps these rows through later writes, for at least the grace period.
         """
-        return self._scan(self._current(None if hours is None else set(map(self.partition_of, hours))).values())
+        return self._scan(self._current(self._holding(hours)).values())
 
     def read(self, hours: Iterable[int] | None = None) -> DataFrame:
         """Like ``scan``, but only the declared columns."""
@@ -79,16 +119,25 @@ class ParquetTable:
         current = self._current([day for day in self._days() if first[: len(day)] <= day <= last])
         return self._scan([folder for name, folder in current.items() if first <= name <= last]).drop("day")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A stop may leave just some of their files added, so callers offer only rows that are not stored."""
-        draft, written = self._draft(self._gathered(rows))
-        current = self._current(written)
-        for partition, names in written.items():
-            if partition in current:
-                self._move_in(f"{draft}/{partition}", names, current[partition])
-            else:
-                self._publish(draft, partition, names)
-        files.remove_own(self.spark, draft)
+    def append(self, rows: DataFrame, hours: Collection[int] | None = None) -> None:
+        """Add rows. A stop may leave just some of their files added, so callers offer only rows that are not stored.
+
+        A caller that knows all the ``hours`` of the rows saves a pass over them.
+        """
+        if hours is None and len(self._days()) > _FEW_DAYS:
+            rows, hours = self._with_hours(rows)
+        within = self._holding(hours)
+        versions = {name: _version_of(folder) for name, folder in self._current(within).items()}
+        version = F.lit(_FIRST_VERSION)
+        if later := ",".join(f"{name}:{own}" for name, own in versions.items() if own != _FIRST_VERSION):
+            partition = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in self._levels))
+            version = F.coalesce(F.str_to_map(F.lit(later))[partition], version)
+        with self._keeping_names_current(within):
+            self._add_files(self._gathered(rows), version)
+
+    def overwrite(self, rows: DataFrame, hours: Iterable[int] | None = None) -> None:
+        """In one step, make the rows the whole content of the table, or of the partitions that hold the given times."""
+        self._replace(self._gathered(rows), self._holding(hours))
 
     def file_counts(self) -> Counter[str]:
         """How many data files each partition has."""
@@ -97,31 +146,51 @@ class ParquetTable:
         return Counter(partition_at[folder] for folder in folders if folder in partition_at)
 
     def superseded(self) -> list[str]:
-        """The folders that no reader needs any more. They may be removed while nothing writes to the table."""
-        drafts = [name for name in files.list_names(self.spark, self.path) if name.startswith("_draft-")]
+        """The folders that no new reader needs. They may be removed while nothing reads or writes the table."""
         unused = set(self._find("version=*")) - set(self._current().values())
-        return [f"{self.path}/{folder}" for folder in drafts + sorted(unused)]
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _holding(self, hours: Iterable[int] | None) -> set[str] | None:
+        return None if hours is None else set(map(self.partition_of, hours))
+
+    def _with_hours(self, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """A snapshot of the rows, and the hours in which they lie."""
+        rows, (hours,) = measured_snapshot(rows, F.collect_set(F.expr(self._hour)))
+        return rows, hours or []
+
+    def _after(self, prefix: str) -> list[str]:
+        """The rest of each name in the table's folder that begins with the prefix."""
+        return [name[len(prefix) :] for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
+
+    def _names(self) -> list[CatalogTable]:
+        named = (CatalogTable(self.spark, name, files.qualified(self.spark, self.path)) for name in self._after(_NAMED))
+        return [entry for entry in named if entry.exists()]
 
     def _days(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.path) if name.startswith(f"{self._levels[0]}=")]
+        prefix = f"{next(iter(self._levels))}="
+        return [prefix + day for day in self._after(prefix)]
 
     def _find(self, pattern: str, within: Collection[str] | None = None) -> list[str]:
-        """What matches the pattern below all partitions, or below the given partitions or days."""
-        wildcards = [f"{level}=*" for level in self._levels]
-        places = [[]] if within is None else [name.split("/") for name in sorted(within)]
-        patterns = ("/".join([*place, *wildcards[len(place) :], pattern]) for place in places)
-        return [found for each in patterns for found in files.glob(self.spark, self.path, each)]
+        """What matches the pattern below all partitions, or below the given partitions or days, a day a call."""
+        below = defaultdict(list)
+        for name in self._days() if within is None else within:
+            day, _, hour = name.partition("/")
+            below[day].append(hour or "hour=*")
+        places = (f"{day}/{_any_of(hours)}" if "hour" in self._levels else day for day, hours in below.items())
+        return files.glob(self.spark, self.path, *(f"{place}/{pattern}" for place in places))
 
     def _current(self, within: Collection[str] | None = None) -> dict[str, str]:
         """Each partition's newest complete version, in order of time."""
-        folders = map(posixpath.dirname, self._find(f"version=*/{_MARK}", within))
-        return {posixpath.dirname(folder): folder for folder in folders}
+        folders = self._find("version=*", within)
+        # A mark is older than its folders, so with the marks read last, no incomplete version goes unnoticed.
+        pending = self._after(_PENDING) if folders else ()
+        return {posixpath.dirname(folder): folder for folder in folders if _version_of(folder) not in pending}
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = f"{self.schema}, day date"
         if not folders:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(f"{schema}, version string").option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("hour", "state", "version")
 
     def _declared(self, rows: DataFrame) -> DataFrame:
@@ -131,47 +200,75 @@ class ParquetTable:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        values = {
-            "day": f"date_from_unix_date(int({self._hour} div {DAY_MS}))",
-            "hour": f"lpad(string({self._hour} div {HOUR_MS} % 24), 2, '0')",
-            "state": "'current'",
-        }
+        hour = f"lpad(string({self._hour} div {HOUR_MS} % 24), 2, '0')"
+        values = {"day": self._day, "hour": hour, "state": "'current'"}
         return self._declared(rows).selectExpr("*", *(f"{values[level]} AS {level}" for level in self._levels))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Each partition's rows in few tasks. A rebalance splits a large partition over several."""
         return self._placed(rows).hint("rebalance", *self._levels)
 
-    def _draft(self, placed: DataFrame) -> tuple[str, dict[str, list[str]]]:
-        """Write sorted files where no reader looks; return that folder and each partition's file names."""
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        writer = placed.sortWithinPartitions(*self._levels, *self._order).write.partitionBy(*self._levels)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(draft)
-        written = defaultdict(list)
-        for file in files.glob(self.spark, draft, "*=*/" * len(self._levels) + "*.parquet"):
-            written[posixpath.dirname(file)].append(posixpath.basename(file))
-        return draft, written
-
-    def _replace(self, draft: str, written: dict[str, list[str]], emptied: Iterable[str] = ()) -> None:
-        """Make a draft's files the whole content of their partitions; ``emptied`` ones end up without any."""
-        for partition in sorted({*written, *emptied}):
-            self._publish(draft, partition, written.get(partition, []))
-        files.remove_own(self.spark, draft)
-
-    def _publish(self, draft: str, partition: str, names: Sequence[str]) -> None:
-        older = self._find("version=*", [partition])
-        folder = f"{partition}/version={int(older[-1].rpartition('=')[2]) + 1 if older else 0:09}"
-        self._move_in(f"{draft}/{partition}", names, folder)
-        files.write_bytes(self.spark, f"{self.path}/{folder}/{_MARK}", b"")
-        _own_files.add(f"{self.path}/{folder}/{_MARK}")
-        for old in (f"{self.path}/{name}" for name in older):
-            content = {f"{old}/{name}" for name in files.list_names(self.spark, old)}
-            if content and content <= _own_files:
-                files.remove_own(self.spark, old)
-                _own_files.difference_update(content)
-
-    def _move_in(self, source: str, names: Sequence[str], folder: str) -> None:
-        files.make_folder(self.spark, f"{self.path}/{folder}")
-        for name in names:
-            files.move(self.spark, f"{source}/{name}", f"{self.path}/{folder}/{name}")
-            _own_files.add(f"{self.path}/{folder}/{name}")
+    def _add_files(self, placed: DataFrame, version: Column) -> None:
+        folders = [*self._levels, "version"]
+        ordered = placed.withColumn("version", version).sortWithinPartitions(*folders, *self._order)
+        files.add_parquet(self.spark, self.path, ordered.write.partitionBy(*folders))
+
+    def _replace(
+        self, placed: DataFrame, within: Collection[str] | None, prepare: Callable[[list[str]], None] | None = None
+    ) -> None:
+        """Make the rows the whole content of the given partitions, or of all.
+
+        If any partition gets rows, ``prepare`` is told which before readers see them.
+        """
+        with self._keeping_names_current(within):
+            old = self._current(within)
+            version = _version_after(old.values())
+            mark = f"{self.path}/{_PENDING}{version}"
+            files.write_bytes(self.spark, mark, b"")
+            self._add_files(placed, F.lit(version))
+            written = list(map(posixpath.dirname, self._find(f"version={version}", within)))
+            emptied = [f"{self.path}/{name}/version={version}" for name in old.keys() - written]
+            files.in_parallel(lambda folder: files.make_folder(self.spark, folder), emptied)
+            if prepare and written:
+                prepare(written)
+            files.remove_own(self.spark, mark)
+        self._retire(old.values())
+
+    @contextmanager
+    def _keeping_names_current(self, within: Collection[str] | None) -> Iterator[None]:
+        """Let the table's names follow a write to the given partitions, and catch up with any write that stopped."""
+        behind = {entry: entry.expect_write() for entry in self._names()}
+        before = self._current(within) if behind else {}
+        yield
+        for entry, was_behind in behind.items():
+            if was_behind:
+                entry.update(entry.partitions(), self._current())
+            else:
+                entry.update(before, self._current(within))
+
+    def _retire(self, folders: Collection[str]) -> None:
+        """Begin the grace period of the folders, and remove those whose period is over if this process filled them."""
+        waiting, due = _retired[self.path], []
+        waiting.append((time.monotonic() + self.grace_s, folders))
+        while waiting and waiting[0][0] <= time.monotonic():
+            due += (f"{self.path}/{folder}" for folder in waiting.popleft()[1])
+
+        def remove(folder: str) -> None:
+            if files.holds_only_own(self.spark, folder):
+                files.remove_own(self.spark, folder)
+
+        files.in_parallel(remove, due)
+
+
+def _version_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _version_after(folders: Iterable[str]) -> str:
+    """A name that sorts after the folders' versions even if clocks disagree, and that no stopped write has used."""
+    newest_us = max((int(_version_of(folder).partition("-")[0]) for folder in folders), default=0)
+    return f"{max(time.time_ns() // 1000, newest_us + 1):016}-{files.RUN_ID}"
+
+
+def _any_of(patterns: Sequence[str]) -> str:
+    return patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"

@@ -5,7 +5,7 @@ index: a symbol's time range is found by partition and row-group pruning. The wr
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -19,7 +19,7 @@ from tickloom.operators import keyed
 from tickloom.operators.series import MINUTE_KEY, Series, minute_series
 from tickloom.runtime import broadcast_if_small, measured_snapshot, snapshot, union_all
 from tickloom.sources.files import add_json, latest_json, total_bytes
-from tickloom.sources.partitions import DAILY, HOURLY, UNDIVIDED, ParquetTable, partition_hour_sql
+from tickloom.sources.partitions import DAILY, GRACE_S, HOURLY, UNDIVIDED, ParquetTable, partition_hour_sql
 
 # Up to this size, scanning a table's keys is cheaper than working out which of them to skip.
 MAX_UNINDEXED_BYTES = 256 * 1024**2
@@ -120,9 +120,17 @@ class MinuteTable(ParquetTable):
     ``_first_seen`` notes for each symbol a partition before which it has no rows, where a search for context can end.
     """
 
-    def __init__(self, spark: SparkSession, path: str, values: str, required: Sequence[str] = (), layout: str = HOURLY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        values: str,
+        required: Sequence[str] = (),
+        layout: str = HOURLY,
+        grace_s: float = GRACE_S,
+    ):
         schema = f"symbol string, bucket_ms bigint, {values}"
-        super().__init__(spark, path, schema, "bucket_ms", MINUTE_KEY, layout)
+        super().__init__(spark, path, schema, "bucket_ms", MINUTE_KEY, layout, grace_s)
         self._required = required
         self._first_seen = f"{path}/_first_seen"
 
@@ -134,16 +142,43 @@ class MinuteTable(ParquetTable):
         """
         rows = self._declared(rows)
         rows = rows if grouped else keyed.enforce_key(rows, MINUTE_KEY, self._required)
-        if not self.is_new():
+        if self.is_new():
+            self.overwrite(rows)
+        else:
             rows, minutes = MinuteSet.behind(rows)
-            rows = keyed.upsert(self.read(minutes.hours), rows, MINUTE_KEY)
-        self._write(rows)
+            self.overwrite(keyed.upsert(self.read(minutes.hours), rows, MINUTE_KEY), minutes.hours)
 
     def replace(self, minutes: MinuteSet, rows: DataFrame) -> None:
         """Make the rows, which must lie in ``minutes`` and be unique there, the table's whole content for those."""
-        stored = self._current(set(map(self.partition_of, minutes.hours)))
-        kept = minutes.exclude(self._scan(stored.values()).drop("day"))
-        self._write(kept.unionByName(self._declared(rows)), list(stored))
+        if minutes.hours:
+            self.overwrite(minutes.exclude(self.read(minutes.hours)).unionByName(self._declared(rows)), minutes.hours)
+
+    def revise(self, minutes: MinuteSet, rows: DataFrame) -> None:
+        """Like ``replace``, but where the minutes are late, an hour that would stay the same keeps its files."""
+        self.replace(*(self.changes(minutes, rows) if self.is_late(minutes) else (minutes, rows)))
+
+    def is_late(self, minutes: MinuteSet) -> bool:
+        """Whether the table goes on beyond the hour after the first of the minutes."""
+        return bool(minutes.size) and self._reaches_beyond(minutes.first_ms + HOUR_MS)
+
+    def changes(self, minutes: MinuteSet, rows: DataFrame) -> tuple[MinuteSet, DataFrame]:
+        """The arguments of a ``replace``, without the minutes that it would leave as they are."""
+        values = F.struct(*self.columns[len(MINUTE_KEY) :])
+        new = self._declared(rows).select(*MINUTE_KEY, values.alias("new"))
+        both = new.join(self.at(minutes).select(*MINUTE_KEY, values.alias("old")), MINUTE_KEY, "full")
+        differing, changed = MinuteSet.behind(both.where("new IS DISTINCT FROM old").drop("old"))
+        return changed, differing.where("new IS NOT NULL").select(*MINUTE_KEY, "new.*")
+
+    def overwrite(self, rows: DataFrame, hours: Iterable[int] | None = None) -> None:
+        symbols, slots = Observation(), F.collect_set(_symbol_slot()).alias("slots")
+
+        def note_symbols(written: list[str]) -> None:
+            known, first = latest_json(self.spark, self._first_seen), min(written)
+            first_seen = known | {slot: min(known.get(slot, first), first) for slot in symbols.get["slots"]}
+            if first_seen != known:
+                add_json(self.spark, self._first_seen, first_seen)
+
+        self._replace(self._gathered(rows).observe(symbols, slots), self._holding(hours), note_symbols)
 
     def at(self, minutes: MinuteSet) -> DataFrame:
         """The rows of the given symbol-minutes."""
@@ -156,8 +191,8 @@ class MinuteTable(ParquetTable):
         """Each given symbol's rows from its first to its last given minute, with context; and the minutes of those.
 
         The context is the ``before`` earlier rows, marked ``settled``, and the ``after`` later rows, or else all of
-        them. Only rows that meet the condition count. The search starts an hour to each side, and widens only while a
-        symbol lacks context that it may have further out.
+        them; where they are counted, ``distance`` numbers them outwards. Only rows that meet the condition count. The
+        search starts an hour to each side, and widens only while a symbol lacks context that it may have further out.
         """
         minute, side = F.col("bucket_ms"), F.col("side")
         spans = minutes.members.groupBy("symbol").agg(F.min(minute).alias("start_ms"), F.max(minute).alias("end_ms"))
@@ -176,27 +211,17 @@ class MinuteTable(ParquetTable):
             rows = rows.select(*self.columns, side_of.alias("side"))
             outer = union_all([rows.where(side.isin(*wanted)), horizons]).withColumn("distance", distance)
             near = outer.where(F.col("distance") <= max(wanted.values()))
-            near = near.where(F.col("distance") <= F.when(side < 0, before).otherwise(after)).drop("distance")
-            rows, found, early, late = MinuteSet.behind(near.unionByName(rows.where(~side.isin(*wanted))), *lacking)
+            near = near.where(F.col("distance") <= F.when(side < 0, before).otherwise(after))
+            rows, found, early, late = MinuteSet.behind(union_all([near, rows.where(~side.isin(*wanted))]), *lacking)
             has_earlier = any(first_seen[slot] < self.partition_of(low) for slot in early if slot in first_seen)
             if not (has_earlier or late and self._reaches_beyond(high)):
-                return rows.where(minute.isNotNull()).select(*self.columns, (side < 0).alias("settled")), found
+                return rows.where(minute.isNotNull()).withColumn("settled", side < 0).drop("side"), found
             reach *= 24
 
     def _reaches_beyond(self, time_ms: float) -> bool:
         last_day = self._days()[-1:]
         return any(name > self.partition_of(time_ms) for name in [*last_day, *self._current(last_day)])
 
-    def _write(self, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
-        symbols, slots = Observation(), F.collect_set(_symbol_slot()).alias("slots")
-        draft, written = self._draft(self._gathered(rows).observe(symbols, slots))
-        if written:
-            known, first = latest_json(self.spark, self._first_seen), min(written)
-            first_seen = known | {slot: min(known.get(slot, first), first) for slot in symbols.get["slots"]}
-            if first_seen != known:
-                add_json(self.spark, self._first_seen, first_seen)
-        self._replace(draft, written, emptied)
-
 
 class FeedTable(ParquetTable):
     """One feed's messages, unique on the feed's key. The first write wins, and stored rows never change.
@@ -206,26 +231,26 @@ class FeedTable(ParquetTable):
     built when first needed and widened before every append, so they can be too wide but never too narrow.
     """
 
-    def __init__(self, spark: SparkSession, path: str, feed: Feed):
+    def __init__(self, spark: SparkSession, path: str, feed: Feed, grace_s: float = GRACE_S):
         order = ["symbol", "recv_unix", *feed.key[1:]]
-        super().__init__(spark, path, feed.schema, _RECEIVED_MS, order)
+        super().__init__(spark, path, feed.schema, _RECEIVED_MS, order, grace_s=grace_s)
         self.feed = feed
 
     @cached_property
     def id_ranges(self) -> MinuteTable:
-        return MinuteTable(self.spark, f"{self.path}/_id_ranges", "low bigint, high bigint", layout=DAILY)
+        return MinuteTable(self.spark, f"{self.path}/_id_ranges", "low bigint, high bigint", layout=DAILY, grace_s=0)
 
     def insert_ignore(self, batch: DataFrame) -> None:
         """Add the batch's first arrivals whose keys are not stored yet. A repeat completes an interrupted insert."""
         self.append(keyed.insert_ignore(self.near(batch), batch, self.feed))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, hours: Collection[int] | None = None) -> None:
         if indexed_days := [name.removeprefix("day=") for name in self.id_ranges.partitions()]:
-            rows = snapshot(rows)
+            rows, hours = self._with_hours(rows)
             added = self._hourly_ids(self._placed(rows).where(F.col("day").cast("string").isin(indexed_days)))
-            hours = MinuteSet.of(added)
-            self.id_ranges.replace(hours, _widest_ranges(added.unionByName(self.id_ranges.at(hours))))
-        super().append(rows)
+            widened = MinuteSet.of(added)
+            self.id_ranges.replace(widened, _widest_ranges(added.unionByName(self.id_ranges.at(widened))))
+        super().append(rows, hours)
 
     def near(self, batch: DataFrame) -> DataFrame:
         """Stored rows that include all which share a key with the batch: the hours whose ranges hold one of its ids."""
@@ -255,6 +280,7 @@ class FeedTable(ParquetTable):
 
     def compact(self, open_day: str) -> None:
         """Merge the small files of every hour before a day, given as ``2024-01-31``. Compact hours are left alone."""
+        self.update_names()
         n_files = {name: n for name, n in self.file_counts().items() if n > 1 and name < f"day={open_day}"}
         if not n_files:
             return
@@ -265,7 +291,7 @@ class FeedTable(ParquetTable):
             rows = self._placed(self.read(hours))
             rows = rows.join(broadcast_if_small(sizes, len(n_files)), F.expr(f"{self._hour} = hour_ms"))
             file_number = F.pmod(F.xxhash64(*self.feed.key), F.ceil(F.col("count") / FILE_ROWS))
-            self._replace(*self._draft(rows.repartition("hour_ms", file_number).drop("hour_ms", "count")))
+            self._replace(rows.repartition("hour_ms", file_number).drop("hour_ms", "count"), self._holding(hours))
 
     def _hourly_ids(self, rows: DataFrame) -> DataFrame:
         hour, ids = time_bucket(receive_ms(F.col("recv_unix")), HOUR_MS), F.col(self.feed.id_column)
@@ -285,20 +311,20 @@ class RejectTable(ParquetTable):
 
     def add(self, rows: DataFrame) -> None:
         """Keep each distinct row once, however often it is offered."""
-        rows = self._declared(rows).distinct()
+        rows, hours = self._declared(rows).distinct(), None
         if not self.is_new():
-            rows, (hours,) = measured_snapshot(rows, F.collect_set(F.expr(self._hour)))
+            rows, hours = self._with_hours(rows)
             rows = rows.join(self.read(hours), ["feed", "record"], "left_anti")
-        self.append(rows)
+        self.append(rows, hours)
 
 
 class SymbolTable(ParquetTable):
     """A table with one row per symbol."""
 
-    def __init__(self, spark: SparkSession, path: str, values: str):
-        super().__init__(spark, path, f"symbol string, {values}", "0", ["symbol"], UNDIVIDED)
+    def __init__(self, spark: SparkSession, path: str, values: str, grace_s: float = GRACE_S):
+        super().__init__(spark, path, f"symbol string, {values}", "0", ["symbol"], UNDIVIDED, grace_s)
 
     def replace(self, symbols: DataFrame, rows: DataFrame) -> None:
         """Make the rows, which must belong to ``symbols``, the table's whole content for those."""
         kept = self.read().join(symbols.select("symbol").distinct(), "symbol", "left_anti")
-        self._replace(*self._draft(self._gathered(kept.unionByName(self._declared(rows)))), self.partitions())
+        self.overwrite(kept.unionByName(self._declared(rows)))

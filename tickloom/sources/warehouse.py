@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.feeds import FEEDS, Feed
 from tickloom.operators.ticks import valid_ticks
-from tickloom.runtime import new_run_folder
-from tickloom.sources.partitions import ParquetTable
-from tickloom.sources.tables import FeedTable, MinuteTable, RejectTable
+from tickloom.runtime import concurrently, new_run_folder
+from tickloom.sources.catalog import create_database
+from tickloom.sources.files import qualified
+from tickloom.sources.partitions import GRACE_S, ParquetTable
+from tickloom.sources.tables import FeedTable, MinuteTable, RejectTable, SymbolTable
 
 # The columns of the five minute tables after their key, symbol and bucket_ms.
 MINUTE_TABLES = {
@@ -33,24 +35,33 @@ _REQUIRED = {"minute_trades": ("n_trades", "qty_sum")}
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Eight keyed feed tables, five minute tables and the rejected rows, each in a folder of its name."""
+    """Eight keyed feed tables, five minute tables and the rejected rows, each in a folder of its name.
+
+    A reader that was opened before a write keeps its rows for ``grace_s`` seconds after it.
+    """
 
     spark: SparkSession
     root: str
+    grace_s: float = GRACE_S
 
     @classmethod
-    def for_one_run(cls, spark: SparkSession) -> "Warehouse":
+    def for_one_run(cls, spark: SparkSession, grace_s: float = GRACE_S) -> "Warehouse":
         """An empty warehouse under the session's shared folder."""
-        return cls(spark, new_run_folder(spark, "tables"))
+        return cls(spark, new_run_folder(spark, "tables"), grace_s)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def feed_table(self, feed: Feed) -> FeedTable:
-        return FeedTable(self.spark, self.path(feed.name), feed)
+        return FeedTable(self.spark, self.path(feed.name), feed, self.grace_s)
+
+    def minute_table(self, name: str, values: str | None = None) -> MinuteTable:
+        """One of the five minute tables, or a job's own with the given columns after its key."""
+        values, required = values or MINUTE_TABLES[name], _REQUIRED.get(name, ())
+        return MinuteTable(self.spark, self.path(name), values, required, grace_s=self.grace_s)
 
-    def minute_table(self, name: str) -> MinuteTable:
-        return MinuteTable(self.spark, self.path(name), MINUTE_TABLES[name], _REQUIRED.get(name, ()))
+    def symbol_table(self, name: str, values: str) -> SymbolTable:
+        return SymbolTable(self.spark, self.path(name), values, self.grace_s)
 
     def rejects(self) -> RejectTable:
         return RejectTable(self.spark, self.path("rejected_rows"))
@@ -60,12 +71,23 @@ class Warehouse:
         return valid_ticks(self.feed_table(feed).read(), feed)
 
     def tables(self) -> dict[str, ParquetTable]:
+        """The eight keyed and the five minute tables by name."""
         feeds = {feed.name: self.feed_table(feed) for feed in FEEDS}
-        return feeds | {name: self.minute_table(name) for name in MINUTE_TABLES} | {"rejected_rows": self.rejects()}
+        return feeds | {name: self.minute_table(name) for name in MINUTE_TABLES}
 
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name, with ``day`` for partition pruning."""
+    def publish(self, database: str) -> None:
+        """Name the thirteen tables in a database of the session's catalog, creating those that are missing.
+
+        Loads, refreshes, streams and compaction then keep the names current, in this process and in any later one with
+        the same catalog. Publishing again is harmless, and completes a run that stopped.
+        """
+        create_database(self.spark, database, qualified(self.spark, self.path(f"_databases/{database}")))
         tables = self.tables()
+        concurrently(self.spark, lambda name: tables[name].publish(f"{database}.{name}"), tables)
+
+    def register_views(self) -> None:
+        """Make the tables as they are now available to ``spark.sql``, with ``day`` for partition pruning."""
+        tables = self.tables() | {"rejected_rows": self.rejects()}
         tables |= {alias: tables[name] for alias, name in _LOG_ALIASES.items()}
         for name, table in tables.items():
             table.scan().createOrReplaceTempView(name)

@@ -1,21 +1,26 @@
 """Streams that bring messages to rest: in the CSV logs, or straight in the keyed tables."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import FEEDS
+from tickloom.functions.clock import rounded_ms
 from tickloom.plans.load import load_feeds
-from tickloom.runtime import concurrently
-from tickloom.sources.files import read_json
+from tickloom.runtime import together
+from tickloom.sources.files import exists, read_json
 from tickloom.sources.frames import decoded
-from tickloom.sources.landing import LOG_FEEDS, write_landing_csv
+from tickloom.sources.landing import LOG_FEEDS, seal_closed_days, write_landing_csv
+from tickloom.sources.partitions import partition_day_sql
 from tickloom.sources.tables import FeedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.batches import for_each_batch
 
 
 def capture_frames(frames: DataFrame, landing: str, interval: str | None = None) -> StreamingQuery:
-    """Decode a stream of frames and append them to the nine CSV logs, each line exactly once."""
+    """Decode a stream of frames and append them to the nine CSV logs, each line exactly once and under its day."""
     checkpoint = f"{landing}/_checkpoint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -23,13 +28,23 @@ def capture_frames(frames: DataFrame, landing: str, interval: str | None = None)
         stream_id = read_json(batch.sparkSession, f"{checkpoint}/metadata")["id"]
         name = f"{stream_id[:8]}-{batch_id:08}"
         with decoded(batch, FEEDS) as rows:
-            concurrently(
-                batch.sparkSession, lambda log: write_landing_csv(rows[LOG_FEEDS[log]], landing, log, name), LOG_FEEDS
-            )
+            writes = (partial(write_landing_csv, rows[feed], landing, log, name) for log, feed in LOG_FEEDS.items())
+            days, *_ = together(batch.sparkSession, partial(_receive_days, batch), *writes)
+        seal_closed_days(batch.sparkSession, landing, name, days)
 
     return for_each_batch(frames, handle, checkpoint, interval)
 
 
+def is_captured(spark: SparkSession, landing: str) -> bool:
+    """Whether a capture has run on the folder, even if it has had no line to write."""
+    return exists(spark, f"{landing}/_checkpoint")
+
+
+def _receive_days(frames: DataFrame) -> list[str]:
+    days = frames.select(rounded_ms(F.col("recv_ts")).alias("ts_ms")).selectExpr(partition_day_sql("ts_ms"))
+    return [day.isoformat() for (day,) in days.distinct().collect()]
+
+
 def stream_ingest(frames: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Decode a stream of frames into the eight keyed tables. The earliest batch that brings a key wins."""
 

@@ -23,7 +23,7 @@ def latest_quotes_table(warehouse: Warehouse) -> SymbolTable:
         "order_book_update_id bigint, ts_ms bigint, best_bid double, bid_qty double, "
         "best_ask double, ask_qty double, mid double"
     )
-    return SymbolTable(warehouse.spark, warehouse.path("latest_quotes"), values)
+    return warehouse.symbol_table("latest_quotes", values)
 
 
 def stream_latest_quotes(quotes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -51,8 +51,7 @@ def stream_latest_quotes(quotes: DataFrame, warehouse: Warehouse, interval: str
 
 
 def forward_labels_table(warehouse: Warehouse) -> MinuteTable:
-    values = "mid double, future_mid double, direction tinyint"
-    return MinuteTable(warehouse.spark, warehouse.path("forward_labels"), values)
+    return warehouse.minute_table("forward_labels", "mid double, future_mid double, direction tinyint")
 
 
 def stream_forward_labels(quotes: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -62,7 +61,7 @@ def stream_forward_labels(quotes: DataFrame, warehouse: Warehouse, interval: str
         touched = absorb_rows(warehouse, BOOK_TICKER, batch)
         stale = MinuteSet.of(touched.shifted(-1), touched.members)
         closes = warehouse.minute_table("spreads").at(MinuteSet.of(stale.members, touched.shifted(1)))
-        forward_labels_table(warehouse).replace(stale, stale.select(next_minute_labels(closes)))
+        forward_labels_table(warehouse).revise(stale, stale.select(next_minute_labels(closes)))
 
     return for_each_batch(quotes, handle, warehouse.path("_checkpoints/forward_labels"), interval)
 
@@ -76,10 +75,9 @@ class SilenceMonitor:
     """
 
     def __init__(self, warehouse: Warehouse):
-        spark = warehouse.spark
-        self.activity = MinuteTable(spark, warehouse.path("activity"), "first_ts_ms bigint, last_ts_ms bigint")
-        self.ended = MinuteTable(spark, warehouse.path("ended_silences"), _SILENCE)
-        self.ongoing = SymbolTable(spark, warehouse.path("ongoing_silences"), _SILENCE)
+        self.activity = warehouse.minute_table("activity", "first_ts_ms bigint, last_ts_ms bigint")
+        self.ended = warehouse.minute_table("ended_silences", _SILENCE)
+        self.ongoing = warehouse.symbol_table("ongoing_silences", _SILENCE)
 
     def absorb(self, rows: DataFrame) -> None:
         """Take every row with a symbol as a sign of life. A late row splits or removes the silence it falls in."""
