@@ -39,22 +39,25 @@ def rejected_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     return rejected.select(F.lit(feed.name).alias("feed"), "reason", "recv_unix", record)
 
 
-def arrival_rank(feed: Feed, columns: Sequence[str]) -> Column:
-    """A row's place among the copies of its key: by receive stamps, then the other columns in order, nulls last."""
-    stamps = [stamp.name for stamp in RECEIVE_STAMPS]
+def arrival_rank(feed: Feed, columns: Sequence[str], delivery: str | None = None) -> Column:
+    """A row's place among the copies of its key: by receive stamps, then the other columns in order, nulls last.
+
+    A column that numbers each row's ``delivery`` ranks before the stamps.
+    """
+    stamps = [*filter(None, [delivery]), *(stamp.name for stamp in RECEIVE_STAMPS)]
     others = [name for name in columns if name not in (*feed.key, *stamps)]
     order = ", ".join(f"{name} NULLS LAST" for name in stamps + others)
     # The id leads because it is nearly unique, which lets the sort decide on its eight-byte prefix alone.
     return F.expr(f"row_number() OVER (PARTITION BY {', '.join(feed.key[1:])}, symbol ORDER BY {order})")
 
 
-def first_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
+def first_arrivals(rows: DataFrame, feed: Feed, delivery: str | None = None) -> DataFrame:
     """One whole row per key: the accepted copy that arrived first.
 
     Spark applies the rank filter on both sides of the shuffle, so a key with very many copies sends
     only one row per input partition.
     """
-    ranked = accepted_rows(rows, feed).withColumn("_rank", arrival_rank(feed, rows.columns))
+    ranked = accepted_rows(rows, feed).withColumn("_rank", arrival_rank(feed, rows.columns, delivery))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -119,6 +119,11 @@ def running_max(rows: DataFrame, columns: Sequence[str], series: Series = MINUTE
     return _accumulate(rows, columns, series, per_block=F.max, running=F.max)
 
 
+def running_min(rows: DataFrame, columns: Sequence[str], series: Series = MINUTES) -> DataFrame:
+    """Replace each value by the series' least up to and including its row."""
+    return _accumulate(rows, columns, series, per_block=F.min, running=F.min)
+
+
 def _accumulate(
     rows: DataFrame,
     columns: Sequence[str],

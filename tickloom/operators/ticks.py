@@ -4,7 +4,7 @@ Minutes follow the collector's clock, never the exchange's. Filter only after de
 first arrival is not replaced by a valid later copy.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.feeds import BOOK_TICKER, DEPTH, SIDES, TICKER, TRADE, Feed
@@ -16,9 +16,13 @@ def with_receive_time(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"ts_ms": ts_ms, "bucket_ms": time_bucket(ts_ms)})
 
 
+def is_valid_trade() -> Column:
+    return (F.col("price") > 0) & (F.col("quantity") > 0)
+
+
 def valid_trades(trades: DataFrame) -> DataFrame:
     """Trades with a positive price and quantity. ``taker_sold`` is true where the buyer was the maker."""
-    valid = trades.where((F.col("price") > 0) & (F.col("quantity") > 0))
+    valid = trades.where(is_valid_trade())
     return with_receive_time(valid).withColumnRenamed("is_the_buyer_the_market_maker", "taker_sold")
 
 

@@ -1,118 +1,150 @@
 """Minute trade totals that are emitted once and for good, for consumers that cannot take corrections.
 
-A minute closes when a trade of any symbol lies the allowed lateness beyond its end. Trades that arrive for it after
-that go to a side table, so none is lost or counted twice. ``tickloom.streaming.metrics`` revises its minutes instead.
+A minute closes after the first delivery with a trade, of any symbol, that lies the allowed lateness beyond its end.
+Trades that later deliveries bring for it go to a side table, so none is lost or counted twice.
+``tickloom.streaming.metrics`` revises its minutes instead.
 """
 
-import math
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.feeds import TRADE, Field
-from tickloom.functions.clock import MINUTE_MS, SECOND_MS
+from tickloom.functions.clock import MINUTE_MS, SECOND_MS, receive_ms, time_bucket
+from tickloom.functions.values import safe_div
 from tickloom.operators.keyed import first_arrivals
-from tickloom.operators.minutes import minute_trades
-from tickloom.operators.series import MINUTE_KEY, Series, forward_fill
-from tickloom.operators.ticks import valid_trades, with_receive_time
-from tickloom.runtime import snapshot, together, union_all
+from tickloom.operators.series import MINUTE_KEY, MINUTES, Series, minute_series, running_min
+from tickloom.operators.ticks import is_valid_trade, with_receive_time
+from tickloom.runtime import measured_snapshot, snapshot, together, union_all
 from tickloom.sources.files import exists, latest_json, read_json, write_json
-from tickloom.sources.partitions import ParquetTable
+from tickloom.sources.partitions import DAILY, UNDIVIDED, ParquetTable
 from tickloom.sources.tables import FeedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.batches import for_each_batch
 
 LATENESS_S = 120
-_TOTALS = "n_trades bigint, qty_sum double, vwap double, first_ts_ms bigint, last_ts_ms bigint"
+_MINUTE = "symbol string, bucket_ms bigint, n_trades bigint, qty_sum double"
+_TOTALS = f"{_MINUTE}, vwap double, first_ts_ms bigint, last_ts_ms bigint, closed_batch bigint"
+_OPEN = f"{_MINUTE}, turnover double, first_ts_ms bigint, last_ts_ms bigint, batch_id bigint"
+# The running totals of a minute: what one trade contributes to each, and how contributions or totals merge.
+_RUNNING = {
+    "n_trades": ("1L", F.sum),
+    "qty_sum": ("quantity", F.sum),
+    "turnover": ("price * quantity", F.sum),
+    "first_ts_ms": ("ts_ms", F.min),
+    "last_ts_ms": ("ts_ms", F.max),
+}
 # A trade with the micro-batch that first brought it, by which a replay tells its own trades from earlier ones.
 _SEEN = replace(TRADE, payload=(*TRADE.payload, Field("batch_id", "bigint")))
 _NOTHING_CLOSED = -(2**62)
 
 
 class TradeWindows:
-    """Three append-only tables: every trade ``seen``, the ``totals`` of closed minutes, and the ``late`` trades.
+    """The append-only ``totals`` of closed minutes and ``late`` trades, and the state behind them.
 
-    The only running state is the time up to which minutes are closed. It is saved under each micro-batch's number; an
-    open minute's trades wait in ``seen``, and are summed when it closes.
+    ``open`` holds one row of running totals for each open symbol-minute, so closing a minute reads no trades. ``seen``
+    only tells which keys have come before, and ``closings`` which delivery closed which time. The state is saved under
+    each micro-batch's number, and a replay starts from that of the batch before.
     """
 
     def __init__(self, warehouse: Warehouse, lateness_s: int = LATENESS_S):
         if lateness_s < 0:
             raise ValueError(f"The allowed lateness must not be negative, not {lateness_s}.")
         self.spark, self.warehouse, self.lateness_ms = warehouse.spark, warehouse, lateness_s * SECOND_MS
-        self.seen = FeedTable(self.spark, warehouse.path("seen_trades"), _SEEN)
-        self.late = FeedTable(self.spark, warehouse.path("late_trades"), TRADE)
-        schema = f"symbol string, bucket_ms bigint, {_TOTALS}, closed_batch bigint"
-        self.totals = ParquetTable(self.spark, warehouse.path("closed_minutes"), schema, "bucket_ms", MINUTE_KEY)
-        self._closings, self._end = warehouse.path("closings"), warehouse.path("end.json")
+        table, path = partial(ParquetTable, self.spark), warehouse.path
+        self.seen = FeedTable(self.spark, path("seen_trades"), _SEEN)
+        self.late = FeedTable(self.spark, path("late_trades"), TRADE)
+        self.totals = table(path("closed_minutes"), _TOTALS, "bucket_ms", MINUTE_KEY)
+        self.open = table(path("open_minutes"), _OPEN, "0", MINUTE_KEY, UNDIVIDED, warehouse.grace_s)
+        self.closings = table(path("closings"), "closed_ms bigint, batch_no bigint", "closed_ms", ["closed_ms"], DAILY)
+        self._progress, self._end = path("_progress"), path("_end.json")
 
     def absorb(self, trades: DataFrame, batch_id: int) -> None:
-        """Work in one delivery. It is known by its ``batch_no`` column, or without one by the micro-batch's number."""
-        closed_ms = self._closed_before(batch_id)
-        numbered = trades if "batch_no" in trades.columns else trades.withColumn("batch_no", F.lit(batch_id))
-        stored = self.seen.near(trades).select(*TRADE.key, F.col("batch_id").alias("stored_by"))
-        fresh = first_arrivals(numbered, TRADE).join(stored, list(TRADE.key), "left")
-        fresh = snapshot(fresh.where(F.coalesce("stored_by", F.lit(batch_id)) == batch_id))
-
-        valid, is_late = valid_trades(fresh), F.col("ts_ms") < closed_ms
-        (newest_ms, batch_no, n_late), _ = together(
-            self.spark,
-            lambda: valid.agg(F.max("ts_ms"), F.max("batch_no"), F.count_if(is_late)).first(),
-            lambda: self.seen.append(fresh.where("stored_by IS NULL").withColumn("batch_id", F.lit(batch_id))),
-        )
+        """Work in a micro-batch of whole deliveries, with the same result as one at a time in ascending ``batch_no``.
+
+        Without that column, the micro-batch is one delivery under its own number.
+        """
+        emitted_ms = self._closed_ms(self._progress_after(batch_id - 1))
+        closed_ms = max(emitted_ms, self._closed_ms(self._end))
+        valid_ms = F.when(is_valid_trade(), receive_ms(F.col("recv_unix")))
+        fresh, span = measured_snapshot(self._fresh(trades, batch_id), F.min(valid_ms), F.max(valid_ms))
+        oldest_ms, newest_ms = (closed_ms if time_ms is None else time_ms for time_ms in span)
+        due_ms = max((newest_ms - self.lateness_ms) // MINUTE_MS * MINUTE_MS, closed_ms)
+
+        valid = with_receive_time(fresh.where(is_valid_trade()))
+        reach = time_bucket(F.col("ts_ms") - self.lateness_ms).alias("closed_ms")
+        closings = valid.groupBy(reach).agg(F.min("batch_no").alias("batch_no")).where(F.col("closed_ms") > closed_ms)
+        before = self._open_after(batch_id - 1)
+        parts = union_all([valid.withColumns({name: F.expr(own) for name, (own, _) in _RUNNING.items()}), before])
+        parts = _with_closer(parts, closings, minute_series(newest_ms - oldest_ms, newest_ms - oldest_ms))
+        overdue = (F.col("ts_ms") < closed_ms) | (F.col("batch_no") > F.col("closer"))
+        parts, (n_late,) = measured_snapshot(parts.withColumn("late", overdue.eqNullSafe(True)), F.count_if("late"))
+        merges = (merge(name).alias(name) for name, (_, merge) in _RUNNING.items())
+        minutes = snapshot(parts.where("NOT late").groupBy(*MINUTE_KEY, "closer").agg(*merges))
+
+        is_due, this_batch = F.col("bucket_ms") < due_ms, F.lit(batch_id)
+        state = union_all([before, minutes.where(~is_due).withColumn("batch_id", this_batch)])
+        unseen = fresh.where("stored_by IS NULL").withColumn("batch_id", this_batch)
+        writes = [partial(self.seen.append, unseen), partial(self.open.overwrite, state)]
         if n_late:
-            late = fresh.join(valid.where(is_late), list(TRADE.key), "left_semi")
-            self.late.insert_ignore(late.select(TRADE.columns))
-        due_ms = closed_ms if newest_ms is None else (newest_ms - self.lateness_ms) // MINUTE_MS * MINUTE_MS
-        if due_ms > closed_ms:
-            self._close(closed_ms, due_ms, batch_no)
-        write_json(self.spark, self._closing(batch_id), {"batch_no": batch_no, "closed_ms": max(closed_ms, due_ms)})
+            writes.append(partial(self.late.insert_ignore, parts.where("late").select(TRADE.columns)))
+        if due_ms > emitted_ms:
+            writes.append(partial(self.closings.append, closings))
+            writes.append(partial(self._emit, minutes.where(is_due), emitted_ms, due_ms))
+        together(self.spark, *writes)
+        write_json(self.spark, self._progress_after(batch_id), {"batch_id": batch_id, "closed_ms": due_ms})
 
     def finish(self) -> None:
         """Append the minutes that are still open. Call this when the stream has ended, not when it merely stops."""
-        closed_ms = latest_json(self.spark, self._closings).get("closed_ms", _NOTHING_CLOSED)
-        waiting = self._punctual(closed_ms, math.inf)
-        if (last_ms := waiting.agg(F.max("bucket_ms")).first()[0]) is not None:
+        progress = latest_json(self.spark, self._progress)
+        minutes = self._open_after(progress.get("batch_id", -1)).withColumn("closer", F.lit(None))
+        if (last_ms := minutes.agg(F.max("bucket_ms")).first()[0]) is not None:
             write_json(self.spark, self._end, {"closed_ms": last_ms + MINUTE_MS})
-            self._close(closed_ms, last_ms + MINUTE_MS, None)
+            self._emit(minutes, progress["closed_ms"], last_ms)
 
     def read(self) -> DataFrame:
         """The totals with ``n_late``. A minute whose trades were all late has zeros, and the batch that closed it."""
         late = with_receive_time(self.late.read()).groupBy(*MINUTE_KEY).agg(F.count("*").alias("n_late"))
-        joined = self.totals.read().join(self._with_closer(late), MINUTE_KEY, "full")
+        joined = self.totals.read().join(_with_closer(late, self.closings.read()), MINUTE_KEY, "full")
         closed_batch = F.when(F.col("n_trades").isNull(), F.col("closer")).otherwise(F.col("closed_batch"))
         minutes = joined.select(*self.totals.columns[:-1], "n_late", closed_batch.alias("closed_batch"))
         return minutes.fillna(0, ["n_trades", "qty_sum", "n_late"])
 
-    def _closing(self, batch_id: int) -> str:
-        return f"{self._closings}/{batch_id:09}.json"
+    def _fresh(self, trades: DataFrame, batch_id: int) -> DataFrame:
+        """The first copy of each key that no earlier micro-batch has brought."""
+        numbered = trades if "batch_no" in trades.columns else trades.withColumn("batch_no", F.lit(batch_id))
+        stored = self.seen.near(trades).select(*TRADE.key, F.col("batch_id").alias("stored_by"))
+        firsts = first_arrivals(numbered.select(*TRADE.columns, "batch_no"), TRADE, delivery="batch_no")
+        fresh = firsts.join(stored, list(TRADE.key), "left")
+        return fresh.where(F.coalesce("stored_by", F.lit(batch_id)) == batch_id)
+
+    def _progress_after(self, batch_id: int) -> str:
+        return f"{self._progress}/{batch_id:09}.json"
+
+    def _closed_ms(self, path: str) -> int:
+        return read_json(self.spark, path)["closed_ms"] if exists(self.spark, path) else _NOTHING_CLOSED
 
-    def _closed_before(self, batch_id: int) -> int:
-        paths = self._closing(batch_id - 1), self._end
-        documents = (read_json(self.spark, path) for path in paths if exists(self.spark, path))
-        return max((document["closed_ms"] for document in documents), default=_NOTHING_CLOSED)
+    def _open_after(self, batch_id: int) -> DataFrame:
+        return self.open.read().where(F.col("batch_id") == batch_id)
 
-    def _punctual(self, from_ms: int, until_ms: float) -> DataFrame:
-        trades = valid_trades(self.seen.between(from_ms, until_ms))
-        return trades.where((F.col("ts_ms") >= from_ms) & (F.col("ts_ms") < until_ms))
+    def _emit(self, minutes: DataFrame, first_ms: int, last_ms: int) -> None:
+        """Append the minutes of a range of time, except those that a stopped attempt has appended."""
+        vwap = safe_div(F.col("turnover"), F.col("qty_sum"))
+        totals = minutes.withColumns({"vwap": vwap, "closed_batch": F.col("closer")})
+        self.totals.append(totals.join(self.totals.between(first_ms, last_ms), MINUTE_KEY, "left_anti"))
 
-    def _close(self, from_ms: int, until_ms: int, batch_no: int | None) -> None:
-        totals = minute_trades(self._punctual(from_ms, until_ms)).withColumn("closed_batch", F.lit(batch_no))
-        self.totals.append(totals.join(self.totals.between(from_ms, until_ms), MINUTE_KEY, "left_anti"))
 
-    def _with_closer(self, minutes: DataFrame) -> DataFrame:
-        """Add ``closer``, the first batch to have closed the time beyond each minute: a fill over reversed time."""
-        if not exists(self.spark, self._closings):
-            return minutes.withColumn("closer", F.lit(None).cast("bigint"))
-        closings = self.spark.read.json(self._closings, "batch_no bigint, closed_ms bigint", multiLine=True).dropna()
-        firsts = closings.groupBy((1 - F.col("closed_ms")).alias("position")).agg(F.min("batch_no").alias("closer"))
-        asked = minutes.select("bucket_ms", (-F.col("bucket_ms")).alias("position")).distinct()
-        filled = forward_fill(union_all([asked, firsts]), ["closer"], Series(keys=(), position="position"))
-        return minutes.join(filled.drop("position"), "bucket_ms")
+def _with_closer(rows: DataFrame, closings: DataFrame, series: Series = MINUTES) -> DataFrame:
+    """Add ``closer``, the first delivery to close the time beyond each row's minute: a minimum over reversed time."""
+    closed = closings.select((1 - F.col("closed_ms")).alias("position"), F.col("batch_no").alias("closer"))
+    asked = rows.select("bucket_ms", (-F.col("bucket_ms")).alias("position")).distinct()
+    closers = running_min(union_all([asked, closed]), ["closer"], replace(series, keys=(), position="position"))
+    return rows.join(closers.drop("position"), "bucket_ms")
 
 
 def stream_trade_windows(trades: DataFrame, windows: TradeWindows, interval: str | None = None) -> StreamingQuery:
-    """Feed a stream of typed trades to the windows, each micro-batch as one delivery."""
+    """Feed a stream of typed trades to the windows. Deliveries must reach it whole and in ascending order."""
     return for_each_batch(trades, windows.absorb, windows.warehouse.path("_checkpoints/trade_windows"), interval)
