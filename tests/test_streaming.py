@@ -1,5 +1,6 @@
 """Streams equal their batch definitions, whatever the batch cuts, the order of rows, and stops in between."""
 
+import os
 import random
 from functools import partial
 from itertools import pairwise
@@ -22,6 +23,7 @@ from tickloom.queries.streams import stream_dedup_trades
 from tickloom.runtime import shared_folder
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.export import Manifest
+from tickloom.sources.files import stream_files
 from tickloom.sources.frames import FRAME_SCHEMA
 from tickloom.sources.landing import read_landing_csv, typed_rows
 from tickloom.sources.tables import FeedTable, MinuteTable
@@ -124,6 +126,15 @@ def test_each_trade_passes_once_despite_a_replay(source, monkeypatch):
     assert_rows(trades.read(), [trade(1, 9 * DAY_MS), trade(2, 0), trade(1, 0, symbol="aaa")])
 
 
+def test_a_file_dated_long_before_the_others_is_still_read(source):
+    trades = source.warehouse.feed_table(TRADE)
+    ingest.stream_dedup(source.rows(TRADE, [trade(1, 0)]), trades).awaitTermination()
+    stream = source.rows(TRADE, [trade(1, 5), trade(2, 0)])
+    os.utime(max(source.folder.rglob("part-*")), (1, 1))
+    ingest.stream_dedup(stream, trades).awaitTermination()
+    assert_rows(trades.read(), [trade(1, 0), trade(2, 0)])
+
+
 def test_one_batch_of_trades_passes_its_first_arrivals(spark, awkward_dir):
     assert_matches_sql(stream_dedup_trades(spark, awkward_dir), awkward_dir, definition("keyed_trade"))
 
@@ -183,6 +194,37 @@ def test_feature_rows_and_their_scores_follow_every_batch(source, models):
     assert_rows(scores_table(source.warehouse).read(), models.load_for(rows.read()).score(rows.read()))
 
 
+def test_a_late_frame_rewrites_only_the_hours_that_it_changes(source, models):
+    def run():
+        scoring.stream_direction_scores(source.data.frame_stream(), models, source.warehouse).awaitTermination()
+
+    def state(stored):
+        return set(stored.read().inputFiles()), set(stored.read().collect())
+
+    # Eight quoted minutes twice a day. The only trades are five days apart, so the fill carries each one far.
+    times = [half_day * DAY_MS // 2 + at * 60_000 for half_day in range(22) for at in range(8)]
+    quoted = (quote(n, at + 9, 99.0 - n % 7, symbol=own) for n, at in enumerate(times) for own in "AB")
+    history = [frame(BOOK_TICKER, row) for row in quoted]
+    source.frames(history + [frame(TRADE, trade(day, day * DAY_MS, symbol="A")) for day in (0, 5)])
+    run()
+    rows = features.feature_rows_table(source.warehouse)
+    before = {stored: state(stored) for stored in (rows, source.warehouse.minute_table("spreads"))}
+
+    late, harmless = trade(99, 60_000, 120.0, symbol="A"), quote(-1, 8 * DAY_MS + 1, symbol="B")
+    current = quote(999, times[-1] + 60_009, symbol="A")
+    source.frames([frame(TRADE, late), frame(BOOK_TICKER, harmless), frame(BOOK_TICKER, current)])
+    for written in (scores_table(source.warehouse), rows):
+        assert stopped_at(3, written, run)
+    run()
+    source.check(rows.read(), "frame_feature_rows")
+    assert_rows(scores_table(source.warehouse).read(), models.load_for(rows.read()).score(rows.read()))
+    for stored, (old_files, old_rows) in before.items():
+        new_files, new_rows = state(stored)
+        rewritten = {"/".join(file.split("/")[-4:-2]) for file in new_files - old_files}
+        assert rewritten == {stored.partition_of(row.bucket_ms) for row in new_rows ^ old_rows}
+        assert len(rewritten) < 17
+
+
 def falling(first, last):
     """Quotes whose mid falls every minute although the bid is larger, which the model does not expect."""
     rows = (quote(at, at * 60_000 + 20_000, 500.0 - at, 501.0 - at, 3.0) for at in range(first, last))
@@ -275,3 +317,42 @@ def test_windows_close_once_and_set_late_trades_aside(source, monkeypatch):
         closing.finish()
     still_open = [(symbol, minute(at), 1, 100, 0, None) for symbol, at in (("B", 2), ("B", 3), ("AAA", 4))]
     assert_rows(closing.read().select(*columns), closed + still_open)
+
+
+def plain_windows(deliveries):
+    """Take the deliveries in turn; return each minute's trade count, volume, late trades and closing delivery."""
+    seen, minutes, clock = set(), {}, []
+    for number, rows in sorted(deliveries.items()):
+        for row in (dict(zip(TRADE.columns, values)) for values in sorted(rows, key=lambda values: values[-2])):
+            is_new = (row["symbol"], row["trade_id"]) not in seen
+            seen.add((row["symbol"], row["trade_id"]))
+            if is_new and row["price"] > 0:
+                clock.append((number, ts_ms := round(row["recv_unix"] * 1000)))
+                minutes.setdefault((row["symbol"], ts_ms // 60_000 * 60_000), []).append((number, row["quantity"]))
+    for (symbol, start), trades in minutes.items():
+        closer = next((number for number, ts_ms in clock if ts_ms >= start + 180_000), None)
+        punctual = [quantity for number, quantity in trades if closer is None or number <= closer]
+        yield symbol, start, len(punctual), sum(punctual), len(trades) - len(punctual), closer
+
+
+@pytest.mark.parametrize("per_batch", [1, 4, 10])
+def test_windows_do_not_depend_on_how_many_deliveries_share_a_micro_batch(spark, source, per_batch):
+    rng, schema, deliveries = random.Random(6), f"batch_no bigint, {TRADE.schema}", {}
+    for place in range(10):
+        times = (place * 90_000 + rng.randrange(90_000) - rng.choice([0, 0, 0, 200_000, 600_000]) for _ in range(15))
+        prices = [0.0] + [9.0] * 9
+        rows = [trade(rng.randrange(99), at, rng.choice(prices), at % 7 + 1.0, symbol=rng.choice("AB")) for at in times]
+        deliveries[3 * place] = rows
+        write_rows(source.folder, schema, [(3 * place, *row) for row in rows])
+        os.utime(max(source.folder.iterdir()), (place, place))
+    closing = windows.TradeWindows(source.warehouse)
+    stream = stream_files(spark, str(source.folder), schema, files_per_batch=per_batch)
+    windows.stream_trade_windows(stream, closing).awaitTermination()
+
+    expected = list(plain_windows(deliveries))
+    still_open = closing.open.read().where(f"batch_id = {9 // per_batch}").select("symbol", "bucket_ms")
+    assert_rows(still_open, [row[:2] for row in expected if row[-1] is None])
+    for file in Path(closing.seen.path).rglob("*.parquet"):
+        file.write_text("deliberately spoilt, as closing a minute must not need the trades")
+    closing.finish()
+    assert_rows(closing.read().select("symbol", "bucket_ms", "n_trades", "qty_sum", "n_late", "closed_batch"), expected)

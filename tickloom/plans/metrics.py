@@ -87,7 +87,7 @@ def refresh_volatility(table: MinuteTable, tickers: DataFrame, touched: MinuteSe
         stored, _ = table.around(stretch, minutes.VOLATILITY_ROWS, minutes.VOLATILITY_ROWS)
         own_closes = closes.where(F.col("bucket_ms").between(stretch.first_ms, stretch.last_ms))
         revised, dependent = MinuteSet.behind(minutes.revise_volatility(stored, own_closes, stretch.members))
-        table.replace(stretch | dependent, revised)
+        table.revise(stretch | dependent, revised)
         written |= dependent
         affected.append(revised.where("affected").select(*MINUTE_KEY))
     return Revision(written, union_all(affected).distinct())
@@ -100,14 +100,14 @@ def refresh_summary(warehouse: Warehouse, feed: Feed, rows: DataFrame, touched:
         return touched
     if feed is TICKER:
         return refresh_volatility(table, ticks, touched).written
-    table.replace(touched, SUMMARIES[feed].compute(ticks))
+    table.revise(touched, SUMMARIES[feed].compute(ticks))
     return touched
 
 
 def refresh_features_minute(warehouse: Warehouse, changed: MinuteSet) -> None:
     """Join the four minute tables again at the changed minutes."""
     summaries = (summary_table(warehouse, feed).at(changed) for feed in METRIC_FEEDS)
-    warehouse.minute_table("features_minute").replace(changed, minutes.features_minute(*summaries))
+    warehouse.minute_table("features_minute").revise(changed, minutes.features_minute(*summaries))
 
 
 def refresh_late_data(batches: Batches, warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,10 @@ They equal the batch matrix after the forward fill. The median fill is left out,
 symbols and later minutes: a feature stays null until its symbol first has a value.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,37 +15,76 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.feeds import BOOK_TICKER, DEPTH, TICKER, TRADE
 from tickloom.operators.features import FEATURES, LOOKBACK_ROWS, derive_features, merge_features
 from tickloom.operators.labels import is_labelled
-from tickloom.operators.series import forward_fill
+from tickloom.operators.series import MINUTE_KEY, forward_fill
 from tickloom.plans.metrics import summary_table
-from tickloom.runtime import snapshot
+from tickloom.runtime import snapshot, union_all
 from tickloom.sources.tables import MinuteSet, MinuteTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.batches import for_each_batch
 from tickloom.streaming.metrics import absorb_frames
 
+# A late change is first followed over this many later rows, and then this many times further as long as it lasts.
+_FIRST_REACH, _GROWTH = 2 * LOOKBACK_ROWS, 16
+
 
 def feature_rows_table(warehouse: Warehouse) -> MinuteTable:
     values = ", ".join(f"{name} {'bigint' if name == 'quote_staleness_ms' else 'double'}" for name in FEATURES)
-    return MinuteTable(warehouse.spark, warehouse.path("feature_rows"), values)
+    return warehouse.minute_table("feature_rows", values)
 
 
-def refresh_feature_rows(warehouse: Warehouse, changed: MinuteSet) -> MinuteSet:
-    """Recompute each changed symbol's rows from its first changed minute on; return the minutes written.
+def refresh_feature_rows(
+    warehouse: Warehouse, changed: MinuteSet, follow: Callable[[MinuteSet, DataFrame], None] | None = None
+) -> None:
+    """Bring the feature rows up to date with the changed minutes of the four minute tables.
 
-    A forward fill can carry a change arbitrarily far, but nothing earlier is read than the 29 rows
-    that windows need, whose stored features also seed the fill.
+    Late changes are followed only as far as they make a difference, and only the hours that differ are rewritten.
+    ``follow`` is given each replacement before the table is, so that a replay finds the same difference again.
     """
-    table, settled = feature_rows_table(warehouse), F.col("settled")
+    table = feature_rows_table(warehouse)
     if not changed.size:
-        return changed
-    quotes, needed = summary_table(warehouse, BOOK_TICKER).around(changed, LOOKBACK_ROWS, condition=is_labelled())
+        return
+    for stretch in changed.stretches() if table.is_late(changed) else [changed]:
+        if table.is_late(stretch):
+            minutes, rows = _differences(warehouse, stretch)
+        else:
+            minutes, rows, _ = _recompute(warehouse, stretch)
+        if follow:
+            follow(minutes, rows := snapshot(rows))
+        table.replace(minutes, rows)
+
+
+def _differences(warehouse: Warehouse, changed: MinuteSet) -> tuple[MinuteSet, DataFrame]:
+    """The minutes whose feature rows differ from the stored ones, and the new rows there.
+
+    Beyond the reach of the windows, only the forward fill carries a change on. It ends at the first row there that
+    equals the stored one, so the search goes on only for the symbols whose last recomputed row still differs.
+    """
+    found, n_later = [], _FIRST_REACH
+    while changed.size:
+        minutes, rows, quotes = _recompute(warehouse, changed, n_later)
+        differing, rows = feature_rows_table(warehouse).changes(minutes, rows)
+        found.append((differing, rows))
+        lasting = differing.select(quotes.where(f"NOT settled AND distance = {n_later}"))
+        changed, n_later = MinuteSet.of(changed.members.join(lasting, "symbol", "left_semi")), n_later * _GROWTH
+    minute_sets, row_sets = zip(*found)
+    return reduce(or_, minute_sets), union_all(row_sets).dropDuplicates(MINUTE_KEY)
+
+
+def _recompute(
+    warehouse: Warehouse, changed: MinuteSet, n_later: int | None = None
+) -> tuple[MinuteSet, DataFrame, DataFrame]:
+    """The minutes and rows from each symbol's first change to ``n_later`` rows after its last, and the quotes used.
+
+    Nothing earlier is read than the 29 rows that windows need, whose stored features also seed the forward fill.
+    """
+    settled = F.col("settled")
+    quotes, needed = summary_table(warehouse, BOOK_TICKER).around(changed, LOOKBACK_ROWS, n_later, is_labelled())
     merged = merge_features(quotes, *(summary_table(warehouse, feed).at(needed) for feed in (TRADE, DEPTH, TICKER)))
     series = needed.series
     derived = derive_features(snapshot(merged) if series.block_width else merged, series, keep=["settled"])
-    seeds = table.at(needed.narrowed(quotes.where(settled))).withColumn("settled", F.lit(True))
-    written = changed | needed.narrowed(quotes.where(~settled), first_hour=changed.hours[0])
-    table.replace(written, forward_fill(seeds.unionByName(derived.where(~settled)), FEATURES, series).where(~settled))
-    return written
+    seeds = feature_rows_table(warehouse).at(needed.narrowed(quotes.where(settled))).withColumn("settled", F.lit(True))
+    rows = forward_fill(seeds.unionByName(derived.where(~settled)), FEATURES, series).where(~settled)
+    return changed | needed.narrowed(quotes.where(~settled), first_hour=changed.hours[0]), rows, quotes
 
 
 def stream_feature_rows(frames: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

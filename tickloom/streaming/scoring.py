@@ -14,7 +14,7 @@ from tickloom.operators.series import MINUTE_KEY
 from tickloom.plans.training import SCORE_VALUES, ModelFolder, scores_table
 from tickloom.runtime import cached, measured_snapshot, together, union_all
 from tickloom.sources.files import read_json, write_json
-from tickloom.sources.tables import MinuteSet, MinuteTable
+from tickloom.sources.tables import MinuteSet
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.batches import for_each_batch
 from tickloom.streaming.features import feature_rows_table, refresh_feature_rows
@@ -28,12 +28,13 @@ def stream_direction_scores(
     frames: DataFrame, models: ModelFolder, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Score every live feature row with the saved model, and again whenever a late frame corrects the row."""
-    features = feature_rows_table(warehouse)
-    model = models.load_for(features.read())
+    model = models.load_for(feature_rows_table(warehouse).read())
+
+    def score(minutes: MinuteSet, rows: DataFrame) -> None:
+        scores_table(warehouse).replace(minutes, model.score(rows))
 
     def handle(batch: DataFrame, _: int) -> None:
-        written = refresh_feature_rows(warehouse, absorb_frames(warehouse, batch))
-        scores_table(warehouse).replace(written, model.score(features.at(written)))
+        refresh_feature_rows(warehouse, absorb_frames(warehouse, batch), follow=score)
 
     return for_each_batch(frames, handle, warehouse.path("_checkpoints/direction_scores"), interval)
 
@@ -64,10 +65,9 @@ class OnlineLearner:
         self.spark, self.warehouse, self.models = warehouse.spark, warehouse, models
         self.rate, self.step_ms = rate, step_minutes * MINUTE_MS
         self.features = feature_rows_table(warehouse)
-        self.predictions = MinuteTable(
-            self.spark, warehouse.path("online_scores"), f"{SCORE_VALUES}, model_version int, batch_id bigint"
-        )
-        self.lessons = MinuteTable(self.spark, warehouse.path("learnt_labels"), "direction tinyint, batch_id bigint")
+        versioned = f"{SCORE_VALUES}, model_version int, batch_id bigint"
+        self.predictions = warehouse.minute_table("online_scores", versioned)
+        self.lessons = warehouse.minute_table("learnt_labels", "direction tinyint, batch_id bigint")
 
     def read(self) -> DataFrame:
         """Every score with its model version and, once it was learnt, the true ``direction``."""
@@ -86,7 +86,9 @@ class OnlineLearner:
     def absorb(self, frames: DataFrame, batch_id: int) -> None:
         state = self.state_after(batch_id - 1)
         clock_ms = max(state.clock_ms, frames.agg(F.max(rounded_ms(F.col("recv_ts")))).first()[0] or 0)
-        due = self._due(refresh_feature_rows(self.warehouse, absorb_frames(self.warehouse, frames)), state.clock_ms)
+        written = absorb_frames(self.warehouse, frames)
+        refresh_feature_rows(self.warehouse, written)
+        due = self._due(written, state.clock_ms)
 
         settled = F.col("batch_id") < batch_id
         kept_scores, learnt = self.predictions.at(due).where(settled), self.lessons.at(due).where(settled)
@@ -105,7 +107,7 @@ class OnlineLearner:
         write_json(self.spark, self._state_path(batch_id), asdict(replace(state, clock_ms=clock_ms)))
 
     def _due(self, written: MinuteSet, old_clock_ms: int) -> MinuteSet:
-        """The minutes with new features or a new label, and those whose step had not come yet."""
+        """The minutes with new inputs or a new label, and those whose step had not come yet."""
         oldest_ms = old_clock_ms // self.step_ms * self.step_ms - LABEL_END_MS
         waiting = self.features.between(oldest_ms, old_clock_ms).where(F.col("bucket_ms") >= oldest_ms)
         return MinuteSet.of(waiting, written.members, written.shifted(-1))
