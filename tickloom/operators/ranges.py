@@ -5,12 +5,12 @@ shifted right by ``k * bits`` is ``c``. A range splits into a few cells per leve
 in one cell per level, so both sides grow only with the logarithm of the width.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.runtime import snapshot
+from tickloom.runtime import snapshot, union_all
 
 CELL = ["level", "cell"]
 SEARCH_BITS = 6
@@ -63,6 +63,30 @@ def containing_cells(points: DataFrame, position: Column, levels: Sequence[int],
     )
 
 
+def cell_totals(
+    points: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    measures: Mapping[str, Column],
+    totals: Sequence[Column],
+    bits: int,
+) -> DataFrame:
+    """Every occupied ``level`` and ``cell`` with the ``totals``, which merge the points' ``measures`` by name.
+
+    Higher levels are summed from level 2, which has far fewer rows than there are points.
+    """
+    own = (measure.alias(name) for name, measure in measures.items())
+    singles = points.select(*keys, F.lit(0).alias("level"), F.col(position).alias("cell"), *own)
+
+    def roll_up(cells: DataFrame, level: int, top: int) -> DataFrame:
+        first = F.shiftleft("cell", level * bits)
+        parents = containing_cells(cells.where(F.col("level") == level), first, range(level + 1, top + 1), bits)
+        return parents.groupBy(*keys, *CELL).agg(*totals)
+
+    small = roll_up(singles, 0, 2)
+    return union_all([singles, small, roll_up(small, 2, top_level(2**63, bits))])
+
+
 def top_covering(
     points: DataFrame, ranges: DataFrame, keys: Sequence[str], score: str, limit: int, width: int
 ) -> DataFrame:

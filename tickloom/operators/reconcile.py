@@ -11,7 +11,7 @@ from tickloom.feeds import SIDES
 from tickloom.functions.clock import MINUTE_MS, time_bucket, utc_day
 from tickloom.functions.market import midpoint, premium_bp
 from tickloom.operators.keyed import all_set
-from tickloom.operators.ranges import CELL, containing_cells, covering_cells, top_level
+from tickloom.operators.ranges import CELL, cell_totals, covering_cells
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.runtime import union_all
 
@@ -180,21 +180,6 @@ def _cell_totals() -> list[Column]:
 
 
 def _trade_cells(trades: DataFrame) -> DataFrame:
-    """Totals of every occupied cell. Higher levels are summed from level 2, which is a 256th of the trades."""
-    singles = trades.select(
-        "symbol",
-        F.lit(0).alias("level"),
-        F.col("trade_id").alias("cell"),
-        F.lit(1).cast("bigint").alias("n_found"),
-        F.col("quantity").alias("qty_found"),
-        F.col("price").alias("low"),
-        F.col("price").alias("high"),
-    )
-
-    def roll_up(cells: DataFrame, level: int, top: int) -> DataFrame:
-        first_id = F.shiftleft("cell", level * _ID_BITS)
-        parents = containing_cells(cells.where(F.col("level") == level), first_id, range(level + 1, top + 1), _ID_BITS)
-        return parents.groupBy("symbol", *CELL).agg(*_cell_totals())
-
-    small = roll_up(singles, 0, 2)
-    return union_all([singles, small, roll_up(small, 2, top_level(2**63, _ID_BITS))])
+    price = F.col("price")
+    measures = {"n_found": F.lit(1).cast("bigint"), "qty_found": F.col("quantity"), "low": price, "high": price}
+    return cell_totals(trades, ["symbol"], "trade_id", measures, _cell_totals(), _ID_BITS)
