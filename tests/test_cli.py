@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.builders import trade, write_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tickloom.cli import main
 from tickloom.feeds import TRADE
 from tickloom.plans.end_to_end import Project
@@ -44,6 +45,20 @@ def test_from_frames_to_scores(spark, data_root, tmp_path, capsys):
     assert "|2.5 |" in capsys.readouterr().out
 
 
+def test_from_a_growing_log_to_published_and_repaired_trades(spark, tmp_path, capsys):
+    root, log = ["--root", f"{tmp_path}/root"], tmp_path / "trade.csv"
+    lines = (f"trade,1,AAA,{number},2.5,4,,,1,False,1704067200.000,t" for number in (1, 5, 6))
+    log.write_text("\n".join([",".join(TRADE.columns), *lines]))
+    main(["publish", *root, "--database", "desk"])
+    main(["follow", *root, "--landing", str(tmp_path)])
+    assert_rows(spark.sql("SELECT trade_id FROM desk.trade"), [(1,), (5,)])
+
+    write_rows(tmp_path / "second", TRADE.schema, [trade(1, 0), trade(2, 0)])
+    capsys.readouterr()
+    main(["backfill", *root, "--second", f"{tmp_path}/second"])
+    assert "|captured|2|\n|second|1|\n|stillmissing|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_row_streams_run_on_decoded_frames(spark, data_root, tmp_path):
     data_dir, project = f"{data_root}/sf0.01", Project(spark, str(tmp_path))
     arguments = ["--root", project.root, "--frames", f"{data_dir}/raw_frames.parquet"]

@@ -1,25 +1,30 @@
 """The command line: ``python -m tickloom --help``."""
 
 import argparse
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.feeds import BOOK_TICKER, METRIC_FEEDS, TRADE
+from tickloom.feeds import AGG_TRADE, BOOK_TICKER, METRIC_FEEDS, TRADE
 from tickloom.models.direction import held_out_quality
 from tickloom.operators.labels import ANCHOR_OFFSETS_MS, BUCKET_END, BUCKET_START, HORIZON_S
+from tickloom.plans.backfill import backfill_trades
 from tickloom.plans.compaction import compact_closed_days
 from tickloom.plans.end_to_end import STAGES, Project, run_stages
 from tickloom.plans.features import export_features
+from tickloom.plans.follow import OUTCOMES, follow_logs
 from tickloom.plans.load import load_log_folder, stage_logs, staged_batches, staging_report
 from tickloom.plans.metrics import refresh_late_data
 from tickloom.plans.training import ModelFolder, score_matrix, scores_table, train_direction_model
 from tickloom.queries.catalog import QUERIES
-from tickloom.runtime import build_session
+from tickloom.runtime import build_session, temporary_snapshots
+from tickloom.sources.files import exists
 from tickloom.sources.frames import decode, read_frames
-from tickloom.sources.landing import read_landing_csv
+from tickloom.sources.landing import find_logs, read_landing_csv
+from tickloom.sources.partitions import GRACE_S
 from tickloom.streaming.features import stream_feature_rows
 from tickloom.streaming.ingest import capture_frames, stream_ingest
 from tickloom.streaming.metrics import stream_features_minute
@@ -44,7 +49,7 @@ FEEDS_BY_NAME = {feed.name: feed for feed in METRIC_FEEDS}
 
 def run(options: argparse.Namespace) -> None:
     """Run all stages from raw frames to the feature export, or the named ones."""
-    project, stages = Project(build_session(), options.root), options.stage or STAGES
+    project, stages = _project(options), options.stage or STAGES
     run_stages(project, options.frames, stages, options.format, options.horizon, options.anchor, options.landing)
     if "features" in stages:
         print(f"Exported {project.export.manifest().row_count} rows to {project.export.folder}")
@@ -52,20 +57,50 @@ def run(options: argparse.Namespace) -> None:
 
 def refresh(options: argparse.Namespace) -> None:
     """Merge a folder of new or late CSV logs into the tables, and refresh only the minutes they touch."""
-    project = Project(build_session(), options.root)
-    stage_logs(read_landing_csv(project.spark, options.landing), project.staging)
+    project = _project(options)
+    logs = find_logs(project.spark, options.landing, options.day) if options.day else None
+    stage_logs(read_landing_csv(project.spark, options.landing, logs), project.staging)
     refresh_late_data(staged_batches(project.staging), project.warehouse)
     staging_report(project.staging).orderBy("feed").show()
 
 
 def load(options: argparse.Namespace) -> None:
     """Load a folder of CSV logs into the keyed tables, and account for every line by its file and line number."""
-    _deliver(load_log_folder(options.landing, Project(build_session(), options.root).warehouse), options)
+    _deliver(load_log_folder(options.landing, _project(options).warehouse), options)
+
+
+def follow(options: argparse.Namespace) -> None:
+    """Load the lines that growing CSV logs have finished since the last pass, and report on each file."""
+    warehouse = _project(options).warehouse
+    if not exists(warehouse.spark, options.landing):
+        raise FileNotFoundError(f"{options.landing} is missing.")
+    _deliver(follow_logs(options.landing, warehouse).orderBy("path"), options)
+    while options.every:
+        time.sleep(options.every)
+        with temporary_snapshots():
+            follow_logs(options.landing, warehouse).agg(*(F.sum(name).alias(name) for name in OUTCOMES)).show()
+
+
+def publish(options: argparse.Namespace) -> None:
+    """Name the keyed and minute tables in a database of Spark's catalog. Later writes keep the names current."""
+    warehouse = _project(options).warehouse
+    warehouse.publish(options.database)
+    print(f"Published {', '.join(warehouse.tables())} in {options.database}")
+
+
+def backfill(options: argparse.Namespace) -> None:
+    """Write the stored trades to ROOT/repaired, filled in from a second collector and from the aggregate trades."""
+    project = _project(options)
+    captured, aggregates = (project.warehouse.feed_table(feed).read() for feed in (TRADE, AGG_TRADE))
+    second = project.spark.read.schema(TRADE.schema).parquet(options.second)
+    history = backfill_trades(captured, second, aggregates, f"{project.root}/repaired")
+    missing = history.missing.read().agg(F.lit("still missing"), F.coalesce(F.try_sum("n_missing"), F.lit(0)))
+    history.trades.read().groupBy("source").count().union(missing).orderBy("source").show()
 
 
 def compact(options: argparse.Namespace) -> None:
     """Merge the small files of closed days, and list the superseded folders that earlier runs have left."""
-    warehouse = Project(build_session(), options.root).warehouse
+    warehouse = _project(options).warehouse
     _deliver(compact_closed_days(warehouse).orderBy(F.desc("day"), "feed"), options)
     for table in warehouse.tables().values():
         for folder in table.superseded():
@@ -74,7 +109,7 @@ def compact(options: argparse.Namespace) -> None:
 
 def train(options: argparse.Namespace) -> None:
     """Train the direction model on forward labels from the stored tables, and report its held-out quality."""
-    project = Project(build_session(), options.root)
+    project = _project(options)
     export = export_features(project.warehouse, f"{project.root}/training", options.horizon, BUCKET_END)
     manifest = export.manifest()
     held_out = train_direction_model(export.matrix(), manifest, project.models)
@@ -85,7 +120,7 @@ def train(options: argparse.Namespace) -> None:
 
 def score(options: argparse.Namespace) -> None:
     """Score the exported feature matrix with a trained model."""
-    project = Project(build_session(), options.root)
+    project = _project(options)
     scores = scores_table(project.warehouse)
     score_matrix(project.export.matrix(), _models(project, options), scores)
     print(f"Wrote the scores to {scores.path}")
@@ -93,7 +128,7 @@ def score(options: argparse.Namespace) -> None:
 
 def stream(options: argparse.Namespace) -> None:
     """Run a streaming job over a folder of frames. It resumes where it stopped."""
-    project, interval = Project(build_session(), options.root), options.interval
+    project, interval = _project(options), options.interval
     frames = read_frames(project.spark, options.frames, options.format, streaming=True)
     live, models, feed = project.live(options.job), _models(project, options), FEEDS_BY_NAME[options.feed]
     starters = {
@@ -115,7 +150,7 @@ def stream(options: argparse.Namespace) -> None:
 
 def sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the stored tables."""
-    project = Project(build_session(), options.root)
+    project = _project(options)
     project.warehouse.register_views()
     _deliver(project.spark.sql(options.statement), options)
 
@@ -131,6 +166,10 @@ def queries(_: argparse.Namespace) -> None:
         print(f"{name:31} {function.__doc__}")
 
 
+def _project(options: argparse.Namespace) -> Project:
+    return Project(build_session(), options.root, options.grace)
+
+
 def _models(project: Project, options: argparse.Namespace) -> ModelFolder:
     return ModelFolder(project.spark, options.model) if options.model else project.models
 
@@ -145,24 +184,28 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Exchange market data on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands = {}
-    for action in (run, refresh, load, compact, train, score, stream, sql, query, queries):
+    commands, rooted = {}, [run, refresh, load, follow, publish, backfill, compact, train, score, stream, sql]
+    for action in (*rooted, query, queries):
         commands[action] = subparsers.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
-        commands[action].set_defaults(action=action)
+        commands[action].set_defaults(action=action, grace=GRACE_S)
 
     def option(actions: Sequence, name: str, **settings) -> None:
         for action in actions:
             commands[action].add_argument(name, **settings)
 
     jobs = "; ".join(f"{job}: {purpose}" for job, purpose in STREAM_JOBS.items())
-    rooted = [run, refresh, load, compact, train, score, stream, sql]
     option(rooted, "--root", required=True, help="the folder that holds all outputs")
     option([run], "--stage", action="append", choices=STAGES, help="a stage to run; repeatable; all by default")
     option([run], "--frames", help="a file or folder of raw frames, for the capture stage")
     option([run], "--landing", help="the folder of CSV logs; ROOT/landing by default")
     option([run], "--anchor", choices=ANCHOR_OFFSETS_MS, default=BUCKET_START, help="where the label's horizon opens")
     option([run, train], "--horizon", type=int, default=HORIZON_S, help="the label's horizon in seconds")
-    option([refresh, load], "--landing", required=True, help="the folder of new CSV logs")
+    option([refresh, load, follow], "--landing", required=True, help="the folder of CSV logs")
+    option([refresh], "--day", help="only the captured logs of this UTC day, such as 2024-01-31")
+    option([follow], "--every", type=float, help="go on for ever, with this many seconds between passes")
+    option([publish], "--database", required=True, help="created if it is missing")
+    option([backfill], "--second", required=True, help="the second collector's trades, as Parquet")
+    option([stream], "--grace", type=float, default=GRACE_S, help="seconds for which replaced files stay for readers")
     option([stream], "job", choices=STREAM_JOBS, help=jobs)
     option([stream], "--frames", required=True, help="the folder that frame files arrive in")
     option([stream], "--interval", help='poll for ever, such as every "30 seconds"; by default stop when caught up')
@@ -174,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     option([sql], "statement")
     option([query], "name", choices=QUERIES, metavar="NAME")
     option([query], "--data", required=True, help="the dataset folder")
-    reports = [load, compact, sql, query]
+    reports = [load, follow, compact, sql, query]
     option(reports, "--output", help="a new folder for the whole result as Parquet; by default print its start")
     return parser
 

@@ -1,9 +1,12 @@
-"""Account for the input that never reaches a table, and keep it for inspection."""
+"""Account for what the tables hold and for the input that never reaches one, and keep that for inspection."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR_MS, SECOND_MS, time_bucket
+from tickloom.functions.clock import HOUR_MS, SECOND_MS, receive_ms, time_bucket
+from tickloom.runtime import union_all
 from tickloom.sources.frames import with_outcome
 from tickloom.sources.landing import faulty_lines, loading_fault, record_stamp, record_symbol
 
@@ -47,3 +50,22 @@ def landing_summary(records: DataFrame) -> DataFrame:
             F.max("recv_ms").alias("last_recv_ms"),
         )
     )
+
+
+def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, symbols, first and last time and any ``n_trades``, per day of keyed or minute tables that have ``day``."""
+
+    def timed(name: str, rows: DataFrame) -> DataFrame:
+        time_ms = F.col("bucket_ms") if "bucket_ms" in rows.columns else receive_ms(F.col("recv_unix"))
+        n_trades = F.col("n_trades") if "n_trades" in rows.columns else F.lit(None).cast("bigint")
+        columns = F.lit(name), "day", "symbol", time_ms, n_trades
+        return rows.select(*columns).toDF("table_name", "day", "symbol", "time_ms", "n_trades")
+
+    days = union_all(timed(name, rows) for name, rows in tables.items()).groupBy("table_name", "day")
+    return days.agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("symbol").alias("n_symbols"),
+        F.min("time_ms").alias("first_ms"),
+        F.max("time_ms").alias("last_ms"),
+        F.sum("n_trades").alias("n_trades"),
+    )

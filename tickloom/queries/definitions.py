@@ -28,6 +28,8 @@ QUERY_DEFINITIONS = {
     "store_quotes_by_day": "quotes_by_day",
     "merge_landing_into_tables": "merge_report",
     "refresh_metrics_from_landing": "refreshed_features_minute",
+    "publish_catalog_tables": "inventory_by_state",
+    "backfill_trades": "backfilled_trades",
     "minute_trades": "minute_trades",
     "taker_flow": "taker_flow",
     "minute_spreads": "minute_spreads",
@@ -93,6 +95,7 @@ VARIANTS = {
     "frame_features_minute": ("features_minute", _FROM_FRAMES),
     "frame_forward_labels": ("forward_labels_30s", _FROM_FRAMES),
     "merged_features_minute": ("features_minute", _AFTER_MERGE),
+    "merged_table_inventory": ("table_inventory", _AFTER_MERGE),
 }
 
 # How text is read as each column type.

@@ -1,13 +1,18 @@
 """Loading keyed tables and keeping stored minute tables current."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.feeds import BOOK_TICKER, DEPTH, FEEDS, METRIC_FEEDS, Feed
+from tickloom.feeds import AGG_TRADE, BOOK_TICKER, DEPTH, FEEDS, METRIC_FEEDS, TRADE, Feed
 from tickloom.operators.ticks import with_receive_time
+from tickloom.plans import backfill
+from tickloom.plans.audit import table_inventory
+from tickloom.plans.compaction import compact_closed_days
 from tickloom.plans.load import Batches, first_load_report, load_feeds, merge_feeds, stage_logs, staged_batches
 from tickloom.plans.metrics import build_metrics, refresh_late_data
-from tickloom.runtime import together
+from tickloom.runtime import new_run_folder, snapshot, together, union_all
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.tables import FeedTable
 from tickloom.sources.warehouse import Warehouse
@@ -66,3 +71,28 @@ def refresh_metrics_from_landing(spark: SparkSession, data_dir: str) -> DataFram
     warehouse, landed = _loaded_and_landed(Dataset(spark, data_dir), METRIC_FEEDS)
     build_metrics(warehouse)
     return refresh_late_data(landed, warehouse)
+
+
+def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the thirteen tables, and list what readers find per day before and after a merge and a compaction."""
+    warehouse, landed = _loaded_and_landed(Dataset(spark, data_dir), FEEDS)
+    build_metrics(warehouse)
+    database = f"market_{uuid.uuid4().hex[:12]}"
+    warehouse.publish(database)
+
+    def inventory(state: str, readers: dict[str, DataFrame] | None = None) -> DataFrame:
+        readers = readers or {name: spark.table(f"{database}.{name}") for name in warehouse.tables()}
+        return snapshot(table_inventory(readers).select(F.lit(state).alias("state"), "*"))
+
+    states, opened = [inventory("loaded")], {name: table.scan() for name, table in warehouse.tables().items()}
+    refresh_late_data(landed, warehouse)
+    states += together(spark, lambda: inventory("merged"), lambda: inventory("held", opened))
+    compact_closed_days(warehouse)
+    return union_all([*states, inventory("compacted")])
+
+
+def backfill_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the trade history from a second collector and from aggregate trades; each trade has its source."""
+    data = Dataset(spark, data_dir)
+    inputs = data.staged(TRADE), data.second_trades(), data.staged(AGG_TRADE)
+    return backfill.backfill_trades(*inputs, new_run_folder(spark, "backfill")).trades.read()
