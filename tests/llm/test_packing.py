@@ -91,7 +91,8 @@ def test_the_bound_is_tighter_than_the_total_length():
 def test_pools_with_a_gap_exchange_pieces_and_save_sequences(spark):
     rng = random.Random(0)
     pieces = table(spark, PIECES, [(n, 0, rng.randint(20, 55)) for n in range(3000)])
-    alone, exchanged = (pack_pieces(pieces, 100, pieces_per_pool=40, max_exchanges=n) for n in (0, 2))
+    alone = pack_pieces(pieces, 100, pieces_per_pool=40, max_exchanges=0)
+    exchanged = pack_pieces(pieces, 100, pieces_per_pool=40)
     assert_rows(exchanged.select(pieces.columns), pieces)
     n_sequences = len(checked_sequences(exchanged.collect(), 100))
     report = report_packing(alone, 100)

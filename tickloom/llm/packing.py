@@ -10,6 +10,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,6 @@ from tickloom.llm.tasks import Columns, map_groups
 from tickloom.runtime import temporary_snapshots, union_all
 
 PIECES_PER_POOL = 50_000
-MAX_EXCHANGES = 3
 # A sequence's id is its pool's number, followed by this many bits for its number within the pool.
 _SEQUENCE_BITS = 32
 # Any choice of parameters gives a valid bound, and more of them only a tighter one.
@@ -88,7 +88,7 @@ def pack_pieces(
     capacity: int,
     key: Sequence[str] = ("doc_id", "piece"),
     pieces_per_pool: int = PIECES_PER_POOL,
-    max_exchanges: int = MAX_EXCHANGES,
+    max_exchanges: int | None = None,
 ) -> DataFrame:
     """Add ``sequence_id``, a gapless ``offset``, and ``gap`` to rows with a ``length`` of at most ``capacity``.
 
@@ -96,6 +96,8 @@ def pack_pieces(
     ``key`` columns decide pools and ties, so the packing does not depend on the input's partitioning. Null and repeated
     keys are placed like any others, a null length counts as 0, and a longer piece is an error. Other columns are
     carried along, except that those with the names of the added ones are replaced.
+
+    Pools exchange pieces until an exchange saves no sequence, unless the caller sets ``max_exchanges``.
     """
     added = ["sequence_id", "offset", "gap"]
     rows = pieces.drop(*added).select(
@@ -131,14 +133,14 @@ def report_packing(packed: DataFrame, capacity: int) -> PackingReport:
     return PackingReport(n_sequences, lower_bound(lengths, counts, capacity), padding)
 
 
-def _place(pieces: DataFrame, capacity: int, pieces_per_pool: int, max_exchanges: int) -> DataFrame:
+def _place(pieces: DataFrame, capacity: int, pieces_per_pool: int, max_exchanges: int | None) -> DataFrame:
     # Copies of one key are told apart by their row numbers, or they would all meet in one pool.
     originals = pieces.groupBy("rank").agg(F.min("row").alias("row"), F.lit(True).alias("original")).drop("rank")
     lot = F.when(F.col("original"), F.col("rank")).otherwise(F.xxhash64("row"))
     offered = pieces.join(originals, "row", "left").withColumns({"lot": lot, "sequence_id": F.col("row")})
     n_pieces, n_sequences, first_pool, final = pieces.count(), math.inf, 0, []
     is_open = (F.col("gap") > 0) & (F.col("fill") < capacity)
-    for exchange in range(max_exchanges + 1):
+    for exchange in count():
         n_pools = max(math.ceil(n_pieces / pieces_per_pool), 1)
         pool = (first_pool + F.pmod("lot", F.lit(n_pools))).alias("pool")
         pooled = offered.select("row", "rank", "length", "sequence_id", pool)
