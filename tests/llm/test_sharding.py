@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -52,16 +53,52 @@ def test_a_group_with_a_third_of_all_bytes_leaves_the_other_shards_even():
     assert largest == 150_000 and len(others) == 15 and max(others) < 1.005 * min(others)
 
 
-def test_many_pools_need_hardly_more_shards_than_the_total_size(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "TARGET_PARCELS", 400)
+def planned_loads(spark, sizes, **options):
+    rows = [(str(number), size) for number, size in enumerate(sizes)]
+    groups = table(spark, "group string, size bigint", rows).withColumn("group", F.col("group").cast("binary"))
+    numbers, shards = zip(*sorted((int(group), shard) for group, shard in plan_shards(groups, **options).collect()))
+    assert list(numbers) == list(range(len(sizes)))
+    return np.bincount(shards, sizes)
+
+
+@pytest.mark.parametrize(
+    "sizes, least, most", [([10_000] * 20, 10_000, 20_000), ([100_000] * 17 + [100] * 5000, 133_000, 200_000)]
+)
+def test_tied_groups_leave_no_shard_empty(spark, sizes, least, most):
+    loads = planned_loads(spark, sizes, n_shards=16)
+    assert len(loads) == 16 and least <= loads.min() and loads.max() == most
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 30), min_size=3, max_size=7))
+def test_few_groups_come_close_to_the_best_of_all_assignments(sizes):
+    loads = np.bincount(fit_into(np.array(sizes), 3), sizes, 3)
+    best = min(np.bincount(bins, sizes).max() for bins in product(range(3), repeat=len(sizes)))
+    assert loads.min() > 0 and loads.max() <= 4 / 3 * best
+
+
+@pytest.mark.parametrize("target_parcels", [400, 200])
+def test_many_pools_need_hardly_more_shards_than_the_total_size(spark, monkeypatch, target_parcels):
+    monkeypatch.setattr(sharding, "TARGET_PARCELS", target_parcels)
     rng = random.Random(0)
-    sizes = {str(n): rng.randint(1, 400) if n % 50 else rng.randint(2000, 9000) for n in range(3000)}
-    groups = table(spark, "group string, size bigint", sizes.items()).withColumn("group", F.col("group").cast("binary"))
-    loads = defaultdict(int)
-    for group, shard in plan_shards(groups, capacity=20_000, groups_per_pool=300).collect():
-        loads[shard] += sizes.pop(group.decode())
-    assert not sizes and max(loads.values()) <= 20_000 and sorted(loads) == list(range(len(loads)))
-    assert len(loads) <= 1.03 * sum(loads.values()) / 20_000 + 1
+    sizes = [rng.randint(1, 400) if n % 50 else rng.randint(2000, 9000) for n in range(3000)]
+    loads = planned_loads(spark, sizes, capacity=20_000, groups_per_pool=300)
+    assert 0 < loads.min() and loads.max() <= 20_000 and len(loads) <= 1.03 * sum(sizes) / 20_000 + 1
+
+
+def test_small_pools_are_packed_level_by_level_and_no_task_gets_them_all(spark, monkeypatch):
+    largest_pools, map_groups = [], sharding.map_groups
+
+    def watched(pooled, *arguments):
+        largest_pools.append(max(n for _, n in pooled.groupBy("pool").count().collect()))
+        return map_groups(pooled, *arguments)
+
+    monkeypatch.setattr(sharding, "map_groups", watched)
+    monkeypatch.setattr(sharding, "TARGET_PARCELS", 100)
+    sizes = [*random.Random(0).choices(range(1, 20), k=8000), 10**12]
+    *others, largest = sorted(planned_loads(spark, sizes, n_shards=4, groups_per_pool=20))
+    assert largest == 10**12 and max(others) < 1.03 * min(others)
+    assert len(largest_pools) > 2 and max(largest_pools) <= 200
 
 
 def test_odd_rows_and_a_hot_group(spark, tmp_path):

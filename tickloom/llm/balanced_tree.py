@@ -1,4 +1,4 @@
-"""An AVL tree with the two operations that best-fit packing needs."""
+"""An AVL tree with the few operations that best-fit packing needs."""
 
 from dataclasses import dataclass
 from typing import Optional
@@ -32,6 +32,12 @@ class BalancedTree:
         self._root, key = _pop_at_least(self._root, least)
         return key
 
+    def pop_greatest(self) -> Key | None:
+        node = self._root
+        while node and node.right:
+            node = node.right
+        return node and self.pop_at_least(node.key)
+
 
 def _height(node: _Node | None) -> int:
     return node.height if node else 0

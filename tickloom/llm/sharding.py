@@ -1,8 +1,8 @@
 """Put indivisible groups of documents into shards by best-fit decreasing.
 
-There are too many groups for one task, so the packing has two levels. Pools of groups are packed side by side into
-parcels, each a small fraction of a shard. The parcels, whose number follows the shards and not the documents, are then
-packed into shards by the same rule.
+There are too many groups for one task, so the packing has levels. Pools of groups are packed side by side into parcels,
+each a small fraction of a shard, and pools of parcels into larger ones for as long as most are far from full. Pools of
+the last parcels, each worth many shards, are then packed into shards by the same rule. No task gets more than one pool.
 """
 
 import math
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.balanced_tree import BalancedTree
 from tickloom.llm.frames import lookup, numbered, settle, text_of
+from tickloom.llm.ragged import to_binary
 from tickloom.llm.tasks import Columns, map_groups
 from tickloom.runtime import broadcast_if_small, temporary_snapshots
 
 GROUPS_PER_POOL = 20_000
-# Shards are divided into about this many parcels in all, or into one each if they are more than that.
-TARGET_PARCELS = 16_384
-# The capacity for a given number of shards is found to within one part in this many.
-_CAPACITY_PRECISION = 8192
+# Shards are divided into about this many parcels in all, but each into at least the second number.
+TARGET_PARCELS, MIN_PARCELS_PER_SHARD = 16_384, 16
+_WRAPPED = "group binary, size long, parcel binary"
 
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -42,22 +42,24 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def fit_into(sizes: np.ndarray, n_bins: int) -> np.ndarray:
-    """``best_fit_decreasing`` at about the least capacity that needs no more than ``n_bins``."""
-    total, sharing = int(sizes.sum()), n_bins
-    for size in np.sort(sizes)[:-n_bins:-1].tolist():
-        if size * sharing > total:
-            total, sharing = total - size, sharing - 1
-    even = max(-(-total // sharing), 1)
-    step = max(even // _CAPACITY_PRECISION, 1)
-    too_small, enough = even - step, even
-    while (bins := best_fit_decreasing(sizes, enough)).max(initial=0) >= n_bins:
-        too_small, enough = enough, enough + 2 * (enough - too_small)
-    while enough - too_small > step:
-        middle = (too_small + enough) // 2
-        if (tighter := best_fit_decreasing(sizes, middle)).max() < n_bins:
-            enough, bins = middle, tighter
-        else:
-            too_small = middle
+    """Best-fit decreasing into a given number of bins, all open from the start with an even share as capacity.
+
+    An item that fits nowhere enters the emptiest bin. A bin above the capacity is closed, and the others share what
+    remains. No bin stays empty while another has two items with a size.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    # A bin's key is its negative load, which sorts like its room whatever the capacity.
+    rooms, bins, remaining, n_open = BalancedTree(), np.empty(len(sizes), np.int64), int(sizes.sum()), n_bins
+    for number in range(n_bins):
+        rooms.add((0, number))
+    for item, size in zip(order.tolist(), sizes[order].tolist()):
+        key, chosen = rooms.pop_at_least((size - remaining // n_open,)) or rooms.pop_greatest()
+        rooms.add((key - size, chosen))
+        bins[item] = chosen
+        if size - key > remaining // n_open:
+            while -(fullest := rooms.pop_at_least(()))[0] > remaining // n_open:
+                remaining, n_open = remaining + fullest[0], n_open - 1
+            rooms.add(fullest)
     return bins
 
 
@@ -66,26 +68,31 @@ def plan_shards(
 ) -> DataFrame:
     """Return ``group, shard`` for a table with a unique binary ``group`` and its ``size``.
 
-    Give either the ``capacity`` of a shard, to get as few shards as the method finds, or ``n_shards``, to get at most
-    that many with the least capacity and therefore near-equal sizes. A group above the capacity is a shard of its own.
+    Give either the ``capacity`` of a shard, to get as few shards as the method finds, or ``n_shards``, to get that many
+    of near-equal size. A group above the capacity, or above an even share, is a shard of its own.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
+
+    def plan(items: DataFrame, n_items: int) -> DataFrame:
+        pooled = _pooled(items, math.ceil(n_items / groups_per_pool))
+        wrapped = settle(map_groups(pooled, ["pool"], partial(_wrap, parcel_size), _WRAPPED))
+        parcels = settle(wrapped.groupBy(F.col("parcel").alias("group")).agg(F.sum("size").alias("size")))
+        n_parcels = parcels.count()
+        # Best fit leaves at most one parcel of a pool half empty, so with more than this, the pools were too small.
+        if max(2 * total // parcel_size, TARGET_PARCELS) < n_parcels < n_items:
+            loaded = plan(parcels, n_parcels)
+        else:
+            loaded = _load_parcels(parcels, n_parcels, capacity, n_shards)
+        shards = broadcast_if_small(loaded.toDF("parcel", "shard"), n_parcels)
+        return wrapped.join(shards, "parcel").select("group", "shard")
+
     with temporary_snapshots() as keep:
         groups = settle(groups.select("group", F.col("size").cast("long")))
-        n_groups, total = groups.agg(F.count("*"), F.greatest(F.sum("size"), F.lit(1))).first()
-        share = capacity or math.ceil(total / n_shards)
-        parcel_size = max(share // max(TARGET_PARCELS // math.ceil(total / share), 1), 1)
-        n_pools = max(math.ceil(n_groups / groups_per_pool), 1)
-        pooled = groups.withColumn("pool", F.pmod(F.xxhash64("group"), F.lit(n_pools)))
-        schema = "group binary, size long, parcel long"
-        wrapped = settle(map_groups(pooled, ["pool"], partial(_wrap, parcel_size), schema))
-
-        # Best fit leaves at most one parcel of a pool half empty.
-        max_parcels = 2 * total // parcel_size + n_pools
-        parcels = wrapped.groupBy("parcel").agg(F.sum("size").alias("size"), F.lit(0).alias("task"))
-        loaded = map_groups(parcels, ["task"], partial(_load, capacity, n_shards), "parcel long, shard int")
-        return keep(settle(wrapped.join(broadcast_if_small(loaded, max_parcels), "parcel").select("group", "shard")))
+        share = capacity or _even_share(groups, n_shards)
+        n_groups, total = groups.agg(F.count("*"), F.greatest(F.sum(F.least("size", F.lit(share))), F.lit(1))).first()
+        parcel_size = max(share // max(TARGET_PARCELS // math.ceil(total / share), MIN_PARCELS_PER_SHARD), 1)
+        return keep(settle(plan(groups, n_groups)))
 
 
 def assign_shards(
@@ -144,14 +151,41 @@ def _placed(
     return lookup(keyed, plan, "group", F.col("spread"))
 
 
+def _even_share(groups: DataFrame, n_shards: int) -> int:
+    """The size of the shards that remain when each larger group has one to itself."""
+    share = 2**63 - 1
+    while True:
+        fits = F.col("size") <= share
+        n_larger, rest = groups.agg(F.count_if(~fits), F.sum(F.when(fits, F.col("size")))).first()
+        share, before = -(-(rest or 1) // (n_shards - n_larger)), share
+        if share >= before:
+            return share
+
+
+def _pooled(items: DataFrame, n_pools: int) -> DataFrame:
+    return items.withColumn("pool", F.pmod(F.xxhash64("group"), F.lit(max(n_pools, 1))))
+
+
+def _load_parcels(parcels: DataFrame, n_parcels: int, capacity: int | None, n_shards: int | None) -> DataFrame:
+    """``group, shard`` with shards numbered from 0. A given number of shards is dealt out to the pools in turn."""
+    n_pools = min(math.ceil(n_parcels / (2 * TARGET_PARCELS)), n_shards or n_parcels)
+    kernel = partial(_load, capacity, n_shards, n_pools)
+    loaded = map_groups(_pooled(parcels, n_pools), ["pool"], kernel, "group binary, shard int")
+    if n_shards or n_pools < 2:
+        return loaded
+    loaded = settle(loaded.withColumnRenamed("shard", "bin"))
+    gapless = numbered(loaded.select("bin").distinct(), ["bin"], "shard")
+    return loaded.join(gapless, "bin").select("group", F.col("shard").cast("int"))
+
+
 def _wrap(parcel_size: int, pool: pa.RecordBatch) -> Columns:
     pool = pool.sort_by("group")
     parcels = pool["pool"].to_numpy() << 32 | best_fit_decreasing(pool["size"].to_numpy(), parcel_size)
-    return {"group": pool["group"], "size": pool["size"], "parcel": parcels}
+    return {"group": pool["group"], "size": pool["size"], "parcel": to_binary(parcels, np.ones_like(parcels))}
 
 
-def _load(capacity: int | None, n_shards: int | None, parcels: pa.RecordBatch) -> Columns:
-    parcels = parcels.sort_by("parcel")
-    sizes = parcels["size"].to_numpy()
-    shards = best_fit_decreasing(sizes, capacity) if capacity else fit_into(sizes, n_shards)
-    return {"parcel": parcels["parcel"], "shard": shards}
+def _load(capacity: int | None, n_shards: int | None, n_pools: int, pool: pa.RecordBatch) -> Columns:
+    pool = pool.sort_by("group")
+    sizes, number = pool["size"].to_numpy(), pool["pool"][0].as_py()
+    bins = best_fit_decreasing(sizes, capacity) if capacity else fit_into(sizes, len(range(number, n_shards, n_pools)))
+    return {"group": pool["group"], "shard": number + n_pools * bins}
