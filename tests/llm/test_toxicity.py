@@ -1,11 +1,18 @@
 """The "toxic" words here are made up: everything that begins with ``grok``, and ``zilch``."""
 
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.builders import write_rows
+from tests.compare import assert_rows
 from tests.llm.corpus import assert_same_documents, documents, odd_rows, prose, sample_rows, table
+from tickloom.llm import toxicity
 from tickloom.llm.queries import toxicity_scores
 from tickloom.llm.toxicity import ToxicityModel, Training
 
@@ -54,9 +61,68 @@ def test_one_sentence_condemns_a_long_text_and_length_alone_does_not(spark, mode
     assert [row.score for row in scores if row.doc_id in (1, 2, 3)] == [pytest.approx(model.leak)] * 3
 
 
-def test_a_bounded_sample_is_enough_to_learn_from(spark, examples):
-    model = ToxicityModel.train(*examples, Training(max_documents=300, max_occurrences=200, max_cues=20))
-    assert 0 < len(model.features) <= 20
+@pytest.fixture
+def fitted_bags(monkeypatch):
+    seen, fit = [], toxicity._fit_noisy_or
+    monkeypatch.setattr(toxicity, "_fit_noisy_or", lambda bags, *rest: seen.append(bags) or fit(bags, *rest))
+    return seen
+
+
+def plain_probability(leak, sentence_weights):
+    return 1 - (1 - leak) * math.prod((1 + math.exp(-4)) / (1 + math.exp(own - 4)) for own in sentence_weights)
+
+
+def plain_features(sentence):
+    for word in re.findall(b"[a-z0-9]+", sentence.lower().encode()):
+        yield xxh3_64_intdigest(word) % 2**63 - 2**63
+        marked = b"<" + word + b">"
+        for width in (4, 5, 6):
+            yield from (int.from_bytes(marked[at : at + width], "little") for at in range(len(marked) - width + 1))
+
+
+def test_scores_match_a_plain_noisy_or(spark, model):
+    rows = [(n, f"{story(n, 'Grokzz')}!\n{story(-n, 'zilch zilch' * (n % 2))}") for n in range(500, 530)]
+    weights = dict(zip(model.features, model.weights))
+
+    def score(text):
+        cues = (set(plain_features(sentence)) & weights.keys() for sentence in re.split("[.!?\n]", text))
+        return plain_probability(model.leak, (sum(map(weights.get, own)) for own in cues))
+
+    assert_rows(model.score(documents(spark, rows)).select("doc_id", "score"), [(n, score(text)) for n, text in rows])
+
+
+def test_the_gradient_matches_differences_of_a_plain_loss():
+    rng, penalty = random.Random(1), np.linspace(0.1, 1, 5)
+    bags = [(n % 2, [rng.sample(range(5), rng.randint(1, 3)) for _ in range(n % 4)]) for n in range(12)]
+
+    def loss(parameters):
+        logit, weights = parameters[0], parameters[1:]
+        total = (logit + 5) ** 2 / 2 + penalty @ (weights + weights**2 / 2)
+        for toxic, sentences in bags:
+            probability = plain_probability(1 / (1 + math.exp(-logit)), (weights[cues].sum() for cues in sentences))
+            total -= math.log(probability if toxic else 1 - probability)
+        return total
+
+    listed = [
+        {"toxic": toxic, "cues": sum(own, []), "sentences": [at for at, cues in enumerate(own) for _ in cues]}
+        for toxic, own in bags
+    ]
+    point = np.array([-3.0, 0.5, 1.0, 2.0, 3.0, 4.0])
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(6)]
+    assert toxicity._loss_gradient(pa.Table.from_pylist(listed), penalty)(point[0], point[1:]) == pytest.approx(slopes)
+
+
+def test_very_long_labelled_texts_evict_no_other_from_the_fit(spark, examples, fitted_bags):
+    long = [(1000 + n, "zilch. " * (1000 * n)) for n in range(1, 9)]
+    docs, labels = examples[0].union(documents(spark, long)), table(spark, LABELS, [(n, 1) for n, _ in long])
+    ToxicityModel.train(docs, examples[1].union(labels), Training(max_occurrences=25_000))
+    assert len(fitted_bags[0]) == 401 + 1
+
+
+def test_a_bounded_sample_is_enough_to_learn_from(spark, examples, fitted_bags):
+    model = ToxicityModel.train(*examples, Training(max_documents=300, max_occurrences=200))
+    (bags,) = fitted_bags
+    assert len(bags) <= 300 and 0 < sum(map(len, bags["cues"])) <= 200
     assert [row.text for row in model.drop_toxic(documents(spark, [(1, "w001"), (2, "zilch")])).collect()] == ["w001"]
 
 

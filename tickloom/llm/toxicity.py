@@ -7,6 +7,7 @@ new forms of a word. A document is toxic if any sentence is, or, with a small ``
     P(toxic) = 1 - (1 - leak) * product over sentences of (1 - P(sentence))
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
@@ -39,14 +40,14 @@ _SENTENCE = "start long, end long, score double"
 class Training:
     """Bounds and settings of a fit.
 
-    The model learns from a pseudo-random sample of at most ``max_documents`` labelled documents. Of their features, the
-    ``max_cues`` with most evidence of being ``min_lift`` times as common in toxic documents become cues. The weights
-    are fitted in memory on at most ``max_occurrences`` pairs of a sentence and a cue; more would thin the sample.
+    The model learns from a pseudo-random sample of at most ``max_documents`` labelled documents. Every feature with
+    ``min_evidence`` of being ``min_lift`` times as common in the toxic ones becomes a cue. The weights are fitted in
+    memory on at most ``max_occurrences`` pairs of a sentence and a cue; more would thin the sample. A document that
+    alone has over a hundredth of those only gets the room that the others leave.
     """
 
     max_documents: int = 40_000
     max_occurrences: int = 2_000_000
-    max_cues: int = 8192
     min_lift: float = 3.0
     min_evidence: float = 4.0
     penalty: float = 1.5
@@ -65,7 +66,7 @@ class _Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """At most ``Training.max_cues`` sorted features with positive weights, and the leak."""
+    """The sorted features with positive weights, and the leak."""
 
     features: list[int]
     weights: list[float]
@@ -197,7 +198,7 @@ def _count_features(chunk: pa.RecordBatch) -> Columns:
 
 
 def _choose_cues(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The best features and their evidence: the log-likelihood ratio against being independent of the label."""
+    """The features that become cues, and their evidence: the log-likelihood ratio against ignoring the label."""
     counts = map_chunks(sample, _count_features, "feature long, clean double, toxic double").groupBy("feature")
     counts = settle(counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1"))
     totals = counts.where(F.col("feature") == _ANY_WORD).first()
@@ -210,8 +211,8 @@ def _choose_cues(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.
 
     evidence = surprise("clean") + surprise("toxic")
     lifted = F.col("toxic") / totals.toxic >= training.min_lift * F.col("clean") / totals.clean
-    best = counts.where(lifted & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "feature")
-    chosen = best.limit(training.max_cues).withColumn("evidence", evidence).toArrow().sort_by("feature")
+    cues = counts.where(lifted & (evidence >= training.min_evidence))
+    chosen = cues.select("feature", evidence.alias("evidence")).toArrow().sort_by("feature")
     return chosen["feature"].to_numpy(), chosen["evidence"].to_numpy()
 
 
@@ -231,9 +232,14 @@ def _collect_bags(sample: DataFrame, features: np.ndarray, max_occurrences: int)
     """Each sampled document as its label and its pairs of a sentence and a cue."""
     schema = "lot long, toxic int, sentences array<int>, cues array<int>"
     bags = settle(map_chunks(sample.withColumn("lot", F.xxhash64("text")), partial(_as_bags, features), schema))
-    sizes = bags.select("lot", F.size("cues").alias("size")).toArrow().sort_by("lot")
-    beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) > max_occurrences]
-    return (bags.where(F.col("lot") < int(beyond[0])) if len(beyond) else bags).toArrow().sort_by("lot")
+    size = F.size("cues")
+    bags = bags.withColumn("excess", F.greatest(size - max_occurrences // 100, F.lit(0)))
+    queue = bags.select("excess", "lot", size).toArrow().sort_by([("excess", "ascending"), ("lot", "ascending")])
+    beyond = queue.filter(np.cumsum(queue[-1].to_numpy(), dtype=np.int64) > max_occurrences)
+    if len(beyond):
+        excess, lot = (beyond[name][0].as_py() for name in ("excess", "lot"))
+        bags = bags.where((F.col("excess") < excess) | (F.col("excess") == excess) & (F.col("lot") < lot))
+    return bags.toArrow().sort_by("lot")
 
 
 def _hazard(weight: np.ndarray) -> np.ndarray:
@@ -241,18 +247,16 @@ def _hazard(weight: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, weight - _EVEN_ODDS_WEIGHT) - np.logaddexp(0, -_EVEN_ODDS_WEIGHT)
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the document labels by Adam; return the cues' weights and the leak.
+def _loss_gradient(bags: pa.Table, penalty: np.ndarray) -> Callable[[float, np.ndarray], np.ndarray]:
+    """The gradient, by the leak's logit and the weights, of the labels' negative log-likelihood with its priors.
 
-    Weights are non-negative under an elastic-net penalty that grows as evidence shrinks, so a word that merely
-    accompanies toxic ones is explained away. The leak's logit has a unit Gaussian prior.
+    Each weight has an elastic-net ``penalty``, and the logit a unit Gaussian prior.
     """
     toxic = bags["toxic"].to_numpy() == 1
     cue, sentence = (pc.list_flatten(bags[name]).to_numpy().astype(np.intp) for name in ("cues", "sentences"))
     bag = owners(pc.list_value_length(bags["cues"]).to_numpy())
     firsts, n_pairs = runs(bag, sentence)
     bag, sentence = bag[firsts], owners(n_pairs)
-    penalty = training.penalty * (training.min_evidence / evidence) ** 3
 
     def gradient(leak: float, weights: np.ndarray) -> np.ndarray:
         sums = np.bincount(sentence, weights[cue], len(firsts))
@@ -262,6 +266,16 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, training: Training) -> t
         by_leak = by_hazard.sum() * _sigmoid(leak) + leak - _PRIOR_LEAK_LOGIT
         return np.append(by_leak, np.bincount(cue, by_sum[sentence], len(weights)) + penalty * (1 + weights))
 
+    return gradient
+
+
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
+    """Maximise the likelihood of the document labels by Adam; return the cues' weights and the leak.
+
+    Weights are non-negative under a penalty that grows as evidence shrinks, so a word that merely accompanies toxic
+    ones is explained away.
+    """
+    gradient = _loss_gradient(bags, training.penalty * (training.min_evidence / evidence) ** 3)
     parameters = np.append(_PRIOR_LEAK_LOGIT, np.full(len(evidence), 0.5))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, training.steps + 1):
