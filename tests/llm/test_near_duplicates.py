@@ -98,6 +98,20 @@ def test_no_link_is_lost_when_buckets_span_many_tiles(spark, monkeypatch):
     assert passes.call_count == 2
 
 
+def test_pages_of_one_template_are_spared_the_second_sitting_and_lose_no_link(spark, monkeypatch):
+    seated, seat = [], near_duplicates._remaining_seats
+    monkeypatch.setattr(near_duplicates, "CROWD_NODES", 5)
+    monkeypatch.setattr(near_duplicates, "_remaining_seats", lambda rows: seated.append(rows.count()) or seat(rows))
+    template, own = prose(1, 80).split(), [prose(100 + n, 24).split() for n in range(300)]
+    pages = [" ".join(template + words) for words in own]
+    # A page has 100 shingles, and these copies keep from 83 to 88 of them.
+    copies = [" ".join(template + words[: 7 + n % 6]) for n, words in enumerate(own[-12:])]
+    rows = list(enumerate([*pages, *copies, *(f"{page} more" for page in pages[100:110])]))
+    found = find_near_duplicates(documents(spark, rows), Similarity(percent=85), block_shingles=8000)
+    assert_rows(found.drop("row_key"), plain_groups(rows, 85))
+    assert seated[0] < 2 * len(pages)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     copies = [(30, prose(10, 90) + " more"), (31, prose(6, 59_000)), (None, prose(8, 70)), (32, "ONE")]
     docs = documents(spark, odd_rows() + copies)

@@ -7,19 +7,22 @@ connected, and reports only a spanning forest. There are two sittings:
 1. Each node sits once, with the first node of each of its buckets. This is linear and settles almost everything.
 2. A bucket that still holds several components, and did not sit together, is tiled so that every node outside its
    largest component meets every other node. No candidate pair is lost, however large the bucket.
+
+Pages of one template crowd into the same buckets without being alike. Before the second sitting, such a bucket is split
+by an exact filter on its nodes' rarest shingles, so that they need not all be compared.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tickloom.llm.components import UnionFind, connected_components
 from tickloom.llm.frames import id_and_text, lookup, row_key, same_document, settle, shares, without
-from tickloom.llm.ragged import from_binary, offsets_of, ranges, row_sums, to_binary, to_list
+from tickloom.llm.ragged import from_binary, offsets_of, owners, ranges, row_sums, to_binary, to_list
 from tickloom.llm.superminhash import Similarity, shingle_sets, signatures
 from tickloom.llm.tasks import Columns, map_chunks, map_groups
 from tickloom.runtime import broadcast_if_small, temporary_snapshots
@@ -28,6 +31,8 @@ from tickloom.runtime import broadcast_if_small, temporary_snapshots
 BLOCK_SHINGLES = 500_000
 # A node weighs its shingles plus this many, which also bounds the nodes in a block.
 _NODE_WEIGHT = 250
+# A bucket is crowded if more nodes than this lie outside its largest component.
+CROWD_NODES = 256
 
 
 def find_near_duplicates(
@@ -43,7 +48,8 @@ def find_near_duplicates(
     ``component_id`` is the least id that links reach. Exactly one row of each component is kept, one with that id.
 
     A null, empty or blank text has no shingles, is linked with nothing and is kept. Rows with null or repeated ids are
-    documents like any others, and a null id sorts last. The result does not depend on ``block_shingles``.
+    documents like any others, and a null id sorts last. A text of any length is compared whole, at eight bytes a word.
+    The result does not depend on ``block_shingles``.
     """
     texts = id_and_text(docs, id_col, text_col)
     schema = "doc_id long, row_key long, n_shingles long, digest binary, bands array<long>"
@@ -99,7 +105,12 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity, block_shin
     components = connected_components(verified(seats.withColumn("component", F.col("node"))))
 
     standing = _with_components(members.join(homes.select("node", "tile"), "node", "left"), components)
-    seats = settle(_remaining_seats(settle(standing), block_shingles))
+    waiting = settle(_unsettled(settle(standing), block_shingles))
+    if not (crowds := waiting.where("crowded").select(standing.columns)).isEmpty():
+        circles = _circles(sets.join(crowds.select("node").distinct(), "node"), similarity)
+        split = settle(crowds.join(circles, "node").withColumn("bucket", F.xxhash64("bucket", "circle")).drop("circle"))
+        waiting = waiting.where("NOT crowded").unionByName(_unsettled(split, block_shingles))
+    seats = settle(_remaining_seats(waiting))
     if seats.isEmpty() or (links := verified(seats)).isEmpty():
         return components
     return connected_components(links.union(components))
@@ -140,8 +151,25 @@ def _homes(members: DataFrame, block_shingles: int) -> DataFrame:
     return _with_group(homes, loads, "home").select("node", "anchors", tile.alias("tile"))
 
 
-def _remaining_seats(standing: DataFrame, block_shingles: int) -> DataFrame:
-    """The second sitting: ``tile, node, component``. Buckets with the same nodes share their tiles."""
+def _circles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, circle`` such that nodes which are alike have the same circle. A node without one is like no other.
+
+    Order all shingles by rarity. Two sets that are alike share so many that the first shared one lies in a short prefix
+    of both. Circles are what shared prefix shingles connect.
+    """
+    held = map_chunks(sets.select("node", "shingles"), _list_shingles, "node long, size int, shingle long", "shingles")
+    counts = settle(held.groupBy("shingle").agg(_count()).where("n_rows > 1"))
+    counted = lookup(held, counts, "shingle", F.col("node"), "n_rows").where("n_rows IS NOT NULL")
+    commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_rows"), "shingle"))
+    in_prefix = 100 * F.col("commonness").cast("long") >= similarity.percent * F.col("size").cast("long")
+    prefixes = settle(counted.withColumn("commonness", commonness).where(in_prefix).select("node", "shingle"))
+    holders = settle(prefixes.groupBy("shingle").agg(F.min("node").alias("first"), _count()))
+    links = _with_group(prefixes, holders, "shingle").where("node != first").select("node", "first").distinct()
+    return connected_components(settle(links.toDF("a", "b"))).toDF("node", "circle")
+
+
+def _unsettled(standing: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of the buckets that need a second sitting, with the shape of their bucket."""
     sat_in = F.when(F.col("node") != F.col("anchor"), F.col("tile"))
     parts = standing.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"),
@@ -152,13 +180,18 @@ def _remaining_seats(standing: DataFrame, block_shingles: int) -> DataFrame:
     )
     buckets = parts.groupBy("bucket").agg(
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("unsettled"),
+        (F.sum("n_rows") - F.max("n_rows") > CROWD_NODES).alias("crowded"),
         F.bit_xor("company").alias("company"),
         F.max(F.struct("weight", "component")).component.alias("largest"),
         shares(F.max("weight"), block_shingles).alias("n_inner"),
         shares(F.sum("weight") - F.max("weight"), block_shingles).alias("n_outer"),
         F.sum("n_rows").alias("n_rows"),
     )
-    unsettled = _with_group(standing, settle(buckets.where("unsettled")), "bucket").where("unsettled")
+    return _with_group(standing, settle(buckets.where("unsettled")), "bucket").where("unsettled")
+
+
+def _remaining_seats(unsettled: DataFrame) -> DataFrame:
+    """The second sitting: ``tile, node, component``. Buckets with the same nodes share their tiles."""
     # The blocks of the largest component have negative numbers, and need not meet each other.
     inner, n_inner, n_outer = F.col("component") == F.col("largest"), F.col("n_inner"), F.col("n_outer")
     own = F.when(inner, -1 - _block(n_inner)).otherwise(_block(n_outer))
@@ -184,6 +217,11 @@ def _shingle(similarity: Similarity, chunk: pa.RecordBatch) -> Columns:
     return {"node": chunk["node"], "shingles": to_binary(*shingle_sets(chunk["text"], similarity.shingle_words))}
 
 
+def _list_shingles(chunk: pa.RecordBatch) -> Columns:
+    shingles, sizes = from_binary(chunk["shingles"], np.int64)
+    return {"node": chunk["node"].take(owners(sizes)), "size": np.repeat(sizes, sizes), "shingle": shingles}
+
+
 def _verify(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
     """Links that connect the tile's components just as all its verified candidate pairs would."""
     names, labels = np.unique(tile["component"].to_numpy(), return_inverse=True)
