@@ -1,11 +1,15 @@
 """All benchmark items here are made up."""
 
+from hashlib import sha256
+
 import pytest
 
+from tests.builders import write_rows
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_query_matches_its_sql, assert_same_documents, documents, prose, table
 from tickloom.llm import decontamination
 from tickloom.llm.decontamination import cut_contaminated_spans, drop_contaminated, find_contamination
+from tickloom.llm.queries import benchmark_overlap
 
 ITEMS = "item_id bigint, text string"
 LONG = "a b c d e f g h i j k l"
@@ -68,6 +72,21 @@ def test_items_of_every_length_are_found_as_by_brute_force(spark, shortest):
     assert_rows(found.select("doc_id", "n_hit", "item_ids"), map(expected, range(len(texts)), texts))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**8])
+def test_a_template_of_many_items_in_many_documents(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOW_BYTES", broadcast_bytes)
+    monkeypatch.setattr(decontamination, "_DOCUMENTS_PER_COPY", 40)
+    texts = [f"{LONG} q7"] * 120 + [f"{LONG[6:]} q12", "clean"]
+    write_rows(tmp_path / "benchmark.parquet", ITEMS, [(n, f"{LONG} q{n}") for n in range(10_000)])
+    write_rows(tmp_path / "documents.parquet", "doc_id bigint, text string", enumerate(texts))
+
+    def expected(n_words, n_hit, items):
+        return n_words, n_hit, len(items), sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), n_hit > 0
+
+    results = [expected(13, 13, range(10_000))] * 120 + [expected(10, 10, [12]), expected(1, 0, [])]
+    assert_rows(benchmark_overlap(spark, str(tmp_path)), [(doc_id, *row) for doc_id, row in enumerate(results)])
+
+
 def test_documents_or_spans_are_removed(spark, docs):
     benchmark = table(spark, ITEMS, BENCHMARK)
     assert_same_documents(drop_contaminated(docs, benchmark), docs, [case[:2] for case in CASES if not case[3]])

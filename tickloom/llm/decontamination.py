@@ -1,11 +1,23 @@
 """Find passages of benchmark items in training documents, and remove the passages or the documents."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import ascii_lower, id_and_text, let, row_key, same_document, settle, text_of, without
+from tickloom.llm.frames import (
+    ascii_lower,
+    id_and_text,
+    let,
+    lookup,
+    row_key,
+    same_document,
+    settle,
+    shares,
+    text_of,
+    without,
+)
 from tickloom.runtime import temporary_snapshots, union_all
 
 WINDOW_WORDS = 10
@@ -16,6 +28,18 @@ _BYTES_PER_ROW = 48
 # ASCII other than letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
+# Beside its suspect windows, the scan keeps one row of each document with this start and hash, to carry its word count.
+_WHOLE = -1
+# A list of items is copied once for every so many documents that it is joined to.
+_DOCUMENTS_PER_COPY = 10_000
+
+
+class _Scan(NamedTuple):
+    """The ``n_words`` of all documents, the ``spans`` and ``item_sets`` of those hit, and each set's ``item_ids``."""
+
+    lengths: DataFrame
+    hits: DataFrame
+    item_sets: DataFrame
 
 
 def find_contamination(
@@ -33,11 +57,11 @@ def find_contamination(
     exclusive ``end`` counted in words; ``item_ids`` are the items concerned, as sorted strings.
 
     Null and empty texts have no words, on either side. Repeated items count once, and an item with a null id hits
-    words without being named. Repeated document rows each get their result.
+    words without being named. Repeated document rows each get their result. A text of any length is scanned whole.
     """
-    hits = _hits(docs, benchmark, window_words, id_col, text_col)
-    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words")
-    counted = id_and_text(docs, id_col, text_col).select("doc_id", row_key(), n_words)
+    with temporary_snapshots() as keep:
+        scan = _scan(docs, benchmark, window_words, id_col, text_col)
+        counted, hits = (keep(settle(rows)).toDF(*rows.columns) for rows in (scan.lengths, _with_items(scan)))
     same = counted.doc_id.eqNullSafe(hits.doc_id) & (counted.row_key == hits.row_key)
     spans = F.coalesce("spans", F.array())
     return counted.join(hits, same, "left").select(
@@ -110,47 +134,78 @@ def _windows(placed: DataFrame) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, known: DataFrame, widths: list[int]) -> DataFrame:
-    """The windows of the texts that have the hash of a known one.
+    """The windows of the texts that have the hash of a known one, and each text's ``_WHOLE`` row; all with ``n_words``.
 
     Each place is visited once, however many widths there are: its first words tell which widths are worth trying.
     """
-    shortest = F.lit(min(widths, default=1))
-    placed = _starts(_worded(texts), shortest)
+    shortest, start = F.lit(min(widths, default=1)), F.col("start")
+
+    def hashed(width: Column) -> Column:
+        return F.when(start == _WHOLE, _WHOLE).otherwise(F.xxhash64(_stretch(width)))
+
+    whole = texts.sparkSession.range(_WHOLE, _WHOLE + 1, numPartitions=1)
+    placed = _worded(texts).withColumn("n_words", F.size("words"))
+    last = F.greatest(F.col("n_words") - shortest, F.lit(_WHOLE))
+    placed = placed.withColumn("start", F.explode(F.sequence(F.lit(_WHOLE), last)))
     if len(widths) > 1:
         opening = F.xxhash64(F.slice(F.split("window", " "), 1, shortest)).alias("opening")
-        openings = F.broadcast(known.select(opening, "width").distinct())
-        placed = placed.join(openings, F.xxhash64(_stretch(shortest)) == F.col("opening"))
-        placed = placed.where(F.col("start") + F.col("width") <= F.size("words")).drop("opening")
+        openings = F.broadcast(known.select(opening, "width").distinct().union(whole.withColumn("width", F.lit(0))))
+        placed = placed.join(openings, hashed(shortest) == F.col("opening"))
+        placed = placed.where(start + F.col("width") <= F.col("n_words"))
     else:
         placed = placed.withColumn("width", shortest)
-    return _windows(placed).join(F.broadcast(known.select("hash")), "hash", "left_semi")
+    hashes = F.broadcast(known.select("hash").union(whole))
+    found = placed.withColumn("hash", hashed(F.col("width"))).join(hashes, "hash", "left_semi")
+    window = F.when(start != _WHOLE, F.concat_ws(" ", _stretch(F.col("width")))).alias("window")
+    return found.select("doc_id", "row_key", "n_words", "start", "width", window)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id, row_key, item_ids, spans`` of the contaminated documents."""
+def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, id_col: str, text_col: str) -> _Scan:
+    """Find suspects by their hashes, and verify each against its window's one row, however many items have it."""
     items = _worded(benchmark.select(F.col("item_id").cast("string"), text_of(F.col("text")).alias("text")))
     items = items.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
+    known = _windows(_starts(items, F.col("width"))).groupBy("window", "hash", "width")
+    known = known.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    known = settle(known.withColumn("item_set", F.xxhash64("item_ids")))
+    row_bytes = F.octet_length("window") + _BYTES_PER_ROW
+    n_known, widths, size = known.agg(F.count("*"), F.collect_set("width"), F.sum(row_bytes)).first()
+    texts = id_and_text(docs, id_col, text_col).withColumn("row_key", row_key())
+
+    n_scans = max(math.ceil(n_known / MAX_BROADCAST_HASHES), 1)
+    hash_sets = (known.where(F.pmod("hash", F.lit(n_scans)) == scan) for scan in range(n_scans))
+    scans = [settle(_suspects(texts, some, widths)) for some in hash_sets]
+    lengths = scans[0].where(F.col("start") == _WHOLE).select("doc_id", "row_key", F.col("n_words").cast("long"))
+
+    suspects, sources = union_all(scans).where(F.col("start") != _WHOLE), known.select("window", "item_set")
+    if (size or 0) <= MAX_BROADCAST_WINDOW_BYTES:
+        verified = suspects.join(F.broadcast(sources), "window")
+    else:
+        verified = lookup(suspects, sources, "window", F.struct("row_key", "start")).dropna(subset="item_set")
+    hits = verified.groupBy("doc_id", "row_key").agg(
+        F.collect_set("item_set").alias("item_sets"), F.collect_set(F.struct("start", "width")).alias("windows")
+    )
+    hits = settle(hits.withColumn("spans", _merged(F.col("windows"))).drop("windows"))
+    return _Scan(lengths, hits, known.select("item_set", "item_ids").dropDuplicates(["item_set"]))
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, row_key, spans`` of the contaminated documents."""
     with temporary_snapshots() as keep:
-        known = settle(_windows(_starts(items, F.col("width"))).drop("start").distinct())
-        row_bytes = F.octet_length(F.concat_ws("", "window", "item_id")) + _BYTES_PER_ROW
-        n_known, widths, size = known.agg(F.count("*"), F.collect_set("width"), F.sum(row_bytes)).first()
-        texts = id_and_text(docs, id_col, text_col).withColumn("row_key", row_key())
-
-        n_scans = max(math.ceil(n_known / MAX_BROADCAST_HASHES), 1)
-        hash_sets = (known.where(F.pmod("hash", F.lit(n_scans)) == scan) for scan in range(n_scans))
-        suspects = union_all(settle(_suspects(texts, some, widths)) for some in hash_sets)
-
-        sources = known.select("window", "item_id")
-        sources = F.broadcast(sources) if (size or 0) <= MAX_BROADCAST_WINDOW_BYTES else sources
-        verified = suspects.join(sources, "window")
-        hits = verified.groupBy("doc_id", "row_key").agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.collect_set(F.struct("start", "width")).alias("windows"),
-        )
-        hits = keep(settle(hits.withColumn("spans", _merged(F.col("windows"))).drop("windows")))
+        hits = keep(_scan(docs, benchmark, window_words, id_col, text_col).hits).drop("item_sets")
     return hits.toDF(*hits.columns)
 
 
+def _with_items(scan: _Scan) -> DataFrame:
+    """The hits with their ``item_ids``. Items are joined once per document and set, and a common set is salted."""
+    uses = scan.hits.select("doc_id", "row_key", "spans", F.explode("item_sets").alias("item_set"))
+    loads = settle(uses.groupBy("item_set").agg(F.count("*").alias("n_rows")))
+    n_copies = shares(F.col("n_rows"), _DOCUMENTS_PER_COPY)
+    uses = lookup(uses, loads, "item_set", F.col("row_key"), "n_rows").withColumn("copy", F.pmod("row_key", n_copies))
+    copies = scan.item_sets.join(loads, "item_set").withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    return uses.join(copies, ["item_set", "copy"]).groupBy("doc_id", "row_key", "spans").agg(item_ids)
+
+
 def _merged(windows: Column) -> Column:
     """The maximal runs of words that the windows cover."""
 
