@@ -1,10 +1,12 @@
 """DataFrame building blocks that the corpus operators share."""
 
 import string
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.runtime import broadcast_if_small, snapshot
@@ -17,6 +19,10 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# The values that the running calls of ``settle`` have overwritten. The last call to end restores the session's own.
+_overwritten: dict[SparkSession, list[str]] = defaultdict(list)
+_setting_lock = threading.Lock()
+
 
 def text_of(column: Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit(""))
@@ -66,13 +72,15 @@ def shares(total: Column, per_share: int) -> Column:
 
 def settle(rows: DataFrame) -> DataFrame:
     """A ``snapshot`` that frees the shuffle files behind it at once, since nothing will read them again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+    settings, overwritten = rows.sparkSession.conf, _overwritten[rows.sparkSession]
+    with _setting_lock:
+        overwritten.append(settings.get(_DROP_SHUFFLE_FILES))
+        settings.set(_DROP_SHUFFLE_FILES, "true")
     try:
         return snapshot(rows.select("*"))
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        with _setting_lock:
+            settings.set(_DROP_SHUFFLE_FILES, overwritten.pop())
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column, n_rows: str | None = None) -> DataFrame:
