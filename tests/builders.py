@@ -51,6 +51,14 @@ def write_rows(folder: Path, schema: str, rows: Iterable[tuple]) -> None:
     pq.write_table(arrow_table(schema, rows), folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
+def only_for_spark(spark: SparkSession, folder: Path) -> str:
+    """The address of a local folder under a made-up scheme, which Spark can open and no Python library can."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.mounted.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    settings.set("fs.viewfs.mounttable.here.link./disk", "file:///")
+    return f"mounted://here/disk{folder}"
+
+
 def row(feed: Feed, offset_ms: int, **values) -> tuple:
     received = datetime(2024, 1, 1) + timedelta(milliseconds=offset_ms)
     stamps = {"recv_unix": (START_MS + offset_ms) / 1000, "recv_iso": received.isoformat(timespec="microseconds") + "Z"}

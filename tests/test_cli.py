@@ -52,9 +52,11 @@ def test_from_a_growing_log_to_published_and_repaired_trades(spark, tmp_path, ca
     main(["publish", *root, "--database", "desk"])
     main(["follow", *root, "--landing", str(tmp_path)])
     assert_rows(spark.sql("SELECT trade_id FROM desk.trade"), [(1,), (5,)])
+    spark.sql("DROP DATABASE desk CASCADE")
+    main(["sql", *root, "SELECT sum(quantity) AS qty FROM desk.trade"])
+    assert "|8.0|" in capsys.readouterr().out
 
     write_rows(tmp_path / "second", TRADE.schema, [trade(1, 0), trade(2, 0)])
-    capsys.readouterr()
     main(["backfill", *root, "--second", f"{tmp_path}/second"])
     assert "|captured|2|\n|second|1|\n|stillmissing|2|" in capsys.readouterr().out.replace(" ", "")
 

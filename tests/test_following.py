@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import frame, table, trade, write_rows
+from tests.builders import frame, only_for_spark, table, trade, write_rows
 from tests.compare import assert_rows
 from tests.stops import stopped_at
 from tickloom.feeds import BOOK_TICKER, TRADE
@@ -60,8 +60,6 @@ def test_any_range_of_any_file_gives_its_finished_lines(spark, logs, monkeypatch
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     monkeypatch.setattr(tails, "BLOCK_BYTES", 7)
     monkeypatch.setattr(tails, "_LINE_BITS", 2)
-    if not can_seek:
-        monkeypatch.setattr(tails, "arrow_folder", lambda *_: None)
     for number in range(30):
         text = "".join(rng.choices(["a", "雲", "\r", "\n", "\r\n", "long" * 5], k=rng.randrange(1, 60)))
         path, content = f"é+{number}/log", codecs.BOM_UTF8 * (number % 2) + text.encode()
@@ -73,7 +71,7 @@ def test_any_range_of_any_file_gives_its_finished_lines(spark, logs, monkeypatch
         lines += ((path, at, own.removesuffix(b"\r").decode()) for at, own in enumerate(new, n_before + 1) if at > 1)
         gains += [(path, len(new), sum(map(len, new)) + len(new))] * bool(new)
     grown = table(session, "path string, size bigint, from_lines bigint, from_bytes bigint", ranges)
-    found_lines, found_gains = tails.read_tails(str(logs), grown, 100)
+    found_lines, found_gains = tails.read_tails(str(logs) if can_seek else only_for_spark(spark, logs), grown, 100)
     assert_rows(found_lines.where("line_no > 1"), lines)
     assert_rows(found_gains.where("new_lines > 0 OR new_bytes > 0"), gains)
 

@@ -86,6 +86,8 @@ def publish(options: argparse.Namespace) -> None:
     warehouse = _project(options).warehouse
     warehouse.publish(options.database)
     print(f"Published {', '.join(warehouse.tables())} in {options.database}")
+    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print("This session has no metastore, so only the sql command will find these names again.")
 
 
 def backfill(options: argparse.Namespace) -> None:
@@ -149,8 +151,9 @@ def stream(options: argparse.Namespace) -> None:
 
 
 def sql(options: argparse.Namespace) -> None:
-    """Run a Spark SQL statement over the stored tables."""
+    """Run a Spark SQL statement over the stored tables, by their bare or their published names."""
     project = _project(options)
+    project.warehouse.restore_names()
     project.warehouse.register_views()
     _deliver(project.spark.sql(options.statement), options)
 

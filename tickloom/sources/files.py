@@ -138,7 +138,7 @@ def file_sizes(spark: SparkSession, folder: str, places: Collection[str], name_p
     return sizes.groupBy("path").agg(F.max("length").alias("size"))
 
 
-def arrow_folder(spark: SparkSession, folder: str) -> fs.FileSystem | None:
+def arrow_folder(spark: SparkSession, folder: str) -> fs.SubTreeFileSystem | None:
     """The folder as the root of a file system that Python tasks can use; None if only Spark can open it."""
     try:
         file_system, root = fs.FileSystem.from_uri(quote(qualified(spark, folder), safe=":/@"))

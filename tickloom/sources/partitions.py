@@ -86,9 +86,13 @@ class ParquetTable:
         files.write_bytes(self.spark, f"{self.path}/{_NAMED}{name}", b"")
         entry.update(entry.partitions(), self._current())
 
+    def names(self) -> list[str]:
+        """The names under which the table was published, in whichever catalog."""
+        return self._after(_NAMED)
+
     def update_names(self) -> None:
         """Bring the table's names up to date, also with writes that stopped or that had another catalog."""
-        for entry in self._names():
+        for entry in self._catalog_tables():
             entry.update(entry.partitions(), self._current())
 
     def partition_of(self, time_ms: float) -> str:
@@ -162,8 +166,8 @@ class ParquetTable:
         """The rest of each name in the table's folder that begins with the prefix."""
         return [name[len(prefix) :] for name in files.list_names(self.spark, self.path) if name.startswith(prefix)]
 
-    def _names(self) -> list[CatalogTable]:
-        named = (CatalogTable(self.spark, name, files.qualified(self.spark, self.path)) for name in self._after(_NAMED))
+    def _catalog_tables(self) -> list[CatalogTable]:
+        named = (CatalogTable(self.spark, name, files.qualified(self.spark, self.path)) for name in self.names())
         return [entry for entry in named if entry.exists()]
 
     def _days(self) -> list[str]:
@@ -237,7 +241,7 @@ class ParquetTable:
     @contextmanager
     def _keeping_names_current(self, within: Collection[str] | None) -> Iterator[None]:
         """Let the table's names follow a write to the given partitions, and catch up with any write that stopped."""
-        behind = {entry: entry.expect_write() for entry in self._names()}
+        behind = {entry: entry.expect_write() for entry in self._catalog_tables()}
         before = self._current(within) if behind else {}
         yield
         for entry, was_behind in behind.items():

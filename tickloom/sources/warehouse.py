@@ -85,6 +85,12 @@ class Warehouse:
         tables = self.tables()
         concurrently(self.spark, lambda name: tables[name].publish(f"{database}.{name}"), tables)
 
+    def restore_names(self) -> None:
+        """Publish again in each former database that the session lacks, as a new one without a metastore does."""
+        for database in {name.partition(".")[0] for table in self.tables().values() for name in table.names()}:
+            if not self.spark.catalog.databaseExists(f"`{database}`"):
+                self.publish(database)
+
     def register_views(self) -> None:
         """Make the tables as they are now available to ``spark.sql``, with ``day`` for partition pruning."""
         tables = self.tables() | {"rejected_rows": self.rejects()}
