@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables that holds
 ``documents``, ``labels`` and ``benchmark``. The four filters return rows of their input with all columns unchanged.
-Nulls, repeated rows and empty tables are treated as the operator of each stage describes.
+Every stage reads a text whole, however long. Nulls, repeated rows and empty tables are treated as its operator says.
 """
 
 import argparse

@@ -17,19 +17,18 @@ WITH second_arrivals AS (
     SELECT *, trunc(recv_unix * 1000)::BIGINT AS ts_ms, 'second' AS source
     FROM second_arrivals ANTI JOIN trade_ticks USING (symbol, trade_id)
     WHERE price > 0 AND quantity > 0
-), lacking_one AS (
-    SELECT a.*, a.quantity - coalesce(sum(k.quantity), 0) AS remainder
+), covered AS (
+    SELECT a.*, count(k.trade_id) AS n_known, coalesce(sum(k.quantity), 0) AS qty_known
     FROM timed_agg_trade a
     LEFT JOIN known k ON k.symbol = a.symbol AND k.trade_id BETWEEN a.first_trade_id AND a.last_trade_id
     WHERE a.price > 0 AND a.quantity > 0
     GROUP BY ALL
-    HAVING count(k.trade_id) = a.last_trade_id::HUGEINT - a.first_trade_id
 ), recovered AS (
-    SELECT * REPLACE (remainder AS quantity), 'aggregate' AS source
+    SELECT * REPLACE (quantity - qty_known AS quantity), 'aggregate' AS source
     FROM (
         SELECT *, unnest(generate_series(first_trade_id, last_trade_id)) AS trade_id
-        FROM lacking_one
-        WHERE remainder > 1e-9 * quantity
+        FROM covered
+        WHERE n_known = last_trade_id::HUGEINT - first_trade_id AND quantity - qty_known > 1e-9 * quantity
     ) ANTI JOIN known USING (symbol, trade_id)
     QUALIFY row_number() OVER (PARTITION BY symbol, trade_id ORDER BY aggregate_trade_id) = 1
 )
