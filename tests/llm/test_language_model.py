@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
+from tests.builders import only_for_spark
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, words_of
 from tickloom.llm import vocabulary as vocabulary_module
-from tickloom.llm.elias_fano import EliasFano, TrieLevel, map_parts, write_parts
+from tickloom.llm.elias_fano import EliasFano, TrieLevel, join_parts, map_file, split_parts, write_file
 from tickloom.llm.language_model import Smoothing, TrigramModel
 from tickloom.llm.queries import language_model_scores
 from tickloom.llm.vocabulary import Vocabulary
@@ -60,8 +62,10 @@ def test_elias_fano_gives_each_value_and_each_successor(values):
 
 def test_a_mapped_trie_level_finds_just_its_nodes_in_few_bits(tmp_path):
     nodes = np.flatnonzero(np.random.default_rng(0).random(200 * 1000) < np.repeat(np.arange(200) % 3 / 20, 1000))
-    size = write_parts(f"{tmp_path}/level", TrieLevel.encode(*np.divmod(nodes, 1000), 200))
-    found = TrieLevel(map_parts(f"file://{tmp_path}/level")).children(*np.divmod(np.arange(200 * 1000), 1000))
+    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    write_file(store, "level", join_parts(TrieLevel.encode(*np.divmod(nodes, 1000), 200)))
+    size = (tmp_path / "level").stat().st_size
+    found = TrieLevel(split_parts(map_file(store, "level"))).children(*np.divmod(np.arange(200 * 1000), 1000))
     assert np.flatnonzero(found >= 0).tolist() == nodes.tolist()
     assert found[nodes].tolist() == list(range(len(nodes)))
     assert 8 * size / len(nodes) < 7
@@ -73,18 +77,19 @@ def test_the_smoothing_is_a_distribution_after_any_context():
         assert sum(model.probability((*context, token)) for token in [*model.tokens, "new"]) == pytest.approx(1)
 
 
-def test_scores_equal_a_plain_model_across_shards_and_after_loading(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("mounted", [True, False])
+def test_scores_equal_a_plain_model_across_shards_and_after_loading(spark, tmp_path, monkeypatch, mounted):
     monkeypatch.setattr(vocabulary_module, "BROADCAST_TOKENS", 7)
     training = odd_rows() + [(seed, prose(seed, 200, vocabulary=12)) for seed in range(20, 40)]
     rows = training + [(50, "unseen w001 w002 words"), (51, prose(51, 300, vocabulary=15))]
     smoothing = Smoothing(steps_per_decade=2**30)
     vocabulary = Vocabulary.count(documents(spark, training))
     encoded = vocabulary.encode(documents(spark, rows))
-    folder = f"{tmp_path}/model"
+    folder = f"file:{tmp_path}/a model" if mounted else f"{only_for_spark(spark, tmp_path)}/model"
     TrigramModel.train(encoded.where("doc_id IS NULL OR doc_id < 50"), vocabulary, folder, smoothing, 5000)
 
     model, plain = TrigramModel.load(spark, folder), PlainModel([text for _, text in training], smoothing)
-    assert model.n_shards == 13
+    assert (model.n_shards, model.in_files) == (13, mounted)
     found = sorted((row.doc_id or 0, *row[1:5]) for row in model.score(encoded).collect())
     expected = sorted((doc_id or 0, *plain.scores(text)) for doc_id, text in rows)
     assert found == [pytest.approx(row, rel=1e-7) for row in expected]

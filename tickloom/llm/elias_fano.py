@@ -147,26 +147,29 @@ class TrieLevel:
         return np.repeat(nodes, repeats)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+def join_parts(parts: Sequence[np.ndarray]) -> bytes:
+    """The content of a file that holds the arrays."""
+    header = np.array([len(parts), *map(len, parts)], np.uint64)
+    return b"".join(part.tobytes() for part in (header, *parts))
 
 
-def write_parts(path: str, parts: Sequence[np.ndarray]) -> int:
-    """Write a file that appears whole or not at all, so that a task may be repeated. Returns its size."""
-    file_system, location = _locate(path)
-    draft = f"{location}.{uuid.uuid4().hex}.draft"
-    header = np.array([len(parts), *map(len, parts)], np.uint64)
-    with file_system.open_output_stream(draft) as output:
-        size = sum(output.write(part.tobytes()) for part in (header, *parts))
-    file_system.move(draft, location)
-    return size
-
-
-def map_parts(path: str) -> Iterator[np.ndarray]:
-    """The arrays of a file as views of its memory map. A store that cannot be mapped is read into one buffer."""
-    file_system, location = _locate(path)
-    mounted = isinstance(file_system, fs.LocalFileSystem)
-    with pa.memory_map(location) if mounted else file_system.open_input_file(location) as source:
-        words = np.frombuffer(source.read_buffer(), np.uint64)
+def split_parts(content: pa.Buffer) -> Iterator[np.ndarray]:
+    """The arrays as views of that content."""
+    words = np.frombuffer(content, np.uint64)
     body = int(words[0]) + 1
     return iter(np.split(words[body:], offsets_of(words[1:body].view(np.int64))[1:-1]))
+
+
+def write_file(store: fs.SubTreeFileSystem, path: str, content: bytes) -> None:
+    """Write a file that appears whole or not at all, so that a task may be repeated."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    with store.open_output_stream(draft) as output:
+        output.write(content)
+    store.move(draft, path)
+
+
+def map_file(store: fs.SubTreeFileSystem, path: str) -> pa.Buffer:
+    """A file's memory map. From a store that cannot be mapped, it is read into one buffer."""
+    mounted = isinstance(store.base_fs, fs.LocalFileSystem)
+    with pa.memory_map(store.base_path + path) if mounted else store.open_input_file(path) as source:
+        return source.read_buffer()

@@ -9,6 +9,8 @@ commonest pairs, whose counts are taken beforehand. The one factor of a trigram'
 backoff weight of its context, is stored with the preceding token's bigram and charged there. Training therefore takes
 one shuffle of the n-grams, and scoring one lookup per token. The model is never gathered or broadcast: n-grams travel
 to the tasks that have mapped their shard.
+
+In a folder that only Spark can open, the tries are rows of a table instead of files, and travel with the n-grams.
 """
 
 import math
@@ -19,12 +21,12 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.elias_fano import PackedInts, TrieLevel, map_parts, write_parts
-from tickloom.llm.frames import settle
+from tickloom.llm.elias_fano import PackedInts, TrieLevel, join_parts, map_file, split_parts, write_file
 from tickloom.llm.ragged import (
     factorize,
     from_varints,
@@ -38,8 +40,8 @@ from tickloom.llm.ragged import (
 )
 from tickloom.llm.tasks import Columns, chunks, map_batches, map_chunks, map_group_batches, map_groups
 from tickloom.llm.vocabulary import Frequencies, Vocabulary
-from tickloom.runtime import new_run_folder, temporary_snapshots
-from tickloom.sources.files import make_folder, read_json, write_json
+from tickloom.runtime import new_run_folder, union_all
+from tickloom.sources.files import arrow_folder, make_folder, read_json, write_json
 
 TOKENS_PER_SHARD = 750_000
 # A block is about half a million tokens of whole documents. It sends one message to each shard.
@@ -49,6 +51,7 @@ _SEARCH_PATHS = 32_768
 _UNMERGED_RECORDS = 1_500_000
 # Pairs of these many tokens are counted in advance. Any other pair has at most one such share of the corpus.
 _COMMON_TOKENS = 1024
+_SHARD = "shard long, n_ngrams long, n_bytes long, trie binary"
 
 
 @dataclass(frozen=True)
@@ -82,15 +85,12 @@ class _Shards:
     A trie's levels are a token's predecessor, the token, and the one before both.
     """
 
-    folder: str
+    store: fs.SubTreeFileSystem | None
     count: int
     frequencies: Frequencies
     smoothing: Smoothing
     hot_pairs: list[list[int]]
 
-    def path(self, shard: int) -> str:
-        return f"{self.folder}/tries/{shard:08d}.trie"
-
     @cached_property
     def _hot_counts(self) -> np.ndarray:
         """By ``_pair_cell``, the count of each pair that is spread over the shards, and 0 for all others."""
@@ -108,8 +108,8 @@ class _Shards:
         lots[hot] = mix(lots[hot], earlier[hot])
         return ((lots >> 32) * self.count >> 32).astype(np.min_scalar_type(self.count)), trigrams
 
-    def build(self, shard: int, trigrams: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
-        """Write the trie of the counted trigrams; return its numbers of n-grams and of bytes."""
+    def build(self, trigrams: np.ndarray, counts: np.ndarray) -> tuple[int, bytes]:
+        """The number of n-grams in the trie of the counted trigrams, and that trie."""
         frequencies, smoothing, width = self.frequencies, self.smoothing, self.frequencies.unknown_id + 1
         earlier, previous, tokens = np.ascontiguousarray(trigrams.T)
         inside = previous != frequencies.end_id
@@ -130,11 +130,11 @@ class _Shards:
         ]
         for values in (likelihood, backoff, trigram_counts / weight + likelihood[bigram]):
             parts += PackedInts.encode(smoothing.quantise(values))
-        return len(bigrams) + len(trigrams), write_parts(self.path(shard), parts)
+        return len(bigrams) + len(trigrams), join_parts(parts)
 
-    def search(self, shard: int, trigrams: np.ndarray) -> np.ndarray:
+    def search(self, trie: pa.Buffer, trigrams: np.ndarray) -> np.ndarray:
         """What each trigram adds to its text's quantised log probability."""
-        parts = map_parts(self.path(shard))
+        parts = split_parts(trie)
         first, second, third = (TrieLevel(parts) for _ in range(3))
         bigram_scores, backoffs, trigram_scores = (PackedInts(parts) for _ in range(3))
 
@@ -176,6 +176,7 @@ class TrigramModel:
     vocabulary: Vocabulary
     smoothing: Smoothing
     hot_pairs: list[list[int]]
+    in_files: bool
 
     @classmethod
     def train(
@@ -194,20 +195,20 @@ class TrigramModel:
         spark = encoded.sparkSession
         n_shards = max(math.ceil(vocabulary.frequencies.total / tokens_per_shard), 1)
         hot_pairs = _hot_pairs(encoded, tokens_per_shard // 16)
-        model = cls(folder or new_run_folder(spark, "trigrams"), n_shards, vocabulary, smoothing, hot_pairs)
-        vocabulary.tokens.write.parquet(f"{model.folder}/vocabulary")
-        make_folder(spark, f"{model.folder}/tries")
+        folder = folder or new_run_folder(spark, "trigrams")
+        vocabulary.tokens.write.parquet(f"{folder}/vocabulary")
+        make_folder(spark, f"{folder}/tries")
+        model = cls(folder, n_shards, vocabulary, smoothing, hot_pairs, arrow_folder(spark, folder) is not None)
         shards = model._broadcast(spark)
         counted = map_chunks(
             encoded.select("ids"), partial(_count_block, shards), "shard long, ngrams binary", "ids", _BLOCK_BYTES
         )
         every_shard = spark.range(n_shards).select(F.col("id").alias("shard"), F.lit(b"").alias("ngrams"))
-        built = map_group_batches(
-            counted.union(every_shard), ["shard"], partial(_build_shard, shards), "n_ngrams long, n_bytes long"
-        )
-        with temporary_snapshots():
-            sizes = settle(built).agg(*(F.sum(name).alias(name) for name in built.columns)).first().asDict()
-        saved = {"n_shards": n_shards, **sizes, "smoothing": asdict(smoothing), "hot_pairs": hot_pairs}
+        built = map_group_batches(counted.union(every_shard), ["shard"], partial(_build_shard, shards), _SHARD)
+        built.write.parquet(f"{folder}/shards")
+        totals = (F.sum(name).alias(name) for name in ("n_ngrams", "n_bytes"))
+        saved = model._shard_rows(spark).agg(*totals).first().asDict() | {"smoothing": asdict(smoothing)}
+        saved |= {"n_shards": n_shards, "in_files": model.in_files, "hot_pairs": hot_pairs}
         write_json(spark, f"{model.folder}/model.json", saved)
         return model
 
@@ -215,19 +216,25 @@ class TrigramModel:
     def load(cls, spark: SparkSession, folder: str) -> "TrigramModel":
         saved = read_json(spark, f"{folder}/model.json")
         vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"))
-        return cls(folder, saved["n_shards"], vocabulary, Smoothing(**saved["smoothing"]), saved["hot_pairs"])
+        smoothing = Smoothing(**saved["smoothing"])
+        return cls(folder, saved["n_shards"], vocabulary, smoothing, saved["hot_pairs"], saved.get("in_files", True))
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Return ``doc_id, n_tokens, n_known, base_score, score, perplexity`` for texts that the vocabulary encoded.
 
         ``score`` is the log10 probability of the whole text with its end, ``base_score`` that under the unigrams alone.
-        A null or empty text is just its end. Each row gets its own result, whatever its id.
+        A null or empty text is just its end, and a very long one is scored whole, by all the shards of its n-grams.
+        Each row gets its own result, whatever its id.
         """
         shards = self._broadcast(encoded.sparkSession)
         schema = "shard long, block long, rows binary, sizes binary, ngrams binary"
         questions = map_chunks(encoded.select("row", "ids"), partial(_ask, shards), schema, "ids", _BLOCK_BYTES)
-        # Any task can map any shard, so a rebalance is free to split the questions to a popular one.
-        questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+        if self.in_files:
+            # Any task can map any shard, so a rebalance is free to split the questions to a popular one.
+            questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+        else:
+            tries = self._shard_rows(encoded.sparkSession).select("shard", "trie", F.lit(b"").alias("ngrams"))
+            questions = union_all([questions, tries]).repartition("shard").sortWithinPartitions("shard", "block")
         answers = map_batches(questions, partial(_answer, shards), "block long, rows binary, sums binary")
         totals = map_groups(answers, ["block"], _add_answers, "row long, steps long")
         schema = "row long, doc_id long, n_tokens long, n_known long, base_score double"
@@ -236,11 +243,21 @@ class TrigramModel:
         perplexity = F.pow(10.0, -score / F.col("n_tokens"))
         return scored.withColumns({"score": score, "perplexity": perplexity}).drop("row", "steps")
 
+    def _shard_rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(_SHARD).parquet(f"{self.folder}/shards")
+
     def _broadcast(self, spark: SparkSession) -> Broadcast:
-        shards = _Shards(self.folder, self.n_shards, self.vocabulary.frequencies, self.smoothing, self.hot_pairs)
+        store = arrow_folder(spark, self.folder) if self.in_files else None
+        if self.in_files and not store:
+            raise OSError(f"The tries in {self.folder} are files, but PyArrow cannot open that folder.")
+        shards = _Shards(store, self.n_shards, self.vocabulary.frequencies, self.smoothing, self.hot_pairs)
         return spark.sparkContext.broadcast(shards)
 
 
+def _trie_file(shard: int) -> str:
+    return f"tries/{shard:08d}.trie"
+
+
 def _pair_cell(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """A number for each pair of common tokens. All other tokens share the last row and column."""
     return np.minimum(previous, _COMMON_TOKENS) * (_COMMON_TOKENS + 1) + np.minimum(tokens, _COMMON_TOKENS)
@@ -295,8 +312,11 @@ def _build_shard(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Column
             merged[distinct, 3] = np.add.reduceat(merged[:, 3], distinct)
             records, limit = [merged[distinct]], max(limit, 2 * len(distinct))
     records = np.concatenate(records)
-    n_ngrams, n_bytes = shards.value.build(chunk["shard"][0].as_py(), records[:, :3], records[:, 3].astype(float))
-    return {"n_ngrams": [n_ngrams], "n_bytes": [n_bytes]}
+    shard, store = chunk["shard"][0].as_py(), shards.value.store
+    n_ngrams, trie = shards.value.build(records[:, :3], records[:, 3].astype(float))
+    if store:
+        write_file(store, _trie_file(shard), trie)
+    return {"shard": [shard], "n_ngrams": [n_ngrams], "n_bytes": [len(trie)], "trie": [None if store else trie]}
 
 
 def _zigzag(values: np.ndarray) -> np.ndarray:
@@ -332,9 +352,13 @@ def _answer(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
     for chunk in chunks(batches, "ngrams", _BLOCK_BYTES):
         for start, size in zip(*runs(chunk["shard"].to_numpy())):
             asked = chunk.slice(start, size)
+            if store := shards.value.store:
+                trie = map_file(store, _trie_file(asked["shard"][0].as_py()))
+            elif asked["trie"][0].is_valid:
+                trie, asked = pa.py_buffer(asked["trie"][0].as_py()), asked.slice(1)
             trigrams = from_varints(asked["ngrams"])[0].reshape(-1, 3)
             row_sizes, n_rows = from_varints(asked["sizes"])
-            sums = row_sums(shards.value.search(asked["shard"][0].as_py(), trigrams), row_sizes)
+            sums = row_sums(shards.value.search(trie, trigrams), row_sizes)
             yield {"block": asked["block"], "rows": asked["rows"], "sums": to_varints(_zigzag(sums), n_rows)}
 
 
