@@ -108,7 +108,8 @@ def format_chats(
     and may differ from run to run; ``join_parts`` puts the parts together.
 
     Null texts and roles count as empty, and null ids form one conversation. Null turns come last; ties go by role and
-    text, and a repeated row is a repeated turn. Other columns are ignored.
+    text, and a repeated row is a repeated turn. Other columns are ignored. A turn is never cut, so a task needs about
+    twenty bytes of memory for each byte of the longest part.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),

@@ -133,7 +133,7 @@ def judge_quality(
     host's ``host_failure_rate`` is too high.
 
     A null or empty text has no words and fails. A document with a null host is judged alone and says nothing about
-    hosts. Repeated rows count, and are judged, once each.
+    hosts. Repeated rows count, and are judged, once each. A very long text is measured whole, by sorting its windows.
     """
     doc_id, text, host = docs[id_col].cast("long"), text_of(docs[text_col]), docs[host_col].cast("string")
     measured = docs.select(

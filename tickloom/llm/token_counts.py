@@ -28,7 +28,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """Return ``doc_id, n_bytes, n_tokens`` for each document, as ``tokenizers`` would count with the given file.
 
     No begin or end tokens are added, and a special token's string inside a text counts as one token. Null and empty
-    texts have none. Each row is counted on its own, whatever its id. Nothing is shuffled.
+    texts have none. Each row is counted on its own, whatever its id. Nothing is shuffled. A very long text is counted
+    whole; an unbroken run of letters is one pre-token, whose time grows with its length times its distinct merges.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(read_tokenizer(tokenizer_file)))
     schema = "doc_id long, n_bytes long, n_tokens long"

@@ -34,7 +34,8 @@ def judge_urls(
     own. The longest rule wins, then the longer host, then blocking. Without a rule the verdict is ``default``.
 
     Each URL is expanded into the host suffixes and path prefixes whose lengths occur among the rules. These meet the
-    rules on the first ``prefix_bytes`` of their SHA-256, and count only if the whole digests agree.
+    rules on the first ``prefix_bytes`` of their SHA-256, and count only if the whole digests agree. A very long URL is
+    judged whole, and gives no more expressions than the rules have lengths.
 
     A null URL, or one without ``://``, has an empty host and path and fits nothing. A rule without a host or with an
     unknown verdict is ignored, and one with a null path fits every path. Repeated rows each get their result.
