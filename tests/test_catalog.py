@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import minute, table, trade
+from tests.builders import minute, quote, table, trade, write_rows
 from tests.compare import assert_rows
 from tests.stops import as_a_later_process, stop_after
-from tickloom.feeds import TRADE
+from tickloom.feeds import BOOK_TICKER, TRADE
 from tickloom.functions.clock import DAY_MS
 from tickloom.plans.compaction import compact_closed_days
 from tickloom.plans.metrics import refresh_late_data
@@ -18,6 +18,7 @@ from tickloom.sources import files
 from tickloom.sources.catalog import CatalogTable
 from tickloom.sources.tables import MinuteSet
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.quotes import latest_quotes_table, stream_latest_quotes
 
 ROWS = [trade(1, 0), trade(2, DAY_MS), trade(3, 5), trade(4, 2 * DAY_MS)]
 LATER_PROCESS = """
@@ -76,6 +77,17 @@ def test_names_follow_a_refresh_while_an_open_reader_keeps_its_rows(spark, wareh
     assert_rows(spark.sql(counts), [(minute(0), 2)])
 
 
+def test_a_stream_keeps_the_name_of_its_own_table_current(spark, warehouse, tmp_path):
+    warehouse.publish("market")
+    latest_quotes_table(warehouse).publish("market.latest_quotes")
+    for number in (1, 2):
+        write_rows(tmp_path / "quotes", BOOK_TICKER.schema, [quote(number, number)])
+        quotes = files.stream_files(spark, f"{tmp_path}/quotes", BOOK_TICKER.schema)
+        stream_latest_quotes(quotes, warehouse).awaitTermination()
+        for name in ("latest_quotes", "spreads"):
+            assert_rows(spark.sql(f"SELECT order_book_update_id FROM market.{name}"), [(number,)])
+
+
 def test_after_compaction_of_an_earlier_runs_files_each_row_is_found_once(spark, warehouse):
     insert(warehouse, ROWS[:2], ROWS)
     warehouse.publish("market")

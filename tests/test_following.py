@@ -3,6 +3,7 @@
 import codecs
 import os
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from tickloom.plans.follow import LogFollower
 from tickloom.sources import tails
 from tickloom.sources.frames import FRAME_SCHEMA, read_frames
 from tickloom.sources.landing import find_logs, read_landing_csv, sealed_days, typed_rows
-from tickloom.sources.ledger import LogLedger
+from tickloom.sources.ledger import LogLedger, superseded_ledgers
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import capture_frames
 
@@ -73,14 +74,17 @@ def test_any_range_of_any_file_gives_its_finished_lines(spark, logs, monkeypatch
     grown = table(session, "path string, size bigint, from_lines bigint, from_bytes bigint", ranges)
     found_lines, found_gains = tails.read_tails(str(logs) if can_seek else only_for_spark(spark, logs), grown, 100)
     assert_rows(found_lines.where("line_no > 1"), lines)
-    assert_rows(found_gains.where("new_lines > 0 OR new_bytes > 0"), gains)
+    assert_rows(found_gains.drop("ending"), gains)
+    for row in found_gains.join(grown, "path").collect():
+        assert row.ending and (logs / row.path).read_bytes()[: row.from_bytes + row.new_bytes].endswith(row.ending)
 
 
-def test_only_the_appended_lines_are_read(spark, logs, tmp_path):
-    file, ledger = logs / "bookTicker.csv", LogLedger(spark, str(logs), f"{tmp_path}/ledgers")
+def test_only_the_appended_lines_are_read(logs, follower):
+    file, ledger = logs / "bookTicker.csv", follower.ledger
     grow(file, HEADER + b"".join(map(line, range(500))))
     absorb(ledger)
-    file.write_bytes(b"\n" * file.stat().st_size)
+    # Reading any of the earlier lines again would now shift the line numbers.
+    file.write_bytes(file.read_bytes()[-tails.ENDING_BYTES :].rjust(file.stat().st_size, b"\n"))
     grow(file, b"".join(map(line, range(500, 510))) + b"510,AA")
     found = absorb(ledger).records.select("line_no", "line_text")
     assert_rows(found, [(number + 2, line(number).decode().strip()) for number in range(500, 510)])
@@ -118,6 +122,8 @@ def test_a_log_that_was_begun_anew_is_read_from_its_start(logs, follower):
     follower.run_pass()
     grow(file, HEADER + line(2) + line(3))
     assert_rows(follower.run_pass().select("n_lines", "n_stored"), [(3, 2)])
+    file.write_bytes(HEADER + line(4) + line(5) + line(6))
+    assert_rows(follower.run_pass().select("n_lines", "n_stored"), [(4, 3)])
 
 
 def test_stops_in_each_write_of_a_pass_change_neither_tables_nor_counts(logs, follower):
@@ -129,14 +135,17 @@ def test_stops_in_each_write_of_a_pass_change_neither_tables_nor_counts(logs, fo
     assert_rows(follower.run_pass().select("n_lines", "n_failed", "n_repeats", "n_stored"), [(8, 2, 2, 3)])
     assert_rows(stored_quotes(follower), [(1, "AAA", 5), (2, "AAA", 90_000), (3, "AAA", 5)])
     assert_rows(follower.quarantine.read().select("line_no"), [(5,), (8,)])
+    for folder in superseded_ledgers(follower.warehouse):
+        shutil.rmtree(folder)
+    assert len(list(Path(follower.ledger.path).parent.rglob("version=*"))) == 2 and not absorb(follower.ledger)
 
 
 def test_a_folder_without_logs_gives_no_rows(follower):
     assert_rows(follower.run_pass(), [])
 
 
-def test_a_rerun_makes_no_more_calls_to_spark_for_more_absorbed_logs(spark, logs, tmp_path, monkeypatch):
-    ledger, client, calls = LogLedger(spark, str(logs), f"{tmp_path}/ledgers"), spark._sc._gateway._gateway_client, []
+def test_a_rerun_makes_no_more_calls_to_spark_for_more_absorbed_logs(spark, logs, follower, monkeypatch):
+    ledger, client, calls = follower.ledger, spark._sc._gateway._gateway_client, []
     send = client.send_command
     monkeypatch.setattr(client, "send_command", lambda text, *rest: calls.append(text[0]) or send(text, *rest))
 
@@ -153,7 +162,7 @@ def test_a_rerun_makes_no_more_calls_to_spark_for_more_absorbed_logs(spark, logs
 
 def test_sealed_days_are_not_listed_again_until_late_lines_reopen_them(spark, tmp_path):
     landing, inbox = f"{tmp_path}/landing", tmp_path / "frames"
-    ledger = LogLedger(spark, landing, f"{tmp_path}/ledgers")
+    ledger = LogLedger(Warehouse(spark, f"{tmp_path}/tables"), landing, "test")
 
     def capture(*rows):
         write_rows(inbox, FRAME_SCHEMA, [frame(TRADE, row) for row in rows])

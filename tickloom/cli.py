@@ -3,6 +3,7 @@
 import argparse
 import time
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from tickloom.runtime import build_session, temporary_snapshots
 from tickloom.sources.files import exists
 from tickloom.sources.frames import decode, read_frames
 from tickloom.sources.landing import find_logs, read_landing_csv
+from tickloom.sources.ledger import superseded_ledgers
 from tickloom.sources.partitions import GRACE_S
 from tickloom.streaming.features import stream_feature_rows
 from tickloom.streaming.ingest import capture_frames, stream_ingest
@@ -104,9 +106,8 @@ def compact(options: argparse.Namespace) -> None:
     """Merge the small files of closed days, and list the superseded folders that earlier runs have left."""
     warehouse = _project(options).warehouse
     _deliver(compact_closed_days(warehouse).orderBy(F.desc("day"), "feed"), options)
-    for table in warehouse.tables().values():
-        for folder in table.superseded():
-            print(f"Superseded: {folder}")
+    for folder in chain(*(table.superseded() for table in warehouse.tables().values()), superseded_ledgers(warehouse)):
+        print(f"Superseded: {folder}")
 
 
 def train(options: argparse.Namespace) -> None:

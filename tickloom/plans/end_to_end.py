@@ -105,12 +105,12 @@ def absorb_new_logs(project: Project, landing: str) -> None:
     The ledger moves on only at the end, so a rerun after a stop takes up the same lines again.
     """
     warehouse = project.warehouse
-    ledger = LogLedger(project.spark, landing, warehouse.path("_log_ledgers"))
+    ledger = LogLedger(warehouse, landing, "run")
     with temporary_snapshots():
         backlog = ledger.backlog()
         if not (backlog.n_files or is_captured(project.spark, landing)):
             raise FileNotFoundError(f"There are no CSV logs in {landing}.")
-        increment, is_first = ledger.read(backlog), ledger.positions.is_new()
+        increment, is_first = ledger.read(backlog), warehouse.minute_table("features_minute").is_new()
         if increment or is_first:
             stage_logs(increment.records, project.staging)
         if is_first:

@@ -16,7 +16,10 @@ from tickloom.sources.warehouse import Warehouse
 OUTCOMES = ["n_failed", "n_repeats", "n_stored"]
 _ORIGIN = ["path", "line_no"]
 _FAILED_LINE = "path string, line_no bigint, reason string, line_text string"
-_PLANNED_FILE = "path string, from_bytes bigint, size bigint, n_failed bigint, n_repeats bigint, n_stored bigint"
+_PLANNED_FILE = (
+    "path string, saved_bytes bigint, from_bytes bigint, size bigint, "
+    "n_failed bigint, n_repeats bigint, n_stored bigint"
+)
 
 
 class LogFollower:
@@ -29,10 +32,9 @@ class LogFollower:
 
     def __init__(self, landing: str, warehouse: Warehouse):
         self.spark, self.warehouse = warehouse.spark, warehouse
-        self.ledger = LogLedger(self.spark, landing, warehouse.path("_followed_logs"))
-        undivided = partial(ParquetTable, self.spark, time_ms="0", layout=UNDIVIDED)
-        self.quarantine = undivided(warehouse.path("quarantine"), _FAILED_LINE, order=_ORIGIN)
-        self.journal = undivided(f"{self.ledger.path}/_journal", _PLANNED_FILE, order=["path"], grace_s=0)
+        self.ledger = LogLedger(warehouse, landing, "follow")
+        self.journal = self.ledger.journal(_PLANNED_FILE)
+        self.quarantine = ParquetTable(self.spark, warehouse.path("quarantine"), _FAILED_LINE, "0", _ORIGIN, UNDIVIDED)
 
     def run_pass(self) -> DataFrame:
         """Catch up with the logs, and return a row for each one that was listed.
@@ -59,8 +61,9 @@ class LogFollower:
 
     def _unfinished(self, backlog: Backlog) -> DataFrame:
         """The journal's files whose saved positions have not moved on."""
-        unmoved = "planned.path = now.path AND planned.from_bytes = now.from_bytes AND planned.size <= now.size"
-        return self.journal.read().alias("planned").join(backlog.files.alias("now"), F.expr(unmoved), "left_semi")
+        position = ["path", "saved_bytes", "from_bytes"]
+        unmoved = self.journal.read().join(backlog.files.select(*position, F.col("size").alias("size_now")), position)
+        return unmoved.where("size <= size_now").drop("size_now")
 
     def _load(self, increment: Increment, resumed: bool = False) -> DataFrame:
         """Store an increment, and return its rows for the journal."""

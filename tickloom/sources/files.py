@@ -104,7 +104,7 @@ def glob(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
 def _listing(spark: SparkSession, folder: str, places: Collection[str], name_pattern: str) -> DataFrame:
     """Spark walks the folders, on its executors where they are many, and skips hidden names."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return reader.load([literal(posixpath.join(folder, place)) for place in places])
+    return reader.load([literal(posixpath.join(folder, place)) for place in places], ignoreMissingFiles=True)
 
 
 def _above(spark: SparkSession, folder: str) -> str:
@@ -192,9 +192,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         output.close()
 
 
-def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+def read_bytes(spark: SparkSession, path: str, start: int, n_bytes: int) -> bytes:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as content:
+        content.seek(start)
         return bytes(content.readNBytes(n_bytes))
 
 

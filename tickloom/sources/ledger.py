@@ -6,27 +6,31 @@ its position are parsed. A captured day that was sealed and has been read since
 
 import hashlib
 from dataclasses import dataclass, replace
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS
 from tickloom.runtime import measured_snapshot, union_all
 from tickloom.sources import landing as logs
-from tickloom.sources.files import add_json, latest_json, qualified
+from tickloom.sources.files import add_json, in_parallel, latest_json, list_names, qualified, read_bytes
 from tickloom.sources.partitions import DAILY, ParquetTable
 from tickloom.sources.tails import read_tails
+from tickloom.sources.warehouse import Warehouse
 
-_POSITION = "path string, n_lines bigint, n_bytes bigint"
+_LEDGERS = "_ledgers"
+_POSITION = "path string, n_lines bigint, n_bytes bigint, ending binary"
 # Positions lie under the day of a captured file, so only the days that are listed are read. Plain logs lie under 1970.
 _DAY_MS = f"coalesce(unix_date(try_cast(regexp_extract(path, '/day=([^/]+)/batch=', 1) AS date)), 0L) * {DAY_MS}"
+_MOVES = "n_bytes != from_bytes OR from_bytes != saved_bytes"
 
 
 @dataclass(frozen=True)
 class Backlog:
     """The listed logs as ``path, size, saved_bytes, from_lines, from_bytes``, and how much of them is unread.
 
-    A file that has become shorter than its saved position was begun anew, and is read from its start.
+    A file that no longer has the same bytes before its saved position was begun anew, and is read from its start.
     """
 
     files: DataFrame
@@ -57,14 +61,19 @@ class Increment:
 
 
 class LogLedger:
-    """One job's positions in one landing folder. Several landing folders can share a ``folder`` of ledgers."""
+    """One job's positions in one landing folder, kept beside the tables that the job fills."""
 
-    def __init__(self, spark: SparkSession, landing: str, folder: str):
-        self.spark, self.landing = spark, landing
-        self.path = f"{folder}/{hashlib.sha256(qualified(spark, landing).encode()).hexdigest()[:16]}"
-        self.positions = ParquetTable(spark, self.path, _POSITION, _DAY_MS, ["path"], DAILY, grace_s=0)
+    def __init__(self, warehouse: Warehouse, landing: str, job: str):
+        self.spark, self.landing = warehouse.spark, landing
+        source = hashlib.sha256(qualified(self.spark, landing).encode()).hexdigest()[:16]
+        self.path = warehouse.path(f"{_LEDGERS}/{job}-{source}")
+        self.positions = ParquetTable(self.spark, self.path, _POSITION, _DAY_MS, ["path"], DAILY, grace_s=0)
         self._seals = f"{self.path}/_seals"
 
+    def journal(self, schema: str) -> ParquetTable:
+        """A table for what else the job must remember about each ``path``."""
+        return ParquetTable(self.spark, f"{self.path}-journal", schema, "0", ["path"], DAILY, grace_s=0)
+
     def backlog(self) -> Backlog:
         """List the logs, whatever their dates, and look up how far each has been read."""
         # The seals are read first, so that the listing has all the files that they vouch for.
@@ -72,7 +81,7 @@ class LogLedger:
         listed = logs.log_sizes(self.spark, self.landing, [day for day, _ in seals.items() & absorbed.items()])
         listed, (days_ms,) = measured_snapshot(listed, F.collect_set(F.expr(_DAY_MS)))
         saved = listed.join(self.positions.read(days_ms or []), "path", "left").fillna(0)
-        intact = F.col("n_bytes") <= F.col("size")
+        intact = (F.col("n_bytes") <= F.col("size")) & ~F.col("path").isin(self._replaced(saved))
         starts = (F.when(intact, F.col(f"n_{unit}")).otherwise(0).alias(f"from_{unit}") for unit in ("lines", "bytes"))
         unread = F.col("size") - F.col("from_bytes")
         files, measures = measured_snapshot(
@@ -89,7 +98,8 @@ class LogLedger:
         captured = grown.where(~logs.is_plain())
         paths = [row.path for row in captured.collect()] if backlog.n_captured_files else []
         records = [logs.read_landing_csv(self.spark, self.landing, paths)]
-        gains = [captured.selectExpr("path", "0L AS new_lines", "size - from_bytes AS new_bytes")]
+        whole = "0L AS new_lines", "size - from_bytes AS new_bytes", "binary(NULL) AS ending"
+        gains = [captured.selectExpr("path", *whole)]
         if backlog.n_plain_bytes:
             lines, gained = read_tails(self.landing, grown.where(logs.is_plain()), backlog.n_plain_bytes)
             records.append(logs.plain_records(lines))
@@ -99,16 +109,33 @@ class LogLedger:
             "n_lines": F.when(logs.is_plain(), F.col("from_lines") + F.col("new_lines")),
             "n_bytes": F.col("from_bytes") + F.col("new_bytes"),
         }
-        moving = F.collect_set(F.expr(f"IF(n_bytes != saved_bytes, {_DAY_MS}, NULL)"))
+        moving = F.collect_set(F.expr(f"IF({_MOVES}, {_DAY_MS}, NULL)"))
         progress, (days_ms,) = measured_snapshot(progress.withColumns(ends).drop("new_lines", "new_bytes"), moving)
         return Increment(union_all(records), progress, days_ms or [], backlog.seals)
 
     def advance(self, increment: Increment) -> None:
         """Save the positions after an increment, all in one step. Call this once its records are safely stored."""
         if increment:
-            moved = increment.progress.where("n_bytes != saved_bytes").select(self.positions.columns)
+            moved = increment.progress.where(_MOVES).select(self.positions.columns)
             others = self.positions.read(increment.days_ms).join(moved, "path", "left_anti")
             self.positions.overwrite(others.union(moved), increment.days_ms)
         absorbed = latest_json(self.spark, self._seals)
         if increment.seals.items() - absorbed.items():
             add_json(self.spark, self._seals, absorbed | increment.seals)
+
+    def _replaced(self, saved: DataFrame) -> list[str]:
+        """The logs that seem to have grown, but are other files: their last line read does not end as it did."""
+
+        def differs(log: Row) -> bool:
+            start = log.n_bytes - len(log.ending)
+            return read_bytes(self.spark, f"{self.landing}/{log.path}", start, len(log.ending)) != log.ending
+
+        grown = saved.where("size > n_bytes AND ending IS NOT NULL").collect()
+        return [log.path for log in compress(grown, in_parallel(differs, grown))]
+
+
+def superseded_ledgers(warehouse: Warehouse) -> list[str]:
+    """The old versions of all ledgers and journals. Like those of a table, they may be removed between runs."""
+    spark, folder = warehouse.spark, warehouse.path(_LEDGERS)
+    tables = (ParquetTable(spark, f"{folder}/{name}", _POSITION, "0", [], DAILY) for name in list_names(spark, folder))
+    return [version for table in tables for version in table.superseded()]

@@ -10,7 +10,7 @@ it with a later write. ``superseded`` lists what other runs have left.
 
 import posixpath
 import time
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -34,7 +34,7 @@ _FEW_DAYS = 3
 _LAST_DAY_MS = (date.max - date(1970, 1, 1)).days * DAY_MS
 
 # For each table, the version folders that this process has replaced, with the end of their grace period.
-_retired: dict[str, deque[tuple[float, Collection[str]]]] = defaultdict(deque)
+_retired: dict[str, dict[str, float]] = defaultdict(dict)
 
 
 def partition_hour_sql(time_ms: str) -> str:
@@ -83,7 +83,8 @@ class ParquetTable:
         entry = CatalogTable(self.spark, name, files.qualified(self.spark, self.path))
         self.ensure()
         entry.create(self.schema, self._levels)
-        files.write_bytes(self.spark, f"{self.path}/{_NAMED}{name}", b"")
+        if name not in self.names():
+            files.write_bytes(self.spark, f"{self.path}/{_NAMED}{name}", b"")
         entry.update(entry.partitions(), self._current())
 
     def names(self) -> list[str]:
@@ -138,6 +139,7 @@ class ParquetTable:
             version = F.coalesce(F.str_to_map(F.lit(later))[partition], version)
         with self._keeping_names_current(within):
             self._add_files(self._gathered(rows), version)
+        self._remove_expired()
 
     def overwrite(self, rows: DataFrame, hours: Iterable[int] | None = None) -> None:
         """In one step, make the rows the whole content of the table, or of the partitions that hold the given times."""
@@ -236,7 +238,8 @@ class ParquetTable:
             if prepare and written:
                 prepare(written)
             files.remove_own(self.spark, mark)
-        self._retire(old.values())
+        _retired[self.path] |= {f"{self.path}/{folder}": time.monotonic() + self.grace_s for folder in old.values()}
+        self._remove_expired()
 
     @contextmanager
     def _keeping_names_current(self, within: Collection[str] | None) -> Iterator[None]:
@@ -250,18 +253,16 @@ class ParquetTable:
             else:
                 entry.update(before, self._current(within))
 
-    def _retire(self, folders: Collection[str]) -> None:
-        """Begin the grace period of the folders, and remove those whose period is over if this process filled them."""
-        waiting, due = _retired[self.path], []
-        waiting.append((time.monotonic() + self.grace_s, folders))
-        while waiting and waiting[0][0] <= time.monotonic():
-            due += (f"{self.path}/{folder}" for folder in waiting.popleft()[1])
+    def _remove_expired(self) -> None:
+        """Remove the replaced versions whose grace period is over, unless they hold a file of another run."""
+        retired, now = _retired[self.path], time.monotonic()
 
-        def remove(folder: str) -> None:
+        def expire(folder: str) -> None:
             if files.holds_only_own(self.spark, folder):
                 files.remove_own(self.spark, folder)
+            del retired[folder]
 
-        files.in_parallel(remove, due)
+        files.in_parallel(expire, [folder for folder, deadline in retired.items() if deadline <= now])
 
 
 def _version_of(folder: str) -> str:

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.runtime import broadcast_if_small, measured_snapshot
-from tickloom.sources.files import arrow_folder, in_parallel, literal, read_start, relative_path
+from tickloom.sources.files import arrow_folder, in_parallel, literal, read_bytes, relative_path
 
 BLOCK_BYTES = 4 * 1024**2
 _BLOCKS_PER_TASK = 16
+# Enough for the receive stamp with which a log line ends.
+ENDING_BYTES = 32
 # Where Spark's reader delivers single lines, a block is this many of them.
 _LINE_BITS = 15
 
@@ -27,8 +29,8 @@ def read_tails(folder: str, grown: DataFrame, n_bytes: int) -> tuple[DataFrame,
     """Read files from their ``from_bytes``, where ``from_lines`` lines have ended, up to their ``size``.
 
     ``grown`` has those columns for each relative ``path``, and ``n_bytes`` is about how much there is to read in all.
-    Returns the finished lines as ``path, line_no, line_text``, without their line ends, and each file's ``new_lines``
-    and ``new_bytes``. What a file gains while it is read is left for the next time.
+    Returns the finished lines as ``path, line_no, line_text``, without their line ends; and each file's ``new_lines``,
+    their ``new_bytes``, and the last few of those as ``ending``. What a file gains meanwhile is left for the next time.
     """
     store, text = arrow_folder(grown.sparkSession, folder), F.col("content").cast("string")
     blocks = _seek_blocks(store, grown, n_bytes) if store else _scan_blocks(folder, grown)
@@ -44,7 +46,10 @@ def read_tails(folder: str, grown: DataFrame, n_bytes: int) -> tuple[DataFrame,
     numbered = blocks.join(broadcast_if_small(firsts, n_blocks or 0), ["path", "start"])
     finished = F.slice(F.split(text, "\r?\n"), 1, F.col("n_lines"))
     lines = numbered.select("path", "first_line", F.posexplode(finished).alias("place", "line_text"))
-    gains = blocks.groupBy("path").agg(F.sum("n_lines").alias("new_lines"), F.sum("n_bytes").alias("new_bytes"))
+    ending = F.substring(F.left("content", "n_bytes"), -ENDING_BYTES, ENDING_BYTES)
+    totals = F.sum("n_lines").alias("new_lines"), F.sum("n_bytes").alias("new_bytes")
+    gains = blocks.where("n_lines > 0").select("path", "start", "n_lines", "n_bytes", ending.alias("ending"))
+    gains = gains.groupBy("path").agg(*totals, F.max_by("ending", "start").alias("ending"))
     return lines.selectExpr("path", "first_line + place AS line_no", "line_text"), gains
 
 
@@ -80,7 +85,7 @@ def _scan_blocks(folder: str, grown: DataFrame) -> DataFrame:
     """
     spark, paths = grown.sparkSession, [row.path for row in grown.select("path").collect()]
     # The reader drops a byte order mark without saying so, which would shift every offset.
-    marks = in_parallel(lambda path: read_start(spark, f"{folder}/{path}", len(codecs.BOM_UTF8)), paths)
+    marks = in_parallel(lambda path: read_bytes(spark, f"{folder}/{path}", 0, len(codecs.BOM_UTF8)), paths)
     marked = F.col("path").isin([path for path, mark in zip(paths, marks) if mark == codecs.BOM_UTF8])
 
     lines = spark.read.text([literal(f"{folder}/{path}") for path in paths], lineSep="\n", recursiveFileLookup=True)
