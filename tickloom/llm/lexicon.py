@@ -48,7 +48,7 @@ class _Directory(NamedTuple):
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of ``shard, transducer``. The driver holds only its directory, one entry for each megabyte of keys."""
+    """A table of ``shard, transducer``. Only its directory is gathered, with one entry for each megabyte of keys."""
 
     shards: DataFrame
     directory: _Directory
