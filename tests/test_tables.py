@@ -248,7 +248,6 @@ def test_new_rows_join_the_current_version_of_a_compacted_hour(spark, trades, n_
 
 def test_publishing_takes_the_same_few_steps_however_many_hours_are_written(spark, tmp_path, monkeypatch):
     steps, write_bytes, remove_own = [], files.write_bytes, files.remove_own
-    monkeypatch.delattr(files, "move")
     monkeypatch.delattr(files, "make_folder")
     monkeypatch.setattr(files, "write_bytes", lambda *arguments: steps.append(write_bytes(*arguments)))
     monkeypatch.setattr(files, "remove_own", lambda *arguments: steps.append(remove_own(*arguments)))

@@ -148,12 +148,6 @@ def arrow_folder(spark: SparkSession, folder: str) -> fs.SubTreeFileSystem | Non
     return fs.SubTreeFileSystem(root, file_system) if found else None
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"{source} could not be moved to {target}.")
-
-
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under a folder."""
     file_system, location = _locate(spark, folder)
