@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import id_and_text, numbered, settle
+from tickloom.llm.frames import id_and_text, lookup, numbered, settle
 from tickloom.llm.ragged import find_sorted, from_varints, offsets_of, row_sums, to_list, to_varints
 from tickloom.llm.tasks import BATCH_BYTES, Columns, map_chunks
 from tickloom.llm.words import hash_words, split_words
@@ -95,7 +95,9 @@ class Vocabulary:
             drafts = map_chunks(texts, partial(_draft, frequent), schema, max_bytes=_CHUNK_BYTES)
             drafts = settle(drafts.withColumn("row", F.monotonically_increasing_id()))
             rare = drafts.select("row", F.posexplode("rare").alias("nth", "token"))
-            rare = rare.join(self.tokens.where(F.col("id") >= BROADCAST_TOKENS), "token", "left")
+            # A token that is rare in the vocabulary, or unknown to it, may still fill these texts.
+            numbers = self.tokens.where(F.col("id") >= BROADCAST_TOKENS).select("token", "id")
+            rare = lookup(rare, numbers, "token", F.struct("row", "nth"))
             found = F.struct("nth", F.coalesce("id", F.lit(self.frequencies.unknown_id)).alias("id"))
             rare = rare.groupBy("row").agg(F.sort_array(F.collect_list(found)).id.alias("rare"))
             joined = drafts.drop("rare").join(rare, "row", "left")
