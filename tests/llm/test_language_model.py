@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from tests.builders import only_for_spark
 from tests.compare import assert_rows
@@ -36,12 +37,16 @@ class PlainModel:
         tokens = (END, *words_of(text), END)
         return [tokens[max(at - 2, 0) : at + 1] for at in range(1, len(tokens))]
 
-    def probability(self, ngram):
+    def probability(self, ngram, left_out=0):
+        count = self.counts[ngram] - left_out
         if len(ngram) == 1:
-            return (self.counts[ngram] + 0.1) / (self.total + 0.1 * (len(self.tokens) + 1))
+            return (count + 0.1) / (self.total - left_out + 0.1 * (len(self.tokens) + 1))
         by_chance = self.total * math.prod(self.counts[token,] / self.total for token in ngram[:-1])
         weight = self.smoothing.strength * (1 + by_chance) ** self.smoothing.growth
-        return (self.counts[ngram] + weight * self.probability(ngram[1:])) / (self.counts[ngram[:-1]] + weight)
+        return (count + weight * self.probability(ngram[1:], left_out)) / (self.counts[ngram[:-1]] - left_out + weight)
+
+    def left_out_score(self, text):
+        return sum(math.log10(self.probability(ngram, left_out=1)) for ngram in self.ngrams(text))
 
     def scores(self, text):
         ngrams = self.ngrams(text)
@@ -95,6 +100,33 @@ def test_scores_equal_a_plain_model_across_shards_and_after_loading(spark, tmp_p
     assert found == [pytest.approx(row, rel=1e-7) for row in expected]
 
 
+@pytest.mark.parametrize("fan_out", [3, 1024])
+def test_left_out_scores_equal_a_plain_model_over_any_number_of_hops(spark, fan_out):
+    training = odd_rows() + [(seed, prose(seed, 200, vocabulary=12)) for seed in range(20, 40)]
+    others = [(50, "unseen " * 500), (51, prose(51, 300, vocabulary=15)), (52, None)]
+    smoothing, learnt = Smoothing(steps_per_decade=2**30), F.expr("doc_id IS NULL OR doc_id < 50")
+    vocabulary = Vocabulary.count(documents(spark, training))
+    encoded = vocabulary.encode(documents(spark, training + others))
+    model = TrigramModel.train(encoded.where(learnt), vocabulary, None, smoothing, 5000, fan_out)
+
+    plain = PlainModel([text for _, text in training], smoothing)
+    expected = [(doc_id or 0, plain.scores(text)[3], plain.left_out_score(text)) for doc_id, text in training]
+    expected += [(doc_id, plain.scores(text)[3], plain.scores(text)[3]) for doc_id, text in others]
+    found = [(row.doc_id or 0, row.score, row.left_out_score) for row in model.score(encoded, learnt, fan_out).collect()]
+    assert sorted(found) == [pytest.approx(row, rel=1e-7) for row in sorted(expected)]
+
+
+def test_left_out_perplexity_sets_copies_apart_and_puts_other_training_texts_beside_new_ones(spark):
+    texts = {seed: prose(seed, 300, vocabulary=400) for seed in range(60)}
+    docs, learnt = documents(spark, [*texts.items(), (-1, texts[0])]), F.col("doc_id") < 50
+    vocabulary = Vocabulary.count(docs.where(learnt))
+    encoded = vocabulary.encode(docs)
+    scored = TrigramModel.train(encoded.where(learnt), vocabulary).score(encoded, learnt).orderBy("doc_id")
+    copies, singles, new = np.split(np.array([row.left_out_perplexity for row in scored.collect()]), [2, 51])
+    assert 10 * copies.max() < singles.min()
+    assert np.median(singles) == pytest.approx(np.median(new), rel=0.1)
+
+
 def test_the_query_holds_out_a_tenth_and_beats_its_baseline_there(spark, sample_dir):
     texts = dict(sample_rows(sample_dir, "documents", "doc_id", "text"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}

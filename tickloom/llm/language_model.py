@@ -7,8 +7,8 @@ Each order is smoothed with the next lower one as a Dirichlet prior::
 An n-gram belongs to the shard of its last two tokens, so even the commonest word is spread over all shards. So are the
 commonest pairs, whose counts are taken beforehand. The one factor of a trigram's probability that lies elsewhere, the
 backoff weight of its context, is stored with the preceding token's bigram and charged there. Training therefore takes
-one shuffle of the n-grams, and scoring one lookup per token. The model is never gathered or broadcast: n-grams travel
-to the tasks that have mapped their shard.
+one delivery of the n-grams, and scoring one lookup per token. The model is never gathered or broadcast: n-grams travel
+along a ``Route`` to the tasks that have mapped their shard, and their scores along another back to their texts.
 
 In a folder that only Spark can open, the tries are rows of a table instead of files, and travel with the n-grams.
 """
@@ -20,38 +20,31 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow import fs
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.elias_fano import PackedInts, TrieLevel, join_parts, map_file, split_parts, write_file
-from tickloom.llm.ragged import (
-    factorize,
-    from_varints,
-    mix,
-    offsets_of,
-    owners,
-    rough_order,
-    row_sums,
-    runs,
-    to_varints,
-)
-from tickloom.llm.tasks import Columns, chunks, map_batches, map_chunks, map_group_batches, map_groups
+from tickloom.llm.ragged import factorize, from_varints, mix, owners, rough_order, row_sums, runs, to_varints
+from tickloom.llm.routing import FAN_OUT, MESSAGE, Records, Route, gathered, unzigzag, zigzag
+from tickloom.llm.tasks import Columns, chunks, map_batches, map_chunks, map_group_batches
 from tickloom.llm.vocabulary import Frequencies, Vocabulary
 from tickloom.runtime import new_run_folder, union_all
 from tickloom.sources.files import arrow_folder, make_folder, read_json, write_json
 
 TOKENS_PER_SHARD = 750_000
-# A block is about half a million tokens of whole documents. It sends one message to each shard.
+# A block is about half a million tokens of whole documents.
 _BLOCK_BYTES = 1024**2
 # This many paths are searched at a time, so that their working arrays stay in the processor's cache.
 _SEARCH_PATHS = 32_768
 _UNMERGED_RECORDS = 1_500_000
 # Pairs of these many tokens are counted in advance. Any other pair has at most one such share of the corpus.
 _COMMON_TOKENS = 1024
+# The scores of two to the power of this many neighbouring rows return together, which keeps their numbers short.
+_NEIGHBOUR_BITS = 8
 _SHARD = "shard long, n_ngrams long, n_bytes long, trie binary"
+_FORMAT = 2
 
 
 @dataclass(frozen=True)
@@ -68,8 +61,9 @@ class Smoothing:
     growth: float = 0.8
     steps_per_decade: int = 32
 
-    def unigram(self, frequencies: Frequencies, counts: np.ndarray) -> np.ndarray:
-        return (counts + self.added_count) / (frequencies.total + self.added_count * (frequencies.unknown_id + 1))
+    def unigram(self, frequencies: Frequencies, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+        total = frequencies.total - left_out + self.added_count * (frequencies.unknown_id + 1)
+        return (counts - left_out + self.added_count) / total
 
     def prior_weight(self, chance_count: np.ndarray) -> np.ndarray:
         return self.strength * (1.0 + chance_count) ** self.growth
@@ -99,46 +93,51 @@ class _Shards:
         table[_pair_cell(previous, tokens)] = counts
         return table
 
-    def trigrams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token of some whole texts: its shard, and the three tokens that end with it."""
-        # Rolled round, the last text's end also stands before the first one's start.
-        trigrams = sliding_window_view(ids.take(np.arange(-2, len(ids)), mode="wrap"), 3)
+    def trigrams(self, ids: np.ndarray) -> np.ndarray:
+        """For each token of some whole texts, the three tokens that end with it. Two ends stand before every text."""
+        previous, end = np.roll(ids, 1), self.frequencies.end_id
+        return np.column_stack([np.where(previous == end, end, np.roll(ids, 2)), previous, ids])
+
+    def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         earlier, previous, tokens = trigrams.T
         lots, hot = mix(previous << 32 ^ tokens), np.flatnonzero(self._hot_counts[_pair_cell(previous, tokens)])
         lots[hot] = mix(lots[hot], earlier[hot])
-        return ((lots >> 32) * self.count >> 32).astype(np.min_scalar_type(self.count)), trigrams
+        return (lots >> 32) * self.count >> 32
 
     def build(self, trigrams: np.ndarray, counts: np.ndarray) -> tuple[int, bytes]:
         """The number of n-grams in the trie of the counted trigrams, and that trie."""
         frequencies, smoothing, width = self.frequencies, self.smoothing, self.frequencies.unknown_id + 1
         earlier, previous, tokens = np.ascontiguousarray(trigrams.T)
-        inside = previous != frequencies.end_id
         contexts, node = factorize(previous)
         bigrams, node = factorize(node * width + tokens)
         bigram_counts = np.bincount(node, counts)
-        trigrams, node = factorize((node * width + earlier)[inside])
-        trigram_counts = np.bincount(node, counts[inside])
+        trigrams, node = factorize(node * width + earlier)
+        trigram_counts = np.bincount(node, counts)
 
         (context, tokens), (bigram, earlier) = np.divmod(bigrams, width), np.divmod(trigrams, width)
         likelihood, backoff = self._smoothed_bigrams(contexts[context], tokens, bigram_counts)
         context_shares = frequencies.of(contexts) / max(frequencies.total, 1)
         weight = smoothing.prior_weight(frequencies.of(earlier) * context_shares[context[bigram]])
+        # A text's first token has a context of one token, so its bigram alone decides.
+        weight[contexts[context[bigram]] == frequencies.end_id] = np.inf
+        without_one = self._smoothed_bigrams(contexts[context], tokens, bigram_counts, left_out=1)
+        left_out = ((trigram_counts - 1) / weight + without_one[0][bigram]) * without_one[1][bigram]
         parts = [
             *TrieLevel.encode(np.zeros_like(contexts), contexts, 1),
             *TrieLevel.encode(context, tokens, len(contexts)),
             *TrieLevel.encode(bigram, earlier, len(bigrams)),
         ]
-        for values in (likelihood, backoff, trigram_counts / weight + likelihood[bigram]):
+        for values in (likelihood, backoff, trigram_counts / weight + likelihood[bigram], left_out):
             parts += PackedInts.encode(smoothing.quantise(values))
         return len(bigrams) + len(trigrams), join_parts(parts)
 
     def search(self, trie: pa.Buffer, trigrams: np.ndarray) -> np.ndarray:
-        """What each trigram adds to its text's quantised log probability."""
+        """What each trigram adds to its text's quantised log probability; in a second row, if it is left out once."""
         parts = split_parts(trie)
         first, second, third = (TrieLevel(parts) for _ in range(3))
-        bigram_scores, backoffs, trigram_scores = (PackedInts(parts) for _ in range(3))
+        bigram_scores, backoffs, trigram_scores, left_out_scores = (PackedInts(parts) for _ in range(4))
 
-        def search_some(earlier: np.ndarray, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        def search_some(earlier: np.ndarray, previous: np.ndarray, tokens: np.ndarray) -> tuple:
             pairs, repeats = runs(previous, tokens)
             previous, tokens = previous[pairs], tokens[pairs]
             bigram = second.children(first.children(np.zeros_like(previous), previous), tokens)
@@ -148,21 +147,25 @@ class _Shards:
             likelihood[unseen], backoff[unseen] = map(self.smoothing.quantise, smoothed)
             pair = owners(repeats)
             trigram = third.children(bigram[pair], earlier)
-            return np.where(trigram < 0, likelihood[pair], trigram_scores[np.maximum(trigram, 0)]) + backoff[pair]
+            node = np.maximum(trigram, 0)
+            scores = np.where(trigram < 0, likelihood[pair], trigram_scores[node]) + backoff[pair]
+            return scores, np.where(trigram < 0, scores, left_out_scores[node])
 
         order = rough_order(trigrams[:, 1] * (self.frequencies.unknown_id + 1) + trigrams[:, 2] & 2**63 - 1)
-        scores = np.empty_like(order)
+        scores = np.empty((2, len(order)), np.int64)
         for some in np.split(order, range(_SEARCH_PATHS, len(order), _SEARCH_PATHS)):
-            scores[some] = search_some(*np.ascontiguousarray(trigrams.take(some, axis=0).T))
+            scores[0, some], scores[1, some] = search_some(*np.ascontiguousarray(trigrams.take(some, axis=0).T))
         return scores
 
-    def _smoothed_bigrams(self, previous: np.ndarray, tokens: np.ndarray, counts: np.ndarray | int) -> tuple:
+    def _smoothed_bigrams(
+        self, previous: np.ndarray, tokens: np.ndarray, counts: np.ndarray | int, left_out: int = 0
+    ) -> tuple:
         """Each token's probability after its predecessor, and the backoff weight of the two as a context."""
         frequencies, smoothing = self.frequencies, self.smoothing
-        counts = np.maximum(counts, self._hot_counts[_pair_cell(previous, tokens)])
+        counts = np.maximum(counts, self._hot_counts[_pair_cell(previous, tokens)]) - left_out
         context_counts, token_counts = frequencies.of(previous), frequencies.of(tokens)
-        weight = smoothing.prior_weight(context_counts)
-        likelihood = (counts + weight * smoothing.unigram(frequencies, token_counts)) / (context_counts + weight)
+        weight, unigram = smoothing.prior_weight(context_counts), smoothing.unigram(frequencies, token_counts, left_out)
+        likelihood = (counts + weight * unigram) / (context_counts - left_out + weight)
         weight = smoothing.prior_weight(context_counts / max(frequencies.total, 1) * token_counts)
         return likelihood, np.where(tokens == frequencies.end_id, 1.0, weight / (counts + weight))
 
@@ -186,11 +189,12 @@ class TrigramModel:
         folder: str | None = None,
         smoothing: Smoothing = Smoothing(),
         tokens_per_shard: int = TOKENS_PER_SHARD,
+        fan_out: int = FAN_OUT,
     ) -> "TrigramModel":
         """Learn every n-gram of the texts that the vocabulary was counted from, as it encodes them.
 
-        ``folder`` must be new. Scores do not depend on ``tokens_per_shard``, which sets the memory of a task. Repeated
-        rows count each time. A model of no rows gives every text probability 1.
+        ``folder`` must be new. Scores do not depend on ``tokens_per_shard``, which sets the memory of a task, nor on
+        the route's ``fan_out``. Repeated rows count each time. A model of no rows gives every text probability 1.
         """
         spark = encoded.sparkSession
         n_shards = max(math.ceil(vocabulary.frequencies.total / tokens_per_shard), 1)
@@ -200,48 +204,66 @@ class TrigramModel:
         make_folder(spark, f"{folder}/tries")
         model = cls(folder, n_shards, vocabulary, smoothing, hot_pairs, arrow_folder(spark, folder) is not None)
         shards = model._broadcast(spark)
-        counted = map_chunks(
-            encoded.select("ids"), partial(_count_block, shards), "shard long, ngrams binary", "ids", _BLOCK_BYTES
-        )
-        every_shard = spark.range(n_shards).select(F.col("id").alias("shard"), F.lit(b"").alias("ngrams"))
-        built = map_group_batches(counted.union(every_shard), ["shard"], partial(_build_shard, shards), _SHARD)
+        route = Route(partial(_shard_of, shards), n_shards, 3, fan_out)
+        counted = map_chunks(encoded.select("ids"), partial(_count_block, shards, route), MESSAGE, "ids", _BLOCK_BYTES)
+        messages = route.relay(counted).union(spark.range(n_shards).select("id", *[F.lit(b"")] * 3))
+        built = map_group_batches(messages, ["destination"], partial(_build_shard, shards, route), _SHARD)
         built.write.parquet(f"{folder}/shards")
         totals = (F.sum(name).alias(name) for name in ("n_ngrams", "n_bytes"))
         saved = model._shard_rows(spark).agg(*totals).first().asDict() | {"smoothing": asdict(smoothing)}
-        saved |= {"n_shards": n_shards, "in_files": model.in_files, "hot_pairs": hot_pairs}
+        saved |= {"n_shards": n_shards, "in_files": model.in_files, "hot_pairs": hot_pairs, "format": _FORMAT}
         write_json(spark, f"{model.folder}/model.json", saved)
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TrigramModel":
         saved = read_json(spark, f"{folder}/model.json")
+        if saved.get("format") != _FORMAT:
+            raise ValueError(f"The model in {folder} was saved in another format. Train it again.")
         vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"))
         smoothing = Smoothing(**saved["smoothing"])
-        return cls(folder, saved["n_shards"], vocabulary, smoothing, saved["hot_pairs"], saved.get("in_files", True))
+        return cls(folder, saved["n_shards"], vocabulary, smoothing, saved["hot_pairs"], saved["in_files"])
 
-    def score(self, encoded: DataFrame) -> DataFrame:
+    def score(self, encoded: DataFrame, learnt: Column | None = None, fan_out: int = FAN_OUT) -> DataFrame:
         """Return ``doc_id, n_tokens, n_known, base_score, score, perplexity`` for texts that the vocabulary encoded.
 
         ``score`` is the log10 probability of the whole text with its end, ``base_score`` that under the unigrams alone.
         A null or empty text is just its end, and a very long one is scored whole, by all the shards of its n-grams.
         Each row gets its own result, whatever its id.
+
+        A model finds all its training texts likely. Given ``learnt``, the condition on ``doc_id`` that picks those, the
+        result also has ``left_out_score`` and ``left_out_perplexity``: each of their tokens is scored with that one
+        occurrence taken out of all counts, and other texts as before. Both kinds can then share a threshold, and only
+        what the corpus repeats, in another text or within the same, stands out as likely.
         """
         shards = self._broadcast(encoded.sparkSession)
-        schema = "shard long, block long, rows binary, sizes binary, ngrams binary"
-        questions = map_chunks(encoded.select("row", "ids"), partial(_ask, shards), schema, "ids", _BLOCK_BYTES)
+        schema = "row long, doc_id long, n_tokens long, n_known long, base_score double"
+        scored = map_chunks(encoded, partial(_unigram_scores, shards), schema, "ids")
+        scored, steps = scored.join(self._look_up(encoded, shards, fan_out), "row"), {"": F.col("steps")}
+        if learnt is not None:
+            steps["left_out_"] = F.when(learnt, F.col("left_out_steps")).otherwise(F.col("steps"))
+        for kind, total in steps.items():
+            score = total / self.smoothing.steps_per_decade
+            perplexity = F.pow(10.0, -score / F.col("n_tokens"))
+            scored = scored.withColumns({f"{kind}score": score, f"{kind}perplexity": perplexity})
+        return scored.drop("row", "steps", "left_out_steps")
+
+    def _look_up(self, encoded: DataFrame, shards: Broadcast, fan_out: int) -> DataFrame:
+        """Each ``row`` with the sums of its trigrams' quantised scores, ``steps`` and ``left_out_steps``."""
+        n_blocks = (encoded.agg(F.sum(F.length("ids"))).first()[0] or 0) // _BLOCK_BYTES + 1
+        out, back = Route(partial(_shard_of, shards), self.n_shards, 3, fan_out), _route_to_rows(n_blocks, fan_out)
+        texts = encoded.select("row", "ids")
+        questions = out.relay(map_chunks(texts, partial(_ask, shards, out), MESSAGE, "ids", _BLOCK_BYTES))
         if self.in_files:
-            # Any task can map any shard, so a rebalance is free to split the questions to a popular one.
-            questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+            # Any task can map any shard, so the questions to a popular one may be split.
+            questions = gathered(questions)
         else:
-            tries = self._shard_rows(encoded.sparkSession).select("shard", "trie", F.lit(b"").alias("ngrams"))
-            questions = union_all([questions, tries]).repartition("shard").sortWithinPartitions("shard", "block")
-        answers = map_batches(questions, partial(_answer, shards), "block long, rows binary, sums binary")
-        totals = map_groups(answers, ["block"], _add_answers, "row long, steps long")
-        schema = "row long, doc_id long, n_tokens long, n_known long, base_score double"
-        scored = map_chunks(encoded, partial(_unigram_scores, shards), schema, "ids").join(totals, "row")
-        score = F.col("steps") / self.smoothing.steps_per_decade
-        perplexity = F.pow(10.0, -score / F.col("n_tokens"))
-        return scored.withColumns({"score": score, "perplexity": perplexity}).drop("row", "steps")
+            tries = self._shard_rows(encoded.sparkSession).selectExpr("shard AS destination", "trie", "X'' AS payload")
+            questions = union_all([questions, tries]).repartition("destination")
+            questions = questions.sortWithinPartitions("destination", F.col("trie").isNull())
+        answers = gathered(back.relay(map_batches(questions, partial(_answer, shards, out, back), MESSAGE)))
+        sums = map_chunks(answers, partial(_add_answers, back), "row long, steps long, left_out_steps long", "payload")
+        return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
 
     def _shard_rows(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(_SHARD).parquet(f"{self.folder}/shards")
@@ -288,85 +310,72 @@ def _hot_pairs(encoded: DataFrame, min_count: int) -> list[list[int]]:
     return sorted(map(list, hot.collect()))
 
 
-def _count_block(shards: Broadcast, block: pa.RecordBatch) -> Columns:
-    """For each shard, the block's distinct trigrams that lie there, each followed by its count."""
-    shard, trigrams = shards.value.trigrams(from_varints(block["ids"])[0])
-    earlier, previous, tokens = trigrams.T
-    order = rough_order(shard.astype(np.uint64) << 32 | mix(earlier << 42 ^ previous << 21 ^ tokens) >> 32)
-    columns = [column[order] for column in (shard, earlier, previous, tokens)]
-    distinct, counts = runs(*columns)
-    shard, *ids = (column[distinct] for column in columns)
-    firsts, sizes = runs(shard)
-    return {"shard": shard[firsts], "ngrams": to_varints(np.column_stack([*ids, counts]).ravel(), 4 * sizes)}
+def _shard_of(shards: Broadcast, trigrams: Records) -> np.ndarray:
+    return shards.value.shard_of(trigrams.values)
 
 
-def _build_shard(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Columns:
-    """Equal trigrams are merged whenever the records have doubled, so memory follows the distinct ones."""
-    records, limit = [], _UNMERGED_RECORDS
-    for chunk in chunks(batches, "ngrams", _BLOCK_BYTES):
-        records.append(from_varints(chunk["ngrams"])[0].reshape(-1, 4))
-        if sum(map(len, records)) > limit:
-            merged = np.concatenate(records)
-            merged = merged[rough_order(mix(*merged.T[:3]))]
-            distinct, _ = runs(*merged.T[:3])
-            merged[distinct, 3] = np.add.reduceat(merged[:, 3], distinct)
-            records, limit = [merged[distinct]], max(limit, 2 * len(distinct))
-    records = np.concatenate(records)
-    shard, store = chunk["shard"][0].as_py(), shards.value.store
-    n_ngrams, trie = shards.value.build(records[:, :3], records[:, 3].astype(float))
-    if store:
-        write_file(store, _trie_file(shard), trie)
-    return {"shard": [shard], "n_ngrams": [n_ngrams], "n_bytes": [len(trie)], "trie": [None if store else trie]}
+def _route_to_rows(n_destinations: int, fan_out: int) -> Route:
+    """The way back for pairs of scores that are tagged with their row."""
+    return Route(lambda scores: mix(scores.tags >> _NEIGHBOUR_BITS) % n_destinations, n_destinations, 2, fan_out)
 
 
-def _zigzag(values: np.ndarray) -> np.ndarray:
-    return values << 1 ^ values >> 63
+def _merged(counted: Records) -> Records:
+    """Trigrams tagged with their counts, with nearly all equal ones added up."""
+    earlier, previous, tokens = counted.values.T
+    order = rough_order(mix(earlier << 42 ^ previous << 21 ^ tokens))
+    trigrams = counted.values.take(order, axis=0)
+    distinct, sizes = runs(*trigrams.T)
+    return Records(row_sums(counted.tags[order], sizes), trigrams.take(distinct, axis=0))
 
 
-def _unzigzag(codes: np.ndarray) -> np.ndarray:
-    return codes >> 1 ^ -(codes & 1)
+def _count_block(shards: Broadcast, route: Route, block: pa.RecordBatch) -> Columns:
+    """Post the block's distinct trigrams, tagged with their counts."""
+    trigrams = shards.value.trigrams(from_varints(block["ids"])[0])
+    return route.post(_merged(Records(np.ones(len(trigrams), np.int64), trigrams)))
 
 
-def _ask(shards: Broadcast, block: pa.RecordBatch) -> Columns:
-    """For each shard: the trigrams that lie there, the steps between their row numbers, and each row's share."""
+def _build_shard(shards: Broadcast, route: Route, batches: Iterator[pa.RecordBatch]) -> Columns:
+    """Equal trigrams are merged whenever the records have doubled, so memory follows the distinct ones."""
+    held, limit = [], _UNMERGED_RECORDS
+    for chunk in chunks(batches, "payload", _BLOCK_BYTES):
+        held.append(route.read(chunk))
+        if sum(len(some.tags) for some in held) > limit:
+            held = [_merged(Records(*map(np.concatenate, zip(*held))))]
+            limit = max(limit, 2 * len(held[0].tags))
+    counts, trigrams = map(np.concatenate, zip(*held))
+    held.clear()
+    shard, store = chunk["destination"][0].as_py(), shards.value.store
+    n_ngrams, trie = shards.value.build(trigrams, counts.astype(float))
+    if store:
+        write_file(store, _trie_file(shard), trie)
+    return {"shard": [shard], "n_ngrams": [n_ngrams], "n_bytes": [len(trie)], "trie": [None if store else trie]}
+
+
+def _ask(shards: Broadcast, route: Route, block: pa.RecordBatch) -> Columns:
+    """Post the block's trigrams, tagged with their rows."""
     ids, sizes = from_varints(block["ids"])
-    shard, trigrams = shards.value.trigrams(ids)
-    order = np.argsort(shard, kind="stable")
-    shard, rows = shard[order], np.repeat(block["row"].to_numpy(), sizes)[order]
-    row_starts, row_sizes = runs(shard, rows)
-    shard, rows = shard[row_starts], rows[row_starts]
-    firsts, n_rows = runs(shard)
-    steps = np.diff(rows, prepend=0)
-    steps[firsts] = rows[firsts]
-    records = np.column_stack([column[order] for column in trigrams.T])
-    return {
-        "shard": shard[firsts],
-        "block": np.full(len(firsts), block["row"][0].as_py()),
-        "rows": to_varints(_zigzag(steps), n_rows),
-        "sizes": to_varints(row_sizes, n_rows),
-        "ngrams": to_varints(records.ravel(), 3 * row_sums(row_sizes, n_rows)),
-    }
+    return route.post(Records(np.repeat(block["row"].to_numpy(), sizes), shards.value.trigrams(ids)))
 
 
-def _answer(shards: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for chunk in chunks(batches, "ngrams", _BLOCK_BYTES):
-        for start, size in zip(*runs(chunk["shard"].to_numpy())):
+def _answer(shards: Broadcast, out: Route, back: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for chunk in chunks(batches, "payload", _BLOCK_BYTES):
+        for start, size in zip(*runs(chunk["destination"].to_numpy())):
             asked = chunk.slice(start, size)
             if store := shards.value.store:
-                trie = map_file(store, _trie_file(asked["shard"][0].as_py()))
+                trie = map_file(store, _trie_file(asked["destination"][0].as_py()))
             elif asked["trie"][0].is_valid:
                 trie, asked = pa.py_buffer(asked["trie"][0].as_py()), asked.slice(1)
-            trigrams = from_varints(asked["ngrams"])[0].reshape(-1, 3)
-            row_sizes, n_rows = from_varints(asked["sizes"])
-            sums = row_sums(shards.value.search(trie, trigrams), row_sizes)
-            yield {"block": asked["block"], "rows": asked["rows"], "sums": to_varints(_zigzag(sums), n_rows)}
+            rows, trigrams = out.read(asked)
+            firsts, sizes = runs(rows)
+            sums = np.column_stack([row_sums(scores, sizes) for scores in shards.value.search(trie, trigrams)])
+            yield back.post(Records(rows[firsts], zigzag(sums)))
 
 
-def _add_answers(answers: pa.RecordBatch) -> Columns:
-    steps, n_rows = from_varints(answers["rows"])
-    walked = offsets_of(_unzigzag(steps))
-    rows, index = np.unique(walked[1:] - np.repeat(walked[offsets_of(n_rows)[:-1]], n_rows), return_inverse=True)
-    return {"row": rows, "steps": np.bincount(index, _unzigzag(from_varints(answers["sums"])[0]))}
+def _add_answers(back: Route, answers: pa.RecordBatch) -> Columns:
+    tags, codes = back.read(answers)
+    rows, index = factorize(tags)
+    steps, left_out_steps = (np.bincount(index, sums) for sums in unzigzag(codes).T)
+    return {"row": rows, "steps": steps, "left_out_steps": left_out_steps}
 
 
 def _unigram_scores(shards: Broadcast, chunk: pa.RecordBatch) -> Columns:

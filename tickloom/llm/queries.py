@@ -60,10 +60,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, training = read_table(spark, data_dir, "documents"), ~held_out(LANGUAGE_MODEL_FOLDS)
     vocabulary = Vocabulary.count(docs.where(training))
     encoded = vocabulary.encode(docs)
-    scored = TrigramModel.train(encoded.where(training), vocabulary).score(encoded)
+    scored = TrigramModel.train(encoded.where(training), vocabulary).score(encoded, learnt=training)
     train_tokens = F.lit(vocabulary.frequencies.total).cast("long").alias("train_tokens")
     counts = "n_tokens", "n_known", train_tokens
-    return scored.select("doc_id", held_out(LANGUAGE_MODEL_FOLDS), *counts, "base_score", "score", "perplexity")
+    scores = "base_score", "score", "perplexity", "left_out_score", "left_out_perplexity"
+    return scored.select("doc_id", held_out(LANGUAGE_MODEL_FOLDS), *counts, *scores)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
