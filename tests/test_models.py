@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -219,6 +220,33 @@ def test_an_update_weighs_every_label_against_the_old_weights(spark, copies):
     assert (updated.weights[2][0] > 0) == (copies > 1)
 
 
+def plain_update(start, rows, rate):
+    """One update of a model of the signal alone, by gradient descent."""
+    x, y = np.array([(row[2], 1) for row in rows]).reshape(-1, 2), np.eye(3)[[row[-1] + 1 for row in rows]]
+    optimum = start
+    for _ in range(300):
+        odds = np.exp(x @ optimum.T)
+        gradient = (odds / odds.sum(axis=1, keepdims=True) - y).T @ x + [0.01 * len(x), 0] * optimum
+        optimum = optimum - (gradient + (optimum - start) / rate) / ((x * x).sum() + 1 / rate)
+    return optimum
+
+
+def test_a_long_backlog_equals_updates_in_turn_and_takes_hardly_more_jobs_than_a_short_one(spark):
+    model = DirectionModel(Scaling(["signal"], [0.0], [1.0]), {}, [[1.0], [0.0], [-1.0]], [0.0] * 3)
+    rows, rate, n_jobs = toy_rows(600) + toy_rows(600, sign=-1), 0.05, {}
+    # Every tenth step has no labels.
+    lessons = {step: rows[3 * step : 3 * step + 3] if step % 10 else [] for step in range(400)}
+    stepped = [(*row, step) for step, own in lessons.items() for row in own]
+    stepped = model.with_inputs(table(spark, f"{MATRIX}, step bigint", stepped))
+    expected = list(itertools.accumulate(lessons.values(), partial(plain_update, rate=rate), initial=model.coefficients))
+    for n_steps in (10, 400):
+        before = spark._jsc.sc().dagScheduler().nextJobId()
+        path = model.learning_path(stepped, range(n_steps), LABEL, rate)
+        n_jobs[n_steps] = spark._jsc.sc().dagScheduler().nextJobId() - before
+        assert path == pytest.approx(np.array(expected[1 : n_steps + 1]), abs=1e-8)
+    assert n_jobs[400] <= 3 * n_jobs[10] < 100
+
+
 def test_drift_raises_an_alarm_for_tripled_values_but_not_for_a_new_sample(spark, data_root):
     observed = observed_features(Dataset(spark, f"{data_root}/sf0.1"))
     history, recent = (observed.where((F.pmod(F.hash("bucket_ms"), F.lit(5)) == 0) == flag) for flag in (False, True))

@@ -235,6 +235,7 @@ def test_the_learner_scores_first_and_learns_the_same_whatever_the_batch_cuts(sp
     whole, cut = (Source(spark, tmp_path / name) for name in ("whole", "cut"))
     eager = partial(scoring.OnlineLearner, models=models, rate=0.05, step_minutes=2)
     at_once, learner = eager(whole.warehouse), eager(cut.warehouse)
+    monkeypatch.setattr(scoring, "MAX_JOINT_UPDATES", 3)
     scoring.stream_online_learning(whole.frames(falling(0, 10)), at_once).awaitTermination()
     for first, last in pairwise([0, 1, 4, 5, 8, 10]):
         stream = cut.frames(falling(first, last))

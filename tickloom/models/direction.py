@@ -3,16 +3,18 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.models.scaling import Scaling
 from tickloom.operators.medians import column_medians
-from tickloom.runtime import together
+from tickloom.runtime import broadcast_if_small, together
 
 # The labels, each with the name of its probability column.
 CLASSES = {-1: "p_down", 0: "p_flat", 1: "p_up"}
@@ -20,8 +22,14 @@ SCORES = [*CLASSES.values(), "predicted"]
 PENALTY = 0.01
 # Market features have heavy tails. Inputs are clipped at this many deviations so that one outlier decides nothing.
 CLIP = 4.0
-# An update ends when the weights are certain to be this close to their optimum.
-UPDATE_TOLERANCE = 0.01
+# An update ends with the Newton step that moves no weight by this much. The error left is about its square.
+UPDATE_TOLERANCE = 1e-6
+# So many updates are solved together. With thirty features, each takes some 25 KB of the driver's memory.
+MAX_JOINT_UPDATES = 2048
+_MAX_PASSES = 200
+# No weight moves further than this between two passes, since the curvature holds only near where it was measured.
+_MAX_MOVE = 1.0
+_CLASS_PAIRS = list(combinations(range(len(CLASSES)), 2))
 
 
 @dataclass(frozen=True)
@@ -73,27 +81,49 @@ class DirectionModel:
         """Score rows that have ``inputs``."""
         return predict_with(rows, constant(self.coefficients))
 
+    def with_coefficients(self, coefficients: np.ndarray) -> "DirectionModel":
+        return replace(self, weights=coefficients[:, :-1].tolist(), intercepts=coefficients[:, -1].tolist())
+
     def updated(self, rows: DataFrame, label: str, rate: float) -> "DirectionModel":
         """The model that has also learnt from labelled rows with ``inputs``, which are read a few times.
 
         It minimizes their summed, penalized loss plus the squared distance from this model over ``2 * rate``. So each
-        of a few rows moves the weights by about ``rate`` times its gradient, while very many decide them alone. Each
-        accelerated step divides by Böhning's bound on the loss's curvature. Scaling and fills stay.
+        of a few rows moves the weights by about ``rate`` times its gradient, while very many decide them alone.
+        Scaling and fills stay.
+        """
+        return self.with_coefficients(self.learning_path(rows.withColumn("step", F.lit(0)), [0], label, rate)[0])
+
+    def learning_path(self, rows: DataFrame, steps: Sequence[int], label: str, rate: float) -> np.ndarray:
+        """The coefficients after each of the steps, if the model is ``updated`` with the rows of each ``step`` in turn.
+
+        Every update starts from the one before, but Newton's method solves them all together: one Spark pass sums each
+        step's gradient and curvature at its present guess, and a sweep over those sums corrects all guesses. The number
+        of passes thus depends on how far the weights move, not on the number of steps.
         """
-        start = best = probe = self.coefficients
-        penalty, streak = np.append(np.full(len(self.scaling.features), PENALTY), 0.0), 0
-        while moments := _gradient_moments(rows, label, probe):
-            n_rows, gradient, second_moments = moments
-            pull = 1 / (rate * n_rows)
-            gradient += penalty * probe + pull * (probe - start)
-            step = np.linalg.solve(second_moments / 2 + np.diag(penalty + pull), gradient.T).T
-            best, progress = probe - step, probe - step - best
-            # However flat the loss really is, the optimum is no further away than this.
-            if np.linalg.norm(step) * np.linalg.norm(second_moments, 2) / (2 * pull) < UPDATE_TOLERANCE:
-                break
-            streak = 0 if np.vdot(gradient, progress) > 0 else streak + 1
-            probe = best + streak / (streak + 3) * progress
-        return replace(self, weights=best[:, :-1].tolist(), intercepts=best[:, -1].tolist())
+        if len(steps) > MAX_JOINT_UPDATES:
+            raise ValueError(f"At most {MAX_JOINT_UPDATES} steps can be solved together, not {len(steps)}.")
+        start = self.coefficients[None]
+        base = np.repeat(start, len(steps), axis=0)
+        correction, length, least_error = np.zeros_like(base), 1.0, np.inf
+        for _ in range(_MAX_PASSES):
+            path = base + length * correction
+            ridges, gradients, curvatures = _loss_sums(rows, label, steps, path)
+            # At the optimum, each step's move just balances its gradient.
+            imbalance = np.diff(path, axis=0, prepend=start) / rate + gradients + ridges[:, None] * path
+            if (error := np.linalg.norm(imbalance)) > (1 - length / 100) * least_error:
+                length /= 2
+                continue
+            base, least_error, correction = path, error, _newton_sweep(imbalance, ridges, curvatures, rate)
+            if (move := np.abs(correction).max(initial=0)) < UPDATE_TOLERANCE:
+                return base + correction
+            length = min(1.0, _MAX_MOVE / move)
+        raise ArithmeticError(f"The weights have not settled after {_MAX_PASSES} passes.")
+
+
+def coefficient_table(spark: SparkSession, key: str, keys: Sequence[int], path: np.ndarray) -> DataFrame:
+    """A row for each model of a path: its key, and its ``coefficients`` as nested arrays."""
+    nested = pa.array(path.tolist(), pa.list_(pa.list_(pa.float64())))
+    return spark.createDataFrame(pa.table({key: pa.array(keys, pa.int64()), "coefficients": nested}))
 
 
 def constant(values: np.ndarray) -> Column:
@@ -120,20 +150,43 @@ def predict_with(rows: DataFrame, coefficients: Column) -> DataFrame:
     )
 
 
-def _gradient_moments(rows: DataFrame, label: str, coefficients: np.ndarray) -> tuple | None:
-    """The number of rows, their mean gradient, and the mean products of their inputs; None without rows."""
+def _loss_sums(rows: DataFrame, label: str, steps: Sequence[int], path: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each step, at its coefficients: each input's penalty, the gradient, and a curvature per pair of classes."""
+    width, names = path.shape[-1], list(CLASSES.values())
     errors = (F.col(name) - (F.col(label) == outcome).cast("double") for outcome, name in CLASSES.items())
+    doubts = (F.col(names[first]) * F.col(names[second]) for first, second in _CLASS_PAIRS)
     inputs = F.array_append("inputs", 1.0)
-    means = ", ".join(f"avg(value * factors[{index}])" for index in range(sum(coefficients.shape)))
-    terms = sorted(
-        predict_with(rows, constant(coefficients))
-        .select(F.concat(F.array(*errors), inputs).alias("factors"), inputs.alias("inputs"))
-        .select("factors", F.posexplode("inputs").alias("index", "value"))
-        .groupBy("index")
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({means})").alias("means"))
-        .collect()
+    curved = F.flatten(F.transform(F.array(*doubts), lambda doubt: F.transform(inputs, lambda value: doubt * value)))
+    sums = np.zeros((len(steps), len(CLASSES) + len(_CLASS_PAIRS) * width, width))
+    totals = ", ".join(f"sum(value * factors[{index}])" for index in range(sums.shape[1]))
+    guesses = broadcast_if_small(coefficient_table(rows.sparkSession, "step", steps, path), path.size)
+    terms = (
+        predict_with(rows.dropna(subset=label).join(guesses, "step"), F.col("coefficients"))
+        .select("step", F.concat(F.array(*errors), curved).alias("factors"), inputs.alias("inputs"))
+        .select("step", "factors", F.posexplode("inputs").alias("index", "value"))
+        .groupBy("step", "index")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({totals})").alias("sums"))
+        .toArrow()
     )
-    return (terms[0].n_rows, *np.split(np.array([term.means for term in terms]).T, [len(CLASSES)])) if terms else None
+    places = {step: place for place, step in enumerate(steps)}
+    place, index = [places[step] for step in terms["step"].to_pylist()], terms["index"].to_numpy()
+    sums[place, :, index] = terms["sums"].combine_chunks().flatten().to_numpy().reshape(-1, sums.shape[1])
+    ridges = np.zeros((len(steps), width))
+    ridges[place, :-1] = PENALTY * terms["n_rows"].to_numpy()[:, None]
+    return ridges, sums[:, : len(CLASSES)], sums[:, len(CLASSES) :].reshape(-1, len(_CLASS_PAIRS), width, width)
+
+
+def _newton_sweep(imbalance: np.ndarray, ridges: np.ndarray, curvatures: np.ndarray, rate: float) -> np.ndarray:
+    """The corrections that would balance all steps if the loss were quadratic. Each step inherits the one before."""
+    unit = np.eye(len(CLASSES))
+    contrasts = np.array([unit[first] - unit[second] for first, second in _CLASS_PAIRS])
+    corrections, inherited = np.empty_like(imbalance), 0.0
+    for step, (own, ridge, curvature) in enumerate(zip(imbalance, ridges, curvatures)):
+        hessian = np.einsum("pa,pb,pij->aibj", contrasts, contrasts, curvature).reshape(own.size, own.size)
+        stiffness = hessian + np.diag(np.tile(ridge, len(CLASSES)) + 1 / rate)
+        inherited = np.linalg.solve(stiffness, inherited / rate - own.ravel())
+        corrections[step] = inherited.reshape(own.shape)
+    return corrections
 
 
 def score_with(model: DirectionModel | None, rows: DataFrame) -> DataFrame:

@@ -3,16 +3,17 @@
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import MINUTE_MS, SECOND_MS, rounded_ms, time_bucket
-from tickloom.models.direction import DirectionModel, constant, predict_with
+from tickloom.models.direction import MAX_JOINT_UPDATES, DirectionModel, coefficient_table, predict_with
 from tickloom.operators.labels import HORIZON_S, next_minute_labels
 from tickloom.operators.series import MINUTE_KEY
 from tickloom.plans.training import SCORE_VALUES, ModelFolder, scores_table
-from tickloom.runtime import cached, measured_snapshot, together, union_all
+from tickloom.runtime import broadcast_if_small, cached, measured_snapshot, snapshot, together, union_all
 from tickloom.sources.files import read_json, write_json
 from tickloom.sources.tables import MinuteSet
 from tickloom.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ class OnlineLearner:
     have become known since the last, and it then scores the minutes up to the next. Frames that arrive in time order
     therefore give the same scores and weights however they are cut into batches. Labels that come too late for their
     step are learnt as soon as they arrive. The score of a finished minute is a record of what was predicted, so late
-    frames do not change it.
+    frames do not change it. A backlog is learnt thousands of steps at a time, a week by default, in a few passes.
 
     The state is saved under each batch's number, and table rows carry the batch that settled them. A
     replay starts from the state of the batch before and ignores its own rows, so nothing is learnt twice.
@@ -94,8 +95,9 @@ class OnlineLearner:
         kept_scores, learnt = self.predictions.at(due).where(settled), self.lessons.at(due).where(settled)
         labels = self._due_labels(due, state.clock_ms, clock_ms).join(learnt, MINUTE_KEY, "left_anti")
         inputs = state.model.with_inputs(self.features.at(due)).select(*MINUTE_KEY, "mid", "inputs")
-        rows, (steps_ms,) = measured_snapshot(inputs.join(labels, MINUTE_KEY, "left"), F.collect_set("step_ms"))
-        scores, state = self._score_then_learn(rows, sorted(steps_ms), state)
+        times = F.collect_set("step_ms"), F.collect_set("bucket_ms")
+        rows, (steps_ms, minutes_ms) = measured_snapshot(inputs.join(labels, MINUTE_KEY, "left"), *times)
+        scores, state = self._score_then_learn(rows, sorted(steps_ms), minutes_ms, state)
 
         this_batch, finished = F.lit(batch_id).cast("bigint"), F.col("bucket_ms") + MINUTE_MS <= clock_ms
         scores = scores.join(kept_scores, MINUTE_KEY, "left_anti").withColumn("batch_id", F.when(finished, this_batch))
@@ -120,19 +122,31 @@ class OnlineLearner:
         return labels.select(*MINUTE_KEY, "direction", F.greatest(step_ms, F.lit(old_clock_ms)).alias("step_ms"))
 
     def _score_then_learn(
-        self, rows: DataFrame, steps_ms: list[int], state: LearnerState
+        self, rows: DataFrame, steps_ms: list[int], minutes_ms: list[int], state: LearnerState
     ) -> tuple[DataFrame, LearnerState]:
         """Take the steps in turn, and score each minute with the model that stood at its start."""
-        models = [state.model]
-        # In this order, each step can skip the cached blocks of all others.
-        with cached(rows.dropna(subset="step_ms").sortWithinPartitions("step_ms")) as lessons:
-            for step_ms in steps_ms:
-                models.append(models[-1].updated(lessons.where(F.col("step_ms") == step_ms), "direction", self.rate))
-        n_taken = F.size(F.filter(F.lit(steps_ms).cast("array<bigint>"), lambda step_ms: step_ms <= F.col("bucket_ms")))
-        coefficients = constant(np.array([model.coefficients for model in models]))
-        versioned = rows.withColumn("model_version", state.version + n_taken)
-        scores = predict_with(versioned, coefficients[F.col("model_version") - state.version])
-        return scores, replace(state, model=models[-1], version=state.version + len(steps_ms))
+        versions, learnt = self._take_steps(rows, steps_ms, state)
+        standing = state.version + np.searchsorted(steps_ms, minutes_ms, "right")
+        schedule = pa.table({"bucket_ms": pa.array(minutes_ms, pa.int64()), "model_version": standing.astype(np.int32)})
+        versioned = rows.join(broadcast_if_small(self.spark.createDataFrame(schedule), len(schedule)), "bucket_ms")
+        versions = broadcast_if_small(versions, (len(steps_ms) + 1) * state.model.coefficients.size)
+        return predict_with(versioned.join(versions, "model_version"), F.col("coefficients")), learnt
+
+    def _take_steps(self, rows: DataFrame, steps_ms: list[int], state: LearnerState) -> tuple[DataFrame, LearnerState]:
+        """A table of ``model_version, coefficients`` before the steps and after each; and the state after the last."""
+        model, numbers = state.model, range(state.version, state.version + len(steps_ms) + 1)
+        versions = [coefficient_table(self.spark, "model_version", numbers[:1], model.coefficients[None])]
+        lessons = rows.select(F.col("step_ms").alias("step"), "inputs", "direction").dropna(subset="step")
+        # In this order, each stretch of steps can skip the cached blocks of all others.
+        with cached(lessons.sortWithinPartitions("step")) as lessons:
+            for first in range(0, len(steps_ms), MAX_JOINT_UPDATES):
+                stretch = slice(first, first + MAX_JOINT_UPDATES)
+                steps = steps_ms[stretch]
+                own = lessons.where(F.col("step").between(steps[0], steps[-1]))
+                path = model.learning_path(own, steps, "direction", self.rate)
+                versions.append(snapshot(coefficient_table(self.spark, "model_version", numbers[1:][stretch], path)))
+                model = model.with_coefficients(path[-1])
+        return union_all(versions), replace(state, model=model, version=numbers[-1])
 
     def _state_path(self, batch_id: int) -> str:
         return self.warehouse.path(f"online_model/{batch_id:08}.json")
