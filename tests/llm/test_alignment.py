@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, tricky_texts
 from tickloom.llm import alignment, link_counts, lockstep, queries
-from tickloom.llm.alignment import Aligner, align_tokens
+from tickloom.llm.alignment import OUTPUTS, Aligner, align_tokens
 from tickloom.llm.link_counts import count_id_pairs, score_links
 from tickloom.llm.spelling import Speller
 from tickloom.llm.tokenizing import tokenizer_path
@@ -85,6 +85,25 @@ def test_any_batch_is_aligned_as_each_text_alone(texts, stretch):
         assert as_rows(aligner().align(pa.array(texts, pa.string()))) == list(map(plain_alignment, texts))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(tricky_texts, max_size=5).map(" a ".join), st.integers(1, 30))
+def test_a_text_in_pieces_has_the_outputs_of_the_whole(text, piece_bytes):
+    pieces = aligner().cut(text.encode(), piece_bytes)
+    assert b" ".join(pieces) == text.encode()
+    whole = aligner().align(pa.array([text])).columns(OUTPUTS)
+    assert pa.table(aligner().align_pieces(pieces, OUTPUTS)).to_pylist() == pa.table(whole).to_pylist()
+
+
+def test_long_texts_are_aligned_in_pieces_between_short_ones(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "PIECE_BYTES", 1000)
+    long = prose(1, 2000, vocabulary=90)
+    assert len(aligner().cut(long.encode(), 1000)) >= 10
+    rows = [(30, long), *ROWS, (31, f"{long} ▁ {long}"), (32, long)]
+    aligned = align_tokens(documents(spark, rows), *FILES, [*SHOWN, "id_pairs"])
+    assert [row[:-1] for row in aligned.collect()] == [(doc_id, *plain_alignment(text)) for doc_id, text in rows]
+    assert_rows(score_links(aligned.drop(*SHOWN)), [(row[0], *row[5:7]) for row in plain_agreement(rows)])
+
+
 def test_neither_a_full_cache_nor_whole_texts_change_the_tokens(monkeypatch):
     monkeypatch.setattr(alignment, "CACHE_BYTES", 500)
     a, b = map(Speller.load, FILES)

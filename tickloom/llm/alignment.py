@@ -5,8 +5,8 @@ This is what carries token-level labels, masks or logits from one model's vocabu
 cuts are a *group*: the shortest stretches that spell the same bytes.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cache, cached_property, partial
 from typing import NamedTuple
 
@@ -17,11 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tickloom.llm.frames import valid_texts
-from tickloom.llm.link_counts import pack_id_pairs
+from tickloom.llm.link_counts import merge_id_pairs, pack_id_pairs
 from tickloom.llm.lockstep import A_ENDS, B_ENDS, CUT, merge_in_lockstep
 from tickloom.llm.ragged import from_binary, offsets_of, row_sums, to_binary, to_list
 from tickloom.llm.spelling import Speller, word_starts
-from tickloom.llm.tasks import Columns, map_chunks
+from tickloom.llm.tasks import Columns, chunks, map_batches
 from tickloom.llm.tokenizing import TOKEN_TYPE
 from tickloom.llm.words import WordCache
 
@@ -36,7 +36,8 @@ OUTPUTS = {
 }
 # Each Python worker remembers about this many bytes of words and their ids.
 CACHE_BYTES = 32 * 1024**2
-_CHUNK_BYTES = 1024**2
+# About this many bytes are aligned at a time: several short texts, or a piece of a long one.
+PIECE_BYTES = 1024**2
 
 
 def align_tokens(
@@ -59,17 +60,25 @@ def align_tokens(
     * ``n_a``, ``n_b``, ``n_groups``, ``n_links``: how many there are.
 
     A null or empty text has no tokens, and neither has one that either tokenizer does not spell exactly. Any other is
-    aligned whole, with about 200 bytes of memory for each of its own. Each row stands alone, whatever its id.
+    aligned whole. A very long one is worked through in pieces, cut between words where that changes no token, so it
+    needs little more memory than its outputs. Each row stands alone, whatever its id.
     """
     aligner = docs.sparkSession.sparkContext.broadcast(Aligner(Speller.load(a_file), Speller.load(b_file)))
     schema = ", ".join(["doc_id long", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
-    kernel = partial(_align_chunk, aligner, outputs)
-    return map_chunks(valid_texts(docs, id_col, text_col), kernel, schema, max_bytes=_CHUNK_BYTES)
+    kernel = partial(_align_batches, aligner, outputs, PIECE_BYTES)
+    return map_batches(valid_texts(docs, id_col, text_col), kernel, schema)
 
 
-def _align_chunk(aligner: Broadcast, outputs: Sequence[str], chunk: pa.RecordBatch) -> Columns:
-    alignment = aligner.value.align(chunk["text"])
-    return {"doc_id": chunk["doc_id"], **{name: getattr(alignment, name) for name in outputs}}
+def _align_batches(
+    aligner: Broadcast, outputs: Sequence[str], piece_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for chunk in chunks(batches, "text", piece_bytes):
+        # Only the last text of a chunk can be longer than a piece.
+        pieces = aligner.value.cut(chunk["text"][-1].as_buffer(), piece_bytes)
+        short = chunk if len(pieces) == 1 else chunk[:-1]
+        yield {"doc_id": short["doc_id"], **aligner.value.align(short["text"]).columns(outputs)}
+        if len(pieces) > 1:
+            yield {"doc_id": chunk["doc_id"][-1:], **aligner.value.align_pieces(pieces, outputs)}
 
 
 class Tokens(NamedTuple):
@@ -82,11 +91,18 @@ class Tokens(NamedTuple):
 
 @dataclass(frozen=True)
 class Alignment:
-    """Both tokenizations of a batch and the result of ``merge_in_lockstep``, with each of the ``OUTPUTS``."""
+    """Both tokenizations of a batch and the result of ``merge_in_lockstep``, with each of the ``OUTPUTS``.
+
+    Positions count on from ``before``, the numbers of tokens that A and B have in earlier pieces of a text.
+    """
 
     a: Tokens
     b: Tokens
     steps: np.ndarray
+    before: tuple[int, int] = (0, 0)
+
+    def columns(self, outputs: Sequence[str]) -> Columns:
+        return {name: getattr(self, name) for name in outputs}
 
     @property
     def n_a(self) -> np.ndarray:
@@ -152,7 +168,8 @@ class Alignment:
         return [positions.take(cuts) + 1 for positions in self._linked]
 
     def _per_text(self, in_batch: list[np.ndarray], sizes: np.ndarray) -> pa.Array:
-        firsts = (np.repeat(offsets_of(tokens.sizes)[:-1], sizes) for tokens in (self.a, self.b))
+        sides = zip((self.a, self.b), self.before)
+        firsts = (np.repeat(offsets_of(tokens.sizes)[:-1] - before, sizes) for tokens, before in sides)
         return to_list(pa.StructArray.from_arrays(list(map(np.subtract, in_batch, firsts)), ["a", "b"]), sizes)
 
 
@@ -165,6 +182,18 @@ def _numerals(n_ids: int) -> pa.Array:
     return pa.array((f"{number}{sign}" for number in range(n_ids) for sign in _SEPARATORS), pa.large_binary())
 
 
+def _joined(name: str, parts: list[pa.Array | np.ndarray]) -> pa.Array | np.ndarray:
+    """One of the ``OUTPUTS`` for a text, from its value for each piece."""
+    if OUTPUTS[name] == "long":
+        return sum(parts)
+    if name == "groups":
+        return pa.array([b";".join(part[0].as_buffer() for part in parts)], pa.large_binary())
+    if name == "id_pairs":
+        return merge_id_pairs(pa.concat_arrays(parts))
+    items = pa.concat_arrays([part.flatten() for part in parts])
+    return to_list(items, np.array([len(items)]))
+
+
 class Aligner:
     """Aligns batches of texts. Where both tokenizers allow it, each distinct word is encoded only once."""
 
@@ -177,10 +206,33 @@ class Aligner:
         ends = (np.cumsum(speller.widths.take(side.ids)) for speller, side in zip(self._spellers, tokens))
         return Alignment(a, b, merge_in_lockstep(*ends, a.sizes))
 
+    def cut(self, text: pa.Buffer | bytes, piece_bytes: int) -> list[np.ndarray]:
+        """A text's bytes in pieces of about the given size. The blanks between them are those that ``align`` adds."""
+        data = np.frombuffer(text, np.uint8)
+        if len(data) <= piece_bytes or not self._in_words:
+            return [data]
+        blanks = word_starts(data, np.array([len(data)]))
+        blanks = blanks[np.flatnonzero(np.diff(blanks // piece_bytes)) + 1]
+        return [data[start:end] for start, end in zip([0, *blanks + 1], [*blanks, len(data)])]
+
+    def align_pieces(self, pieces: Sequence[np.ndarray], outputs: Sequence[str]) -> Columns:
+        """The one row of a text that was ``cut``. If any piece has no tokens, the text has none."""
+        parts, n_a, n_b = [], 0, 0
+        for piece in pieces:
+            aligned = replace(self.align(pa.array([piece.tobytes()])), before=(n_a, n_b))
+            if not len(aligned.a.ids):
+                return aligned.columns(outputs)
+            parts.append(aligned.columns(outputs))
+            n_a, n_b = n_a + len(aligned.a.ids), n_b + len(aligned.b.ids)
+        return {name: _joined(name, [part[name] for part in parts]) for name in outputs}
+
+    @property
+    def _in_words(self) -> bool:
+        return all(speller.word_by_word for speller in self._spellers)
+
     def _encode(self, texts: pa.Array) -> list[Tokens]:
         data, sizes = from_binary(pc.binary_join_element_wise(" ", texts.cast(pa.string()), ""))
-        in_words = all(speller.word_by_word for speller in self._spellers)
-        starts = word_starts(data, sizes) if in_words else offsets_of(sizes)[:-1]
+        starts = word_starts(data, sizes) if self._in_words else offsets_of(sizes)[:-1]
         words = to_binary(data, np.diff(starts, append=len(data))).dictionary_encode()
         sides = self._cache.get(words.dictionary.cast(pa.binary()), self._encode_words).flatten()
 

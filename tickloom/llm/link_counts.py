@@ -39,6 +39,14 @@ def pack_id_pairs(a_ids: np.ndarray, b_ids: np.ndarray, n_links: np.ndarray) ->
     return to_varints(np.column_stack([steps, repeats]).ravel(), 2 * np.diff(bounds))
 
 
+def merge_id_pairs(id_pairs: pa.Array) -> pa.Array:
+    """The packed pairs of one text, from those of its pieces."""
+    pairs, repeats, _ = _unpack(id_pairs)
+    distinct, index = np.unique(pairs, return_inverse=True)
+    packed = np.column_stack([np.diff(distinct, prepend=0), np.bincount(index, repeats).astype(np.int64)])
+    return to_varints(packed.ravel(), np.array([packed.size]))
+
+
 def _unpack(id_pairs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of all texts in turn, how often each is linked, and how many each text has."""
     values, sizes = from_varints(id_pairs)
