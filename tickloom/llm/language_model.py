@@ -39,6 +39,7 @@ _BLOCK_BYTES = 1024**2
 # This many paths are searched at a time, so that their working arrays stay in the processor's cache.
 _SEARCH_PATHS = 32_768
 _UNMERGED_RECORDS = 1_500_000
+_MAX_BUILD_TASKS = 50_000
 # Pairs of these many tokens are counted in advance. Any other pair has at most one such share of the corpus.
 _COMMON_TOKENS = 1024
 # The scores of two to the power of this many neighbouring rows return together, which keeps their numbers short.
@@ -207,6 +208,9 @@ class TrigramModel:
         route = Route(partial(_shard_of, shards), n_shards, 3, fan_out)
         counted = map_chunks(encoded.select("ids"), partial(_count_block, shards, route), MESSAGE, "ids", _BLOCK_BYTES)
         messages = route.relay(counted).union(spark.range(n_shards).select("id", *[F.lit(b"")] * 3))
+        # Shards are dealt in turn, since a hash would give some tasks several times their share of so few keys.
+        messages = messages.withColumn("destination", F.col("destination").cast("int"))
+        messages = messages.repartitionById(min(n_shards, _MAX_BUILD_TASKS), "destination")
         built = map_group_batches(messages, ["destination"], partial(_build_shard, shards, route), _SHARD)
         built.write.parquet(f"{folder}/shards")
         totals = (F.sum(name).alias(name) for name in ("n_ngrams", "n_bytes"))
