@@ -112,7 +112,8 @@ def test_left_out_scores_equal_a_plain_model_over_any_number_of_hops(spark, fan_
     plain = PlainModel([text for _, text in training], smoothing)
     expected = [(doc_id or 0, plain.scores(text)[3], plain.left_out_score(text)) for doc_id, text in training]
     expected += [(doc_id, plain.scores(text)[3], plain.scores(text)[3]) for doc_id, text in others]
-    found = [(row.doc_id or 0, row.score, row.left_out_score) for row in model.score(encoded, learnt, fan_out).collect()]
+    scored = model.score(encoded, learnt, fan_out).collect()
+    found = [(row.doc_id or 0, row.score, row.left_out_score) for row in scored]
     assert sorted(found) == [pytest.approx(row, rel=1e-7) for row in sorted(expected)]
 
 
