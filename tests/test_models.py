@@ -238,7 +238,8 @@ def test_a_long_backlog_equals_updates_in_turn_and_takes_hardly_more_jobs_than_a
     lessons = {step: rows[3 * step : 3 * step + 3] if step % 10 else [] for step in range(400)}
     stepped = [(*row, step) for step, own in lessons.items() for row in own]
     stepped = model.with_inputs(table(spark, f"{MATRIX}, step bigint", stepped))
-    expected = list(itertools.accumulate(lessons.values(), partial(plain_update, rate=rate), initial=model.coefficients))
+    update = partial(plain_update, rate=rate)
+    expected = list(itertools.accumulate(lessons.values(), update, initial=model.coefficients))
     for n_steps in (10, 400):
         before = spark._jsc.sc().dagScheduler().nextJobId()
         path = model.learning_path(stepped, range(n_steps), LABEL, rate)
