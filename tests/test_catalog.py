@@ -149,3 +149,32 @@ def test_another_process_can_publish_and_compact_without_disturbing_this_one(spa
     assert json.loads(printed.stdout.splitlines()[-1]) == [1, 2, 3, 4]
     assert list(warehouse.feed_table(TRADE).file_counts().values()) == [1, 1, 1]
     assert_rows(named_trades(spark), ROWS)
+    insert(warehouse, [trade(5, 9)])
+    assert_rows(named_trades(spark), [*ROWS, trade(5, 9)])
+
+
+def test_names_catch_up_with_another_catalogs_writes_and_only_changed_tables_are_listed(spark, warehouse, monkeypatch):
+    insert(warehouse, ROWS[:2])
+    warehouse.publish("market")
+    with monkeypatch.context() as other_catalog:
+        other_catalog.setattr(CatalogTable, "exists", lambda _: False)
+        insert(warehouse, ROWS)
+        Warehouse(spark, warehouse.root, grace_s=0).feed_table(TRADE).compact("2024-01-03")
+    listed, partitions = [], CatalogTable.partitions
+    monkeypatch.setattr(CatalogTable, "partitions", lambda entry: listed.append(entry.name) or partitions(entry))
+    for _ in range(2):
+        warehouse.update_names()
+        assert_rows(named_trades(spark), ROWS)
+    insert(warehouse, [trade(5, 9)])
+    assert listed == ["market.trade"]
+
+
+def test_a_name_published_during_a_write_is_known_to_be_behind_afterwards(spark, warehouse, monkeypatch):
+    def publish_first(*arguments, add_parquet=files.add_parquet):
+        warehouse.publish("market")
+        add_parquet(*arguments)
+
+    monkeypatch.setattr(files, "add_parquet", publish_first)
+    insert(warehouse, ROWS)
+    warehouse.update_names()
+    assert_rows(named_trades(spark), ROWS)

@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 
 from tickloom.sources.files import in_parallel
 
-# Table properties: the folder that a name stands for, and whether a write may have left its partitions behind.
-_FOLDER, _BEHIND = "tickloom.folder", "tickloom.behind"
+# Table properties: the folder that a name stands for, and that folder's stamp when the partitions were last set.
+_FOLDER, _STAMP = "tickloom.folder", "tickloom.stamp"
 _PARTITIONS_PER_STATEMENT = 1000
 
 
@@ -41,16 +41,14 @@ class CatalogTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._quoted} ({schema}) USING parquet "
             f"PARTITIONED BY ({', '.join(map(' '.join, levels.items()))}) LOCATION {_text(self.folder)} "
-            f"TBLPROPERTIES ('{_FOLDER}' = {_text(self.folder)}, '{_BEHIND}' = 'true')"
+            f"TBLPROPERTIES ('{_FOLDER}' = {_text(self.folder)})"
         )
         if not self.exists():
             raise ValueError(f"The name {self.name} is taken by another table than {self.folder}.")
 
-    def expect_write(self) -> bool:
-        """Note that the partitions are about to fall behind; tell whether a stopped write has left them so already."""
-        was_behind = self._properties()[_BEHIND] == "true"
-        self._alter(f"SET TBLPROPERTIES ('{_BEHIND}' = 'true')")
-        return was_behind
+    def stamp(self) -> str | None:
+        """What the last complete ``update`` was given. If the folder has another stamp by now, the name is behind."""
+        return self._properties().get(_STAMP)
 
     def partitions(self) -> dict[str, str | None]:
         """Every partition, with the version folder in which the catalog finds its files, if it finds any."""
@@ -62,7 +60,7 @@ class CatalogTable:
             located["/".join(partition)] = "/".join([*partition, version])
         return located
 
-    def update(self, before: Mapping[str, str | None], after: Mapping[str, str]) -> None:
+    def update(self, before: Mapping[str, str | None], after: Mapping[str, str], stamp: str) -> None:
         """Point some partitions at other version folders. Each switches in one step, so no row is seen twice."""
         added, gone = sorted(after.keys() - before.keys()), sorted(before.keys() - after.keys())
         for start in range(0, len(added), _PARTITIONS_PER_STATEMENT):
@@ -71,7 +69,7 @@ class CatalogTable:
         moved = (name for name in after.keys() & before.keys() if after[name] != before[name])
         in_parallel(self._alter, [f"{_spec(name)} SET {self._at(after[name])}" for name in moved])
         in_parallel(self._alter, [f"DROP IF EXISTS {_spec(name)}" for name in gone])
-        self._alter(f"SET TBLPROPERTIES ('{_BEHIND}' = 'false')")
+        self._alter(f"SET TBLPROPERTIES ('{_STAMP}' = {_text(stamp)})")
         self.spark.catalog.refreshTable(self._quoted)
 
     @property

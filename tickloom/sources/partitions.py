@@ -6,9 +6,13 @@ complete. Removing that one mark publishes them together, however many they are.
 
 A replaced version stays for a grace period, for those who are reading it. After that the process that wrote it removes
 it with a later write. ``superseded`` lists what other runs have left.
+
+A published table gets a new random ``_stamp`` before and after each write. Each catalog remembers the stamp that it has
+caught up with, and so notices both a write that stopped and one by a process with another catalog.
 """
 
 import posixpath
+import secrets
 import time
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
@@ -27,7 +31,8 @@ from tickloom.sources.catalog import CatalogTable
 HOURLY, DAILY, UNDIVIDED = "day=%Y-%m-%d/hour=%H", "day=%Y-%m-%d", "state=current"
 GRACE_S = 3600
 _LEVEL_TYPES = {"day": "date", "hour": "string", "state": "string"}
-_PENDING, _NAMED = "_pending-", "_named-"
+_PENDING, _NAMED, _STAMP = "_pending-", "_named-", "_stamp"
+_STAMP_BYTES = 8
 _FIRST_VERSION = "0"
 # Listing up to this many days is cheaper than a pass over the rows to learn which hours they need.
 _FEW_DAYS = 3
@@ -85,16 +90,17 @@ class ParquetTable:
         entry.create(self.schema, self._levels)
         if name not in self.names():
             files.write_bytes(self.spark, f"{self.path}/{_NAMED}{name}", b"")
-        entry.update(entry.partitions(), self._current())
+        self._catch_up(entry)
 
     def names(self) -> list[str]:
         """The names under which the table was published, in whichever catalog."""
         return self._after(_NAMED)
 
     def update_names(self) -> None:
-        """Bring the table's names up to date, also with writes that stopped or that had another catalog."""
+        """Catch up with writes that stopped or that had another catalog. A current name costs no listing of hours."""
         for entry in self._catalog_tables():
-            entry.update(entry.partitions(), self._current())
+            if entry.stamp() != self._stamp():
+                self._catch_up(entry)
 
     def partition_of(self, time_ms: float) -> str:
         instant = datetime(1970, 1, 1) + timedelta(milliseconds=min(max(time_ms, 0), _LAST_DAY_MS))
@@ -172,6 +178,19 @@ class ParquetTable:
         named = (CatalogTable(self.spark, name, files.qualified(self.spark, self.path)) for name in self.names())
         return [entry for entry in named if entry.exists()]
 
+    def _stamp(self) -> str:
+        path = f"{self.path}/{_STAMP}"
+        return files.read_bytes(self.spark, path, 0, _STAMP_BYTES).hex() if files.exists(self.spark, path) else "none"
+
+    def _renew_stamp(self) -> None:
+        if self.names():
+            files.write_bytes(self.spark, f"{self.path}/{_STAMP}", secrets.token_bytes(_STAMP_BYTES))
+
+    def _catch_up(self, entry: CatalogTable) -> None:
+        # The stamp is read before the folders, so a write that ends in between leaves the name marked as behind.
+        stamp = self._stamp()
+        entry.update(entry.partitions(), self._current(), stamp)
+
     def _days(self) -> list[str]:
         prefix = f"{next(iter(self._levels))}="
         return [prefix + day for day in self._after(prefix)]
@@ -243,15 +262,17 @@ class ParquetTable:
 
     @contextmanager
     def _keeping_names_current(self, within: Collection[str] | None) -> Iterator[None]:
-        """Let the table's names follow a write to the given partitions, and catch up with any write that stopped."""
-        behind = {entry: entry.expect_write() for entry in self._catalog_tables()}
-        before = self._current(within) if behind else {}
+        """Let the table's names follow a write to the given partitions, and catch up with any that they missed."""
+        is_current = {entry: entry.stamp() == self._stamp() for entry in self._catalog_tables()}
+        before = self._current(within) if any(is_current.values()) else {}
+        self._renew_stamp()
         yield
-        for entry, was_behind in behind.items():
-            if was_behind:
-                entry.update(entry.partitions(), self._current())
+        self._renew_stamp()
+        for entry, was_current in is_current.items():
+            if was_current:
+                entry.update(before, self._current(within), self._stamp())
             else:
-                entry.update(before, self._current(within))
+                self._catch_up(entry)
 
     def _remove_expired(self) -> None:
         """Remove the replaced versions whose grace period is over, unless they hold a file of another run."""

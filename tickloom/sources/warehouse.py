@@ -85,6 +85,10 @@ class Warehouse:
         tables = self.tables()
         concurrently(self.spark, lambda name: tables[name].publish(f"{database}.{name}"), tables)
 
+    def update_names(self) -> None:
+        """Catch up with what processes with other catalogs have written. It is cheap enough to precede every query."""
+        concurrently(self.spark, ParquetTable.update_names, self.tables().values())
+
     def restore_names(self) -> None:
         """Publish again in each former database that the session lacks, as a new one without a metastore does."""
         for database in {name.partition(".")[0] for table in self.tables().values() for name in table.names()}:
