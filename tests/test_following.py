@@ -126,6 +126,19 @@ def test_a_log_that_was_begun_anew_is_read_from_its_start(logs, follower):
     assert_rows(follower.run_pass().select("n_lines", "n_stored"), [(4, 3)])
 
 
+@pytest.mark.parametrize("can_seek", [True, False])
+def test_another_log_of_the_same_size_is_read_but_one_that_was_only_touched_is_not(spark, logs, tmp_path, can_seek):
+    file = logs / "bookTicker.csv"
+    grow(file, HEADER + line(1) + line(2))
+    follower = LogFollower(str(logs) if can_seek else only_for_spark(spark, logs), Warehouse(spark, f"{tmp_path}/t"))
+    follower.run_pass()
+    for time, (ids, outcomes) in enumerate([((3, 4), (0, 2)), ((4, 5), (1, 1)), ((4, 5), (0, 0))], 1):
+        file.write_bytes(HEADER + b"".join(map(line, ids)))
+        os.utime(file, (time, time))
+        assert_rows(follower.run_pass().select("n_repeats", "n_stored"), [outcomes])
+    assert_rows(stored_quotes(follower), [(number, "AAA", 5) for number in range(1, 6)])
+
+
 def test_stops_in_each_write_of_a_pass_change_neither_tables_nor_counts(logs, follower):
     file, quotes = logs / "bookTicker.csv", follower.warehouse.feed_table(BOOK_TICKER)
     grow(file, HEADER + line(1) + line(1) + line(2, 90_000.0) + b"broken\r\n")
@@ -144,7 +157,8 @@ def test_a_folder_without_logs_gives_no_rows(follower):
     assert_rows(follower.run_pass(), [])
 
 
-def test_a_rerun_makes_no_more_calls_to_spark_for_more_absorbed_logs(spark, logs, follower, monkeypatch):
+@pytest.mark.parametrize("all_grow", [False, True])
+def test_a_rerun_makes_no_more_calls_to_spark_for_more_absorbed_logs(spark, logs, follower, monkeypatch, all_grow):
     ledger, client, calls = follower.ledger, spark._sc._gateway._gateway_client, []
     send = client.send_command
     monkeypatch.setattr(client, "send_command", lambda text, *rest: calls.append(text[0]) or send(text, *rest))
@@ -153,8 +167,10 @@ def test_a_rerun_makes_no_more_calls_to_spark_for_more_absorbed_logs(spark, logs
         for number in numbers:
             grow(logs / f"{number}/bookTicker.csv", HEADER + line(number))
         absorb(ledger)
+        for file in logs.glob("*/*.csv") if all_grow else ():
+            grow(file, line(999))
         calls.clear()
-        assert not absorb(ledger)
+        assert bool(absorb(ledger)) == all_grow
         return calls.count("c")
 
     assert n_calls(range(2)) + 20 > n_calls(range(2, 150))

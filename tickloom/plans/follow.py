@@ -17,7 +17,7 @@ OUTCOMES = ["n_failed", "n_repeats", "n_stored"]
 _ORIGIN = ["path", "line_no"]
 _FAILED_LINE = "path string, line_no bigint, reason string, line_text string"
 _PLANNED_FILE = (
-    "path string, saved_bytes bigint, from_bytes bigint, size bigint, "
+    "path string, saved_bytes bigint, saved_ms bigint, from_bytes bigint, size bigint, "
     "n_failed bigint, n_repeats bigint, n_stored bigint"
 )
 
@@ -61,7 +61,7 @@ class LogFollower:
 
     def _unfinished(self, backlog: Backlog) -> DataFrame:
         """The journal's files whose saved positions have not moved on."""
-        position = ["path", "saved_bytes", "from_bytes"]
+        position = ["path", "saved_bytes", "saved_ms", "from_bytes"]
         unmoved = self.journal.read().join(backlog.files.select(*position, F.col("size").alias("size_now")), position)
         return unmoved.where("size <= size_now").drop("size_now")
 

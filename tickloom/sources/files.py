@@ -127,15 +127,15 @@ def find_files(spark: SparkSession, folder: str, places: Collection[str], name_p
 
 
 def file_sizes(spark: SparkSession, folder: str, places: Collection[str], name_pattern: str) -> DataFrame:
-    """Those files as a table of ``path`` and ``size``. Executors look up the sizes, and no name enters Python."""
+    """Those files as a table of ``path, size, modified_ms``. Executors look them up, and no name enters Python."""
     listing = _listing(spark, folder, places, name_pattern)
     # A scan leaves out empty files, which only the list of its inputs has.
     addresses = _sequence(spark, listing._jdf.inputFiles())
     as_text = _java(spark._jvm, "org.apache.spark.sql.Encoders.STRING")()
     named = DataFrame(spark._jsparkSession.createDataset(addresses, as_text).toDF(), spark)
-    sizes = listing.select(relative_path(spark, folder), "length")
-    sizes = sizes.union(named.select(relative_path(spark, folder, "value"), F.lit(0)))
-    return sizes.groupBy("path").agg(F.max("length").alias("size"))
+    sizes = listing.select(relative_path(spark, folder), "length", F.unix_millis("modificationTime").alias("time"))
+    sizes = sizes.union(named.select(relative_path(spark, folder, "value"), F.lit(0), F.lit(0)))
+    return sizes.groupBy("path").agg(F.max("length").alias("size"), F.max("time").alias("modified_ms"))
 
 
 def arrow_folder(spark: SparkSession, folder: str) -> fs.SubTreeFileSystem | None:

@@ -84,7 +84,7 @@ def find_logs(spark: SparkSession, landing: str, day: str | None = None) -> list
 
 
 def log_sizes(spark: SparkSession, landing: str, skipped_days: Collection[str] = ()) -> DataFrame:
-    """The relative ``path`` and the ``size`` of every log file. The folders of the skipped days are not entered."""
+    """Every log file's relative ``path``, ``size`` and ``modified_ms``. The skipped days' folders are not entered."""
     found = files.file_sizes(spark, landing, _places(spark, landing, skipped_days), "*.csv")
     return found.where(is_plain() | F.col("path").rlike(_CAPTURED_FILE))
 

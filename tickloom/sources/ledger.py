@@ -6,29 +6,30 @@ its position are parsed. A captured day that was sealed and has been read since
 
 import hashlib
 from dataclasses import dataclass, replace
-from itertools import compress
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS
-from tickloom.runtime import measured_snapshot, union_all
+from tickloom.runtime import broadcast_if_small, measured_snapshot, union_all
 from tickloom.sources import landing as logs
-from tickloom.sources.files import add_json, in_parallel, latest_json, list_names, qualified, read_bytes
+from tickloom.sources.files import add_json, latest_json, list_names, qualified
 from tickloom.sources.partitions import DAILY, ParquetTable
-from tickloom.sources.tails import read_tails
+from tickloom.sources.tails import read_tails, replaced_files
 from tickloom.sources.warehouse import Warehouse
 
 _LEDGERS = "_ledgers"
-_POSITION = "path string, n_lines bigint, n_bytes bigint, ending binary"
+_POSITION = "path string, n_lines bigint, n_bytes bigint, ending binary, modified_ms bigint"
 # Positions lie under the day of a captured file, so only the days that are listed are read. Plain logs lie under 1970.
 _DAY_MS = f"coalesce(unix_date(try_cast(regexp_extract(path, '/day=([^/]+)/batch=', 1) AS date)), 0L) * {DAY_MS}"
 _MOVES = "n_bytes != from_bytes OR from_bytes != saved_bytes"
+# A plain log that has changed and is not too short for its position: it has either grown or been replaced.
+_DOUBTFUL = "ending IS NOT NULL AND (size > n_bytes OR size = n_bytes AND modified_ms != saved_ms)"
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """The listed logs as ``path, size, saved_bytes, from_lines, from_bytes``, and how much of them is unread.
+    """The logs as ``path, size, modified_ms, saved_bytes, saved_ms, from_lines, from_bytes``, and how much is unread.
 
     A file that no longer has the same bytes before its saved position was begun anew, and is read from its start.
     """
@@ -80,12 +81,13 @@ class LogLedger:
         seals, absorbed = logs.sealed_days(self.spark, self.landing), latest_json(self.spark, self._seals)
         listed = logs.log_sizes(self.spark, self.landing, [day for day, _ in seals.items() & absorbed.items()])
         listed, (days_ms,) = measured_snapshot(listed, F.collect_set(F.expr(_DAY_MS)))
-        saved = listed.join(self.positions.read(days_ms or []), "path", "left").fillna(0)
-        intact = (F.col("n_bytes") <= F.col("size")) & ~F.col("path").isin(self._replaced(saved))
+        positions = self.positions.read(days_ms or []).withColumnRenamed("modified_ms", "saved_ms")
+        saved = self._mark_replaced(listed.join(positions, "path", "left").fillna(0))
+        intact = (F.col("n_bytes") <= F.col("size")) & ~F.col("replaced")
         starts = (F.when(intact, F.col(f"n_{unit}")).otherwise(0).alias(f"from_{unit}") for unit in ("lines", "bytes"))
         unread = F.col("size") - F.col("from_bytes")
         files, measures = measured_snapshot(
-            saved.select("path", "size", F.col("n_bytes").alias("saved_bytes"), *starts),
+            saved.select(*listed.columns, F.col("n_bytes").alias("saved_bytes"), "saved_ms", *starts),
             F.count("*"),
             F.sum(F.when(logs.is_plain(), unread)),
             F.count_if(~logs.is_plain() & (unread > 0)),
@@ -123,15 +125,13 @@ class LogLedger:
         if increment.seals.items() - absorbed.items():
             add_json(self.spark, self._seals, absorbed | increment.seals)
 
-    def _replaced(self, saved: DataFrame) -> list[str]:
-        """The logs that seem to have grown, but are other files: their last line read does not end as it did."""
-
-        def differs(log: Row) -> bool:
-            start = log.n_bytes - len(log.ending)
-            return read_bytes(self.spark, f"{self.landing}/{log.path}", start, len(log.ending)) != log.ending
-
-        grown = saved.where("size > n_bytes AND ending IS NOT NULL").collect()
-        return [log.path for log in compress(grown, in_parallel(differs, grown))]
+    def _mark_replaced(self, saved: DataFrame) -> DataFrame:
+        """Add ``replaced``: whether another file has taken a log's place. An untouched log is not opened."""
+        saved, (n_doubtful,) = measured_snapshot(saved, F.count_if(F.expr(_DOUBTFUL)))
+        if not n_doubtful:
+            return saved.withColumn("replaced", F.lit(False))
+        replaced = replaced_files(self.landing, saved.where(_DOUBTFUL), n_doubtful).withColumn("replaced", F.lit(True))
+        return saved.join(broadcast_if_small(replaced, n_doubtful), "path", "left").fillna(False)
 
 
 def superseded_ledgers(warehouse: Warehouse) -> list[str]:

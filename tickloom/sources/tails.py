@@ -8,17 +8,18 @@ import codecs
 import io
 import math
 from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.runtime import broadcast_if_small, measured_snapshot
 from tickloom.sources.files import arrow_folder, in_parallel, literal, read_bytes, relative_path
 
 BLOCK_BYTES = 4 * 1024**2
-_BLOCKS_PER_TASK = 16
+_BLOCKS_PER_TASK, _ENDINGS_PER_TASK = 16, 256
 # Enough for the receive stamp with which a log line ends.
 ENDING_BYTES = 32
 # Where Spark's reader delivers single lines, a block is this many of them.
@@ -53,6 +54,37 @@ def read_tails(folder: str, grown: DataFrame, n_bytes: int) -> tuple[DataFrame,
     return lines.selectExpr("path", "first_line + place AS line_no", "line_text"), gains
 
 
+def replaced_files(folder: str, doubtful: DataFrame, n_files: int) -> DataFrame:
+    """The ``path`` of each file whose first ``n_bytes`` no longer end in ``ending``, so that it must be another file.
+
+    Tasks read just those few bytes. Only on a file system that they cannot open do the session's threads stand in.
+    """
+    spark, doubtful = doubtful.sparkSession, doubtful.select("path", "n_bytes", "ending")
+    store = arrow_folder(spark, folder)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, n_bytes, ending in zip(*batch.to_pydict().values()):
+                with store.open_input_file(path) as file:
+                    if file.size() < n_bytes or file.read_at(len(ending), n_bytes - len(ending)) != ending:
+                        yield pa.record_batch({"path": [path]})
+
+    def differs(log: Row) -> bool:
+        return read_bytes(spark, f"{folder}/{log.path}", log.n_bytes - len(log.ending), len(log.ending)) != log.ending
+
+    if store:
+        return _spread(doubtful, n_files, _ENDINGS_PER_TASK, "path").mapInArrow(compare, "path string")
+    logs = doubtful.collect()
+    paths = [log.path for log in compress(logs, in_parallel(differs, logs))]
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
+def _spread(reads: DataFrame, n_reads: int, per_task: int, *keys: str) -> DataFrame:
+    """Deal the reads to all cores, and to more tasks than that if each would get over ``per_task``."""
+    n_cores = reads.sparkSession.sparkContext.defaultParallelism
+    return reads.repartition(max(n_reads // per_task, min(n_reads, n_cores), 1), *keys)
+
+
 def _seek_blocks(store: fs.FileSystem, grown: DataFrame, n_bytes: int) -> DataFrame:
     """Tasks seek to their byte ranges, and each takes the lines that begin in its range. No earlier byte is read."""
 
@@ -73,8 +105,7 @@ def _seek_blocks(store: fs.FileSystem, grown: DataFrame, n_bytes: int) -> DataFr
     ranges = grown.withColumn("start", F.explode(F.sequence(first, F.col("size") - 1, F.lit(BLOCK_BYTES))))
     end = F.least(start + BLOCK_BYTES, "size").alias("end")
     ranges = ranges.select("path", "from_lines", start, end, (start == first).alias("is_first"), "size")
-    n_blocks, n_cores = math.ceil(n_bytes / BLOCK_BYTES), grown.sparkSession.sparkContext.defaultParallelism
-    spread = ranges.repartition(max(n_blocks // _BLOCKS_PER_TASK, min(n_blocks, n_cores), 1), "path", "start")
+    spread = _spread(ranges, math.ceil(n_bytes / BLOCK_BYTES), _BLOCKS_PER_TASK, "path", "start")
     return spread.mapInArrow(read, "path string, from_lines bigint, start bigint, content binary")
 
 
