@@ -1,10 +1,12 @@
 """Streams equal their batch definitions, whatever the batch cuts, the order of rows, and stops in between."""
 
+import math
 import os
 import random
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -29,6 +31,7 @@ from tickloom.sources.landing import read_landing_csv, typed_rows
 from tickloom.sources.tables import FeedTable, MinuteTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import features, ingest, metrics, quotes, scoring, windows
+from tickloom.streaming.deliveries import Deliveries
 
 
 class Source:
@@ -336,22 +339,68 @@ def plain_windows(deliveries):
         yield symbol, start, len(punctual), sum(punctual), len(trades) - len(punctual), closer
 
 
-@pytest.mark.parametrize("per_batch", [1, 4, 10])
-def test_windows_do_not_depend_on_how_many_deliveries_share_a_micro_batch(spark, source, per_batch):
-    rng, schema, deliveries = random.Random(6), f"batch_no bigint, {TRADE.schema}", {}
-    for place in range(10):
+def made_up_deliveries(n_deliveries):
+    rng, deliveries = random.Random(6), {}
+    for place in range(n_deliveries):
         times = (place * 90_000 + rng.randrange(90_000) - rng.choice([0, 0, 0, 200_000, 600_000]) for _ in range(15))
         prices = [0.0] + [9.0] * 9
         rows = [trade(rng.randrange(99), at, rng.choice(prices), at % 7 + 1.0, symbol=rng.choice("AB")) for at in times]
         deliveries[3 * place] = rows
-        write_rows(source.folder, schema, [(3 * place, *row) for row in rows])
-        os.utime(max(source.folder.iterdir()), (place, place))
-    closing = windows.TradeWindows(source.warehouse)
-    stream = stream_files(spark, str(source.folder), schema, files_per_batch=per_batch)
+    return deliveries
+
+
+def delivery_stream(spark, folder, deliveries, rows_per_file, files_per_batch):
+    schema = f"batch_no bigint, {TRADE.schema}"
+    numbered = [(number, *row) for number, rows in deliveries.items() for row in rows]
+    for start in range(0, len(numbered), rows_per_file):
+        write_rows(folder, schema, numbered[start : start + rows_per_file])
+        os.utime(max(folder.iterdir()), (start, start))
+    return stream_files(spark, str(folder), schema, files_per_batch=files_per_batch)
+
+
+def test_deliveries_may_be_cut_anywhere_and_the_job_stopped_at_any_step(spark, source, monkeypatch):
+    deliveries, closing = made_up_deliveries(4), windows.TradeWindows(source.warehouse)
+    # The end of this delivery brings an earlier copy of its first key, for a minute that its start closes.
+    deliveries[3] = [trade(500, 900_000), trade(501, 200_000), *deliveries[3], *deliveries[3], trade(500, 7)]
+    stream = delivery_stream(spark, source.folder, deliveries, rows_per_file=18, files_per_batch=1)
+
+    def run():
+        windows.stream_trade_windows(stream, closing).awaitTermination()
+
+    held = SimpleNamespace(path=closing.deliveries.folder)
+    for step in (1, 3, 6, 8):
+        assert stopped_at(step, held, run)
+    run()
+    stop_after(monkeypatch, windows, "write_json")
+    with pytest.raises(InterruptedError):
+        closing.finish()
+    closing.finish()
+    found = closing.read().select("symbol", "bucket_ms", "n_trades", "qty_sum", "n_late", "closed_batch")
+    assert_rows(found, plain_windows(deliveries))
+
+
+def test_only_whole_deliveries_are_handed_on_and_nothing_waits_after_a_flush(spark, tmp_path):
+    lots = {}
+    deliveries = Deliveries(spark, str(tmp_path), lambda rows, n: lots.update({n: {row.id for row in rows.collect()}}))
+    batches = [[], [(1, 0)], [(1, 1), (None, 2)], [(1, 3), (2, 4), (5, 5)], [], [(5, 6)]]
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        deliveries.take(table(spark, "batch_no bigint, id bigint", batches[batch_id]), batch_id)
+    assert list(filter(None, lots.values())) == [{0, 1, 2, 3, 4}]
+    for _ in range(2):
+        deliveries.flush()
+    assert list(filter(None, lots.values())) == [{0, 1, 2, 3, 4}, {5, 6}] and list(lots) == list(range(len(lots)))
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("per_batch", [1, 4, 10])
+def test_windows_do_not_depend_on_how_many_deliveries_share_a_micro_batch(spark, source, per_batch):
+    deliveries, closing = made_up_deliveries(10), windows.TradeWindows(source.warehouse)
+    stream = delivery_stream(spark, source.folder, deliveries, rows_per_file=15, files_per_batch=per_batch)
     windows.stream_trade_windows(stream, closing).awaitTermination()
+    closing.deliveries.flush()
 
     expected = list(plain_windows(deliveries))
-    still_open = closing.open.read().where(f"batch_id = {9 // per_batch}").select("symbol", "bucket_ms")
+    still_open = closing.open.read().where(f"batch_id = {math.ceil(9 / per_batch)}").select("symbol", "bucket_ms")
     assert_rows(still_open, [row[:2] for row in expected if row[-1] is None])
     for file in Path(closing.seen.path).rglob("*.parquet"):
         file.write_text("deliberately spoilt, as closing a minute must not need the trades")

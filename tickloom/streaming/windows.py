@@ -24,6 +24,7 @@ from tickloom.sources.partitions import DAILY, UNDIVIDED, ParquetTable
 from tickloom.sources.tables import FeedTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.batches import for_each_batch
+from tickloom.streaming.deliveries import Deliveries
 
 LATENESS_S = 120
 _MINUTE = "symbol string, bucket_ms bigint, n_trades bigint, qty_sum double"
@@ -60,6 +61,7 @@ class TradeWindows:
         self.totals = table(path("closed_minutes"), _TOTALS, "bucket_ms", MINUTE_KEY)
         self.open = table(path("open_minutes"), _OPEN, "0", MINUTE_KEY, UNDIVIDED, warehouse.grace_s)
         self.closings = table(path("closings"), "closed_ms bigint, batch_no bigint", "closed_ms", ["closed_ms"], DAILY)
+        self.deliveries = Deliveries(self.spark, path("deliveries"), self.absorb)
         self._progress, self._end = path("_progress"), path("_end.json")
 
     def absorb(self, trades: DataFrame, batch_id: int) -> None:
@@ -99,6 +101,7 @@ class TradeWindows:
 
     def finish(self) -> None:
         """Append the minutes that are still open. Call this when the stream has ended, not when it merely stops."""
+        self.deliveries.flush()
         progress = latest_json(self.spark, self._progress)
         minutes = self._open_after(progress.get("batch_id", -1)).withColumn("closer", F.lit(None))
         if (last_ms := minutes.agg(F.max("bucket_ms")).first()[0]) is not None:
@@ -146,5 +149,10 @@ def _with_closer(rows: DataFrame, closings: DataFrame, series: Series = MINUTES)
 
 
 def stream_trade_windows(trades: DataFrame, windows: TradeWindows, interval: str | None = None) -> StreamingQuery:
-    """Feed a stream of typed trades to the windows. Deliveries must reach it whole and in ascending order."""
-    return for_each_batch(trades, windows.absorb, windows.warehouse.path("_checkpoints/trade_windows"), interval)
+    """Feed a stream of typed trades to the windows. Without a column ``batch_no``, each micro-batch is a delivery.
+
+    With it, deliveries must come in ascending order, but may be cut into micro-batches anywhere. The newest is worked
+    in when the next begins, or sooner by ``windows.deliveries.flush()``.
+    """
+    handle = windows.deliveries.take if "batch_no" in trades.columns else windows.absorb
+    return for_each_batch(trades, handle, windows.warehouse.path("_checkpoints/trade_windows"), interval)
