@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, sample_rows
 from tickloom.llm import divergence, lexicon, queries
+from tickloom.llm import transducer as transducers
 from tickloom.llm.divergence import audit_sources
 from tickloom.llm.transducer import Transducer
 
@@ -71,6 +72,32 @@ def test_the_transducer_numbers_its_keys_and_is_minimal(members, others):
     assert transducer.start == len(endings)
 
 
+@given(st.sets(keys), st.lists(keys), st.integers(1, 200))
+def test_following_chains_by_stretches_changes_no_ordinal(members, others, stretch_bytes):
+    members = sorted(members)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(transducers, "WORD_BYTES", 0)
+        patch.setattr(transducers, "STRETCH_BYTES", stretch_bytes)
+        found = Transducer.build(members).ordinals(pa.array(members + others, pa.binary()))
+    assert found.tolist() == [members.index(key) if key in members else -1 for key in members + others]
+
+
+def test_very_long_keys_take_few_steps(monkeypatch):
+    long = random.Random(1).randbytes(100_000)
+    members = sorted([long, long + b"s", b"un" + long, long[:50_000], long[:70_000] + long[70_001:], b"a"])
+    others = [long[:-1], long + b"t", long[:60_000] + b"?" + long[60_000:]]
+    steps, find = [], transducers.find_sorted
+    monkeypatch.setattr(transducers, "find_sorted", lambda *arguments: steps.append(1) or find(*arguments))
+    assert Transducer.build(members).ordinals(pa.array(members + others)).tolist() == [*range(6), -1, -1, -1]
+    assert len(steps) < 200
+
+
+def test_a_repeated_long_text_without_separators_is_one_term(spark):
+    text = "".join(random.Random(2).choices("雲雨風雪山川", k=40_000))
+    rows = [(text, "zh", source) for source in "sst"] + [("short words", "zh", source) for source in "ttu"]
+    assert_rows(audit_sources(documents(spark, rows, SCHEMA)), plain_audit(rows))
+
+
 @pytest.mark.parametrize("members", [[b"b", b"a"], [b"a", b"a"], [b"", b""]])
 def test_keys_out_of_order_are_refused(members):
     with pytest.raises(ValueError, match="strictly ascending"):

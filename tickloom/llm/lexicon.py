@@ -148,5 +148,6 @@ def _number(transducer: Transducer, first_ordinal: int, rows: pa.RecordBatch) ->
 
 
 def _spell(transducer: Transducer, first_ordinal: int, rows: pa.RecordBatch) -> Columns:
-    keys = [transducer.spell(ordinal - first_ordinal) for ordinal in rows["ordinal"].to_pylist()]
-    return rows.append_column("key", pa.array(keys, pa.binary()))
+    ordinals = rows["ordinal"].dictionary_encode()
+    keys = [transducer.spell(ordinal - first_ordinal) for ordinal in ordinals.dictionary.to_pylist()]
+    return rows.append_column("key", pa.array(keys, pa.binary()).take(ordinals.indices))

@@ -2,9 +2,15 @@
 
 Keys share the states of their common beginnings and endings. Each arc emits how many keys it passes over, so the
 outputs along a key's path add up to its ordinal. The same arcs lead back from an ordinal to its key.
+
+Where a key shares nothing, its states form a *chain*: each has one arc, to the state numbered just before it. That
+makes even a key of megabytes, such as a text in a script without blanks, cheap to store and to follow.
 """
 
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable
+from itertools import count
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -17,6 +23,38 @@ from tickloom.llm.ragged import find_sorted, from_binary, offsets_of
 _END = 0
 _LABEL_BITS = 9
 _ACCEPTED = 0
+_NO_CHAIN = -1
+# Beyond the length of a word, a step looks this many bytes ahead, shared among the keys that are still under way.
+WORD_BYTES, STRETCH_BYTES = 64, 16_384
+
+
+class _States:
+    """The completed states, no two with the same arcs. Those of a chain are found by number, and need no entry."""
+
+    def __init__(self) -> None:
+        self.arcs, self.targets, self.outputs = array("q"), array("i"), array("i")
+        self._n_keys, self._chain_labels, self._entries = array("i", [1]), array("h", [_NO_CHAIN]), {(): _ACCEPTED}
+
+    def with_arcs(self, leaving: tuple[tuple[int, int], ...]) -> int:
+        """The state that has these labels and targets, which is added if there is none."""
+        new, chain_label = len(self._n_keys), _NO_CHAIN
+        if len(leaving) == 1:
+            label, target = leaving[0]
+            if target + 1 == new:
+                chain_label = label
+            elif self._chain_labels[target + 1] == label:
+                return target + 1
+        if chain_label == _NO_CHAIN and (known := self._entries.setdefault(leaving, new)) != new:
+            return known
+        passed = 0
+        for label, target in leaving:
+            self.arcs.append(new << _LABEL_BITS | label)
+            self.targets.append(target)
+            self.outputs.append(passed)
+            passed += self._n_keys[target]
+        self._n_keys.append(passed)
+        self._chain_labels.append(chain_label)
+        return new
 
 
 class Transducer(NamedTuple):
@@ -33,38 +71,22 @@ class Transducer(NamedTuple):
         Once a key branches off the path of the key before, the states beyond the branch are complete. Each is then
         replaced by a known state with the same arcs, if there is one, so the result is minimal.
         """
-        states, n_keys, arcs, targets, outputs = {(): _ACCEPTED}, [1], [], [], []
-        path: list[list[tuple[int, int]]] = [[]]
-
-        def state_of(leaving: tuple[tuple[int, int], ...]) -> int:
-            state = states.setdefault(leaving, len(n_keys))
-            if state == len(n_keys):
-                passed = 0
-                for label, target in leaving:
-                    arcs.append(state << _LABEL_BITS | label)
-                    targets.append(target)
-                    outputs.append(passed)
-                    passed += n_keys[target]
-                n_keys.append(passed)
-            return state
-
-        def complete(ending: bytes) -> None:
-            for byte in reversed(ending):
-                state = state_of(tuple(path.pop()))
-                path[-1].append((byte + 1, state))
+        states, path = _States(), defaultdict(list)
+
+        def complete(key: bytes, n_shared: int) -> None:
+            for depth in reversed(range(n_shared, len(key))):
+                path[depth].append((key[depth] + 1, states.with_arcs(tuple(path.pop(depth + 1)))))
 
         previous = b""
         for key in keys:
-            if key <= previous and path[-1]:
+            if key <= previous and path:
                 raise ValueError("The keys of a transducer must be strictly ascending.")
-            shared = len(commonprefix((previous, key)))
-            complete(previous[shared:])
-            path += ([] for _ in key[shared:])
-            path[-1].append((_END, _ACCEPTED))
+            complete(previous, len(commonprefix((previous, key))))
+            path[len(key)].append((_END, _ACCEPTED))
             previous = key
-        complete(previous)
-        state_of(tuple(path[0]))
-        return cls(np.array(arcs, "<i8"), np.array(targets, "<i4"), np.array(outputs, "<i4"))
+        complete(previous, 0)
+        states.with_arcs(tuple(path[0]))
+        return cls(np.asarray(states.arcs, "<i8"), np.asarray(states.targets, "<i4"), np.asarray(states.outputs, "<i4"))
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Transducer":
@@ -79,19 +101,35 @@ class Transducer(NamedTuple):
         return int(self.arcs[-1]) >> _LABEL_BITS if len(self.arcs) else _ACCEPTED
 
     def ordinals(self, keys: pa.Array) -> np.ndarray:
-        """Stream all keys through the transducer side by side, a byte at a time. A key that it rejects gets -1."""
+        """Stream all keys through the transducer side by side. A key that it rejects gets -1.
+
+        They advance a byte at a time. Those that outlast ordinary words also follow their chains, a stretch at a time.
+        """
         data, sizes = from_binary(keys)
         labels = np.insert(data.astype(np.int16) + 1, np.cumsum(sizes), _END)
         ordinals, walking, place = np.full(len(keys), -1), np.arange(len(keys)), offsets_of(sizes + 1)[:-1]
-        state, total = np.full(len(keys), self.start), np.zeros(len(keys), np.int64)
+        state, total, steps = np.full(len(keys), self.start), np.zeros(len(keys), np.int64), count()
         while len(walking) and len(self.arcs):
             arc = find_sorted(self.arcs, state << _LABEL_BITS | labels[place])
-            state, total = np.where(arc < 0, arc, self.targets[arc]), total + self.outputs[arc]
+            total = total + self.outputs[arc]
+            if next(steps) >= WORD_BYTES:
+                n_chained = self._chain_lengths(arc, labels, place)
+                arc, place = arc - n_chained, place + n_chained
+            state = np.where(arc < 0, arc, self.targets[arc])
             accepted, going = state == _ACCEPTED, np.flatnonzero(state > _ACCEPTED)
             ordinals[walking[accepted]] = total[accepted]
             walking, place, state, total = walking[going], place[going] + 1, state[going], total[going]
         return ordinals
 
+    def _chain_lengths(self, arc: np.ndarray, labels: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """For how many more bytes each key's path takes the arcs just before ``arc``, with nothing to emit."""
+        ahead = np.arange(1, STRETCH_BYTES // len(arc) + 1)
+        guess = arc[:, None] - ahead
+        state = self.targets.take(guess + 1, mode="clip").astype(np.int64)
+        needed = state << _LABEL_BITS | labels.take(place[:, None] + ahead, mode="clip")
+        follows = (self.arcs.take(guess, mode="clip") == needed) & (self.outputs.take(guess, mode="clip") == 0)
+        return np.logical_and.accumulate(follows & (guess >= 0), axis=1).sum(axis=1)
+
     def spell(self, ordinal: int) -> bytes:
         """The key with an ordinal: from each state, take the last arc that passes over no more keys than remain."""
         labels, state = [], self.start
