@@ -16,12 +16,14 @@ from tickloom.llm.fingerprints import (
     LANES,
     add,
     after_edit,
+    differing_groups,
     fingerprint,
     from_hex,
     likeness,
     subtract,
     sum_fingerprints,
     to_hex,
+    update_sums,
     with_fingerprints,
 )
 
@@ -100,6 +102,29 @@ def test_a_groups_fingerprint_is_that_of_all_its_paragraphs(spark):
     assert_rows(sum_fingerprints(printed.limit(0)), [([0] * LANES,)])
 
 
+def by_source(spark, rows):
+    return with_fingerprints(documents(spark, rows, "text string, source string"))
+
+
+def test_sums_follow_inserted_and_deleted_rows_without_the_others(spark):
+    staying = [(paragraphs(n % 3, n), "hot" if n % 4 else None) for n in range(20)]
+    going = [staying[1], (paragraphs(50), "gone"), (None, "hot")]
+    coming = [(paragraphs(60), "new"), (paragraphs(61), None), (paragraphs(61), None)]
+    sums = sum_fingerprints(by_source(spark, staying + going), ["source"])
+    updated = update_sums(sums, by_source(spark, coming), by_source(spark, going), ["source"])
+    texts = {key: [text for text, own in staying + coming if own == key] for key in ("hot", "gone", "new", None)}
+    assert_rows(updated, [(key, plain_fingerprint("\n".join(own))) for key, own in texts.items()])
+
+
+def test_a_rearranged_copy_differs_only_where_it_lost_a_row_and_by_that_row(spark):
+    kept = [(paragraphs(1, 2, 3), "a"), (paragraphs(4), "b"), (paragraphs(5), None), (None, "empty")]
+    lost = [(paragraphs(4), "b"), (paragraphs(6, 7), None), (paragraphs(8), "c")]
+    copy = by_source(spark, [*kept[1:3], (paragraphs(3), "a"), (paragraphs(2, 1), "a")])
+    found = differing_groups(by_source(spark, kept + lost), copy, ["source"])
+    assert_rows(found, [(source, plain_fingerprint(text)) for text, source in lost])
+    assert_rows(differing_groups(copy.limit(0), copy.limit(0)), [])
+
+
 def test_no_python_runs_and_nothing_is_shuffled(spark, sample_dir, capsys):
     with_fingerprints(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out

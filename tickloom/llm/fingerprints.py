@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import let, text_of
+from tickloom.runtime import union_all
 
 LANES = 64
 MODULUS = 2**32
@@ -104,6 +105,28 @@ def sum_fingerprints(rows: DataFrame, by: Sequence[str] = (), lanes: int = LANES
     return rows.groupBy(*by).agg(sums.alias("fingerprint"))
 
 
+def update_sums(
+    sums: DataFrame, inserted: DataFrame, deleted: DataFrame, by: Sequence[str] = (), lanes: int = LANES
+) -> DataFrame:
+    """Bring the result of ``sum_fingerprints`` up to date from just the fingerprinted rows that came and went.
+
+    An edited row is deleted and inserted. A group that has lost all its rows stays, with all zeros.
+    """
+    parts = (rows.select(*by, "fingerprint") for rows in (sums, inserted, _negated(deleted)))
+    return sum_fingerprints(union_all(parts), by, lanes)
+
+
+def differing_groups(left: DataFrame, right: DataFrame, by: Sequence[str] = (), lanes: int = LANES) -> DataFrame:
+    """The groups whose paragraphs differ between two tables of fingerprinted rows, or of their sums.
+
+    No rows means that a copy is faithful, however it was shuffled, split or merged within groups. A group's
+    ``fingerprint`` is the left one less the right, so if the right lacks a single row, it is that row's. Null is a
+    group like any other, and a missing group equals an empty one.
+    """
+    parts = (rows.select(*by, "fingerprint") for rows in (left, _negated(right)))
+    return sum_fingerprints(union_all(parts), by, lanes).where(F.array_max("fingerprint") > 0)
+
+
 def to_hex(lanes: Column) -> Column:
     """A fingerprint as text, with eight digits a lane."""
     return F.lower(F.array_join(F.transform(lanes, lambda lane: F.lpad(F.hex(lane), _HEX_DIGITS, "0")), ""))
@@ -115,5 +138,9 @@ def from_hex(text: Column) -> Column:
     return F.transform(lanes, lambda digits: F.conv(digits, 16, 10).cast("long"))
 
 
+def _negated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fingerprint", F.transform("fingerprint", lambda lane: _wrapped(-lane)))
+
+
 def _wrapped(lane: Column) -> Column:
     return F.pmod(lane, F.lit(MODULUS))
