@@ -13,6 +13,7 @@ import pytest
 from tests.builders import awkward_rows, frame, level, minute, quote, table, ticker, trade, write_rows
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import assert_stops, stop_after, stopped_at, stops_at_every_step
+from tickloom.cli import main
 from tickloom.feeds import BOOK_TICKER, DEPTH, METRIC_FEEDS, TICKER, TRADE
 from tickloom.functions.clock import DAY_MS
 from tickloom.models.direction import DirectionModel
@@ -379,6 +380,14 @@ def test_deliveries_may_be_cut_anywhere_and_the_job_stopped_at_any_step(spark, s
     assert_rows(found, plain_windows(deliveries))
 
 
+def test_the_command_line_streams_numbered_deliveries(spark, source, tmp_path):
+    deliveries = made_up_deliveries(4)
+    delivery_stream(spark, source.folder, deliveries, rows_per_file=25, files_per_batch=None)
+    main(["stream", "windows", "--root", str(tmp_path), "--frames", str(source.folder), "--numbered", "--end"])
+    found = windows.TradeWindows(Warehouse(spark, f"{tmp_path}/live/windows")).read()
+    assert_rows(found.drop("vwap", "first_ts_ms", "last_ts_ms"), plain_windows(deliveries))
+
+
 def test_only_whole_deliveries_are_handed_on_and_nothing_waits_after_a_flush(spark, tmp_path):
     lots = {}
     deliveries = Deliveries(spark, str(tmp_path), lambda rows, n: lots.update({n: {row.id for row in rows.collect()}}))

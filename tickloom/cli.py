@@ -22,7 +22,7 @@ from tickloom.plans.metrics import refresh_late_data
 from tickloom.plans.training import ModelFolder, score_matrix, scores_table, train_direction_model
 from tickloom.queries.catalog import QUERIES
 from tickloom.runtime import build_session, temporary_snapshots
-from tickloom.sources.files import exists
+from tickloom.sources.files import exists, stream_files
 from tickloom.sources.frames import decode, read_frames
 from tickloom.sources.landing import find_logs, read_landing_csv
 from tickloom.sources.ledger import superseded_ledgers
@@ -134,6 +134,12 @@ def stream(options: argparse.Namespace) -> None:
     project, interval = _project(options), options.interval
     frames = read_frames(project.spark, options.frames, options.format, streaming=True)
     live, models, feed = project.live(options.job), _models(project, options), FEEDS_BY_NAME[options.feed]
+
+    def trades() -> DataFrame:
+        if options.numbered:
+            return stream_files(project.spark, options.frames, f"batch_no bigint, {TRADE.schema}", options.format)
+        return decode(frames, TRADE)
+
     starters = {
         "capture": lambda: capture_frames(frames, project.landing, interval),
         "tables": lambda: stream_ingest(frames, project.warehouse, interval),
@@ -144,7 +150,7 @@ def stream(options: argparse.Namespace) -> None:
         "quotes": lambda: stream_latest_quotes(decode(frames, BOOK_TICKER), live, interval),
         "labels": lambda: stream_forward_labels(decode(frames, BOOK_TICKER), live, interval),
         "silences": lambda: stream_silences(decode(frames, feed), project.live(f"silences/{feed.name}"), interval),
-        "windows": lambda: stream_trade_windows(decode(frames, TRADE), TradeWindows(live, options.lateness), interval),
+        "windows": lambda: stream_trade_windows(trades(), TradeWindows(live, options.lateness), interval),
     }
     starters[options.job]().awaitTermination()
     if options.job == "windows" and options.end:
@@ -215,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     option([stream], "--interval", help='poll for ever, such as every "30 seconds"; by default stop when caught up')
     option([stream], "--feed", choices=FEEDS_BY_NAME, default=BOOK_TICKER.name, help="for silences")
     option([stream], "--lateness", type=int, default=LATENESS_S, help="for windows: seconds that a minute stays open")
+    option([stream], "--numbered", action="store_true", help="for windows: the files hold trades with a batch_no")
     option([stream], "--end", action="store_true", help="for windows: no more frames will come; emit the open minutes")
     option([run, stream], "--format", choices=["parquet", "json", "text"], default="parquet", help="of the frame files")
     option([score, stream], "--model", help="the model's folder; ROOT/model by default")
