@@ -113,6 +113,8 @@ def test_odd_rows_match_a_plain_count(spark):
 def test_shards_tiles_and_the_route_of_the_terms_change_nothing(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lexicon, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(lexicon, "SHARD_BYTES", 30)
+    monkeypatch.setattr(lexicon, "BLOCK_ORDINALS", 5)
+    monkeypatch.setattr(lexicon, "BLOCK_PARTITIONS", 2)
     monkeypatch.setattr(divergence, "BAND_SOURCES", 3)
     monkeypatch.setattr(divergence, "BLOCK_TERMS", 4)
     rows = awkward_corpus()

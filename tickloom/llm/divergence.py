@@ -167,5 +167,4 @@ def _count_documents(chunk: pa.RecordBatch) -> Columns:
 def _tally_terms(chunk: pa.RecordBatch) -> Tally:
     lang, source = (chunk[name].dictionary_encode().indices.to_numpy().astype(np.int64) for name in _GROUP)
     _, first_rows, group = np.unique(lang << 32 | source, return_index=True, return_inverse=True)
-    keys, codes, row, counts = _occurrences(chunk, first_rows[group])
-    return Tally(keys, codes, {**{name: chunk[name].take(row) for name in _GROUP}, "count": counts})
+    return Tally(*_occurrences(chunk, first_rows[group]))

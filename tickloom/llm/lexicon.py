@@ -14,22 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import settle
-from tickloom.llm.ragged import offsets_of, runs
-from tickloom.llm.tasks import BATCH_BYTES, Columns, extended_schema, map_batches, map_chunks
+from tickloom.llm.ragged import from_varints, offsets_of, runs, to_varints
+from tickloom.llm.tasks import BATCH_BYTES, Columns, extended_schema, map_batches, map_chunks, map_group_batches
 from tickloom.llm.transducer import Transducer
 from tickloom.runtime import union_all
 
 # A shard ends with the key that brings its keys to this many bytes.
 SHARD_BYTES = 1024**2
 MAX_BROADCAST_BYTES = 64 * 1024**2
+# Counts travel in packed blocks of this many ordinals. One task adds up a group's block from this many partitions.
+BLOCK_ORDINALS, BLOCK_PARTITIONS = 16_384, 64
 
 
 class Tally(NamedTuple):
-    """What a batch of texts holds: row ``i`` of the columns, which include ``count``, is about ``keys[codes[i]]``."""
+    """What a batch of texts holds: the group of its row ``rows[i]`` has ``keys[codes[i]]``, ``counts[i]`` times."""
 
     keys: pa.Array
     codes: np.ndarray
-    columns: Columns
+    rows: np.ndarray
+    counts: np.ndarray
 
 
 class _Directory(NamedTuple):
@@ -75,8 +78,12 @@ class Lexicon:
         numbered = extended_schema(groups, "count long, ordinal long")
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             contents = context.broadcast(self.shards.toArrow().sort_by("shard")["transducer"].to_pylist())
-            kernel = partial(_count_in_place, self.directory, contents, tally)
-            counts = map_chunks(texts, kernel, numbered, max_bytes=BATCH_BYTES)
+            kernel = partial(_count_in_place, self.directory, contents, tally, BLOCK_ORDINALS)
+            packed = extended_schema(groups, "block long, packed binary")
+            blocks = map_chunks(texts, kernel, packed, max_bytes=BATCH_BYTES)
+            blocks = blocks.withColumn("share", F.floor(F.spark_partition_id() / BLOCK_PARTITIONS))
+            keys = [*groups.columns, "block", "share"]
+            counts = map_group_batches(blocks, keys, partial(_add_blocks, BLOCK_ORDINALS), numbered)
         else:
             addressed = extended_schema(groups, "count long, key binary, shard long")
             found = map_chunks(texts, partial(_address_keys, self.directory, tally), addressed, max_bytes=BATCH_BYTES)
@@ -108,21 +115,42 @@ def _build_shards(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield {"first_key": [first], "n_keys": [len(own)], "transducer": [Transducer.build(own).to_bytes()]}
 
 
-def _count_in_place(directory: _Directory, contents: Broadcast, tally: Callable, chunk: pa.RecordBatch) -> Columns:
-    keys, codes, columns = tally(chunk)
+def _taken(batch: pa.RecordBatch, rows: np.ndarray, but: str) -> Columns:
+    return {name: batch[name].take(rows) for name in batch.schema.names if name != but}
+
+
+def _count_in_place(
+    directory: _Directory, contents: Broadcast, tally: Callable, block_size: int, chunk: pa.RecordBatch
+) -> Columns:
+    """One row per group and block, with the place of each accepted key in the block and its count."""
+    keys, codes, rows, counts = tally(chunk)
     ordinals = np.full(len(keys), -1)
     for place, own in directory.deal(keys):
         found = Transducer.from_bytes(contents.value[place]).ordinals(keys.take(own))
         ordinals[own] = np.where(found < 0, found, found + directory.first_ordinals[place])
-    return pa.record_batch({**columns, "ordinal": ordinals[codes]}).filter(ordinals[codes] >= 0)
+    blocks, places = (per_key[codes] for per_key in np.divmod(ordinals, block_size))
+    cells, accepted = rows << 32 | blocks, np.flatnonzero(blocks >= 0)
+    order = accepted[np.argsort(cells[accepted])]
+    firsts, sizes = runs(cells[order])
+    packed = to_varints(np.column_stack([places[order], counts[order]]).ravel(), 2 * sizes)
+    return {**_taken(chunk, rows[order[firsts]], but="text"), "block": blocks[order[firsts]], "packed": packed}
+
+
+def _add_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Columns:
+    totals = np.zeros(block_size, np.int64)
+    for batch in batches:
+        np.add.at(totals, *from_varints(batch["packed"])[0].reshape(-1, 2).T)
+    places = np.flatnonzero(totals)
+    group = _taken(batch, np.zeros_like(places), but="packed")
+    return {**group, "count": totals[places], "ordinal": batch["block"][0].as_py() * block_size + places}
 
 
 def _address_keys(directory: _Directory, tally: Callable, chunk: pa.RecordBatch) -> Columns:
-    keys, codes, columns = tally(chunk)
+    keys, codes, rows, counts = tally(chunk)
     shards = np.empty(len(keys), np.int64)
     for place, own in directory.deal(keys):
         shards[own] = directory.shards[place]
-    return {**columns, "key": keys.take(codes), "shard": shards[codes]}
+    return {**_taken(chunk, rows, but="text"), "count": counts, "key": keys.take(codes), "shard": shards[codes]}
 
 
 def _address_ordinals(directory: _Directory, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
