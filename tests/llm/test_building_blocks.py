@@ -9,7 +9,7 @@ from tests.llm.corpus import tricky_texts, words_of
 from tickloom.llm import frames
 from tickloom.llm.ragged import from_varints, to_varints
 from tickloom.llm.tasks import chunks
-from tickloom.llm.words import split_words
+from tickloom.llm.words import split_words, word_keys
 
 
 @settings(deadline=None, database=None)
@@ -29,6 +29,20 @@ def test_words_are_those_of_the_pattern_also_in_a_sliced_batch(texts):
     assert [word.decode() for word in words.distinct.take(words.codes).to_pylist()] == sum(expected, [])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(tricky_texts, max_size=5))
+def test_words_share_a_key_just_if_they_are_equal(texts):
+    # Made up for this test: words that differ only in one byte, in trailing zero bytes or in the order of their pieces.
+    alike = ["a" * before + sign + "a" * after for before in range(18) for after in range(10) for sign in "ab\0"]
+    alike += ["\0" * size for size in range(1, 18)] + ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    for batch in (texts, [*texts, " ".join(alike), *alike, *texts]):
+        keys, per_text = word_keys(pa.array(["cut off", *batch], pa.string())[1:])
+        expected = [words_of(text, lower=False) for text in batch]
+        assert per_text.tolist() == [len(own) for own in expected]
+        words = [word for own in expected for word in own]
+        assert len(set(zip(words, keys, strict=True))) == len(set(words)) == len(set(keys) - {0})
+
+
 def test_chunks_bound_bytes_and_keep_every_row():
     batch = pa.record_batch({"text": ["a" * size for size in (4, 4, 4, 50, 0, 1)]})
     assert [len(chunk) for chunk in chunks([batch, batch[:0]], "text", 10)] == [3, 1, 2]

@@ -14,8 +14,8 @@ from tests.builders import only_for_spark
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, words_of
 from tickloom.llm import vocabulary as vocabulary_module
-from tickloom.llm.elias_fano import EliasFano, TrieLevel, join_parts, map_file, split_parts, write_file
-from tickloom.llm.language_model import Smoothing, TrigramModel
+from tickloom.llm.elias_fano import EliasFano, PackedInts, TrieLevel, join_parts, map_file, split_parts, write_file
+from tickloom.llm.language_model import Smoothing, TrigramModel, _path_order
 from tickloom.llm.queries import language_model_scores
 from tickloom.llm.vocabulary import Vocabulary
 
@@ -76,6 +76,42 @@ def test_a_mapped_trie_level_finds_just_its_nodes_in_few_bits(tmp_path):
     assert 8 * size / len(nodes) < 7
 
 
+@pytest.mark.parametrize("step, reads_per_path", [(1, 2), (1000, 25)])
+def test_a_trie_level_reads_few_values_for_close_paths_and_for_scattered_ones(monkeypatch, step, reads_per_path):
+    nodes = np.flatnonzero(np.random.default_rng(0).random(5000 * 100) < 0.05)
+    level = TrieLevel(iter(TrieLevel.encode(*np.divmod(nodes, 100), 5000)))
+    reads, read = [], PackedInts.__getitem__
+    monkeypatch.setattr(PackedInts, "__getitem__", lambda self, index: reads.append(len(index)) or read(self, index))
+    found = level.children(*np.divmod(nodes[::step], 100))
+    assert found.tolist() == list(range(0, len(nodes), step))
+    assert sum(reads) < reads_per_path * len(found)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-1, 29), st.integers(0, 25) | st.integers(0, 2**40)), max_size=60))
+def test_a_trie_level_answers_paths_in_any_order_whether_few_or_many(paths):
+    nodes = [(parent, label) for parent in range(30) for label in range(20) if parent % 4 and (parent + label) % 3]
+    level = TrieLevel(iter(TrieLevel.encode(*np.array(nodes).T, 30)))
+    expected = [nodes.index(path) if path in nodes else -1 for path in paths]
+    for times in (1, 50):
+        assert level.children(*np.array(paths * times, np.int64).reshape(-1, 2).T).tolist() == expected * times
+
+
+@pytest.mark.parametrize("size", [0, 1, 63, 64, 65, 200])
+def test_packed_integers_of_every_width_come_back(size):
+    for width in range(57):
+        values = np.random.default_rng(width).integers(0, 2**width, size) - 2**width // 2
+        assert PackedInts(iter(PackedInts.encode(values)))[np.arange(size)].tolist() == values.tolist()
+
+
+@pytest.mark.parametrize("bits", [1, 8, 17, 18, 27, 33, 60])
+def test_trigrams_are_put_in_trie_order_for_a_vocabulary_of_any_size(bits):
+    random = np.random.default_rng(bits)
+    trigrams = random.choice([0, 1, 2**bits - 2, 2**bits - 1, *random.integers(0, 2**bits, 8)], (3000, 3))
+    earlier, previous, tokens = trigrams.T
+    assert _path_order(trigrams).tolist() == np.lexsort([earlier, tokens, previous]).tolist()
+
+
 def test_the_smoothing_is_a_distribution_after_any_context():
     model = PlainModel(["a b a b c", "b a", "", "c c c a b"])
     for context in [(END,), (END, "a"), ("a", "b"), ("c", "b"), ("new", "a"), ("a", "new")]:

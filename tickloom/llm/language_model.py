@@ -26,8 +26,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.elias_fano import PackedInts, TrieLevel, join_parts, map_file, split_parts, write_file
-from tickloom.llm.ragged import factorize, from_varints, mix, owners, rough_order, row_sums, runs, to_varints
-from tickloom.llm.routing import FAN_OUT, MESSAGE, Records, Route, gathered, unzigzag, zigzag
+from tickloom.llm.ragged import (
+    factorize,
+    from_varints,
+    mix,
+    offsets_of,
+    owners,
+    rough_order,
+    row_sums,
+    runs,
+    to_varints,
+)
+from tickloom.llm.routing import FAN_OUT, MESSAGE, Records, Route, gathered, take_columns, unzigzag, zigzag
 from tickloom.llm.tasks import Columns, chunks, map_batches, map_chunks, map_group_batches
 from tickloom.llm.vocabulary import Frequencies, Vocabulary
 from tickloom.runtime import new_run_folder, union_all
@@ -36,6 +46,8 @@ from tickloom.sources.files import arrow_folder, make_folder, read_json, write_j
 TOKENS_PER_SHARD = 750_000
 # A block is about half a million tokens of whole documents.
 _BLOCK_BYTES = 1024**2
+# The more questions a shard answers at once, the closer their paths lie in its trie.
+_QUESTION_BYTES = 4 * 1024**2
 # This many paths are searched at a time, so that their working arrays stay in the processor's cache.
 _SEARCH_PATHS = 32_768
 _UNMERGED_RECORDS = 1_500_000
@@ -45,7 +57,7 @@ _COMMON_TOKENS = 1024
 # The scores of two to the power of this many neighbouring rows return together, which keeps their numbers short.
 _NEIGHBOUR_BITS = 8
 _SHARD = "shard long, n_ngrams long, n_bytes long, trie binary"
-_FORMAT = 2
+_FORMAT = 3
 
 
 @dataclass(frozen=True)
@@ -62,7 +74,7 @@ class Smoothing:
     growth: float = 0.8
     steps_per_decade: int = 32
 
-    def unigram(self, frequencies: Frequencies, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def unigram(self, frequencies: Frequencies, counts: np.ndarray, left_out: np.ndarray | int = 0) -> np.ndarray:
         total = frequencies.total - left_out + self.added_count * (frequencies.unknown_id + 1)
         return (counts - left_out + self.added_count) / total
 
@@ -94,34 +106,41 @@ class _Shards:
         table[_pair_cell(previous, tokens)] = counts
         return table
 
+    @cached_property
+    def _is_hot(self) -> np.ndarray:
+        return self._hot_counts > 0
+
     def trigrams(self, ids: np.ndarray) -> np.ndarray:
         """For each token of some whole texts, the three tokens that end with it. Two ends stand before every text."""
         previous, end = np.roll(ids, 1), self.frequencies.end_id
-        return np.column_stack([np.where(previous == end, end, np.roll(ids, 2)), previous, ids])
+        return np.stack([np.where(previous == end, end, np.roll(ids, 2)), previous, ids]).T
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         earlier, previous, tokens = trigrams.T
-        lots, hot = mix(previous << 32 ^ tokens), np.flatnonzero(self._hot_counts[_pair_cell(previous, tokens)])
+        lots, hot = mix(previous << 32 ^ tokens), np.flatnonzero(self._is_hot.take(_pair_cell(previous, tokens)))
         lots[hot] = mix(lots[hot], earlier[hot])
         return (lots >> 32) * self.count >> 32
 
     def build(self, trigrams: np.ndarray, counts: np.ndarray) -> tuple[int, bytes]:
         """The number of n-grams in the trie of the counted trigrams, and that trie."""
-        frequencies, smoothing, width = self.frequencies, self.smoothing, self.frequencies.unknown_id + 1
-        earlier, previous, tokens = np.ascontiguousarray(trigrams.T)
-        contexts, node = factorize(previous)
-        bigrams, node = factorize(node * width + tokens)
-        bigram_counts = np.bincount(node, counts)
-        trigrams, node = factorize(node * width + earlier)
-        trigram_counts = np.bincount(node, counts)
-
-        (context, tokens), (bigram, earlier) = np.divmod(bigrams, width), np.divmod(trigrams, width)
-        likelihood, backoff = self._smoothed_bigrams(contexts[context], tokens, bigram_counts)
-        context_shares = frequencies.of(contexts) / max(frequencies.total, 1)
-        weight = smoothing.prior_weight(frequencies.of(earlier) * context_shares[context[bigram]])
+        frequencies, smoothing = self.frequencies, self.smoothing
+        order = _path_order(trigrams)
+        earlier, previous, tokens = take_columns(trigrams, order)
+        trigrams, sizes = runs(previous, tokens, earlier)
+        trigram_counts = _run_totals(counts.take(order), sizes)
+        earlier, previous, tokens = earlier[trigrams].astype(np.int64), previous[trigrams], tokens[trigrams]
+        bigrams, sizes = runs(previous, tokens)
+        bigram, bigram_counts = owners(sizes), _run_totals(trigram_counts, sizes)
+        previous, tokens = previous[bigrams].astype(np.int64), tokens[bigrams].astype(np.int64)
+        firsts, sizes = runs(previous)
+        contexts, context = previous[firsts], owners(sizes)
+
+        smoothed = self._smoothed_bigrams(previous, tokens, bigram_counts, left_out=np.array([[0], [1]]))
+        (likelihood, backoff), without_one = zip(*smoothed)
+        context_shares = frequencies.of(previous) / max(frequencies.total, 1)
+        weight = smoothing.prior_weight(frequencies.of(earlier) * context_shares[bigram])
         # A text's first token has a context of one token, so its bigram alone decides.
-        weight[contexts[context[bigram]] == frequencies.end_id] = np.inf
-        without_one = self._smoothed_bigrams(contexts[context], tokens, bigram_counts, left_out=1)
+        weight[(previous == frequencies.end_id)[bigram]] = np.inf
         left_out = ((trigram_counts - 1) / weight + without_one[0][bigram]) * without_one[1][bigram]
         parts = [
             *TrieLevel.encode(np.zeros_like(contexts), contexts, 1),
@@ -141,7 +160,8 @@ class _Shards:
         def search_some(earlier: np.ndarray, previous: np.ndarray, tokens: np.ndarray) -> tuple:
             pairs, repeats = runs(previous, tokens)
             previous, tokens = previous[pairs], tokens[pairs]
-            bigram = second.children(first.children(np.zeros_like(previous), previous), tokens)
+            firsts, sizes = runs(previous)
+            bigram = second.children(np.repeat(first.children(np.zeros_like(firsts), previous[firsts]), sizes), tokens)
             unseen = np.flatnonzero(bigram < 0)
             likelihood, backoff = (values[np.maximum(bigram, 0)] for values in (bigram_scores, backoffs))
             smoothed = self._smoothed_bigrams(previous[unseen], tokens[unseen], 0)
@@ -153,13 +173,13 @@ class _Shards:
             return scores, np.where(trigram < 0, scores, left_out_scores[node])
 
         order = rough_order(trigrams[:, 1] * (self.frequencies.unknown_id + 1) + trigrams[:, 2] & 2**63 - 1)
-        scores = np.empty((2, len(order)), np.int64)
-        for some in np.split(order, range(_SEARCH_PATHS, len(order), _SEARCH_PATHS)):
-            scores[0, some], scores[1, some] = search_some(*np.ascontiguousarray(trigrams.take(some, axis=0).T))
+        scores, cuts = np.empty((2, len(order)), np.int64), range(_SEARCH_PATHS, len(order), _SEARCH_PATHS)
+        for some, *paths in zip(*(np.split(column, cuts) for column in (order, *take_columns(trigrams, order)))):
+            scores[0][some], scores[1][some] = search_some(*np.array(paths, np.int64))
         return scores
 
     def _smoothed_bigrams(
-        self, previous: np.ndarray, tokens: np.ndarray, counts: np.ndarray | int, left_out: int = 0
+        self, previous: np.ndarray, tokens: np.ndarray, counts: np.ndarray | int, left_out: np.ndarray | int = 0
     ) -> tuple:
         """Each token's probability after its predecessor, and the backoff weight of the two as a context."""
         frequencies, smoothing = self.frequencies, self.smoothing
@@ -289,6 +309,25 @@ def _pair_cell(previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.minimum(previous, _COMMON_TOKENS) * (_COMMON_TOKENS + 1) + np.minimum(tokens, _COMMON_TOKENS)
 
 
+def _path_order(trigrams: np.ndarray) -> np.ndarray:
+    """The trigrams' order in a trie, from stable sorts by as many bits as fit beside an index, the lowest first."""
+    earlier, previous, tokens = np.ascontiguousarray(trigrams.T)
+    bits, room = int(trigrams.max(initial=1)).bit_length(), 63 - len(trigrams).bit_length()
+    for low in range(0, 3 * bits, room):
+        digit = np.zeros(len(trigrams), np.int64)
+        for shift, column in zip(range(-low, 3 * bits, bits), (earlier, tokens, previous)):
+            if -bits < shift < room:
+                digit |= column << shift if shift > 0 else column >> -shift
+        digit &= (1 << room) - 1
+        order = order.take(rough_order(digit.take(order))) if low else rough_order(digit)
+    return order
+
+
+def _run_totals(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``row_sums`` of integers, for rows that are mostly very short."""
+    return np.diff(offsets_of(counts).take(offsets_of(sizes)))
+
+
 def _hot_pairs(encoded: DataFrame, min_count: int) -> list[list[int]]:
     """``[previous, token, count]`` for the pairs of common tokens that occur more often than ``min_count``."""
     side = _COMMON_TOKENS + 1
@@ -327,9 +366,10 @@ def _merged(counted: Records) -> Records:
     """Trigrams tagged with their counts, with nearly all equal ones added up."""
     earlier, previous, tokens = counted.values.T
     order = rough_order(mix(earlier << 42 ^ previous << 21 ^ tokens))
-    trigrams = counted.values.take(order, axis=0)
-    distinct, sizes = runs(*trigrams.T)
-    return Records(row_sums(counted.tags[order], sizes), trigrams.take(distinct, axis=0))
+    columns = take_columns(counted.values, order)
+    distinct, sizes = runs(*columns)
+    trigrams = np.stack([column.take(distinct) for column in columns], dtype=np.int64).T
+    return Records(_run_totals(counted.tags[order], sizes), trigrams)
 
 
 def _count_block(shards: Broadcast, route: Route, block: pa.RecordBatch) -> Columns:
@@ -349,7 +389,7 @@ def _build_shard(shards: Broadcast, route: Route, batches: Iterator[pa.RecordBat
     counts, trigrams = map(np.concatenate, zip(*held))
     held.clear()
     shard, store = chunk["destination"][0].as_py(), shards.value.store
-    n_ngrams, trie = shards.value.build(trigrams, counts.astype(float))
+    n_ngrams, trie = shards.value.build(trigrams, counts)
     if store:
         write_file(store, _trie_file(shard), trie)
     return {"shard": [shard], "n_ngrams": [n_ngrams], "n_bytes": [len(trie)], "trie": [None if store else trie]}
@@ -362,7 +402,7 @@ def _ask(shards: Broadcast, route: Route, block: pa.RecordBatch) -> Columns:
 
 
 def _answer(shards: Broadcast, out: Route, back: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for chunk in chunks(batches, "payload", _BLOCK_BYTES):
+    for chunk in chunks(batches, "payload", _QUESTION_BYTES):
         for start, size in zip(*runs(chunk["destination"].to_numpy())):
             asked = chunk.slice(start, size)
             if store := shards.value.store:

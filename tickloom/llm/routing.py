@@ -60,11 +60,12 @@ class Route:
         firsts, n_runs = runs(groups)
         steps = np.diff(tags, prepend=0)
         steps[firsts] = tags[firsts]
+        values = np.column_stack(take_columns(records.values, order))
         return {
             "destination": groups[firsts],
             "tags": to_varints(zigzag(steps), n_runs),
             "sizes": to_varints(run_sizes, n_runs),
-            "payload": to_varints(records.values.take(order, axis=0).ravel(), self.width * row_sums(run_sizes, n_runs)),
+            "payload": to_varints(values.ravel(), self.width * row_sums(run_sizes, n_runs)),
         }
 
     def read(self, messages: pa.RecordBatch) -> Records:
@@ -90,6 +91,12 @@ def gathered(messages: DataFrame) -> DataFrame:
     return messages.hint("rebalance", "destination").sortWithinPartitions("destination")
 
 
+def take_columns(values: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """Each column of non-negative values at these rows, in the narrowest type, which keeps more of it in the cache."""
+    narrowest = np.min_scalar_type(values.max(initial=0))
+    return [column.astype(narrowest).take(rows) for column in values.T]
+
+
 def zigzag(values: np.ndarray) -> np.ndarray:
     """Non-negative codes that are small for integers near zero."""
     return values << 1 ^ values >> 63

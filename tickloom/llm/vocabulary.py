@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import id_and_text, lookup, numbered, settle
-from tickloom.llm.ragged import find_sorted, from_varints, offsets_of, row_sums, to_list, to_varints
+from tickloom.llm.ragged import find_sorted, from_varints, offsets_of, rough_order, row_sums, runs, to_list, to_varints
 from tickloom.llm.tasks import BATCH_BYTES, Columns, map_chunks
-from tickloom.llm.words import hash_words, split_words
+from tickloom.llm.words import word_keys
 from tickloom.runtime import temporary_snapshots
 
 # The most frequent tokens are broadcast, at 16 bytes each. All others get their numbers through a join.
 BROADCAST_TOKENS = 1_000_000
-# The end token is spelled as the empty word, which no text contains.
-_END = int(hash_words(pa.array([""]))[0])
+# The end token is the empty word, which no text contains and which has no pieces to hash.
+_END = 0
 _TABULATED_TOKENS = 2**17
-# The larger a chunk, the fewer of its words are distinct and need to be hashed, looked up or shuffled.
+# The larger a chunk, the fewer of its words are distinct and need to be looked up or shuffled.
 _CHUNK_BYTES = BATCH_BYTES
 
 
@@ -104,22 +104,27 @@ class Vocabulary:
             return keep(settle(map_chunks(joined, _complete, "doc_id long, row long, ids binary", "ids")))
 
 
+def _tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens in reading order, and how many each text has."""
+    words, per_text = word_keys(pc.ascii_lower(chunk["text"]))
+    return np.insert(words, np.cumsum(per_text), _END), per_text + 1
+
+
 def _count_tokens(chunk: pa.RecordBatch) -> Columns:
-    words = split_words(pc.ascii_lower(chunk["text"]))
-    counts = np.bincount(words.codes, minlength=len(words.distinct))
-    return {"token": np.append(hash_words(words.distinct), _END), "count": np.append(counts, len(chunk))}
+    tokens = np.sort(_tokens(chunk)[0])
+    firsts, counts = runs(tokens)
+    return {"token": tokens[firsts], "count": counts}
 
 
 def _draft(frequent: Broadcast, chunk: pa.RecordBatch) -> Columns:
     """One more than each frequent token's id; 0 for the others, whose hashes are listed in ``rare``."""
     known_tokens, known_ids = frequent.value
-    words = split_words(pc.ascii_lower(chunk["text"]))
-    tokens = np.append(hash_words(words.distinct), _END)
-    codes, sizes = np.insert(words.codes, np.cumsum(words.per_text), len(tokens) - 1), words.per_text + 1
-    ids, order = np.empty_like(tokens), np.argsort(tokens)
-    ids[order] = np.append(known_ids, -1)[find_sorted(known_tokens, tokens[order])] + 1
-    ids = ids[codes]
-    rare = to_list(tokens[codes[ids == 0]], row_sums(ids == 0, sizes))
+    tokens, sizes = _tokens(chunk)
+    ids, order = np.empty(len(tokens), np.int32), rough_order(tokens.view(np.uint64))
+    ordered = tokens.take(order)
+    firsts, repeats = runs(ordered)
+    ids[order] = np.repeat(np.append(known_ids, -1)[find_sorted(known_tokens, ordered[firsts])] + 1, repeats)
+    rare = to_list(tokens[ids == 0], row_sums(ids == 0, sizes))
     return {"doc_id": chunk["doc_id"], "ids": to_varints(ids, sizes), "rare": rare}
 
 
