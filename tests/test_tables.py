@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import level, minute, table, ticker, ticks, trade
 from tests.compare import assert_rows
+from tests.costs import measured
 from tests.stops import as_a_later_process, stops_at_every_step
 from tickloom.feeds import DEPTH, TICKER, TRADE
 from tickloom.functions.clock import DAY_MS, HOUR_MS
@@ -234,6 +235,36 @@ def test_compaction_keeps_every_row_once_whenever_it_is_stopped(spark, trades):
     assert_rows(trades.read(), rows)
 
 
+def test_compaction_takes_one_count_and_one_rewrite(spark, trades):
+    rows = [trade(1, 0), trade(2, 0, None), trade(3, 0, recv_unix=None), trade(4, 0, recv_unix=-5.0)]
+    for row in rows:
+        trades.insert_ignore(table(spark, TRADE.schema, [row, row, trade(None, 0)]))
+    with measured(spark) as cost:
+        trades.compact("2024-01-02")
+    assert cost.stages == 4
+    assert list(trades.file_counts().values()) == [1, 1]
+    assert_rows(trades.read(), rows)
+
+
+def test_compaction_splits_only_large_hours_and_leaves_compact_ones_alone(spark, trades, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_FILE_ROWS", 10)
+    monkeypatch.setattr(tables, "FILE_ROWS", 10)
+    # For each hour, its number of rows and of files.
+    shapes = [(45, 6), (6, 2), (30, 2)]
+    rows = [(n % k, trade(100 * at + n, at * HOUR_MS)) for at, (size, k) in enumerate(shapes) for n in range(size)]
+    for number in range(6):
+        trades.append(table(spark, TRADE.schema, [row for file, row in rows if file == number]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        trades.compact("2024-01-02")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    large, small, _ = trades.file_counts().values()
+    assert 1 < large <= 5 and small == 1
+    assert [folder.split("/")[-2] for folder in trades.superseded()] == ["hour=00", "hour=01"]
+    assert_rows(trades.read(), [row for _, row in rows])
+
+
 @pytest.mark.parametrize("n_days", [2, 6])
 def test_new_rows_join_the_current_version_of_a_compacted_hour(spark, trades, n_days):
     rows = [trade(10 * n + day, day * DAY_MS + 9 - n, symbol="BA"[n % 2]) for n in range(4) for day in range(n_days)]

@@ -4,8 +4,9 @@ A table is divided by UTC day and hour, and its files are ordered by symbol and
 index: a symbol's time range is found by partition and row-group pruning. The writers enforce the keys.
 """
 
+import json
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate, pairwise
@@ -17,7 +18,7 @@ from tickloom.feeds import Feed
 from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, receive_ms, time_bucket
 from tickloom.operators import keyed
 from tickloom.operators.series import MINUTE_KEY, Series, minute_series
-from tickloom.runtime import broadcast_if_small, measured_snapshot, snapshot, union_all
+from tickloom.runtime import broadcast_if_small, measured_snapshot, union_all
 from tickloom.sources.files import add_json, latest_json, total_bytes
 from tickloom.sources.partitions import DAILY, GRACE_S, HOURLY, UNDIVIDED, ParquetTable, partition_hour_sql
 
@@ -285,13 +286,18 @@ class FeedTable(ParquetTable):
         if not n_files:
             return
         scattered = self._scan(self._current(n_files).values())
-        sizes = snapshot(scattered.groupBy(F.expr(self._hour).alias("hour_ms")).count())
-        hours = [hour for hour, n in sizes.collect() if n_files[self.partition_of(hour)] > 1 + n // MIN_FILE_ROWS]
+        sizes = dict(scattered.groupBy(F.expr(self._hour)).count().collect())
+        hours = [hour for hour, n in sizes.items() if n_files[self.partition_of(hour)] > 1 + n // MIN_FILE_ROWS]
         if hours:
-            rows = self._placed(self.read(hours))
-            rows = rows.join(broadcast_if_small(sizes, len(n_files)), F.expr(f"{self._hour} = hour_ms"))
-            file_number = F.pmod(F.xxhash64(*self.feed.key), F.ceil(F.col("count") / FILE_ROWS))
-            self._replace(rows.repartition("hour_ms", file_number).drop("hour_ms", "count"), self._holding(hours))
+            file_number = self._file_number({hour: sizes[hour] for hour in hours})
+            rows = self._placed(self.read(hours)).repartition(F.expr(self._hour), file_number)
+            self._replace(rows, self._holding(hours))
+
+    def _file_number(self, sizes: Mapping[int, int]) -> Column:
+        """Which of its hour's files a row goes to, given the hours' row counts. Only large hours need a lookup."""
+        large = {hour: math.ceil(n / FILE_ROWS) for hour, n in sizes.items() if n > FILE_ROWS}
+        n_files = F.from_json(F.lit(json.dumps(large)), "map<string, bigint>").cast("map<bigint, bigint>")
+        return F.pmod(F.xxhash64(*self.feed.key), F.coalesce(n_files[F.expr(self._hour)], F.lit(1)))
 
     def _hourly_ids(self, rows: DataFrame) -> DataFrame:
         hour, ids = time_bucket(receive_ms(F.col("recv_unix")), HOUR_MS), F.col(self.feed.id_column)
