@@ -8,11 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import level, minute, table, ticker, ticks, trade
+from tests.builders import level, minute, table, ticker, ticks, trade, write_rows
 from tests.compare import assert_rows
 from tests.costs import measured
 from tests.stops import as_a_later_process, stops_at_every_step
-from tickloom.feeds import DEPTH, TICKER, TRADE
+from tickloom.feeds import DEPTH, FEEDS, TICKER, TRADE
 from tickloom.functions.clock import DAY_MS, HOUR_MS
 from tickloom.operators.keyed import first_arrivals
 from tickloom.operators.minutes import minute_trades, rolling_vol_5m
@@ -124,6 +124,34 @@ def test_merging_again_inserts_nothing(spark, tmp_path):
     assert_rows(merge_feeds(batches, warehouse).where("feed = 'trade'"), [("trade", 2, 4, 1, 3, 0, 2)])
 
 
+def test_a_merge_report_reads_the_stored_rows_the_batch_and_the_new_rows_once(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/tables")
+    load_feeds({TRADE: table(spark, TRADE.schema, [trade(number, 0) for number in range(100)])}, warehouse)
+    write_rows(tmp_path / "batch", TRADE.schema, [trade(99, 1), trade(100, 1), trade(100, 2)])
+    report = merge_feeds({TRADE: spark.read.parquet(f"{tmp_path}/batch")}, warehouse)
+    with measured(spark) as cost:
+        rows = report.collect()
+    assert ("trade", 100, 3, 0, 1, 1, 101) in rows
+    # The list of all feeds is made from one further row.
+    assert cost.rows_read == 100 + 3 + 1 + 1
+
+
+def test_a_merge_report_accounts_for_odd_keys_repeats_and_empty_batches(spark, tmp_path):
+    warehouse = Warehouse(spark, f"{tmp_path}/my tables")
+    for stored in (level(1, 0, "bid", 9.0, 1.0), level(1, 0, "ask", 0.0, 1.0)):
+        load_feeds({DEPTH: table(spark, DEPTH.schema, [stored])}, warehouse)
+    load_feeds({TICKER: table(spark, TICKER.schema, [ticker(1, 0, 5.0)])}, warehouse)
+    warehouse.feed_table(DEPTH).compact("2024-01-02")
+    known = [level(1, DAY_MS, "bid", 9.0, 2.0)] * 2 + [level(1, 0, "ask", -0.0, 1.0)]
+    new = [level(1, 0, "ask", 9.0, None)] * 3 + [level(1, 0, "bid", 9.0, 1.0, symbol="aaa")]
+    rejected = [level(1, 0, "BID", 9.0, 1.0), level(1, 0, None, 9.0, 1.0), *[level(1, 0, "bid", math.nan, 1.0)] * 2]
+    rows = {DEPTH: known + new + rejected, TRADE: [trade(1, 0, recv_unix=None), trade(1, 0, symbol=None)], TICKER: []}
+    report = merge_feeds({feed: table(spark, feed.schema, batch) for feed, batch in rows.items()}, warehouse)
+    expected = [("depth", 2, 11, 4, 3, 2, 4), ("trade", 0, 2, 1, 0, 1, 1), ("ticker", 1, 0, 0, 0, 0, 1)]
+    assert_rows(report, expected + [(feed.name, *[0] * 6) for feed in FEEDS if feed not in rows])
+    assert [warehouse.feed_table(feed).read().count() for feed in rows] == [4, 1, 1]
+
+
 def test_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, notes):
     notes.upsert(noted(spark, (0, "old day"), (DAY, "a"), (DAY + 1, "b")))
     untouched = set(Path(notes.path, "day=2024-01-01").rglob("*"))

@@ -14,6 +14,7 @@ from tickloom.runtime import cached, concurrently, small_table, snapshot, togeth
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.frames import decoded
 from tickloom.sources.landing import faulty_lines, find_logs, per_log_sql, read_landing_csv, staging_fault, typed_rows
+from tickloom.sources.tables import FeedTable
 from tickloom.sources.warehouse import Warehouse
 
 Batches = Mapping[Feed, DataFrame]
@@ -132,22 +133,34 @@ def first_load_report(batches: Batches, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _merge_key(feed: Feed) -> list[Column | str]:
+    """The feed's key, with the id under a name that all feeds share."""
+    return ["symbol", F.col(feed.id_column).alias("id"), *feed.key[2:]]
+
+
 def merge_feeds(batches: Batches, warehouse: Warehouse) -> DataFrame:
-    """Load the batches into existing tables, and account per feed for every row before and after."""
-    before = {feed: warehouse.feed_table(feed).read() for feed in batches}
-    nearby = concurrently(warehouse.spark, lambda feed: warehouse.feed_table(feed).near(batches[feed]), batches)
+    """Load the batches into existing tables, and account per feed for every row before and after.
+
+    A load adds exactly the keys that were not stored, so the files that it has added tell which batch rows were known.
+    The stored rows are only counted.
+    """
+    spark, tables = warehouse.spark, {feed: warehouse.feed_table(feed) for feed in batches}
+    before = [_tally(table.read(), feed, "n_before") for feed, table in tables.items()]
+    stored_files = dict(zip(tables, concurrently(spark, FeedTable.data_files, tables.values())))
     load_feeds(batches, warehouse)
-    rejected = F.col("reason").isNotNull().cast("int").alias("n_null_key")
-    tallies = []
-    for (feed, batch), stored in zip(batches.items(), nearby):
-        known = accepted_rows(batch, feed).join(stored, list(feed.key), "left_semi")
-        tallies += [
-            _tally(before[feed], feed, "n_before"),
-            _tally(check_constraints(batch, feed), feed, "n_batch", rejected),
-            _tally(known, feed, "n_known"),
-            _tally(warehouse.feed_table(feed).read(), feed, "n_after"),
-        ]
-    counters = ["n_before", "n_batch", "n_null_key", "n_known"]
-    n_inserted = F.col("n_after") - F.col("n_before")
-    totals = _per_feed(tallies, [*counters, "n_after"])
-    return totals.select("feed", *counters, n_inserted.alias("n_inserted"), "n_after")
+
+    def tallies(feed: Feed) -> DataFrame:
+        offered = _tally(check_constraints(batches[feed], feed), feed, "offered", *_merge_key(feed), "reason")
+        inserted = _tally(tables[feed].read_added(stored_files[feed]), feed, "inserted", *_merge_key(feed))
+        return union_all([offered, inserted])
+
+    rows = union_all(concurrently(spark, tallies, batches))
+    per_key = rows.groupBy(*(name for name in rows.columns if name not in ("offered", "reason", "inserted"))).agg(
+        F.count("offered").alias("n_batch"),
+        F.count("reason").alias("n_null_key"),
+        F.when(F.count("inserted") == 0, F.count("offered") - F.count("reason")).alias("n_known"),
+        F.count("inserted").alias("n_inserted"),
+    )
+    counters = ["n_batch", "n_null_key", "n_known", "n_inserted"]
+    totals = _per_feed([*before, per_key.select("feed", *counters)], ["n_before", *counters])
+    return totals.withColumn("n_after", F.col("n_before") + F.col("n_inserted"))

@@ -151,6 +151,15 @@ class ParquetTable:
         """In one step, make the rows the whole content of the table, or of the partitions that hold the given times."""
         self._replace(self._gathered(rows), self._holding(hours))
 
+    def data_files(self) -> set[str]:
+        """The files that a reader would find now, relative to the table's folder."""
+        current = set(self._current().values())
+        return {file for file in self._find("version=*/*.parquet") if posixpath.dirname(file) in current}
+
+    def read_added(self, earlier_files: set[str]) -> DataFrame:
+        """The rows in the files that were added since an earlier call of ``data_files``. No other file is opened."""
+        return self._scan(sorted(self.data_files() - earlier_files)).drop("day")
+
     def file_counts(self) -> Counter[str]:
         """How many data files each partition has."""
         partition_at = {folder: partition for partition, folder in self._current().items()}
