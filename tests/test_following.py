@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import frame, only_for_spark, table, trade, write_rows
 from tests.compare import assert_rows
+from tests.costs import measured
 from tests.stops import stopped_at
 from tickloom.feeds import BOOK_TICKER, TRADE
 from tickloom.functions.clock import DAY_MS
@@ -196,3 +197,20 @@ def test_sealed_days_are_not_listed_again_until_late_lines_reopen_them(spark, tm
 
     grow(Path(landing, "collector/bookTicker.csv"), HEADER + line(1))
     assert_rows(absorb(ledger).records.select("path", "line_no"), [("collector/bookTicker.csv", 2)])
+
+
+def test_a_capture_reads_its_frames_once_and_counts_the_days_of_undecodable_ones(spark, tmp_path):
+    landing, inbox = f"{tmp_path}/landing", tmp_path / "frames"
+
+    def capture(frames):
+        write_rows(inbox, FRAME_SCHEMA, frames)
+        capture_frames(read_frames(spark, str(inbox), streaming=True), landing).awaitTermination()
+        return sorted(sealed_days(spark, landing))
+
+    frames = [frame(TRADE, trade(number % 100, 0)) for number in range(200)]
+    _, next_day = frame(TRADE, trade(1, DAY_MS))
+    assert capture([]) == []
+    with measured(spark) as cost:
+        assert capture([*frames, ("torn", next_day)]) == ["2024-01-01"]
+    assert len(frames) < cost.rows_read < 2 * len(frames)
+    assert capture([(None, None)]) == ["1970-01-01", "2024-01-01"]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import level, table, trade
 from tests.compare import assert_rows
-from tickloom.feeds import BOOK_TICKER, DEPTH, TRADE
+from tickloom.feeds import BOOK_TICKER, DEPTH, FEEDS, TRADE
+from tickloom.plans import end_to_end, load
 from tickloom.plans.audit import quarantine_lines
+from tickloom.plans.end_to_end import Project
 from tickloom.plans.load import load_log_folder, rejected_lines_path, stage_logs, staging_report
 from tickloom.sources.dataset import LINE_SCHEMA, Dataset
 from tickloom.sources.landing import numbered_records, read_landing_csv, split_csv, typed_rows, write_landing_csv
@@ -124,6 +126,30 @@ def test_staging_replaces_the_previous_batch(spark, tmp_path):
     assert list(report.values()) == [(0, 0, 0, 0)] * 7
 
 
+def test_captured_logs_are_staged_without_a_cache_and_with_the_same_outcome(spark, tmp_path, monkeypatch):
+    project, expected = Project(spark, f"{tmp_path}/root"), Dataset(spark, f"{tmp_path}/expected")
+    trades = [trade(1, 0), trade(1, 0), trade(None, 0), trade(2, 0, symbol=None), trade(3, 0, symbol='a,"b\nc')]
+    levels = [level(1, 0, "bid", 99.0, None), level(1, 0, "ask", 101.0, 1.0, recv_unix=None)]
+    write_landing_csv(table(spark, TRADE.schema, trades), project.landing, "trade", "0")
+    for log in DEPTH.logs:
+        write_landing_csv(table(spark, DEPTH.schema, levels), project.landing, log, "0")
+    stage_logs(read_landing_csv(spark, project.landing), expected)
+
+    monkeypatch.delattr(load, "cached")
+    for later_step in ("load_feeds", "build_metrics"):
+        monkeypatch.setattr(end_to_end, later_step, lambda *arguments: None)
+    end_to_end.absorb_new_logs(project, project.landing)
+    for feed in FEEDS:
+        assert_rows(project.staging.staged(feed), {TRADE: trades, DEPTH: levels[:1]}.get(feed, []))
+    rejected, wanted = (spark.read.parquet(rejected_lines_path(staging)) for staging in (project.staging, expected))
+    assert_rows(rejected.select("log_name", "reason"), [("events_asks", "bad_stamp")])
+    assert rejected.dtypes == wanted.dtypes and rejected.collect() == wanted.collect()
+
+    write_landing_csv(table(spark, TRADE.schema, [trade(4, 0)]), project.landing, "trade", "1")
+    end_to_end.absorb_new_logs(project, project.landing)
+    assert_rows(staging_report(project.staging).where("n_lines > 0").select("feed", "n_lines"), [("trade", 1)])
+
+
 def test_a_folder_without_logs_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_landing_csv(spark, str(tmp_path))

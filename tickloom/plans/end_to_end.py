@@ -112,7 +112,7 @@ def absorb_new_logs(project: Project, landing: str) -> None:
             raise FileNotFoundError(f"There are no CSV logs in {landing}.")
         increment, is_first = ledger.read(backlog), warehouse.minute_table("features_minute").is_new()
         if increment or is_first:
-            stage_logs(increment.records, project.staging)
+            stage_logs(increment.records, project.staging, captured=not backlog.n_plain_bytes)
         if is_first:
             load_feeds(staged_batches(project.staging), warehouse)
             build_metrics(warehouse)

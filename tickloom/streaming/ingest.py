@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,10 +27,11 @@ def capture_frames(frames: DataFrame, landing: str, interval: str | None = None)
         # Batch numbers restart with a new checkpoint. Its id keeps such batches from replacing older ones.
         stream_id = read_json(batch.sparkSession, f"{checkpoint}/metadata")["id"]
         name = f"{stream_id[:8]}-{batch_id:08}"
-        with decoded(batch, FEEDS) as rows:
+        watched, received = _receive_days(batch)
+        with decoded(watched, FEEDS) as rows:
             writes = (partial(write_landing_csv, rows[feed], landing, log, name) for log, feed in LOG_FEEDS.items())
-            days, *_ = together(batch.sparkSession, partial(_receive_days, batch), *writes)
-        seal_closed_days(batch.sparkSession, landing, name, days)
+            together(batch.sparkSession, *writes)
+        seal_closed_days(batch.sparkSession, landing, name, [day.isoformat() for day in received.get["days"]])
 
     return for_each_batch(frames, handle, checkpoint, interval)
 
@@ -40,9 +41,11 @@ def is_captured(spark: SparkSession, landing: str) -> bool:
     return exists(spark, f"{landing}/_checkpoint")
 
 
-def _receive_days(frames: DataFrame) -> list[str]:
-    days = frames.select(rounded_ms(F.col("recv_ts")).alias("ts_ms")).selectExpr(partition_day_sql("ts_ms"))
-    return [day.isoformat() for (day,) in days.distinct().collect()]
+def _receive_days(frames: DataFrame) -> tuple[DataFrame, Observation]:
+    """The same frames, whose first reading also notes the ``days`` on which they came, even those without a feed."""
+    received, days = Observation(), F.collect_set(F.expr(partition_day_sql("ts_ms"))).alias("days")
+    timed = frames.withColumn("ts_ms", rounded_ms(F.col("recv_ts")))
+    return timed.observe(received, days).drop("ts_ms"), received
 
 
 def stream_ingest(frames: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
