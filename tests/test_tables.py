@@ -274,6 +274,30 @@ def test_compaction_takes_one_count_and_one_rewrite(spark, trades):
     assert_rows(trades.read(), rows)
 
 
+def test_compaction_reads_each_row_once_and_counts_from_the_footers(spark, trades):
+    stamps = [None, -5.0, *(minute(hour * 60) / 1000 for hour in (0, 9, 23))]
+    rows = [trade(number, 0, recv_unix=stamps[number % 5]) for number in range(200)]
+    for half in (rows[:100], rows[100:]):
+        trades.insert_ignore(table(spark, TRADE.schema, [*half, *half, trade(None, 0)]))
+    n_files, settings = trades.file_counts().total(), spark.conf.getAll
+    with measured(spark) as cost:
+        trades.compact("2024-01-02")
+    assert cost.rows_read == len(rows) + n_files
+    assert list(trades.file_counts().values()) == [1] * 4
+    assert spark.conf.getAll == settings
+    assert_rows(trades.read(), rows)
+
+
+def test_row_counts_leave_out_replaced_versions_and_emptied_hours(spark, tmp_path):
+    notes = MinuteTable(spark, f"{tmp_path}/my notes", "note string")
+    assert_rows(notes.row_counts(), [])
+    notes.upsert(noted(spark, (0, "old"), (1, "kept"), (60, "gone"), (DAY + 9 * 60, "last")))
+    notes.replace(MinuteSet.of(noted(spark, (0, ""), (60, ""))), noted(spark, (0, "new")))
+    counts = notes.row_counts().selectExpr("string(day)", "hour", "n_rows")
+    assert_rows(counts, [("2024-01-01", "00", 2), ("2024-01-02", "09", 1)])
+    assert_rows(notes.row_counts([notes.partition_of(minute(60))]), [])
+
+
 def test_compaction_splits_only_large_hours_and_leaves_compact_ones_alone(spark, trades, monkeypatch):
     monkeypatch.setattr(tables, "MIN_FILE_ROWS", 10)
     monkeypatch.setattr(tables, "FILE_ROWS", 10)

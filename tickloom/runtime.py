@@ -39,6 +39,8 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Only Spark's second Parquet reader can answer a count from the footers, and only a session's settings can choose it.
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 _folder_lock = threading.Lock()
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_snapshots", default=None)
@@ -49,6 +51,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tickloom").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A session like the given one, whose tasks count Parquet rows from the footers. The given one is not changed."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | _FOOTER_SETTINGS).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, HOUR_MS
-from tickloom.runtime import measured_snapshot
+from tickloom.runtime import footer_session, measured_snapshot, small_table
 from tickloom.sources import files
 from tickloom.sources.catalog import CatalogTable
 
@@ -166,6 +166,20 @@ class ParquetTable:
         folders = map(posixpath.dirname, self._find("version=*/*.parquet"))
         return Counter(partition_at[folder] for folder in folders if folder in partition_at)
 
+    def row_counts(self, within: Collection[str] | None = None) -> DataFrame:
+        """``n_rows`` by the levels of the layout, for all partitions or the given ones. Only file footers are read.
+
+        As with ``scan``, the files are listed now.
+        """
+        levels = ", ".join(map(" ".join, self._levels.items()))
+        folders = [f"{self.path}/{folder}" for folder in self._current(within).values()]
+        if not folders:
+            return small_table(self.spark, [], f"{levels}, n_rows bigint").limit(0)
+        reader = footer_session(self.spark).read.schema(f"{self.schema}, {levels}, version string")
+        # Spark uses the footers only if the groups are by all partition columns.
+        versions = reader.option("basePath", self.path).parquet(*folders).groupBy(*self._levels, "version")
+        return versions.agg(F.count("*").alias("n_rows")).drop("version")
+
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. They may be removed while nothing reads or writes the table."""
         unused = set(self._find("version=*")) - set(self._current().values())

@@ -285,8 +285,8 @@ class FeedTable(ParquetTable):
         n_files = {name: n for name, n in self.file_counts().items() if n > 1 and name < f"day={open_day}"}
         if not n_files:
             return
-        scattered = self._scan(self._current(n_files).values())
-        sizes = dict(scattered.groupBy(F.expr(self._hour)).count().collect())
+        hour_ms = f"unix_date(day) * {DAY_MS}L + bigint(hour) * {HOUR_MS}"
+        sizes = dict(self.row_counts(n_files).selectExpr(hour_ms, "n_rows").collect())
         hours = [hour for hour, n in sizes.items() if n_files[self.partition_of(hour)] > 1 + n // MIN_FILE_ROWS]
         if hours:
             file_number = self._file_number({hour: sizes[hour] for hour in hours})
