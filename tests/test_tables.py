@@ -124,16 +124,18 @@ def test_merging_again_inserts_nothing(spark, tmp_path):
     assert_rows(merge_feeds(batches, warehouse).where("feed = 'trade'"), [("trade", 2, 4, 1, 3, 0, 2)])
 
 
-def test_a_merge_report_reads_the_stored_rows_the_batch_and_the_new_rows_once(spark, tmp_path):
+def test_a_merge_report_reads_the_batch_and_the_new_rows_once_and_no_stored_row(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/tables")
     load_feeds({TRADE: table(spark, TRADE.schema, [trade(number, 0) for number in range(100)])}, warehouse)
     write_rows(tmp_path / "batch", TRADE.schema, [trade(99, 1), trade(100, 1), trade(100, 2)])
+    n_footers = len(warehouse.feed_table(TRADE).data_files())
     report = merge_feeds({TRADE: spark.read.parquet(f"{tmp_path}/batch")}, warehouse)
     with measured(spark) as cost:
         rows = report.collect()
     assert ("trade", 100, 3, 0, 1, 1, 101) in rows
     # The list of all feeds is made from one further row.
-    assert cost.rows_read == 100 + 3 + 1 + 1
+    assert cost.rows_read == n_footers + 3 + 1 + 1
+    assert report.sparkSession is spark
 
 
 def test_a_merge_report_accounts_for_odd_keys_repeats_and_empty_batches(spark, tmp_path):

@@ -160,10 +160,14 @@ def merge_feeds(batches: Batches, warehouse: Warehouse) -> DataFrame:
     """Load the batches into existing tables, and account per feed for every row before and after.
 
     A load adds exactly the keys that were not stored, so the files that it has added tell which batch rows were known.
-    The stored rows are only counted.
+    The number of stored rows comes from the footers of their files.
     """
     spark, tables = warehouse.spark, {feed: warehouse.feed_table(feed) for feed in batches}
-    before = [_tally(table.read(), feed, "n_before") for feed, table in tables.items()]
+
+    def stored_counts(feed: Feed) -> DataFrame:
+        return tables[feed].row_counts().select(F.lit(feed.name).alias("feed"), F.col("n_rows").alias("n_before"))
+
+    before = concurrently(spark, stored_counts, batches)
     stored_files = dict(zip(tables, concurrently(spark, FeedTable.data_files, tables.values())))
     load_feeds(batches, warehouse)
 
@@ -180,5 +184,5 @@ def merge_feeds(batches: Batches, warehouse: Warehouse) -> DataFrame:
         F.count("inserted").alias("n_inserted"),
     )
     counters = ["n_batch", "n_null_key", "n_known", "n_inserted"]
-    totals = _per_feed([*before, per_key.select("feed", *counters)], ["n_before", *counters])
+    totals = _per_feed([per_key.select("feed", *counters), *before], ["n_before", *counters])
     return totals.withColumn("n_after", F.col("n_before") + F.col("n_inserted"))
