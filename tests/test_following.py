@@ -17,7 +17,7 @@ from tickloom.functions.clock import DAY_MS
 from tickloom.plans.follow import LogFollower
 from tickloom.sources import tails
 from tickloom.sources.frames import FRAME_SCHEMA, read_frames
-from tickloom.sources.landing import find_logs, read_landing_csv, sealed_days, typed_rows
+from tickloom.sources.landing import find_logs, read_landing_csv, sealed_days, typed_rows, write_landing_csv
 from tickloom.sources.ledger import LogLedger, superseded_ledgers
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.ingest import capture_frames
@@ -214,3 +214,28 @@ def test_a_capture_reads_its_frames_once_and_counts_the_days_of_undecodable_ones
         assert capture([*frames, ("torn", next_day)]) == ["2024-01-01"]
     assert len(frames) < cost.rows_read < 2 * len(frames)
     assert capture([(None, None)]) == ["1970-01-01", "2024-01-01"]
+
+
+def test_positions_in_captured_files_need_no_join(spark, tmp_path):
+    landing = tmp_path / "landing"
+    ledger = LogLedger(Warehouse(spark, f"{tmp_path}/tables"), str(landing), "run")
+
+    def positions(increment):
+        return increment.progress.select("path", "n_lines", "n_bytes")
+
+    assert_rows(positions(absorb(ledger)), [])
+    rows = [trade(1, 0), trade(1, 0), trade(None, 0), trade(2, 0, recv_unix=None)]
+    write_landing_csv(table(spark, TRADE.schema, rows), str(landing), "trade", "0")
+    captured = [(path, None, (landing / path).stat().st_size) for path in find_logs(spark, str(landing))]
+    backlog = ledger.backlog()
+    with measured(spark) as cost:
+        increment = ledger.read(backlog)
+    assert cost.stages == 2
+    assert_rows(positions(increment), captured)
+    ledger.advance(increment)
+
+    grow(landing / "bookTicker.csv", HEADER + line(1))
+    for is_new in (True, False):
+        increment = absorb(ledger)
+        assert bool(increment) == is_new
+        assert_rows(positions(increment), [*captured, ("bookTicker.csv", 2, len(HEADER + line(1)))])

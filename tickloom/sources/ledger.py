frames_to_feature_matrix: advance captured logs without a self-join

Symptom: To find how far each captured log had been read, the ledger joined its list of files with a filtered copy of the same list.
Evidence: That step read the list twice and took four stages, although a captured file is always read to its end.
Fix: Take a captured file's new position from its size, and join only when plain logs have grown.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 1414 -> 1108 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 32.70 -> 16.26 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3783 -> 3665 s, shuffle 5.62 -> 5.62 GB, spill 0.74 -> 0.27 GB, read 166.51 -> 33.86 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1403 -> 1324 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 32.70 -> 16.26 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -100,16 +100,16 @@ class LogLedger:
         captured = grown.where(~logs.is_plain())
         paths = [row.path for row in captured.collect()] if backlog.n_captured_files else []
         records = [logs.read_landing_csv(self.spark, self.landing, paths)]
-        whole = "0L AS new_lines", "size - from_bytes AS new_bytes", "binary(NULL) AS ending"
-        gains = [captured.selectExpr("path", *whole)]
         if backlog.n_plain_bytes:
-            lines, gained = read_tails(self.landing, grown.where(logs.is_plain()), backlog.n_plain_bytes)
+            lines, gains = read_tails(self.landing, grown.where(logs.is_plain()), backlog.n_plain_bytes)
             records.append(logs.plain_records(lines))
-            gains.append(gained)
-        progress = backlog.files.join(union_all(gains), "path", "left").fillna(0)
+            progress = backlog.files.join(gains, "path", "left").fillna(0)
+        else:
+            progress = backlog.files.selectExpr("*", "0L AS new_lines", "0L AS new_bytes", "binary(NULL) AS ending")
+        whole_file = F.greatest("size", "from_bytes")
         ends = {
             "n_lines": F.when(logs.is_plain(), F.col("from_lines") + F.col("new_lines")),
-            "n_bytes": F.col("from_bytes") + F.col("new_bytes"),
+            "n_bytes": F.when(logs.is_plain(), F.col("from_bytes") + F.col("new_bytes")).otherwise(whole_file),
         }
         moving = F.collect_set(F.expr(f"IF({_MOVES}, {_DAY_MS}, NULL)"))
         progress, (days_ms,) = measured_snapshot(progress.withColumns(ends).drop("new_lines", "new_bytes"), moving)
