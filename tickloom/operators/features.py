frames_to_feature_matrix: count gaps while the filled matrix is written

Symptom: Imputation wrote the forward-filled matrix and then read all of it back only to learn which columns still had gaps.
Evidence: That count was a job of two stages over every row and feature of the matrix.
Fix: Let fill_median take the snapshot itself and observe the counts in the same pass.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 1414 -> 1108 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 32.70 -> 16.26 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3783 -> 3665 s, shuffle 5.62 -> 5.62 GB, spill 0.74 -> 0.27 GB, read 166.51 -> 33.86 GB, longest task 42 -> 47 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1403 -> 1324 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 32.70 -> 16.26 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -156,7 +156,7 @@ def impute(minutes: DataFrame, columns: Sequence[str], series: Series = MINUTES)
 
     The median is taken after the carry and spans later rows too, so those first rows see a little of the future.
     """
-    return fill_median(snapshot(forward_fill(minutes, columns, series)), columns)
+    return fill_median(forward_fill(minutes, columns, series), columns)
 
 
 def feature_matrix(merged: DataFrame, label: str) -> DataFrame:

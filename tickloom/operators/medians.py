@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import double_sql
-from tickloom.runtime import broadcast_if_small, snapshot
+from tickloom.runtime import broadcast_if_small, measured_snapshot, snapshot
 
 # Spark's exact median keeps a group's distinct values in one task's memory. This many are harmless.
 MAX_DIRECT_VALUES = 100_000
@@ -55,10 +55,10 @@ def column_medians(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict
 def fill_median(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace nulls by the column's median over all rows; an all-null column stays null.
 
-    The rows are read up to four times, so pass a stored or checkpointed table.
+    The rows are computed once, into a snapshot, and that same pass finds the columns that have gaps.
     """
-    n_rows, *n_values = rows.selectExpr("count(*)", *(f"count({name})" for name in columns)).first()
-    incomplete = [name for name, n in zip(columns, n_values) if 0 < n < n_rows]
+    rows, (n_rows, *n_values) = measured_snapshot(rows, F.count("*"), *map(F.count, columns))
+    incomplete = [name for name, n in zip(columns, n_values) if n and n < n_rows]
     medians = column_medians(rows, incomplete, n_rows)
     filled = {name: f"coalesce({name}, {double_sql(median)}) AS {name}" for name, median in medians.items()}
     return rows.selectExpr(*(filled.get(name, name) for name in rows.columns))
